@@ -1,0 +1,44 @@
+"""Expressions over the token array of one line or record."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def after(tokens: Column | str, pos: Column, limit: int | None = None) -> Column:
+    """The tokens that follow the 0-based position `pos`: all of them, or the nearest `limit`."""
+    return F.slice(tokens, pos + 2, F.size(tokens) if limit is None else limit)
+
+
+def before(tokens: Column | str, pos: Column, limit: int) -> Column:
+    """The up to `limit` tokens directly in front of the 0-based position `pos`."""
+    length = F.least(pos, F.lit(limit))
+    return F.slice(tokens, pos - length + 1, length)
+
+
+def histogram(tokens: Column | str, key: str, count: str) -> Column:
+    """The distinct tokens in ascending order, each as a struct of `key` and its `count`."""
+
+    def runs(ordered: Column) -> Column:
+        ends = F.array_compact(
+            F.transform(ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i + 1))
+        )
+        return bind(ends, lambda ends: F.transform(ends, lambda end, i: run(ordered, F.get(ends, i - 1), end)))
+
+    def run(ordered: Column, start: Column, end: Column) -> Column:
+        length = end - F.coalesce(start, F.lit(0))
+        return F.struct(F.get(ordered, end - 1).alias(key), length.cast("long").alias(count))
+
+    return bind(F.sort_array(tokens), runs)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once and hand it to `body`.
+
+    An expression named inside the lambda of an array function is evaluated again for every
+    element. A lambda variable is not.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

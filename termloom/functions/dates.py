@@ -1,0 +1,18 @@
+"""Calendar expressions in UTC, whatever time zone the session has."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SECONDS_PER_DAY = 86_400
+
+
+def utc_day(moment: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_week(moment: Column | str) -> Column:
+    """The Monday that opens the UTC week of a timestamp."""
+    return F.trunc(utc_day(moment), "week")

@@ -1,0 +1,32 @@
+"""Arithmetic that stays exact and repeatable on large counts."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SCORE_DECIMALS = 9
+
+
+def exact_product(*counts: Column) -> Column:
+    """A product of counts as a 38-digit integer, since corpus totals multiply past 64 bits."""
+    return reduce(mul, (count.cast("decimal(19,0)") for count in counts))
+
+
+def comparable(score: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
+    """A score rounded for ranking, so that the order of a floating-point sum cannot break a tie."""
+    return F.round(score, decimals)
+
+
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum of `value` over the rows that meet `condition`; 0 if there are none."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
+def bucket(buckets: Column | int, *values: Column | str) -> Column:
+    """A repeatable pseudo-random number from 0 to `buckets` - 1, derived from `values`."""
+    return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")

@@ -1,0 +1 @@
+"""The co-occurrence matrix read as a graph of terms. Every pass is a join and an aggregate, stored before the next."""

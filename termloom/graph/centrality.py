@@ -1,0 +1,90 @@
+"""PageRank over the relative frequencies."""
+
+from __future__ import annotations
+
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import sum_if
+from termloom.operators.association import margin_table, with_margins
+from termloom.operators.cooccurrence import pair_counts
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, store
+
+log = logging.getLogger(__name__)
+
+BLENDED_PASSES = 6
+# Blending is not certain to converge, so after this many passes plain steps finish the work.
+PLAIN_AFTER = 60
+MAX_PASSES = 400
+
+
+def term_centrality(lines: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Each term's long-run share of a random walk: ``[term, score]``, the scores summing to 1.
+
+    With probability `damping` the walk steps to a follower, chosen by relative frequency. Otherwise, and
+    from terms that start no pair, it jumps to any term.
+
+    Scores are kept multiplied by the number of terms. If one step then changes none of them by more than
+    ``tolerance * (1 - damping)``, each is within a relative `tolerance` of its limit. Every pass starts
+    from the blend of recent results whose changes cancel best (Anderson acceleration), which takes
+    about a third of the passes that plain iteration needs.
+    """
+    vocabulary = margin_table(lines)
+    n_terms = vocabulary.rows
+    if n_terms == 0:
+        return vocabulary.frame.select("term", F.lit(0.0).alias("score"))
+    cells = with_margins(pair_counts(lines), vocabulary)
+    steps = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
+
+    # The state has a column score_n and a column change_n for each recent pass n.
+    state = checkpoint(vocabulary.frame.select("term_id", "starts", F.lit(1.0).alias("score_0")), **_stranded([0]))
+    blend = {0: 1.0}
+    for number in range(1, MAX_PASSES + 1):
+        start = sum(F.col(f"score_{n}") * weight for n, weight in blend.items())
+        stranded = sum(state.totals[f"stranded_{n}"] * weight for n, weight in blend.items())
+        score = 1 - damping + damping * (F.col("inflow") + stranded / n_terms)
+
+        kept = list(range(max(number - BLENDED_PASSES + 1, 1), number)) if number < PLAIN_AFTER else []
+        recent = [*kept, number]
+        history = [f"{name}_{n}" for n in kept for name in ("score", "change")]
+        stepped = _with_inflow(state, steps, start).select(
+            "term_id", "starts", *history, score.alias(f"score_{number}"), (score - start).alias(f"change_{number}")
+        )
+        products = {f"product_{m}_{n}": F.expr(f"sum(change_{m} * change_{n})") for m in recent for n in recent if m <= n}
+        state = checkpoint(stepped, largest=F.max(F.abs(f"change_{number}")), **_stranded(recent), **products)
+
+        log.info("centrality pass %d: largest change %.3g", number, state.totals["largest"])
+        if state.totals["largest"] <= tolerance * (1 - damping):
+            named = lookup(state.frame, vocabulary.select("term_id", "term"), "term_id")
+            return named.select("term", (F.col(f"score_{number}") / n_terms).alias("score"))
+        blend = _best_blend(state, recent)
+    raise RuntimeError(f"term centrality did not converge in {MAX_PASSES} passes")
+
+
+def _with_inflow(state: Sized, steps: DataFrame, score: Column) -> DataFrame:
+    """Add to the state the ``inflow`` that each term gets when all pass their `score` on to their followers."""
+    senders = state.select(F.col("term_id").alias("id1"), "starts", score.alias("score"))
+    flows = lookup(steps, senders, "id1", load="starts").select(
+        F.col("id2").alias("term_id"), (F.col("score") * F.col("chance")).alias("inflow")
+    )
+    carried = [F.expr(f"max({name}) AS {name}") for name in state.frame.columns if name != "term_id"]
+    together = state.frame.unionByName(flows, allowMissingColumns=True)
+    return together.groupBy("term_id").agg(F.zeroifnull(F.sum("inflow")).alias("inflow"), *carried)
+
+
+def _stranded(passes: list[int]) -> dict[str, Column]:
+    """Per pass, the total score of the terms that have no followers."""
+    return {f"stranded_{n}": sum_if(F.col("starts") == 0, f"score_{n}") for n in passes}
+
+
+def _best_blend(state: Sized, passes: list[int]) -> dict[int, float]:
+    """The weights, summing to 1, that give the passes' changes the smallest squared length."""
+    products = np.array([[state.totals[f"product_{min(m, n)}_{max(m, n)}"] for n in passes] for m in passes])
+    scale = 1 / np.sqrt(np.diag(products))
+    cosines = products * np.outer(scale, scale)
+    weights = scale * np.linalg.solve(cosines + 1e-10 * np.eye(len(passes)), scale)
+    return dict(zip(passes, (weights / weights.sum()).tolist()))

@@ -1,0 +1,125 @@
+"""Communities of terms by modularity, with a parallel form of the Louvain method (Blondel et al. 2008).
+
+The graph has an edge between any two different terms that share a line, weighted by their pairs in both
+orders. All nodes move at once to the neighbouring community that suits them best. When that stops paying,
+each community becomes one node of a much smaller graph, and the moves begin again.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import bucket, sum_if
+from termloom.operators.association import margin_table, with_margins
+from termloom.operators.cooccurrence import symmetric_counts
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, store
+
+log = logging.getLogger(__name__)
+
+
+def term_communities(lines: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> DataFrame:
+    """Give every term one community: ``[term, community, community_size]``.
+
+    A community is named after its member with the most pairs. A term that never shares a line with
+    another is a community of its own.
+
+    :param resolution: higher values give smaller communities.
+    :param min_gain: the rise in modularity for which another pass is worth its cost.
+    """
+    vocabulary = margin_table(lines)
+    cells = with_margins(symmetric_counts(lines).where(F.col("w1") != F.col("w2")), vocabulary)
+    edges = cells.select(F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other"), F.col("cnt").alias("weight"))
+    found = louvain(edges, resolution, min_gain).select(F.col("node").alias("term_id"), "community")
+
+    members = lookup(vocabulary.frame, found, "term_id", "left")
+    members = checkpoint(members.withColumn("community", F.coalesce("community", "term_id")))
+    summary = members.frame.groupBy("community").agg(
+        F.min_by("term", F.struct(-(F.col("starts") + F.col("ends")), "term")).alias("name"),
+        F.count("*").alias("community_size"),
+    )
+    named = lookup(members.frame, members.derive(summary), "community", load="community_size")
+    return named.select("term", F.col("name").alias("community"), "community_size")
+
+
+def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> Sized:
+    """For symmetric edges ``[node, other, weight]`` between numbered nodes, give ``[node, community]``."""
+    graph = store(edges, weight=F.sum("weight"))
+    total_weight = float(graph.totals["weight"] or 1)
+    membership = None
+    while True:
+        moves, gain = _move_nodes(graph.frame, total_weight, resolution, min_gain)
+        if membership is None:
+            membership = moves
+        else:
+            membership = store(_relabel(membership.frame, "community", moves))
+        if gain < min_gain:
+            return membership
+        merged = _relabel(_relabel(graph.frame, "node", moves), "other", moves)
+        graph = store(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+
+
+def _move_nodes(edges: DataFrame, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
+    """Start with every node alone and sweep while it pays. Gives the best membership and its gain in modularity."""
+    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    members = checkpoint(degrees.withColumn("community", F.col("node")))
+    first = best = _sweep(edges, members, total_weight, resolution)
+    one_in = 1
+    while best.totals["movers"]:
+        moving = bucket(one_in, "node", "proposal") == 0
+        members = best.select("node", "degree", F.when(moving, F.col("proposal")).otherwise(F.col("community")).alias("community"))
+        swept = _sweep(edges, members, total_weight, resolution)
+        gain = swept.totals["modularity"] - best.totals["modularity"]
+        log.info("community sweep over %d nodes: modularity %.4f", swept.rows, swept.totals["modularity"])
+        if gain > 0:
+            best = swept
+        if gain <= 0 and one_in == 1:
+            # Moves made together have spoilt one another, so go on with half of them at a time.
+            one_in = 2
+        elif gain < min_gain:
+            break
+    return best.select("node", "degree", "community"), best.totals["modularity"] - first.totals["modularity"]
+
+
+def _sweep(edges: DataFrame, members: Sized, total_weight: float, resolution: float) -> Sized:
+    """Add each node's best ``proposal`` to ``[node, degree, community]``, and total the present ``modularity``."""
+    communities = members.select(F.col("node").alias("other"), F.col("community").alias("target"), "degree")
+    seen = lookup(edges, communities, "other", load="degree")
+    is_loop = F.col("node") == F.col("other")
+    staying = members.frame.select("node", F.col("community").alias("target"))
+    ties = (
+        seen.select("node", "target", "weight", F.when(~is_loop, F.col("weight")).alias("pull"))
+        .unionByName(staying, allowMissingColumns=True)
+        .groupBy("node", "target")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.zeroifnull(F.sum("pull")).alias("pull"))
+    )
+    volumes = members.frame.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
+    options = lookup(lookup(ties, members, "node", load="degree"), members.derive(volumes), "target", load="volume")
+
+    degree, volume, own = F.col("degree"), F.col("volume"), F.col("target") == F.col("community")
+
+    def by_chance(others: Column) -> Column:
+        return degree * (resolution / total_weight) * others
+
+    appeal = F.col("pull") - by_chance(F.when(own, volume - degree).otherwise(volume))
+    tie_break = F.when(own, 1.0).otherwise(bucket(1 << 20, "target") / (1 << 20)) * 1e-6
+    # Moving only towards the heavier side keeps two lone nodes from swapping places.
+    uphill = (volume > degree) | ((volume == degree) & (F.col("target") < F.col("community")))
+    chosen = options.where(own | uphill).groupBy("node", "degree", "community").agg(
+        F.max_by("target", appeal + tie_break).alias("proposal"),
+        sum_if(own, F.col("weight") - by_chance(volume)).alias("surplus"),
+    )
+    return store(
+        chosen,
+        modularity=F.zeroifnull(F.sum("surplus")) / total_weight,
+        movers=F.count_if(F.col("proposal") != F.col("community")),
+    )
+
+
+def _relabel(rows: DataFrame, column: str, moves: Sized) -> DataFrame:
+    """Replace the node in `column` by its community."""
+    table = moves.select(F.col("node").alias(column), F.col("community").alias("_new"), F.col("degree").alias("_load"))
+    return lookup(rows, table, column, load="_load").withColumn(column, F.col("_new")).drop("_new", "_load")

@@ -1,0 +1,99 @@
+"""Strong links between terms, the groups they form and the paths along them."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.tokens import terms
+from termloom.operators.pairs import forward_pairs
+from termloom.operators.tfidf import idf_table
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, store
+
+# Two terms are linked if they share at least MIN_SHARED_LINES lines, and at least one in
+# ONE_LINE_IN of the lines that hold the one plus the lines that hold the other.
+MIN_SHARED_LINES = 3
+ONE_LINE_IN = 10
+
+
+def line_frequencies(lines: DataFrame) -> Sized:
+    """The number of lines that hold each term: ``[term, df]``."""
+    return idf_table(lines, terms, "line").select("term", "df")
+
+
+def strong_links(lines: DataFrame, frequencies: Sized) -> DataFrame:
+    """The links, each in both directions: ``[term, neighbour]``."""
+    couples = forward_pairs(lines, tokenize=lambda line: F.sort_array(F.array_distinct(terms(line))))
+    links = couples.groupBy("w1", "w2").agg(F.count("*").alias("shared")).where(F.col("shared") >= MIN_SHARED_LINES)
+    recurring = frequencies.where(F.col("df") >= MIN_SHARED_LINES)
+    for end in ("w1", "w2"):
+        holders = recurring.select(F.col("term").alias(end), F.col("df").alias(f"df_{end}"))
+        links = lookup(links, holders, end, load=f"df_{end}")
+    strong = links.where(F.col("shared") * ONE_LINE_IN >= F.col("df_w1") + F.col("df_w2"))
+    return checkpoint(strong.select(F.stack(F.lit(2), "w1", "w2", "w2", "w1").alias("term", "neighbour"))).frame
+
+
+def association_groups(lines: DataFrame) -> DataFrame:
+    """The groups of terms connected by links: ``[term, group_term, group_size, links]``.
+
+    A group is named after its first term in byte order. Terms without a link have no row.
+    """
+    members = connected_components(strong_links(lines, line_frequencies(lines)))
+    sizes = members.derive(members.frame.groupBy("root").agg(F.count("*").alias("group_size")))
+    sized = lookup(members.frame, sizes, "root", load="group_size")
+    return sized.select("term", F.col("root").alias("group_term"), "group_size", "links")
+
+
+def connected_components(links: DataFrame) -> Sized:
+    """For symmetric ``[term, neighbour]`` links, the smallest term that each can reach: ``[term, root, links]``.
+
+    This is FastSV (Zhang, Azad and Hu 2020). Each term points at a smaller one. In every pass, a term
+    and the one it points at take the smallest pointer's pointer among its neighbours and itself. Pointer
+    chains thus halve, and a chain of n links takes about log n passes.
+    """
+    firsts = links.groupBy("term").agg(F.least("term", F.min("neighbour")).alias("root"), F.count("*").alias("links"))
+    pointers = store(firsts)
+
+    def follow(rows: DataFrame, source: str, target: str) -> DataFrame:
+        return lookup(rows, pointers.select(F.col("term").alias(source), F.col("root").alias(target)), source)
+
+    while True:
+        around = links.unionByName(pointers.frame.select("term", F.col("term").alias("neighbour")))
+        seen = follow(follow(follow(around, "term", "own"), "neighbour", "next"), "next", "offer")
+        offers = seen.select(F.explode(F.array("term", "own")).alias("term"), "offer")
+        merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("term")
+        moved = merged.agg(F.min("offer").alias("root"), F.max("links").alias("links"), F.min("root").alias("before"))
+        pointers = store(moved, changed=F.count_if(F.col("root") != F.col("before"))).select("term", "root", "links")
+        if not pointers.totals["changed"]:
+            return pointers
+
+
+def watch_term_reach(lines: DataFrame, watched: Sized) -> DataFrame:
+    """Every term that links lead to from each watched term that occurs: ``[watch_term, term, hops, via]``."""
+    frequencies = line_frequencies(lines)
+    present = lookup(frequencies.frame, watched, "term", "left_semi")
+    return shortest_paths(strong_links(lines, frequencies), present).withColumnRenamed("source", "watch_term")
+
+
+def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search along symmetric links from all source terms at once: ``[source, term, hops, via]``.
+
+    ``via`` is the step before on a shortest path, the first in byte order if there are several.
+    """
+
+    def level(rows: DataFrame, source: str, term: str, hops: int, via: Column) -> DataFrame:
+        return rows.select(source, term, F.lit(hops), via).toDF("source", "term", "hops", "via")
+
+    levels = [checkpoint(level(sources, "term", "term", 0, F.lit(None).cast("string")))]
+    while levels[-1].rows:
+        hops = len(levels)
+        steps = lookup(links, levels[-1].select("source", "term"), "term")
+        reached = level(steps, "source", "neighbour", hops, F.col("term"))
+        # Links run both ways, so a step can lead back by one level at most.
+        recent = reduce(DataFrame.unionByName, (known.frame for known in levels[-2:]), reached)
+        earliest = recent.groupBy("source", "term").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+        levels.append(checkpoint(earliest.where(F.col("hops") == hops)))
+    return reduce(DataFrame.unionByName, (known.frame for known in levels))

@@ -1,0 +1 @@
+"""Stored statistics that scheduled runs keep current, batch by batch, without going over old text again."""

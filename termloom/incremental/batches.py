@@ -1,0 +1,21 @@
+"""Cutting arrivals into batches."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.dates import SECONDS_PER_DAY, utc_week
+
+
+def weekly_batches(rows: DataFrame) -> dict[str, DataFrame]:
+    """The rows by the UTC week of their ``landed_at``, oldest first, each week named by its Monday."""
+    monday = utc_week("landed_at")
+    weeks = rows.select(F.unix_date(monday), monday.cast("string")).dropna().distinct().collect()
+
+    def landed_in(first_day: int) -> DataFrame:
+        # A plain range, unlike a test of the week, reaches the scan and skips the files of other weeks.
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first_day, first_day + 7))
+        return rows.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+
+    return {name: landed_in(first_day) for first_day, name in sorted(weeks)}

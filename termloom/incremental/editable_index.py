@@ -1,0 +1,70 @@
+"""A TF-IDF index whose documents can be replaced and deleted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.incremental.batches import weekly_batches
+from termloom.operators.tfidf import index_entries, is_header, weigh_entries
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import checkpoint
+from termloom.sources.batch_table import BatchTable
+from termloom.sources.tables import SCHEMAS
+
+PUT, DELETE = "put", "delete"
+INITIAL_BATCH = "initial"
+
+# Versions of a document compare by these columns. The initial one has nulls, which sort first. The batch
+# name only tells apart deliveries of the same change.
+VERSION = ["changed_at", "change_id", "batch"]
+SCHEMA = "doc_id bigint, changed_at timestamp, change_id bigint, batch string, term string, tf bigint, records bigint"
+
+
+class EditableIndex:
+    """The index stored at `path`.
+
+    It holds `index_entries` stamped with their document's version, and only the newest version counts.
+    A deletion is a version without records, and it is kept, so an older edit that arrives late cannot
+    bring the document back. Weights depend on the whole collection and are worked out on reading.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 16):
+        self.entries = BatchTable(spark, f"{path}/entries", SCHEMA, _newest_versions, max_parts)
+        self.rejected = BatchTable(spark, f"{path}/rejected", SCHEMAS["doc_changes"])
+
+    def load(self, docs: DataFrame) -> bool:
+        """Index the collection as it was before any change. Gives False if that has been done."""
+        version = {"changed_at": F.lit(None), "change_id": F.lit(None), "batch": F.lit(INITIAL_BATCH)}
+        return self.entries.add(INITIAL_BATCH, index_entries(docs).withColumns(version))
+
+    def apply(self, batch: str, changes: DataFrame) -> bool:
+        """Apply rows shaped like the table ``doc_changes``. A batch that is in already is skipped, giving False.
+
+        A `PUT` makes its text the document's only record, and a `DELETE` removes the document. Changes of any
+        other kind go to the table `rejected`.
+        """
+        valid = F.coalesce(F.col("change_kind").isin(PUT, DELETE), F.lit(False))
+        self.rejected.add(batch, changes.where(~valid))
+
+        newest = top_per_group(changes.where(valid), ["doc_id"], [F.desc("changed_at"), F.desc("change_id")], 1)
+        is_put = F.col("change_kind") == PUT
+        versions = newest.withColumns({"text": F.when(is_put, F.col("text")), "batch": F.lit(batch)})
+        entries = index_entries(versions, ["doc_id", *VERSION, "change_kind"])
+        return self.entries.add(batch, entries.withColumn("records", is_put.cast("long")))
+
+    def apply_weeks(self, changes: DataFrame) -> dict[str, bool]:
+        """`apply` each week of ``landed_at`` in turn. Hand in whole weeks only, since a week is taken once."""
+        return {week: self.apply(week, batch) for week, batch in weekly_batches(changes).items()}
+
+    def read(self) -> DataFrame:
+        """The index of the collection as it is now: ``[term, doc_id, tf, weight]``."""
+        return weigh_entries(self.entries.read()).drop("df")
+
+
+def _newest_versions(entries: DataFrame) -> DataFrame:
+    headers = entries.where(is_header()).groupBy("doc_id")
+    newest = checkpoint(headers.agg(F.max(F.struct(*VERSION)).alias("newest"), F.sum("tf").alias("tokens")))
+    stamped = lookup(entries, newest, "doc_id", load="tokens")
+    return stamped.where(F.struct(*VERSION) == F.col("newest")).select(*entries.columns)

@@ -1,0 +1,38 @@
+"""A co-occurrence table that grows with each batch of new lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.incremental.batches import weekly_batches
+from termloom.operators.cooccurrence import pair_counts
+from termloom.sources.batch_table import BatchTable
+
+SCHEMA = "w1 string, w2 string, cnt bigint, first_week date, last_week date"
+
+
+class PairTable:
+    """Pair counts stored at `path`, with the first and the last week in which each pair arrived."""
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 4):
+        self.table = BatchTable(spark, path, SCHEMA, _add_up, max_parts)
+
+    def merge(self, week: str, lines: DataFrame) -> bool:
+        """Add the lines of the week with this ISO date. A week that is in already is skipped, giving False."""
+        date = F.lit(week).cast("date")
+        return self.table.add(week, pair_counts(lines).withColumns({"first_week": date, "last_week": date}))
+
+    def merge_weeks(self, lines: DataFrame) -> dict[str, bool]:
+        """`merge` each week of ``landed_at`` in turn. Hand in whole weeks only, since a week is taken once."""
+        return {week: self.merge(week, batch) for week, batch in weekly_batches(lines).items()}
+
+    def read(self) -> DataFrame:
+        """``[w1, w2, cnt, first_week, last_week]``."""
+        return self.table.read()
+
+
+def _add_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("w1", "w2").agg(
+        F.sum("cnt").alias("cnt"), F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")
+    )

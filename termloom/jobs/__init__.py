@@ -1,0 +1 @@
+"""Jobs from folders of text to folders of sorted text, and a runner that resumes a set of them."""

@@ -1,0 +1,73 @@
+"""Run several line jobs over one input, and pick up where a stopped run left off."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.jobs.text_jobs import LINE_JOBS
+from termloom.sources import files
+
+log = logging.getLogger(__name__)
+
+WRITTEN, KEPT, FAILED = "written", "kept", "failed"
+
+
+@dataclass(frozen=True)
+class JobReport:
+    job: str
+    output: str
+    #: `WRITTEN` by this run, `KEPT` from an earlier one, or `FAILED`
+    status: str
+    error: str | None = None
+
+
+def run_jobs(spark: SparkSession, jobs: Sequence[str], source: str, target: str) -> list[JobReport]:
+    """Run the named `LINE_JOBS` in order, each into ``<target>/<job>``, and report on each.
+
+    Unknown names and a missing input are refused before anything is written. A job that fails does not
+    stop the others. Calling this again redoes only the jobs without a complete output; what a stopped
+    job left behind is kept for inspection as ``<target>/_incomplete-<job>-<id>``.
+    """
+    unknown = [job for job in jobs if job not in LINE_JOBS]
+    if unknown:
+        raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(LINE_JOBS)}")
+    files.require_input(spark, source)
+    return [_run_job(spark, job, source, target) for job in dict.fromkeys(jobs)]
+
+
+def output_totals(spark: SparkSession, reports: Sequence[JobReport]) -> DataFrame:
+    """Control totals of a finished run: ``[job, output_lines, value_sum]``, the sum of the numbers after the tabs."""
+    failed = [f"{report.job}: {report.error}" for report in reports if report.status == FAILED]
+    if failed:
+        raise RuntimeError(f"the run is not finished; {'; '.join(failed)}")
+    value = F.substring_index("value", "\t", -1).cast("double")
+    totals = (
+        spark.read.text(report.output).agg(
+            F.lit(report.job).alias("job"),
+            F.count("*").alias("output_lines"),
+            F.zeroifnull(F.sum(value)).alias("value_sum"),
+        )
+        for report in reports
+    )
+    return reduce(DataFrame.unionByName, totals)
+
+
+def _run_job(spark: SparkSession, job: str, source: str, target: str) -> JobReport:
+    output = f"{target}/{job}"
+    if files.is_complete(spark, output):
+        return JobReport(job, output, KEPT)
+    try:
+        if files.exists(spark, output):
+            files.rename(spark, output, f"{target}/_incomplete-{job}-{uuid.uuid4().hex[:8]}")
+        LINE_JOBS[job](spark, source, output)
+    except Exception as error:
+        log.exception("%s failed", job)
+        return JobReport(job, output, FAILED, str(error))
+    return JobReport(job, output, WRITTEN)

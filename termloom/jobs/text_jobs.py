@@ -1,0 +1,87 @@
+"""The text-to-text jobs.
+
+Each reads a file or folder of UTF-8 lines and writes a new folder. It fails before doing any work if that
+folder exists, and it adds the ``_SUCCESS`` marker only when everything is written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from termloom.operators import cooccurrence, counts
+from termloom.operators.pairs import line_stripes
+from termloom.operators.stripes import sum_stripes
+from termloom.operators.tfidf import tfidf
+from termloom.plans.spread import spread_small_input
+from termloom.sources import files
+from termloom.sources.document_lines import parse_documents
+from termloom.sources.keyed_text import (
+    LETTER_COUNTS,
+    PAIR_COUNTS,
+    PAIR_SHARES,
+    POSTINGS,
+    WORD_COUNTS,
+    require_shards,
+    write_sharded,
+    write_sorted,
+)
+from termloom.sources.text import read_lines
+
+
+def word_count_job(spark: SparkSession, source: str, target: str) -> None:
+    """Count the case-sensitive words. Writes ``word TAB count``, sorted."""
+    write_sorted(counts.word_count(_open(spark, source, target)), target, WORD_COUNTS)
+
+
+def letter_count_job(spark: SparkSession, source: str, target: str) -> None:
+    """Count the words by initial letter. Writes ``letter TAB count``, sorted."""
+    write_sorted(counts.letter_count(_open(spark, source, target)), target, LETTER_COUNTS)
+
+
+def cooccurrence_pairs_job(spark: SparkSession, source: str, target: str) -> None:
+    """Count how often a term comes anywhere after another on a line. Writes ``w1 w2 TAB count``, sorted."""
+    write_sorted(cooccurrence.pair_counts(_open(spark, source, target)), target, PAIR_COUNTS)
+
+
+def cooccurrence_stripes_job(spark: SparkSession, source: str, target: str) -> None:
+    """Add up each term's stripes of followers, which suits repetitive lines. Writes what the pairs job writes."""
+    write_sorted(sum_stripes(line_stripes(_open(spark, source, target))), target, PAIR_COUNTS)
+
+
+def relative_frequency_job(spark: SparkSession, source: str, target: str) -> None:
+    """Give each pair's share of the pairs that start with its first term. Writes ``w1 w2 TAB share``, sorted."""
+    write_sorted(cooccurrence.relative_frequency(_open(spark, source, target)), target, PAIR_SHARES)
+
+
+def relative_frequency_sharded_job(spark: SparkSession, source: str, target: str, shards: int = 2) -> None:
+    """Write the relative frequencies as a set number of sorted files, each first term wholly in one."""
+    require_shards(shards)
+    write_sharded(cooccurrence.relative_frequency(_open(spark, source, target)), target, PAIR_SHARES, shards)
+
+
+def tfidf_index_job(spark: SparkSession, source: str, target: str, shards: int, strict: bool = True) -> None:
+    """Index ``id text`` lines. Writes ``term TAB id,weight`` as sorted files, each term wholly in one.
+
+    A line with a bad id fails the job, or is skipped if `strict` is off. Blank lines are always skipped.
+    """
+    require_shards(shards)
+    write_sharded(tfidf(parse_documents(_open(spark, source, target), strict)), target, POSTINGS, shards)
+
+
+# The jobs that take plain lines and need no further arguments, by name.
+LINE_JOBS = {
+    job.__name__: job
+    for job in (
+        word_count_job,
+        letter_count_job,
+        cooccurrence_pairs_job,
+        cooccurrence_stripes_job,
+        relative_frequency_job,
+        relative_frequency_sharded_job,
+    )
+}
+
+
+def _open(spark: SparkSession, source: str, target: str) -> DataFrame:
+    files.require_new(spark, target)
+    return spread_small_input(read_lines(spark, source).select("line"), source)

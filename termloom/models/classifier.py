@@ -1,0 +1,104 @@
+"""A nearest-centroid (Rocchio) topic classifier over TF-IDF vectors."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import comparable
+from termloom.operators.index import unit_vectors
+from termloom.operators.tfidf import idf_table
+from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import Sized, checkpoint, measure, store
+from termloom.sources import files
+
+log = logging.getLogger(__name__)
+
+# Labelled documents whose id is divisible by this number are held out for testing.
+TEST_ONE_IN = 5
+
+
+@dataclass(frozen=True)
+class TopicClassifier:
+    """A saved model: one Parquet table per field."""
+
+    #: ``[term, term_id, df, idf]``
+    terms: Sized
+    #: ``[topic, term_id, weight]``: the sum of the topic's unit-length documents
+    centroids: Sized
+    #: ``[topic, documents, norm]``: the topic's training documents, and the length of its centroid
+    topics: Sized
+
+    @classmethod
+    def train(cls, vectors: DataFrame, labels: Sized, idfs: Sized, folder: str) -> TopicClassifier:
+        """Learn from the `unit_vectors` of the documents in ``[doc_id, topic]``, and save to a new `folder`."""
+        files.require_new(vectors.sparkSession, folder)
+        sums = lookup(vectors, labels, "doc_id").groupBy("topic", "term_id").agg(F.sum("unit_weight").alias("weight"))
+        centroids = store(sums, f"{folder}/centroids")
+        norms = centroids.frame.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+        topics = labels.frame.groupBy("topic").agg(F.count("*").alias("documents")).join(norms, "topic", "left")
+        return cls(store(idfs.frame, f"{folder}/terms"), centroids, store(topics, f"{folder}/topics"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TopicClassifier:
+        return cls(*(measure(spark.read.parquet(f"{folder}/{name}")) for name in ("terms", "centroids", "topics")))
+
+    def predict(self, docs: DataFrame) -> DataFrame:
+        """Give every document a topic, weighing it by the saved idf values: ``[doc_id, predicted]``."""
+        return self.predict_vectors(docs.select("doc_id").distinct(), unit_vectors(docs, self.terms))
+
+    def predict_vectors(self, documents: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Add ``predicted`` to one row per ``doc_id``. Sharing no term with any topic gives the commonest topic."""
+        products = lookup(vectors, self.centroids, "term_id").groupBy("doc_id", "topic")
+        dots = products.agg(F.sum(F.col("unit_weight") * F.col("weight")).alias("dot"))
+        closest_first = [comparable(F.col("dot") / F.col("norm")).desc(), "topic"]
+        best = top_per_group(lookup(dots, self.topics, "topic"), ["doc_id"], closest_first, 1)
+
+        commonest = self.topics.frame.agg(F.min_by("topic", F.struct(-F.col("documents"), "topic"))).scalar()
+        judged = shuffle_join(documents, best.select("doc_id", "topic"), "doc_id", "left")
+        return judged.select(*documents.columns, F.coalesce("topic", commonest).alias("predicted"))
+
+
+def split_by_label(docs: DataFrame, topics: DataFrame) -> DataFrame:
+    """One row per document: ``[doc_id, subset, label]``, with subset ``train``, ``test`` or ``unlabelled``.
+
+    A document has a label if all its rows in ``[doc_id, topic]`` that name a topic agree.
+    """
+    agreed = topics.groupBy("doc_id").agg(F.when(F.min("topic") == F.max("topic"), F.min("topic")).alias("label"))
+    subset = (
+        F.when(F.col("label").isNull(), "unlabelled")
+        .when(F.col("doc_id") % TEST_ONE_IN == 0, "test")
+        .otherwise("train")
+    )
+    labelled = shuffle_join(docs.select("doc_id").distinct(), agreed, "doc_id", "left")
+    return labelled.select("doc_id", subset.alias("subset"), "label")
+
+
+def train_and_classify(docs: DataFrame, topics: DataFrame, folder: str) -> DataFrame:
+    """Train, test and classify every document: ``[doc_id, subset, label, predicted]``.
+
+    The new `folder` gets the ``model``, these ``predictions`` and the ``accuracy`` on the test documents.
+    """
+    files.require_new(docs.sparkSession, folder)
+    idfs = idf_table(docs)
+    vectors = unit_vectors(docs, idfs)
+    documents = checkpoint(split_by_label(docs, topics))
+    training = documents.where(F.col("subset") == "train").select("doc_id", F.col("label").alias("topic"))
+    model = TopicClassifier.train(vectors, training, idfs, f"{folder}/model")
+
+    is_test = F.col("subset") == "test"
+    predictions = store(
+        model.predict_vectors(documents.frame, vectors),
+        f"{folder}/predictions",
+        test_documents=F.count_if(is_test),
+        accuracy=F.avg(F.when(is_test, F.col("predicted").eqNullSafe(F.col("label")).cast("double"))),
+    )
+    tested, accuracy = predictions.totals["test_documents"], predictions.totals["accuracy"]
+    log.info("topic classifier: accuracy %s on %d test documents", accuracy, tested)
+    report = [F.lit(tested).cast("long").alias("test_documents"), F.lit(accuracy).cast("double").alias("accuracy")]
+    docs.sparkSession.range(1, numPartitions=1).select(*report).write.parquet(f"{folder}/accuracy")
+    return predictions.frame

@@ -1,0 +1,110 @@
+"""Spherical k-means (Dhillon and Modha 2001) over unit-length TF-IDF vectors.
+
+The state is one row per document: ``[row, load, cluster, image]``, where ``image`` holds the document's dot
+product with the sum of each cluster. The squared length of a cluster's sum is the total of its members'
+own dot products, so the centres themselves never have to be stored.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import bucket
+from termloom.models.matrix import SparseMatrix, each
+from termloom.models.semantics import document_matrix
+from termloom.plans.sized import Sized, store
+
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 100
+# A document leaves its cluster only for one that is better by more than rounding noise.
+_BETTER_BY = 1e-12
+
+
+def cluster_documents(docs: DataFrame, k: int = 12, min_gain: float = 0.01, unsettled: float = 0.02) -> DataFrame:
+    """Give each document with a positive weight a cluster: ``[doc_id, cluster_id, similarity]``.
+
+    ``similarity`` is the cosine to the mean of the cluster. A sparse document resembles its own centre
+    merely by being part of it, which would freeze plain k-means at its random start. So the first passes
+    move each document by what it would add to the total similarity, leaving itself out (Hartigan's rule).
+
+    :param min_gain: the relative rise in total similarity below which those passes end.
+    :param unsettled: plain passes then follow until at most this share of documents has a closer centre.
+    """
+    matrix = document_matrix(docs)
+    state = _regroup(matrix, matrix.rows, bucket(k, "row"), k)
+    while state.rows:
+        trial = _regroup(matrix, state, _best_cluster(_contributions(state)), k)
+        gain = _total_similarity(trial) / _total_similarity(state) - 1
+        log.info("cluster pass: mean similarity %.4f", _total_similarity(trial) / trial.rows)
+        if gain > 0:
+            state = trial
+        if gain < min_gain:
+            break
+
+    for _ in range(MAX_PASSES):
+        nearest = _best_cluster(_cosines(state))
+        refilled = _fill_empty_clusters(state)
+        if refilled is None and state.frame.where(nearest != F.col("cluster")).count() <= unsettled * state.rows:
+            break
+        state = _regroup(matrix, state, nearest if refilled is None else refilled, k)
+    similarity = F.least(_own(_cosines(state)), F.lit(1.0))
+    return state.frame.select(F.col("row").alias("doc_id"), F.col("cluster").alias("cluster_id"), similarity.alias("similarity"))
+
+
+def _regroup(matrix: SparseMatrix, state: Sized, cluster: Column, k: int) -> Sized:
+    """Assign the documents to `cluster`, and measure them against the new clusters."""
+    assigned = state.frame.select("row", "load", cluster.alias("cluster"))
+    indicators = matrix.dense(assigned.withColumn("vector", each("double(cluster = {i})", k)), k)
+    return store(
+        matrix.gram_times(indicators, k).drop("vector"),
+        squares=each("coalesce(sum(if(cluster = {i}, image[{i}], 0D)), 0D)", k),
+        sizes=each("count_if(cluster = {i})", k),
+    )
+
+
+def _total_similarity(state: Sized) -> float:
+    return sum(math.sqrt(square) for square in state.totals["squares"])
+
+
+def _cosines(state: Sized) -> Column:
+    """A document's cosine to each centre; 0 for an empty cluster."""
+    return F.zip_with("image", F.lit(list(state.totals["squares"])), lambda dot, square: F.zeroifnull(F.try_divide(dot, F.sqrt(square))))
+
+
+def _contributions(state: Sized) -> Column:
+    """How much longer each cluster's sum is with the document than without it."""
+    squares = F.lit(list(state.totals["squares"]))
+
+    def contribution(dot: Column, cluster: Column) -> Column:
+        square = F.get(squares, cluster)
+        staying = F.sqrt(square) - F.sqrt(F.greatest(square - 2 * dot + 1, F.lit(0.0)))
+        return F.when(cluster == F.col("cluster"), staying).otherwise(F.sqrt(square + 2 * dot + 1) - F.sqrt(square))
+
+    return F.transform("image", contribution)
+
+
+def _own(scores: Column) -> Column:
+    return F.get(scores, F.col("cluster"))
+
+
+def _best_cluster(scores: Column) -> Column:
+    best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    return F.when(F.array_max(scores) > _own(scores) + _BETTER_BY, best).otherwise(F.col("cluster"))
+
+
+def _fill_empty_clusters(state: Sized) -> Column | None:
+    """An assignment that starts each empty cluster with one of the worst-fitting documents, if there are such."""
+    empty = [cluster for cluster, size in enumerate(state.totals["sizes"]) if size == 0]
+    if not empty:
+        return None
+    fit = _own(_cosines(state))
+    misfits = state.frame.where(fit < 1 - 1e-9).orderBy(fit, "row").select("row").take(len(empty))
+    if not misfits:
+        return None
+    moves = F.map_from_arrays(F.lit([misfit.row for misfit in misfits]).cast("array<bigint>"), F.lit(empty[: len(misfits)]))
+    return F.coalesce(F.try_element_at(moves, "row"), "cluster")

@@ -1,0 +1,43 @@
+"""How well the relative frequencies of older lines predict the pairs of newer ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.dates import utc_day
+from termloom.functions.numbers import sum_if
+from termloom.operators.cooccurrence import pair_counts, term_margins
+from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.sized import checkpoint
+
+
+def hold_out_latest(lines: DataFrame, days: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Split into training lines and the test lines written on the last `days` UTC dates. Undated lines train."""
+    day = F.unix_date(utc_day("written_at"))
+    last_day = lines.agg(F.max(day)).first()[0]
+    is_test = F.coalesce(day > F.lit(last_day).cast("int") - days, F.lit(False))
+    return lines.where(~is_test), lines.where(is_test)
+
+
+def follower_perplexity(training: DataFrame, test: DataFrame, group: str, pair_weight: float = 0.7) -> DataFrame:
+    """Score the pairs of each `group` of test lines: ``[group, n_pairs, unseen_pairs, perplexity]``.
+
+    The model gives ``w2`` its relative frequency after ``w1`` with `pair_weight`, and its add-one share of all
+    occurrences with the remaining weight (Jelinek-Mercer smoothing). After an unknown ``w1`` only the latter counts.
+    """
+    margins = checkpoint(term_margins(training), tokens=F.zeroifnull(F.sum("cnt")))
+    learned = pair_counts(training).withColumnRenamed("cnt", "seen")
+    cells = shuffle_join(pair_counts(test, [group]), learned, ["w1", "w2"], "left")
+    cells = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", "left", load="starts")
+    seconds = margins.select(F.col("term").alias("w2"), F.col("cnt").alias("occurrences"))
+    cells = lookup(cells, seconds, "w2", "left", load="occurrences")
+
+    unigram = (F.zeroifnull("occurrences") + 1) / (margins.totals["tokens"] + margins.rows + 1)
+    blended = pair_weight * F.zeroifnull("seen") / F.col("starts") + (1 - pair_weight) * unigram
+    probability = F.when(F.col("starts") > 0, blended).otherwise(unigram)
+    return cells.groupBy(group).agg(
+        F.sum("cnt").alias("n_pairs"),
+        sum_if(F.col("seen").isNull(), "cnt").alias("unseen_pairs"),
+        F.exp(-F.sum(F.col("cnt") * F.ln(probability)) / F.sum("cnt")).alias("perplexity"),
+    )

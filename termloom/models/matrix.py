@@ -1,0 +1,142 @@
+"""Products of a sparse matrix with tall, narrow dense ones, and the truncated SVD built on them.
+
+A dense matrix is a table with a key (``row`` or ``column``), an array ``vector``, and the key's number of
+cells in the sparse matrix as ``load``.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.sized import Sized, bounded, checkpoint, store
+
+log = logging.getLogger(__name__)
+
+MAX_SVD_PASSES = 100
+# Eigenvalues this much smaller than the largest are rounding noise.
+_NEGLIGIBLE = 1e-12
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    #: ``[row, column, value]``, stored for repeated scans
+    cells: DataFrame
+    #: ``[row, load]``, for the rows that have cells
+    rows: Sized
+    #: an upper bound on the number of columns that have cells
+    max_columns: int
+
+    @classmethod
+    def of(cls, cells: DataFrame, max_columns: int) -> SparseMatrix:
+        """Store a frame of three columns: row number, column number and value."""
+        stored = store(cells.toDF("row", "column", "value")).frame
+        return cls(stored, checkpoint(stored.groupBy("row").agg(F.count("*").alias("load"))), max_columns)
+
+    def dense(self, by_row: DataFrame, width: int) -> Sized:
+        """Bound the size of a dense matrix that has one vector per row of this one."""
+        return bounded(by_row, self.rows.rows, numbers_per_row=width + 4)
+
+    def transpose_times(self, by_row: Sized, width: int) -> Sized:
+        """The transposed matrix times a dense one: ``[column, load, vector]``."""
+        return bounded(self._product(by_row, "row", "column", width), self.max_columns, numbers_per_row=width + 4)
+
+    def gram_times(self, by_row: Sized, width: int) -> DataFrame:
+        """Add ``image``: the matrix times its transpose times the dense one."""
+        images = self._product(self.transpose_times(by_row, width), "column", "row", width)
+        return shuffle_join(by_row.frame, images.select("row", F.col("vector").alias("image")), "row")
+
+    def _product(self, dense: Sized, on: str, to: str, width: int) -> DataFrame:
+        joined = lookup(self.cells, dense.select(on, "load", "vector"), on, load="load")
+        return joined.groupBy(to).agg(F.count("*").alias("load"), each("sum(value * vector[{i}])", width).alias("vector"))
+
+
+def each(template: str, width: int) -> Column:
+    """An array of the SQL expression `template` for ``{i}`` from 0. Unlike a lambda, this is compiled."""
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
+
+
+def truncated_svd(matrix: SparseMatrix, k: int, spare: int = 14, tolerance: float = 0.04) -> tuple[list[float], DataFrame]:
+    """The `k` largest singular values, or as many as the rank allows, and ``[row, vector]`` of left singular vectors.
+
+    This is subspace iteration with a Rayleigh-Ritz step in each pass (Halko, Martinsson and Tropp 2011).
+
+    :param spare: extra directions carried along, which speed up the convergence of the wanted ones.
+    :param tolerance: the largest accepted ``|A A' u - s^2 u| / s^2``.
+    """
+    if matrix.rows.rows == 0:
+        return [], matrix.rows.frame.select("row", F.array().cast("array<double>").alias("vector"))
+    width = k + spare
+    basis = matrix.rows.frame.withColumn("vector", each("xxhash64(row, {i}) / 9e18", width))
+    # A strong direction that rests on a few rows starts out tiny and needs this long to show.
+    min_passes = math.log(matrix.rows.rows) / 2
+
+    for number in range(1, MAX_SVD_PASSES + 1):
+        product = matrix.gram_times(matrix.dense(basis, width), width)
+        both = store(product.select("row", "load", F.concat("vector", "image").alias("vector"))).frame
+        values, directions, errors = _ritz_pairs(_inner_products(both, 2 * width))
+        log.info("SVD pass %d: largest residual %.3f", number, errors[:k].max())
+        if number >= min_passes and errors[:k].max() <= tolerance:
+            wanted = np.vstack([directions, np.zeros_like(directions)])[:, :k]
+            return np.sqrt(values[:k]).tolist(), both.select("row", _times(wanted))
+        # The shift centres the unwanted eigenvalues on zero, so that they die out faster.
+        shift = values[-1] / 2
+        basis = both.select("row", "load", _times(np.vstack([-shift * directions, directions]) / (values - shift)))
+        width = len(values)
+    raise RuntimeError(f"the SVD did not converge in {MAX_SVD_PASSES} passes")
+
+
+def _ritz_pairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the inner products of a basis and its image, the best eigenpairs within the basis, largest first.
+
+    Gives the eigenvalues, the eigenvectors as combinations of the basis, and their relative residuals.
+    """
+    width = len(products) // 2
+    basis, mixed, image = products[:width, :width], products[:width, width:], products[width:, width:]
+    lengths, axes = _significant_eigenpairs(basis)
+    orthonormal = axes / np.sqrt(lengths)
+    values, rotation = _significant_eigenpairs(orthonormal.T @ mixed @ orthonormal)
+    directions = orthonormal @ rotation
+    directions *= np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(values))])
+    image_lengths = np.einsum("ik,ij,jk->k", directions, image, directions)
+    return values, directions, np.sqrt(np.maximum(image_lengths / values**2 - 1, 0))
+
+
+def _significant_eigenpairs(square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh((square + square.T) / 2)
+    kept = np.flatnonzero(values > _NEGLIGIBLE * values[-1])[::-1]
+    return values[kept], vectors[:, kept]
+
+
+def _inner_products(dense: DataFrame, width: int) -> np.ndarray:
+    """The `width` by `width` inner products of a dense matrix's columns."""
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            total += block.T @ block
+        yield pa.record_batch({"cell": np.arange(width * width), "product": total.ravel()})
+
+    partial = dense.select("vector").mapInArrow(per_partition, "cell bigint, product double")
+    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    return summed["product"].to_numpy().reshape(width, width)
+
+
+def _times(small: np.ndarray) -> Column:
+    """``vector`` times a small matrix."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        block = vectors.flatten().to_numpy().reshape(-1, small.shape[0]) @ small
+        return pa.ListArray.from_arrays(np.arange(len(block) + 1, dtype=np.int32) * small.shape[1], block.ravel())
+
+    return multiply("vector").alias("vector")

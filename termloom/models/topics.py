@@ -1,0 +1,104 @@
+"""Topics learned from term frequencies without labels.
+
+The model is a mixture of term distributions, fitted by collapsed variational updates (Asuncion et al. 2009):
+each document is judged against the topics as they would be without it. Its terms are not independent
+evidence, so their log-likelihood is tempered before it becomes the document's mix.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import bucket, comparable
+from termloom.models.matrix import SparseMatrix, each
+from termloom.operators.tfidf import idf_table, term_frequency, weigh
+from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import Sized, store
+
+log = logging.getLogger(__name__)
+
+# Each occurrence counts as this much evidence, and a whole document as at most so many occurrences.
+EVIDENCE_PER_TOKEN = 0.5
+MAX_EVIDENCE = 40.0
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    #: ``[topic, term, weight, salience]``: a term's probability in the topic, and how much it marks the topic
+    term_weights: DataFrame
+    #: ``[topic, doc_id, weight]``, summing to 1 for each document that has terms
+    document_mixes: DataFrame
+
+    def leading_terms(self, k: int = 10) -> DataFrame:
+        """Each topic's `k` most salient terms: ``[topic, term, weight, rank]``."""
+        return top_per_group(self.term_weights, ["topic"], [comparable("salience").desc(), "term"], k).drop("salience")
+
+    def summary(self, k: int = 10) -> DataFrame:
+        """`leading_terms` and `document_mixes` as one table: ``[kind, topic, term, doc_id, weight, rank]``."""
+        of_terms = self.leading_terms(k).withColumn("kind", F.lit("term"))
+        both = of_terms.unionByName(self.document_mixes.withColumn("kind", F.lit("document")), allowMissingColumns=True)
+        return both.select("kind", "topic", "term", "doc_id", "weight", "rank")
+
+
+def fit_topics(docs: DataFrame, topics: int = 12, max_passes: int = 12, tolerance: float = 0.08) -> TopicModel:
+    """Learn `topics` topics, until a pass moves less than `tolerance` of the average document's mix."""
+    idfs = idf_table(docs)
+    matrix = SparseMatrix.of(weigh(term_frequency(docs), idfs).select("doc_id", "term_id", "tf"), idfs.rows)
+    lengths = matrix.cells.groupBy("row").agg(F.count("*").alias("load"), F.sum("value").alias("length"))
+    seeded = lengths.withColumn("topic", bucket(topics, "row")).withColumn("vector", each("double(topic = {i})", topics))
+    mixes = _store_mixes(seeded.withColumn("moved", F.lit(1.0)), topics)
+    for number in range(1, max_passes + 1):
+        if not mixes.rows or mixes.totals["moved"] < tolerance:
+            break
+        mixes = _store_mixes(_update_mixes(matrix, mixes, topics), topics)
+        log.info("topic pass %d: mixes moved by %.3f", number, mixes.totals["moved"])
+
+    by_document = mixes.frame.select(F.col("row").alias("doc_id"), F.posexplode("vector").alias("topic", "weight"))
+    return TopicModel(_term_weights(matrix, mixes, idfs, topics), by_document.select("topic", "doc_id", "weight"))
+
+
+def _store_mixes(mixes: DataFrame, topics: int) -> Sized:
+    """Store ``[row, load, length, vector]``, totalling the occurrences that each topic has."""
+    return store(
+        mixes.select("row", "load", "length", "vector", "moved"),
+        tokens=each("coalesce(sum(length * vector[{i}]), 0D)", topics),
+        moved=F.avg("moved"),
+    )
+
+
+def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> DataFrame:
+    tokens = list(mixes.totals["tokens"])
+    counts = matrix.transpose_times(mixes, topics).select("column", "load", F.col("vector").alias("counts"))
+    # Every term gets the same floor probability in every topic: one occurrence in a topic of average size.
+    documents = mixes.select(
+        "row", "load", "length", "vector", F.lit(tokens).alias("tokens"), F.lit(topics / sum(tokens)).alias("floor")
+    )
+    cells = lookup(lookup(matrix.cells, counts, "column", load="load").drop("load"), documents, "row", load="load")
+    probability = "greatest(counts[{i}] - value * vector[{i}], 0) / greatest(tokens[{i}] - length * vector[{i}], 1)"
+    fits = cells.groupBy("row").agg(each(f"sum(value * ln({probability} + floor))", topics).alias("fit"))
+
+    trust = F.least(F.lit(EVIDENCE_PER_TOKEN), MAX_EVIDENCE / F.col("length"))
+    odds = F.transform("fit", lambda fit: F.exp(trust * (fit - F.array_max("fit"))))
+    judged = shuffle_join(mixes.frame, fits, "row").withColumn("odds", odds)
+    judged = judged.withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
+    mix = F.transform("odds", lambda x: x / F.col("total"))
+    gains = F.zip_with(mix, "vector", lambda new, old: F.greatest(new - old, F.lit(0.0)))
+    return judged.withColumns({"moved": F.aggregate(gains, F.lit(0.0), lambda total, x: total + x), "vector": mix})
+
+
+def _term_weights(matrix: SparseMatrix, mixes: Sized, idfs: Sized, topics: int) -> DataFrame:
+    """Salience is the term's part in the topic's Kullback-Leibler divergence from the whole collection."""
+    tokens = list(mixes.totals["tokens"])
+    counts = matrix.transpose_times(mixes, topics).frame
+    named = lookup(counts, idfs.select(F.col("term_id").alias("column"), "term"), "column")
+    overall = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x) / sum(tokens)
+    cells = named.select("term", overall.alias("overall"), F.posexplode("vector").alias("topic", "count"))
+    weight = F.col("count") / F.get(F.lit(tokens), F.col("topic"))
+    return cells.where(F.col("count") > 0).select(
+        "topic", "term", weight.alias("weight"), (weight * F.ln(weight / F.col("overall"))).alias("salience")
+    )

@@ -1,0 +1,65 @@
+"""Which terms belong together, judged against what their sheer frequency would predict."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import comparable
+from termloom.operators.cooccurrence import pair_counts, term_margins
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import Sized, checkpoint, store
+
+
+def margin_table(lines: DataFrame) -> Sized:
+    """`term_margins` with a unique ``term_id``, and the number of all pairs as the total ``pairs``."""
+    margins = term_margins(lines).withColumn("term_id", F.monotonically_increasing_id())
+    return checkpoint(margins, pairs=F.coalesce(F.sum("starts"), F.lit(0)))
+
+
+def with_margins(cells: DataFrame, margins: Sized) -> DataFrame:
+    """Add to each cell ``id1`` and ``starts`` of its first term, and ``id2`` and ``ends`` of its second."""
+    firsts = margins.select(F.col("term").alias("w1"), F.col("term_id").alias("id1"), "starts")
+    seconds = margins.select(F.col("term").alias("w2"), F.col("term_id").alias("id2"), "ends")
+    return lookup(lookup(cells, firsts, "w1", load="starts"), seconds, "w2", load="ends")
+
+
+def with_pmi(cells: DataFrame, margins: Sized) -> DataFrame:
+    """`with_margins`, plus ``pmi``: log2 of a cell's count over the count expected of independent terms."""
+    observed = F.col("cnt") * float(margins.totals["pairs"])
+    expected = F.col("starts").cast("double") * F.col("ends")
+    return with_margins(cells, margins).withColumn("pmi", F.log2(observed / expected))
+
+
+def pair_pmi(lines: DataFrame, min_count: int = 5) -> DataFrame:
+    """Pointwise mutual information of the cells with at least `min_count` pairs: ``[w1, w2, cnt, pmi]``."""
+    recurring = pair_counts(lines).where(F.col("cnt") >= min_count)
+    return with_pmi(recurring, margin_table(lines)).select("w1", "w2", "cnt", "pmi")
+
+
+def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
+    """For each watched term, the `k` terms with the most similar followers: ``[watch_term, term, similarity, rank]``.
+
+    A term is described by the positive PMI of each of its followers, and similarity is the cosine.
+    """
+    margins = margin_table(lines)
+    positive = with_pmi(pair_counts(lines), margins).where(F.col("pmi") > 0)
+    matrix = store(positive.select("id1", "id2", "pmi")).frame
+
+    names = margins.select(F.col("term_id").alias("id1"), "term")
+    lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("width"))
+    rows = checkpoint(lookup(lengths, names, "id1"))
+    watched_rows = watched.derive(lookup(rows.frame, watched, "term", "left_semi"))
+    probes = checkpoint(
+        lookup(matrix, watched_rows, "id1", load="width").select(
+            F.col("id1").alias("watch_id"), "id2", (F.col("pmi") / F.col("norm")).alias("unit")
+        )
+    )
+
+    products = lookup(matrix, probes, "id2").where(F.col("id1") != F.col("watch_id"))
+    dots = products.groupBy("watch_id", "id1").agg(F.sum(F.col("pmi") * F.col("unit")).alias("dot"))
+    cosines = lookup(dots, rows, "id1").select("watch_id", "term", (F.col("dot") / F.col("norm")).alias("similarity"))
+    best = top_per_group(cosines, ["watch_id"], [comparable("similarity").desc(), "term"], k)
+    labels = watched_rows.select(F.col("id1").alias("watch_id"), F.col("term").alias("watch_term"))
+    return lookup(best, labels, "watch_id").select("watch_term", "term", "similarity", "rank")

@@ -1,0 +1,44 @@
+"""Lines set against the catalogue of files: ``[file_id, file_name, feed]``, one row per file."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import sum_if
+from termloom.functions.tokens import terms
+from termloom.plans.joins import lookup
+from termloom.plans.sized import measure
+
+
+def with_feed(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the ``feed`` of each row's ``file_id``, null for a file that is not catalogued. Works on streams too."""
+    return lookup(lines, measure(catalogue.select("file_id", "feed")), "file_id", "left")
+
+
+def file_profile(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """What a co-occurrence run will face in each file, catalogued or not, with or without lines.
+
+    `lines` also has ``file_id`` and ``byte_offset``; rows that agree in both are deliveries of one line.
+    Gives ``[file_id, file_name, n_lines, repeated_rows, empty_lines, n_tokens, n_terms, longest_line, n_pairs]``.
+    """
+    places = lines.groupBy("file_id", "byte_offset", F.size(terms("line")).cast("long").alias("n")).agg(
+        F.count("*").alias("copies")
+    )
+    n, copies = F.col("n"), F.col("copies")
+    volume = places.groupBy("file_id").agg(
+        F.sum(copies).alias("n_lines"),
+        F.sum(copies - 1).alias("repeated_rows"),
+        sum_if(n == 0, copies).alias("empty_lines"),
+        F.sum(copies * n).alias("n_tokens"),
+        F.max(n).alias("longest_line"),
+        F.sum(copies * F.expr("n * (n - 1) div 2")).alias("n_pairs"),
+    )
+    vocabulary = (
+        lines.select("file_id", F.explode(terms("line")).alias("term"))
+        .groupBy("file_id")
+        .agg(F.count_distinct("term").alias("n_terms"))
+    )
+    profile = volume.join(vocabulary, "file_id", "left").join(catalogue, "file_id", "full")
+    figures = ["n_lines", "repeated_rows", "empty_lines", "n_tokens", "n_terms", "longest_line", "n_pairs"]
+    return profile.select("file_id", "file_name", *(F.zeroifnull(name).alias(name) for name in figures))

@@ -1,0 +1,64 @@
+"""The index in the forms that other systems load: a dictionary, posting blocks and a matrix."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.operators.tfidf import idf_table, term_frequency, weigh
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import pack_blocks, sums_before
+from termloom.plans.sized import Sized, checkpoint, store
+from termloom.sources import files
+
+
+def term_dictionary(docs: DataFrame) -> DataFrame:
+    """All terms in byte order: ``[term, term_id, n_postings, first_posting, min_doc_id, max_doc_id]``.
+
+    ``term_id`` numbers them from 0, and ``first_posting`` is the term's offset in the sorted postings.
+    """
+    postings = term_frequency(docs).groupBy("term")
+    summary = postings.agg(
+        F.count("*").alias("n_postings"), F.min("doc_id").alias("min_doc_id"), F.max("doc_id").alias("max_doc_id")
+    )
+    numbered = sums_before(summary, [], ["term"], term_id=F.lit(1), first_posting=F.col("n_postings"))
+    return numbered.select("term", "term_id", "n_postings", "first_posting", "min_doc_id", "max_doc_id").orderBy("term")
+
+
+def posting_blocks(docs: DataFrame, block_size: int = 128) -> DataFrame:
+    """Each term's postings by ascending id, in blocks: ``[term, block_no, doc_ids, tfs, max_weight]``.
+
+    ``max_weight`` lets a search skip a block that cannot improve its results.
+    """
+    blocks = pack_blocks(term_frequency(docs), "term", ["doc_id", "tf"], block_size).select(
+        "term", "block_no", F.col("entries.doc_id").alias("doc_ids"), F.col("entries.tf").alias("tfs")
+    )
+    heaviest = weigh(blocks.withColumn("tf", F.array_max("tfs")), idf_table(docs))
+    return heaviest.select(*blocks.columns, F.col("weight").alias("max_weight"))
+
+
+def weight_matrix(docs: DataFrame, idfs: Sized) -> DataFrame:
+    """The positive weights of the documents, by term id: ``[doc_id, term_id, tf, df, weight]``."""
+    weights = weigh(term_frequency(docs), idfs).where(F.col("weight") > 0)
+    return weights.select("doc_id", "term_id", "tf", "df", "weight")
+
+
+def unit_vectors(docs: DataFrame, idfs: Sized) -> DataFrame:
+    """`weight_matrix` with every document scaled to length one: ``[doc_id, term_id, unit_weight, norm]``."""
+    matrix = checkpoint(weight_matrix(docs, idfs).select("doc_id", "term_id", "weight")).frame
+    norms = matrix.groupBy("doc_id").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
+    )
+    scaled = lookup(matrix, checkpoint(norms), "doc_id", load="n_terms")
+    return scaled.select("doc_id", "term_id", (F.col("weight") / F.col("norm")).alias("unit_weight"), "norm")
+
+
+def export_unit_vectors(docs: DataFrame, folder: str) -> DataFrame:
+    """Write `unit_vectors` to ``<folder>/matrix`` and their terms, numbered in byte order, to ``<folder>/terms``.
+
+    Returns the stored matrix.
+    """
+    files.require_new(docs.sparkSession, folder)
+    numbered = sums_before(idf_table(docs).frame.drop("term_id"), [], ["term"], term_id=F.lit(1))
+    vocabulary = store(numbered.select("term_id", "term", "df", "idf"), f"{folder}/terms")
+    return store(unit_vectors(docs, vocabulary), f"{folder}/matrix").frame

@@ -1,0 +1,108 @@
+"""From lines to term pairs.
+
+A pair is any two positions on one line, the earlier term ``w1`` and the later term ``w2``, so a line of
+n terms has n(n-1)/2 of them. Ordinary lines are expanded in the task that reads them. A long line would
+stall that task, so it is cut into blocks of positions that are dealt out over the cluster, each along
+with the rest of its line. No line is shortened.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import after, bind, histogram
+from termloom.functions.tokens import Tokenizer, terms
+from termloom.plans.spread import cores
+
+LONG_LINE_BYTES = 2_048
+BLOCK_TERMS = 256
+
+
+def occurrences(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms) -> DataFrame:
+    """Every term occurrence with the array of terms after it on its line: ``[*keep, pos, w1, tail]``.
+
+    Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
+    """
+    blocks = _all_blocks(lines, keep, tokenize)
+    return _occurrences_in(blocks, keep)
+
+
+def followers(occurring: DataFrame) -> DataFrame:
+    """Replace the ``tail`` of `occurrences` by one row per later term ``w2``."""
+    others = [name for name in occurring.columns if name != "tail"]
+    # A plain explode would have Spark build every tail twice more, only to test whether it is empty.
+    return occurring.select(*others, F.explode_outer("tail").alias("w2")).where(F.col("w2").isNotNull())
+
+
+def forward_pairs(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms) -> DataFrame:
+    """One row per pair, unaggregated: ``[*keep, w1, w2]``."""
+    return followers(occurrences(lines, keep, tokenize).drop("pos"))
+
+
+def counted_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
+
+    Long lines repeat their terms, so their pairs are counted by multiplication rather than listed.
+    """
+    listed = followers(_occurrences_in(_ordinary_lines(lines, keep, terms), keep))
+    multiplied = _stripes_in(_long_line_blocks(lines, keep, terms), keep)
+    return listed.select(*keep, "w1", "w2", F.lit(1).cast("long").alias("cnt")).unionByName(
+        multiplied.select(*keep, "w1", F.inline_outer("stripe")).where(F.col("w2").isNotNull())
+    )
+
+
+def line_stripes(lines: DataFrame) -> DataFrame:
+    """Partial stripes ``[w1, stripe]``, one per line and distinct term, whose entries add up to the pair counts."""
+    return _stripes_in(_all_blocks(lines, (), terms), ())
+
+
+def _all_blocks(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
+    """``[*keep, start, width, span]``: the terms from position `start` on, of which the first `width` lead pairs."""
+    return _ordinary_lines(lines, keep, tokenize).unionByName(_long_line_blocks(lines, keep, tokenize))
+
+
+def _ordinary_lines(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
+    spans = lines.where(F.octet_length("line") <= LONG_LINE_BYTES).select(*keep, tokenize("line").alias("span"))
+    return spans.select(*keep, F.lit(0).alias("start"), F.size("span").alias("width"), "span")
+
+
+def _long_line_blocks(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
+    whole = lines.where(F.octet_length("line") > LONG_LINE_BYTES).select(*keep, tokenize("line").alias("terms"))
+    starts = F.sequence(F.lit(0), F.size("terms"), F.lit(BLOCK_TERMS))
+    span = after("terms", F.col("start") - 1)
+    blocks = whole.withColumn("start", F.explode(starts))
+    blocks = blocks.select(*keep, "start", F.lit(BLOCK_TERMS).alias("width"), span.alias("span"))
+    return blocks.repartition(cores(lines.sparkSession))
+
+
+def _occurrences_in(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    leaders = blocks.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
+    offset = F.col("offset")
+    return leaders.select(*keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
+
+
+def _stripes_in(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One stripe per distinct term of a block. A follower may have several entries in it."""
+    parts = blocks.select(
+        *keep,
+        F.slice("span", 1, F.col("width")).alias("block"),
+        histogram(after("span", F.col("width") - 1), "w2", "cnt").alias("beyond"),
+    ).withColumn("w1", F.explode(F.array_distinct("block")))
+
+    def entry(follower: Column, count: Column) -> Column:
+        return F.struct(follower.alias("w2"), count.cast("long").alias("cnt"))
+
+    def stripe(places: Column) -> Column:
+        def until_next_place(place: Column, n: Column) -> Column:
+            # The terms from here to the next occurrence of w1 have n + 1 occurrences in front of them.
+            length = F.coalesce(F.get(places, n + 1), F.size("block")) - place
+            return F.transform(F.slice("block", place + 2, length), lambda term: entry(term, n + 1))
+
+        inside = F.flatten(F.transform(places, until_next_place))
+        return F.concat(inside, F.transform("beyond", lambda later: entry(later.w2, later.cnt * F.size(places))))
+
+    places = F.array_compact(F.transform("block", lambda term, i: F.when(term == F.col("w1"), i)))
+    return parts.select(*keep, "w1", bind(places, stripe).alias("stripe"))

@@ -1,0 +1,128 @@
+"""Answer a whole table of searches, ``[search_id, search_text]``, in one pass over a collection.
+
+A search is tokenized like a document; no character or word is an operator. Terms that no search
+asks for are dropped before the first shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import after
+from termloom.functions.numbers import comparable, sum_if
+from termloom.functions.tokens import Tokenizer, index_terms, terms
+from termloom.operators.cooccurrence import pair_counts_of
+from termloom.operators.tfidf import idf, idf_table, index_entries, is_header
+from termloom.operators.tokenize import terms_in_context
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import Sized, checkpoint
+
+
+def search_terms(searches: DataFrame, tokenize: Tokenizer = index_terms) -> Sized:
+    """The distinct terms of each search, with their number: ``[search_id, n_terms, term]``."""
+    distinct = searches.select("search_id", F.array_distinct(tokenize("search_text")).alias("terms"))
+    return checkpoint(distinct.select("search_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")))
+
+
+def ranked_search(docs: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` best documents by summed TF-IDF weight: ``[search_id, doc_id, matched, score, rank]``."""
+    entries, hits = _hits(docs, searches)
+    scores = hits.groupBy("search_id", "doc_id").agg(
+        F.count("*").cast("int").alias("matched"), F.sum(F.col("tf") * idf(entries.totals["records"])).alias("score")
+    )
+    return _best(scores, "doc_id", k)
+
+
+def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """The `k` best documents by Okapi BM25: ``[search_id, doc_id, score, rank]``.
+
+    :param k1: how slowly further occurrences of a term stop adding to the score.
+    :param b: how strongly a document's length counts against it, from 0 to 1.
+    """
+    entries, hits = _hits(docs, searches)
+    n_documents = entries.totals["documents"]
+    mean_length = entries.totals["tokens"] / max(n_documents, 1)
+    # A document has at most one hit per search term, so this join has no hot key.
+    lengths = entries.where(is_header()).select("doc_id", F.col("tf").alias("length"))
+
+    tf, holders = F.col("tf"), F.col("holders")
+    rarity = F.log1p((n_documents - holders + 0.5) / (holders + 0.5))
+    saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
+    scores = lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id").agg(F.sum(rarity * saturation).alias("score"))
+    return _best(scores, "doc_id", k)
+
+
+def all_terms_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every document that holds all terms of a search, with their occurrences: ``[search_id, doc_id, hits]``."""
+    wanted = search_terms(searches)
+    postings = index_entries(docs, only=wanted).where(~is_header())
+    found = lookup(postings, wanted, "term").groupBy("search_id", "doc_id", "n_terms")
+    counted = found.agg(F.count("*").alias("matched"), F.sum("tf").alias("hits"))
+    return counted.where(F.col("matched") == F.col("n_terms")).select("search_id", "doc_id", "hits")
+
+
+def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every document in one of whose records a search stands word for word: ``[search_id, doc_id, hits, first_pos]``."""
+    phrases = searches.select("search_id", index_terms("search_text").alias("phrase")).where(F.size("phrase") > 0)
+    phrases = checkpoint(phrases.withColumn("term", F.get("phrase", 0)), longest=F.max(F.size("phrase")))
+    ahead = after("terms", F.col("pos") - 1, phrases.totals["longest"] or 0)
+    places = terms_in_context(docs, ["doc_id"], index_terms, "text").select("doc_id", "pos", "term", ahead.alias("ahead"))
+    found = lookup(places, phrases, "term").where(F.slice("ahead", 1, F.size("phrase")) == F.col("phrase"))
+    return found.groupBy("search_id", "doc_id").agg(F.count("*").alias("hits"), F.min("pos").alias("first_pos"))
+
+
+def matching_records(docs: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every record whose own text holds all terms of a search: ``[search_id, *]``, without the text.
+
+    Each search is filed under its longest term, likely its rarest, and tried only on the records that
+    hold that term. There is no aggregation, so `docs` may be a stream.
+    """
+    needs = searches.select("search_id", F.array_distinct(index_terms("search_text")).alias("needed"))
+    longest = F.array_max(F.transform("needed", lambda term: F.struct(F.length(term), term.alias("term")))).term
+    filed = checkpoint(needs.where(F.size("needed") > 0).withColumn("term", longest))
+
+    others = [name for name in docs.columns if name != "text"]
+    held = terms_in_context(docs, others, lambda text: F.array_distinct(index_terms(text)), "text").drop("pos")
+    complete = F.size(F.array_except("needed", "terms")) == 0
+    return lookup(held, filed, "term").where(complete).select("search_id", *others)
+
+
+def expand_searches(lines: DataFrame, searches: DataFrame, k: int = 5) -> DataFrame:
+    """Suggest `k` further terms for each search: ``[search_id, term, score, rank]``.
+
+    A candidate scores by how likely it is to follow the search's terms on a line, times its idf over lines.
+    """
+    wanted = search_terms(searches, terms).select("search_id", F.col("term").alias("w1"))
+    cells = checkpoint(pair_counts_of(lines, wanted)).frame
+    totals = cells.groupBy("w1").agg(F.sum("cnt").alias("marginal"))
+    shares = lookup(cells, wanted.derive(lookup(totals, wanted, "w1")), "w1", load="marginal")
+    candidates = shares.groupBy("search_id", F.col("w2").alias("term")).agg(
+        F.sum(F.col("cnt") / F.col("marginal")).alias("likelihood")
+    )
+    own_terms = wanted.select("search_id", F.col("w1").alias("term"))
+    new = lookup(candidates, own_terms, ["search_id", "term"], "left_anti")
+    scored = lookup(new, idf_table(lines, terms, "line"), "term")
+    return _best(scored.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score")), "term", k)
+
+
+def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:
+    """The index entries of the searched terms, and ``[search_id, doc_id, term, tf, df, holders]`` per hit.
+
+    ``holders`` counts the documents that hold the term, where ``df`` counts the records.
+    """
+    wanted = search_terms(searches)
+    entries = checkpoint(
+        index_entries(docs, only=wanted),
+        records=sum_if(is_header(), "records"),
+        documents=sum_if(is_header(), F.lit(1)),
+        tokens=sum_if(is_header(), "tf"),
+    )
+    postings = entries.frame.where(~is_header())
+    rarities = postings.groupBy("term").agg(F.sum("records").alias("df"), F.count("*").alias("holders"))
+    return entries, lookup(postings, wanted.derive(lookup(rarities, wanted, "term")), "term", load="holders")
+
+
+def _best(scores: DataFrame, tie_break: str, k: int) -> DataFrame:
+    return top_per_group(scores, ["search_id"], [comparable("score").desc(), tie_break], k)

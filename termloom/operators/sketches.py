@@ -1,0 +1,134 @@
+"""Estimates from summaries whose size does not grow with the text."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import sum_if
+from termloom.functions.tokens import terms
+from termloom.operators.association import margin_table
+from termloom.operators.pairs import counted_pairs, followers, occurrences
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, measure, store
+
+# HyperLogLog sketches have 2^n registers. These give standard errors of about 0.8% and 2.3%.
+VOCABULARY_PRECISION = 14
+STRIPE_PRECISION = 11
+
+# A count-min row overshoots by more than 1/100,000 of all pairs with probability below
+# 100,000 / 2^19; all three rows do so with probability below 0.7%.
+COUNTER_ROWS = 3
+COUNTER_BITS = 19
+
+
+def vocabulary_sketches(lines: DataFrame) -> DataFrame:
+    """A mergeable summary of each file that has terms: ``[file_id, n_tokens, sketch]``."""
+    tokens = lines.select("file_id", F.explode(terms("line")).alias("term"))
+    return tokens.groupBy("file_id").agg(
+        F.count("*").alias("n_tokens"), F.hll_sketch_agg("term", VOCABULARY_PRECISION).alias("sketch")
+    )
+
+
+def vocabulary_sizes(sketches: DataFrame) -> DataFrame:
+    """Roll `vocabulary_sketches` with a ``feed`` column up: ``[scope, feed, file_id, n_tokens, vocabulary]``.
+
+    ``scope`` is ``file``, ``feed`` or ``all``. A file may have several sketches, say one per day.
+    """
+    scope = F.when(F.grouping("feed") == 1, "all").when(F.grouping("file_id") == 1, "feed").otherwise("file")
+    merged = sketches.rollup("feed", "file_id").agg(
+        scope.alias("scope"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+    )
+    return merged.select("scope", "feed", "file_id", "n_tokens", F.least("estimate", "n_tokens").alias("vocabulary"))
+
+
+def stripe_widths(lines: DataFrame) -> DataFrame:
+    """Estimate each term's number of distinct followers: ``[w1, marginal, width]``.
+
+    Only one sketch per term and task is shuffled, never the cells.
+    """
+    sketched = counted_pairs(lines).groupBy("w1").agg(
+        F.sum("cnt").alias("marginal"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("w2"), STRIPE_PRECISION)).alias("estimate"),
+    )
+    return sketched.select("w1", "marginal", F.least("estimate", "marginal").alias("width"))
+
+
+def heavy_pairs(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """The cells that hold at least one in `one_in` of all pairs: ``[w1, w2, cnt, total_pairs]``.
+
+    Such a cell lies in a row and a column that are at least as heavy, and there are at most `one_in` of
+    each. A linear first pass finds them and only their crossings are counted, so the counts are exact.
+    """
+    margins = margin_table(lines)
+    total = margins.totals["pairs"]
+    enough = max(-(-total // one_in), 1)
+    heavy = checkpoint(margins.frame.where(F.greatest("starts", "ends") >= enough))
+
+    def heavy_only(pairs: DataFrame, term: str, margin: str) -> DataFrame:
+        kept = heavy.where(F.col(margin) >= enough).select(F.col("term").alias(term), margin)
+        return lookup(pairs, kept, term, "left_semi", load=margin)
+
+    crossings = heavy_only(followers(heavy_only(occurrences(lines), "w1", "starts")), "w2", "ends")
+    counts = crossings.groupBy("w1", "w2").agg(F.count("*").alias("cnt"))
+    return counts.where(F.col("cnt") >= enough).withColumn("total_pairs", F.lit(total).cast("long"))
+
+
+@dataclass(frozen=True)
+class PairSketch:
+    """A count-min sketch (Cormode and Muthukrishnan 2005) of all pair counts, kept as a table ``[counter, cnt]``.
+
+    It has at most ``COUNTER_ROWS * 2**COUNTER_BITS`` rows. Sketches of several corpora merge by adding
+    the counts of equal counters.
+    """
+
+    counters: Sized
+
+    @classmethod
+    def build(cls, lines: DataFrame, path: str) -> PairSketch:
+        """Sketch the pairs of the lines and store the sketch at a new `path`."""
+        updates = counted_pairs(lines).select(_each_counter(), "cnt")
+        return cls(store(updates.groupBy("counter").agg(F.sum("cnt").alias("cnt")), path, pairs=_first_row_total()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PairSketch:
+        return cls(measure(spark.read.parquet(path), pairs=_first_row_total()))
+
+    def estimate(self, couples: DataFrame) -> DataFrame:
+        """Counts that are never too low for distinct ``[w1, w2]``: ``[w1, w2, cnt, total_pairs]``."""
+        # Hashing spreads the couples evenly over the counters, so a plain join will do.
+        read = couples.select("w1", "w2", _each_counter()).join(self.counters.frame, "counter", "left")
+        estimates = read.groupBy("w1", "w2").agg(F.min(F.zeroifnull("cnt")).alias("cnt"))
+        return estimates.withColumn("total_pairs", F.lit(self.counters.totals["pairs"]).cast("long"))
+
+
+def weight_percentiles(weights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Percentiles 1 to 99 of a ``weight`` column: ``[percentile, weight, n_postings]``.
+
+    Each is an actual weight whose rank is off by at most 1 / `accuracy` of the rows.
+    """
+    summary = weights.agg(
+        F.percentile_approx("weight", [n / 100 for n in range(1, 100)], accuracy).alias("weights"),
+        F.count("*").alias("n_postings"),
+    )
+    listed = summary.select(F.posexplode("weights").alias("index", "weight"), "n_postings")
+    return listed.select((F.col("index") + 1).alias("percentile"), "weight", "n_postings")
+
+
+def _each_counter() -> Column:
+    """One counter per sketch row for ``(w1, w2)``, each picked by its own bits of one 64-bit hash."""
+    digest, width = F.xxhash64("w1", "w2"), 1 << COUNTER_BITS
+    picks = (
+        F.shiftrightunsigned(digest, row * COUNTER_BITS).bitwiseAND(width - 1).cast("int") + row * width
+        for row in range(COUNTER_ROWS)
+    )
+    return F.explode(F.array(*picks)).alias("counter")
+
+
+def _first_row_total() -> Column:
+    """Every pair is counted once in each row of the sketch."""
+    return sum_if(F.col("counter") < 1 << COUNTER_BITS, "cnt")

@@ -1,0 +1,76 @@
+"""Token tables: one row per token, for statistics that users define themselves."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.tokens import Tokenizer, index_terms, initial_letter, terms, words
+
+TOKENIZERS = {"word": words, "term": terms, "document": index_terms}
+
+
+def word_tokens(lines: DataFrame) -> DataFrame:
+    """Every word with its 0-based position and its initial letter, if any: ``[*, pos, word, letter]``."""
+    tokens = _replace(lines, "line", F.posexplode(words("line")).alias("pos", "word"))
+    return tokens.withColumn("letter", initial_letter("word"))
+
+
+def term_tokens(lines: DataFrame) -> DataFrame:
+    """Every co-occurrence term with its 0-based position: ``[*, pos, term]``."""
+    return _replace(lines, "line", F.posexplode(terms("line")).alias("pos", "term"))
+
+
+def index_term_tokens(docs: DataFrame) -> DataFrame:
+    """Every index term with its 0-based position in its record: ``[*, pos, term]``."""
+    return _replace(docs, "text", F.posexplode(index_terms("text")).alias("pos", "term"))
+
+
+def distinct_index_terms(docs: DataFrame) -> DataFrame:
+    """Each record's index terms, once per record and without a shuffle: ``[*, term]``."""
+    return _replace(docs, "text", F.explode(F.array_distinct(index_terms("text"))).alias("term"))
+
+
+def terms_in_context(
+    lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms, column: str = "line"
+) -> DataFrame:
+    """Every term beside the array of all terms of its row: ``[*keep, terms, pos, term]``.
+
+    The array is not copied per term as long as it is dropped before the next shuffle.
+    """
+    tokenized = lines.select(*keep, tokenize(column).alias("terms"))
+    # A plain explode would have Spark tokenize twice more, only to test whether the array is empty.
+    return tokenized.select("*", F.posexplode_outer("terms").alias("pos", "term")).where(F.col("term").isNotNull())
+
+
+def compare_tokenizers(lines: DataFrame) -> DataFrame:
+    """One row per tokenizer: ``[tokenizer, n_tokens, vocabulary, singletons, only_here]``.
+
+    ``singletons`` are distinct tokens seen once; ``only_here`` are those no other tokenizer produces.
+    """
+    arrays = F.array(*(tokenize("line") for tokenize in TOKENIZERS.values()))
+    tokens = lines.select(F.posexplode(arrays).alias("which", "tokens")).select(
+        "which", F.explode("tokens").alias("token")
+    )
+    counts = tokens.groupBy("token").agg(
+        F.count("*").alias("anywhere"),
+        *(F.count_if(F.col("which") == n).alias(name) for n, name in enumerate(TOKENIZERS)),
+    )
+
+    def summary(name: str) -> Column:
+        count = F.col(name)
+        return F.struct(
+            F.lit(name).alias("tokenizer"),
+            F.zeroifnull(F.sum(count)).alias("n_tokens"),
+            F.count_if(count > 0).alias("vocabulary"),
+            F.count_if(count == 1).alias("singletons"),
+            F.count_if(count == F.col("anywhere")).alias("only_here"),
+        )
+
+    return counts.agg(F.array(*map(summary, TOKENIZERS)).alias("rows")).select(F.inline("rows"))
+
+
+def _replace(frame: DataFrame, column: str, generator: Column) -> DataFrame:
+    return frame.select(*(name for name in frame.columns if name != column), generator)

@@ -1,0 +1,98 @@
+"""How term use changes over time. Lines need a ``written_at``; those where it is null are left out.
+
+Counts are reduced to one row per day or week before any window sees them, so a window partition
+is never longer than the calendar, however common its term.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termloom.functions.dates import utc_day, utc_week
+from termloom.functions.numbers import exact_product, sum_if
+from termloom.operators.cooccurrence import marginals
+from termloom.operators.counts import term_count
+from termloom.operators.pairs import followers, occurrences
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import sums_before
+from termloom.plans.sized import checkpoint
+
+
+def daily_term_counts(lines: DataFrame) -> DataFrame:
+    """Occurrences of each term per UTC day of writing: ``[day, term, cnt]``."""
+    return term_count(_dated(lines).withColumn("day", utc_day("written_at")), by=["day"])
+
+
+def vocabulary_growth(lines: DataFrame) -> DataFrame:
+    """Per day with any term: ``[day, n_tokens, n_terms, new_terms, vocabulary]``, the last a running total."""
+    first_day = F.min("day").over(Window.partitionBy("term"))
+    days = (
+        daily_term_counts(lines)
+        .withColumn("is_new", F.col("day") == first_day)
+        .groupBy("day")
+        .agg(F.sum("cnt").alias("n_tokens"), F.count("*").alias("n_terms"), F.count_if("is_new").alias("new_terms"))
+    )
+    grown = sums_before(days, [], ["day"], known=F.col("new_terms"))
+    return grown.select(*days.columns, (F.col("known") + F.col("new_terms")).alias("vocabulary"))
+
+
+def trending_terms(lines: DataFrame, min_count: int = 5, min_lift: int = 3, prior_days: int = 7) -> DataFrame:
+    """Terms whose share of a day is `min_lift` times their share of the days before.
+
+    The earlier count is raised by one, so that a new term has a finite lift.
+    Gives ``[day, term, cnt, prior_cnt, lift]``.
+    """
+    counts = checkpoint(daily_term_counts(lines)).frame
+    days_before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
+    candidates = counts.withColumn("prior_cnt", F.zeroifnull(F.sum("cnt").over(days_before)))
+
+    # Each day's total is credited to the day itself and, as prior text, to the days after it.
+    age = F.col("age")
+    credits = counts.groupBy("day").agg(F.sum("cnt").alias("cnt"))
+    credits = credits.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(prior_days))))
+    volumes = credits.groupBy(F.date_add("day", age).alias("day")).agg(
+        sum_if(age == 0, "cnt").alias("tokens"), sum_if(age > 0, "cnt").alias("prior_tokens")
+    )
+
+    joined = lookup(candidates.where(F.col("cnt") >= min_count), checkpoint(volumes), "day", load="tokens")
+    today = exact_product(F.col("cnt"), F.col("prior_tokens"))
+    earlier = exact_product(F.col("prior_cnt") + 1, F.col("tokens"))
+    lift = today.cast("double") / earlier.cast("double")
+    return joined.where(today >= earlier * min_lift).select("day", "term", "cnt", "prior_cnt", lift.alias("lift"))
+
+
+def follower_drift(lines: DataFrame, min_pairs: int = 100) -> DataFrame:
+    """How far a term's followers moved since the week before: ``[w1, week_start, marginal, prior_marginal, drift]``.
+
+    ``drift`` is the total variation distance between the two weeks' relative frequencies, from 0 to 1.
+    A term must start at least `min_pairs` pairs in both weeks; the pairs of other terms are never made.
+    """
+    weekly = _dated(lines).withColumn("week_start", utc_week("written_at"))
+    busy = marginals(weekly, ["week_start"]).where(F.col("marginal") >= min_pairs)
+    busy = busy.withColumns(
+        {"prior_marginal": _in_week("marginal", -1, "w1"), "next_marginal": _in_week("marginal", 1, "w1")}
+    )
+    compared = checkpoint(busy.dropna(how="all", subset=["prior_marginal", "next_marginal"]).drop("next_marginal"))
+
+    leaders = lookup(occurrences(weekly, ["week_start"]), compared, ["week_start", "w1"], load="marginal")
+    summary = ["w1", "week_start", "marginal", "prior_marginal"]
+    cells = followers(leaders).groupBy(*summary, "w2").agg(F.count("*").alias("cnt"))
+    cells = cells.withColumn("prior_cnt", F.zeroifnull(_in_week("cnt", -1, "w1", "w2")))
+
+    # The distance is one minus the overlap of the two distributions, here over their common denominator.
+    marginal, prior_marginal = F.col("marginal"), F.col("prior_marginal")
+    whole = exact_product(marginal, prior_marginal)
+    shared = F.least(exact_product(F.col("cnt"), prior_marginal), exact_product(F.col("prior_cnt"), marginal))
+    drift = (whole - sum_if(F.col("prior_cnt") > 0, shared)).cast("double") / whole.cast("double")
+    return cells.where(prior_marginal.isNotNull()).groupBy(*summary).agg(drift.alias("drift"))
+
+
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("written_at").isNotNull())
+
+
+def _in_week(value: str, weeks_away: int, *keys: str) -> Column:
+    """The `value` that the same keys have exactly so many calendar weeks away, or null."""
+    days = 7 * weeks_away
+    return F.max(value).over(Window.partitionBy(*keys).orderBy(F.unix_date("week_start")).rangeBetween(days, days))

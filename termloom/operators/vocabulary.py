@@ -1,0 +1,113 @@
+"""The shape of a vocabulary, overall and per group of texts. A null group is a group like any other."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import comparable, exact_product
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import sums_before, top_per_group
+from termloom.plans.sized import checkpoint
+from termloom.plans.spread import cores
+
+RANKS_PER_ROW = 10_000
+
+
+def top_words(counts: DataFrame, group: str, k: int = 100) -> DataFrame:
+    """From ``[group, word, cnt]``, each group's `k` commonest words: ``[group, word, cnt, share, rank]``."""
+    counts = checkpoint(counts).frame
+    best = _with_total(top_per_group(counts, [group], [F.desc("cnt"), "word"], k), counts, group, "total")
+    return best.select(group, "word", "cnt", (F.col("cnt") / F.col("total")).alias("share"), "rank")
+
+
+def frequency_spectrum(counts: DataFrame) -> DataFrame:
+    """From ``[word, cnt]``, how many words have each count: ``[cnt, n_words, words_at_least, coverage]``.
+
+    The last two tell what a cut-off at ``cnt`` keeps: so many words, and that share of the running text.
+    """
+    volume = F.col("cnt") * F.col("n_words")
+    spectrum = checkpoint(counts.groupBy("cnt").agg(F.count("*").alias("n_words")), tokens=F.sum(volume))
+    above = sums_before(spectrum.frame, [], [F.desc("cnt")], words_above=F.col("n_words"), tokens_above=volume)
+    return above.select(
+        "cnt",
+        "n_words",
+        (F.col("words_above") + F.col("n_words")).alias("words_at_least"),
+        ((F.col("tokens_above") + volume) / F.lit(spectrum.totals["tokens"])).alias("coverage"),
+    )
+
+
+def case_variants(counts: DataFrame) -> DataFrame:
+    """From ``[word, cnt]``, the words spelt in several cases: ``[folded, spellings, cnt, top_word, top_cnt]``."""
+    forms = counts.groupBy(F.lower("word").alias("folded")).agg(
+        F.count("*").alias("spellings"),
+        F.sum("cnt").alias("cnt"),
+        F.min_by("word", F.struct(-F.col("cnt"), "word")).alias("top_word"),
+        F.max("cnt").alias("top_cnt"),
+    )
+    return forms.where(F.col("spellings") > 1)
+
+
+def letter_profile(counts: DataFrame, group: str) -> DataFrame:
+    """From ``[group, letter, cnt]``, add each letter's ``share`` of its group and its ``lift`` over all groups."""
+    counts = checkpoint(counts, words=F.sum("cnt"))
+    totals = _with_total(_with_total(counts.frame, counts.frame, group, "in_group"), counts.frame, "letter", "overall")
+    share = F.col("cnt") / F.col("in_group")
+    usual_share = F.col("overall") / F.lit(counts.totals["words"])
+    return totals.select(group, "letter", "cnt", share.alias("share"), (share / usual_share).alias("lift"))
+
+
+def distinctive_terms(counts: DataFrame, group: str, k: int = 25) -> DataFrame:
+    """From ``[group, term, cnt]``, the `k` terms most over-used by each group against all the others.
+
+    The score is the log-likelihood keyness of Rayson and Garside (2000).
+    Gives ``[group, term, cnt, other_cnt, score, rank]``.
+    """
+    counts = checkpoint(counts, tokens=F.sum("cnt"))
+    totals = _with_total(_with_total(counts.frame, counts.frame, group, "size"), counts.frame, "term", "overall")
+    tokens = F.lit(counts.totals["tokens"]).cast("long")
+    inside, size = F.col("cnt"), F.col("size")
+    outside, other_size = F.col("overall") - inside, tokens - size
+    rate = F.col("overall") / tokens
+
+    def surprise(count: Column, among: Column) -> Column:
+        return F.when(count > 0, count * F.ln(count / (among * rate))).otherwise(0.0)
+
+    scored = totals.where(exact_product(inside, other_size) > exact_product(outside, size)).select(
+        group,
+        "term",
+        "cnt",
+        outside.alias("other_cnt"),
+        (2 * (surprise(inside, size) + surprise(outside, other_size))).alias("score"),
+    )
+    return top_per_group(scored, [group], [comparable("score", 6).desc(), "term"], k)
+
+
+def zipf_fit(counts: DataFrame, group: str) -> DataFrame:
+    """From ``[group, word, cnt]``, the least-squares line of log10 count on log10 rank.
+
+    Gives ``[group, n_words, slope, intercept, r2]``. Words with equal counts take a run of ranks
+    whose order is immaterial, so only the distinct counts are ranked and the words are never sorted.
+    """
+    runs = counts.groupBy(group, "cnt").agg(F.count("*").alias("length"))
+    runs = sums_before(runs, [group], [F.desc("cnt")], ahead=F.col("length"))
+    last = F.col("ahead") + F.col("length")
+    # The run of the words seen once is about half of a vocabulary, so runs are dealt out in pieces.
+    pieces = runs.withColumn("first", F.explode(F.sequence(F.col("ahead") + 1, last, F.lit(RANKS_PER_ROW))))
+    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, last))
+    points = pieces.repartition(cores(counts.sparkSession)).select(group, "cnt", F.explode(ranks).alias("rank"))
+
+    y, x = F.log10("cnt"), F.log10("rank")
+    varies = F.min("cnt") < F.max("cnt")
+    return points.groupBy(group).agg(
+        F.count("*").alias("n_words"),
+        F.when(varies, F.regr_slope(y, x)).when(F.count("*") > 1, 0.0).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.when(varies, F.regr_r2(y, x)).alias("r2"),
+    )
+
+
+def _with_total(rows: DataFrame, counts: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to `rows`, as `name`, the sum of ``cnt`` in `counts` for the row's `key`."""
+    totals = checkpoint(counts.groupBy(key).agg(F.sum("cnt").alias(name), F.count("*").alias("_load")))
+    return lookup(rows, totals, key, load="_load", match_nulls=True).drop("_load")

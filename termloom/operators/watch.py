@@ -1,0 +1,42 @@
+"""A hand-kept list of terms, and where they occur."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import after, before
+from termloom.operators.tokenize import terms_in_context
+from termloom.plans.joins import lookup, tiled_join
+from termloom.plans.sized import Sized, checkpoint
+
+
+def watch_list(entries: DataFrame) -> Sized:
+    """The distinct lower-cased values of a ``term`` column. They are not trimmed or split."""
+    return checkpoint(entries.where(F.col("term").isNotNull()).select(F.lower("term").alias("term")).distinct())
+
+
+def watched_couples(watched: Sized) -> DataFrame:
+    """The cells ``[w1, w2]`` that a watch list spans in the co-occurrence matrix."""
+
+    def side(name: str) -> DataFrame:
+        return watched.frame.select(F.col("term").alias(name), F.lit(watched.rows).alias("listed"))
+
+    return tiled_join(side("w1"), side("w2"), [], "listed", "listed")
+
+
+def concordance(lines: DataFrame, watched: Sized, keep: Sequence[str] = (), context: int = 5) -> DataFrame:
+    """Every occurrence of a watched term amid its neighbours: ``[term, *keep, pos, left_context, right_context]``."""
+    pos = F.col("pos")
+    places = terms_in_context(lines, keep).select(
+        "term", *keep, pos, before("terms", pos, context).alias("left"), after("terms", pos, context).alias("right")
+    )
+    return lookup(places, watched, "term").select(
+        "term",
+        *keep,
+        pos,
+        F.array_join("left", " ").alias("left_context"),
+        F.array_join("right", " ").alias("right_context"),
+    )

@@ -1,0 +1,41 @@
+"""Working space in the folder that all executors share."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+from termloom.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_RUN_ID = uuid.uuid4().hex
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a single-machine session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="termloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this run's own folder, which is removed when the application exits."""
+    run_folder = f"{shared_folder(spark).rstrip('/')}/termloom-{_RUN_ID}"
+    if not files.exists(spark, run_folder):
+        filesystem, location = files.locate(spark, run_folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"

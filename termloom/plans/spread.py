@@ -1,0 +1,34 @@
+"""How widely work is dealt out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from termloom.sources import files
+
+# Input per core below which one more shuffle costs less than idle cores do.
+SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from `path` if it has too few files and bytes to occupy every core.
+
+    Tokenizing multiplies the data, so even a small input deserves the whole cluster. A large input
+    is returned as it is.
+    """
+    spark = frame.sparkSession
+    n_files, n_bytes = files.count_and_size(spark, path)
+    n_cores = cores(spark)
+    if n_files < n_cores and n_bytes < n_cores * SMALL_INPUT_BYTES_PER_CORE:
+        return frame.repartition(n_cores)
+    return frame

@@ -1,0 +1,84 @@
+"""Document exports: one ``<id> <text>`` line per record."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.numbers import sum_if
+from termloom.sources import files
+from termloom.sources.tables import write_table
+
+# An id is a whole number in ASCII digits. It must also fit into 64 bits.
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
+
+RECORD, BLANK, BAD_ID = "record", "blank", "bad_id"
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Take each ``line`` apart: ``[*, doc_id, text, status]``.
+
+    The id is what stands before the first space, leading spaces aside. ``status`` is `RECORD`,
+    `BLANK` (null or nothing but spaces) or `BAD_ID`; only a record has a ``doc_id``.
+    """
+    content = F.ltrim(F.coalesce("line", F.lit("")))
+    token = F.substring_index(content, " ", 1)
+    parts = {
+        "doc_id": F.when(token.rlike(ID_PATTERN), token.try_cast("bigint")),
+        "text": F.ltrim(F.substr(content, F.length(token) + 1)),
+    }
+    status = F.when(F.col("doc_id").isNotNull(), RECORD).when(content == "", BLANK).otherwise(BAD_ID)
+    return lines.withColumns(parts).withColumn("status", status)
+
+
+def parse_documents(lines: DataFrame, strict: bool = True) -> DataFrame:
+    """The records among the lines, with ``line`` replaced by ``doc_id`` and ``text``.
+
+    Blank lines are skipped. A bad id fails the query, or is skipped too if `strict` is off.
+    """
+    keep = F.col("status") == RECORD
+    if strict:
+        # Inside the filter the check runs even for a query that never reads the id.
+        complaint = F.concat(F.lit("bad document id: "), F.substring_index(F.ltrim("line"), " ", 1))
+        keep = F.when(F.col("status") == BAD_ID, F.raise_error(complaint)).otherwise(keep)
+    return classify_lines(lines).where(keep).drop("line", "status")
+
+
+def bad_id_lines(lines: DataFrame) -> DataFrame:
+    """The input rows that are neither records nor blank, unchanged."""
+    return classify_lines(lines).where(F.col("status") == BAD_ID).select(*lines.columns)
+
+
+def load_documents(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Write the records to ``<folder>/records`` and lines with bad ids to ``<folder>/quarantine``.
+
+    Returns the stored records.
+    """
+    files.require_new(lines.sparkSession, folder)
+    bad_id_lines(lines).write.parquet(f"{folder}/quarantine")
+    return write_table(parse_documents(lines, strict), f"{folder}/records")
+
+
+def audit_lines(lines: DataFrame) -> DataFrame:
+    """Count, per ``file_name``, what indexing would skip or merge.
+
+    ``id_only_records`` have no text. ``shared_id_records`` have an id that some other record, in
+    this file or another, has too.
+    """
+    classified = classify_lines(lines)
+    is_record = F.col("status") == RECORD
+    per_file = classified.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("status") == BLANK).alias("blank_lines"),
+        F.count_if(F.col("status") == BAD_ID).alias("bad_id_lines"),
+        F.count_if(is_record).alias("n_records"),
+        F.count_if(is_record & (F.col("text") == "")).alias("id_only_records"),
+    )
+    # Counting the ids used once needs no join back to the records, where a placeholder id would be hot.
+    per_id = classified.where(is_record).groupBy("doc_id").agg(
+        F.count("*").alias("uses"), F.any_value("file_name").alias("file_name")
+    )
+    unshared = per_id.groupBy("file_name").agg(sum_if(F.col("uses") == 1, "uses").alias("unshared"))
+    return per_file.join(unshared, "file_name", "left").select(
+        *per_file.columns, (F.col("n_records") - F.zeroifnull("unshared")).alias("shared_id_records")
+    )

@@ -1,0 +1,4 @@
+"""Structured Streaming jobs that keep a stored result current.
+
+None of them has a watermark: a line counts however late it arrives, and corrects what was stored before.
+"""

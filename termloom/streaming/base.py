@@ -1,0 +1,62 @@
+"""What all streaming jobs share: one folder for progress and results, and exactly-once output."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from termloom.sources.batch_table import BatchTable, Merge
+
+
+class StreamJob(ABC):
+    """A streaming query whose progress and results live together in `folder`.
+
+    A job made later with the same folder goes on where the last one stopped. Its results can be read at
+    any time, also from another application.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    @abstractmethod
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's transformations and sink."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The results as of the last finished batch."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process new input `every` so often, say ``"1 minute"``, or by default only what has arrived so far."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start(stream).awaitTermination()
+
+
+def store_summaries(stream: DataFrame, table: BatchTable, summarise: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Add a summary of each micro-batch to `table`. For results too large for Spark's state store."""
+    return stream.writeStream.foreachBatch(lambda rows, batch_id: table.add(str(batch_id), summarise(rows)))
+
+
+def store_updates(aggregated: DataFrame, table: BatchTable) -> DataStreamWriter:
+    """Add the rows of a streaming aggregate that each micro-batch changes to `table`."""
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        if not table.add(str(batch_id), rows):
+            # A batch repeated after a stop is stored already, but Spark saves state only for rows that are read.
+            rows.write.format("noop").mode("append").save()
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(add)
+
+
+def latest_counts(keys: Sequence[str]) -> Merge:
+    """Merge the updates of running counts. Counts only grow, so the largest is the latest."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))

@@ -1,0 +1,75 @@
+"""Running counts over a stream of lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from termloom.functions.dates import utc_day
+from termloom.functions.tokens import terms
+from termloom.operators.cooccurrence import pair_counts, with_relative_frequency
+from termloom.operators.counts import sum_by_key, word_count
+from termloom.plans.sized import checkpoint
+from termloom.sources.batch_table import BatchTable
+from termloom.streaming.base import StreamJob, latest_counts, store_summaries, store_updates
+
+
+class WordCounts(StreamJob):
+    """Occurrences of each word so far: ``[word, cnt]``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = BatchTable(spark, f"{folder}/counts", "word string, cnt bigint", latest_counts(["word"]))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return store_updates(word_count(stream), self.table)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class PairFrequencies(StreamJob):
+    """Pair counts so far with their relative frequencies: ``[w1, w2, cnt, rel_freq]``.
+
+    One new pair changes the ratio of every cell in its row, so only counts are stored and the
+    division is left to the reader.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "w1 string, w2 string, cnt bigint"
+        self.table = BatchTable(spark, f"{folder}/counts", schema, lambda cells: sum_by_key(cells, ["w1", "w2"]))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return store_summaries(stream.select("line"), self.table, pair_counts)
+
+    def read(self) -> DataFrame:
+        parts = self.table.parts()
+        marginals = checkpoint(parts.groupBy("w1").agg(F.sum("cnt").alias("marginal")))
+        return with_relative_frequency(sum_by_key(parts, ["w1", "w2"]), marginals)
+
+
+class DailyTermCounts(StreamJob):
+    """Terms per UTC day of writing: ``[day, term, cnt, late_cnt]``.
+
+    Rows equal in ``file_id`` and ``byte_offset`` are one line, whichever batches bring them. ``late_cnt``
+    is the part of ``cnt`` that landed on a later date than it was written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "day date, term string, cnt bigint, late_cnt bigint"
+        self.table = BatchTable(spark, f"{folder}/counts", schema, latest_counts(["day", "term"]))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        dated = stream.where(F.col("line").isNotNull() & F.col("written_at").isNotNull())
+        day = utc_day("written_at")
+        tokens = dated.dropDuplicates(["file_id", "byte_offset"]).select(
+            day.alias("day"), (utc_day("landed_at") > day).alias("is_late"), F.explode(terms("line")).alias("term")
+        )
+        counts = tokens.groupBy("day", "term").agg(F.count("*").alias("cnt"), F.count_if("is_late").alias("late_cnt"))
+        return store_updates(counts, self.table)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

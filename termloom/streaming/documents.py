@@ -1,0 +1,63 @@
+"""Indexing and alerting over a stream of raw ``<id> <text>`` lines, shaped like the table ``doc_lines``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from termloom.operators.counts import sum_by_key
+from termloom.operators.search import matching_records
+from termloom.operators.tfidf import index_entries, weigh_entries
+from termloom.sources.batch_table import BatchTable
+from termloom.sources.document_lines import bad_id_lines, parse_documents
+from termloom.sources.tables import SCHEMAS
+from termloom.streaming.base import StreamJob
+
+
+class LiveIndex(StreamJob):
+    """The TF-IDF index of all records so far: ``[term, doc_id, tf, df, weight]``.
+
+    A record with a known id adds to that document. Lines with a bad id go to the table `quarantine`. Every
+    new record changes N and with it every weight, so only counts are stored and weighing is left to the reader.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["doc_lines"])
+        self.entries = BatchTable(
+            spark,
+            f"{folder}/entries",
+            "doc_id bigint, term string, tf bigint, records bigint",
+            lambda entries: sum_by_key(entries, ["doc_id", "term"], ["tf", "records"]),
+        )
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        return weigh_entries(self.entries.read())
+
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        self.quarantine.add(str(batch_id), bad_id_lines(lines))
+        self.entries.add(str(batch_id), index_entries(parse_documents(lines, strict=False)))
+
+
+class SearchAlerts(StreamJob):
+    """One alert per saved search and record that holds all its terms: ``[search_id, line_id, doc_id, landed_at]``.
+
+    The job has no state, and Spark's file sink appends each batch exactly once.
+    """
+
+    SCHEMA = "search_id bigint, line_id bigint, doc_id bigint, landed_at timestamp"
+
+    def __init__(self, spark: SparkSession, folder: str, searches: DataFrame):
+        super().__init__(spark, folder)
+        self.searches = searches
+        self.path = f"{folder}/alerts"
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        records = parse_documents(stream, strict=False).select("line_id", "doc_id", "landed_at", "text")
+        return matching_records(records, self.searches).writeStream.format("parquet").option("path", self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)

@@ -1,0 +1,94 @@
+"""Watched terms followed over the time at which their lines were written."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from termloom.functions.arrays import histogram
+from termloom.functions.tokens import terms
+from termloom.operators.catalogue import with_feed
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized
+from termloom.sources.batch_table import BatchTable
+from termloom.streaming.base import StreamJob, latest_counts, store_summaries, store_updates
+
+
+class WatchTermWindows(StreamJob):
+    """Mentions per feed in sliding windows: ``[window_start, feed, term, cnt, n_lines]``.
+
+    Windows last `length` and start every `slide`, counted from midnight UTC.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        watched: Sized,
+        catalogue: DataFrame,
+        length: str = "6 hours",
+        slide: str = "2 hours",
+    ):
+        super().__init__(spark, folder)
+        self.watched = watched
+        self.catalogue = catalogue
+        self.window = F.window("written_at", length, slide)
+        schema = "window_start timestamp, feed string, term string, cnt bigint, n_lines bigint"
+        self.table = BatchTable(spark, f"{folder}/windows", schema, latest_counts(["window_start", "feed", "term"]))
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        mentions = with_feed(_mentions(stream, self.watched, "file_id"), self.catalogue)
+        counts = mentions.groupBy(self.window, "feed", "term").agg(
+            F.sum("cnt").alias("cnt"), F.count("*").alias("n_lines")
+        )
+        return store_updates(counts.withColumn("window_start", F.col("window.start")), self.table)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class WatchTermBursts(StreamJob):
+    """Runs of mentions with no pause longer than `gap_minutes`: ``[term, first_at, last_at, cnt]``.
+
+    Spark's session windows can be updated only behind a watermark, which would drop late lines. So bursts
+    are kept as spans of time, and each batch's spans are merged with the stored ones that they touch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, watched: Sized, gap_minutes: int = 30):
+        super().__init__(spark, folder)
+        self.watched = watched
+        self.gap_micros = gap_minutes * 60_000_000
+        schema = "term string, first_at timestamp, last_at timestamp, cnt bigint"
+        self.table = BatchTable(spark, f"{folder}/bursts", schema, self._join_spans, max_parts=1)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return store_summaries(_mentions(stream, self.watched), self.table, self._bursts)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _bursts(self, mentions: DataFrame) -> DataFrame:
+        # Mentions in one slot of the gap's length share a burst. So a term, however common, is down to
+        # one row per slot before its rows are put in order.
+        slot = F.floor(F.unix_micros("written_at") / self.gap_micros)
+        spans = mentions.groupBy("term", slot).agg(
+            F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"), F.sum("cnt").alias("cnt")
+        )
+        return self._join_spans(spans)
+
+    def _join_spans(self, spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("term").orderBy("first_at", "last_at")
+        reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spans.withColumn("opens", F.unix_micros("first_at") - reached > self.gap_micros)
+        numbered = marked.withColumn("burst", F.count_if("opens").over(in_order))
+        bursts = numbered.groupBy("term", "burst").agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("cnt").alias("cnt")
+        )
+        return bursts.drop("burst")
+
+
+def _mentions(lines: DataFrame, watched: Sized, *keep: str) -> DataFrame:
+    """One row per dated line and watched term on it: ``[*keep, written_at, term, cnt]``."""
+    dated = lines.where(F.col("written_at").isNotNull())
+    return lookup(dated.select(*keep, "written_at", F.inline(histogram(terms("line"), "term", "cnt"))), watched, "term")
