@@ -17,16 +17,24 @@ def exact_product(*counts: Column) -> Column:
 
 
 def comparable(score: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
-    """A score rounded for ranking, so that the order of a floating-point sum cannot break a tie."""
-    return F.round(score, decimals)
+    """A sort key for a score rounded to `decimals`, so that the order of a floating-point sum cannot break a tie."""
+    return F.rint(_column(score) * 10.0**decimals)
+
+
+def reaches(score: Column | str, threshold: float) -> Column:
+    """Whether a score, rounded as in `comparable`, is at least `threshold`."""
+    return comparable(score) >= comparable(F.lit(threshold))
 
 
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of `value` over the rows that meet `condition`; 0 if there are none."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, _column(value))))
 
 
 def bucket(buckets: Column | int, *values: Column | str) -> Column:
     """A repeatable pseudo-random number from 0 to `buckets` - 1, derived from `values`."""
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

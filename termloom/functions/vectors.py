@@ -1,0 +1,29 @@
+"""Short dense vectors, held as arrays of doubles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import bind
+
+
+def each(template: str, width: int) -> Column:
+    """An array of the SQL expression `template` for ``{i}`` from 0.
+
+    Unlike the lambda of an array function, the expression is compiled and may be an aggregate.
+    """
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
+
+
+def total(vector: Column | str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def shares(vector: Column | str) -> Column:
+    """The vector scaled to sum to 1."""
+    return bind(total(vector), lambda whole: F.transform(vector, lambda value: value / whole))
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    return total(F.zip_with(left, right, lambda a, b: a * b))

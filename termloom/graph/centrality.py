@@ -8,15 +8,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import sum_if
+from termloom.functions.vectors import dot, each
 from termloom.operators.association import margin_table, with_margins
 from termloom.operators.cooccurrence import pair_counts
-from termloom.plans.joins import lookup
-from termloom.plans.sized import Sized, checkpoint, store
+from termloom.plans.joins import RepeatedLookup, lookup, shuffle_join
+from termloom.plans.sized import Sized, bounded, checkpoint, store
 
 log = logging.getLogger(__name__)
 
-BLENDED_PASSES = 6
+HISTORY = 6
 # Blending is not certain to converge, so after this many passes plain steps finish the work.
 PLAIN_AFTER = 60
 MAX_PASSES = 400
@@ -38,53 +38,54 @@ def term_centrality(lines: DataFrame, damping: float = 0.85, tolerance: float =
     if n_terms == 0:
         return vocabulary.frame.select("term", F.lit(0.0).alias("score"))
     cells = with_margins(pair_counts(lines), vocabulary)
-    steps = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
-
-    # The state has a column score_n and a column change_n for each recent pass n.
-    state = checkpoint(vocabulary.frame.select("term_id", "starts", F.lit(1.0).alias("score_0")), **_stranded([0]))
-    blend = {0: 1.0}
-    for number in range(1, MAX_PASSES + 1):
-        start = sum(F.col(f"score_{n}") * weight for n, weight in blend.items())
-        stranded = sum(state.totals[f"stranded_{n}"] * weight for n, weight in blend.items())
-        score = 1 - damping + damping * (F.col("inflow") + stranded / n_terms)
-
-        kept = list(range(max(number - BLENDED_PASSES + 1, 1), number)) if number < PLAIN_AFTER else []
-        recent = [*kept, number]
-        history = [f"{name}_{n}" for n in kept for name in ("score", "change")]
-        stepped = _with_inflow(state, steps, start).select(
-            "term_id", "starts", *history, score.alias(f"score_{number}"), (score - start).alias(f"change_{number}")
-        )
-        products = {f"product_{m}_{n}": F.expr(f"sum(change_{m} * change_{n})") for m in recent for n in recent if m <= n}
-        state = checkpoint(stepped, largest=F.max(F.abs(f"change_{number}")), **_stranded(recent), **products)
-
-        log.info("centrality pass %d: largest change %.3g", number, state.totals["largest"])
-        if state.totals["largest"] <= tolerance * (1 - damping):
-            named = lookup(state.frame, vocabulary.select("term_id", "term"), "term_id")
-            return named.select("term", (F.col(f"score_{number}") / n_terms).alias("score"))
-        blend = _best_blend(state, recent)
+    chances = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
+
+    state = _store_state(vocabulary.frame, each("1D", HISTORY), each("0D", HISTORY))
+    blend, products = np.eye(HISTORY)[0], np.zeros((HISTORY, HISTORY))
+    with RepeatedLookup(chances, "id1") as steps:
+        for number in range(1, MAX_PASSES + 1):
+            state = _step(state, steps, blend, damping)
+            log.info("centrality pass %d: largest change %.3g", number, state.totals["largest_change"])
+            if state.totals["largest_change"] <= tolerance * (1 - damping):
+                named = lookup(state.frame, vocabulary.select("term_id", "term"), "term_id")
+                return named.select("term", (F.col("scores")[0] / n_terms).alias("score"))
+            products = np.roll(products, 1, axis=(0, 1))
+            products[0, :] = products[:, 0] = state.totals["products"]
+            blend = _best_blend(products, min(number, HISTORY) if number < PLAIN_AFTER else 1)
     raise RuntimeError(f"term centrality did not converge in {MAX_PASSES} passes")
 
 
-def _with_inflow(state: Sized, steps: DataFrame, score: Column) -> DataFrame:
-    """Add to the state the ``inflow`` that each term gets when all pass their `score` on to their followers."""
-    senders = state.select(F.col("term_id").alias("id1"), "starts", score.alias("score"))
-    flows = lookup(steps, senders, "id1", load="starts").select(
-        F.col("id2").alias("term_id"), (F.col("score") * F.col("chance")).alias("inflow")
-    )
-    carried = [F.expr(f"max({name}) AS {name}") for name in state.frame.columns if name != "term_id"]
-    together = state.frame.unionByName(flows, allowMissingColumns=True)
-    return together.groupBy("term_id").agg(F.zeroifnull(F.sum("inflow")).alias("inflow"), *carried)
+def _step(state: Sized, steps: RepeatedLookup, blend: np.ndarray, damping: float) -> Sized:
+    """Take one step of the walk from a `blend` of the recent scores."""
+    current = state.frame.withColumn("start", dot("scores", F.lit(blend.tolist())))
+    senders = bounded(current.select(F.col("term_id").alias("id1"), "start"), state.rows, numbers_per_row=2)
+    flows = steps.join(senders).groupBy(F.col("id2").alias("term_id"))
+    inflows = flows.agg(F.sum(F.col("start") * F.col("chance")).alias("inflow"))
+
+    jump = 1 - damping + damping * float(blend @ state.totals["stranded"]) / state.rows
+    score = jump + damping * F.zeroifnull("inflow")
+
+    def latest_first(new: Column, history: str) -> Column:
+        return F.concat(F.array(new), F.slice(history, 1, HISTORY - 1))
 
+    stepped = shuffle_join(current, inflows, "term_id", "left")
+    return _store_state(stepped, latest_first(score, "scores"), latest_first(score - F.col("start"), "changes"))
 
-def _stranded(passes: list[int]) -> dict[str, Column]:
-    """Per pass, the total score of the terms that have no followers."""
-    return {f"stranded_{n}": sum_if(F.col("starts") == 0, f"score_{n}") for n in passes}
+
+def _store_state(terms: DataFrame, scores: Column, changes: Column) -> Sized:
+    """Store each term's recent scores and changes, with the sums that the next pass needs."""
+    return checkpoint(
+        terms.select("term_id", "starts", scores.alias("scores"), changes.alias("changes")),
+        largest_change=F.expr("max(abs(changes[0]))"),
+        stranded=each("sum(if(starts = 0, scores[{i}], 0D))", HISTORY),
+        products=each("sum(changes[0] * changes[{i}])", HISTORY),
+    )
 
 
-def _best_blend(state: Sized, passes: list[int]) -> dict[int, float]:
-    """The weights, summing to 1, that give the passes' changes the smallest squared length."""
-    products = np.array([[state.totals[f"product_{min(m, n)}_{max(m, n)}"] for n in passes] for m in passes])
+def _best_blend(products: np.ndarray, passes: int) -> np.ndarray:
+    """From the inner products of the changes, the weights for the last `passes` that leave the least change."""
+    products = products[:passes, :passes]
     scale = 1 / np.sqrt(np.diag(products))
     cosines = products * np.outer(scale, scale)
-    weights = scale * np.linalg.solve(cosines + 1e-10 * np.eye(len(passes)), scale)
-    return dict(zip(passes, (weights / weights.sum()).tolist()))
+    weights = scale * np.linalg.solve(cosines + 1e-10 * np.eye(passes), scale)
+    return np.pad(weights / weights.sum(), (0, HISTORY - passes))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import bucket, sum_if
 from termloom.operators.association import margin_table, with_margins
 from termloom.operators.cooccurrence import symmetric_counts
-from termloom.plans.joins import lookup
+from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.sized import Sized, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,9 @@ def term_communities(lines: DataFrame, resolution: float = 1.0, min_gain: float
     :param min_gain: the rise in modularity for which another pass is worth its cost.
     """
     vocabulary = margin_table(lines)
-    cells = with_margins(symmetric_counts(lines).where(F.col("w1") != F.col("w2")), vocabulary)
-    edges = cells.select(F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other"), F.col("cnt").alias("weight"))
+    cells = with_margins(symmetric_counts(lines, with_diagonal=False), vocabulary)
+    both_ways = F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other")
+    edges = cells.select(both_ways, F.col("cnt").alias("weight"))
     found = louvain(edges, resolution, min_gain).select(F.col("node").alias("term_id"), "community")
 
     members = lookup(vocabulary.frame, found, "term_id", "left")
@@ -51,27 +52,27 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005)
     total_weight = float(graph.totals["weight"] or 1)
     membership = None
     while True:
-        moves, gain = _move_nodes(graph.frame, total_weight, resolution, min_gain)
+        with RepeatedLookup(graph.frame, "other") as neighbours:
+            moves, gain = _move_nodes(neighbours, total_weight, resolution, min_gain)
         if membership is None:
             membership = moves
         else:
-            membership = store(_relabel(membership.frame, "community", moves))
+            membership = checkpoint(_relabel(membership.frame, "community", moves))
         if gain < min_gain:
             return membership
         merged = _relabel(_relabel(graph.frame, "node", moves), "other", moves)
         graph = store(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(edges: DataFrame, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
+def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
     """Start with every node alone and sweep while it pays. Gives the best membership and its gain in modularity."""
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    degrees = edges.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = checkpoint(degrees.withColumn("community", F.col("node")))
     first = best = _sweep(edges, members, total_weight, resolution)
     one_in = 1
     while best.totals["movers"]:
-        moving = bucket(one_in, "node", "proposal") == 0
-        members = best.select("node", "degree", F.when(moving, F.col("proposal")).otherwise(F.col("community")).alias("community"))
-        swept = _sweep(edges, members, total_weight, resolution)
+        moved = F.when(bucket(one_in, "node", "proposal") == 0, F.col("proposal")).otherwise(F.col("community"))
+        swept = _sweep(edges, best.select("node", "degree", moved.alias("community")), total_weight, resolution)
         gain = swept.totals["modularity"] - best.totals["modularity"]
         log.info("community sweep over %d nodes: modularity %.4f", swept.rows, swept.totals["modularity"])
         if gain > 0:
@@ -84,10 +85,9 @@ def _move_nodes(edges: DataFrame, total_weight: float, resolution: float, min_ga
     return best.select("node", "degree", "community"), best.totals["modularity"] - first.totals["modularity"]
 
 
-def _sweep(edges: DataFrame, members: Sized, total_weight: float, resolution: float) -> Sized:
+def _sweep(edges: RepeatedLookup, members: Sized, total_weight: float, resolution: float) -> Sized:
     """Add each node's best ``proposal`` to ``[node, degree, community]``, and total the present ``modularity``."""
-    communities = members.select(F.col("node").alias("other"), F.col("community").alias("target"), "degree")
-    seen = lookup(edges, communities, "other", load="degree")
+    seen = edges.join(members.select(F.col("node").alias("other"), F.col("community").alias("target")))
     is_loop = F.col("node") == F.col("other")
     staying = members.frame.select("node", F.col("community").alias("target"))
     ties = (
@@ -112,7 +112,7 @@ def _sweep(edges: DataFrame, members: Sized, total_weight: float, resolution: fl
         F.max_by("target", appeal + tie_break).alias("proposal"),
         sum_if(own, F.col("weight") - by_chance(volume)).alias("surplus"),
     )
-    return store(
+    return checkpoint(
         chosen,
         modularity=F.zeroifnull(F.sum("surplus")) / total_weight,
         movers=F.count_if(F.col("proposal") != F.col("community")),

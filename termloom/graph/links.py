@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.tokens import terms
-from termloom.operators.pairs import forward_pairs
+from termloom.operators.pairs import forward_pairs, per_pair
 from termloom.operators.tfidf import idf_table
-from termloom.plans.joins import lookup
-from termloom.plans.sized import Sized, checkpoint, store
+from termloom.plans.joins import RepeatedLookup, lookup
+from termloom.plans.sized import Sized, checkpoint
 
 # Two terms are linked if they share at least MIN_SHARED_LINES lines, and at least one in
 # ONE_LINE_IN of the lines that hold the one plus the lines that hold the other.
@@ -27,7 +27,7 @@ def line_frequencies(lines: DataFrame) -> Sized:
 def strong_links(lines: DataFrame, frequencies: Sized) -> DataFrame:
     """The links, each in both directions: ``[term, neighbour]``."""
     couples = forward_pairs(lines, tokenize=lambda line: F.sort_array(F.array_distinct(terms(line))))
-    links = couples.groupBy("w1", "w2").agg(F.count("*").alias("shared")).where(F.col("shared") >= MIN_SHARED_LINES)
+    links = per_pair(couples, F.count("*").alias("shared")).where(F.col("shared") >= MIN_SHARED_LINES)
     recurring = frequencies.where(F.col("df") >= MIN_SHARED_LINES)
     for end in ("w1", "w2"):
         holders = recurring.select(F.col("term").alias(end), F.col("df").alias(f"df_{end}"))
@@ -55,20 +55,23 @@ def connected_components(links: DataFrame) -> Sized:
     chains thus halve, and a chain of n links takes about log n passes.
     """
     firsts = links.groupBy("term").agg(F.least("term", F.min("neighbour")).alias("root"), F.count("*").alias("links"))
-    pointers = store(firsts)
+    pointers = checkpoint(firsts)
 
-    def follow(rows: DataFrame, source: str, target: str) -> DataFrame:
-        return lookup(rows, pointers.select(F.col("term").alias(source), F.col("root").alias(target)), source)
+    def pointers_as(term: str, root: str) -> Sized:
+        return pointers.select(F.col("term").alias(term), F.col("root").alias(root))
 
-    while True:
-        around = links.unionByName(pointers.frame.select("term", F.col("term").alias("neighbour")))
-        seen = follow(follow(follow(around, "term", "own"), "neighbour", "next"), "next", "offer")
-        offers = seen.select(F.explode(F.array("term", "own")).alias("term"), "offer")
-        merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("term")
-        moved = merged.agg(F.min("offer").alias("root"), F.max("links").alias("links"), F.min("root").alias("before"))
-        pointers = store(moved, changed=F.count_if(F.col("root") != F.col("before"))).select("term", "root", "links")
-        if not pointers.totals["changed"]:
-            return pointers
+    with_self_links = links.unionByName(pointers.frame.select("term", F.col("term").alias("neighbour")))
+    with RepeatedLookup(with_self_links, "neighbour") as around:
+        while True:
+            two_steps = lookup(pointers_as("neighbour", "next").frame, pointers_as("next", "offer"), "next")
+            best = around.join(pointers.derive(two_steps)).groupBy("term").agg(F.min("offer").alias("offer"))
+            offers = lookup(best, pointers, "term").select(F.explode(F.array("term", "root")).alias("term"), "offer")
+            merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("term")
+            moved = merged.agg(F.min("offer").alias("root"), F.max("links").alias("links"), F.min("root").alias("old"))
+            changed = F.count_if(F.col("root") != F.col("old"))
+            pointers = checkpoint(moved, changed=changed).select("term", "root", "links")
+            if not pointers.totals["changed"]:
+                return pointers
 
 
 def watch_term_reach(lines: DataFrame, watched: Sized) -> DataFrame:
@@ -88,12 +91,13 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
         return rows.select(source, term, F.lit(hops), via).toDF("source", "term", "hops", "via")
 
     levels = [checkpoint(level(sources, "term", "term", 0, F.lit(None).cast("string")))]
-    while levels[-1].rows:
-        hops = len(levels)
-        steps = lookup(links, levels[-1].select("source", "term"), "term")
-        reached = level(steps, "source", "neighbour", hops, F.col("term"))
-        # Links run both ways, so a step can lead back by one level at most.
-        recent = reduce(DataFrame.unionByName, (known.frame for known in levels[-2:]), reached)
-        earliest = recent.groupBy("source", "term").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
-        levels.append(checkpoint(earliest.where(F.col("hops") == hops)))
+    with RepeatedLookup(links, "term") as outgoing:
+        while levels[-1].rows:
+            hops = len(levels)
+            steps = outgoing.join(levels[-1].select("source", "term"))
+            reached = level(steps, "source", "neighbour", hops, F.col("term"))
+            # Links run both ways, so a step can lead back by one level at most.
+            recent = reduce(DataFrame.unionByName, (known.frame for known in levels[-2:]), reached)
+            earliest = recent.groupBy("source", "term").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+            levels.append(checkpoint(earliest.where(F.col("hops") == hops)))
     return reduce(DataFrame.unionByName, (known.frame for known in levels))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.incremental.batches import weekly_batches
 from termloom.operators.cooccurrence import pair_counts
+from termloom.operators.pairs import per_pair
 from termloom.sources.batch_table import BatchTable
 
 SCHEMA = "w1 string, w2 string, cnt bigint, first_week date, last_week date"
@@ -33,6 +34,5 @@ class PairTable:
 
 
 def _add_up(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("w1", "w2").agg(
-        F.sum("cnt").alias("cnt"), F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")
-    )
+    weeks = F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")
+    return per_pair(cells, F.sum("cnt").alias("cnt"), *weeks)

@@ -42,11 +42,16 @@ def run_jobs(spark: SparkSession, jobs: Sequence[str], source: str, target: str)
     return [_run_job(spark, job, source, target) for job in dict.fromkeys(jobs)]
 
 
-def output_totals(spark: SparkSession, reports: Sequence[JobReport]) -> DataFrame:
-    """Control totals of a finished run: ``[job, output_lines, value_sum]``, the sum of the numbers after the tabs."""
+def require_finished(reports: Sequence[JobReport]) -> None:
+    """Raise if any job failed."""
     failed = [f"{report.job}: {report.error}" for report in reports if report.status == FAILED]
     if failed:
         raise RuntimeError(f"the run is not finished; {'; '.join(failed)}")
+
+
+def output_totals(spark: SparkSession, reports: Sequence[JobReport]) -> DataFrame:
+    """Control totals of a finished run: ``[job, output_lines, value_sum]``, the sum of the numbers after the tabs."""
+    require_finished(reports)
     value = F.substring_index("value", "\t", -1).cast("double")
     totals = (
         spark.read.text(report.output).agg(

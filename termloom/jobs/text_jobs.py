@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import cooccurrence, counts
-from termloom.operators.pairs import line_stripes
-from termloom.operators.stripes import sum_stripes
 from termloom.operators.tfidf import tfidf
 from termloom.plans.spread import spread_small_input
 from termloom.sources import files
@@ -45,7 +43,7 @@ def cooccurrence_pairs_job(spark: SparkSession, source: str, target: str) -> Non
 
 def cooccurrence_stripes_job(spark: SparkSession, source: str, target: str) -> None:
     """Add up each term's stripes of followers, which suits repetitive lines. Writes what the pairs job writes."""
-    write_sorted(sum_stripes(line_stripes(_open(spark, source, target))), target, PAIR_COUNTS)
+    write_sorted(cooccurrence.pair_counts_by_stripes(_open(spark, source, target)), target, PAIR_COUNTS)
 
 
 def relative_frequency_job(spark: SparkSession, source: str, target: str) -> None:

@@ -1,6 +1,6 @@
 """Spherical k-means (Dhillon and Modha 2001) over unit-length TF-IDF vectors.
 
-The state is one row per document: ``[row, load, cluster, image]``, where ``image`` holds the document's dot
+The state is one row per document: ``[row, cluster, image]``, where ``image`` holds the document's dot
 product with the sum of each cluster. The squared length of a cluster's sum is the total of its members'
 own dot products, so the centres themselves never have to be stored.
 """
@@ -13,10 +13,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.functions.numbers import bucket
-from termloom.models.matrix import SparseMatrix, each
+from termloom.functions.vectors import each
+from termloom.models.matrix import SparseMatrix
 from termloom.models.semantics import document_matrix
-from termloom.plans.sized import Sized, store
+from termloom.plans.sized import Sized, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -35,33 +37,42 @@ def cluster_documents(docs: DataFrame, k: int = 12, min_gain: float = 0.01, unse
     :param min_gain: the relative rise in total similarity below which those passes end.
     :param unsettled: plain passes then follow until at most this share of documents has a closer centre.
     """
-    matrix = document_matrix(docs)
-    state = _regroup(matrix, matrix.rows, bucket(k, "row"), k)
-    while state.rows:
+    with document_matrix(docs) as matrix:
+        state = _regroup(matrix, matrix.rows, bucket(k, "row"), k)
+        if state.rows:
+            state = _settle(matrix, _explore(matrix, state, k, min_gain), k, unsettled)
+    similarity = F.least(_own(_cosines(state)), F.lit(1.0))
+    return state.frame.select("row", "cluster", similarity).toDF("doc_id", "cluster_id", "similarity")
+
+
+def _explore(matrix: SparseMatrix, state: Sized, k: int, min_gain: float) -> Sized:
+    while True:
         trial = _regroup(matrix, state, _best_cluster(_contributions(state)), k)
         gain = _total_similarity(trial) / _total_similarity(state) - 1
         log.info("cluster pass: mean similarity %.4f", _total_similarity(trial) / trial.rows)
         if gain > 0:
             state = trial
         if gain < min_gain:
-            break
+            return state
 
+
+def _settle(matrix: SparseMatrix, state: Sized, k: int, unsettled: float) -> Sized:
     for _ in range(MAX_PASSES):
-        nearest = _best_cluster(_cosines(state))
-        refilled = _fill_empty_clusters(state)
-        if refilled is None and state.frame.where(nearest != F.col("cluster")).count() <= unsettled * state.rows:
-            break
-        state = _regroup(matrix, state, nearest if refilled is None else refilled, k)
-    similarity = F.least(_own(_cosines(state)), F.lit(1.0))
-    return state.frame.select(F.col("row").alias("doc_id"), F.col("cluster").alias("cluster_id"), similarity.alias("similarity"))
+        assignment = _fill_empty_clusters(state)
+        if assignment is None:
+            assignment = _best_cluster(_cosines(state))
+            if state.frame.where(assignment != F.col("cluster")).count() <= unsettled * state.rows:
+                return state
+        state = _regroup(matrix, state, assignment, k)
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _regroup(matrix: SparseMatrix, state: Sized, cluster: Column, k: int) -> Sized:
     """Assign the documents to `cluster`, and measure them against the new clusters."""
-    assigned = state.frame.select("row", "load", cluster.alias("cluster"))
-    indicators = matrix.dense(assigned.withColumn("vector", each("double(cluster = {i})", k)), k)
-    return store(
-        matrix.gram_times(indicators, k).drop("vector"),
+    assigned = state.frame.select("row", cluster.alias("cluster"))
+    indicator = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda n: (n == F.col("cluster")).cast("double"))
+    return checkpoint(
+        matrix.gram_times(assigned.withColumn("vector", indicator), k).drop("vector"),
         squares=each("coalesce(sum(if(cluster = {i}, image[{i}], 0D)), 0D)", k),
         sizes=each("count_if(cluster = {i})", k),
     )
@@ -73,7 +84,8 @@ def _total_similarity(state: Sized) -> float:
 
 def _cosines(state: Sized) -> Column:
     """A document's cosine to each centre; 0 for an empty cluster."""
-    return F.zip_with("image", F.lit(list(state.totals["squares"])), lambda dot, square: F.zeroifnull(F.try_divide(dot, F.sqrt(square))))
+    scales = [1 / math.sqrt(square) if square else 0.0 for square in state.totals["squares"]]
+    return F.zip_with("image", F.lit(scales), lambda dot, scale: dot * scale)
 
 
 def _contributions(state: Sized) -> Column:
@@ -93,8 +105,11 @@ def _own(scores: Column) -> Column:
 
 
 def _best_cluster(scores: Column) -> Column:
-    best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
-    return F.when(F.array_max(scores) > _own(scores) + _BETTER_BY, best).otherwise(F.col("cluster"))
+    def choose(scores: Column) -> Column:
+        best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+        return F.when(F.array_max(scores) > _own(scores) + _BETTER_BY, best).otherwise(F.col("cluster"))
+
+    return bind(scores, choose)
 
 
 def _fill_empty_clusters(state: Sized) -> Column | None:
@@ -106,5 +121,6 @@ def _fill_empty_clusters(state: Sized) -> Column | None:
     misfits = state.frame.where(fit < 1 - 1e-9).orderBy(fit, "row").select("row").take(len(empty))
     if not misfits:
         return None
-    moves = F.map_from_arrays(F.lit([misfit.row for misfit in misfits]).cast("array<bigint>"), F.lit(empty[: len(misfits)]))
+    rows = F.lit([misfit.row for misfit in misfits]).cast("array<bigint>")
+    moves = F.map_from_arrays(rows, F.lit(empty[: len(misfits)]))
     return F.coalesce(F.try_element_at(moves, "row"), "cluster")

@@ -1,7 +1,6 @@
 """Products of a sparse matrix with tall, narrow dense ones, and the truncated SVD built on them.
 
-A dense matrix is a table with a key (``row`` or ``column``), an array ``vector``, and the key's number of
-cells in the sparse matrix as ``load``.
+A dense matrix is a table with a key, ``row`` or ``column``, and an array ``vector``.
 """
 
 from __future__ import annotations
@@ -9,14 +8,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import lookup, shuffle_join
+from termloom.functions.vectors import each
+from termloom.plans.joins import RepeatedLookup, shuffle_join
 from termloom.plans.sized import Sized, bounded, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -24,47 +24,40 @@ log = logging.getLogger(__name__)
 MAX_SVD_PASSES = 100
 # Eigenvalues this much smaller than the largest are rounding noise.
 _NEGLIGIBLE = 1e-12
+# The key and the array header, counted in numbers.
+_ARRAY_OVERHEAD = 4
 
 
-@dataclass(frozen=True)
-class SparseMatrix:
-    #: ``[row, column, value]``, stored for repeated scans
-    cells: DataFrame
-    #: ``[row, load]``, for the rows that have cells
-    rows: Sized
-    #: an upper bound on the number of columns that have cells
-    max_columns: int
-
-    @classmethod
-    def of(cls, cells: DataFrame, max_columns: int) -> SparseMatrix:
-        """Store a frame of three columns: row number, column number and value."""
-        stored = store(cells.toDF("row", "column", "value")).frame
-        return cls(stored, checkpoint(stored.groupBy("row").agg(F.count("*").alias("load"))), max_columns)
-
-    def dense(self, by_row: DataFrame, width: int) -> Sized:
-        """Bound the size of a dense matrix that has one vector per row of this one."""
-        return bounded(by_row, self.rows.rows, numbers_per_row=width + 4)
-
-    def transpose_times(self, by_row: Sized, width: int) -> Sized:
-        """The transposed matrix times a dense one: ``[column, load, vector]``."""
-        return bounded(self._product(by_row, "row", "column", width), self.max_columns, numbers_per_row=width + 4)
-
-    def gram_times(self, by_row: Sized, width: int) -> DataFrame:
-        """Add ``image``: the matrix times its transpose times the dense one."""
-        images = self._product(self.transpose_times(by_row, width), "column", "row", width)
-        return shuffle_join(by_row.frame, images.select("row", F.col("vector").alias("image")), "row")
-
-    def _product(self, dense: Sized, on: str, to: str, width: int) -> DataFrame:
-        joined = lookup(self.cells, dense.select(on, "load", "vector"), on, load="load")
-        return joined.groupBy(to).agg(F.count("*").alias("load"), each("sum(value * vector[{i}])", width).alias("vector"))
-
-
-def each(template: str, width: int) -> Column:
-    """An array of the SQL expression `template` for ``{i}`` from 0. Unlike a lambda, this is compiled."""
-    return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
+class SparseMatrix(ExitStack):
+    """A matrix stored for repeated products, which are to be taken inside a ``with`` block.
 
+    :param cells: three columns, for row number, column number and value.
+    :param max_columns: an upper bound on the number of columns that have cells.
+    """
 
-def truncated_svd(matrix: SparseMatrix, k: int, spare: int = 14, tolerance: float = 0.04) -> tuple[list[float], DataFrame]:
+    def __init__(self, cells: DataFrame, max_columns: int):
+        super().__init__()
+        self.cells = store(cells.toDF("row", "column", "value")).frame
+        #: ``[row, row_sum]``, for the rows that have cells
+        self.rows = checkpoint(self.cells.groupBy("row").agg(F.sum("value").alias("row_sum")))
+        self.max_columns = max_columns
+        self.by_row = self.enter_context(RepeatedLookup(self.cells, "row"))
+        self.by_column = self.enter_context(RepeatedLookup(self.cells, "column"))
+
+    def transpose_times(self, dense: DataFrame, width: int) -> Sized:
+        """The transposed matrix times ``[row, vector]``: ``[column, vector]``."""
+        cells = self.by_row.join(bounded(dense.select("row", "vector"), self.rows.rows, width + _ARRAY_OVERHEAD))
+        return bounded(_sum_products(cells, "column", width), self.max_columns, width + _ARRAY_OVERHEAD)
+
+    def gram_times(self, dense: DataFrame, width: int) -> DataFrame:
+        """Add ``image`` to ``[row, vector]``: the matrix times its transpose times the vectors."""
+        images = _sum_products(self.by_column.join(self.transpose_times(dense, width)), "row", width)
+        return shuffle_join(dense, images.withColumnRenamed("vector", "image"), "row")
+
+
+def truncated_svd(
+    matrix: SparseMatrix, k: int, spare: int = 14, tolerance: float = 0.04
+) -> tuple[list[float], DataFrame]:
     """The `k` largest singular values, or as many as the rank allows, and ``[row, vector]`` of left singular vectors.
 
     This is subspace iteration with a Rayleigh-Ritz step in each pass (Halko, Martinsson and Tropp 2011).
@@ -80,20 +73,24 @@ def truncated_svd(matrix: SparseMatrix, k: int, spare: int = 14, tolerance: floa
     min_passes = math.log(matrix.rows.rows) / 2
 
     for number in range(1, MAX_SVD_PASSES + 1):
-        product = matrix.gram_times(matrix.dense(basis, width), width)
-        both = store(product.select("row", "load", F.concat("vector", "image").alias("vector"))).frame
+        product = matrix.gram_times(basis, width)
+        both = checkpoint(product.select("row", F.concat("vector", "image").alias("vector"))).frame
         values, directions, errors = _ritz_pairs(_inner_products(both, 2 * width))
         log.info("SVD pass %d: largest residual %.3f", number, errors[:k].max())
         if number >= min_passes and errors[:k].max() <= tolerance:
             wanted = np.vstack([directions, np.zeros_like(directions)])[:, :k]
             return np.sqrt(values[:k]).tolist(), both.select("row", _times(wanted))
-        # The shift centres the unwanted eigenvalues on zero, so that they die out faster.
-        shift = values[-1] / 2
-        basis = both.select("row", "load", _times(np.vstack([-shift * directions, directions]) / (values - shift)))
+        # The shift moves the unwanted eigenvalues, if the rank leaves any, towards zero so that they die out faster.
+        shift = 0.4 * values[-1] if len(values) == k + spare else 0.0
+        basis = both.select("row", _times(np.vstack([-shift * directions, directions]) / (values - shift)))
         width = len(values)
     raise RuntimeError(f"the SVD did not converge in {MAX_SVD_PASSES} passes")
 
 
+def _sum_products(cells: DataFrame, key: str, width: int) -> DataFrame:
+    return cells.groupBy(key).agg(each("sum(value * vector[{i}])", width).alias("vector"))
+
+
 def _ritz_pairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the inner products of a basis and its image, the best eigenpairs within the basis, largest first.
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.models.matrix import SparseMatrix, each, truncated_svd
-from termloom.operators.association import margin_table
-from termloom.operators.cooccurrence import symmetric_counts
+from termloom.functions.tokens import terms
+from termloom.functions.vectors import dot, each
+from termloom.models.matrix import SparseMatrix, truncated_svd
+from termloom.operators.counts import term_count
 from termloom.operators.index import unit_vectors
+from termloom.operators.pairs import counted_pairs, in_byte_order, per_pair
 from termloom.operators.tfidf import idf_table
 from termloom.plans.joins import lookup, shuffle_join
-from termloom.plans.sized import checkpoint
+from termloom.plans.sized import Sized, checkpoint
 
 # Raising context totals to this power tempers the high PMI of rare contexts (Levy, Goldberg and Dagan 2015).
 CONTEXT_SMOOTHING = 0.75
@@ -22,7 +22,7 @@ CONTEXT_SMOOTHING = 0.75
 def document_matrix(docs: DataFrame) -> SparseMatrix:
     """The unit-length TF-IDF vectors, one row per document that has a positive weight."""
     idfs = idf_table(docs)
-    return SparseMatrix.of(unit_vectors(docs, idfs).drop("norm"), idfs.rows)
+    return SparseMatrix(unit_vectors(docs, idfs).drop("norm"), idfs.rows)
 
 
 def latent_coordinates(docs: DataFrame, components: int = 10) -> DataFrame:
@@ -30,7 +30,8 @@ def latent_coordinates(docs: DataFrame, components: int = 10) -> DataFrame:
 
     Every row of `document_matrix` is placed along the matrix's strongest directions, numbered from 1.
     """
-    values, vectors = truncated_svd(document_matrix(docs), components)
+    with document_matrix(docs) as matrix:
+        values, vectors = truncated_svd(matrix, components)
     placed = vectors.select(F.col("row").alias("doc_id"), F.posexplode("vector").alias("index", "unit"))
     singular_value = F.get(F.lit(values).cast("array<double>"), F.col("index"))
     return placed.select(
@@ -44,34 +45,36 @@ def latent_coordinates(docs: DataFrame, components: int = 10) -> DataFrame:
 def term_embeddings(lines: DataFrame, dimensions: int = 32, min_count: int = 5) -> DataFrame:
     """A vector for each term that occurs at least `min_count` times: ``[term, cnt, vector]``.
 
-    The vectors factorise the positive PMI between such terms on a line, in either order (Levy and
-    Goldberg 2014). They have length one, so that a dot product is a cosine; only a term without any
-    positive PMI has all zeros.
+    The vectors are the rows of `_context_pmi` reduced to their strongest directions (Levy and Goldberg 2014).
+    They have length one, so that a dot product is a cosine; only a term without any positive PMI has all zeros.
     """
-    margins = margin_table(lines)
-    pairs = (F.col("starts") + F.col("ends")).alias("pairs")
+    counts = term_count(lines).where(F.col("cnt") >= min_count)
     recurring = checkpoint(
-        margins.frame.where(F.col("cnt") >= min_count).select("term", "term_id", "cnt", pairs),
-        contexts=F.sum(F.col("pairs") ** CONTEXT_SMOOTHING),
+        counts.withColumn("term_id", F.monotonically_increasing_id()), contexts=F.sum(F.col("cnt") ** CONTEXT_SMOOTHING)
     )
+    with SparseMatrix(_context_pmi(lines, recurring), recurring.rows) as matrix:
+        values, vectors = truncated_svd(matrix, dimensions, spare=8, tolerance=0.15)
 
-    cells = symmetric_counts(lines).where(F.col("w1") != F.col("w2"))
-    for n in "12":
-        end = recurring.select(*(F.col(name).alias(f"{to}{n}") for name, to in _END_COLUMNS.items()))
-        cells = lookup(cells, end, f"w{n}", load=f"pairs{n}")
-    both_ways = F.stack(F.lit(2), "id1", "pairs1", "id2", "pairs2", "id2", "pairs2", "id1", "pairs1")
-    cells = cells.select(both_ways.alias("term_id", "pairs", "context_id", "context_pairs"), "cnt")
-    context_share = F.col("context_pairs") ** CONTEXT_SMOOTHING / F.lit(recurring.totals["contexts"])
-    scored = cells.select("term_id", "context_id", F.log2(F.col("cnt") / F.col("pairs") / context_share).alias("pmi"))
-
-    matrix = SparseMatrix.of(scored.where(F.col("pmi") > 0), recurring.rows)
-    values, vectors = truncated_svd(matrix, dimensions, spare=8, tolerance=0.15)
-    weights = F.lit([math.sqrt(value) for value in values]).cast("array<double>")
     placed = shuffle_join(recurring.frame, vectors.withColumnRenamed("row", "term_id"), "term_id", "left")
-    weighted = placed.withColumn("vector", F.zip_with("vector", weights, lambda x, weight: x * weight))
-    measured = weighted.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))
-    unit = each("coalesce(try_divide(get(vector, {i}), norm), 0D)", dimensions)
-    return measured.select("term", "cnt", unit.alias("vector"))
+    coordinates = F.zip_with("vector", F.lit(values).cast("array<double>"), lambda unit, value: unit * value)
+    measured = placed.withColumn("vector", coordinates).withColumn("norm", F.sqrt(dot("vector", "vector")))
+    unit_vector = each("coalesce(try_divide(get(vector, {i}), norm), 0D)", dimensions)
+    return measured.select("term", "cnt", unit_vector.alias("vector"))
+
 
+def _context_pmi(lines: DataFrame, recurring: Sized) -> DataFrame:
+    """The positive PMI of recurring terms that share a line, in either order: ``[term_id, context_id, pmi]``.
 
-_END_COLUMNS = {"term": "w", "term_id": "id", "pairs": "pairs"}
+    An occurrence divides one vote among the other terms of its line, so long lines do not drown the rest.
+    """
+    pairs = counted_pairs(lines.withColumn("others", F.size(terms("line")) - 1), ["others"])
+    different = in_byte_order(pairs.where(F.col("w1") != F.col("w2")))
+    cells = per_pair(different, F.sum(F.col("cnt") / F.col("others")).alias("votes"))
+    for n in "12":
+        end = recurring.derive(recurring.frame.toDF(f"w{n}", f"cnt{n}", f"id{n}"))
+        cells = lookup(cells, end, f"w{n}", load=f"cnt{n}")
+    both_ways = F.stack(F.lit(2), "id1", "cnt1", "id2", "cnt2", "id2", "cnt2", "id1", "cnt1")
+    cells = cells.select(both_ways.alias("term_id", "cnt", "context_id", "context_cnt"), "votes")
+    context_share = F.col("context_cnt") ** CONTEXT_SMOOTHING / F.lit(recurring.totals["contexts"])
+    pmi = F.log2(F.col("votes") / F.col("cnt") / context_share)
+    return cells.select("term_id", "context_id", pmi.alias("pmi")).where(F.col("pmi") > 0)

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.functions.numbers import bucket, comparable
-from termloom.models.matrix import SparseMatrix, each
+from termloom.functions.vectors import each, shares, total
+from termloom.models.matrix import SparseMatrix
 from termloom.operators.tfidf import idf_table, term_frequency, weigh
 from termloom.plans.joins import lookup, shuffle_join
 from termloom.plans.ranking import top_per_group
-from termloom.plans.sized import Sized, store
+from termloom.plans.sized import Sized, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -48,56 +50,53 @@ class TopicModel:
 def fit_topics(docs: DataFrame, topics: int = 12, max_passes: int = 12, tolerance: float = 0.08) -> TopicModel:
     """Learn `topics` topics, until a pass moves less than `tolerance` of the average document's mix."""
     idfs = idf_table(docs)
-    matrix = SparseMatrix.of(weigh(term_frequency(docs), idfs).select("doc_id", "term_id", "tf"), idfs.rows)
-    lengths = matrix.cells.groupBy("row").agg(F.count("*").alias("load"), F.sum("value").alias("length"))
-    seeded = lengths.withColumn("topic", bucket(topics, "row")).withColumn("vector", each("double(topic = {i})", topics))
-    mixes = _store_mixes(seeded.withColumn("moved", F.lit(1.0)), topics)
-    for number in range(1, max_passes + 1):
-        if not mixes.rows or mixes.totals["moved"] < tolerance:
-            break
-        mixes = _store_mixes(_update_mixes(matrix, mixes, topics), topics)
-        log.info("topic pass %d: mixes moved by %.3f", number, mixes.totals["moved"])
+    with SparseMatrix(weigh(term_frequency(docs), idfs).select("doc_id", "term_id", "tf"), idfs.rows) as matrix:
+        seeds = matrix.rows.frame.select("row", F.col("row_sum").alias("length"), bucket(topics, "row").alias("topic"))
+        mixes = _store_mixes(seeds, each("double(topic = {i})", topics), F.lit(1.0), topics)
+        for number in range(1, max_passes + 1):
+            if not mixes.rows or mixes.totals["moved"] < tolerance:
+                break
+            mixes = _update_mixes(matrix, mixes, topics)
+            log.info("topic pass %d: mixes moved by %.3f", number, mixes.totals["moved"])
+        counts = checkpoint(matrix.transpose_times(mixes.frame, topics).frame).frame
 
     by_document = mixes.frame.select(F.col("row").alias("doc_id"), F.posexplode("vector").alias("topic", "weight"))
-    return TopicModel(_term_weights(matrix, mixes, idfs, topics), by_document.select("topic", "doc_id", "weight"))
+    term_weights = _term_weights(counts, idfs, mixes.totals["tokens"])
+    return TopicModel(term_weights, by_document.select("topic", "doc_id", "weight"))
 
 
-def _store_mixes(mixes: DataFrame, topics: int) -> Sized:
-    """Store ``[row, load, length, vector]``, totalling the occurrences that each topic has."""
-    return store(
-        mixes.select("row", "load", "length", "vector", "moved"),
+def _store_mixes(documents: DataFrame, mix: Column, moved: Column, topics: int) -> Sized:
+    """Store ``[row, length, vector, moved]``, totalling the occurrences that each topic has."""
+    return checkpoint(
+        documents.select("row", "length", mix.alias("vector"), moved.alias("moved")),
         tokens=each("coalesce(sum(length * vector[{i}]), 0D)", topics),
         moved=F.avg("moved"),
     )
 
 
-def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> DataFrame:
-    tokens = list(mixes.totals["tokens"])
-    counts = matrix.transpose_times(mixes, topics).select("column", "load", F.col("vector").alias("counts"))
+def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> Sized:
+    tokens = mixes.totals["tokens"]
+    counts = matrix.transpose_times(mixes.frame, topics).select("column", F.col("vector").alias("counts"))
+    other_tokens = F.zip_with(F.lit(tokens), "vector", lambda n, own: F.greatest(n - own * F.col("length"), F.lit(1.0)))
     # Every term gets the same floor probability in every topic: one occurrence in a topic of average size.
-    documents = mixes.select(
-        "row", "load", "length", "vector", F.lit(tokens).alias("tokens"), F.lit(topics / sum(tokens)).alias("floor")
-    )
-    cells = lookup(lookup(matrix.cells, counts, "column", load="load").drop("load"), documents, "row", load="load")
-    probability = "greatest(counts[{i}] - value * vector[{i}], 0) / greatest(tokens[{i}] - length * vector[{i}], 1)"
-    fits = cells.groupBy("row").agg(each(f"sum(value * ln({probability} + floor))", topics).alias("fit"))
+    floor = topics / round(sum(tokens))
+    documents = mixes.select("row", "length", "vector", other_tokens.alias("other_tokens"))
+    cells = lookup(matrix.by_column.join(counts), documents, "row", load="length")
+    probability = f"abs(counts[{{i}}] - value * vector[{{i}}]) / other_tokens[{{i}}] + {floor:e}"
+    fits = cells.groupBy("row").agg(each(f"sum(value * ln({probability}))", topics).alias("fit"))
 
     trust = F.least(F.lit(EVIDENCE_PER_TOKEN), MAX_EVIDENCE / F.col("length"))
     odds = F.transform("fit", lambda fit: F.exp(trust * (fit - F.array_max("fit"))))
-    judged = shuffle_join(mixes.frame, fits, "row").withColumn("odds", odds)
-    judged = judged.withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, x: total + x))
-    mix = F.transform("odds", lambda x: x / F.col("total"))
-    gains = F.zip_with(mix, "vector", lambda new, old: F.greatest(new - old, F.lit(0.0)))
-    return judged.withColumns({"moved": F.aggregate(gains, F.lit(0.0), lambda total, x: total + x), "vector": mix})
+    judged = shuffle_join(mixes.frame, fits, "row").withColumn("mix", bind(odds, shares))
+    gains = F.zip_with("mix", "vector", lambda new, old: F.greatest(new - old, F.lit(0.0)))
+    return _store_mixes(judged, F.col("mix"), total(gains), topics)
 
 
-def _term_weights(matrix: SparseMatrix, mixes: Sized, idfs: Sized, topics: int) -> DataFrame:
+def _term_weights(counts: DataFrame, idfs: Sized, tokens: list[float]) -> DataFrame:
     """Salience is the term's part in the topic's Kullback-Leibler divergence from the whole collection."""
-    tokens = list(mixes.totals["tokens"])
-    counts = matrix.transpose_times(mixes, topics).frame
     named = lookup(counts, idfs.select(F.col("term_id").alias("column"), "term"), "column")
-    overall = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x) / sum(tokens)
-    cells = named.select("term", overall.alias("overall"), F.posexplode("vector").alias("topic", "count"))
+    named = named.withColumn("overall", total("vector") / sum(tokens))
+    cells = named.select("term", "overall", F.posexplode("vector").alias("topic", "count"))
     weight = F.col("count") / F.get(F.lit(tokens), F.col("topic"))
     return cells.where(F.col("count") > 0).select(
         "topic", "term", weight.alias("weight"), (weight * F.ln(weight / F.col("overall"))).alias("salience")

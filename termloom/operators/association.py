@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import comparable
+from termloom.functions.vectors import each
 from termloom.operators.cooccurrence import pair_counts, term_margins
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint, store
 
+WATCHED_PER_BAND = 48
+
 
 def margin_table(lines: DataFrame) -> Sized:
     """`term_margins` with a unique ``term_id``, and the number of all pairs as the total ``pairs``."""
@@ -39,27 +42,33 @@ def pair_pmi(lines: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
-    """For each watched term, the `k` terms with the most similar followers: ``[watch_term, term, similarity, rank]``.
+    """The `k` terms whose followers are most like each watched term's: ``[watch_term, term, similarity, rank]``.
 
-    A term is described by the positive PMI of each of its followers, and similarity is the cosine.
+    A term is described by the positive PMI of each of its followers, and similarity is the cosine. The
+    watched terms' rows are laid side by side as short dense vectors, so that a cell of the matrix meets up
+    to `WATCHED_PER_BAND` of them in one step.
     """
     margins = margin_table(lines)
     positive = with_pmi(pair_counts(lines), margins).where(F.col("pmi") > 0)
     matrix = store(positive.select("id1", "id2", "pmi")).frame
-
-    names = margins.select(F.col("term_id").alias("id1"), "term")
-    lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("width"))
-    rows = checkpoint(lookup(lengths, names, "id1"))
-    watched_rows = watched.derive(lookup(rows.frame, watched, "term", "left_semi"))
-    probes = checkpoint(
-        lookup(matrix, watched_rows, "id1", load="width").select(
-            F.col("id1").alias("watch_id"), "id2", (F.col("pmi") / F.col("norm")).alias("unit")
-        )
+    lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("cells"))
+    rows = checkpoint(lookup(lengths, margins.select(F.col("term_id").alias("id1"), "term"), "id1"))
+
+    width = min(max(watched.rows, 1), WATCHED_PER_BAND)
+    numbered = checkpoint(watched.frame.withColumn("place", F.monotonically_increasing_id()))
+    probes = numbered.derive(lookup(rows.frame, numbered, "term"))
+    bands = lookup(matrix, probes, "id1", load="cells").groupBy("id2", F.expr(f"place div {width}").alias("band"))
+    bands = bands.agg(each(f"sum(if(place % {width} = {{i}}, pmi / norm, 0D))", width).alias("units"))
+
+    dots = lookup(matrix, checkpoint(bands), "id2").groupBy("id1", "band")
+    dots = lookup(dots.agg(each("sum(pmi * units[{i}])", width).alias("dots")), rows, "id1")
+    cosines = dots.select("*", F.posexplode_outer("dots").alias("slot", "dot")).select(
+        (F.col("band") * width + F.col("slot")).alias("place"),
+        "term",
+        (F.col("dot") / F.col("norm")).alias("similarity"),
     )
-
-    products = lookup(matrix, probes, "id2").where(F.col("id1") != F.col("watch_id"))
-    dots = products.groupBy("watch_id", "id1").agg(F.sum(F.col("pmi") * F.col("unit")).alias("dot"))
-    cosines = lookup(dots, rows, "id1").select("watch_id", "term", (F.col("dot") / F.col("norm")).alias("similarity"))
-    best = top_per_group(cosines, ["watch_id"], [comparable("similarity").desc(), "term"], k)
-    labels = watched_rows.select(F.col("id1").alias("watch_id"), F.col("term").alias("watch_term"))
-    return lookup(best, labels, "watch_id").select("watch_term", "term", "similarity", "rank")
+    closest_first = [comparable("similarity").desc(), "term"]
+    with_itself = top_per_group(cosines.where(F.col("similarity") > 0), ["place"], closest_first, k + 1)
+    named = lookup(with_itself, numbered.select("place", F.col("term").alias("watch_term")), "place")
+    best = top_per_group(named.where(F.col("term") != F.col("watch_term")), ["place"], closest_first, k)
+    return best.select("watch_term", "term", "similarity", "rank")

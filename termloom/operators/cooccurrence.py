@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import after
 from termloom.functions.numbers import sum_if
-from termloom.operators.counts import sum_by_key
-from termloom.operators.pairs import counted_pairs, followers, occurrences
+from termloom.operators.pairs import counted_pairs, followers, line_stripes, occurrences, per_pair
 from termloom.operators.tokenize import terms_in_context
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
@@ -19,17 +18,25 @@ from termloom.plans.sized import Sized, checkpoint
 
 
 def pair_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of pairs per ordered couple of terms: ``[*by, w1, w2, cnt]``.
+    """The number of pairs per ordered couple of terms: ``[*by, w1, w2, cnt]``."""
+    return sum_cells(counted_pairs(lines, by), by)
+
+
+def pair_counts_by_stripes(lines: DataFrame) -> DataFrame:
+    """The rows of `pair_counts`, reached by adding up each term's stripes entry by entry."""
+    entries = line_stripes(lines).select("w1", F.inline_outer("stripe"))
+    return sum_cells(entries.where(F.col("w2").isNotNull()))
 
-    The shuffle is on both terms, so the row of a very common ``w1`` is spread over all partitions.
-    """
-    return sum_by_key(counted_pairs(lines, by), [*by, "w1", "w2"])
+
+def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the counts of equal cells: ``[*by, w1, w2, cnt]``."""
+    return per_pair(cells, F.sum("cnt").alias("cnt"), by=by)
 
 
 def pair_counts_of(lines: DataFrame, leaders: Sized) -> DataFrame:
     """The rows of `pair_counts` whose ``w1`` is in `leaders`, without making any other pairs."""
     pairs = followers(lookup(occurrences(lines), leaders.select("w1"), "w1", "left_semi"))
-    return pairs.groupBy("w1", "w2").agg(F.count("*").alias("cnt"))
+    return per_pair(pairs, F.count("*").alias("cnt"))
 
 
 def term_margins(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -69,18 +76,16 @@ def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
     return with_relative_frequency(best, checkpoint(marginals(lines))).select("w1", "w2", "cnt", "rel_freq", "rank")
 
 
-def symmetric_counts(lines: DataFrame) -> DataFrame:
+def symmetric_counts(lines: DataFrame, with_diagonal: bool = True) -> DataFrame:
     """Order-free counts for ``w1 <= w2``: ``[w1, w2, forward_cnt, backward_cnt, cnt]``.
 
     ``forward_cnt`` counts the pairs with ``w1`` first, which includes a term paired with itself.
     """
-    in_order = F.col("w1") <= F.col("w2")
-    folded = counted_pairs(lines).select(
-        F.least("w1", "w2").alias("w1"), F.greatest("w1", "w2").alias("w2"), in_order.alias("in_order"), "cnt"
-    )
-    counts = folded.groupBy("w1", "w2").agg(
-        sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt")
-    )
+    pairs = counted_pairs(lines)
+    if not with_diagonal:
+        pairs = pairs.where(F.col("w1") != F.col("w2"))
+    folded = in_byte_order(pairs.withColumn("in_order", F.col("w1") <= F.col("w2")))
+    counts = per_pair(folded, sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt"))
     return counts.select("w1", "w2", "forward_cnt", (F.col("cnt") - F.col("forward_cnt")).alias("backward_cnt"), "cnt")
 
 
@@ -92,7 +97,7 @@ def windowed_counts(lines: DataFrame, reach: int = 5) -> DataFrame:
     # Over a common denominator the weights are whole numbers, so their sum is the same in any order.
     denominator = float(math.lcm(*range(1, reach + 1)))
     weight = F.sum(denominator / (F.col("gap") + 1)) / denominator
-    return near.groupBy("w1", "w2").agg(F.count("*").alias("cnt"), weight.alias("weight"))
+    return per_pair(near, F.count("*").alias("cnt"), weight.alias("weight"))
 
 
 def frequent_phrases(lines: DataFrame, min_count: int = 5, max_terms: int = 4) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import after, bind, histogram
+from termloom.functions.arrays import after, histogram
 from termloom.functions.tokens import Tokenizer, terms
 from termloom.plans.spread import cores
 
@@ -26,8 +26,11 @@ def occurrences(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer
 
     Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
     """
-    blocks = _all_blocks(lines, keep, tokenize)
-    return _occurrences_in(blocks, keep)
+    whole = _ordinary_lines(lines, keep, tokenize).withColumns({"start": F.lit(0), "width": F.size("span")})
+    blocks = whole.unionByName(_long_line_blocks(lines, keep, tokenize).withColumn("width", F.lit(BLOCK_TERMS)))
+    leaders = blocks.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
+    offset = F.col("offset")
+    return leaders.select(*keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
 
 
 def followers(occurring: DataFrame) -> DataFrame:
@@ -45,64 +48,76 @@ def forward_pairs(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenize
 def counted_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
 
-    Long lines repeat their terms, so their pairs are counted by multiplication rather than listed.
+    Long lines repeat their terms, so most of their pairs are counted by multiplication rather than listed.
     """
-    listed = followers(_occurrences_in(_ordinary_lines(lines, keep, terms), keep))
-    multiplied = _stripes_in(_long_line_blocks(lines, keep, terms), keep)
-    return listed.select(*keep, "w1", "w2", F.lit(1).cast("long").alias("cnt")).unionByName(
-        multiplied.select(*keep, "w1", F.inline_outer("stripe")).where(F.col("w2").isNotNull())
-    )
+    later = F.coalesce("beyond", after("span", F.col("offset")))
+    pairs = _leaders(lines, keep).select("*", F.posexplode(later).alias("index", "w2"))
+    product = F.col("times") * F.get("beyond_counts", "index")
+    return pairs.select(*keep, "w1", "w2", F.coalesce(product, F.lit(1)).alias("cnt"))
 
 
 def line_stripes(lines: DataFrame) -> DataFrame:
-    """Partial stripes ``[w1, stripe]``, one per line and distinct term, whose entries add up to the pair counts."""
-    return _stripes_in(_all_blocks(lines, (), terms), ())
+    """Partial stripes ``[w1, stripe]`` whose ``(w2, cnt)`` entries add up to the pair counts."""
+
+    def multiplied(follower: Column, count: Column) -> Column:
+        return F.struct(follower.alias("w2"), (count * F.col("times")).alias("cnt"))
+
+    within_span = histogram(after("span", F.col("offset")), "w2", "cnt")
+    stripe = F.coalesce(F.zip_with("beyond", "beyond_counts", multiplied), within_span)
+    return _leaders(lines, ()).select("w1", stripe.alias("stripe"))
+
+
+def in_byte_order(pairs: DataFrame) -> DataFrame:
+    """Swap the terms of a pair where that puts the smaller one first."""
+    return pairs.withColumns({"w1": F.least("w1", "w2"), "w2": F.greatest("w1", "w2")})
+
 
+def per_pair(pairs: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate rows by their terms: ``[*by, w1, w2, *aggregates]``.
 
-def _all_blocks(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
-    """``[*keep, start, width, span]``: the terms from position `start` on, of which the first `width` lead pairs."""
-    return _ordinary_lines(lines, keep, tokenize).unionByName(_long_line_blocks(lines, keep, tokenize))
+    Terms hold no spaces, so the two travel as one string, which Spark hashes and shuffles a quarter faster.
+    As the shuffle is on both, the cells of a very common ``w1`` are spread over all partitions.
+    """
+    cells = pairs.groupBy(*by, F.concat_ws(" ", "w1", "w2").alias("_pair")).agg(*aggregates)
+    w1, w2 = F.substring_index("_pair", " ", 1), F.substring_index("_pair", " ", -1)
+    return cells.select(*by, w1.alias("w1"), w2.alias("w2"), *cells.columns[len(by) + 1 :])
 
 
 def _ordinary_lines(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
-    spans = lines.where(F.octet_length("line") <= LONG_LINE_BYTES).select(*keep, tokenize("line").alias("span"))
-    return spans.select(*keep, F.lit(0).alias("start"), F.size("span").alias("width"), "span")
+    """``[*keep, span]``: all terms of the line."""
+    return lines.where(F.octet_length("line") <= LONG_LINE_BYTES).select(*keep, tokenize("line").alias("span"))
 
 
 def _long_line_blocks(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
+    """``[*keep, start, span]``: the terms from the block's first position to the end of the line."""
     whole = lines.where(F.octet_length("line") > LONG_LINE_BYTES).select(*keep, tokenize("line").alias("terms"))
-    starts = F.sequence(F.lit(0), F.size("terms"), F.lit(BLOCK_TERMS))
-    span = after("terms", F.col("start") - 1)
-    blocks = whole.withColumn("start", F.explode(starts))
-    blocks = blocks.select(*keep, "start", F.lit(BLOCK_TERMS).alias("width"), span.alias("span"))
+    starts = F.explode(F.sequence(F.lit(0), F.size("terms"), F.lit(BLOCK_TERMS)))
+    blocks = whole.withColumn("start", starts).select(*keep, "start", after("terms", F.col("start") - 1).alias("span"))
     return blocks.repartition(cores(lines.sparkSession))
 
 
-def _occurrences_in(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    leaders = blocks.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
-    offset = F.col("offset")
-    return leaders.select(*keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
-
+def _leaders(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The first terms of all pairs: ``[*keep, w1, span, offset, times, beyond, beyond_counts]``.
 
-def _stripes_in(blocks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One stripe per distinct term of a block. A follower may have several entries in it."""
-    parts = blocks.select(
+    A row stands either for the occurrence at ``offset``, which pairs with the rest of its ``span`` (an
+    ordinary line or one block of a long one), or for all ``times`` occurrences of a term in a block, which
+    pair with the distinct terms ``beyond`` the block. The last three columns are null in the first case.
+    """
+    block = F.slice("span", 1, BLOCK_TERMS)
+    counted = _long_line_blocks(lines, keep, terms).select(
         *keep,
-        F.slice("span", 1, F.col("width")).alias("block"),
-        histogram(after("span", F.col("width") - 1), "w2", "cnt").alias("beyond"),
-    ).withColumn("w1", F.explode(F.array_distinct("block")))
-
-    def entry(follower: Column, count: Column) -> Column:
-        return F.struct(follower.alias("w2"), count.cast("long").alias("cnt"))
-
-    def stripe(places: Column) -> Column:
-        def until_next_place(place: Column, n: Column) -> Column:
-            # The terms from here to the next occurrence of w1 have n + 1 occurrences in front of them.
-            length = F.coalesce(F.get(places, n + 1), F.size("block")) - place
-            return F.transform(F.slice("block", place + 2, length), lambda term: entry(term, n + 1))
+        block.alias("block"),
+        histogram(block, "term", "cnt").alias("here"),
+        histogram(after("span", F.lit(BLOCK_TERMS - 1)), "term", "cnt").alias("there"),
+    )
 
-        inside = F.flatten(F.transform(places, until_next_place))
-        return F.concat(inside, F.transform("beyond", lambda later: entry(later.w2, later.cnt * F.size(places))))
+    def kind(*values: Column | str) -> Column:
+        names = ("span", "span_counts", "beyond", "beyond_counts")
+        return F.named_struct(*(part for name, value in zip(names, values) for part in (F.lit(name), value)))
 
-    places = F.array_compact(F.transform("block", lambda term, i: F.when(term == F.col("w1"), i)))
-    return parts.select(*keep, "w1", bind(places, stripe).alias("stripe"))
+    within_block = kind("block", F.lit(None), F.lit(None), F.lit(None))
+    beyond_block = kind("here.term", "here.cnt", "there.term", "there.cnt")
+    of_long_lines = counted.select(*keep, F.inline(F.array(within_block, beyond_block)))
+    spans = _ordinary_lines(lines, keep, terms).unionByName(of_long_lines, allowMissingColumns=True)
+    leaders = spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())
+    return leaders.withColumn("times", F.get("span_counts", "offset")).drop("span_counts")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import sum_if
 from termloom.functions.tokens import terms
 from termloom.operators.association import margin_table
-from termloom.operators.pairs import counted_pairs, followers, occurrences
+from termloom.operators.pairs import counted_pairs, followers, occurrences, per_pair
 from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, measure, store
 
@@ -19,9 +19,9 @@ VOCABULARY_PRECISION = 14
 STRIPE_PRECISION = 11
 
 # A count-min row overshoots by more than 1/100,000 of all pairs with probability below
-# 100,000 / 2^19; all three rows do so with probability below 0.7%.
-COUNTER_ROWS = 3
-COUNTER_BITS = 19
+# 100,000 / 2^20, whatever the data; both rows do so with probability below 1%.
+COUNTER_ROWS = 2
+COUNTER_BITS = 20
 
 
 def vocabulary_sketches(lines: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def heavy_pairs(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
         return lookup(pairs, kept, term, "left_semi", load=margin)
 
     crossings = heavy_only(followers(heavy_only(occurrences(lines), "w1", "starts")), "w2", "ends")
-    counts = crossings.groupBy("w1", "w2").agg(F.count("*").alias("cnt"))
+    counts = per_pair(crossings, F.count("*").alias("cnt"))
     return counts.where(F.col("cnt") >= enough).withColumn("total_pairs", F.lit(total).cast("long"))
 
 
@@ -100,8 +100,9 @@ class PairSketch:
 
     def estimate(self, couples: DataFrame) -> DataFrame:
         """Counts that are never too low for distinct ``[w1, w2]``: ``[w1, w2, cnt, total_pairs]``."""
-        # Hashing spreads the couples evenly over the counters, so a plain join will do.
-        read = couples.select("w1", "w2", _each_counter()).join(self.counters.frame, "counter", "left")
+        asked = checkpoint(couples.select("w1", "w2", _each_counter()))
+        found = asked.derive(lookup(self.counters.frame, asked, "counter", "left_semi"))
+        read = lookup(asked.frame, found, "counter", "left")
         estimates = read.groupBy("w1", "w2").agg(F.min(F.zeroifnull("cnt")).alias("cnt"))
         return estimates.withColumn("total_pairs", F.lit(self.counters.totals["pairs"]).cast("long"))
 

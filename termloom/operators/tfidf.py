@@ -19,8 +19,13 @@ from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint
 
 
-def term_frequency(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Occurrences of each term in each document: ``[term, key, tf]``."""
+def term_frequency(docs: DataFrame, key: str = "doc_id", unique_ids: bool = False) -> DataFrame:
+    """Occurrences of each term in each document: ``[term, key, tf]``.
+
+    :param unique_ids: a promise that no two records share an id, which saves the shuffle.
+    """
+    if unique_ids:
+        return docs.select(key, F.inline(histogram(index_terms("text"), "term", "tf"))).select("term", key, "tf")
     tokens = docs.select(key, F.explode(index_terms("text")).alias("term"))
     return tokens.groupBy("term", key).agg(F.count("*").alias("tf"))
 
@@ -53,9 +58,9 @@ def weigh(frequencies: DataFrame, idfs: Sized, how: str = "inner") -> DataFrame:
     return lookup(frequencies, idfs, "term", how, load="df").withColumn("weight", F.col("tf") * F.col("idf"))
 
 
-def tfidf(docs: DataFrame) -> DataFrame:
-    """The weighted inverted index: ``[term, doc_id, weight]``."""
-    return weigh(term_frequency(docs), idf_table(docs)).select("term", "doc_id", "weight")
+def tfidf(docs: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """The weighted inverted index: ``[term, doc_id, weight]``. See `term_frequency` for `unique_ids`."""
+    return weigh(term_frequency(docs, unique_ids=unique_ids), idf_table(docs)).select("term", "doc_id", "weight")
 
 
 def keywords(weights: DataFrame, k: int = 10) -> DataFrame:

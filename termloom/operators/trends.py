@@ -13,7 +13,7 @@ from termloom.functions.dates import utc_day, utc_week
 from termloom.functions.numbers import exact_product, sum_if
 from termloom.operators.cooccurrence import marginals
 from termloom.operators.counts import term_count
-from termloom.operators.pairs import followers, occurrences
+from termloom.operators.pairs import followers, occurrences, per_pair
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before
 from termloom.plans.sized import checkpoint
@@ -76,8 +76,8 @@ def follower_drift(lines: DataFrame, min_pairs: int = 100) -> DataFrame:
     compared = checkpoint(busy.dropna(how="all", subset=["prior_marginal", "next_marginal"]).drop("next_marginal"))
 
     leaders = lookup(occurrences(weekly, ["week_start"]), compared, ["week_start", "w1"], load="marginal")
-    summary = ["w1", "week_start", "marginal", "prior_marginal"]
-    cells = followers(leaders).groupBy(*summary, "w2").agg(F.count("*").alias("cnt"))
+    week = ["week_start", "marginal", "prior_marginal"]
+    cells = per_pair(followers(leaders), F.count("*").alias("cnt"), by=week)
     cells = cells.withColumn("prior_cnt", F.zeroifnull(_in_week("cnt", -1, "w1", "w2")))
 
     # The distance is one minus the overlap of the two distributions, here over their common denominator.
@@ -85,7 +85,7 @@ def follower_drift(lines: DataFrame, min_pairs: int = 100) -> DataFrame:
     whole = exact_product(marginal, prior_marginal)
     shared = F.least(exact_product(F.col("cnt"), prior_marginal), exact_product(F.col("prior_cnt"), marginal))
     drift = (whole - sum_if(F.col("prior_cnt") > 0, shared)).cast("double") / whole.cast("double")
-    return cells.where(prior_marginal.isNotNull()).groupBy(*summary).agg(drift.alias("drift"))
+    return cells.where(prior_marginal.isNotNull()).groupBy("w1", *week).agg(drift.alias("drift"))
 
 
 def _dated(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +39,42 @@ def lookup(
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, "broadcast", match_nulls)
     if rows.isStreaming:
-        # A stream's keys cannot be counted in advance, so all of them get a few salts.
-        salts = F.lit(max(2, round(shuffle_width(rows.sparkSession) ** 0.5)))
-        left, right = rows.withColumn("_salts", salts), table.frame.withColumn("_salts", salts)
+        hot = None
+    elif load:
+        hot = _hot_keys(table.frame, keys, F.col(load))
     else:
-        hot = _hot_keys(table.frame, keys, F.col(load)) if load else _hot_keys(rows, keys, F.lit(1))
-        left, right = _with_salts(rows, keys, hot), _with_salts(table.frame, keys, hot)
-    # The partition number separates exact copies. Unlike a random salt, it is the same on a retry.
-    left = left.withColumn("_salt", bucket(F.col("_salts"), F.spark_partition_id(), *rows.columns))
-    right = right.withColumn("_salt", _each_below(F.col("_salts")))
-    salted = _join(left.drop("_salts"), right.drop("_salts"), [*keys, "_salt"], how, "merge", match_nulls)
-    return salted.drop("_salt")
+        hot = _hot_keys(rows, keys, F.lit(1))
+    left, right = _salted(rows, keys, hot), _once_per_salt(table.frame, keys, hot)
+    return _join(left, right, [*keys, "_salt"], how, "merge", match_nulls).drop("_salt")
+
+
+class RepeatedLookup(AbstractContextManager):
+    """An inner `lookup` for loops, in which the same stored rows meet a new table in every pass.
+
+    When a table is too large to broadcast, the rows are salted, shuffled and sorted once and kept that way
+    until the ``with`` block ends, so that later passes move only the table. Lost partitions are rebuilt.
+    """
+
+    def __init__(self, rows: DataFrame, on: str):
+        self.rows = rows
+        self._keys = [on]
+        self._hot: DataFrame | None = None
+        self._placed: DataFrame | None = None
+
+    def join(self, table: Sized) -> DataFrame:
+        if table.fits_broadcast:
+            return lookup(self.rows, table, self._keys)
+        keys = [*self._keys, "_salt"]
+        if self._placed is None:
+            self._hot = _hot_keys(self.rows, self._keys, F.lit(1))
+            placed = _salted(self.rows, self._keys, self._hot).repartition(shuffle_width(self.rows.sparkSession), *keys)
+            self._placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+        right = _once_per_salt(table.frame, self._keys, self._hot)
+        return _join(self._placed, right, keys, "inner", "merge", match_nulls=False).drop("_salt")
+
+    def __exit__(self, *_exception) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,7 +106,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows:
 def _hot_keys(frame: DataFrame, keys: list[str], load: Column) -> DataFrame:
     """Hashes of the keys that would fill over half a partition, with the salts that each needs.
 
-    Shares add up to one, so there are fewer such keys than twice the number of partitions.
+    Shares add up to one, so there are fewer such keys than twice the number of partitions. That is what
+    makes this table safe to broadcast.
     """
     loads = frame.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(load.cast("double")).alias("load"))
     share = F.try_divide("load", loads.agg(F.sum("load")).scalar())
@@ -87,11 +115,24 @@ def _hot_keys(frame: DataFrame, keys: list[str], load: Column) -> DataFrame:
     return checkpoint(loads.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)).frame
 
 
-def _with_salts(frame: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+def _with_salt_count(frame: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        # A stream's keys cannot be counted in advance, so all of them get a few salts.
+        return frame.withColumn("_salts", F.lit(max(2, round(shuffle_width(frame.sparkSession) ** 0.5))))
     marked = frame.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
     return marked.select(*frame.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
 
 
+def _salted(rows: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    # The partition number separates exact copies. Unlike a random salt, it is the same on a retry.
+    salt = bucket(F.col("_salts"), F.spark_partition_id(), *rows.columns)
+    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias("_salt"))
+
+
+def _once_per_salt(table: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    return _with_salt_count(table, keys, hot).select(*table.columns, _each_below(F.col("_salts")).alias("_salt"))
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

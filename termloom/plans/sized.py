@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from termloom.plans.scratch import scratch_path, shared_folder
 
@@ -24,6 +24,8 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _SLOT_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
+_RUNAWAY_GUESS = 10**300
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -64,14 +66,17 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Sized:
     shared_folder(frame.sparkSession)
     observation = Observation()
     stored = frame.observe(observation, *_metrics(frame, totals)).checkpoint()
+    # A checkpoint inherits Spark's size guess, which a loop with a self-join squares in every pass until
+    # planning chokes on the number. A written table starts afresh.
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() > _RUNAWAY_GUESS:
+        stored = store(stored).frame
     return _sized(stored, observation.get)
 
 
 def store(frame: DataFrame, path: str | None = None, **totals: Column) -> Sized:
     """Like `checkpoint`, but as a Parquet table at a new `path`, by default in the scratch space.
 
-    This suits tables that are scanned many times, and loops that join a table with itself: a
-    checkpoint inherits Spark's size guess, which such a loop would square in every pass.
+    This takes longer to write and is faster to scan, so it suits large tables that are read many times.
     """
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
@@ -98,6 +103,8 @@ def _bytes_of(value: str, kind: DataType) -> str:
         content = f"octet_length({value})"
     elif isinstance(kind, StructType):
         content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = f"{_SLOT_BYTES}L * array_size({value})"
     elif isinstance(kind, ArrayType):
         content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
     else:

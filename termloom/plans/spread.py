@@ -21,14 +21,13 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows read from `path` if it has too few files and bytes to occupy every core.
+    """Give each core one partition of the rows read from `path`, if there are few of them.
 
-    Tokenizing multiplies the data, so even a small input deserves the whole cluster. A large input
-    is returned as it is.
+    Tokenizing multiplies the data, so even one small file deserves the whole cluster, while many tiny
+    files do not deserve a task each. A large input is returned as it is.
     """
-    spark = frame.sparkSession
-    n_files, n_bytes = files.count_and_size(spark, path)
-    n_cores = cores(spark)
-    if n_files < n_cores and n_bytes < n_cores * SMALL_INPUT_BYTES_PER_CORE:
-        return frame.repartition(n_cores)
-    return frame
+    n_files, n_bytes = files.count_and_size(frame.sparkSession, path)
+    n_cores = cores(frame.sparkSession)
+    if n_bytes >= n_cores * SMALL_INPUT_BYTES_PER_CORE:
+        return frame
+    return frame.repartition(n_cores) if n_files < n_cores else frame.coalesce(n_cores)

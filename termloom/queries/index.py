@@ -54,7 +54,7 @@ FROM {sql.INDEX_TERMS}
 
 def tfidf_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weigh every term of every text in ``documents`` by TF-IDF."""
-    return tfidf.tfidf(read_prose(spark, table_dir, "documents"))
+    return tfidf.tfidf(read_prose(spark, table_dir, "documents"), unique_ids=True)
 
 
 TFIDF_WEIGHTS_SQL = f"SELECT term, doc_id, weight FROM {sql.weights('documents')}"

@@ -1,0 +1,33 @@
+"""Finding the named queries, for the command line."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from termloom.queries import estimates, graph, index, models, pairs, search, text, vocabulary
+
+Query = Callable[..., DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries over a folder of tables, by name."""
+    return queries_in(text, vocabulary, pairs, index, search, estimates, graph, models)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_definition(query: Query) -> str | None:
+    """The SQL that states the query's result, if it has any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

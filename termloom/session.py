@@ -11,6 +11,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints are released as soon as no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches run the same plans again and again. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept lines however late they are, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,7 +23,24 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For one machine, where a single JVM does everything and jobs are short.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "4m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str = "termloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Results do not depend on the default settings."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on so many cores of this machine."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session(settings={**SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.functions.dates import utc_day
 from termloom.functions.tokens import terms
-from termloom.operators.cooccurrence import pair_counts, with_relative_frequency
-from termloom.operators.counts import sum_by_key, word_count
+from termloom.operators.cooccurrence import pair_counts, sum_cells, with_relative_frequency
+from termloom.operators.counts import word_count
 from termloom.plans.sized import checkpoint
 from termloom.sources.batch_table import BatchTable
 from termloom.streaming.base import StreamJob, latest_counts, store_summaries, store_updates
@@ -38,8 +38,7 @@ class PairFrequencies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "w1 string, w2 string, cnt bigint"
-        self.table = BatchTable(spark, f"{folder}/counts", schema, lambda cells: sum_by_key(cells, ["w1", "w2"]))
+        self.table = BatchTable(spark, f"{folder}/counts", "w1 string, w2 string, cnt bigint", sum_cells)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return store_summaries(stream.select("line"), self.table, pair_counts)
@@ -47,7 +46,7 @@ class PairFrequencies(StreamJob):
     def read(self) -> DataFrame:
         parts = self.table.parts()
         marginals = checkpoint(parts.groupBy("w1").agg(F.sum("cnt").alias("marginal")))
-        return with_relative_frequency(sum_by_key(parts, ["w1", "w2"]), marginals)
+        return with_relative_frequency(sum_cells(parts), marginals)
 
 
 class DailyTermCounts(StreamJob):

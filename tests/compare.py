@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """Rows as plain tuples, with timestamps as naive UTC and nested values as tuples."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*([_plain(value) for value in column.to_pylist()] for column in arrow.columns)))
+    return list(zip(*map(_values, arrow.columns)))
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     """Both sides have the same rows in any order; floats may differ by a relative `tolerance`."""
-    got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(_plain, actual), key=_order)
-    wanted = sorted(map(_plain, expected), key=_order)
+    got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
+    wanted = sorted(expected, key=_order)
     for row, other in zip(got, wanted):
         assert row == other or _close(row, other, tolerance), f"{row} != {other} ({len(got)} and {len(wanted)} rows)"
     assert len(got) == len(wanted)
@@ -35,12 +35,19 @@ def run_sql(sql: str, table_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, table_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, table_dir: str) -> int:
+    """The frame has the columns, types and rows that the SQL gives. Returns the number of rows."""
     expected = run_sql(sql, table_dir)
     got = actual.toArrow()
     assert got.column_names == expected.column_names
     assert [field.type.id for field in got.schema] == [field.type.id for field in expected.schema]
     assert_rows(rows_of(got), rows_of(expected))
+    return got.num_rows
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    needs_care = pa.types.is_nested(column.type) or pa.types.is_timestamp(column.type)
+    return [_plain(value) for value in column.to_pylist()] if needs_care else column.to_pylist()
 
 
 def _plain(value):
