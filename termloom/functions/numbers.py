@@ -36,5 +36,10 @@ def bucket(buckets: Column | int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
 
 
+def each_below(count: Column) -> Column:
+    """A generator of the numbers from 0 to `count` - 1."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

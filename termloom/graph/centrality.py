@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.vectors import dot, each
-from termloom.operators.association import margin_table, with_margins
-from termloom.operators.cooccurrence import pair_counts
+from termloom.operators.association import with_margins
+from termloom.operators.cooccurrence import margin_table, pair_counts
 from termloom.plans.joins import RepeatedLookup, lookup, shuffle_join
 from termloom.plans.sized import Sized, bounded, checkpoint, store
 
@@ -37,7 +37,7 @@ def term_centrality(lines: DataFrame, damping: float = 0.85, tolerance: float =
     n_terms = vocabulary.rows
     if n_terms == 0:
         return vocabulary.frame.select("term", F.lit(0.0).alias("score"))
-    cells = with_margins(pair_counts(lines), vocabulary)
+    cells = with_margins(pair_counts(lines, margins=vocabulary), vocabulary)
     chances = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
 
     state = _store_state(vocabulary.frame, each("1D", HISTORY), each("0D", HISTORY))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import bucket, sum_if
-from termloom.operators.association import margin_table, with_margins
-from termloom.operators.cooccurrence import symmetric_counts
+from termloom.operators.association import with_margins
+from termloom.operators.cooccurrence import margin_table, symmetric_counts
 from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.sized import Sized, checkpoint, store
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_day
 from termloom.functions.numbers import sum_if
-from termloom.operators.cooccurrence import pair_counts, term_margins
+from termloom.operators.cooccurrence import margin_table, pair_counts
 from termloom.plans.joins import lookup, shuffle_join
-from termloom.plans.sized import checkpoint
 
 
 def hold_out_latest(lines: DataFrame, days: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +25,8 @@ def follower_perplexity(training: DataFrame, test: DataFrame, group: str, pair_w
     The model gives ``w2`` its relative frequency after ``w1`` with `pair_weight`, and its add-one share of all
     occurrences with the remaining weight (Jelinek-Mercer smoothing). After an unknown ``w1`` only the latter counts.
     """
-    margins = checkpoint(term_margins(training), tokens=F.zeroifnull(F.sum("cnt")))
-    learned = pair_counts(training).withColumnRenamed("cnt", "seen")
+    margins = margin_table(training)
+    learned = pair_counts(training, margins=margins).withColumnRenamed("cnt", "seen")
     cells = shuffle_join(pair_counts(test, [group]), learned, ["w1", "w2"], "left")
     cells = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", "left", load="starts")
     seconds = margins.select(F.col("term").alias("w2"), F.col("cnt").alias("occurrences"))

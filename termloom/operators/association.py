@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import comparable
 from termloom.functions.vectors import each
-from termloom.operators.cooccurrence import pair_counts, term_margins
+from termloom.operators.cooccurrence import margin_table, pair_counts
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint, store
@@ -15,12 +15,6 @@ from termloom.plans.sized import Sized, checkpoint, store
 WATCHED_PER_BAND = 48
 
 
-def margin_table(lines: DataFrame) -> Sized:
-    """`term_margins` with a unique ``term_id``, and the number of all pairs as the total ``pairs``."""
-    margins = term_margins(lines).withColumn("term_id", F.monotonically_increasing_id())
-    return checkpoint(margins, pairs=F.coalesce(F.sum("starts"), F.lit(0)))
-
-
 def with_margins(cells: DataFrame, margins: Sized) -> DataFrame:
     """Add to each cell ``id1`` and ``starts`` of its first term, and ``id2`` and ``ends`` of its second."""
     firsts = margins.select(F.col("term").alias("w1"), F.col("term_id").alias("id1"), "starts")
@@ -37,8 +31,9 @@ def with_pmi(cells: DataFrame, margins: Sized) -> DataFrame:
 
 def pair_pmi(lines: DataFrame, min_count: int = 5) -> DataFrame:
     """Pointwise mutual information of the cells with at least `min_count` pairs: ``[w1, w2, cnt, pmi]``."""
-    recurring = pair_counts(lines).where(F.col("cnt") >= min_count)
-    return with_pmi(recurring, margin_table(lines)).select("w1", "w2", "cnt", "pmi")
+    margins = margin_table(lines)
+    recurring = pair_counts(lines, margins=margins).where(F.col("cnt") >= min_count)
+    return with_pmi(recurring, margins).select("w1", "w2", "cnt", "pmi")
 
 
 def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
@@ -49,7 +44,7 @@ def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
     to `WATCHED_PER_BAND` of them in one step.
     """
     margins = margin_table(lines)
-    positive = with_pmi(pair_counts(lines), margins).where(F.col("pmi") > 0)
+    positive = with_pmi(pair_counts(lines, margins=margins), margins).where(F.col("pmi") > 0)
     matrix = store(positive.select("id1", "id2", "pmi")).frame
     lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("cells"))
     rows = checkpoint(lookup(lengths, margins.select(F.col("term_id").alias("id1"), "term"), "id1"))

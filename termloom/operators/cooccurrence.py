@@ -10,16 +10,50 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import after
 from termloom.functions.numbers import sum_if
-from termloom.operators.pairs import counted_pairs, followers, line_stripes, occurrences, per_pair
+from termloom.operators.pairs import counted_pairs, followers, in_byte_order, line_stripes, occurrences, per_pair
 from termloom.operators.tokenize import terms_in_context
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
+from termloom.plans.salting import SALT, Salting
 from termloom.plans.sized import Sized, checkpoint
+from termloom.plans.spread import cores, guessed_bytes, shuffle_width
 
+# Up to this many pairs per core, all cells of a task fit into its memory.
+MODEST_PAIRS_PER_CORE = 10_000_000
+# An input of up to this many bytes per core is taken to be modest without a look at its lines.
+MODEST_BYTES_PER_CORE = 1 << 20
+TYPICAL_TERM_BYTES = 7
 
-def pair_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of pairs per ordered couple of terms: ``[*by, w1, w2, cnt]``."""
-    return sum_cells(counted_pairs(lines, by), by)
+PAIRS_PER_TASK = 2_000_000
+MAX_TASKS_PER_SHUFFLE_PARTITION = 32
+MAX_COMMON_TERMS = 256
+
+
+def pair_counts(lines: DataFrame, by: Sequence[str] = (), margins: Sized | None = None) -> DataFrame:
+    """The number of pairs per ordered couple of terms: ``[*by, w1, w2, cnt]``.
+
+    On a modest input every task sums its own pairs before the shuffle. On a large one that pays only for
+    the commonest first terms: the pairs of the others hardly repeat within a task and would overflow its
+    memory. Their occurrences are sent to a task per term instead, and the pairs are made and counted there.
+
+    :param margins: the `margin_table` of the lines, if it is at hand.
+    """
+    spark = lines.sparkSession
+    if (margins.totals["pairs"] if margins else _rough_pair_count(lines)) <= MODEST_PAIRS_PER_CORE * cores(spark):
+        return sum_cells(counted_pairs(lines, by), by)
+
+    margins = margins or margin_table(lines)
+    n_pairs = margins.totals["pairs"]
+    tasks = max(cores(spark), min(n_pairs // PAIRS_PER_TASK, MAX_TASKS_PER_SHUFFLE_PARTITION * shuffle_width(spark)))
+    loads = margins.frame.select(F.col("term").alias("w1"), "starts")
+    salting = Salting.for_loads(loads, ["w1"], F.col("starts"), tasks)
+    is_common = salting.among_hottest(MAX_COMMON_TERMS)
+
+    at_source = sum_cells(counted_pairs(lines, by).where(is_common), by)
+    at_destination = _count_at_destination(occurrences(lines, by).where(~is_common), by, salting, tasks)
+    if salting.hot_keys > MAX_COMMON_TERMS:
+        at_destination = sum_cells(at_destination, by)
+    return at_source.unionByName(at_destination)
 
 
 def pair_counts_by_stripes(lines: DataFrame) -> DataFrame:
@@ -53,27 +87,35 @@ def term_margins(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def margin_table(lines: DataFrame) -> Sized:
+    """`term_margins` with a unique ``term_id``, and the totals ``tokens`` and ``pairs``."""
+    margins = term_margins(lines).withColumn("term_id", F.monotonically_increasing_id())
+    return checkpoint(margins, tokens=F.zeroifnull(F.sum("cnt")), pairs=F.zeroifnull(F.sum("starts")))
+
+
 def marginals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of pairs that start with each term, for the terms that start any: ``[*by, w1, marginal]``."""
     margins = term_margins(lines, by).where(F.col("starts") > 0)
     return margins.select(*by, F.col("term").alias("w1"), F.col("starts").alias("marginal"))
 
 
-def with_relative_frequency(cells: DataFrame, totals: Sized) -> DataFrame:
-    """Add ``rel_freq``: a cell's ``cnt`` over the ``marginal`` that `totals` gives for its ``w1``."""
-    joined = lookup(cells, totals, "w1", load="marginal")
-    return joined.select(*cells.columns, (F.col("cnt") / F.col("marginal")).alias("rel_freq"))
+def with_relative_frequency(cells: DataFrame, margins: Sized) -> DataFrame:
+    """Add ``rel_freq``: a cell's ``cnt`` over the ``starts`` that ``[term, starts]`` gives for its ``w1``."""
+    joined = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", load="starts")
+    return joined.select(*cells.columns, (F.col("cnt") / F.col("starts")).alias("rel_freq"))
 
 
 def relative_frequency(lines: DataFrame) -> DataFrame:
     """Each cell's share of all pairs that start with its ``w1``: ``[w1, w2, cnt, rel_freq]``."""
-    return with_relative_frequency(pair_counts(lines), checkpoint(marginals(lines)))
+    margins = margin_table(lines)
+    return with_relative_frequency(pair_counts(lines, margins=margins), margins)
 
 
 def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
     """The `k` commonest followers of each term: ``[w1, w2, cnt, rel_freq, rank]``."""
-    best = top_per_group(pair_counts(lines), ["w1"], [F.desc("cnt"), "w2"], k)
-    return with_relative_frequency(best, checkpoint(marginals(lines))).select("w1", "w2", "cnt", "rel_freq", "rank")
+    margins = margin_table(lines)
+    best = top_per_group(pair_counts(lines, margins=margins), ["w1"], [F.desc("cnt"), "w2"], k)
+    return with_relative_frequency(best, margins).select("w1", "w2", "cnt", "rel_freq", "rank")
 
 
 def symmetric_counts(lines: DataFrame, with_diagonal: bool = True) -> DataFrame:
@@ -120,3 +162,20 @@ def frequent_phrases(lines: DataFrame, min_count: int = 5, max_terms: int = 4) -
     openings = frequent.select(F.col("phrase").alias("opening"), "continued")
     joined = lookup(phrases, openings, "opening", load="continued")
     return joined.select("phrase", "n_terms", "cnt", (F.col("cnt") / F.col("continued")).alias("rel_freq"))
+
+
+def _rough_pair_count(lines: DataFrame) -> float:
+    """Guess the number of pairs from the lengths of the lines, without tokenizing them."""
+    if guessed_bytes(lines) <= MODEST_BYTES_PER_CORE * cores(lines.sparkSession):
+        return 0
+    return lines.agg(F.sum((F.octet_length("line") / TYPICAL_TERM_BYTES) ** 2 / 2)).first()[0] or 0
+
+
+def _count_at_destination(occurring: DataFrame, by: Sequence[str], salting: Salting, tasks: int) -> DataFrame:
+    """Count the pairs of `occurrences` with one shuffled row per occurrence. A salted term has cells per salt."""
+    packed = occurring.select(*by, "w1", F.concat_ws(" ", "tail").alias("tail"))
+    arrived = salting.scatter(packed).repartition(tasks, "w1", SALT)
+    pairs = arrived.withColumn("w2", F.explode(F.split("tail", " "))).where(F.col("w2") != "")
+    # The follower is grouped as bytes for the reason given in `per_pair`.
+    cells = pairs.groupBy(*by, "w1", SALT, F.col("w2").cast("binary").alias("w2")).agg(F.count("*").alias("cnt"))
+    return cells.select(*by, "w1", F.col("w2").cast("string"), "cnt")

@@ -75,11 +75,12 @@ def in_byte_order(pairs: DataFrame) -> DataFrame:
 def per_pair(pairs: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate rows by their terms: ``[*by, w1, w2, *aggregates]``.
 
-    Terms hold no spaces, so the two travel as one string, which Spark hashes and shuffles a quarter faster.
-    As the shuffle is on both, the cells of a very common ``w1`` are spread over all partitions.
+    Terms hold no spaces, so the two travel as one key, which is quicker to hash and shuffle. As bytes, that
+    key bypasses the small first-level hash table of Spark's aggregation, which only helps where keys are few.
+    Since the shuffle is on both terms, the cells of a very common ``w1`` are spread over all partitions.
     """
-    cells = pairs.groupBy(*by, F.concat_ws(" ", "w1", "w2").alias("_pair")).agg(*aggregates)
-    w1, w2 = F.substring_index("_pair", " ", 1), F.substring_index("_pair", " ", -1)
+    cells = pairs.groupBy(*by, F.concat_ws(" ", "w1", "w2").cast("binary").alias("_pair")).agg(*aggregates)
+    w1, w2 = (F.substring_index(F.col("_pair").cast("string"), " ", side) for side in (1, -1))
     return cells.select(*by, w1.alias("w1"), w2.alias("w2"), *cells.columns[len(by) + 1 :])
 
 

@@ -44,14 +44,13 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     entries, hits = _hits(docs, searches)
     n_documents = entries.totals["documents"]
     mean_length = entries.totals["tokens"] / max(n_documents, 1)
-    # A document has at most one hit per search term, so this join has no hot key.
     lengths = entries.where(is_header()).select("doc_id", F.col("tf").alias("length"))
 
     tf, holders = F.col("tf"), F.col("holders")
     rarity = F.log1p((n_documents - holders + 0.5) / (holders + 0.5))
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
-    scores = lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id").agg(F.sum(rarity * saturation).alias("score"))
-    return _best(scores, "doc_id", k)
+    matches = lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id")
+    return _best(matches.agg(F.sum(rarity * saturation).alias("score")), "doc_id", k)
 
 
 def all_terms_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -64,11 +63,12 @@ def all_terms_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every document in one of whose records a search stands word for word: ``[search_id, doc_id, hits, first_pos]``."""
+    """Every document with a record that holds a search word for word: ``[search_id, doc_id, hits, first_pos]``."""
     phrases = searches.select("search_id", index_terms("search_text").alias("phrase")).where(F.size("phrase") > 0)
     phrases = checkpoint(phrases.withColumn("term", F.get("phrase", 0)), longest=F.max(F.size("phrase")))
     ahead = after("terms", F.col("pos") - 1, phrases.totals["longest"] or 0)
-    places = terms_in_context(docs, ["doc_id"], index_terms, "text").select("doc_id", "pos", "term", ahead.alias("ahead"))
+    tokens = terms_in_context(docs, ["doc_id"], index_terms, "text")
+    places = tokens.select("doc_id", "pos", "term", ahead.alias("ahead"))
     found = lookup(places, phrases, "term").where(F.slice("ahead", 1, F.size("phrase")) == F.col("phrase"))
     return found.groupBy("search_id", "doc_id").agg(F.count("*").alias("hits"), F.min("pos").alias("first_pos"))
 

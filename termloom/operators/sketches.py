@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.numbers import sum_if
 from termloom.functions.tokens import terms
-from termloom.operators.association import margin_table
+from termloom.operators.cooccurrence import margin_table
 from termloom.operators.pairs import counted_pairs, followers, occurrences, per_pair
 from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, measure, store

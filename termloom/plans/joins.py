@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import bucket
-from termloom.plans.sized import Sized, checkpoint
+from termloom.functions.numbers import bucket, each_below
+from termloom.plans.salting import SALT, Salting
+from termloom.plans.sized import Sized
 from termloom.plans.spread import shuffle_width
 
 TILE_ROWS = 2_000
@@ -38,14 +40,16 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, "broadcast", match_nulls)
+    partitions = shuffle_width(rows.sparkSession)
     if rows.isStreaming:
-        hot = None
+        # A stream's keys cannot be counted in advance, so all of them get a few salts.
+        salting = Salting(keys, usual=math.isqrt(partitions) + 1)
     elif load:
-        hot = _hot_keys(table.frame, keys, F.col(load))
+        salting = Salting.for_loads(table.frame, keys, F.col(load), partitions)
     else:
-        hot = _hot_keys(rows, keys, F.lit(1))
-    left, right = _salted(rows, keys, hot), _once_per_salt(table.frame, keys, hot)
-    return _join(left, right, [*keys, "_salt"], how, "merge", match_nulls).drop("_salt")
+        salting = Salting.for_loads(rows, keys, F.lit(1), partitions)
+    left, right = salting.scatter(rows), salting.replicate(table.frame)
+    return _join(left, right, [*keys, SALT], how, "merge", match_nulls).drop(SALT)
 
 
 class RepeatedLookup(AbstractContextManager):
@@ -57,20 +61,23 @@ class RepeatedLookup(AbstractContextManager):
 
     def __init__(self, rows: DataFrame, on: str):
         self.rows = rows
-        self._keys = [on]
-        self._hot: DataFrame | None = None
+        self.on = on
+        self._salting: Salting | None = None
         self._placed: DataFrame | None = None
 
     def join(self, table: Sized) -> DataFrame:
         if table.fits_broadcast:
-            return lookup(self.rows, table, self._keys)
-        keys = [*self._keys, "_salt"]
+            return lookup(self.rows, table, self.on)
+        keys = [self.on, SALT]
         if self._placed is None:
-            self._hot = _hot_keys(self.rows, self._keys, F.lit(1))
-            placed = _salted(self.rows, self._keys, self._hot).repartition(shuffle_width(self.rows.sparkSession), *keys)
-            self._placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
-        right = _once_per_salt(table.frame, self._keys, self._hot)
-        return _join(self._placed, right, keys, "inner", "merge", match_nulls=False).drop("_salt")
+            partitions = shuffle_width(self.rows.sparkSession)
+            self._salting = Salting.for_loads(self.rows, [self.on], F.lit(1), partitions)
+            placed = self._salting.scatter(self.rows).repartition(partitions, *keys).sortWithinPartitions(*keys)
+            self._placed = placed.persist(StorageLevel.DISK_ONLY)
+            # Spark trusts the layout of a cached table only once it has been filled.
+            self._placed.count()
+        right = self._salting.replicate(table.frame)
+        return _join(self._placed, right, keys, "inner", "merge", match_nulls=False).drop(SALT)
 
     def __exit__(self, *_exception) -> None:
         if self._placed is not None:
@@ -89,6 +96,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows:
     are dealt out over the cluster, so no task reads or produces a whole key.
 
     `left_rows` and `right_rows` name columns, present on both sides, with the key's number of rows.
+    A row's values pick its tile, so floating-point columns must come from a stored table.
     """
     keys = [*on, "_row", "_column"]
     strips = {
@@ -97,46 +105,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows:
     }
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, bucket(strips[own], *side.columns)).withColumn(other, _each_below(strips[other]))
+        placed = side.withColumn(own, bucket(strips[own], *side.columns)).withColumn(other, each_below(strips[other]))
         return placed.drop(left_rows, right_rows).repartition(shuffle_width(side.sparkSession), *keys)
 
     return shuffle_join(tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), keys).drop("_row", "_column")
 
 
-def _hot_keys(frame: DataFrame, keys: list[str], load: Column) -> DataFrame:
-    """Hashes of the keys that would fill over half a partition, with the salts that each needs.
-
-    Shares add up to one, so there are fewer such keys than twice the number of partitions. That is what
-    makes this table safe to broadcast.
-    """
-    loads = frame.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(load.cast("double")).alias("load"))
-    share = F.try_divide("load", loads.agg(F.sum("load")).scalar())
-    salts = F.ceil(share * 2 * shuffle_width(frame.sparkSession)).cast("int")
-    return checkpoint(loads.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1)).frame
-
-
-def _with_salt_count(frame: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    if hot is None:
-        # A stream's keys cannot be counted in advance, so all of them get a few salts.
-        return frame.withColumn("_salts", F.lit(max(2, round(shuffle_width(frame.sparkSession) ** 0.5))))
-    marked = frame.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
-    return marked.select(*frame.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
-
-
-def _salted(rows: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    # The partition number separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = bucket(F.col("_salts"), F.spark_partition_id(), *rows.columns)
-    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias("_salt"))
-
-
-def _once_per_salt(table: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
-    return _with_salt_count(table, keys, hot).select(*table.columns, _each_below(F.col("_salts")).alias("_salt"))
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, strategy: str, match_nulls: bool) -> DataFrame:
     """Equi-join that keeps the left columns in their order and one copy of the keys."""
     names = {key: f"_right_{key}" for key in keys}

@@ -1,0 +1,64 @@
+"""Salting: cutting each hot key into as many pieces as its share of the work needs."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from termloom.functions.numbers import bucket, each_below
+from termloom.plans.sized import Sized, checkpoint
+
+SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How many salts each key gets: `usual`, unless ``[_hash, _salts]`` in `hot` says otherwise."""
+
+    keys: Sequence[str]
+    hot: Sized | None = None
+    usual: int = 1
+
+    @classmethod
+    def for_loads(cls, frame: DataFrame, keys: Sequence[str], load: Column, partitions: int) -> Salting:
+        """Salt the keys whose summed `load` would fill over half of one of so many `partitions`.
+
+        Shares add up to one, so there are fewer such keys than twice the number of partitions. That is what
+        makes their table safe to broadcast.
+        """
+        loads = frame.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(load.cast("double")).alias("load"))
+        share = F.try_divide("load", loads.agg(F.sum("load")).scalar())
+        salts = F.ceil(share * 2 * partitions).cast("int")
+        hot = checkpoint(loads.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
+        return cls(keys, hot if hot.rows else None)
+
+    @property
+    def hot_keys(self) -> int:
+        return self.hot.rows if self.hot else 0
+
+    def among_hottest(self, limit: int) -> Column:
+        """Whether a row's key is hot, and one of the `limit` hottest."""
+        hottest = self.hot.frame.orderBy(F.desc("_salts"), "_hash").take(limit) if self.hot else []
+        return F.xxhash64(*self.keys).isin([row["_hash"] for row in hottest])
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts, as the column `SALT`."""
+        # A retried task must pick the same salts, which rules out random numbers and floating-point sums.
+        # The partition number separates exact copies.
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
+        salt = bucket(F.col("_salts"), F.spark_partition_id(), *exact)
+        return self._counted(rows).select(*rows.columns, F.when(F.col("_salts") > 1, salt).otherwise(0).alias(SALT))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._counted(table).select(*table.columns, each_below(F.col("_salts")).alias(SALT))
+
+    def _counted(self, frame: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return frame.withColumn("_salts", F.lit(self.usual))
+        marked = frame.withColumn("_hash", F.xxhash64(*self.keys)).join(F.broadcast(self.hot.frame), "_hash", "left")
+        return marked.select(*frame.columns, F.coalesce("_salts", F.lit(self.usual)).alias("_salts"))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from termloom.plans.scratch import scratch_path, shared_folder
+from termloom.plans.spread import guessed_bytes
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # Bytes that a fixed-width value takes in memory, and bytes that a hash table adds to each row.
 _SLOT_BYTES = 8
@@ -68,7 +69,7 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Sized:
     stored = frame.observe(observation, *_metrics(frame, totals)).checkpoint()
     # A checkpoint inherits Spark's size guess, which a loop with a self-join squares in every pass until
     # planning chokes on the number. A written table starts afresh.
-    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() > _RUNAWAY_GUESS:
+    if guessed_bytes(stored) > _RUNAWAY_GUESS:
         stored = store(stored).frame
     return _sized(stored, observation.get)
 

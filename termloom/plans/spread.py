@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.sources import files
 
 # Input per core below which one more shuffle costs less than idle cores do.
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+# Spark does not cut files into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def cores(spark: SparkSession) -> int:
@@ -20,6 +23,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def guessed_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size. It costs nothing, but is only good for frames read straight from files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
     """Give each core one partition of the rows read from `path`, if there are few of them.
 
@@ -30,4 +38,13 @@ def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
     n_cores = cores(frame.sparkSession)
     if n_bytes >= n_cores * SMALL_INPUT_BYTES_PER_CORE:
         return frame
-    return frame.repartition(n_cores) if n_files < n_cores else frame.coalesce(n_cores)
+    if n_files >= n_cores:
+        return frame.coalesce(n_cores)
+    if n_bytes >= n_cores * SMALLEST_SPLIT_BYTES and _occupied_partitions(frame) >= n_cores:
+        return frame
+    return frame.repartition(n_cores)
+
+
+def _occupied_partitions(frame: DataFrame) -> int:
+    """A compressed file or a single row group goes to one task, however many splits Spark plans for it."""
+    return frame.select(F.spark_partition_id()).distinct().count()

@@ -92,7 +92,8 @@ def posting_blocks(spark: SparkSession, table_dir: str, output: str | None = Non
 
 
 POSTING_BLOCKS_SQL = f"""
-SELECT term, block_no, list(doc_id ORDER BY doc_id) AS doc_ids, list(tf ORDER BY doc_id) AS tfs, max(weight) AS max_weight
+SELECT term, block_no, list(doc_id ORDER BY doc_id) AS doc_ids, list(tf ORDER BY doc_id) AS tfs,
+       max(weight) AS max_weight
 FROM (SELECT *, (row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1) // 128 AS block_no FROM {sql.WEIGHTS})
 GROUP BY term, block_no
 """
@@ -100,13 +101,15 @@ GROUP BY term, block_no
 
 def document_unit_vectors(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
     """Store the TF-IDF matrix with unit-length documents and numbered terms, and the numbering beside it."""
-    return index.export_unit_vectors(read_prose(spark, table_dir, "doc_records"), output or scratch_path(spark, "vectors"))
+    docs = read_prose(spark, table_dir, "doc_records")
+    return index.export_unit_vectors(docs, output or scratch_path(spark, "vectors"))
 
 
 DOCUMENT_UNIT_VECTORS_SQL = f"""
 SELECT doc_id, term_id, weight / norm AS unit_weight, norm
 FROM (
-    SELECT *, dense_rank() OVER (ORDER BY term) - 1 AS term_id, sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS norm
+    SELECT *, dense_rank() OVER (ORDER BY term) - 1 AS term_id,
+           sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS norm
     FROM {sql.WEIGHTS}
 ) WHERE weight > 0
 """

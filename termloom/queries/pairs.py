@@ -158,9 +158,11 @@ WITH runs AS (
         FROM {sql.TERMS}
     )
 ), counts AS (
-    SELECT array_to_string(ahead[:n], ' ') AS phrase, ahead[:n - 1] AS opening, n, count(*) AS cnt FROM runs GROUP BY ALL
+    SELECT array_to_string(ahead[:n], ' ') AS phrase, ahead[:n - 1] AS opening, n, count(*) AS cnt
+    FROM runs GROUP BY ALL
 )
-SELECT phrase, n::INT AS n_terms, cnt, cnt / sum(cnt) OVER (PARTITION BY opening) AS rel_freq FROM counts QUALIFY cnt >= 5
+SELECT phrase, n::INT AS n_terms, cnt, cnt / sum(cnt) OVER (PARTITION BY opening) AS rel_freq
+FROM counts QUALIFY cnt >= 5
 """
 
 
@@ -194,7 +196,8 @@ WITH cells AS MATERIALIZED (
     FROM {sql.PAIRS} WHERE written_at IS NOT NULL GROUP BY ALL
 ), both_weeks AS (
     SELECT w1, week_start, coalesce(cnt, 0) AS current, coalesce(prior_cnt, 0) AS earlier,
-           sum(cnt) OVER (PARTITION BY w1, week_start) AS total, sum(prior_cnt) OVER (PARTITION BY w1, week_start) AS prior_total
+           sum(cnt) OVER (PARTITION BY w1, week_start) AS total,
+           sum(prior_cnt) OVER (PARTITION BY w1, week_start) AS prior_total
     FROM cells
     FULL JOIN (SELECT w1, w2, week_start + 7 AS week_start, cnt AS prior_cnt FROM cells) USING (w1, w2, week_start)
 )

@@ -87,7 +87,8 @@ def search_expansion(spark: SparkSession, table_dir: str) -> DataFrame:
 SEARCH_EXPANSION_SQL = f"""
 WITH wanted AS (SELECT DISTINCT search_id, unnest({sql.terms("search_text")}) AS term FROM saved_searches),
 rarities AS (
-    SELECT term, log10((SELECT count(*) FROM corpus_lines) / count(DISTINCT row_id)) AS idf FROM {sql.TERMS} GROUP BY term
+    SELECT term, log10((SELECT count(*) FROM corpus_lines) / count(DISTINCT row_id)) AS idf
+    FROM {sql.TERMS} GROUP BY term
 ), candidates AS (
     SELECT search_id, w2 AS term, sum(rel_freq) AS likelihood
     FROM {sql.CELLS} JOIN wanted ON w1 = wanted.term GROUP BY search_id, w2

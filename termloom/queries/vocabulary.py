@@ -165,7 +165,9 @@ WITH compared AS (
                PARTITION BY term ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
            ), 0) AS earlier,
            sum(cnt) OVER (PARTITION BY day) AS tokens,
-           sum(cnt) OVER (ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS prior_tokens
+           sum(cnt) OVER (
+               ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
+           ) AS prior_tokens
     FROM {_DAILY_COUNTS}
 )
 SELECT day, term, cnt, earlier::BIGINT AS prior_cnt, cnt * prior_tokens / (tokens * (earlier + 1)) AS lift

@@ -19,7 +19,7 @@ class Layout:
 
     :param keys: string columns, none of which may hold a space or a line break.
     :param values: numeric columns with their types.
-    :param order: the columns by which lines are sorted. Strings sort by their UTF-8 bytes.
+    :param order: the columns by which lines are sorted, unique per row. Strings sort by their UTF-8 bytes.
     """
 
     keys: Sequence[str]
@@ -58,11 +58,15 @@ def write_sorted(rows: DataFrame, path: str, layout: Layout) -> None:
 def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int) -> None:
     """Write exactly `shards` sorted files, with all rows of a term (the first key) in the same one.
 
-    A file has a single writer, so choose the number of shards to suit the size of the output.
+    A file has a single writer, so choose the number of shards to suit the size of the output. To leave the
+    writers as little as possible, all cores sort, format and number the lines, and a writer only has to put
+    the numbered runs one after another.
     """
     require_shards(shards)
-    placed = rows.repartitionById(shards, shard_of(layout.keys[0], shards))
-    write_lines(placed.sortWithinPartitions(*layout.order).select(layout.format()), path, min_files=shards)
+    numbered = rows.orderBy(*layout.order).select(
+        shard_of(layout.keys[0], shards).alias("shard"), F.monotonically_increasing_id().alias("place"), layout.format()
+    )
+    write_lines(numbered.repartitionById(shards, "shard").sortWithinPartitions("place"), path, min_files=shards)
 
 
 def shard_of(term: Column | str, shards: int) -> Column:

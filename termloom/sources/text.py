@@ -34,7 +34,8 @@ def to_lines(texts: DataFrame, column: str = "text") -> DataFrame:
     unified = F.replace(F.replace(column, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     pieces = texts.withColumn(column, F.split(unified, "\n"))
     others = [name for name in texts.columns if name != column]
-    numbered = pieces.select(*others, F.size(column).alias("_pieces"), F.posexplode_outer(column).alias("line_no", "line"))
+    each_piece = F.posexplode_outer(column).alias("line_no", "line")
+    numbered = pieces.select(*others, F.size(column).alias("_pieces"), each_piece)
     # The piece after the last line ending is a line only if it holds something.
     return numbered.where((F.col("line_no") < F.col("_pieces") - 1) | (F.col("line") != "")).drop("_pieces")
 

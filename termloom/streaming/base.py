@@ -41,7 +41,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-def store_summaries(stream: DataFrame, table: BatchTable, summarise: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+def store_summaries(
+    stream: DataFrame, table: BatchTable, summarise: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
     """Add a summary of each micro-batch to `table`. For results too large for Spark's state store."""
     return stream.writeStream.foreachBatch(lambda rows, batch_id: table.add(str(batch_id), summarise(rows)))
 

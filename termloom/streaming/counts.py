@@ -45,8 +45,8 @@ class PairFrequencies(StreamJob):
 
     def read(self) -> DataFrame:
         parts = self.table.parts()
-        marginals = checkpoint(parts.groupBy("w1").agg(F.sum("cnt").alias("marginal")))
-        return with_relative_frequency(sum_cells(parts), marginals)
+        margins = checkpoint(parts.groupBy(F.col("w1").alias("term")).agg(F.sum("cnt").alias("starts")))
+        return with_relative_frequency(sum_cells(parts), margins)
 
 
 class DailyTermCounts(StreamJob):

@@ -66,7 +66,9 @@ def _order(row: tuple):
 
 
 def _close(row: tuple, other: tuple, tolerance: float) -> bool:
-    return len(row) == len(other) and all(
-        math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-11) if isinstance(a, float) and isinstance(b, float) else a == b
-        for a, b in zip(row, other)
-    )
+    def same(a, b) -> bool:
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 100)
+        return a == b
+
+    return len(row) == len(other) and all(map(same, row, other))

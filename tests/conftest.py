@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from termloom.operators import cooccurrence
 from termloom.plans import joins
 from termloom.plans.sized import BROADCAST_SETTING
 from termloom.session import local_session
@@ -42,7 +43,8 @@ def empty_tables(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Take the paths meant for large data: no measured table is broadcast, and groups are cut into tiles."""
+    """Take the paths meant for large data: no broadcasts, tiled groups, pairs counted after the shuffle."""
+    monkeypatch.setattr(cooccurrence, "MODEST_PAIRS_PER_CORE", -1)
     monkeypatch.setattr(joins, "TILE_ROWS", 3)
     spark.conf.set(BROADCAST_SETTING, "0")
     yield

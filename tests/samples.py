@@ -144,7 +144,7 @@ def odd_rows() -> dict[str, list[tuple]]:
         "doc_lines": odd_document_lines(),
         "doc_records": odd_records(),
         "doc_changes": odd_changes(),
-        "doc_topics": [*((n, "ab"[n % 2]) for n in range(1, 30)), (1, "b"), (2, "b"), (3, None), (35, None), (999, "c")],
+        "doc_topics": [*enumerate("ba" * 14, start=1), (1, "b"), (2, "b"), (3, None), (35, None), (999, "c")],
         "documents": [(n, text, lang) for n, (lang, text) in enumerate(languages)],
         "conversations": [(1, "ka KA unheard"), (1, "ka KA unheard"), (2, None), (3, "lo\r\nΟΔΟΣ")],
         "keyed_counts": [

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from termloom.operators import cooccurrence, pairs, stripes
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.samples import ODD_LINES, prose
+from tests.samples import ODD_LINES, odd_lines, prose
 
 
 @pytest.fixture
@@ -66,6 +66,19 @@ def test_every_route_to_the_matrix_gives_the_same_cells(lines_of, tiny_blocks, t
     assert_rows(stripes.sum_stripes(stripes.occurrence_stripes(lines)), expected)
 
 
+@pytest.mark.parametrize("common_terms", [0, 2, 256])
+def test_counting_after_the_shuffle_gives_the_same_cells(frame, as_if_huge, monkeypatch, common_terms):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 10_000)
+    monkeypatch.setattr(cooccurrence, "MAX_COMMON_TERMS", common_terms)
+    rows = [(file_id if file_id > 1 else None, line) for file_id, _, line, _, _ in odd_lines()]
+    expected = [
+        (group, *pair, count)
+        for group in {group for group, _ in rows}
+        for pair, count in brute_force.pair_counts(line for own, line in rows if own == group).items()
+    ]
+    assert_rows(cooccurrence.pair_counts(frame(rows, "group int, line string"), by=["group"]), expected)
+
+
 def test_blocks_keep_the_positions_of_a_long_line(lines_of, tiny_blocks):
     line = prose(random.Random(1), 12)
     terms = brute_force.terms(line)

@@ -1,7 +1,7 @@
 """The shared plan shapes: right under skew, and planned as intended."""
 
 from collections import Counter
-from itertools import accumulate
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +11,7 @@ from termloom.plans.joins import RepeatedLookup, lookup, tiled_join
 from termloom.plans.ranking import pack_blocks, sums_before
 from termloom.plans.scratch import scratch_path, shared_folder
 from termloom.plans.sized import BROADCAST_SETTING, checkpoint, measure, store
+from termloom.plans.spread import guessed_bytes
 from termloom.queries import index, pairs, vocabulary
 from tests.compare import assert_rows, rows_of
 
@@ -40,7 +41,7 @@ def test_null_keys_match_on_request(frame, as_if_huge):
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_a_hot_key_is_spread_over_the_partitions(spark, as_if_huge, many_partitions, payload):
-    rows = spark.range(6000, numPartitions=40).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", f"{payload} AS payload")
+    rows = spark.range(6000, numPartitions=40).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", f"{payload} AS n")
     table = measure(spark.range(-1, 500).toDF("key"))
     assert largest_partition_share(lookup(rows, table, "key")) < 0.25
 
@@ -60,7 +61,7 @@ def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
     table = checkpoint(spark.range(3).toDF("key"))
     for _ in range(12):
         table = checkpoint(lookup(table.frame, table, "key"))
-    assert table.frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**301
+    assert guessed_bytes(table.frame) < 10**301
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark):
@@ -87,9 +88,7 @@ def test_running_sums_carry_over_between_ranges(frame, many_partitions):
     sizes = {"hot": 200, None: 50, "cold": 3, "single": 1}
     rows = frame([(group, n) for group, size in sizes.items() for n in range(size)], "group string, n int")
     summed = sums_before(rows, ["group"], ["n"], place=F.lit(1), total=F.col("n"))
-    expected = [
-        (group, n, n, total) for group, size in sizes.items() for n, total in enumerate(accumulate(range(size - 1), initial=0))
-    ]
+    expected = [(group, n, n, sum(range(n))) for group, size in sizes.items() for n in range(size)]
     assert_rows(summed, expected)
     assert largest_partition_share(summed.where("place + total >= 0")) < 0.5
 
@@ -121,11 +120,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 )
 def test_core_statistics_stay_in_the_jvm_and_sum_before_shuffling(spark, odd_tables, query):
     plan = plan_of(query(spark, odd_tables))
-    assert "partial_" in plan
+    steps = plan.splitlines()
+    assert all("partial_" in below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step)
     for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition", "Window"):
         assert unwanted not in plan
 
 
+def test_documents_with_unique_ids_are_weighed_without_shuffling_postings(spark, odd_tables):
+    assert "hashpartitioning" not in plan_of(index.tfidf_weights(spark, odd_tables))
+
+
 def test_counting_reads_only_the_text_and_tokenizes_once(spark, odd_tables):
     plan = plan_of(pairs.term_marginals(spark, odd_tables))
     assert "ReadSchema: struct<line:string>" in plan

@@ -66,7 +66,7 @@ def test_a_stored_pair_sketch_answers_later(spark, lines_of, frame, tmp_path):
 def test_percentiles_are_within_a_thousandth_in_rank(spark, tables):
     weights = sorted(row[-1] for row in brute_force.postings(read_rows(tables, "doc_records", "doc_id", "text")))
     rows = sorted(rows_of(estimates.approx_weight_quantiles(spark, tables)))
-    assert [(percentile, n) for percentile, _, n in rows] == [(percentile, len(weights)) for percentile in range(1, 100)]
+    assert [(percentile, n) for percentile, _, n in rows] == [(p, len(weights)) for p in range(1, 100)]
     for percentile, weight, n in rows:
         lighter, no_heavier = bisect_left(weights, weight * (1 - 1e-9)), bisect_right(weights, weight * (1 + 1e-9))
         assert lighter < no_heavier

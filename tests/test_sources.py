@@ -110,7 +110,7 @@ class TestBatchTable:
         assert table.read().columns == ["key", "cnt"]
         assert table.read().isEmpty()
 
-    def test_each_batch_counts_once_across_snapshots(self, table, frame):
+    def test_each_batch_counts_once_across_merges(self, table, frame):
         for n in range(1, 5):
             assert table.add(f"b{n}", frame([("all", 1), (f"only{n}", n)], self.SCHEMA))
             assert not table.add("b1", frame([("all", 100)], self.SCHEMA))
@@ -118,6 +118,13 @@ class TestBatchTable:
         assert table.batches() == ["b1", "b2", "b3", "b4"]
         assert len(table.unused_folders()) == 2
 
+    def test_small_batches_do_not_rewrite_a_large_one(self, spark, table, frame):
+        table.add("large", spark.range(20_000).selectExpr("string(id) AS key", "1L AS cnt"))
+        for n in range(3):
+            table.add(f"small{n}", frame([("7", 1)], self.SCHEMA))
+        assert [folder.split(".")[-2] for folder in table.unused_folders()] == ["small0", "small1"]
+        assert_rows(table.read().where("cnt > 1"), [("7", 4)])
+
     def test_a_stopped_batch_changes_nothing_and_can_be_retried(self, table, frame):
         rows = frame([("a", 1)], self.SCHEMA)
         table.add("first", rows)
