@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import mul
 
@@ -16,6 +17,11 @@ def exact_product(*counts: Column) -> Column:
     return reduce(mul, (count.cast("decimal(19,0)") for count in counts))
 
 
+def log_likelihood_ratio(cells: Iterable[tuple[Column, Column]]) -> Column:
+    """The G statistic of a table whose cells are given as observed and expected counts."""
+    return 2 * sum(F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0) for seen, expected in cells)
+
+
 def comparable(score: Column | str, decimals: int = SCORE_DECIMALS) -> Column:
     """A sort key for a score rounded to `decimals`, so that the order of a floating-point sum cannot break a tie."""
     return F.rint(_column(score) * 10.0**decimals)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.functions.vectors import dot, each
 from termloom.operators.association import with_margins
 from termloom.operators.cooccurrence import margin_table, pair_counts
-from termloom.plans.joins import RepeatedLookup, lookup, shuffle_join
+from termloom.plans.joins import RepeatedLookup, even_lookup, shuffle_join
 from termloom.plans.sized import Sized, bounded, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def term_centrality(lines: DataFrame, damping: float = 0.85, tolerance: float =
             state = _step(state, steps, blend, damping)
             log.info("centrality pass %d: largest change %.3g", number, state.totals["largest_change"])
             if state.totals["largest_change"] <= tolerance * (1 - damping):
-                named = lookup(state.frame, vocabulary.select("term_id", "term"), "term_id")
+                named = even_lookup(state.frame, vocabulary.select("term_id", "term"), "term_id")
                 return named.select("term", (F.col("scores")[0] / n_terms).alias("score"))
             products = np.roll(products, 1, axis=(0, 1))
             products[0, :] = products[:, 0] = state.totals["products"]

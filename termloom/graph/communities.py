@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termloom.functions.numbers import bucket, sum_if
 from termloom.operators.association import with_margins
 from termloom.operators.cooccurrence import margin_table, symmetric_counts
-from termloom.plans.joins import RepeatedLookup, lookup
+from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
 from termloom.plans.sized import Sized, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def term_communities(lines: DataFrame, resolution: float = 1.0, min_gain: float
     edges = cells.select(both_ways, F.col("cnt").alias("weight"))
     found = louvain(edges, resolution, min_gain).select(F.col("node").alias("term_id"), "community")
 
-    members = lookup(vocabulary.frame, found, "term_id", "left")
+    members = even_lookup(vocabulary.frame, found, "term_id", "left")
     members = checkpoint(members.withColumn("community", F.coalesce("community", "term_id")))
     summary = members.frame.groupBy("community").agg(
         F.min_by("term", F.struct(-(F.col("starts") + F.col("ends")), "term")).alias("name"),
@@ -68,7 +68,7 @@ def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, m
     """Start with every node alone and sweep while it pays. Gives the best membership and its gain in modularity."""
     degrees = edges.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = checkpoint(degrees.withColumn("community", F.col("node")))
-    first = best = _sweep(edges, members, total_weight, resolution)
+    first = best = _sweep(edges, members, total_weight, resolution, uphill_only=True)
     one_in = 1
     while best.totals["movers"]:
         moved = F.when(bucket(one_in, "node", "proposal") == 0, F.col("proposal")).otherwise(F.col("community"))
@@ -85,7 +85,9 @@ def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, m
     return best.select("node", "degree", "community"), best.totals["modularity"] - first.totals["modularity"]
 
 
-def _sweep(edges: RepeatedLookup, members: Sized, total_weight: float, resolution: float) -> Sized:
+def _sweep(
+    edges: RepeatedLookup, members: Sized, total_weight: float, resolution: float, uphill_only: bool = False
+) -> Sized:
     """Add each node's best ``proposal`` to ``[node, degree, community]``, and total the present ``modularity``."""
     seen = edges.join(members.select(F.col("node").alias("other"), F.col("community").alias("target")))
     is_loop = F.col("node") == F.col("other")
@@ -106,10 +108,13 @@ def _sweep(edges: RepeatedLookup, members: Sized, total_weight: float, resolutio
 
     appeal = F.col("pull") - by_chance(F.when(own, volume - degree).otherwise(volume))
     tie_break = F.when(own, 1.0).otherwise(bucket(1 << 20, "target") / (1 << 20)) * 1e-6
-    # Moving only towards the heavier side keeps two lone nodes from swapping places.
-    uphill = (volume > degree) | ((volume == degree) & (F.col("target") < F.col("community")))
-    chosen = options.where(own | uphill).groupBy("node", "degree", "community").agg(
-        F.max_by("target", appeal + tie_break).alias("proposal"),
+    choice = F.col("target")
+    if uphill_only:
+        # Two lone nodes that choose each other would only swap places, so the heavier one waits.
+        uphill = (volume > degree) | ((volume == degree) & (choice < F.col("community")))
+        choice = F.when(uphill, choice).otherwise(F.col("community"))
+    chosen = options.groupBy("node", "degree", "community").agg(
+        F.max_by(choice, appeal + tie_break).alias("proposal"),
         sum_if(own, F.col("weight") - by_chance(volume)).alias("surplus"),
     )
     return checkpoint(

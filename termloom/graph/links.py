@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.tokens import terms
 from termloom.operators.pairs import forward_pairs, per_pair
 from termloom.operators.tfidf import idf_table
-from termloom.plans.joins import RepeatedLookup, lookup
+from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
 from termloom.plans.sized import Sized, checkpoint
 
 # Two terms are linked if they share at least MIN_SHARED_LINES lines, and at least one in
@@ -65,7 +65,8 @@ def connected_components(links: DataFrame) -> Sized:
         while True:
             two_steps = lookup(pointers_as("neighbour", "next").frame, pointers_as("next", "offer"), "next")
             best = around.join(pointers.derive(two_steps)).groupBy("term").agg(F.min("offer").alias("offer"))
-            offers = lookup(best, pointers, "term").select(F.explode(F.array("term", "root")).alias("term"), "offer")
+            takers = F.explode(F.array("term", "root")).alias("term")
+            offers = even_lookup(best, pointers, "term").select(takers, "offer")
             merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("term")
             moved = merged.agg(F.min("offer").alias("root"), F.max("links").alias("links"), F.min("root").alias("old"))
             changed = F.count_if(F.col("root") != F.col("old"))
@@ -77,7 +78,7 @@ def connected_components(links: DataFrame) -> Sized:
 def watch_term_reach(lines: DataFrame, watched: Sized) -> DataFrame:
     """Every term that links lead to from each watched term that occurs: ``[watch_term, term, hops, via]``."""
     frequencies = line_frequencies(lines)
-    present = lookup(frequencies.frame, watched, "term", "left_semi")
+    present = even_lookup(frequencies.frame, watched, "term", "left_semi")
     return shortest_paths(strong_links(lines, frequencies), present).withColumnRenamed("source", "watch_term")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.vectors import each
-from termloom.plans.joins import RepeatedLookup, shuffle_join
+from termloom.plans.joins import RepeatedLookup, even_lookup
 from termloom.plans.sized import Sized, bounded, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -46,13 +46,16 @@ class SparseMatrix(ExitStack):
 
     def transpose_times(self, dense: DataFrame, width: int) -> Sized:
         """The transposed matrix times ``[row, vector]``: ``[column, vector]``."""
-        cells = self.by_row.join(bounded(dense.select("row", "vector"), self.rows.rows, width + _ARRAY_OVERHEAD))
+        cells = self.by_row.join(self._per_row(dense.select("row", "vector"), width))
         return bounded(_sum_products(cells, "column", width), self.max_columns, width + _ARRAY_OVERHEAD)
 
     def gram_times(self, dense: DataFrame, width: int) -> DataFrame:
         """Add ``image`` to ``[row, vector]``: the matrix times its transpose times the vectors."""
         images = _sum_products(self.by_column.join(self.transpose_times(dense, width)), "row", width)
-        return shuffle_join(dense, images.withColumnRenamed("vector", "image"), "row")
+        return even_lookup(images.withColumnRenamed("vector", "image"), self._per_row(dense, width), "row")
+
+    def _per_row(self, dense: DataFrame, width: int) -> Sized:
+        return bounded(dense, self.rows.rows, width + _ARRAY_OVERHEAD)
 
 
 def truncated_svd(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import bind
@@ -18,7 +18,7 @@ from termloom.functions.numbers import bucket, comparable
 from termloom.functions.vectors import each, shares, total
 from termloom.models.matrix import SparseMatrix
 from termloom.operators.tfidf import idf_table, term_frequency, weigh
-from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.joins import even_lookup, lookup
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint
 
@@ -87,14 +87,14 @@ def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> Sized:
 
     trust = F.least(F.lit(EVIDENCE_PER_TOKEN), MAX_EVIDENCE / F.col("length"))
     odds = F.transform("fit", lambda fit: F.exp(trust * (fit - F.array_max("fit"))))
-    judged = shuffle_join(mixes.frame, fits, "row").withColumn("mix", bind(odds, shares))
+    judged = even_lookup(fits, documents, "row").withColumn("mix", bind(odds, shares))
     gains = F.zip_with("mix", "vector", lambda new, old: F.greatest(new - old, F.lit(0.0)))
     return _store_mixes(judged, F.col("mix"), total(gains), topics)
 
 
 def _term_weights(counts: DataFrame, idfs: Sized, tokens: list[float]) -> DataFrame:
     """Salience is the term's part in the topic's Kullback-Leibler divergence from the whole collection."""
-    named = lookup(counts, idfs.select(F.col("term_id").alias("column"), "term"), "column")
+    named = even_lookup(counts, idfs.select(F.col("term_id").alias("column"), "term"), "column")
     named = named.withColumn("overall", total("vector") / sum(tokens))
     cells = named.select("term", "overall", F.posexplode("vector").alias("topic", "count"))
     weight = F.col("count") / F.get(F.lit(tokens), F.col("topic"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import comparable
+from termloom.functions.numbers import comparable, log_likelihood_ratio
 from termloom.functions.vectors import each
-from termloom.operators.cooccurrence import margin_table, pair_counts
-from termloom.plans.joins import lookup
+from termloom.operators.cooccurrence import margin_table, pair_counts, windowed_counts
+from termloom.plans.joins import even_lookup, lookup
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint, store
 
@@ -36,6 +36,34 @@ def pair_pmi(lines: DataFrame, min_count: int = 5) -> DataFrame:
     return with_pmi(recurring, margins).select("w1", "w2", "cnt", "pmi")
 
 
+def collocations(lines: DataFrame, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Terms that stand side by side more often than chance explains: ``[w1, w2, cnt, expected, score]``.
+
+    The score is Dunning's (1993) log-likelihood ratio. Unlike PMI it grows with the evidence, so rare
+    accidents do not lead the list. The default `min_score` is its critical value for p = 0.001.
+    """
+    adjacent = checkpoint(windowed_counts(lines, reach=1).drop("weight"), pairs=F.zeroifnull(F.sum("cnt")))
+    cells = adjacent.frame.where(F.col("cnt") >= min_count)
+    for term, margin in (("w1", "starts"), ("w2", "ends")):
+        sums = checkpoint(adjacent.frame.groupBy(term).agg(F.sum("cnt").alias(margin)))
+        cells = lookup(cells, sums, term, load=margin)
+
+    total, both, starts, ends = adjacent.totals["pairs"], F.col("cnt"), F.col("starts"), F.col("ends")
+
+    def expected(row: Column, column: Column) -> Column:
+        return row / total * column
+
+    two_by_two = [
+        (both, starts, ends),
+        (starts - both, starts, total - ends),
+        (ends - both, total - starts, ends),
+        (total - starts - ends + both, total - starts, total - ends),
+    ]
+    score = log_likelihood_ratio((count, expected(row, column)) for count, row, column in two_by_two)
+    scored = cells.select("w1", "w2", "cnt", expected(starts, ends).alias("expected"), score.alias("score"))
+    return scored.where((both > F.col("expected")) & (F.col("score") >= min_score))
+
+
 def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
     """The `k` terms whose followers are most like each watched term's: ``[watch_term, term, similarity, rank]``.
 
@@ -47,16 +75,16 @@ def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
     positive = with_pmi(pair_counts(lines, margins=margins), margins).where(F.col("pmi") > 0)
     matrix = store(positive.select("id1", "id2", "pmi")).frame
     lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("cells"))
-    rows = checkpoint(lookup(lengths, margins.select(F.col("term_id").alias("id1"), "term"), "id1"))
+    rows = checkpoint(even_lookup(lengths, margins.select(F.col("term_id").alias("id1"), "term"), "id1"))
 
     width = min(max(watched.rows, 1), WATCHED_PER_BAND)
     numbered = checkpoint(watched.frame.withColumn("place", F.monotonically_increasing_id()))
-    probes = numbered.derive(lookup(rows.frame, numbered, "term"))
+    probes = numbered.derive(even_lookup(rows.frame, numbered, "term"))
     bands = lookup(matrix, probes, "id1", load="cells").groupBy("id2", F.expr(f"place div {width}").alias("band"))
     bands = bands.agg(each(f"sum(if(place % {width} = {{i}}, pmi / norm, 0D))", width).alias("units"))
 
     dots = lookup(matrix, checkpoint(bands), "id2").groupBy("id1", "band")
-    dots = lookup(dots.agg(each("sum(pmi * units[{i}])", width).alias("dots")), rows, "id1")
+    dots = even_lookup(dots.agg(each("sum(pmi * units[{i}])", width).alias("dots")), rows, "id1")
     cosines = dots.select("*", F.posexplode_outer("dots").alias("slot", "dot")).select(
         (F.col("band") * width + F.col("slot")).alias("place"),
         "term",
@@ -64,6 +92,6 @@ def similar_terms(lines: DataFrame, watched: Sized, k: int = 10) -> DataFrame:
     )
     closest_first = [comparable("similarity").desc(), "term"]
     with_itself = top_per_group(cosines.where(F.col("similarity") > 0), ["place"], closest_first, k + 1)
-    named = lookup(with_itself, numbered.select("place", F.col("term").alias("watch_term")), "place")
+    named = even_lookup(with_itself, numbered.select("place", F.col("term").alias("watch_term")), "place")
     best = top_per_group(named.where(F.col("term") != F.col("watch_term")), ["place"], closest_first, k)
     return best.select("watch_term", "term", "similarity", "rank")

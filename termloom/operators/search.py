@@ -15,7 +15,7 @@ from termloom.functions.tokens import Tokenizer, index_terms, terms
 from termloom.operators.cooccurrence import pair_counts_of
 from termloom.operators.tfidf import idf, idf_table, index_entries, is_header
 from termloom.operators.tokenize import terms_in_context
-from termloom.plans.joins import lookup
+from termloom.plans.joins import even_lookup, lookup
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint
 
@@ -49,7 +49,7 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     tf, holders = F.col("tf"), F.col("holders")
     rarity = F.log1p((n_documents - holders + 0.5) / (holders + 0.5))
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
-    matches = lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id")
+    matches = even_lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id")
     return _best(matches.agg(F.sum(rarity * saturation).alias("score")), "doc_id", k)
 
 
@@ -97,13 +97,13 @@ def expand_searches(lines: DataFrame, searches: DataFrame, k: int = 5) -> DataFr
     wanted = search_terms(searches, terms).select("search_id", F.col("term").alias("w1"))
     cells = checkpoint(pair_counts_of(lines, wanted)).frame
     totals = cells.groupBy("w1").agg(F.sum("cnt").alias("marginal"))
-    shares = lookup(cells, wanted.derive(lookup(totals, wanted, "w1")), "w1", load="marginal")
+    shares = lookup(cells, wanted.derive(even_lookup(totals, wanted, "w1")), "w1", load="marginal")
     candidates = shares.groupBy("search_id", F.col("w2").alias("term")).agg(
         F.sum(F.col("cnt") / F.col("marginal")).alias("likelihood")
     )
     own_terms = wanted.select("search_id", F.col("w1").alias("term"))
     new = lookup(candidates, own_terms, ["search_id", "term"], "left_anti")
-    scored = lookup(new, idf_table(lines, terms, "line"), "term")
+    scored = even_lookup(new, idf_table(lines, terms, "line"), "term")
     return _best(scored.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score")), "term", k)
 
 
@@ -121,7 +121,7 @@ def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:
     )
     postings = entries.frame.where(~is_header())
     rarities = postings.groupBy("term").agg(F.sum("records").alias("df"), F.count("*").alias("holders"))
-    return entries, lookup(postings, wanted.derive(lookup(rarities, wanted, "term")), "term", load="holders")
+    return entries, lookup(postings, wanted.derive(even_lookup(rarities, wanted, "term")), "term", load="holders")
 
 
 def _best(scores: DataFrame, tie_break: str, k: int) -> DataFrame:

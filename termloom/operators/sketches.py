@@ -11,7 +11,7 @@ from termloom.functions.numbers import sum_if
 from termloom.functions.tokens import terms
 from termloom.operators.cooccurrence import margin_table
 from termloom.operators.pairs import counted_pairs, followers, occurrences, per_pair
-from termloom.plans.joins import lookup
+from termloom.plans.joins import even_lookup, lookup
 from termloom.plans.sized import Sized, checkpoint, measure, store
 
 # HyperLogLog sketches have 2^n registers. These give standard errors of about 0.8% and 2.3%.
@@ -101,8 +101,8 @@ class PairSketch:
     def estimate(self, couples: DataFrame) -> DataFrame:
         """Counts that are never too low for distinct ``[w1, w2]``: ``[w1, w2, cnt, total_pairs]``."""
         asked = checkpoint(couples.select("w1", "w2", _each_counter()))
-        found = asked.derive(lookup(self.counters.frame, asked, "counter", "left_semi"))
-        read = lookup(asked.frame, found, "counter", "left")
+        found = asked.derive(even_lookup(self.counters.frame, asked, "counter", "left_semi"))
+        read = even_lookup(asked.frame, found, "counter", "left")
         estimates = read.groupBy("w1", "w2").agg(F.min(F.zeroifnull("cnt")).alias("cnt"))
         return estimates.withColumn("total_pairs", F.lit(self.counters.totals["pairs"]).cast("long"))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import comparable, exact_product
+from termloom.functions.numbers import comparable, exact_product, log_likelihood_ratio, sum_if
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before, top_per_group
 from termloom.plans.sized import checkpoint
@@ -69,20 +69,30 @@ def distinctive_terms(counts: DataFrame, group: str, k: int = 25) -> DataFrame:
     inside, size = F.col("cnt"), F.col("size")
     outside, other_size = F.col("overall") - inside, tokens - size
     rate = F.col("overall") / tokens
-
-    def surprise(count: Column, among: Column) -> Column:
-        return F.when(count > 0, count * F.ln(count / (among * rate))).otherwise(0.0)
-
     scored = totals.where(exact_product(inside, other_size) > exact_product(outside, size)).select(
         group,
         "term",
         "cnt",
         outside.alias("other_cnt"),
-        (2 * (surprise(inside, size) + surprise(outside, other_size))).alias("score"),
+        log_likelihood_ratio([(inside, size * rate), (outside, other_size * rate)]).alias("score"),
     )
     return top_per_group(scored, [group], [comparable("score", 6).desc(), "term"], k)
 
 
+def dispersion(counts: DataFrame, part: str) -> DataFrame:
+    """From ``[part, term, cnt]``, how unevenly each term is spread over the parts: ``[term, cnt, parts, deviation]``.
+
+    ``deviation`` is the deviation of proportions of Gries (2008): 0 for a term spread like the text itself, and
+    near 1 for one confined to a small part. It tells general vocabulary from what one source repeats.
+    """
+    counts = checkpoint(counts, tokens=F.sum("cnt"))
+    totals = _with_total(_with_total(counts.frame, counts.frame, part, "size"), counts.frame, "term", "overall")
+    excess = F.col("cnt") / F.col("overall") - F.col("size") / F.lit(counts.totals["tokens"])
+    return totals.groupBy("term").agg(
+        F.sum("cnt").alias("cnt"), F.count("*").alias("parts"), sum_if(excess > 0, excess).alias("deviation")
+    )
+
+
 def zipf_fit(counts: DataFrame, group: str) -> DataFrame:
     """From ``[group, word, cnt]``, the least-squares line of log10 count on log10 rank.
 

@@ -52,6 +52,11 @@ def lookup(
     return _join(left, right, [*keys, SALT], how, "merge", match_nulls).drop(SALT)
 
 
+def even_lookup(rows: DataFrame, table: Sized, on: str, how: str = "inner") -> DataFrame:
+    """`lookup` for rows that are known to have no hot key, which saves the search for one."""
+    return _join(rows, table.frame, [on], how, "broadcast" if table.fits_broadcast else "merge", match_nulls=False)
+
+
 class RepeatedLookup(AbstractContextManager):
     """An inner `lookup` for loops, in which the same stored rows meet a new table in every pass.
 

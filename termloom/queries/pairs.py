@@ -145,6 +145,25 @@ def pair_pmi(spark: SparkSession, table_dir: str) -> DataFrame:
 PAIR_PMI_SQL = f"SELECT w1, w2, cnt, pmi FROM {sql.CELLS} WHERE cnt >= 5"
 
 
+def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Find the adjacent terms that go together significantly more often than chance would have them."""
+    return association.collocations(read_prose(spark, table_dir, "corpus_lines"))
+
+
+COLLOCATIONS_SQL = f"""
+WITH margins AS (
+    SELECT *, sum(cnt) OVER (PARTITION BY w1) AS r, sum(cnt) OVER (PARTITION BY w2) AS c, sum(cnt) OVER () AS t
+    FROM (SELECT w1, w2, count(*) AS cnt FROM {sql.PAIRS} WHERE distance = 1 GROUP BY ALL)
+)
+SELECT w1, w2, cnt, r * c / t AS expected,
+       2 * (cnt * ln(cnt * t / (r * c))
+            + (r - cnt) * ln(greatest(r - cnt, 1) * t / (r * (t - c)))
+            + (c - cnt) * ln(greatest(c - cnt, 1) * t / ((t - r) * c))
+            + (t - r - c + cnt) * ln(greatest(t - r - c + cnt, 1) * t / ((t - r) * (t - c)))) AS score
+FROM margins WHERE cnt >= 5 AND cnt > expected AND score >= 10.83
+"""
+
+
 def frequent_phrases(spark: SparkSession, table_dir: str) -> DataFrame:
     """Find the phrases of two to four terms that occur at least five times."""
     return cooccurrence.frequent_phrases(read_prose(spark, table_dir, "corpus_lines"))

@@ -116,6 +116,24 @@ FROM scored QUALIFY rank <= 25
 """
 
 
+def term_dispersion(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Measure how unevenly each term is spread over the files, to tell common words from one file's habits."""
+    per_file = counts.term_count(read_prose(spark, table_dir, "corpus_lines"), ["file_id"])
+    return vocabulary.dispersion(per_file, "file_id").withColumnRenamed("parts", "n_files")
+
+
+TERM_DISPERSION_SQL = f"""
+WITH shares AS (
+    SELECT term, n, n / sum(n) OVER (PARTITION BY term) AS of_term,
+           sum(n) OVER (PARTITION BY file_id) / sum(n) OVER () AS of_text
+    FROM (SELECT file_id, term, count(*) AS n FROM {sql.TERMS} GROUP BY ALL)
+)
+SELECT term, sum(n)::BIGINT AS cnt, count(*) AS n_files,
+       (sum(abs(of_term - of_text)) + 1 - sum(of_text)) / 2 AS deviation
+FROM shares GROUP BY term
+"""
+
+
 def zipf_fit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit Zipf's law to the word counts of each language in ``documents``."""
     return vocabulary.zipf_fit(counts.word_count(read_prose(spark, table_dir, "documents"), ["lang"], "text"), "lang")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from termloom.functions.arrays import histogram
-from termloom.functions.tokens import terms
 from termloom.operators.catalogue import with_feed
+from termloom.operators.tokenize import terms_in_context
 from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized
 from termloom.sources.batch_table import BatchTable
@@ -40,7 +39,7 @@ class WatchTermWindows(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         mentions = with_feed(_mentions(stream, self.watched, "file_id"), self.catalogue)
         counts = mentions.groupBy(self.window, "feed", "term").agg(
-            F.sum("cnt").alias("cnt"), F.count("*").alias("n_lines")
+            F.count("*").alias("cnt"), F.count_if("is_first").alias("n_lines")
         )
         return store_updates(counts.withColumn("window_start", F.col("window.start")), self.table)
 
@@ -73,7 +72,7 @@ class WatchTermBursts(StreamJob):
         # one row per slot before its rows are put in order.
         slot = F.floor(F.unix_micros("written_at") / self.gap_micros)
         spans = mentions.groupBy("term", slot).agg(
-            F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"), F.sum("cnt").alias("cnt")
+            F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"), F.count("*").alias("cnt")
         )
         return self._join_spans(spans)
 
@@ -89,6 +88,7 @@ class WatchTermBursts(StreamJob):
 
 
 def _mentions(lines: DataFrame, watched: Sized, *keep: str) -> DataFrame:
-    """One row per dated line and watched term on it: ``[*keep, written_at, term, cnt]``."""
-    dated = lines.where(F.col("written_at").isNotNull())
-    return lookup(dated.select(*keep, "written_at", F.inline(histogram(terms("line"), "term", "cnt"))), watched, "term")
+    """One row per dated occurrence of a watched term: ``[*keep, written_at, term, is_first]``, first on its line."""
+    tokens = terms_in_context(lines.where(F.col("written_at").isNotNull()), [*keep, "written_at"])
+    is_first = F.array_position("terms", F.col("term")) == F.col("pos") + 1
+    return lookup(tokens.select(*keep, "written_at", "term", is_first.alias("is_first")), watched, "term")
