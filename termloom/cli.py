@@ -93,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="where the job keeps its progress and results")
     sub.add_argument("--tables", help="the folder with the watch list, file catalogue or saved searches")
     sub.add_argument("--every", help="keep running at this interval, say '1 minute'; default: catch up and stop")
-    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    sub.add_argument("--partitions", type=int, help="the number of state partitions, fixed at the first start")
     sub.add_argument("--export", help="afterwards, write the results to this new folder")
 
     sub = command("merge_pairs", _merge_pairs)
@@ -138,7 +139,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if "watch_terms" in sides:
         sides["watch_terms"] = watch_list(sides["watch_terms"])
     job = job_class(spark, args.folder, *sides.values())
-    job.start(stream_table(spark, args.landing, table, args.files_per_batch), args.every).awaitTermination()
+    stream = stream_table(spark, args.landing, table, args.files_per_batch)
+    job.start(stream, args.every, args.partitions).awaitTermination()
     _export(job, args.export)
 
 

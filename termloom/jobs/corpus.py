@@ -1,0 +1,58 @@
+"""The input of a text job."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from termloom.operators import cooccurrence
+from termloom.plans.sized import Sized, checkpoint, store
+from termloom.plans.spread import spread_small_input
+from termloom.sources import files
+from termloom.sources.text import read_lines
+
+# Below this average size, opening a file costs more than reading it.
+TINY_FILE_BYTES = 256 << 10
+
+
+class Corpus:
+    """The text at `path`, for a single job. Nothing is read before it is asked for."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        files.require_input(spark, path)
+        self.spark = spark
+        self.path = path
+
+    @property
+    def lines(self) -> DataFrame:
+        return spread_small_input(read_lines(self.spark, self.path).select("line"), self.path)
+
+    @property
+    def pair_counts(self) -> DataFrame:
+        return cooccurrence.pair_counts(self.lines)
+
+    @property
+    def relative_frequency(self) -> DataFrame:
+        return cooccurrence.relative_frequency(self.lines)
+
+
+class SharedCorpus(Corpus):
+    """A corpus for several jobs, which stores what is costly to work out again."""
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        n_files, n_bytes = files.count_and_size(self.spark, self.path)
+        return checkpoint(super().lines).frame if n_bytes < n_files * TINY_FILE_BYTES else super().lines
+
+    @cached_property
+    def pair_counts(self) -> DataFrame:
+        return store(cooccurrence.pair_counts(self.lines, margins=self._margins)).frame
+
+    @cached_property
+    def relative_frequency(self) -> DataFrame:
+        return cooccurrence.with_relative_frequency(self.pair_counts, self._margins)
+
+    @cached_property
+    def _margins(self) -> Sized:
+        return cooccurrence.margin_table(self.lines)

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.jobs.corpus import SharedCorpus
 from termloom.jobs.text_jobs import LINE_JOBS
 from termloom.sources import files
 
@@ -31,15 +32,15 @@ class JobReport:
 def run_jobs(spark: SparkSession, jobs: Sequence[str], source: str, target: str) -> list[JobReport]:
     """Run the named `LINE_JOBS` in order, each into ``<target>/<job>``, and report on each.
 
-    Unknown names and a missing input are refused before anything is written. A job that fails does not
-    stop the others. Calling this again redoes only the jobs without a complete output; what a stopped
-    job left behind is kept for inspection as ``<target>/_incomplete-<job>-<id>``.
+    Unknown names and a missing input are refused before anything is written. Jobs that need the same pair
+    counts share them, and a job that fails does not stop the others. Calling this again redoes only the jobs
+    without a complete output; what a stopped job left behind is kept as ``<target>/_incomplete-<job>-<id>``.
     """
     unknown = [job for job in jobs if job not in LINE_JOBS]
     if unknown:
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(LINE_JOBS)}")
-    files.require_input(spark, source)
-    return [_run_job(spark, job, source, target) for job in dict.fromkeys(jobs)]
+    corpus = SharedCorpus(spark, source)
+    return [_run_job(spark, job, corpus, target) for job in dict.fromkeys(jobs)]
 
 
 def require_finished(reports: Sequence[JobReport]) -> None:
@@ -64,14 +65,14 @@ def output_totals(spark: SparkSession, reports: Sequence[JobReport]) -> DataFram
     return reduce(DataFrame.unionByName, totals)
 
 
-def _run_job(spark: SparkSession, job: str, source: str, target: str) -> JobReport:
+def _run_job(spark: SparkSession, job: str, corpus: SharedCorpus, target: str) -> JobReport:
     output = f"{target}/{job}"
     if files.is_complete(spark, output):
         return JobReport(job, output, KEPT)
     try:
         if files.exists(spark, output):
             files.rename(spark, output, f"{target}/_incomplete-{job}-{uuid.uuid4().hex[:8]}")
-        LINE_JOBS[job](spark, source, output)
+        LINE_JOBS[job](spark, corpus, output)
     except Exception as error:
         log.exception("%s failed", job)
         return JobReport(job, output, FAILED, str(error))

@@ -6,11 +6,11 @@ folder exists, and it adds the ``_SUCCESS`` marker only when everything is writt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from termloom.jobs.corpus import Corpus
 from termloom.operators import cooccurrence, counts
 from termloom.operators.tfidf import tfidf
-from termloom.plans.spread import spread_small_input
 from termloom.sources import files
 from termloom.sources.document_lines import parse_documents
 from termloom.sources.keyed_text import (
@@ -23,47 +23,49 @@ from termloom.sources.keyed_text import (
     write_sharded,
     write_sorted,
 )
-from termloom.sources.text import read_lines
 
+# A path, or a corpus that several jobs share.
+Source = str | Corpus
 
-def word_count_job(spark: SparkSession, source: str, target: str) -> None:
+
+def word_count_job(spark: SparkSession, source: Source, target: str) -> None:
     """Count the case-sensitive words. Writes ``word TAB count``, sorted."""
-    write_sorted(counts.word_count(_open(spark, source, target)), target, WORD_COUNTS)
+    write_sorted(counts.word_count(_open(spark, source, target).lines), target, WORD_COUNTS)
 
 
-def letter_count_job(spark: SparkSession, source: str, target: str) -> None:
+def letter_count_job(spark: SparkSession, source: Source, target: str) -> None:
     """Count the words by initial letter. Writes ``letter TAB count``, sorted."""
-    write_sorted(counts.letter_count(_open(spark, source, target)), target, LETTER_COUNTS)
+    write_sorted(counts.letter_count(_open(spark, source, target).lines), target, LETTER_COUNTS)
 
 
-def cooccurrence_pairs_job(spark: SparkSession, source: str, target: str) -> None:
+def cooccurrence_pairs_job(spark: SparkSession, source: Source, target: str) -> None:
     """Count how often a term comes anywhere after another on a line. Writes ``w1 w2 TAB count``, sorted."""
-    write_sorted(cooccurrence.pair_counts(_open(spark, source, target)), target, PAIR_COUNTS)
+    write_sorted(_open(spark, source, target).pair_counts, target, PAIR_COUNTS)
 
 
-def cooccurrence_stripes_job(spark: SparkSession, source: str, target: str) -> None:
-    """Add up each term's stripes of followers, which suits repetitive lines. Writes what the pairs job writes."""
-    write_sorted(cooccurrence.pair_counts_by_stripes(_open(spark, source, target)), target, PAIR_COUNTS)
+def cooccurrence_stripes_job(spark: SparkSession, source: Source, target: str) -> None:
+    """Build each occurrence's stripe of follower counts and add them up per term. Writes what the pairs job does."""
+    write_sorted(cooccurrence.pair_counts_by_stripes(_open(spark, source, target).lines), target, PAIR_COUNTS)
 
 
-def relative_frequency_job(spark: SparkSession, source: str, target: str) -> None:
+def relative_frequency_job(spark: SparkSession, source: Source, target: str) -> None:
     """Give each pair's share of the pairs that start with its first term. Writes ``w1 w2 TAB share``, sorted."""
-    write_sorted(cooccurrence.relative_frequency(_open(spark, source, target)), target, PAIR_SHARES)
+    write_sorted(_open(spark, source, target).relative_frequency, target, PAIR_SHARES)
 
 
-def relative_frequency_sharded_job(spark: SparkSession, source: str, target: str, shards: int = 2) -> None:
+def relative_frequency_sharded_job(spark: SparkSession, source: Source, target: str, shards: int = 2) -> None:
     """Write the relative frequencies as a set number of sorted files, each first term wholly in one."""
     require_shards(shards)
-    write_sharded(cooccurrence.relative_frequency(_open(spark, source, target)), target, PAIR_SHARES, shards)
+    write_sharded(_open(spark, source, target).relative_frequency, target, PAIR_SHARES, shards)
 
 
-def tfidf_index_job(spark: SparkSession, source: str, target: str, shards: int, strict: bool = True) -> None:
+def tfidf_index_job(spark: SparkSession, source: Source, target: str, shards: int, strict: bool = True) -> None:
     """Index ``id text`` lines. Writes ``term TAB id,weight`` as sorted files, each term wholly in one.
 
     A line with a bad id fails the job, or is skipped if `strict` is off. Blank lines are always skipped.
     """
     require_shards(shards)
-    write_sharded(tfidf(parse_documents(_open(spark, source, target), strict)), target, POSTINGS, shards)
+    write_sharded(tfidf(parse_documents(_open(spark, source, target).lines, strict)), target, POSTINGS, shards)
 
 
 # The jobs that take plain lines and need no further arguments, by name.
@@ -80,6 +82,6 @@ LINE_JOBS = {
 }
 
 
-def _open(spark: SparkSession, source: str, target: str) -> DataFrame:
+def _open(spark: SparkSession, source: Source, target: str) -> Corpus:
     files.require_new(spark, target)
-    return spread_small_input(read_lines(spark, source).select("line"), source)
+    return source if isinstance(source, Corpus) else Corpus(spark, source)

@@ -1,5 +1,5 @@
 """Models learned from term statistics.
 
-Whatever has a row per term or per document stays in a Spark table, so vocabularies are never capped
-or hashed. Only summaries with a size fixed by the number of topics or components are collected.
+Whatever has a row per term or per document stays in a Spark table, so vocabularies are never capped.
+Only summaries with a size fixed by the number of topics or components are collected.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.numbers import stable_id
 from termloom.functions.tokens import terms
 from termloom.functions.vectors import dot, each
 from termloom.models.matrix import SparseMatrix, truncated_svd
@@ -48,10 +49,8 @@ def term_embeddings(lines: DataFrame, dimensions: int = 32, min_count: int = 5)
     The vectors are the rows of `_context_pmi` reduced to their strongest directions (Levy and Goldberg 2014).
     They have length one, so that a dot product is a cosine; only a term without any positive PMI has all zeros.
     """
-    counts = term_count(lines).where(F.col("cnt") >= min_count)
-    recurring = checkpoint(
-        counts.withColumn("term_id", F.monotonically_increasing_id()), contexts=F.sum(F.col("cnt") ** CONTEXT_SMOOTHING)
-    )
+    counts = term_count(lines).where(F.col("cnt") >= min_count).withColumn("term_id", stable_id("term"))
+    recurring = checkpoint(counts, contexts=F.sum(F.col("cnt") ** CONTEXT_SMOOTHING))
     with SparseMatrix(_context_pmi(lines, recurring), recurring.rows) as matrix:
         values, vectors = truncated_svd(matrix, dimensions, spare=8, tolerance=0.15)
 

@@ -24,8 +24,10 @@ MODEST_PAIRS_PER_CORE = 10_000_000
 MODEST_BYTES_PER_CORE = 1 << 20
 TYPICAL_TERM_BYTES = 7
 
+# The shuffle of a large input aims at this many pairs per task, within a limit on the number of tasks.
 PAIRS_PER_TASK = 2_000_000
-MAX_TASKS_PER_SHUFFLE_PARTITION = 32
+MAX_TASKS_PER_CORE = 16
+# The number of first terms whose cells a task can be trusted to hold.
 MAX_COMMON_TERMS = 256
 
 
@@ -44,7 +46,7 @@ def pair_counts(lines: DataFrame, by: Sequence[str] = (), margins: Sized | None
 
     margins = margins or margin_table(lines)
     n_pairs = margins.totals["pairs"]
-    tasks = max(cores(spark), min(n_pairs // PAIRS_PER_TASK, MAX_TASKS_PER_SHUFFLE_PARTITION * shuffle_width(spark)))
+    tasks = max(shuffle_width(spark), min(n_pairs // PAIRS_PER_TASK, MAX_TASKS_PER_CORE * cores(spark)))
     loads = margins.frame.select(F.col("term").alias("w1"), "starts")
     salting = Salting.for_loads(loads, ["w1"], F.col("starts"), tasks)
     is_common = salting.among_hottest(MAX_COMMON_TERMS)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from termloom.plans.spread import shuffle_width, shuffle_width_of
 from termloom.sources.batch_table import BatchTable, Merge
 
 
@@ -31,14 +32,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The results as of the last finished batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process new input `every` so often, say ``"1 minute"``, or by default only what has arrived so far."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process new input `every` so often, say ``"1 minute"``, or by default only what has arrived so far.
+
+        :param partitions: the width of the job's shuffles, by default the session's. Each partition has a
+            state store that every batch must save, and their number is fixed at the job's first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        with shuffle_width_of(self.spark, partitions or shuffle_width(self.spark)):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
 
 def store_summaries(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termloom.operators.watch import watch_list
+from termloom.plans.spread import shuffle_width
 from termloom.sources.batch_table import BatchTable
 from termloom.sources.tables import SCHEMAS, stream_table
 from termloom.streaming.counts import DailyTermCounts, PairFrequencies, WordCounts
@@ -64,6 +65,21 @@ def test_a_batch_stored_just_before_a_crash_counts_once(feed, monkeypatch, job_c
     assert_rows(feed(job_class, delivery).read(), expected)
 
 
+def test_a_running_job_has_its_own_number_of_state_partitions(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job, width = WordCounts(spark, str(tmp_path / "job")), shuffle_width(spark)
+    query = job.start(stream_table(spark, str(tmp_path / "landing"), "corpus_lines"), "1 second", partitions=2)
+    try:
+        assert shuffle_width(spark) == width and job.read().isEmpty()
+        pq.write_table(to_arrow([(1, 0, "a a", None, at())], SCHEMAS["corpus_lines"]), tmp_path / "first")
+        (tmp_path / "first").rename(tmp_path / "landing" / "first")
+        query.processAllAvailable()
+        assert_rows(job.read(), [("a", 2)])
+        assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 2
+    finally:
+        query.stop()
+
+
 def test_early_cells_are_divided_by_the_latest_totals(feed):
     rows = odd_lines()
     feed(PairFrequencies, rows[:150])
