@@ -19,20 +19,16 @@ def before(tokens: Column | str, pos: Column, limit: int) -> Column:
     return F.slice(tokens, pos - length + 1, length)
 
 
-def histogram(tokens: Column | str, key: str, count: str) -> Column:
-    """The distinct tokens in ascending order, each as a struct of `key` and its `count`."""
+def histogram(column: str, key: str, count: str) -> Column:
+    """The distinct tokens of an array column in ascending order, each as a struct of `key` and its `count`.
 
-    def runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i + 1))
-        )
-        return bind(ends, lambda ends: F.transform(ends, lambda end, i: run(ordered, F.get(ends, i - 1), end)))
-
-    def run(ordered: Column, start: Column, end: Column) -> Column:
-        length = end - F.coalesce(start, F.lit(0))
-        return F.struct(F.get(ordered, end - 1).alias(key), length.cast("long").alias(count))
-
-    return bind(F.sort_array(tokens), runs)
+    The array is sorted, and a token's count is the distance between the stops of its run and the run before.
+    The one-element arrays serve the purpose of `bind`.
+    """
+    stops = "array_compact(transform(ordered, (token, i) -> if(token = get(ordered, i + 1), NULL, i)))"
+    run = f"named_struct('{key}', ordered[stop], '{count}', bigint(stop - coalesce(get(stops, i - 1), -1)))"
+    runs = f"transform(array({stops}), stops -> transform(stops, (stop, i) -> {run}))[0]"
+    return F.expr(f"transform(array(sort_array(`{column}`)), ordered -> {runs})[0]")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

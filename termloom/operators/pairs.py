@@ -62,9 +62,9 @@ def line_stripes(lines: DataFrame) -> DataFrame:
     def multiplied(follower: Column, count: Column) -> Column:
         return F.struct(follower.alias("w2"), (count * F.col("times")).alias("cnt"))
 
-    within_span = histogram(after("span", F.col("offset")), "w2", "cnt")
-    stripe = F.coalesce(F.zip_with("beyond", "beyond_counts", multiplied), within_span)
-    return _leaders(lines, ()).select("w1", stripe.alias("stripe"))
+    leaders = _leaders(lines, ()).withColumn("tail", after("span", F.col("offset")))
+    stripe = F.coalesce(F.zip_with("beyond", "beyond_counts", multiplied), histogram("tail", "w2", "cnt"))
+    return leaders.select("w1", stripe.alias("stripe"))
 
 
 def in_byte_order(pairs: DataFrame) -> DataFrame:
@@ -104,21 +104,13 @@ def _leaders(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     ordinary line or one block of a long one), or for all ``times`` occurrences of a term in a block, which
     pair with the distinct terms ``beyond`` the block. The last three columns are null in the first case.
     """
-    block = F.slice("span", 1, BLOCK_TERMS)
-    counted = _long_line_blocks(lines, keep, terms).select(
-        *keep,
-        block.alias("block"),
-        histogram(block, "term", "cnt").alias("here"),
-        histogram(after("span", F.lit(BLOCK_TERMS - 1)), "term", "cnt").alias("there"),
+    blocks = _long_line_blocks(lines, keep, terms).withColumns(
+        {"block": F.slice("span", 1, BLOCK_TERMS), "rest": after("span", F.lit(BLOCK_TERMS - 1))}
     )
-
-    def kind(*values: Column | str) -> Column:
-        names = ("span", "span_counts", "beyond", "beyond_counts")
-        return F.named_struct(*(part for name, value in zip(names, values) for part in (F.lit(name), value)))
-
-    within_block = kind("block", F.lit(None), F.lit(None), F.lit(None))
-    beyond_block = kind("here.term", "here.cnt", "there.term", "there.cnt")
-    of_long_lines = counted.select(*keep, F.inline(F.array(within_block, beyond_block)))
+    counted = blocks.withColumns({"here": histogram("block", "term", "cnt"), "there": histogram("rest", "term", "cnt")})
+    within_block = "struct(block AS span, NULL AS span_counts, NULL AS beyond, NULL AS beyond_counts)"
+    to_rest = "struct(here.term AS span, here.cnt AS span_counts, there.term AS beyond, there.cnt AS beyond_counts)"
+    of_long_lines = counted.select(*keep, F.expr(f"inline(array({within_block}, {to_rest}))"))
     spans = _ordinary_lines(lines, keep, terms).unionByName(of_long_lines, allowMissingColumns=True)
     leaders = spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())
     return leaders.withColumn("times", F.get("span_counts", "offset")).drop("span_counts")

@@ -69,7 +69,7 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     ahead = after("terms", F.col("pos") - 1, phrases.totals["longest"] or 0)
     tokens = terms_in_context(docs, ["doc_id"], index_terms, "text")
     places = tokens.select("doc_id", "pos", "term", ahead.alias("ahead"))
-    found = lookup(places, phrases, "term").where(F.slice("ahead", 1, F.size("phrase")) == F.col("phrase"))
+    found = lookup(places, phrases, "term").where(F.slice("ahead", 1, F.size("phrase")).eqNullSafe(F.col("phrase")))
     return found.groupBy("search_id", "doc_id").agg(F.count("*").alias("hits"), F.min("pos").alias("first_pos"))
 
 

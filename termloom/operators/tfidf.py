@@ -25,7 +25,8 @@ def term_frequency(docs: DataFrame, key: str = "doc_id", unique_ids: bool = Fals
     :param unique_ids: a promise that no two records share an id, which saves the shuffle.
     """
     if unique_ids:
-        return docs.select(key, F.inline(histogram(index_terms("text"), "term", "tf"))).select("term", key, "tf")
+        tokenized = docs.select(key, index_terms("text").alias("terms"))
+        return tokenized.select(key, F.inline(histogram("terms", "term", "tf"))).select("term", key, "tf")
     tokens = docs.select(key, F.explode(index_terms("text")).alias("term"))
     return tokens.groupBy("term", key).agg(F.count("*").alias("tf"))
 
@@ -36,12 +37,12 @@ def document_frequency(docs: DataFrame) -> DataFrame:
 
 
 def idf_table(docs: DataFrame, tokenize: Tokenizer = index_terms, column: str = "text") -> Sized:
-    """``[term, term_id, df, idf]``, with N as the total ``records``, from a single pass over the texts.
+    """``[term, term_id, df, idf]``, from a single pass over the texts.
 
-    Term ids are unique, but neither dense nor ordered.
+    The totals are ``records``, which is N, and ``df_sum``. Term ids are unique, but neither dense nor ordered.
     """
     counts = _count_records(docs, tokenize, column).withColumn("term_id", F.monotonically_increasing_id())
-    counted = checkpoint(counts, records=F.coalesce(F.sum("opened"), F.lit(0)))
+    counted = checkpoint(counts, records=F.zeroifnull(F.sum("opened")), df_sum=F.zeroifnull(F.sum("df")))
     return counted.where(F.col("term").isNotNull()).select("term", "term_id", "df", idf(counted.totals["records"]))
 
 

@@ -33,6 +33,7 @@ def sums_before(frame: DataFrame, groups: Sequence[str], order: Sequence[Column
     # Range limits come from a sample, so they are fixed by storing the rows before reading them twice.
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id())).frame
 
+    # A group has one row per range here, so this window stays small even where there is a single group.
     pieces = ranged.groupBy("_range", *groups).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_ranges = _earlier_rows(groups, ["_range"])
     carried = pieces.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """Readers take paths as glob patterns. One that exists as it stands has its special characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) if exists(spark, path) else path
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Raise unless the path, which may be a glob pattern, names something."""
     if not _matches(spark, path):
@@ -68,6 +75,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
-    filesystem, location = locate(spark, pattern)
+def _matches(spark: SparkSession, path: str) -> list[JavaObject]:
+    filesystem, location = locate(spark, as_pattern(spark, path))
     return list(filesystem.globStatus(location) or [])

@@ -14,7 +14,7 @@ _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 file, or all files of a folder: ``[file_name, line]``.
+    """Read a UTF-8 file, or all files of a folder or glob pattern: ``[file_name, line]``.
 
     Lines end at CRLF, CR or LF. A byte order mark that opens a file is dropped, and damaged bytes
     become U+FFFD. Files named ``_*`` or ``.*`` are bookkeeping and are left out. Large files are
@@ -22,7 +22,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files.require_input(spark, path)
     escaped_name = F.col("_metadata.file_name")
-    visible = spark.read.text(path).where(~escaped_name.startswith("_") & ~escaped_name.startswith("."))
+    is_hidden = escaped_name.startswith("_") | escaped_name.startswith(".")
+    visible = spark.read.text(files.as_pattern(spark, path)).where(~is_hidden)
     return visible.select(
         F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.make_valid_utf8("value").alias("line"),

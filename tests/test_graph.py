@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 
 from termloom.graph.centrality import term_centrality
 from termloom.graph.communities import term_communities
-from termloom.graph.links import connected_components, shortest_paths
+from termloom.graph.links import connected_components, line_frequencies, shortest_paths, strong_links
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES, odd_lines, themed_text
@@ -41,6 +42,18 @@ def test_centrality_of_tiny_graphs_without_broadcasts(lines_of, as_if_huge, line
     assert_rows(term_centrality(lines_of(lines)), solved_centrality(lines), tolerance=1e-3)
 
 
+@pytest.mark.parametrize("screening_terms", [1, 150, 10**6])
+def test_screening_couples_loses_no_link(lines_of, monkeypatch, screening_terms):
+    monkeypatch.setattr("termloom.graph.links.MAX_SCREENING_TERMS", screening_terms)
+    texts = [row[2] for row in odd_lines()] + ["rare common"] * 3 + ["common"] * 24
+    held = [set(brute_force.terms(text)) for text in texts]
+    df = Counter(term for terms in held for term in terms)
+    shared = Counter(couple for terms in held for couple in permutations(terms, 2))
+    expected = [(a, b) for (a, b), n in shared.items() if n >= 3 and 10 * n >= df[a] + df[b]]
+    assert ("rare", "common") in expected
+    assert_rows(strong_links(lines_of(texts), line_frequencies(lines_of(texts))), expected)
+
+
 def test_components_of_a_long_chain_and_a_star(links_of):
     chain = [f"c{n:03d}" for n in range(300)]
     random.Random(1).shuffle(chain)

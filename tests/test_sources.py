@@ -38,6 +38,13 @@ def test_a_single_compressed_file_is_read(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path / "a.txt.gz")), [("a.txt.gz", "x"), ("a.txt.gz", "y")])
 
 
+def test_a_path_is_a_pattern_only_if_no_file_has_that_name(spark, tmp_path):
+    for name in ("a[1]", "a1", "a2"):
+        (tmp_path / name).write_text("x")
+    assert_rows(read_lines(spark, str(tmp_path / "a[1]")), [("a[1]", "x")])
+    assert_rows(read_lines(spark, str(tmp_path / "a[12]")), [("a1", "x"), ("a2", "x")])
+
+
 def test_a_missing_path_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_lines(spark, str(tmp_path / "missing"))

@@ -74,7 +74,8 @@ def test_products_pass_64_bits(spark):
 
 
 def test_histograms_count_and_sort(lines_of):
-    for line, counted in rows_of(lines_of(ODD_LINES).select("line", histogram(tokens.terms("line"), "term", "cnt"))):
+    lines = lines_of(ODD_LINES).withColumn("terms", tokens.terms("line"))
+    for line, counted in rows_of(lines.select("line", histogram("terms", "term", "cnt"))):
         assert list(counted) == sorted(Counter(brute_force.terms(line)).items())
 
 
