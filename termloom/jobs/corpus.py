@@ -8,51 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import cooccurrence
 from termloom.plans.sized import Sized, checkpoint, store
-from termloom.plans.spread import spread_small_input
+from termloom.plans.spread import cores, spread_small_input
 from termloom.sources import files
 from termloom.sources.text import read_lines
 
 # Below this average size, opening a file costs more than reading it.
 TINY_FILE_BYTES = 256 << 10
+# Sorting reads its input twice, once for a sample. From this size on, storing the counts beats counting again.
+LARGE_BYTES_PER_CORE = 8 << 20
 
 
 class Corpus:
-    """The text at `path`, for a single job. Nothing is read before it is asked for."""
+    """The text at `path` and its pair statistics. Nothing is read before it is asked for.
 
-    def __init__(self, spark: SparkSession, path: str):
+    :param shared: whether several jobs will use it, so that costly results are worth storing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shared: bool = False):
         files.require_input(spark, path)
         self.spark = spark
         self.path = path
+        self.shared = shared
+        self.n_files, self.n_bytes = files.count_and_size(spark, path)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        return spread_small_input(read_lines(self.spark, self.path).select("line"), self.path)
-
-    @property
-    def pair_counts(self) -> DataFrame:
-        return cooccurrence.pair_counts(self.lines)
-
-    @property
-    def relative_frequency(self) -> DataFrame:
-        return cooccurrence.relative_frequency(self.lines)
-
-
-class SharedCorpus(Corpus):
-    """A corpus for several jobs, which stores what is costly to work out again."""
+        lines = spread_small_input(read_lines(self.spark, self.path).select("line"), self.n_files, self.n_bytes)
+        return checkpoint(lines).frame if self.shared and self.n_bytes < self.n_files * TINY_FILE_BYTES else lines
 
     @cached_property
-    def lines(self) -> DataFrame:
-        n_files, n_bytes = files.count_and_size(self.spark, self.path)
-        return checkpoint(super().lines).frame if n_bytes < n_files * TINY_FILE_BYTES else super().lines
+    def margins(self) -> Sized:
+        return cooccurrence.margin_table(self.lines)
 
     @cached_property
     def pair_counts(self) -> DataFrame:
-        return store(cooccurrence.pair_counts(self.lines, margins=self._margins)).frame
+        if self.shared or self.n_bytes >= LARGE_BYTES_PER_CORE * cores(self.spark):
+            return store(cooccurrence.pair_counts(self.lines, margins=self.margins)).frame
+        return cooccurrence.pair_counts(self.lines)
 
     @cached_property
     def relative_frequency(self) -> DataFrame:
-        return cooccurrence.with_relative_frequency(self.pair_counts, self._margins)
-
-    @cached_property
-    def _margins(self) -> Sized:
-        return cooccurrence.margin_table(self.lines)
+        return cooccurrence.with_relative_frequency(self.pair_counts, self.margins)

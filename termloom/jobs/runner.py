@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.jobs.corpus import SharedCorpus
+from termloom.jobs.corpus import Corpus
 from termloom.jobs.text_jobs import LINE_JOBS
 from termloom.sources import files
 
@@ -39,7 +39,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[str], source: str, target: str)
     unknown = [job for job in jobs if job not in LINE_JOBS]
     if unknown:
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(LINE_JOBS)}")
-    corpus = SharedCorpus(spark, source)
+    corpus = Corpus(spark, source, shared=True)
     return [_run_job(spark, job, corpus, target) for job in dict.fromkeys(jobs)]
 
 
@@ -65,7 +65,7 @@ def output_totals(spark: SparkSession, reports: Sequence[JobReport]) -> DataFram
     return reduce(DataFrame.unionByName, totals)
 
 
-def _run_job(spark: SparkSession, job: str, corpus: SharedCorpus, target: str) -> JobReport:
+def _run_job(spark: SparkSession, job: str, corpus: Corpus, target: str) -> JobReport:
     output = f"{target}/{job}"
     if files.is_complete(spark, output):
         return JobReport(job, output, KEPT)

@@ -90,7 +90,7 @@ def _cosines(state: Sized) -> Column:
 
 def _contributions(state: Sized) -> Column:
     """How much longer each cluster's sum is with the document than without it."""
-    squares = F.lit(list(state.totals["squares"]))
+    squares = F.lit(state.totals["squares"])
 
     def contribution(dot: Column, cluster: Column) -> Column:
         square = F.get(squares, cluster)

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.sources import files
-
 # Input per core below which one more shuffle costs less than idle cores do.
 SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 # Spark does not cut files into pieces smaller than this.
@@ -44,13 +42,12 @@ def guessed_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
-    """Give each core one partition of the rows read from `path`, if there are few of them.
+def spread_small_input(frame: DataFrame, n_files: int, n_bytes: int) -> DataFrame:
+    """Give each core one partition of a frame read from so many files and bytes, if that is little.
 
     Tokenizing multiplies the data, so even one small file deserves the whole cluster, while many tiny
     files do not deserve a task each. A large input is returned as it is.
     """
-    n_files, n_bytes = files.count_and_size(frame.sparkSession, path)
     n_cores = cores(frame.sparkSession)
     if n_bytes >= n_cores * SMALL_INPUT_BYTES_PER_CORE:
         return frame

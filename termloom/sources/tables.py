@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.plans.spread import spread_small_input
+from termloom.sources import files
 
 SCHEMAS = {
     "corpus_lines": "file_id bigint, byte_offset bigint, line string, written_at timestamp, landed_at timestamp",
@@ -32,7 +33,7 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 
 def read_prose(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read a table whose text is about to be tokenized, using every core even if the table is small."""
-    return spread_small_input(read_table(spark, table_dir, name), _path(table_dir, name))
+    return spread_small_input(read_table(spark, table_dir, name), *files.count_and_size(spark, _path(table_dir, name)))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # The low 33 bits of ``monotonically_increasing_id`` are a row's place in its partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
+# Hadoop looks for a checksum file beside each local file, and trips over a colon in the name while doing so.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, or all files of a folder or glob pattern: ``[file_name, line]``.
@@ -23,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files.require_input(spark, path)
     escaped_name = F.col("_metadata.file_name")
     is_hidden = escaped_name.startswith("_") | escaped_name.startswith(".")
-    visible = spark.read.text(files.as_pattern(spark, path)).where(~is_hidden)
+    visible = spark.read.options(**_PLAIN_LOCAL_FILES).text(files.as_pattern(spark, path)).where(~is_hidden)
     return visible.select(
         F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.make_valid_utf8("value").alias("line"),

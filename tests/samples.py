@@ -43,6 +43,7 @@ UPLOADS = {
     "only-a-mark": b"\xef\xbb\xbf",
     "mark-and-break": b"\xef\xbb\xbf\n",
     "empty": b"",
+    "at 12:30": b"noon",
     "breaks": b"\n\r\r\n",
     "a+b 100%25 [1] #x=y": b"surrogate \xed\xa0\x80 cut \xf0\x9f\x98\nnul \x00 \xc2\x85 \xe2\x80\xa8",
     "_hidden": b"no",
