@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from termloom.incremental.batches import finished_weeks
 from termloom.incremental.editable_index import EditableIndex
 from termloom.incremental.pair_table import PairTable
 from termloom.jobs import runner, text_jobs
@@ -145,17 +146,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the weeks of lines that are not in a stored co-occurrence table yet."""
+    """Merge the finished weeks of lines that are not in a stored co-occurrence table yet."""
     table = PairTable(spark, args.folder)
-    _print_batches(table.merge_weeks(read_table(spark, args.tables, "corpus_lines")))
+    _print_batches(table.merge_weeks(finished_weeks(read_table(spark, args.tables, "corpus_lines"))))
     _export(table, args.export)
 
 
 def _update_index(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the weeks of document changes that are not in a stored index yet, building the index first if need be."""
+    """Apply the finished weeks of changes that are not in a stored index yet, building it first if need be."""
     index = EditableIndex(spark, args.folder)
     index.load(read_table(spark, args.tables, "doc_records"))
-    _print_batches(index.apply_weeks(read_table(spark, args.tables, "doc_changes")))
+    _print_batches(index.apply_weeks(finished_weeks(read_table(spark, args.tables, "doc_changes"))))
     _export(index, args.export)
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.dates import SECONDS_PER_DAY, utc_week
 
 
+def finished_weeks(rows: DataFrame) -> DataFrame:
+    """Hold back the rows of the running week, to which more may still be added."""
+    return rows.where(utc_week("landed_at") < utc_week(F.lit(datetime.now(UTC))))
+
+
 def weekly_batches(rows: DataFrame) -> dict[str, DataFrame]:
     """The rows by the UTC week of their ``landed_at``, oldest first, each week named by its Monday."""
     monday = utc_week("landed_at")

@@ -55,7 +55,7 @@ class EditableIndex:
         return self.entries.add(batch, entries.withColumn("records", is_put.cast("long")))
 
     def apply_weeks(self, changes: DataFrame) -> dict[str, bool]:
-        """`apply` each week of ``landed_at`` in turn. Hand in whole weeks only, since a week is taken once."""
+        """`apply` each week of ``landed_at`` in turn. A week is taken once, so hand in `finished_weeks` only."""
         return {week: self.apply(week, batch) for week, batch in weekly_batches(changes).items()}
 
     def read(self) -> DataFrame:

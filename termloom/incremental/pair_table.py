@@ -21,11 +21,13 @@ class PairTable:
 
     def merge(self, week: str, lines: DataFrame) -> bool:
         """Add the lines of the week with this ISO date. A week that is in already is skipped, giving False."""
+        if week in self.table.batches():
+            return False
         date = F.lit(week).cast("date")
         return self.table.add(week, pair_counts(lines).withColumns({"first_week": date, "last_week": date}))
 
     def merge_weeks(self, lines: DataFrame) -> dict[str, bool]:
-        """`merge` each week of ``landed_at`` in turn. Hand in whole weeks only, since a week is taken once."""
+        """`merge` each week of ``landed_at`` in turn. A week is taken once, so hand in `finished_weeks` only."""
         return {week: self.merge(week, batch) for week, batch in weekly_batches(lines).items()}
 
     def read(self) -> DataFrame:

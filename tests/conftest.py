@@ -4,11 +4,9 @@ import os
 
 import pytest
 
-from termloom.operators import cooccurrence
-from termloom.plans import joins
-from termloom.plans.sized import BROADCAST_SETTING
 from termloom.session import local_session
 from tests import samples
+from tests.settings import plans_for_large_data, session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -42,13 +40,9 @@ def empty_tables(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Take the paths meant for large data: no broadcasts, tiled groups, pairs counted after the shuffle."""
-    monkeypatch.setattr(cooccurrence, "MODEST_PAIRS_PER_CORE", -1)
-    monkeypatch.setattr(joins, "TILE_ROWS", 3)
-    spark.conf.set(BROADCAST_SETTING, "0")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+def as_if_huge(spark):
+    with plans_for_large_data(spark):
+        yield
 
 
 @pytest.fixture
@@ -71,9 +65,5 @@ def docs_of(frame):
 def many_partitions(spark):
     """Keep even tiny shuffles at twelve partitions."""
     settings = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield

@@ -14,6 +14,7 @@ from termloom.plans.sized import BROADCAST_SETTING, checkpoint, measure, store
 from termloom.plans.spread import guessed_bytes
 from termloom.queries import index, pairs, vocabulary
 from tests.compare import assert_rows, rows_of
+from tests.settings import session_settings
 
 
 def plan_of(frame) -> str:
@@ -66,13 +67,10 @@ def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
 
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     rows = spark.range(10).toDF("key")
-    spark.conf.set(BROADCAST_SETTING, "10000")
-    try:
+    with session_settings(spark, {BROADCAST_SETTING: "10000"}):
         for value, is_small in [("'x'", True), ("repeat('x', 2000)", False), ("array(repeat('x', 2000))", False)]:
             table = checkpoint(rows.selectExpr("key", f"{value} AS value"))
             assert ("SortMergeJoin" not in plan_of(lookup(rows, table, "key"))) == is_small
-    finally:
-        spark.conf.unset(BROADCAST_SETTING)
 
 
 def test_a_tiled_join_spreads_one_key_and_loses_nothing(spark, as_if_huge, many_partitions):

@@ -1,28 +1,61 @@
 """Every named query against the SQL that defines it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from termloom.queries.registry import named_queries, sql_definition
+from termloom.queries.registry import Query, named_queries, sql_definition
 from tests.compare import assert_matches_sql
+from tests.settings import plans_for_large_data
 
 DEFINED = [query for query in named_queries().values() if sql_definition(query)]
 UNDEFINED = [query for query in named_queries().values() if not sql_definition(query)]
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_the_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), sql_definition(query), small_tables)
+def compare_selected(request, spark, table_dir: str) -> Iterator[dict[Query, Future]]:
+    """Start the comparisons of a class's selected tests. Tiny queries mostly wait, so several run at once."""
+
+    def compare(query: Query) -> int:
+        return assert_matches_sql(query(spark, table_dir), sql_definition(query), table_dir)
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, small_tables):
+        yield from compare_selected(request, spark, small_tables)
+
+    @pytest.mark.parametrize("query", DEFINED)
+    def test_rows_match(self, comparisons, query):
+        comparisons[query].result()
+
+
+class TestOnOddRowsWithThePlansForLargeData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, odd_tables):
+        with plans_for_large_data(spark):
+            yield from compare_selected(request, spark, odd_tables)
 
+    @pytest.mark.parametrize("query", DEFINED)
+    def test_rows_match_and_there_are_some(self, comparisons, query):
+        assert comparisons[query].result() > 0
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_odd_rows_without_broadcasts(spark, odd_tables, as_if_huge, query):
-    result = query(spark, odd_tables)
-    assert assert_matches_sql(result, sql_definition(query), odd_tables) > 0
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, empty_tables):
+        yield from compare_selected(request, spark, empty_tables)
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_tables, query):
-    assert_matches_sql(query(spark, empty_tables), sql_definition(query), empty_tables)
+    @pytest.mark.parametrize("query", DEFINED)
+    def test_rows_match(self, comparisons, query):
+        comparisons[query].result()
 
 
 @pytest.mark.parametrize("query", UNDEFINED)
