@@ -47,14 +47,19 @@ class TopicModel:
         return both.select("kind", "topic", "term", "doc_id", "weight", "rank")
 
 
-def fit_topics(docs: DataFrame, topics: int = 12, max_passes: int = 12, tolerance: float = 0.08) -> TopicModel:
-    """Learn `topics` topics, until a pass moves less than `tolerance` of the average document's mix."""
+def fit_topics(docs: DataFrame, topics: int = 12, tolerance: float = 0.12, max_passes: int | None = None) -> TopicModel:
+    """Learn so many `topics` from a random start.
+
+    :param tolerance: stop when a pass moves the mixes by less than this share of their lead over an even mix.
+        In a large collection they start out almost even, so a small move alone is no sign of being done.
+    :param max_passes: by default this grows with the logarithm of the number of documents, for the same reason.
+    """
     idfs = idf_table(docs)
     with SparseMatrix(weigh(term_frequency(docs), idfs).select("doc_id", "term_id", "tf"), idfs.rows) as matrix:
         seeds = matrix.rows.frame.select("row", F.col("row_sum").alias("length"), bucket(topics, "row").alias("topic"))
         mixes = _store_mixes(seeds, each("double(topic = {i})", topics), F.lit(1.0), topics)
-        for number in range(1, max_passes + 1):
-            if not mixes.rows or mixes.totals["moved"] < tolerance:
+        for number in range(1, (max_passes or max(mixes.rows.bit_length(), 10)) + 1):
+            if not mixes.rows or mixes.totals["moved"] <= tolerance * mixes.totals["lead"]:
                 break
             mixes = _update_mixes(matrix, mixes, topics)
             log.info("topic pass %d: mixes moved by %.3f", number, mixes.totals["moved"])
@@ -71,6 +76,7 @@ def _store_mixes(documents: DataFrame, mix: Column, moved: Column, topics: int)
         documents.select("row", "length", mix.alias("vector"), moved.alias("moved")),
         tokens=each("coalesce(sum(length * vector[{i}]), 0D)", topics),
         moved=F.avg("moved"),
+        lead=F.avg(F.array_max("vector")) - 1 / topics,
     )
 
 

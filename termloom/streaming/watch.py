@@ -17,7 +17,7 @@ from termloom.streaming.base import StreamJob, latest_counts, store_summaries, s
 class WatchTermWindows(StreamJob):
     """Mentions per feed in sliding windows: ``[window_start, feed, term, cnt, n_lines]``.
 
-    Windows last `length` and start every `slide`, counted from midnight UTC.
+    Windows last `length` and start every `slide`, counted from the Unix epoch.
     """
 
     def __init__(
@@ -88,7 +88,10 @@ class WatchTermBursts(StreamJob):
 
 
 def _mentions(lines: DataFrame, watched: Sized, *keep: str) -> DataFrame:
-    """One row per dated occurrence of a watched term: ``[*keep, written_at, term, is_first]``, first on its line."""
+    """One row per dated occurrence of a watched term: ``[*keep, written_at, term, is_first]``.
+
+    ``is_first`` marks a term's first occurrence on its line.
+    """
     tokens = terms_in_context(lines.where(F.col("written_at").isNotNull()), [*keep, "written_at"])
     is_first = F.array_position("terms", F.col("term")) == F.col("pos") + 1
     return lookup(tokens.select(*keep, "written_at", "term", is_first.alias("is_first")), watched, "term")
