@@ -20,6 +20,8 @@ from termloom.plans.spread import guessed_bytes
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+# A broadcast is held several times over while it is built, so by default it gets a small share of the heap at most.
+_HEAP_PER_BROADCAST_BYTE = 24
 
 # Bytes that a fixed-width value takes in memory, and bytes that a hash table adds to each row.
 _SLOT_BYTES = 8
@@ -116,4 +118,8 @@ def _bytes_of(value: str, kind: DataType) -> str:
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    chosen = spark.conf.get(BROADCAST_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE)
