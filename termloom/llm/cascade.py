@@ -1,0 +1,87 @@
+"""A cascade of rejection rules, ordered on a sample so that cheap rules that reject much come first."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import bind
+from termloom.llm.text_measures import words_of
+
+SAMPLE_ROWS = 2_000
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named test. `rejects` takes a text and the array of its words; a null answer lets the text pass."""
+
+    name: str
+    rejects: Callable[[Column, Column], Column]
+
+
+@dataclass(frozen=True)
+class Trial:
+    """What rules did on a sample: the nanoseconds that each took, and how many rows each set of them rejected."""
+
+    nanoseconds: Mapping[str, int]
+    rejections: Mapping[frozenset[str], int]
+
+
+def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> Trial:
+    """Run every rule on about `sample_rows` rows drawn from the whole table, timing it on the executors."""
+
+    def timed(text: Column, words: Column) -> Column:
+        # The fields of a struct are evaluated from left to right.
+        def clock(name: str) -> Column:
+            return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
+
+        verdicts = [F.when(rule.rejects(text, words), rule.name).alias("name") for rule in rules]
+        return F.array(*(F.struct(clock("start"), verdict, clock("end")) for verdict in verdicts))
+
+    sample = docs.select("text").sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
+    run = F.col("runs")
+    spent = F.array(*(F.sum(run[number]["end"] - run[number]["start"]) for number in range(len(rules))))
+    outcomes = (
+        sample.select(_on_text(F.col("text"), timed).alias("runs"))
+        .groupBy(F.array_compact(run["name"]).alias("rejected_by"))
+        .agg(F.count("*").alias("rows"), spent.alias("spent"))
+        .collect()
+    )
+    nanoseconds = {rule.name: sum(row.spent[number] for row in outcomes) for number, rule in enumerate(rules)}
+    return Trial(nanoseconds, {frozenset(row.rejected_by): row.rows for row in outcomes})
+
+
+def order_rules(rules: Sequence[Rule], trial: Trial) -> list[Rule]:
+    """Order rules by rejections per cost, counting for each only the rows that the rules before it let pass.
+
+    Ties go to the cheaper rule, then to the earlier one.
+    """
+    passed, waiting, ordered = dict(trial.rejections), list(rules), []
+
+    def merit(rule: Rule) -> tuple[float, int]:
+        cost = max(trial.nanoseconds[rule.name], 1)
+        return sum(rows for names, rows in passed.items() if rule.name in names) / cost, -cost
+
+    while waiting:
+        ordered.append(max(waiting, key=merit))
+        waiting.remove(ordered[-1])
+        passed = {names: rows for names, rows in passed.items() if ordered[-1].name not in names}
+    return ordered
+
+
+def first_rejection(text: Column, rules: Sequence[Rule]) -> Column:
+    """The name of the first rule that rejects a text, or null. The rules after that one are not evaluated."""
+
+    def cascade(whole: Column, words: Column) -> Column:
+        verdicts = (F.when(rule.rejects(whole, words), rule.name) for rule in rules)
+        return F.coalesce(*verdicts, F.lit(None).cast("string"))
+
+    return _on_text(text, cascade)
+
+
+def _on_text(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Hand `body` a text, with null read as empty, and its words, which are found only once."""
+    return bind(F.coalesce(text, F.lit("")), lambda whole: bind(words_of(whole), lambda words: body(whole, words)))

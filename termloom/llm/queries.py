@@ -1,0 +1,151 @@
+"""The corpus operators with their production settings, as named queries over a folder of Parquet tables.
+
+The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``,
+``benchmark(item_id, text)`` and ``pages(page_id, url, html)``. Where SQL can state a result, it stands beside the query.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.llm import byte_bpe, decontamination, language_id, quality_rules, url_filter, warc
+from termloom.plans.scratch import scratch_path
+from termloom.plans.spread import spread_small_input
+from termloom.sources import files
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+URL_RULES = (
+    ("com", "/", url_filter.ALLOW),
+    ("example.com", "/en/", url_filter.BLOCK),
+    ("www.example.com", "/en/", url_filter.ALLOW),
+    ("net", "/es/", url_filter.BLOCK),
+    ("net", "/fr/", url_filter.BLOCK),
+)
+
+
+def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Read a table with all of its columns."""
+    return spark.read.parquet(f"{table_dir}/{name}.parquet")
+
+
+def read_texts(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Read a table whose text is about to be processed, using every core even if the table is small."""
+    n_files, n_bytes = files.count_and_size(spark, f"{table_dir}/{name}.parquet")
+    return spread_small_input(read_table(spark, table_dir, name), n_files, n_bytes)
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
+    """The vocabulary in `RANK_FILE`, from a folder that defaults to the environment variable ``TOKENIZER_DIR``."""
+    return byte_bpe.Vocabulary.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def warc_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and report each page's record and full payload."""
+    archives = warc.write_warc(read_texts(spark, table_dir, "pages"), scratch_path(spark, "warc"))
+    records = warc.resolve_revisits(warc.read_warc(archives, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), twins AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM twins
+"""
+
+
+def bpe_round_trip(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again; report its tokens' number and digests of the ids and the bytes."""
+    vocabulary = multilingual_vocabulary(tokenizer_dir)
+    encoded = byte_bpe.encode(read_texts(spark, table_dir, "documents"), vocabulary, offsets=False)
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Measure every document's words, symbols and repetition, and say whether the quality rules keep it."""
+    return quality_rules.quality_report(read_texts(spark, table_dir, "documents")).drop("rejected_by")
+
+
+def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Report for every document which benchmark items it quotes, where, and whether that contaminates it."""
+    docs, benchmark = read_texts(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, text, false AS is_item FROM documents UNION ALL SELECT item_id, text, true FROM benchmark
+), split AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), items AS (
+    SELECT id::VARCHAR AS item, words, least(len(words), 13) AS width FROM split WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT item, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM items
+), runs AS (
+    SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM split, (SELECT DISTINCT width FROM items) WHERE NOT is_item
+), hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS item_list
+    FROM (SELECT id, item, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (run)) GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(item_list, '')) AS items_sha256, coalesce(20 * n_hit >= len(words), false) AS contaminated
+FROM split LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
+def predicted_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict the language of all of them."""
+    docs = read_texts(spark, table_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = language_id.identify_language(docs, language_id.learn_prototypes(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Judge every page's URL by `URL_RULES`, allowing those that no rule fits."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_table(spark, table_dir, "pages"), rules).drop("url")
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, verdict FROM rules
+    WHERE ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""

@@ -1,0 +1,37 @@
+"""Telling documents apart, and carrying their other columns past an operator."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Ids may be missing or repeated, so a document is known by its id and the hash of its text together.
+# Documents are ordered the same way, with those that lack an id last.
+KEY = ("rank", "text_hash")
+NO_ID_RANK = 2**63 - 1
+
+
+def valid_text(column: str) -> Column:
+    """A text column under its own name, with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
+def key_columns() -> list[Column]:
+    """The columns of `KEY`, from ``doc_id`` and ``text``."""
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID_RANK))
+    return [rank.alias("rank"), F.xxhash64("text").alias("text_hash")]
+
+
+def stow(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``[text, stowed, *columns]``, where ``stowed`` is a struct of all columns of `docs` but the text."""
+    others = [F.col(_quoted(name)) for name in docs.columns if name != "text"]
+    return docs.select(valid_text("text"), F.struct(*others).alias("stowed"), *columns)
+
+
+def unstow(stowed: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo `stow`, giving the columns of `like` in their order."""
+    return stowed.select(*(name if name == "text" else F.col("stowed")[name].alias(name) for name in like.columns))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

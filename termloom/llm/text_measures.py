@@ -1,0 +1,91 @@
+"""Measures of a text's shape, as built-in column expressions. None is worse than n log n in the text's length."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from termloom.functions.arrays import bind
+
+WORD = r"[^\x20\x09-\x0D]+"
+SYMBOL = r"[#*$%&|<>]"
+REPEAT_WINDOW = 3
+
+# An array has fewer than 2**31 items, so a position fits below this bit of a long.
+_POSITION_BITS = 31
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def lines_of(text: Column) -> Column:
+    """The lines that hold a word. Only a line feed ends a line."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def count_of(items: Column) -> Column:
+    """The size of an array as a long, so that multiples of it cannot overflow."""
+    return F.size(items).cast("long")
+
+
+def word_characters(words: Column) -> Column:
+    """The code points in all words together."""
+    return F.length(F.concat_ws("", words)).cast("long")
+
+
+def matching_characters(text: Column, character_class: str) -> Column:
+    """The code points of a text that are in a character class."""
+    return word_characters(F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0))
+
+
+def repeats_among(items: Column) -> Column:
+    """The items of an array that equal an earlier one."""
+    return bind(items, lambda bound: count_of(bound) - count_of(F.array_distinct(bound)))
+
+
+def repeated_words(words: Column) -> Column:
+    """The words inside any `REPEAT_WINDOW` consecutive words that occur twice or more, first occurrences included.
+
+    Sorting text is slow, so windows are first sorted as longs, each a hash with the position in its low bits. Only
+    those whose hash recurs are then compared as text, which makes the count exact.
+    """
+    position_mask = (1 << _POSITION_BITS) - 1
+
+    def count(bound: Column) -> Column:
+        def window(start: Column) -> list[Column]:
+            return [F.get(bound, start + place) for place in range(REPEAT_WINDOW)]
+
+        def spelt_out(key: Column) -> Column:
+            start = key.bitwiseAND(position_mask).cast("int")
+            return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - (REPEAT_WINDOW - 1), F.lit(0)))
+        keys = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), _POSITION_BITS).bitwiseOR(at))
+        suspects = _recurring(keys, lambda key: F.shiftright(key, _POSITION_BITS))
+        repeats = _recurring(F.transform(suspects, spelt_out), lambda suspect: suspect["words"])
+        return bind(F.sort_array(repeats["start"]), _covered)
+
+    return bind(words, count)
+
+
+def _recurring(items: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The items that share their value with another. Sorting the items must bring equal values together."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (value_of(F.get(ordered, at + step)) for step in (-1, 1))
+            return (value_of(item) == before) | (value_of(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), beside_equal)
+
+
+def _covered(starts: Column) -> Column:
+    """The words that windows at these ascending starts cover."""
+    added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+    return F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + words)
