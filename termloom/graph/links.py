@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.tokens import terms
+from termloom.graph.components import connected_components
 from termloom.operators.pairs import forward_pairs, per_pair
 from termloom.operators.tfidf import idf_table
 from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
@@ -58,38 +59,12 @@ def association_groups(lines: DataFrame) -> DataFrame:
 
     A group is named after its first term in byte order. Terms without a link have no row.
     """
-    members = connected_components(strong_links(lines, line_frequencies(lines)))
+    links = strong_links(lines, line_frequencies(lines)).withColumnRenamed("term", "node")
+    members = connected_components(links.where(F.col("node") < F.col("neighbour")))
     sizes = members.derive(members.frame.groupBy("root").agg(F.count("*").alias("group_size")))
-    sized = lookup(members.frame, sizes, "root", load="group_size")
-    return sized.select("term", F.col("root").alias("group_term"), "group_size", "links")
-
-
-def connected_components(links: DataFrame) -> Sized:
-    """For symmetric ``[term, neighbour]`` links, the smallest term that each can reach: ``[term, root, links]``.
-
-    This is FastSV (Zhang, Azad and Hu 2020). Each term points at a smaller one. In every pass, a term
-    and the one it points at take the smallest pointer's pointer among its neighbours and itself. Pointer
-    chains thus halve, and a chain of n links takes about log n passes.
-    """
-    firsts = links.groupBy("term").agg(F.least("term", F.min("neighbour")).alias("root"), F.count("*").alias("links"))
-    pointers = checkpoint(firsts)
-
-    def pointers_as(term: str, root: str) -> Sized:
-        return pointers.select(F.col("term").alias(term), F.col("root").alias(root))
-
-    with_self_links = links.unionByName(pointers.frame.select("term", F.col("term").alias("neighbour")))
-    with RepeatedLookup(with_self_links, "neighbour") as around:
-        while True:
-            two_steps = lookup(pointers_as("neighbour", "next").frame, pointers_as("next", "offer"), "next")
-            best = around.join(pointers.derive(two_steps)).groupBy("term").agg(F.min("offer").alias("offer"))
-            takers = F.explode(F.array("term", "root")).alias("term")
-            offers = even_lookup(best, pointers, "term").select(takers, "offer")
-            merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("term")
-            moved = merged.agg(F.min("offer").alias("root"), F.max("links").alias("links"), F.min("root").alias("old"))
-            changed = F.count_if(F.col("root") != F.col("old"))
-            pointers = checkpoint(moved, changed=changed).select("term", "root", "links")
-            if not pointers.totals["changed"]:
-                return pointers
+    degrees = links.groupBy("node").agg(F.count("*").alias("links"))
+    sized = lookup(even_lookup(degrees, members, "node"), sizes, "root", load="group_size")
+    return sized.select(F.col("node").alias("term"), F.col("root").alias("group_term"), "group_size", "links")
 
 
 def watch_term_reach(lines: DataFrame, watched: Sized) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 
 from termloom.graph.centrality import term_centrality
 from termloom.graph.communities import term_communities
-from termloom.graph.links import connected_components, line_frequencies, shortest_paths, strong_links
+from termloom.graph.components import connected_components
+from termloom.graph.links import association_groups, line_frequencies, shortest_paths, strong_links
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES, odd_lines, themed_text
@@ -54,14 +55,18 @@ def test_screening_couples_loses_no_link(lines_of, monkeypatch, screening_terms)
     assert_rows(strong_links(lines_of(texts), line_frequencies(lines_of(texts))), expected)
 
 
-def test_components_of_a_long_chain_and_a_star(links_of):
+def test_components_of_a_long_chain_and_a_star(frame):
     chain = [f"c{n:03d}" for n in range(300)]
     random.Random(1).shuffle(chain)
     star = [("hub", f"s{n:02d}") for n in range(50)]
-    found = connected_components(links_of([*zip(chain, chain[1:]), *star])).frame
-    ends = (chain[0], chain[-1])
-    expected = [(term, "c000", 1 if term in ends else 2) for term in chain]
-    assert_rows(found, [*expected, ("hub", "hub", 50), *((leaf, "hub", 1) for _, leaf in star)])
+    found = connected_components(frame([*zip(chain, chain[1:]), *star], "node string, neighbour string")).frame
+    assert_rows(found, [*((term, "c000") for term in chain), ("hub", "hub"), *((leaf, "hub") for _, leaf in star)])
+
+
+def test_groups_count_their_terms_and_each_term_its_links(lines_of):
+    groups = association_groups(lines_of(["b a", "b c", "d c", "x y"] * 3 + ["a x"] * 2))
+    chain = [("a", "a", 4, 1), ("b", "a", 4, 2), ("c", "a", 4, 2), ("d", "a", 4, 1)]
+    assert_rows(groups, [*chain, ("x", "x", 2, 1), ("y", "x", 2, 1)])
 
 
 def test_shortest_paths_prefer_the_first_step_in_byte_order(links_of, frame):
