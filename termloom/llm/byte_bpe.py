@@ -74,17 +74,19 @@ def _last_merge(token: str, ranks: Mapping[str, int]) -> tuple[str, ...]:
     return tuple(parts)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, verify: bool = False) -> DataFrame:
     """One row per row of `docs`: ``[doc_id, n_tokens, ids]``, and with `offsets` also ``[starts, ends]``.
 
     Offsets count code points of the text from 0, with the end excluded. Tokens that hold parts of one character
     each cover all of it. There are no special tokens. A null text is encoded as an empty one; null and repeated
     ids are handed on.
+
+    :param verify: whether to decode the ids at once, and fail unless that gives the text again.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, vocabulary.merges, vocabulary.pattern))
     schema = "n_tokens long, ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
     texts = docs.select("doc_id", valid_text("text"))
-    return map_slices_with(texts, lambda: _Encoder(Vocabulary(*shared.value), offsets), schema, keep=["doc_id"])
+    return map_slices_with(texts, lambda: _Encoder(Vocabulary(*shared.value), offsets, verify), schema, ["doc_id"])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -103,11 +105,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Encoder:
     """Encodes slices of texts. Most pieces recur, so only those not seen lately go to the library."""
 
-    def __init__(self, vocabulary: Vocabulary, offsets: bool):
+    def __init__(self, vocabulary: Vocabulary, offsets: bool, verify: bool):
         self.tokenizer = Tokenizer(models.BPE(vocabulary.ids, vocabulary.merges, ignore_merges=True, cache_capacity=0))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.split = regex.compile(vocabulary.pattern).findall
         self.offsets = offsets
+        self.decoder = _Decoder(vocabulary.ids) if verify else None
         self.cache: dict[str, bytes] = {}
         self.cached_bytes = 0
 
@@ -119,13 +122,17 @@ class _Encoder:
         self.starts_inside = continues[bounds[:-1]]
 
     def __call__(self, rows: pa.RecordBatch) -> list:
-        pieces = [self.split(text) for text in to_python(rows["text"].fill_null(""))]
+        texts = rows["text"].fill_null("")
+        pieces = [self.split(text) for text in to_python(texts)]
         self._learn(set(chain.from_iterable(pieces)))
         packed = [b"".join(map(self.cache.__getitem__, own)) for own in pieces]
         counts = [len(own) // _ID.itemsize for own in packed]
         ids, bounds = np.frombuffer(b"".join(packed), _ID), bounds_of(counts)
         per_token = [ids, *self._character_offsets(ids, bounds)] if self.offsets else [ids]
-        return [counts, *(pa.ListArray.from_arrays(bounds, values) for values in per_token)]
+        lists = [pa.ListArray.from_arrays(bounds, values) for values in per_token]
+        if self.decoder and not self.decoder.to_bytes(lists[0]).equals(texts.cast(pa.large_binary())):
+            raise ValueError("a text does not decode to itself; the split pattern must match all of every text")
+        return [counts, *lists]
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.cache) > CACHED_PIECES or self.cached_bytes > CACHED_BYTES:
@@ -152,13 +159,16 @@ class _Decoder:
         self.tokens = _token_bytes(ids)
 
     def __call__(self, rows: pa.RecordBatch) -> list:
-        ids, bounds = rows["ids"].flatten(), list_bounds(rows["ids"])
-        tokens = self.tokens.take(ids)
+        decoded = self.to_bytes(rows["ids"])
+        packed_ids = pa.py_buffer(rows["ids"].flatten().to_numpy().astype(_ID))
+        return [_cut(packed_ids, list_bounds(rows["ids"]) * _ID.itemsize), decoded]
+
+    def to_bytes(self, lists: pa.ListArray) -> pa.Array:
+        tokens = self.tokens.take(lists.flatten())
         if tokens.null_count:
-            raise ValueError(f"not a token id: {ids.filter(tokens.is_null())[0]}")
+            raise ValueError(f"not a token id: {lists.flatten().filter(tokens.is_null())[0]}")
         _, token_bounds, data = tokens.buffers()
-        packed_ids = pa.py_buffer(ids.to_numpy().astype(_ID))
-        return [_cut(packed_ids, bounds * _ID.itemsize), _cut(data, np.frombuffer(token_bounds, np.int64)[bounds])]
+        return _cut(data, np.frombuffer(token_bounds, np.int64)[list_bounds(lists)])
 
 
 def _cut(data: pa.Buffer, bounds: np.ndarray) -> pa.Array:

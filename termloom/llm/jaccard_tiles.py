@@ -1,0 +1,114 @@
+"""The work inside the tasks of the Jaccard join: making shingle sets, and finding the links within one tile."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from termloom.llm.batches import bounds_of, list_bounds
+from termloom.llm.words import Words, ngram_hashes, scramble
+
+TILE_SCHEMA = "node long, root long, outside long"
+
+
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The distinct shingles of each text as sorted 64-bit hashes. A text with fewer words is a single shingle."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    shingles = ngram_hashes(hashes, shingle_words)
+    sets = []
+    for first, end in pairwise(words.bounds.tolist()):
+        if end - first >= shingle_words:
+            own = np.sort(shingles[first : end - shingle_words + 1])
+            sets.append(own[np.append(True, own[1:] != own[:-1])])
+        else:
+            sets.append(ngram_hashes(hashes[first:end], max(end - first, 1)))
+    return sets
+
+
+def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int) -> pa.Table:
+    """Find the links between a tile's two blocks of sets, or within its one block if it is `diagonal`.
+
+    Links are not listed. Each linked set gets one row of `TILE_SCHEMA`, with the smallest node that it reaches
+    inside the tile and the summed weight of the sets that it links with.
+
+    :param tile: ``[block, node, size, weight, shared, owned]``. ``shared`` holds the shingles that other sets have
+        too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in this tile.
+    """
+    rows = tile.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
+    nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
+    groups, outside = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for row, partners in _links(rows, diagonal, threshold, orders):
+        outside[row] += weights[partners].sum()
+        outside[partners] += weights[row]
+        joined = np.zeros(len(nodes), bool)
+        joined[groups[partners]] = True
+        groups[joined[groups]] = groups[row]
+    roots = nodes.copy()
+    np.minimum.at(roots, groups, nodes)
+    return pa.table({"node": nodes, "root": roots[groups], "outside": outside}).filter(outside > 0)
+
+
+def _links(rows: pa.RecordBatch, diagonal: bool, threshold: Fraction, orders: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the first block that has links, and the later rows that it links with."""
+    sizes, blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
+    top, bottom = threshold.numerator, threshold.denominator
+    shingles = rows["shared"].flatten()
+    shared = _Sets(shingles.dictionary_encode().indices.to_numpy(), np.diff(list_bounds(rows["shared"])))
+
+    # Private shingles come first in every order, and use up their part of each prefix.
+    reach = (bottom - top) * sizes // bottom + 1 - (sizes - shared.lengths)
+    in_prefix = np.arange(len(shingles)) - shared.bounds[shared.holders] < reach[shared.holders]
+    rarest = _Sets(shared.items[in_prefix], reach)
+    shuffles = (scramble(shingles.to_numpy().view(np.uint64), seed) for seed in range(1, orders))
+    other_prefixes = [_Sets(shared.items[np.lexsort((keys, shared.holders))][in_prefix], reach) for keys in shuffles]
+    owned = np.zeros(len(rarest.items), bool)
+    owned[np.repeat(rarest.bounds[:-1], np.diff(list_bounds(rows["owned"]))) + rows["owned"].flatten().to_numpy()] = True
+
+    second_block = np.searchsorted(blocks, blocks[0], "right")
+    for row in range(second_block):
+        # A pair may meet in several cells. It counts in the one that owns the first shingle which it shares.
+        meetings = rarest.first_common(row, row + 1 if diagonal else second_block)
+        others = rarest.holders[meetings[owned[meetings]]]
+        others = others[bottom * np.minimum(sizes[others], sizes[row]) >= top * np.maximum(sizes[others], sizes[row])]
+        for prefixes in other_prefixes:
+            others = others[prefixes.overlaps(row, others) > 0]
+        common = shared.overlaps(row, others)
+        others = others[bottom * common >= top * (sizes[row] + sizes[others] - common)]
+        if len(others):
+            yield row, others
+
+
+class _Sets:
+    """Non-empty sets of small numbers, laid end to end."""
+
+    def __init__(self, items: np.ndarray, lengths: np.ndarray):
+        self.items = items
+        self.lengths = lengths
+        self.bounds = bounds_of(lengths)
+        self.holders = np.repeat(np.arange(len(lengths)), lengths)
+        self._marks = np.zeros(items.max() + 1, bool)
+
+    def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
+        """How many items each of the `others` has in common with set `own`."""
+        if not len(others):
+            return others
+        bounds = bounds_of(self.lengths[others])
+        places = np.repeat(self.bounds[others] - bounds[:-1], self.lengths[others]) + np.arange(bounds[-1])
+        return np.add.reduceat(self._are_in(own, self.items[places]), bounds[:-1])
+
+    def first_common(self, own: int, start: int) -> np.ndarray:
+        """For each set from `start` on that meets set `own`, the place in `items` where it first does."""
+        places = np.flatnonzero(self._are_in(own, self.items[self.bounds[start] :])) + self.bounds[start]
+        return places[np.diff(self.holders[places], prepend=-1) > 0]
+
+    def _are_in(self, own: int, items: np.ndarray) -> np.ndarray:
+        members = self.items[self.bounds[own] : self.bounds[own + 1]]
+        self._marks[members] = True
+        found = self._marks[items]
+        self._marks[members] = False
+        return found

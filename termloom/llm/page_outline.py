@@ -1,0 +1,135 @@
+"""Describing one page as branches of its site's style tree, and weighing what its markup says about them."""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import xxhash
+
+from termloom.llm.dom import Block, Element, parse_page
+
+# Tags, and words in classes, ids and roles, by which pages declare what is not their article.
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that make a header the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+# The weight of furniture, and of text outside the article that a page declares.
+FURNITURE_WEIGHT = 0.25
+# A declared article is believed if it has this share of the text that is neither furniture nor links.
+MIN_ARTICLE_SHARE = 0.2
+# Like siblings are told apart up to this position, and the last of them always is.
+MAX_POSITION = 4
+
+# Classes such as has-sidebar and tag-social describe something other than the element that carries them.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+
+
+class Branch(NamedTuple):
+    """An element that holds text.
+
+    :param node: a hash of the site and the path to the element, which is its place in the style tree.
+    :param style: a hash of the tags of its children.
+    :param weight: 1 for plain prose; less for links and furniture.
+    :param is_core: whether it holds the most text of the article that the page declares.
+    """
+
+    node: int
+    style: int
+    characters: int
+    weight: float
+    is_core: bool
+
+
+def outline_page(site: str, html: str) -> tuple[list[Branch], list[tuple[int, int, str]]]:
+    """A page's branches, and for each block in page order the number of its branch, its hash and its text."""
+    elements, blocks = parse_page(html)
+    characters, prose = _amounts(len(elements), blocks)
+    furniture = _furniture(elements, prose)
+    prose_outside_furniture = [0 if is_furniture else amount for is_furniture, amount in zip(furniture, prose)]
+    inside = _declared_article(elements, prose_outside_furniture)
+    core = max(sorted(inside), key=prose_outside_furniture.__getitem__, default=None)
+
+    branches, numbers = [], {}
+    for number, (element, node) in enumerate(zip(elements, _paths(site, elements))):
+        if characters[number]:
+            doubted = furniture[number] or (bool(inside) and number not in inside and element.tag != "h1")
+            weight = (FURNITURE_WEIGHT if doubted else 1.0) * prose[number] / characters[number]
+            numbers[number] = len(branches)
+            branches.append(Branch(node, _hash(" ".join(element.style)), characters[number], weight, number == core))
+    return branches, [(numbers[block.element], _hash(block.text), block.text) for block in blocks]
+
+
+def _amounts(n_elements: int, blocks: Sequence[Block]) -> tuple[list[int], list[int]]:
+    """Each element's own characters, and those of them that are not in links."""
+    characters, prose = [0] * n_elements, [0] * n_elements
+    for element, text, link_characters in blocks:
+        characters[element] += len(text)
+        prose[element] += len(text) - link_characters
+    return characters, prose
+
+
+def _paths(site: str, elements: Sequence[Element]) -> list[int]:
+    """Digits are left out of names, since they mostly number the page rather than name a part of it."""
+    labels = [(element.parent, element.tag, re.sub(r"\d+", "", element.names)) for element in elements]
+    siblings, seen, paths = Counter(labels), Counter(), [_hash(site)]
+    for label in labels[1:]:
+        seen[label] += 1
+        position = "last" if 1 < seen[label] == siblings[label] else min(seen[label], MAX_POSITION)
+        paths.append(_hash(f"{paths[label[0]]} {label[1]} {label[2]} {position}"))
+    return paths
+
+
+def _furniture(elements: Sequence[Element], prose: Sequence[int]) -> list[bool]:
+    """Which elements are declared as furniture or lie inside it. One that wraps the main text is not believed."""
+    text, headlines = _subtree_sums(elements, prose), _headlines(elements)
+    landmarks = _subtree_sums(elements, [_is_main(e) or (e.tag == "article" and n > 0) for e, n in zip(elements, headlines)])
+    furniture = [False]
+    for number, element in enumerate(elements[1:], 1):
+        words = set(re.findall("[a-z]+", _ABOUT_OTHERS.sub("", element.names))) if element.names else set()
+        site_header = "header" in {element.tag, *words} and not element.in_article and not words & ARTICLE_WORDS
+        declared = site_header or element.tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+        wraps = landmarks[number] or (headlines[number] and 2 * text[number] > text[0])
+        furniture.append(furniture[element.parent] or (declared and not wraps))
+    return furniture
+
+
+def _declared_article(elements: Sequence[Element], prose: Sequence[int]) -> set[int]:
+    """The elements inside articles with a headline, or else inside the main element, or else inside any article."""
+    articles = [number for number, element in enumerate(elements) if element.tag == "article"]
+    headlines = _headlines(elements)
+    mains = [number for number, element in enumerate(elements) if _is_main(element)]
+    for roots in ([number for number in articles if headlines[number]], mains, articles):
+        inside = set(roots)
+        for number, element in enumerate(elements):
+            if element.parent in inside:
+                inside.add(number)
+        if sum(prose[number] for number in inside) > MIN_ARTICLE_SHARE * sum(prose):
+            return inside
+    return set()
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag == "main"
+
+
+def _headlines(elements: Sequence[Element]) -> list[int]:
+    return _subtree_sums(elements, ["h1" in element.style for element in elements])
+
+
+def _subtree_sums(elements: Sequence[Element], values: Sequence[int]) -> list[int]:
+    sums = list(values)
+    for number in range(len(elements) - 1, 0, -1):
+        sums[elements[number].parent] += sums[number]
+    return sums
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1

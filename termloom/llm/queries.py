@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm import byte_bpe, decontamination, language_id, quality_rules, url_filter, warc
+from termloom.llm import (
+    byte_bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    quality_classifier,
+    quality_rules,
+    style_tree,
+    substring_dedup,
+    url_filter,
+    warc,
+)
 from termloom.plans.scratch import scratch_path
 from termloom.plans.spread import spread_small_input
 from termloom.sources import files
@@ -43,6 +54,29 @@ def multilingual_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabu
     return byte_bpe.Vocabulary.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that repeat an earlier one, and list the cuts."""
+    return substring_dedup.find_repeats(read_texts(spark, table_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score every document's quality and toxicity from its text and its site, and keep those that are good and safe.
+
+    Documents have no URL. Their source stands for the host, and their language for the section of the site.
+    """
+    docs, labels = read_texts(spark, table_dir, "documents"), read_table(spark, table_dir, "labels")
+    classifier = quality_classifier.fit_classifier(docs, labels, ["quality", "toxic"])
+    scored = quality_classifier.score_documents(docs, classifier, F.col("source"), F.col("lang"))
+    good, toxic = F.col("has_text") & (F.col("quality_score") >= 0.5), F.col("toxic_score") > 0.5
+    return scored.select(
+        "doc_id",
+        (good & ~toxic).alias("kept"),
+        good.alias("high_quality"),
+        toxic.alias("toxic"),
+        *(F.round(name, 6).alias(name) for name in ("quality_score", "quality_prior", "quality_evidence", "toxic_score")),
+    )
+
+
 def warc_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and report each page's record and full payload."""
     archives = warc.write_warc(read_texts(spark, table_dir, "pages"), scratch_path(spark, "warc"))
@@ -80,6 +114,41 @@ def rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality_rules.quality_report(read_texts(spark, table_dir, "documents")).drop("rejected_by")
 
 
+def main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return style_tree.extract_main_text(read_texts(spark, table_dir, "pages"))
+
+
+def jaccard_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Link the documents whose 4-word shingles have a Jaccard similarity of 0.85, and name each one's component."""
+    return jaccard_join.jaccard_join(read_texts(spark, table_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), held AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN held USING (doc_id) GROUP BY doc_id
+), shares AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM held a JOIN held b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM shares JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE one <> other AND 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
     """Report for every document which benchmark items it quotes, where, and whether that contaminates it."""
     docs, benchmark = read_texts(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark")

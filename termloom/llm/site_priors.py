@@ -1,0 +1,83 @@
+"""Hierarchical empirical Bayes over the corpus, its hosts and their paths.
+
+A host's rate of some label is taken to be drawn from a beta distribution around the corpus's rate, and a path's
+from one around its host's. How tight those distributions are is estimated from how much the sites differ. A site with
+few documents therefore stays near its parent, and one with many speaks for itself.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.plans.joins import lookup
+from termloom.plans.sized import checkpoint
+
+# A parent's rate counts as between so many documents of a site.
+MIN_STRENGTH, MAX_STRENGTH = 2.0, 10_000.0
+# No prior is more extreme than this, so that clear evidence in a text always prevails over its site.
+PRIOR_LIMIT = 0.01
+
+
+def with_site_priors(weighed: DataFrame, base_rates: Mapping[str, float]) -> DataFrame:
+    """Add ``<label>_prior`` and ``<label>_score`` to stored rows of ``[host, path, has_text, <label>_evidence]``.
+
+    A site's count of a label is the sum of its documents' probabilities, judged by their texts alone under the
+    label's base rate. A document is left out of its own host's and path's counts, so its text is not weighed twice.
+    Documents without text are not counted at all.
+    """
+    counted = F.col("has_text").cast("int")
+    own = {
+        label: counted * _sigmoid(F.col(f"{label}_evidence") + math.log(rate / (1 - rate)))
+        for label, rate in base_rates.items()
+    }
+    amounts = {"n": counted} | {f"sum_{label}": chance for label, chance in own.items()}
+    by_path = weighed.groupBy("host", "path").agg(*(F.sum(amounts[name]).alias(f"path_{name}") for name in amounts))
+    paths = checkpoint(by_path, **{name: F.zeroifnull(F.sum(f"path_{name}")) for name in amounts})
+    overall = {label: (paths.totals[f"sum_{label}"] + rate) / (paths.totals["n"] + 1) for label, rate in base_rates.items()}
+
+    by_host = paths.frame.groupBy("host").agg(
+        F.count("*").alias("paths"), *(F.sum(f"path_{name}").alias(f"host_{name}") for name in amounts)
+    )
+    hosts = checkpoint(by_host, **{label: _strength("host", label, F.lit(overall[label])) for label in own})
+
+    def host_rate(label: str, *left_out: Column) -> Column:
+        return _shrunk("host", label, F.lit(overall[label]), hosts.totals[label], *left_out)
+
+    nested = lookup(paths.frame, hosts, "host", load="paths", match_nulls=True)
+    sites = checkpoint(nested, **{label: _strength("path", label, host_rate(label)) for label in own})
+
+    added = {}
+    for label, chance in own.items():
+        rate = _shrunk("path", label, host_rate(label, chance, counted), sites.totals[label], chance, counted)
+        prior = F.greatest(F.lit(PRIOR_LIMIT), F.least(rate, F.lit(1 - PRIOR_LIMIT)))
+        added[f"{label}_prior"] = prior
+        added[f"{label}_score"] = _sigmoid(F.col(f"{label}_evidence") + F.ln(prior / (1 - prior)))
+    placed = lookup(weighed, sites, ["host", "path"], match_nulls=True)
+    return placed.withColumns(added).select(*weighed.columns, *added)
+
+
+def _shrunk(
+    level: str, label: str, parent: Column, strength: float, own_sum: Column | int = 0, own_n: Column | int = 0
+) -> Column:
+    """The posterior mean of a site's rate."""
+    return (F.col(f"{level}_sum_{label}") - own_sum + strength * parent) / (F.col(f"{level}_n") - own_n + strength)
+
+
+def _strength(level: str, label: str, parent: Column) -> Column:
+    """An aggregate over sites: the beta prior's strength, by the method of moments.
+
+    If documents of one site correlate by r, its count has the variance n v (1 + (n - 1) r), where v is that of one
+    document. The strength is 1 / r - 1.
+    """
+    n, variance = F.nullif(F.col(f"{level}_n"), F.lit(0)), parent * (1 - parent)
+    excess = (F.col(f"{level}_sum_{label}") - n * parent) ** 2 / n - variance
+    correlation = F.greatest(F.try_divide(F.sum(excess), F.sum((n - 1) * variance)), F.lit(1 / (MAX_STRENGTH + 1)))
+    return F.greatest(1 / correlation - 1, F.lit(MIN_STRENGTH))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2
