@@ -51,7 +51,7 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, parents first and with the body as number 0, and its blocks in page order."""
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:

@@ -1,0 +1,29 @@
+"""The tables and the vocabulary that the named queries and the pipeline read."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from termloom.llm.byte_bpe import Vocabulary
+from termloom.plans.spread import spread_small_input
+from termloom.sources import files
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Read a table with all of its columns."""
+    return spark.read.parquet(f"{table_dir}/{name}.parquet")
+
+
+def read_texts(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """Read a table whose text is about to be processed, using every core even if the table is small."""
+    n_files, n_bytes = files.count_and_size(spark, f"{table_dir}/{name}.parquet")
+    return spread_small_input(read_table(spark, table_dir, name), n_files, n_bytes)
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in `RANK_FILE`, from a folder that defaults to the environment variable ``TOKENIZER_DIR``."""
+    return Vocabulary.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))

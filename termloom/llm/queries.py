@@ -6,8 +6,6 @@ The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +21,8 @@ from termloom.llm import (
     url_filter,
     warc,
 )
+from termloom.llm.inputs import multilingual_vocabulary, read_table, read_texts
 from termloom.plans.scratch import scratch_path
-from termloom.plans.spread import spread_small_input
-from termloom.sources import files
-
-RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 URL_RULES = (
     ("com", "/", url_filter.ALLOW),
@@ -38,22 +33,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read a table with all of its columns."""
-    return spark.read.parquet(f"{table_dir}/{name}.parquet")
-
-
-def read_texts(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read a table whose text is about to be processed, using every core even if the table is small."""
-    n_files, n_bytes = files.count_and_size(spark, f"{table_dir}/{name}.parquet")
-    return spread_small_input(read_table(spark, table_dir, name), n_files, n_bytes)
-
-
-def multilingual_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
-    """The vocabulary in `RANK_FILE`, from a folder that defaults to the environment variable ``TOKENIZER_DIR``."""
-    return byte_bpe.Vocabulary.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-
-
 def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cut from every document the passages of 50 words or more that repeat an earlier one, and list the cuts."""
     return substring_dedup.find_repeats(read_texts(spark, table_dir, "documents"))
