@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
+HIDING_MARKS = ("_", ".")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,7 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def as_pattern(spark: SparkSession, path: str) -> str:
     """Readers take paths as glob patterns. One that exists as it stands has its special characters escaped."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) if exists(spark, path) else path
+    return escaped(path) if exists(spark, path) else path
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all of its folders."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
 
 
 def require_input(spark: SparkSession, path: str) -> None:
@@ -46,6 +59,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def visible_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or below a path or glob pattern. Names that start with ``_`` or ``.`` hide a file or a sub-folder.
+
+    Each level of the tree is listed and sent over from the JVM as a whole, rather than entry by entry.
+    """
+    filesystem, _ = locate(spark, path)
+    hadoop, commons = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.commons.lang3
+    level, found, is_top = filesystem.globStatus(locate(spark, as_pattern(spark, path))[1]), [], True
+    while level:
+        entries = re.findall(r"(?s)path=(.*?); isDirectory=(true|false)", commons.ArrayUtils.toString(level))
+        shown = {name for name, _ in entries if not name.rpartition("/")[2].startswith(HIDING_MARKS)}
+        found += [name for name, is_folder in entries if is_folder == "false" and name in shown]
+        folders = "\0".join(name for name, is_folder in entries if is_folder == "true" and (is_top or name in shown))
+        below = hadoop.util.StringUtils.stringToPath(commons.StringUtils.splitByWholeSeparator(folders, "\0"))
+        level, is_top = filesystem.listStatus(below), False
+    return found
+
+
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below a path or glob pattern, and their bytes."""
     filesystem, _ = locate(spark, path)
@@ -59,6 +90,29 @@ def create_empty(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; fails if there is one already."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex[:12]}"
+    filesystem, location = locate(spark, draft)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     require_new(spark, new_path)

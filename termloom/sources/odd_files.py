@@ -1,0 +1,76 @@
+"""The text files that Spark's own reader would hide or take for compressed, because of their names."""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.plans.spread import cores
+from termloom.sources import files
+from termloom.sources.streams import can_open, open_bytes
+
+# Spark's listing leaves out names with this ending.
+UNLISTED_ENDING = "._COPYING_"
+
+# The extensions that Spark decompresses, and how a file that really has that format begins.
+SIGNATURES = {
+    ".bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
+    ".deflate": rb"\x78[\x01\x5e\x9c\xda]",
+    ".gz": rb"\x1f\x8b",
+    ".gzip": rb"\x1f\x8b",
+    ".lz4": rb"\x00...(\x00|\Z)|\x04\x22\x4d\x18",
+    ".snappy": rb"\x00...(\x00|\Z)|\xff\x06\x00\x00",
+    ".zst": rb"\x28\xb5\x2f\xfd",
+    ".zstd": rb"\x28\xb5\x2f\xfd",
+}
+_SIGNATURE_BYTES = 10
+_BATCH_CHARACTERS = 1 << 20
+
+
+def misnamed(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that are named like compressed ones but do not begin like them. The executors take the look."""
+    named = [path for path in paths if _signature(path)]
+    if not named:
+        return []
+    n_bytes = _SIGNATURE_BYTES
+
+    def first_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open_bytes(path) as stream:
+                yield pa.record_batch({"path": [path], "head": [stream.read(n_bytes)]})
+
+    if can_open(named[0]):
+        heads = _dealt_out(spark, named).mapInArrow(first_bytes, "path string, head binary")
+    else:
+        whole = spark.read.format("binaryFile").load([files.escaped(path) for path in named])
+        heads = whole.select("path", F.substring("content", 1, n_bytes))
+    return [path for path, head in heads.collect() if not re.match(_signature(path), head, re.DOTALL)]
+
+
+def read_as_they_are(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stream uncompressed files as ``[path, line]``, cut and decoded as `termloom.sources.text.read_lines` says."""
+    batch_characters = _BATCH_CHARACTERS
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with io.TextIOWrapper(open_bytes(path, batch_characters), "utf-8", "replace") as text:
+                first = text.readline().removeprefix("\N{BYTE ORDER MARK}")
+                lines = [first] if first else []
+                while lines:
+                    yield pa.record_batch({"path": [path] * len(lines), "line": [line.rstrip("\n") for line in lines]})
+                    lines = text.readlines(batch_characters)
+
+    return _dealt_out(spark, paths).mapInArrow(read, "path string, line string")
+
+
+def _signature(path: str) -> bytes | None:
+    return SIGNATURES.get(path[path.rfind(".") :].lower())
+
+
+def _dealt_out(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": paths})).repartition(min(len(paths), cores(spark)))

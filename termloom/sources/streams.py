@@ -1,0 +1,34 @@
+"""Opening files inside Python tasks, through Arrow's file systems: a shared mount, HDFS, S3 or GCS."""
+
+from __future__ import annotations
+
+import re
+import sys
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, in which special characters are not escaped."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def can_open(path: str) -> bool:
+    """Whether Arrow has a driver for the store that a path lies in."""
+    try:
+        arrow_location(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def open_bytes(path: str, buffer_bytes: int | None = None) -> pa.NativeFile:
+    """A file's bytes as they are, whatever its name suggests."""
+    filesystem, location = arrow_location(path)
+    return filesystem.open_input_stream(location, compression=None, buffer_size=buffer_bytes)

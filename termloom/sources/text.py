@@ -2,35 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources import files
+from termloom.sources.odd_files import UNLISTED_ENDING, misnamed, read_as_they_are
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The low 33 bits of ``monotonically_increasing_id`` are a row's place in its partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
-# Hadoop looks for a checksum file beside each local file, and trips over a colon in the name while doing so.
-_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_READ_OPTIONS = {
+    # This also keeps folders named key=value from being taken for partitions, beside which files are ignored.
+    "recursiveFileLookup": "true",
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
+    # Hadoop looks for a checksum file beside each local file, and trips over a colon in the name while doing so.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 file, or all files of a folder or glob pattern: ``[file_name, line]``.
+    """Read a UTF-8 file, or all files at any depth below a folder or glob pattern: ``[file_name, line]``.
 
     Lines end at CRLF, CR or LF. A byte order mark that opens a file is dropped, and damaged bytes
-    become U+FFFD. Files named ``_*`` or ``.*`` are bookkeeping and are left out. Large files are
-    split over many tasks, and compressed files are recognised by their extension.
+    become U+FFFD. Files and sub-folders named ``_*`` or ``.*`` are bookkeeping and are left out; any other file
+    is read or fails the job. A file counts as compressed if both its extension and its first bytes say so. Large
+    files are split over many tasks.
     """
+    return read_tree(spark, path).drop("folder")
+
+
+def read_tree(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with each file's folder below `path`, which is empty at the top: ``[folder, file_name, line]``."""
     files.require_input(spark, path)
-    escaped_name = F.col("_metadata.file_name")
-    is_hidden = escaped_name.startswith("_") | escaped_name.startswith(".")
-    visible = spark.read.options(**_PLAIN_LOCAL_FILES).text(files.as_pattern(spark, path)).where(~is_hidden)
-    return visible.select(
-        F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.make_valid_utf8("value").alias("line"),
-    )
+    visible = files.visible_files(spark, path)
+    depth = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, path)).rstrip("/").count("/")
+    unlisted = re.compile(rf"(/[^/]*){{{depth}}}/.*{re.escape(UNLISTED_ENDING)}/|.*{re.escape(UNLISTED_ENDING)}\Z", re.S)
+    odd = {name for name in visible if unlisted.match(re.sub(_SCHEME_AND_HOST, "", name))} | {*misnamed(spark, visible)}
+
+    escaped_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    lines = spark.read.options(**_READ_OPTIONS).text(files.as_pattern(spark, path))
+    lines = lines.select(F.url_decode(escaped_path).alias("path"), F.make_valid_utf8("value").alias("line"))
+    # Spark's listing shows some hidden names too. Comparing counts spares all other inputs a test of every row.
+    if odd or len(lines._jdf.inputFiles()) != len(visible):
+        is_hidden = _local_part("path").rlike(rf"(?s)^(/[^/]*+){{{depth}}}.*/[_.]|/[_.][^/]*\z")
+        is_odd = _local_part("path").isin([re.sub(_SCHEME_AND_HOST, "", name) for name in odd])
+        lines = lines.where(~is_hidden & ~is_odd)
+    if odd:
+        lines = lines.unionByName(read_as_they_are(spark, sorted(odd)))
+    folder = F.regexp_extract(_local_part("path"), rf"(?s)^(?:/[^/]*+){{{depth}}}/(.*)/", 1)
+    return lines.select(folder.alias("folder"), F.substring_index("path", "/", -1).alias("file_name"), "line")
 
 
 def to_lines(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -67,3 +94,7 @@ def write_lines(lines: DataFrame, path: str, min_files: int = 0) -> None:
         for number in sorted({f"{n:05d}" for n in range(min_files)} - written):
             files.create_empty(spark, f"{path}/part-{number}-empty.txt")
     files.mark_complete(spark, path)
+
+
+def _local_part(path: str) -> Column:
+    return F.regexp_replace(path, _SCHEME_AND_HOST, "")
