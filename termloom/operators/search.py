@@ -32,7 +32,7 @@ def ranked_search(docs: DataFrame, searches: DataFrame, k: int = 10) -> DataFram
     scores = hits.groupBy("search_id", "doc_id").agg(
         F.count("*").cast("int").alias("matched"), F.sum(F.col("tf") * idf(entries.totals["records"])).alias("score")
     )
-    return _best(scores, "doc_id", k)
+    return rank_matches(scores, "doc_id", k)
 
 
 def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -50,7 +50,7 @@ def bm25_search(docs: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1
     rarity = F.log1p((n_documents - holders + 0.5) / (holders + 0.5))
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
     matches = even_lookup(hits, lengths, "doc_id").groupBy("search_id", "doc_id")
-    return _best(matches.agg(F.sum(rarity * saturation).alias("score")), "doc_id", k)
+    return rank_matches(matches.agg(F.sum(rarity * saturation).alias("score")), "doc_id", k)
 
 
 def all_terms_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -73,20 +73,15 @@ def phrase_search(docs: DataFrame, searches: DataFrame) -> DataFrame:
     return found.groupBy("search_id", "doc_id").agg(F.count("*").alias("hits"), F.min("pos").alias("first_pos"))
 
 
-def matching_records(docs: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every record whose own text holds all terms of a search: ``[search_id, *]``, without the text.
+def matching_records(docs: DataFrame, wanted: Sized) -> DataFrame:
+    """Every record whose own text holds all `search_terms` of a search: ``[search_id, *]``, without the text.
 
-    Each search is filed under its longest term, likely its rarest, and tried only on the records that
-    hold that term. There is no aggregation, so `docs` may be a stream.
+    The columns other than ``text`` must tell the records apart. A record travels as one narrow row per term.
     """
-    needs = searches.select("search_id", F.array_distinct(index_terms("search_text")).alias("needed"))
-    longest = F.array_max(F.transform("needed", lambda term: F.struct(F.length(term), term.alias("term")))).term
-    filed = checkpoint(needs.where(F.size("needed") > 0).withColumn("term", longest))
-
     others = [name for name in docs.columns if name != "text"]
-    held = terms_in_context(docs, others, lambda text: F.array_distinct(index_terms(text)), "text").drop("pos")
-    complete = F.size(F.array_except("needed", "terms")) == 0
-    return lookup(held, filed, "term").where(complete).select("search_id", *others)
+    held = docs.select(*others, F.explode(F.array_distinct(index_terms("text"))).alias("term"))
+    found = lookup(held, wanted, "term").groupBy("search_id", "n_terms", *others).agg(F.count("*").alias("matched"))
+    return found.where(F.col("matched") == F.col("n_terms")).select("search_id", *others)
 
 
 def expand_searches(lines: DataFrame, searches: DataFrame, k: int = 5) -> DataFrame:
@@ -104,7 +99,7 @@ def expand_searches(lines: DataFrame, searches: DataFrame, k: int = 5) -> DataFr
     own_terms = wanted.select("search_id", F.col("w1").alias("term"))
     new = lookup(candidates, own_terms, ["search_id", "term"], "left_anti")
     scored = even_lookup(new, idf_table(lines, terms, "line"), "term")
-    return _best(scored.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score")), "term", k)
+    return rank_matches(scored.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score")), "term", k)
 
 
 def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:
@@ -124,5 +119,6 @@ def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:
     return entries, lookup(postings, wanted.derive(even_lookup(rarities, wanted, "term")), "term", load="holders")
 
 
-def _best(scores: DataFrame, tie_break: str, k: int) -> DataFrame:
+def rank_matches(scores: DataFrame, tie_break: str, k: int) -> DataFrame:
+    """The `k` rows of each search with the highest ``score``, numbered in ``rank``."""
     return top_per_group(scores, ["search_id"], [comparable("score").desc(), tie_break], k)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +10,7 @@ SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 # Spark does not cut files into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
-_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+WIDTH_SETTING = "spark.sql.shuffle.partitions"
 
 
 def cores(spark: SparkSession) -> int:
@@ -23,18 +20,7 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get(_WIDTH_SETTING))
-
-
-@contextmanager
-def shuffle_width_of(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Set the session's shuffle width for a ``with`` block. A stream started in it keeps that width."""
-    before = shuffle_width(spark)
-    spark.conf.set(_WIDTH_SETTING, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_WIDTH_SETTING, before)
+    return int(spark.conf.get(WIDTH_SETTING))
 
 
 def guessed_bytes(frame: DataFrame) -> int:

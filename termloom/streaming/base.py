@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from termloom.plans.spread import shuffle_width, shuffle_width_of
+from termloom.plans.spread import WIDTH_SETTING, shuffle_width
+from termloom.session import session_settings
 from termloom.sources.batch_table import BatchTable, Merge
 
+# Streams accept lines however late they are, so their state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose progress and results live together in `folder`.
@@ -35,12 +44,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process new input `every` so often, say ``"1 minute"``, or by default only what has arrived so far.
 
+        State is kept on disk, in RocksDB, unless the session has chosen a state store of its own.
+
         :param partitions: the width of the job's shuffles, by default the session's. Each partition has a
             state store that every batch must save, and their number is fixed at the job's first start.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with shuffle_width_of(self.spark, partitions or shuffle_width(self.spark)):
+        state = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(self.spark, {**state, WIDTH_SETTING: str(partitions or shuffle_width(self.spark))}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:

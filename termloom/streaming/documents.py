@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from termloom.operators.counts import sum_by_key
-from termloom.operators.search import matching_records
+from termloom.operators.search import matching_records, search_terms
 from termloom.operators.tfidf import index_entries, weigh_entries
 from termloom.sources.batch_table import BatchTable
 from termloom.sources.document_lines import bad_id_lines, parse_documents
 from termloom.sources.tables import SCHEMAS
-from termloom.streaming.base import StreamJob
+from termloom.streaming.base import StreamJob, store_summaries
 
 
 class LiveIndex(StreamJob):
@@ -45,19 +45,19 @@ class LiveIndex(StreamJob):
 class SearchAlerts(StreamJob):
     """One alert per saved search and record that holds all its terms: ``[search_id, line_id, doc_id, landed_at]``.
 
-    The job has no state, and Spark's file sink appends each batch exactly once.
+    The job has no state; each batch's alerts are appended exactly once.
     """
 
-    SCHEMA = "search_id bigint, line_id bigint, doc_id bigint, landed_at timestamp"
-
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame):
         super().__init__(spark, folder)
         self.searches = searches
-        self.path = f"{folder}/alerts"
+        schema = "search_id bigint, line_id bigint, doc_id bigint, landed_at timestamp"
+        self.table = BatchTable(spark, f"{folder}/alerts", schema)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = parse_documents(stream, strict=False).select("line_id", "doc_id", "landed_at", "text")
-        return matching_records(records, self.searches).writeStream.format("parquet").option("path", self.path)
+        wanted = search_terms(self.searches)
+        return store_summaries(records, self.table, lambda batch: matching_records(batch, wanted))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        return self.table.read()

@@ -51,7 +51,8 @@ class WatchTermBursts(StreamJob):
     """Runs of mentions with no pause longer than `gap_minutes`: ``[term, first_at, last_at, cnt]``.
 
     Spark's session windows can be updated only behind a watermark, which would drop late lines. So bursts
-    are kept as spans of time, and each batch's spans are merged with the stored ones that they touch.
+    are kept as spans of time. A batch stores only its own spans, whatever the length of the history; spans that
+    touch are replaced by one when the table is read or compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watched: Sized, gap_minutes: int = 30):
@@ -59,7 +60,7 @@ class WatchTermBursts(StreamJob):
         self.watched = watched
         self.gap_micros = gap_minutes * 60_000_000
         schema = "term string, first_at timestamp, last_at timestamp, cnt bigint"
-        self.table = BatchTable(spark, f"{folder}/bursts", schema, self._join_spans, max_parts=1)
+        self.table = BatchTable(spark, f"{folder}/bursts", schema, self._join_spans)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return store_summaries(_mentions(stream, self.watched), self.table, self._bursts)

@@ -1,6 +1,6 @@
 """Temporary changes to how Spark and the library plan their work."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -9,26 +9,12 @@ from pyspark.sql import SparkSession
 from termloom.operators import cooccurrence
 from termloom.plans import joins
 from termloom.plans.sized import BROADCAST_SETTING
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+from termloom.session import session_settings
 
 
 @contextmanager
 def plans_for_large_data(spark: SparkSession) -> Iterator[None]:
-    """No broadcasts, tiled groups, and pairs counted after the shuffle."""
+    """No broadcasts, tiled groups, and pairs merged as partial stripes."""
     with pytest.MonkeyPatch.context() as patched, session_settings(spark, {BROADCAST_SETTING: "0"}):
         patched.setattr(cooccurrence, "MODEST_PAIRS_PER_CORE", -1)
         patched.setattr(joins, "TILE_ROWS", 3)

@@ -1,18 +1,21 @@
 """Reading and writing text, parsing document lines, and the table that grows by batches."""
 
+import bz2
 import gzip
 import random
+import shutil
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from termloom.operators.counts import sum_by_key
-from termloom.sources import keyed_text
+from termloom.sources import files, keyed_text, odd_files
 from termloom.sources.batch_table import BatchTable
 from termloom.sources.document_lines import load_documents, parse_documents
 from termloom.sources.tables import SCHEMAS
-from termloom.sources.text import read_lines, to_lines, write_lines
+from termloom.sources.text import read_lines, read_tree, to_lines, write_lines
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import UPLOADS, odd_document_lines
@@ -23,9 +26,10 @@ def failing(frame):
     return frame.repartition(2).where(F.raise_error(F.spark_partition_id().cast("string")).isNull())
 
 
-def test_a_folder_is_read_whatever_its_endings_marks_and_damage(spark, tmp_path):
+@pytest.mark.parametrize("ending", ["", ".gz", ".bz2", ".zstd", "._COPYING_"])
+def test_a_folder_is_read_whatever_its_names_endings_marks_and_damage(spark, tmp_path, ending):
     noise = bytes(random.Random(1).choices(b"a\n\r\x80\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff", k=3000))
-    contents = {**UPLOADS, "noise": noise}
+    contents = {"a.txt": b"plain", **{name + ending: content for name, content in {**UPLOADS, "noise": noise}.items()}}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     visible = {name: content for name, content in contents.items() if name[0] not in "_."}
@@ -38,6 +42,32 @@ def test_a_single_compressed_file_is_read(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path / "a.txt.gz")), [("a.txt.gz", "x"), ("a.txt.gz", "y")])
 
 
+@pytest.mark.parametrize("arrow_reaches_store", [True, False])
+def test_compression_takes_both_the_name_and_the_first_bytes(spark, tmp_path, monkeypatch, arrow_reaches_store):
+    monkeypatch.setattr(odd_files, "can_open", lambda path: arrow_reaches_store)
+    contents = {"a.gz": gzip.compress(b"BZh9"), "b.bz2": bz2.compress(b"BZh9"), "c.gz": b"BZh9", "d.bz2": b"BZh9"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert_rows(read_lines(spark, str(tmp_path)), [(name, "BZh9") for name in contents])
+
+
+def test_a_damaged_compressed_file_fails_the_job(spark, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress(random.Random(1).randbytes(9000))[:4000])
+    with pytest.raises((PySparkException, Py4JJavaError), match="a.gz"):
+        read_lines(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("extras", [[], ["_a=b/x", "_metadata/x", "up._COPYING_/x"]])
+def test_sub_folders_are_read_at_any_depth(spark, tmp_path, extras):
+    root = tmp_path / "_root"
+    names = ["a.txt", "d/b.txt", "day=1/b.txt", "day=1/late + 50%/c", "_staging/x", "d/.git/x", *extras]
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+    visible = [name for name in names if not name.startswith(("_", "d/."))]
+    assert_rows(read_tree(spark, str(root)), [(*name.rpartition("/")[::2], name) for name in visible])
+
+
 def test_a_path_is_a_pattern_only_if_no_file_has_that_name(spark, tmp_path):
     for name in ("a[1]", "a1", "a2"):
         (tmp_path / name).write_text("x")
@@ -144,6 +174,22 @@ class TestBatchTable:
         assert_rows(table.read(), [("a", 2)])
         assert_rows(before, [("a", 1)])
 
+    def test_a_long_history_does_not_slow_a_batch_down(self, spark, table, frame, tmp_path, monkeypatch):
+        def file_operations(batch):
+            calls, locate = [], files.locate
+            with monkeypatch.context() as patched:
+                patched.setattr(files, "locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
+                patched.delattr(files, "names_in")
+                assert BatchTable(spark, str(tmp_path), self.SCHEMA).add(batch, frame([("a", 1)], self.SCHEMA))
+            return len(calls)
+
+        table.add("first", frame([("a", 1)], self.SCHEMA))
+        early = file_operations("second")
+        for number in range(2, 10_000):
+            shutil.copy(tmp_path / "commits" / f"{1:010d}.json", tmp_path / "commits" / f"{number:010d}.json")
+        assert file_operations("late") <= early + 60
+        assert_rows(table.read(), [("a", 3)])
+
     def test_a_batch_name_cannot_be_a_path(self, table, frame):
         with pytest.raises(ValueError, match="batch name"):
             table.add("../x", frame([], self.SCHEMA))

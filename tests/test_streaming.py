@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termloom.operators.search import matching_records, search_terms
 from termloom.operators.watch import watch_list
 from termloom.plans.spread import shuffle_width
 from termloom.sources.batch_table import BatchTable
@@ -76,6 +77,7 @@ def test_a_running_job_has_its_own_number_of_state_partitions(spark, tmp_path):
         query.processAllAvailable()
         assert_rows(job.read(), [("a", 2)])
         assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == 2
+        assert list(tmp_path.glob("job/progress/state/0/0/*.changelog")), "the state is not in RocksDB"
     finally:
         query.stop()
 
@@ -124,6 +126,7 @@ def test_a_late_mention_joins_two_bursts(feed, frame):
     assert_rows(job.read(), [burst(0, 0, 2), burst(60, 60, 2), burst(just_over, just_over, 2)])
     job = feed(WatchTermBursts, mentions(30), mentions(10, 10), sides=sides)
     assert_rows(job.read(), [burst(0, 60, 10), burst(just_over, just_over, 2)])
+    assert job.table.unused_folders() == [], "stored bursts were rewritten"
 
 
 def test_the_live_index_equals_a_fresh_one_and_keeps_bad_lines_aside(feed):
@@ -148,3 +151,11 @@ def test_each_matching_record_raises_one_alert(feed, frame, as_if_huge):
     ]
     feed(SearchAlerts, rows[:20], table="doc_lines", sides=sides)
     assert_rows(feed(SearchAlerts, rows[20:], table="doc_lines", sides=sides).read(), expected)
+
+
+def test_a_record_is_shuffled_as_single_terms(docs_of, frame, as_if_huge):
+    wanted = search_terms(frame([(1, "a b")], SCHEMAS["saved_searches"]))
+    plan = matching_records(docs_of([(1, "b a c")]), wanted)._jdf.queryExecution().sparkPlan()
+    steps = (plan.p(number) for number in range(len(plan.toString().splitlines())))
+    joins = [step.left().schema().simpleString() for step in steps if step and step.nodeName() == "SortMergeJoin"]
+    assert joins and not any("array" in columns or "text" in columns for columns in joins)
