@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.tokens import terms
 from termloom.graph.components import connected_components
-from termloom.operators.pairs import forward_pairs, per_pair
+from termloom.operators.cooccurrence import pair_counts
+from termloom.operators.pairs import only_terms, spaced
 from termloom.operators.tfidf import idf_table
 from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
 from termloom.plans.sized import Sized, checkpoint
@@ -19,9 +20,6 @@ from termloom.plans.sized import Sized, checkpoint
 MIN_SHARED_LINES = 3
 ONE_LINE_IN = 10
 
-# Couples are screened with the frequencies of at most so many terms, few enough to broadcast.
-MAX_SCREENING_TERMS = 1_000_000
-
 
 def line_frequencies(lines: DataFrame) -> Sized:
     """The number of lines that hold each term: ``[term, df]``."""
@@ -29,29 +27,15 @@ def line_frequencies(lines: DataFrame) -> Sized:
 
 
 def strong_links(lines: DataFrame, frequencies: Sized) -> DataFrame:
-    """The links, each in both directions: ``[term, neighbour]``."""
-    couples = forward_pairs(lines, tokenize=lambda line: F.sort_array(F.array_distinct(terms(line))))
-    counted = per_pair(_possible_links(couples, frequencies), F.count("*").alias("shared"))
+    """The links, each in both directions: ``[term, neighbour]``. Terms too rare to have any are never paired."""
     recurring = frequencies.where(F.col("df") >= MIN_SHARED_LINES)
-    links = _with_frequencies(counted.where(F.col("shared") >= MIN_SHARED_LINES), recurring, "inner")
-    strong = links.where(F.col("shared") * ONE_LINE_IN >= F.col("df_w1") + F.col("df_w2"))
-    return checkpoint(strong.select(F.stack(F.lit(2), "w1", "w2", "w2", "w1").alias("term", "neighbour"))).frame
-
-
-def _possible_links(couples: DataFrame, frequencies: Sized) -> DataFrame:
-    """Drop, before the shuffle, the couples that would be too weak even if the rarer term never came alone."""
-    cut_off = max(frequencies.totals["df_sum"] // MAX_SCREENING_TERMS, MIN_SHARED_LINES - 1)
-    known = _with_frequencies(couples, checkpoint(frequencies.frame.where(F.col("df") > cut_off)), "left")
-    most_shared = F.least(F.coalesce("df_w1", F.lit(cut_off)), F.coalesce("df_w2", F.lit(cut_off)))
-    fewest_lines = F.zeroifnull("df_w1") + F.zeroifnull("df_w2")
-    return known.where((most_shared >= MIN_SHARED_LINES) & (most_shared * ONE_LINE_IN >= fewest_lines))
-
-
-def _with_frequencies(couples: DataFrame, frequencies: Sized, how: str) -> DataFrame:
+    held = only_terms(lines, recurring, "df", lambda line: F.sort_array(F.array_distinct(terms(line))))
+    links = pair_counts(held, tokenize=spaced, weight="copies").where(F.col("cnt") >= MIN_SHARED_LINES)
     for end in ("w1", "w2"):
-        holders = frequencies.select(F.col("term").alias(end), F.col("df").alias(f"df_{end}"))
-        couples = lookup(couples, holders, end, how, load=f"df_{end}")
-    return couples
+        holders = recurring.select(F.col("term").alias(end), F.col("df").alias(f"df_{end}"))
+        links = lookup(links, holders, end, load=f"df_{end}")
+    strong = links.where(F.col("cnt") * ONE_LINE_IN >= F.col("df_w1") + F.col("df_w2"))
+    return checkpoint(strong.select(F.stack(F.lit(2), "w1", "w2", "w2", "w1").alias("term", "neighbour"))).frame
 
 
 def association_groups(lines: DataFrame) -> DataFrame:

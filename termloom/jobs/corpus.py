@@ -43,7 +43,7 @@ class Corpus:
     @cached_property
     def pair_counts(self) -> DataFrame:
         if self.shared or self.n_bytes >= LARGE_BYTES_PER_CORE * cores(self.spark):
-            return store(cooccurrence.pair_counts(self.lines, margins=self.margins)).frame
+            return store(cooccurrence.pair_counts(self.lines)).frame
         return cooccurrence.pair_counts(self.lines)
 
     @cached_property

@@ -10,58 +10,39 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import after
 from termloom.functions.numbers import sum_if
-from termloom.operators.pairs import counted_pairs, followers, in_byte_order, line_stripes, occurrences, per_pair
+from termloom.functions.tokens import Tokenizer, terms
+from termloom.operators.pairs import LinePairs, followers, in_byte_order, per_pair
+from termloom.operators.stripe_grid import merge_partial_stripes
 from termloom.operators.tokenize import terms_in_context
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
-from termloom.plans.salting import SALT, Salting
 from termloom.plans.sized import Sized, checkpoint
-from termloom.plans.spread import cores, guessed_bytes, shuffle_width
+from termloom.plans.spread import cores
 
 # Up to this many pairs per core, all cells of a task fit into its memory.
-MODEST_PAIRS_PER_CORE = 10_000_000
-# An input of up to this many bytes per core is taken to be modest without a look at its lines.
-MODEST_BYTES_PER_CORE = 1 << 20
-TYPICAL_TERM_BYTES = 7
+MODEST_PAIRS_PER_CORE = 2_000_000
 
-# The shuffle of a large input aims at this many pairs per task, within a limit on the number of tasks.
-PAIRS_PER_TASK = 2_000_000
-MAX_TASKS_PER_CORE = 16
-# The number of first terms whose cells a task can be trusted to hold.
-MAX_COMMON_TERMS = 256
 
-
-def pair_counts(lines: DataFrame, by: Sequence[str] = (), margins: Sized | None = None) -> DataFrame:
+def pair_counts(
+    lines: DataFrame, by: Sequence[str] = (), tokenize: Tokenizer = terms, weight: str | None = None
+) -> DataFrame:
     """The number of pairs per ordered couple of terms: ``[*by, w1, w2, cnt]``.
 
-    On a modest input every task sums its own pairs before the shuffle. On a large one that pays only for
-    the commonest first terms: the pairs of the others hardly repeat within a task and would overflow its
-    memory. Their occurrences are sent to a task per term instead, and the pairs are made and counted there.
+    On a modest input Spark's own aggregation sums the pairs. On a large one its hash tables would spill in every
+    task, so the pairs go through `merge_partial_stripes`. Either way the lines are read twice and tokenized once.
 
-    :param margins: the `margin_table` of the lines, if it is at hand.
+    :param by: columns with few values, such as a week or a feed.
+    :param weight: a column without nulls that says how much each pair of a line counts, instead of 1.
     """
-    spark = lines.sparkSession
-    if (margins.totals["pairs"] if margins else _rough_pair_count(lines)) <= MODEST_PAIRS_PER_CORE * cores(spark):
-        return sum_cells(counted_pairs(lines, by), by)
-
-    margins = margins or margin_table(lines)
-    n_pairs = margins.totals["pairs"]
-    tasks = max(shuffle_width(spark), min(n_pairs // PAIRS_PER_TASK, MAX_TASKS_PER_CORE * cores(spark)))
-    loads = margins.frame.select(F.col("term").alias("w1"), "starts")
-    salting = Salting.for_loads(loads, ["w1"], F.col("starts"), tasks)
-    is_common = salting.among_hottest(MAX_COMMON_TERMS)
-
-    at_source = sum_cells(counted_pairs(lines, by).where(is_common), by)
-    at_destination = _count_at_destination(occurrences(lines, by).where(~is_common), by, salting, tasks)
-    if salting.hot_keys > MAX_COMMON_TERMS:
-        at_destination = sum_cells(at_destination, by)
-    return at_source.unionByName(at_destination)
+    pairs = LinePairs(lines, [*by, weight] if weight else by, tokenize)
+    if not _is_modest(pairs, lines):
+        return merge_partial_stripes(pairs, by, weight)
+    return sum_cells(pairs.counted().withColumn("cnt", F.col("cnt") * (F.col(weight) if weight else 1)), by)
 
 
 def pair_counts_by_stripes(lines: DataFrame) -> DataFrame:
-    """The rows of `pair_counts`, reached by adding up each term's stripes entry by entry."""
-    entries = line_stripes(lines).select("w1", F.inline_outer("stripe"))
-    return sum_cells(entries.where(F.col("w2").isNotNull()))
+    """The rows of `pair_counts`, reached by merging each term's partial stripes however small the input is."""
+    return merge_partial_stripes(LinePairs(lines))
 
 
 def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +52,7 @@ def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pair_counts_of(lines: DataFrame, leaders: Sized) -> DataFrame:
     """The rows of `pair_counts` whose ``w1`` is in `leaders`, without making any other pairs."""
-    pairs = followers(lookup(occurrences(lines), leaders.select("w1"), "w1", "left_semi"))
+    pairs = followers(lookup(LinePairs(lines).tails(), leaders.select("w1"), "w1", "left_semi"))
     return per_pair(pairs, F.count("*").alias("cnt"))
 
 
@@ -110,13 +91,13 @@ def with_relative_frequency(cells: DataFrame, margins: Sized) -> DataFrame:
 def relative_frequency(lines: DataFrame) -> DataFrame:
     """Each cell's share of all pairs that start with its ``w1``: ``[w1, w2, cnt, rel_freq]``."""
     margins = margin_table(lines)
-    return with_relative_frequency(pair_counts(lines, margins=margins), margins)
+    return with_relative_frequency(pair_counts(lines), margins)
 
 
 def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
     """The `k` commonest followers of each term: ``[w1, w2, cnt, rel_freq, rank]``."""
     margins = margin_table(lines)
-    best = top_per_group(pair_counts(lines, margins=margins), ["w1"], [F.desc("cnt"), "w2"], k)
+    best = top_per_group(pair_counts(lines), ["w1"], [F.desc("cnt"), "w2"], k)
     return with_relative_frequency(best, margins).select("w1", "w2", "cnt", "rel_freq", "rank")
 
 
@@ -125,11 +106,14 @@ def symmetric_counts(lines: DataFrame, with_diagonal: bool = True) -> DataFrame:
 
     ``forward_cnt`` counts the pairs with ``w1`` first, which includes a term paired with itself.
     """
-    pairs = counted_pairs(lines)
+    pairs = LinePairs(lines)
+    if _is_modest(pairs, lines):
+        folded = in_byte_order(pairs.counted().withColumn("in_order", F.col("w1") <= F.col("w2")))
+        counts = per_pair(folded, sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt"))
+    else:
+        counts = merge_partial_stripes(pairs, folded=True)
     if not with_diagonal:
-        pairs = pairs.where(F.col("w1") != F.col("w2"))
-    folded = in_byte_order(pairs.withColumn("in_order", F.col("w1") <= F.col("w2")))
-    counts = per_pair(folded, sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt"))
+        counts = counts.where(F.col("w1") != F.col("w2"))
     return counts.select("w1", "w2", "forward_cnt", (F.col("cnt") - F.col("forward_cnt")).alias("backward_cnt"), "cnt")
 
 
@@ -166,18 +150,5 @@ def frequent_phrases(lines: DataFrame, min_count: int = 5, max_terms: int = 4) -
     return joined.select("phrase", "n_terms", "cnt", (F.col("cnt") / F.col("continued")).alias("rel_freq"))
 
 
-def _rough_pair_count(lines: DataFrame) -> float:
-    """Guess the number of pairs from the lengths of the lines, without tokenizing them."""
-    if guessed_bytes(lines) <= MODEST_BYTES_PER_CORE * cores(lines.sparkSession):
-        return 0
-    return lines.agg(F.sum((F.octet_length("line") / TYPICAL_TERM_BYTES) ** 2 / 2)).first()[0] or 0
-
-
-def _count_at_destination(occurring: DataFrame, by: Sequence[str], salting: Salting, tasks: int) -> DataFrame:
-    """Count the pairs of `occurrences` with one shuffled row per occurrence. A salted term has cells per salt."""
-    packed = occurring.select(*by, "w1", F.concat_ws(" ", "tail").alias("tail"))
-    arrived = salting.scatter(packed).repartition(tasks, "w1", SALT)
-    pairs = arrived.withColumn("w2", F.explode(F.split("tail", " "))).where(F.col("w2") != "")
-    # The follower is grouped as bytes for the reason given in `per_pair`.
-    cells = pairs.groupBy(*by, "w1", SALT, F.col("w2").cast("binary").alias("w2")).agg(F.count("*").alias("cnt"))
-    return cells.select(*by, "w1", F.col("w2").cast("string"), "cnt")
+def _is_modest(pairs: LinePairs, lines: DataFrame) -> bool:
+    return pairs.estimate <= MODEST_PAIRS_PER_CORE * cores(lines.sparkSession)

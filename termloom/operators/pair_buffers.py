@@ -1,0 +1,103 @@
+"""Summing the pairs of a few million at a time inside a task, with terms as small numbers.
+
+Sorting numbers needs no hash table of strings, which is what makes a task spill when its pairs hardly repeat.
+"""
+
+from __future__ import annotations
+
+import sys
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+BUFFER_PAIRS = 1 << 22
+# A term takes the room of so many pairs. A buffer thus has about 2**18 terms at most, so that two of them and a
+# tile of a grid with this side fit into one 64-bit key.
+_TERM_ROOM = 16
+MAX_GRID_SIDE = 1 << 13
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Cells(NamedTuple):
+    """Summed pairs, sorted by tile and first term. Terms are positions in `vocabulary`."""
+
+    vocabulary: pa.Array
+    tiles: np.ndarray
+    firsts: np.ndarray
+    seconds: np.ndarray
+    sums: np.ndarray
+
+
+def buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows of `LinePairs.spans` so that each group has about `BUFFER_PAIRS` pairs."""
+    held, filled = [], 0
+    for batch in batches:
+        near, far = _lengths(batch["span"]), _lengths(batch["beyond"])
+        room = np.where(far > 0, near * far, near * near // 2) + _TERM_ROOM * (near + far + 1)
+        numbers = (filled + np.cumsum(room)) // BUFFER_PAIRS
+        start = 0
+        for end in np.flatnonzero(np.diff(numbers, prepend=0)) + 1:
+            yield pa.concat_batches([*held, batch[start:end]])
+            held, start = [], end
+        held.append(batch[start:])
+        filled = (filled + room.sum()) % BUFFER_PAIRS
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sum_spans(spans: pa.RecordBatch, side: int = 1, weight: str | None = None) -> Cells:
+    """Sum a buffer's pairs, each counting 1 or the `weight` of its row.
+
+    A hash of each term picks one of `side` strips, and the strips of a cell's two terms pick its tile.
+    """
+    near, far = _lengths(spans["span"]), _lengths(spans["beyond"])
+    coded = pa.concat_arrays([spans["span"].flatten(), spans["beyond"].flatten()]).dictionary_encode()
+    size = len(coded.dictionary)
+    spelt = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    strips = np.fromiter(map(zlib.crc32, spelt), np.int64) % side
+    # The key of a pair is the sum of these two.
+    as_first, as_second = (strips * side * size + np.arange(size)) * size, strips * size * size + np.arange(size)
+    here, there = np.split(coded.indices.to_numpy(), [near.sum()])
+    near_ends, far_ends = np.cumsum(near), np.cumsum(far)
+    weights = spans[weight].to_numpy() if weight else np.ones(len(near), np.int64)
+
+    tails = (np.repeat(near_ends, near) - np.arange(1, len(here) + 1)) * np.repeat(far == 0, near)
+    later = np.repeat(np.arange(1, len(here) + 1) - (np.cumsum(tails) - tails), tails)
+    later += np.arange(len(later))
+    keys = np.repeat(as_first[here], tails)
+    keys += as_second[here][later]
+    parts = [(keys, np.repeat(np.repeat(weights, near), tails)) if weight else np.unique(keys, return_counts=True)]
+
+    for row in np.flatnonzero(far):
+        firsts, times = np.unique(here[near_ends[row] - near[row] : near_ends[row]], return_counts=True)
+        seconds, counts = np.unique(there[far_ends[row] - far[row] : far_ends[row]], return_counts=True)
+        products = np.outer(times * weights[row], counts)
+        parts.append((np.add.outer(as_first[firsts], as_second[seconds]).ravel(), products.ravel()))
+
+    keys, sums = add_up(*map(np.concatenate, zip(*parts))) if weight or len(parts) > 1 else parts[0]
+    leading = keys // max(size, 1)
+    tiles = leading // max(size, 1)
+    return Cells(coded.dictionary, tiles, leading - tiles * size, keys - leading * size, sums)
+
+
+def add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, and each amount's sum per key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    return keys[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal non-negative values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)

@@ -2,69 +2,162 @@
 
 A pair is any two positions on one line, the earlier term ``w1`` and the later term ``w2``, so a line of
 n terms has n(n-1)/2 of them. Ordinary lines are expanded in the task that reads them. A long line would
-stall that task, so it is cut into blocks of positions that are dealt out over the cluster, each along
-with the rest of its line. No line is shortened.
+stall that task, so it is cut once into disjoint blocks, which meet two by two after a shuffle. No line is shortened.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import after, histogram
+from termloom.functions.numbers import each_below
 from termloom.functions.tokens import Tokenizer, terms
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint
 from termloom.plans.spread import cores
 
 LONG_LINE_BYTES = 2_048
-BLOCK_TERMS = 256
+BLOCK_TERMS = 512
+# The pairs of ordinary lines are estimated from their length, at so many bytes per term.
+TYPICAL_TERM_BYTES = 6
+PAIRS_PER_TASK = 4_000_000
+# The most partitions that a Spark shuffle can have.
+_MAX_TASKS = (1 << 24) - 1
 
 
-def occurrences(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms) -> DataFrame:
-    """Every term occurrence with the array of terms after it on its line: ``[*keep, pos, w1, tail]``.
+class LinePairs:
+    """The pairs of some lines, each with the columns in `keep`.
 
-    Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
+    Making this reads the lines once, to estimate the pairs and to store the blocks of long lines. Each view of the
+    pairs reads them a second time, and no line is tokenized twice.
     """
-    whole = _ordinary_lines(lines, keep, tokenize).withColumns({"start": F.lit(0), "width": F.size("span")})
-    blocks = whole.unionByName(_long_line_blocks(lines, keep, tokenize).withColumn("width", F.lit(BLOCK_TERMS)))
-    leaders = blocks.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
-    offset = F.col("offset")
-    return leaders.select(*keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
 
-
-def followers(occurring: DataFrame) -> DataFrame:
-    """Replace the ``tail`` of `occurrences` by one row per later term ``w2``."""
-    others = [name for name in occurring.columns if name != "tail"]
+    def __init__(self, lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms):
+        self.keep = list(keep)
+        n_bytes, n_terms = F.octet_length("line"), F.size("terms")
+        is_ordinary = n_bytes <= LONG_LINE_BYTES
+        self._ordinary = lines.where(is_ordinary).select(*keep, tokenize("line").alias("span"))
+
+        ordinary = Observation()
+        guess = F.sum(F.when(is_ordinary, (n_bytes / TYPICAL_TERM_BYTES) ** 2 / 2)).alias("pairs")
+        long_lines = lines.select(*keep, "line").observe(ordinary, guess).where(~is_ordinary)
+        blocks = (
+            long_lines.select(*keep, F.monotonically_increasing_id().alias("_line"), tokenize("line").alias("terms"))
+            .withColumn("_blocks", F.greatest(F.ceil(n_terms / BLOCK_TERMS), F.lit(1)).cast("int"))
+            .withColumn("_block", each_below(F.col("_blocks")))
+            .withColumns({"_terms": n_terms, "terms": F.slice("terms", F.col("_block") * BLOCK_TERMS + 1, BLOCK_TERMS)})
+        )
+        self._blocks = checkpoint(blocks, pairs=F.zeroifnull(F.sum(n_terms / 2 * F.col("_terms"))))
+        #: about how many pairs there are
+        self.estimate: float = (ordinary.get.get("pairs") or 0) + self._blocks.totals["pairs"]
+
+    def spans(self) -> DataFrame:
+        """Pieces of bounded size that hold each pair once: ``[*keep, span, beyond]``.
+
+        Where ``beyond`` is null, the pairs are those within ``span``. Otherwise each term of ``span`` pairs with
+        each of ``beyond``.
+        """
+        whole = self._ordinary.withColumn("beyond", F.lit(None).cast("array<string>"))
+        if not self._blocks.rows:
+            return whole
+        tile = {"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")}
+        is_first = F.col("_block") == F.col("_low")
+        tiles = self._gather(each_below(F.col("_blocks")), tile).agg(
+            F.first(F.when(is_first, F.col("terms")), ignorenulls=True).alias("span"),
+            F.first(F.when(~is_first, F.col("terms")), ignorenulls=True).alias("beyond"),
+        )
+        return whole.unionByName(tiles.select(*whole.columns))
+
+    def tails(self) -> DataFrame:
+        """``[*keep, w1, tail]``, where ``w1`` pairs with each term of ``tail``. A long tail comes in several rows.
+
+        Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
+        """
+        leaders = _leaders(self.spans())
+        return leaders.select(*self.keep, "w1", F.coalesce("beyond", after("span", F.col("offset"))).alias("tail"))
+
+    def counted(self) -> DataFrame:
+        """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
+
+        Long lines repeat their terms, so most of their pairs are counted by multiplication rather than listed.
+        """
+        if not self._blocks.rows:
+            return followers(self.tails()).withColumn("cnt", F.lit(1).cast("long"))
+        crosses = F.col("beyond").isNotNull()
+        tallied = self.spans().withColumns(
+            {name: F.when(crosses, histogram(side, "term", "cnt")) for name, side in (("here", "span"), ("there", "beyond"))}
+        )
+        distinct = tallied.select(
+            *self.keep,
+            F.coalesce("here.term", "span").alias("span"),
+            F.col("here.cnt").alias("span_counts"),
+            F.col("there.term").alias("beyond"),
+            F.col("there.cnt").alias("beyond_counts"),
+        )
+        leaders = _leaders(distinct).withColumn("times", F.get("span_counts", "offset"))
+        pairs = leaders.select("*", F.posexplode(F.coalesce("beyond", after("span", F.col("offset")))).alias("index", "w2"))
+        product = F.col("times") * F.get("beyond_counts", "index")
+        return pairs.select(*self.keep, "w1", "w2", F.coalesce(product, F.lit(1)).alias("cnt"))
+
+    def occurrences(self) -> DataFrame:
+        """Every term occurrence with all the terms after it on its line: ``[*keep, pos, w1, tail]``."""
+        spans = self._ordinary.withColumns({"start": F.lit(0), "width": F.size("span")})
+        if self._blocks.rows:
+            rest = F.flatten(F.sort_array(F.collect_list(F.struct("_block", "terms")))["terms"]).alias("span")
+            rests = self._gather(each_below(F.col("_block") + 1), {"start": F.col("_other") * BLOCK_TERMS}).agg(rest)
+            spans = spans.unionByName(rests.withColumn("width", F.lit(BLOCK_TERMS)).select(*spans.columns))
+        leaders = spans.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
+        offset = F.col("offset")
+        return leaders.select(*self.keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
+
+    def _gather(self, others: Column, meeting: dict[str, Column]):
+        """Copy each block once per ``_other`` block of its line, and group the copies by their `meeting` place.
+
+        The blocks are dealt out before they are copied, so that no task writes more than a share of the copies.
+        """
+        blocks = self._blocks.frame
+        tasks = max(tasks_for(self._blocks.totals["pairs"]), cores(blocks.sparkSession))
+        copies = blocks.repartition(tasks, "_line", "_block").withColumn("_other", others).withColumns(meeting)
+        return copies.repartition(tasks, "_line", *meeting).groupBy("_line", *meeting, *self.keep)
+
+
+def tasks_for(pairs: float) -> int:
+    """The number of tasks that so many pairs deserve."""
+    return min(math.ceil(pairs / PAIRS_PER_TASK), _MAX_TASKS)
+
+
+def followers(tails: DataFrame) -> DataFrame:
+    """Replace the column ``tail`` by one row per later term ``w2``."""
+    others = [name for name in tails.columns if name != "tail"]
     # A plain explode would have Spark build every tail twice more, only to test whether it is empty.
-    return occurring.select(*others, F.explode_outer("tail").alias("w2")).where(F.col("w2").isNotNull())
+    return tails.select(*others, F.explode_outer("tail").alias("w2")).where(F.col("w2").isNotNull())
 
 
-def forward_pairs(lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms) -> DataFrame:
+def forward_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per pair, unaggregated: ``[*keep, w1, w2]``."""
-    return followers(occurrences(lines, keep, tokenize).drop("pos"))
+    return followers(LinePairs(lines, keep).tails())
 
 
-def counted_pairs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
+def only_terms(lines: DataFrame, vocabulary: Sized, load: str, tokenize: Tokenizer = terms) -> DataFrame:
+    """The distinct lines with just their terms that are in `vocabulary`: ``[line, copies]``. Read them with `spaced`.
 
-    Long lines repeat their terms, so most of their pairs are counted by multiplication rather than listed.
+    :param load: the column of the vocabulary that says how common a term is.
     """
-    later = F.coalesce("beyond", after("span", F.col("offset")))
-    pairs = _leaders(lines, keep).select("*", F.posexplode(later).alias("index", "w2"))
-    product = F.col("times") * F.get("beyond_counts", "index")
-    return pairs.select(*keep, "w1", "w2", F.coalesce(product, F.lit(1)).alias("cnt"))
-
-
-def line_stripes(lines: DataFrame) -> DataFrame:
-    """Partial stripes ``[w1, stripe]`` whose ``(w2, cnt)`` entries add up to the pair counts."""
+    identity = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
+    tokens = lines.select(*identity, "line").select("high", "low", F.posexplode(tokenize("line")).alias("pos", "term"))
+    kept = lookup(tokens, vocabulary.select("term", load), "term", "left_semi", load=load).groupBy("high", "low")
+    in_order = F.sort_array(F.collect_set(F.struct("pos", "term")))["term"].alias("terms")
+    joined = kept.agg(in_order, F.count("*").alias("tokens"))
+    return checkpoint(joined.selectExpr("array_join(terms, ' ') AS line", "tokens div size(terms) AS copies")).frame
 
-    def multiplied(follower: Column, count: Column) -> Column:
-        return F.struct(follower.alias("w2"), (count * F.col("times")).alias("cnt"))
 
-    leaders = _leaders(lines, ()).withColumn("tail", after("span", F.col("offset")))
-    stripe = F.coalesce(F.zip_with("beyond", "beyond_counts", multiplied), histogram("tail", "w2", "cnt"))
-    return leaders.select("w1", stripe.alias("stripe"))
+def spaced(line: Column | str) -> Column:
+    """The tokenizer for lines that are terms joined by single spaces."""
+    return F.split(line, " ")
 
 
 def in_byte_order(pairs: DataFrame) -> DataFrame:
@@ -84,33 +177,5 @@ def per_pair(pairs: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> D
     return cells.select(*by, w1.alias("w1"), w2.alias("w2"), *cells.columns[len(by) + 1 :])
 
 
-def _ordinary_lines(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
-    """``[*keep, span]``: all terms of the line."""
-    return lines.where(F.octet_length("line") <= LONG_LINE_BYTES).select(*keep, tokenize("line").alias("span"))
-
-
-def _long_line_blocks(lines: DataFrame, keep: Sequence[str], tokenize: Tokenizer) -> DataFrame:
-    """``[*keep, start, span]``: the terms from the block's first position to the end of the line."""
-    whole = lines.where(F.octet_length("line") > LONG_LINE_BYTES).select(*keep, tokenize("line").alias("terms"))
-    starts = F.explode(F.sequence(F.lit(0), F.size("terms"), F.lit(BLOCK_TERMS)))
-    blocks = whole.withColumn("start", starts).select(*keep, "start", after("terms", F.col("start") - 1).alias("span"))
-    return blocks.repartition(cores(lines.sparkSession))
-
-
-def _leaders(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The first terms of all pairs: ``[*keep, w1, span, offset, times, beyond, beyond_counts]``.
-
-    A row stands either for the occurrence at ``offset``, which pairs with the rest of its ``span`` (an
-    ordinary line or one block of a long one), or for all ``times`` occurrences of a term in a block, which
-    pair with the distinct terms ``beyond`` the block. The last three columns are null in the first case.
-    """
-    blocks = _long_line_blocks(lines, keep, terms).withColumns(
-        {"block": F.slice("span", 1, BLOCK_TERMS), "rest": after("span", F.lit(BLOCK_TERMS - 1))}
-    )
-    counted = blocks.withColumns({"here": histogram("block", "term", "cnt"), "there": histogram("rest", "term", "cnt")})
-    within_block = "struct(block AS span, NULL AS span_counts, NULL AS beyond, NULL AS beyond_counts)"
-    to_rest = "struct(here.term AS span, here.cnt AS span_counts, there.term AS beyond, there.cnt AS beyond_counts)"
-    of_long_lines = counted.select(*keep, F.expr(f"inline(array({within_block}, {to_rest}))"))
-    spans = _ordinary_lines(lines, keep, terms).unionByName(of_long_lines, allowMissingColumns=True)
-    leaders = spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())
-    return leaders.withColumn("times", F.get("span_counts", "offset")).drop("span_counts")
+def _leaders(spans: DataFrame) -> DataFrame:
+    return spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.numbers import sum_if
 from termloom.functions.tokens import terms
-from termloom.operators.cooccurrence import margin_table
-from termloom.operators.pairs import counted_pairs, followers, occurrences, per_pair
-from termloom.plans.joins import even_lookup, lookup
+from termloom.operators.pair_buffers import buffers, sum_spans
+from termloom.operators.pairs import LinePairs
+from termloom.plans.joins import even_lookup
 from termloom.plans.sized import Sized, checkpoint, measure, store
 
 # HyperLogLog sketches have 2^n registers. These give standard errors of about 0.8% and 2.3%.
@@ -51,7 +54,7 @@ def stripe_widths(lines: DataFrame) -> DataFrame:
 
     Only one sketch per term and task is shuffled, never the cells.
     """
-    sketched = counted_pairs(lines).groupBy("w1").agg(
+    sketched = LinePairs(lines).counted().groupBy("w1").agg(
         F.sum("cnt").alias("marginal"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("w2"), STRIPE_PRECISION)).alias("estimate"),
     )
@@ -59,23 +62,26 @@ def stripe_widths(lines: DataFrame) -> DataFrame:
 
 
 def heavy_pairs(lines: DataFrame, one_in: int = 10_000) -> DataFrame:
-    """The cells that hold at least one in `one_in` of all pairs: ``[w1, w2, cnt, total_pairs]``.
+    """The cells that hold about one in `one_in` of all pairs or more: ``[w1, w2, cnt, total_pairs]``.
 
-    Such a cell lies in a row and a column that are at least as heavy, and there are at most `one_in` of
-    each. A linear first pass finds them and only their crossings are counted, so the counts are exact.
+    This is lossy counting (Manku and Motwani 2002). Each buffer of pairs passes on only its cells that hold more than
+    a quarter of that share, which are fewer than 4 * `one_in`. So however the pairs are ordered or skewed, a count is
+    never too high and at most a quarter of the share too low. Cells that still reach three quarters are reported.
     """
-    margins = margin_table(lines)
-    total = margins.totals["pairs"]
-    enough = max(-(-total // one_in), 1)
-    heavy = checkpoint(margins.frame.where(F.greatest("starts", "ends") >= enough))
 
-    def heavy_only(pairs: DataFrame, term: str, margin: str) -> DataFrame:
-        kept = heavy.where(F.col(margin) >= enough).select(F.col("term").alias(term), margin)
-        return lookup(pairs, kept, term, "left_semi", load=margin)
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in map(sum_spans, buffers(batches)):
+            kept = cells.sums * (4 * one_in) > cells.sums.sum()
+            # The pairs that are dropped go on as one row without terms, which keeps the total exact.
+            w1, w2 = (pa.array([*numbers[kept], None], pa.int64()) for numbers in (cells.firsts, cells.seconds))
+            counts = np.append(cells.sums[kept], cells.sums[~kept].sum())
+            yield pa.record_batch({"w1": cells.vocabulary.take(w1), "w2": cells.vocabulary.take(w2), "cnt": counts})
 
-    crossings = heavy_only(followers(heavy_only(occurrences(lines), "w1", "starts")), "w2", "ends")
-    counts = per_pair(crossings, F.count("*").alias("cnt"))
-    return counts.where(F.col("cnt") >= enough).withColumn("total_pairs", F.lit(total).cast("long"))
+    summaries = LinePairs(lines).spans().mapInArrow(summarise, "w1 string, w2 string, cnt bigint")
+    merged = checkpoint(summaries.groupBy("w1", "w2").agg(F.sum("cnt").alias("cnt")), pairs=F.zeroifnull(F.sum("cnt")))
+    total = merged.totals["pairs"]
+    heavy = merged.frame.dropna().where(F.col("cnt") >= -(-3 * total // (4 * one_in)))
+    return heavy.withColumn("total_pairs", F.lit(total).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,7 @@ class PairSketch:
     @classmethod
     def build(cls, lines: DataFrame, path: str) -> PairSketch:
         """Sketch the pairs of the lines and store the sketch at a new `path`."""
-        updates = counted_pairs(lines).select(_each_counter(), "cnt")
+        updates = LinePairs(lines).counted().select(_each_counter(), "cnt")
         return cls(store(updates.groupBy("counter").agg(F.sum("cnt").alias("cnt")), path, pairs=_first_row_total()))
 
     @classmethod

@@ -1,0 +1,114 @@
+"""Counting pairs by merging partial stripes after one shuffle.
+
+Each task sums its pairs a buffer at a time and sends them on as stripes: a first term, once, with its followers and
+their counts. The matrix is laid over a square grid by hashes of both terms, and a stripe is cut where it crosses from
+tile to tile. So the commonest term is salted over a whole row of tiles, and a buffer's stripes for one tile travel as
+one packed row. The grid grows with the number of pairs, which bounds what is merged at once.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, StructType
+
+from termloom.operators.pair_buffers import MAX_GRID_SIDE, Cells, add_up, buffers, run_starts, sum_spans
+from termloom.operators.pairs import LinePairs, tasks_for
+from termloom.plans.spread import cores
+
+_PACKED = "tile bigint, leaders binary, widths binary, followers binary, sums binary"
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def merge_partial_stripes(
+    pairs: LinePairs, by: Sequence[str] = (), weight: str | None = None, folded: bool = False
+) -> DataFrame:
+    """Sum the pairs of each group `by`, of which there should be few: ``[*by, w1, w2, cnt]``.
+
+    :param weight: a column that says how much each pair of a line counts, instead of 1.
+    :param folded: whether to add up both orders under ``w1 <= w2``, with that order's own part as ``forward_cnt``.
+    """
+    spans = pairs.spans()
+    tasks = max(tasks_for(pairs.estimate), cores(spans.sparkSession))
+    side = min(math.isqrt(2 * tasks), MAX_GRID_SIDE)
+    whole_numbers = weight is None or isinstance(spans.schema[weight].dataType, IntegralType)
+    kind, dtype = ("bigint", np.int64) if whole_numbers else ("double", np.float64)
+
+    def with_groups(columns: str) -> StructType:
+        return StructType([*(spans.schema[name] for name in by), *StructType.fromDDL(columns)])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for buffer in buffers(batches) for rows in _groups(buffer, by)):
+            packed = _pack(sum_spans(rows, side, weight), dtype)
+            if folded:
+                row, column = np.divmod(packed["tile"], side)
+                packed["tile"] = np.minimum(row, column) * side + np.maximum(row, column)
+            yield pa.record_batch({name: pa.repeat(rows[name][0], len(packed["tile"])) for name in by} | packed)
+
+    def merge(stripes: pa.Table) -> pa.Table:
+        cells = _merge(stripes, dtype, folded)
+        return pa.table({name: pa.repeat(stripes[name][0], len(cells["cnt"])) for name in by} | cells)
+
+    result = with_groups(f"w1 string, w2 string, cnt {kind}" + (f", forward_cnt {kind}" if folded else ""))
+    arrived = spans.mapInArrow(send, with_groups(_PACKED)).repartition(tasks, *by, "tile")
+    return arrived.groupBy(*by, "tile").applyInArrow(merge, result)
+
+
+def _groups(rows: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    if not by:
+        yield rows
+        return
+    codes = rows[by[0]].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    for code in np.unique(codes):
+        yield from _groups(rows.filter(codes == code), by[1:])
+
+
+def _pack(cells: Cells, dtype: type) -> dict:
+    """The columns of `_PACKED`: terms are joined by spaces, and numbers are laid end to end."""
+    stripes = run_starts(cells.tiles * len(cells.vocabulary) + cells.firsts)
+    tile_stripes = np.append(run_starts(cells.tiles[stripes]), len(stripes))
+    stripe_cells = np.append(stripes, len(cells.sums))
+    tile_cells = stripe_cells[tile_stripes]
+    vocabulary = cells.vocabulary.cast(pa.binary())
+
+    def spelt(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(numbers)), b" ")
+
+    def raw(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.array([numbers[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+
+    return {
+        "tile": cells.tiles[tile_cells[:-1]],
+        "leaders": spelt(cells.firsts[stripes], tile_stripes),
+        "widths": raw(np.diff(stripe_cells).astype(np.int32), tile_stripes),
+        "followers": spelt(cells.seconds, tile_cells),
+        "sums": raw(cells.sums.astype(dtype, copy=False), tile_cells),
+    }
+
+
+def _merge(stripes: pa.Table, dtype: type, folded: bool) -> dict:
+    def numbers(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(stripes[name].to_pylist()), kind)
+
+    widths, sums = numbers("widths", np.int32), numbers("sums", dtype)
+    joined = b" ".join([*stripes["leaders"].to_pylist(), *stripes["followers"].to_pylist()])
+    coded = pc.split_pattern(pa.array([joined]), " ").flatten().dictionary_encode()
+    vocabulary, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64)
+    if folded:
+        in_order = pc.sort_indices(vocabulary).to_numpy()
+        vocabulary, codes = vocabulary.take(in_order), np.argsort(in_order)[codes]
+    firsts, seconds, amounts = np.repeat(codes[: len(widths)], widths), codes[len(widths) :], {"cnt": sums}
+    if folded:
+        amounts["forward_cnt"] = sums * (firsts <= seconds)
+        firsts, seconds = np.minimum(firsts, seconds), np.maximum(firsts, seconds)
+    keys, *totals = add_up(firsts << 32 | seconds, *amounts.values())
+    return {"w1": vocabulary.take(keys >> 32), "w2": vocabulary.take(keys & 0xFFFFFFFF), **dict(zip(amounts, totals))}

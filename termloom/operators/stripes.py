@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import histogram
 from termloom.operators.counts import merge_counts
-from termloom.operators.pairs import occurrences
+from termloom.operators.pairs import LinePairs
 from termloom.plans.ranking import pack_blocks
 
 
 def occurrence_stripes(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For every term occurrence, the counts of the terms after it on its line: ``[*keep, pos, w1, stripe]``."""
-    return occurrences(lines, keep).select(*keep, "pos", "w1", histogram("tail", "w2", "cnt").alias("stripe"))
+    stripe = histogram("tail", "w2", "cnt").alias("stripe")
+    return LinePairs(lines, keep).occurrences().select(*keep, "pos", "w1", stripe)
 
 
 def flatten_stripes(stripes: DataFrame) -> DataFrame:

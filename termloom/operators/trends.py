@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from termloom.functions.dates import utc_day, utc_week
 from termloom.functions.numbers import exact_product, sum_if
-from termloom.operators.cooccurrence import marginals
+from termloom.operators.cooccurrence import marginals, pair_counts
 from termloom.operators.counts import term_count
-from termloom.operators.pairs import followers, occurrences, per_pair
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before
 from termloom.plans.sized import checkpoint
@@ -66,7 +65,7 @@ def follower_drift(lines: DataFrame, min_pairs: int = 100) -> DataFrame:
     """How far a term's followers moved since the week before: ``[w1, week_start, marginal, prior_marginal, drift]``.
 
     ``drift`` is the total variation distance between the two weeks' relative frequencies, from 0 to 1.
-    A term must start at least `min_pairs` pairs in both weeks; the pairs of other terms are never made.
+    A term must start at least `min_pairs` pairs in both weeks.
     """
     weekly = _dated(lines).withColumn("week_start", utc_week("written_at"))
     busy = marginals(weekly, ["week_start"]).where(F.col("marginal") >= min_pairs)
@@ -75,9 +74,8 @@ def follower_drift(lines: DataFrame, min_pairs: int = 100) -> DataFrame:
     )
     compared = checkpoint(busy.dropna(how="all", subset=["prior_marginal", "next_marginal"]).drop("next_marginal"))
 
-    leaders = lookup(occurrences(weekly, ["week_start"]), compared, ["week_start", "w1"], load="marginal")
+    cells = lookup(pair_counts(weekly, ["week_start"]), compared, ["week_start", "w1"], load="marginal")
     week = ["week_start", "marginal", "prior_marginal"]
-    cells = per_pair(followers(leaders), F.count("*").alias("cnt"), by=week)
     cells = cells.withColumn("prior_cnt", F.zeroifnull(_in_week("cnt", -1, "w1", "w2")))
 
     # The distance is one minus the overlap of the two distributions, here over their common denominator.

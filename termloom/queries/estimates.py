@@ -9,7 +9,6 @@ from termloom.operators.catalogue import with_feed
 from termloom.operators.tfidf import tfidf
 from termloom.operators.watch import watch_list, watched_couples
 from termloom.plans.scratch import scratch_path
-from termloom.queries import sql
 from termloom.sources.tables import read_prose, read_table, write_table
 
 
@@ -26,15 +25,10 @@ def approx_stripe_widths(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_heavy_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the cells that hold at least one in 10,000 of all pairs, without building the matrix."""
+    """Find the cells that hold about one in 10,000 of all pairs or more, without building the matrix."""
     return sketches.heavy_pairs(read_prose(spark, table_dir, "corpus_lines"))
 
 
-APPROX_HEAVY_PAIRS_SQL = f"""
-SELECT w1, w2, cnt, (sum(cnt) OVER ())::BIGINT AS total_pairs FROM {sql.CELLS} QUALIFY cnt * 10000 >= total_pairs
-"""
-
-
 def approx_pair_lookup(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
     """Store a fixed-size sketch of all pair counts, and look up the pairs of watched terms in it."""
     lines = read_prose(spark, table_dir, "corpus_lines")

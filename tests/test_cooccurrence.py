@@ -1,13 +1,14 @@
 """Pairs, stripes and relative frequencies, by example and by their laws."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from termloom.operators import cooccurrence, pairs, stripes
+from termloom.operators import cooccurrence, pair_buffers, pairs, stripes
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES, odd_lines, prose
@@ -66,10 +67,10 @@ def test_every_route_to_the_matrix_gives_the_same_cells(lines_of, tiny_blocks, t
     assert_rows(stripes.sum_stripes(stripes.occurrence_stripes(lines)), expected)
 
 
-@pytest.mark.parametrize("common_terms", [0, 2, 256])
-def test_counting_after_the_shuffle_gives_the_same_cells(frame, as_if_huge, monkeypatch, common_terms):
-    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 10_000)
-    monkeypatch.setattr(cooccurrence, "MAX_COMMON_TERMS", common_terms)
+@pytest.mark.parametrize(("pairs_per_task", "buffer_pairs"), [(10**9, 10**6), (30_000, 500), (10**9, 1)])
+def test_merging_partial_stripes_gives_the_same_cells(frame, as_if_huge, monkeypatch, pairs_per_task, buffer_pairs):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", pairs_per_task)
+    monkeypatch.setattr(pair_buffers, "BUFFER_PAIRS", buffer_pairs)
     rows = [(file_id if file_id > 1 else None, line) for file_id, _, line, _, _ in odd_lines()]
     expected = [
         (group, *pair, count)
@@ -79,6 +80,35 @@ def test_counting_after_the_shuffle_gives_the_same_cells(frame, as_if_huge, monk
     assert_rows(cooccurrence.pair_counts(frame(rows, "group int, line string"), by=["group"]), expected)
 
 
+@pytest.mark.parametrize("modest_pairs", [-1, 10**9])
+def test_lines_can_be_weighted(frame, tiny_blocks, monkeypatch, modest_pairs):
+    monkeypatch.setattr(cooccurrence, "MODEST_PAIRS_PER_CORE", modest_pairs)
+    lines = frame([("a b", 0.25), ("a a b a b", 2.0), (None, 1.0)], "line string, vote double")
+    expected = [("a", "a", 6.0), ("a", "b", 10.25), ("b", "a", 2.0), ("b", "b", 2.0)]
+    assert_rows(cooccurrence.pair_counts(lines, weight="vote"), expected)
+
+
+def test_a_large_input_is_read_twice(spark, lines_of, as_if_huge):
+    texts, seen = [row[2] for row in odd_lines()], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    cooccurrence.pair_counts(lines_of(texts).mapInArrow(counting, "line string")).collect()
+    assert seen.value == 2 * len(texts)
+
+
+def test_a_long_line_is_stored_once_and_gets_tasks_by_its_pairs(lines_of):
+    n_terms = 80_000
+    line_pairs = pairs.LinePairs(lines_of(["ab " * n_terms]))
+    assert line_pairs._blocks.frame.selectExpr("sum(size(terms))").first()[0] == n_terms
+    plan = cooccurrence.merge_partial_stripes(line_pairs)._jdf.queryExecution().executedPlan().toString()
+    widths = {int(width) for width in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)}
+    assert widths == {n_terms**2 // 2 // pairs.PAIRS_PER_TASK}
+
+
 def test_blocks_keep_the_positions_of_a_long_line(lines_of, tiny_blocks):
     line = prose(random.Random(1), 12)
     terms = brute_force.terms(line)

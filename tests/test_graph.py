@@ -43,9 +43,9 @@ def test_centrality_of_tiny_graphs_without_broadcasts(lines_of, as_if_huge, line
     assert_rows(term_centrality(lines_of(lines)), solved_centrality(lines), tolerance=1e-3)
 
 
-@pytest.mark.parametrize("screening_terms", [1, 150, 10**6])
-def test_screening_couples_loses_no_link(lines_of, monkeypatch, screening_terms):
-    monkeypatch.setattr("termloom.graph.links.MAX_SCREENING_TERMS", screening_terms)
+@pytest.mark.parametrize("modest_pairs", [-1, 10**9])
+def test_dropping_rare_terms_loses_no_link(lines_of, monkeypatch, modest_pairs):
+    monkeypatch.setattr("termloom.operators.cooccurrence.MODEST_PAIRS_PER_CORE", modest_pairs)
     texts = [row[2] for row in odd_lines()] + ["rare common"] * 3 + ["common"] * 24
     held = [set(brute_force.terms(text)) for text in texts]
     df = Counter(term for terms in held for term in terms)

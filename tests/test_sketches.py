@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from termloom.operators.sketches import PairSketch
+from termloom.operators import pair_buffers
+from termloom.operators.sketches import PairSketch, heavy_pairs
 from termloom.queries import estimates
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -45,6 +46,25 @@ def test_stripe_widths_are_within_ten_percent(spark, tables):
         assert 1 <= width <= marginal and abs(width - widths[w1]) <= max(0.1 * widths[w1], 2)
 
 
+def assert_heavy(rows, cells, one_in):
+    total = cells.total()
+    reported = {(w1, w2): count for w1, w2, count, _ in rows}
+    assert len(reported) == len(rows) and {row[3] for row in rows} == {total}
+    assert reported.keys() >= {pair for pair, count in cells.items() if count * one_in >= total}
+    assert all(0 <= (cells[pair] - count) * 2 * one_in <= total <= cells[pair] * 2 * one_in for pair, count in reported.items())
+
+
+def test_heavy_pairs_keep_their_bounds(spark, tables):
+    assert_heavy(rows_of(estimates.approx_heavy_pairs(spark, tables)), cells_of(tables), 10_000)
+
+
+@pytest.mark.parametrize("arrange", [list, sorted])
+def test_heavy_pairs_keep_their_bounds_whether_spread_thin_or_bunched(lines_of, monkeypatch, arrange):
+    monkeypatch.setattr(pair_buffers, "BUFFER_PAIRS", 20_000)
+    lines = [f"hot n{n % 2}" if n % 3 == 0 else f"thin n{n % 7}" if n % 5 == 0 else f"a{n % 900} b" for n in range(9_000)]
+    assert_heavy(rows_of(heavy_pairs(lines_of(arrange(lines)), one_in=55)), brute_force.pair_counts(lines), 55)
+
+
 def test_looked_up_counts_are_never_low_and_seldom_high(spark, tables):
     cells = cells_of(tables)
     total = cells.total()
