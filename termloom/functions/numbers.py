@@ -42,14 +42,6 @@ def bucket(buckets: Column | int, *values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(buckets)).cast("int")
 
 
-def stable_id(name: Column | str) -> Column:
-    """A number for a name that is the same in every run, so that random starts and tie-breaks are too.
-
-    Among billions of names two may share one, which a model can bear and an exact statistic cannot.
-    """
-    return F.xxhash64(name)
-
-
 def each_below(count: Column) -> Column:
     """A generator of the numbers from 0 to `count` - 1."""
     return F.explode(F.sequence(F.lit(0), count - 1))

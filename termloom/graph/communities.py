@@ -12,10 +12,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import bucket, stable_id, sum_if
+from termloom.functions.numbers import bucket, sum_if
 from termloom.operators.association import with_margins
-from termloom.operators.cooccurrence import margin_table, symmetric_counts
+from termloom.operators.cooccurrence import symmetric_counts, term_margins
 from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
+from termloom.plans.ranking import with_ids
 from termloom.plans.sized import Sized, checkpoint, store
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,7 @@ def term_communities(lines: DataFrame, resolution: float = 1.0, min_gain: float
     :param resolution: higher values give smaller communities.
     :param min_gain: the rise in modularity for which another pass is worth its cost.
     """
-    margins = margin_table(lines)
-    vocabulary = margins.derive(margins.frame.withColumn("term_id", stable_id("term")))
+    vocabulary = checkpoint(with_ids(term_margins(lines), "term", "term_id"))
     cells = with_margins(symmetric_counts(lines, with_diagonal=False), vocabulary)
     both_ways = F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other")
     edges = cells.select(both_ways, F.col("cnt").alias("weight"))

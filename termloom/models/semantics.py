@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import stable_id
-from termloom.functions.tokens import terms
 from termloom.functions.vectors import dot, each
 from termloom.models.matrix import SparseMatrix, truncated_svd
+from termloom.operators.cooccurrence import pair_counts
 from termloom.operators.counts import term_count
 from termloom.operators.index import unit_vectors
-from termloom.operators.pairs import counted_pairs, in_byte_order, per_pair
+from termloom.operators.pairs import only_terms, spaced
 from termloom.operators.tfidf import idf_table
 from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.ranking import with_ids
 from termloom.plans.sized import Sized, checkpoint
 
 # Raising context totals to this power tempers the high PMI of rare contexts (Levy, Goldberg and Dagan 2015).
@@ -43,13 +43,13 @@ def latent_coordinates(docs: DataFrame, components: int = 10) -> DataFrame:
     )
 
 
-def term_embeddings(lines: DataFrame, dimensions: int = 32, min_count: int = 5) -> DataFrame:
+def term_embeddings(lines: DataFrame, dimensions: int = 32, min_count: int = 2) -> DataFrame:
     """A vector for each term that occurs at least `min_count` times: ``[term, cnt, vector]``.
 
     The vectors are the rows of `_context_pmi` reduced to their strongest directions (Levy and Goldberg 2014).
     They have length one, so that a dot product is a cosine; only a term without any positive PMI has all zeros.
     """
-    counts = term_count(lines).where(F.col("cnt") >= min_count).withColumn("term_id", stable_id("term"))
+    counts = with_ids(term_count(lines).where(F.col("cnt") >= min_count), "term", "term_id")
     recurring = checkpoint(counts, contexts=F.sum(F.col("cnt") ** CONTEXT_SMOOTHING))
     with SparseMatrix(_context_pmi(lines, recurring), recurring.rows) as matrix:
         values, vectors = truncated_svd(matrix, dimensions, spare=8, tolerance=0.15)
@@ -64,11 +64,13 @@ def term_embeddings(lines: DataFrame, dimensions: int = 32, min_count: int = 5)
 def _context_pmi(lines: DataFrame, recurring: Sized) -> DataFrame:
     """The positive PMI of recurring terms that share a line, in either order: ``[term_id, context_id, pmi]``.
 
-    An occurrence divides one vote among the other terms of its line, so long lines do not drown the rest.
+    An occurrence divides one vote among the other recurring terms of its line, so long lines do not drown the rest.
     """
-    pairs = counted_pairs(lines.withColumn("others", F.size(terms("line")) - 1), ["others"])
-    different = in_byte_order(pairs.where(F.col("w1") != F.col("w2")))
-    cells = per_pair(different, F.sum(F.col("cnt") / F.col("others")).alias("votes"))
+    others = F.size(spaced("line")) - 1
+    voting = only_terms(lines, recurring, "cnt").where(others > 0).withColumn("vote", F.col("copies") / others)
+    # With each line's terms sorted, both orders of a couple fall into one cell.
+    cells = pair_counts(voting, tokenize=lambda line: F.sort_array(spaced(line)), weight="vote")
+    cells = cells.where(F.col("w1") != F.col("w2")).withColumnRenamed("cnt", "votes")
     for n in "12":
         end = recurring.derive(recurring.frame.toDF(f"w{n}", f"cnt{n}", f"id{n}"))
         cells = lookup(cells, end, f"w{n}", load=f"cnt{n}")

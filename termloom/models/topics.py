@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,13 @@ from termloom.plans.sized import Sized, checkpoint
 
 log = logging.getLogger(__name__)
 
-# Each occurrence counts as this much evidence, and a whole document as at most so many occurrences.
+# Each occurrence counts as this much evidence.
 EVIDENCE_PER_TOKEN = 0.5
-MAX_EVIDENCE = 40.0
+# Documents that all move at once can swap topics for ever, so steps shorten: to half their length by this pass.
+HALF_STEP_PASS = 50
+MAX_PASSES = 200
+# Where no topic stands out, the mixes become even and move by no more than this.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -47,21 +52,23 @@ class TopicModel:
         return both.select("kind", "topic", "term", "doc_id", "weight", "rank")
 
 
-def fit_topics(docs: DataFrame, topics: int = 12, tolerance: float = 0.12, max_passes: int | None = None) -> TopicModel:
+def fit_topics(docs: DataFrame, topics: int = 12, tolerance: float = 0.12, max_passes: int = MAX_PASSES) -> TopicModel:
     """Learn so many `topics` from a random start.
 
     :param tolerance: stop when a pass moves the mixes by less than this share of their lead over an even mix.
         In a large collection they start out almost even, so a small move alone is no sign of being done.
-    :param max_passes: by default this grows with the logarithm of the number of documents, for the same reason.
+    :param max_passes: a model that has not settled after so many passes is an error.
     """
     idfs = idf_table(docs)
     with SparseMatrix(weigh(term_frequency(docs), idfs).select("doc_id", "term_id", "tf"), idfs.rows) as matrix:
         seeds = matrix.rows.frame.select("row", F.col("row_sum").alias("length"), bucket(topics, "row").alias("topic"))
         mixes = _store_mixes(seeds, each("double(topic = {i})", topics), F.lit(1.0), topics)
-        for number in range(1, (max_passes or max(mixes.rows.bit_length(), 10)) + 1):
-            if not mixes.rows or mixes.totals["moved"] <= tolerance * mixes.totals["lead"]:
+        for number in count(1):
+            if not mixes.rows or mixes.totals["moved"] <= tolerance * mixes.totals["lead"] + _ROUNDING:
                 break
-            mixes = _update_mixes(matrix, mixes, topics)
+            if number > max_passes:
+                raise RuntimeError(f"the topics did not converge in {max_passes} passes")
+            mixes = _update_mixes(matrix, mixes, topics, step=1 / (1 + number / HALF_STEP_PASS))
             log.info("topic pass %d: mixes moved by %.3f", number, mixes.totals["moved"])
         counts = checkpoint(matrix.transpose_times(mixes.frame, topics).frame).frame
 
@@ -80,7 +87,8 @@ def _store_mixes(documents: DataFrame, mix: Column, moved: Column, topics: int)
     )
 
 
-def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> Sized:
+def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int, step: float) -> Sized:
+    """Move each mix a `step` of the way to its best fit. ``moved`` measures the whole way."""
     tokens = mixes.totals["tokens"]
     counts = matrix.transpose_times(mixes.frame, topics).select("column", F.col("vector").alias("counts"))
     other_tokens = F.zip_with(F.lit(tokens), "vector", lambda n, own: F.greatest(n - own * F.col("length"), F.lit(1.0)))
@@ -91,11 +99,11 @@ def _update_mixes(matrix: SparseMatrix, mixes: Sized, topics: int) -> Sized:
     probability = f"abs(counts[{{i}}] - value * vector[{{i}}]) / other_tokens[{{i}}] + {floor:e}"
     fits = cells.groupBy("row").agg(each(f"sum(value * ln({probability}))", topics).alias("fit"))
 
-    trust = F.least(F.lit(EVIDENCE_PER_TOKEN), MAX_EVIDENCE / F.col("length"))
-    odds = F.transform("fit", lambda fit: F.exp(trust * (fit - F.array_max("fit"))))
+    odds = F.transform("fit", lambda fit: F.exp(EVIDENCE_PER_TOKEN * (fit - F.array_max("fit"))))
     judged = even_lookup(fits, documents, "row").withColumn("mix", bind(odds, shares))
     gains = F.zip_with("mix", "vector", lambda new, old: F.greatest(new - old, F.lit(0.0)))
-    return _store_mixes(judged, F.col("mix"), total(gains), topics)
+    stepped = F.zip_with("mix", "vector", lambda new, old: old + step * (new - old))
+    return _store_mixes(judged, stepped, total(gains), topics)
 
 
 def _term_weights(counts: DataFrame, idfs: Sized, tokens: list[float]) -> DataFrame:

@@ -47,6 +47,11 @@ def sums_before(frame: DataFrame, groups: Sequence[str], order: Sequence[Column
     return joined.withColumns(sums).select(*frame.columns, *amounts)
 
 
+def with_ids(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Number rows from 0 in the order of a unique `key`. The ids are the same in every run, and no two are equal."""
+    return sums_before(frame.drop(name), [], [key], **{name: F.lit(1)})
+
+
 def pack_blocks(frame: DataFrame, group: str, entry: Sequence[str], size: int) -> DataFrame:
     """Cut each group's rows into numbered arrays of `size`: ``[group, block_no, entries]``.
 
