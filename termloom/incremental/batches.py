@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 from termloom.functions.dates import SECONDS_PER_DAY, utc_week
 
 
+class BatchChangedError(ValueError):
+    """A batch was handed in again with a change that cannot be applied to what is stored."""
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """The number of rows and a checksum that does not depend on their order."""
+    digest = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), name)))
+    n_rows, checksum = rows.agg(F.count("*"), F.sum(digest.cast("decimal(28,0)"))).first()
+    return f"{n_rows}-{int(checksum or 0) % 2**64:016x}"
+
+
 def finished_weeks(rows: DataFrame) -> DataFrame:
     """Hold back the rows of the running week, to which more may still be added."""
     return rows.where(utc_week("landed_at") < utc_week(F.lit(datetime.now(UTC))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.incremental.batches import weekly_batches
+from termloom.incremental.batches import BatchChangedError, fingerprint, weekly_batches
 from termloom.operators.tfidf import index_entries, is_header, weigh_entries
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
@@ -32,21 +32,31 @@ class EditableIndex:
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 16):
         self.entries = BatchTable(spark, f"{path}/entries", SCHEMA, _newest_versions, max_parts)
-        self.rejected = BatchTable(spark, f"{path}/rejected", SCHEMAS["doc_changes"])
+        self.rejected = BatchTable(spark, f"{path}/rejected", SCHEMAS["doc_changes"], lambda rows: rows.distinct())
 
     def load(self, docs: DataFrame) -> bool:
-        """Index the collection as it was before any change. Gives False if that has been done."""
+        """Index the collection as it was before any change. Gives False if that has been done.
+
+        If it was done with other documents, this raises `BatchChangedError`.
+        """
+        content, loaded = fingerprint(docs.select("doc_id", "text")), self.entries.note_of(INITIAL_BATCH)
+        if loaded not in (None, content):
+            raise BatchChangedError("the index was built from other documents; hand in the differences as changes")
         version = {"changed_at": F.lit(None), "change_id": F.lit(None), "batch": F.lit(INITIAL_BATCH)}
-        return self.entries.add(INITIAL_BATCH, index_entries(docs).withColumns(version))
+        return self.entries.add(INITIAL_BATCH, index_entries(docs).withColumns(version), content)
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
-        """Apply rows shaped like the table ``doc_changes``. A batch that is in already is skipped, giving False.
+        """Apply rows shaped like the table ``doc_changes``. Gives False if exactly this batch is in already.
 
         A `PUT` makes its text the document's only record, and a `DELETE` removes the document. Changes of any
-        other kind go to the table `rejected`.
+        other kind go to the table `rejected`, once each. A change does no harm when it comes again, so a known batch
+        whose rows differ is simply applied anew.
         """
+        batch = f"{batch}_{fingerprint(changes)}"
+        if self.entries.note_of(batch) is not None:
+            return False
         valid = F.coalesce(F.col("change_kind").isin(PUT, DELETE), F.lit(False))
-        self.rejected.add(batch, changes.where(~valid))
+        self.rejected.add(batch, changes.where(~valid).distinct())
 
         newest = top_per_group(changes.where(valid), ["doc_id"], [F.desc("changed_at"), F.desc("change_id")], 1)
         is_put = F.col("change_kind") == PUT
@@ -55,7 +65,7 @@ class EditableIndex:
         return self.entries.add(batch, entries.withColumn("records", is_put.cast("long")))
 
     def apply_weeks(self, changes: DataFrame) -> dict[str, bool]:
-        """`apply` each week of ``landed_at`` in turn. A week is taken once, so hand in `finished_weeks` only."""
+        """`apply` each week of ``landed_at`` in turn."""
         return {week: self.apply(week, batch) for week, batch in weekly_batches(changes).items()}
 
     def read(self) -> DataFrame:

@@ -2,38 +2,71 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.incremental.batches import weekly_batches
+from termloom.functions.numbers import sum_if
+from termloom.incremental.batches import BatchChangedError, fingerprint, weekly_batches
 from termloom.operators.cooccurrence import pair_counts
 from termloom.operators.pairs import per_pair
+from termloom.plans.sized import checkpoint
 from termloom.sources.batch_table import BatchTable
 
 SCHEMA = "w1 string, w2 string, cnt bigint, first_week date, last_week date"
 
 
 class PairTable:
-    """Pair counts stored at `path`, with the first and the last week in which each pair arrived."""
+    """Pair counts stored at `path`, with the first and the last week in which each pair arrived.
+
+    Beside them lies a ledger for each week, with a digest of every line that has been counted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, max_parts: int = 4):
         self.table = BatchTable(spark, path, SCHEMA, _add_up, max_parts)
 
     def merge(self, week: str, lines: DataFrame) -> bool:
-        """Add the lines of the week with this ISO date. A week that is in already is skipped, giving False."""
-        if week in self.table.batches():
+        """Bring the table up to date with all `lines` of the week with this ISO date. Gives False if it was.
+
+        If the week was merged before with fewer lines, the new ones are added. If any that were counted are
+        missing now, this raises `BatchChangedError` and changes nothing.
+        """
+        lines = lines.select("line").dropna()
+        revision, ledger, content = 0, None, fingerprint(lines)
+        while (noted := self.table.note_of(f"{week}_{revision}")) is not None:
+            revision, ledger = revision + 1, noted
+        if ledger and ledger.startswith(f"{week}.{content}."):
             return False
-        date = F.lit(week).cast("date")
-        return self.table.add(week, pair_counts(lines).withColumns({"first_week": date, "last_week": date}))
+
+        digested = lines.withColumn("digest", F.unhex(F.md5("line")))
+        cells = pair_counts(self._uncounted(week, digested, ledger), weight="copies") if ledger else pair_counts(lines)
+        ledger, date = f"{week}.{content}.{uuid.uuid4().hex[:12]}", F.lit(week).cast("date")
+        digested.select("digest").write.parquet(self._ledger_path(ledger))
+        return self.table.add(f"{week}_{revision}", cells.withColumns({"first_week": date, "last_week": date}), ledger)
 
     def merge_weeks(self, lines: DataFrame) -> dict[str, bool]:
-        """`merge` each week of ``landed_at`` in turn. A week is taken once, so hand in `finished_weeks` only."""
+        """`merge` each week of ``landed_at`` in turn."""
         return {week: self.merge(week, batch) for week, batch in weekly_batches(lines).items()}
 
     def read(self) -> DataFrame:
         """``[w1, w2, cnt, first_week, last_week]``."""
         return self.table.read()
 
+    def _uncounted(self, week: str, digested: DataFrame, ledger: str) -> DataFrame:
+        """``[line, copies]`` for the lines that the week has more often than its ledger."""
+        counted = self.table.spark.read.schema("digest binary").parquet(self._ledger_path(ledger))
+        both = digested.unionByName(counted, allowMissingColumns=True).groupBy("digest")
+        copies = F.col("copies")
+        balance = both.agg(F.max("line").alias("line"), (2 * F.count("line") - F.count("*")).alias("copies"))
+        changed = checkpoint(balance.where(copies != 0), missing=sum_if(copies < 0, -copies))
+        if changed.totals["missing"]:
+            raise BatchChangedError(f"the week {week} lacks {changed.totals['missing']} lines that were counted before")
+        return changed.frame
+
+    def _ledger_path(self, name: str) -> str:
+        return f"{self.table.path}/ledgers/{name}"
+
 
 def _add_up(cells: DataFrame) -> DataFrame:
     weeks = F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week")

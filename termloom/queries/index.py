@@ -136,7 +136,7 @@ FROM frequencies LEFT JOIN (SELECT DISTINCT term, df FROM {sql.weights("document
 def tfidf_index_upsert(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
     """Store the index of ``doc_records``, apply ``doc_changes`` to it week by week, and give the final weights.
 
-    Given the `output` of a stopped run, this goes on where that run ended.
+    Given the `output` of an earlier run, finished or not, this applies only the weeks that are new or have changed.
     """
     stored = EditableIndex(spark, output or scratch_path(spark, "index"))
     stored.load(read_prose(spark, table_dir, "doc_records"))
