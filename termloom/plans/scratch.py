@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,31 +10,40 @@ from pyspark.sql import SparkSession
 from termloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
-_RUN_ID = uuid.uuid4().hex
+_RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Without that setting, this run gets a folder in the warehouse. A cluster whose warehouse is on a local disk is
+    refused, since its executors would not see each other's files.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="termloom-")
+    chosen = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(chosen or _run_folder(spark, _shared_warehouse(spark)))
+    return chosen or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this run's own folder, which is removed when the application exits."""
-    run_folder = f"{shared_folder(spark).rstrip('/')}/termloom-{_RUN_ID}"
-    if not files.exists(spark, run_folder):
-        filesystem, location = files.locate(spark, run_folder)
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return warehouse
+
+
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/{_RUN_FOLDER}"
+    if not files.exists(spark, folder):
+        filesystem, location = files.locate(spark, folder)
         filesystem.mkdirs(location)
         filesystem.deleteOnExit(location)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return folder

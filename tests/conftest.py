@@ -4,17 +4,19 @@ import os
 
 import pytest
 
-from termloom.session import local_session
+from termloom.plans.scratch import CHECKPOINT_SETTING
+from termloom.session import local_session, session_settings
 from tests import samples
-from tests.settings import plans_for_large_data, session_settings
+from tests.settings import plans_for_large_data
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A time zone far from UTC shows up any result that depends on the session's.
-    session = local_session(3, settings={"spark.sql.session.timeZone": "Pacific/Chatham"})
+    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    session = local_session(3, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

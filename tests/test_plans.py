@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.plans.joins import RepeatedLookup, lookup, tiled_join
-from termloom.plans.ranking import pack_blocks, sums_before
-from termloom.plans.scratch import scratch_path, shared_folder
+from termloom.plans.ranking import pack_blocks, sums_before, with_ids
+from termloom.plans.scratch import WAREHOUSE_SETTING, scratch_path, shared_folder
 from termloom.plans.sized import BROADCAST_SETTING, checkpoint, measure, store
 from termloom.plans.spread import guessed_bytes
 from termloom.queries import index, pairs, vocabulary
+from termloom.session import session_settings
 from tests.compare import assert_rows, rows_of
-from tests.settings import session_settings
 
 
 def plan_of(frame) -> str:
@@ -110,7 +110,20 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={WAREHOUSE_SETTING: "file:/warehouse"}))
+
+
+def test_without_a_checkpoint_folder_a_shared_warehouse_serves(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: (chosen or [None])[0])
+    conf = {WAREHOUSE_SETTING: str(tmp_path)}
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert [folder] == chosen == [str(path) for path in tmp_path.iterdir()]
+
+
+def test_ids_are_unique_and_follow_the_key(spark, many_partitions):
+    keys = spark.range(500).selectExpr("string(id) AS key").repartition(5)
+    assert_rows(with_ids(keys, "key", "id"), [(key, n) for n, key in enumerate(sorted(map(str, range(500))))])
 
 
 @pytest.mark.parametrize(
@@ -119,7 +132,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_core_statistics_stay_in_the_jvm_and_sum_before_shuffling(spark, odd_tables, query):
     plan = plan_of(query(spark, odd_tables))
     steps = plan.splitlines()
-    assert all("partial_" in below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step)
+    # The blocks of long lines are dealt out before there is anything to sum.
+    shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step and "(_line" not in step]
+    assert all("partial_" in below for below in shuffled)
     for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition", "Window"):
         assert unwanted not in plan
 
