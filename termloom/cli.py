@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from termloom.incremental.batches import finished_weeks
 from termloom.incremental.editable_index import EditableIndex
 from termloom.incremental.pair_table import PairTable
-from termloom.jobs import runner, text_jobs
+from termloom.jobs import runner, stored_index, text_jobs
 from termloom.operators.watch import watch_list
 from termloom.queries.registry import named_queries
 from termloom.session import build_session, local_session
@@ -71,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("target", help="the folder to write")
         return sub
 
-    for job in (*text_jobs.LINE_JOBS.values(), text_jobs.tfidf_index_job):
+    for job in (*text_jobs.LINE_JOBS.values(), text_jobs.tfidf_index_job, text_jobs.folder_tree_count_job):
         sub = with_text_paths(command(job.__name__, _text_job, job))
         sub.set_defaults(job=job)
         if job is text_jobs.relative_frequency_sharded_job:
@@ -83,6 +83,17 @@ def _parser() -> argparse.ArgumentParser:
     sub = with_text_paths(command("run", _run))
     sub.add_argument("--jobs", nargs="+", default=list(text_jobs.LINE_JOBS), metavar="JOB", help="default: all six")
 
+    sub = command("search_index", _search_index)
+    sub.add_argument("index", help="a folder written by tfidf_index_job")
+    sub.add_argument("tables", help="the folder with saved_searches")
+    sub.add_argument("target", help="the folder to write")
+
+    sub = command("compare_indexes", _compare_indexes)
+    sub.add_argument("old", help="a folder written by tfidf_index_job")
+    sub.add_argument("new", help="another one")
+    sub.add_argument("target", help="the folder to write")
+    sub.add_argument("--tolerance", type=float, default=0.01, help="the share a weight may move (default: %(default)s)")
+
     sub = command("query", _query)
     sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     sub.add_argument("tables", help="the folder of Parquet tables")
@@ -123,6 +134,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     runner.require_finished(reports)
 
 
+def _search_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the saved searches from a written index, opening only the shards that can hold their terms."""
+    searches = read_table(spark, args.tables, "saved_searches")
+    stored_index.search_index(spark, args.index, searches).write.parquet(args.target)
+
+
+def _compare_indexes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the postings that were added, removed or changed between two written indexes."""
+    stored_index.compare_indexes(spark, args.old, args.new, args.tolerance).write.parquet(args.target)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query. Its rows go to TARGET/result, and any tables it keeps to TARGET/stored."""
     files.require_new(spark, args.target)

@@ -1,0 +1,51 @@
+"""Searching and comparing the text shards that the index job writes, without the documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.operators.search import rank_matches, search_terms
+from termloom.plans.joins import lookup
+from termloom.plans.sized import checkpoint
+from termloom.sources.keyed_text import POSTINGS, read_checked, shard_files, shard_of
+
+# Weights this close are equal, however small they are.
+_ABSOLUTE_TOLERANCE = 1e-9
+
+
+def search_index(spark: SparkSession, index: str, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` best documents of each search by summed stored weight: ``[search_id, doc_id, matched, score, rank]``.
+
+    A term's shard follows from its hash, so only the shards that can hold a searched term are opened.
+    """
+    shards, wanted = shard_files(spark, index), search_terms(searches)
+    needed = wanted.frame.select(shard_of("term", len(shards))).distinct().collect()
+    postings = read_checked(spark, [shards[number] for (number,) in needed], POSTINGS)
+    matches = lookup(postings, wanted, "term").groupBy("search_id", "doc_id")
+    scores = matches.agg(F.count("*").cast("int").alias("matched"), F.sum("weight").alias("score"))
+    return rank_matches(scores, "doc_id", k)
+
+
+def compare_indexes(spark: SparkSession, old: str, new: str, tolerance: float = 0.01) -> DataFrame:
+    """The postings in which two indexes differ: ``[term, doc_id, status, old_weight, new_weight]``.
+
+    The status is ``added``, ``removed``, or ``changed`` if the weight moved by more than the share `tolerance` of
+    the old one. An incomplete index, a malformed line and a posting that is listed twice are errors.
+    """
+    old_rows, new_rows = (
+        read_checked(spark, shard_files(spark, path), POSTINGS).withColumnRenamed("weight", name)
+        for path, name in ((old, "old_weight"), (new, "new_weight"))
+    )
+    before, after = F.col("old_weight"), F.col("new_weight")
+    listings = F.greatest(F.count(before), F.count(after)).alias("listings")
+    both = old_rows.unionByName(new_rows, allowMissingColumns=True).groupBy("term", "doc_id")
+    merged = both.agg(listings, F.max(before).alias("old_weight"), F.max(after).alias("new_weight"))
+    status = (
+        F.when(F.col("listings") > 1, F.raise_error(F.concat_ws(" ", F.lit("posting listed twice:"), "term", "doc_id")))
+        .when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(F.abs(after - before) > tolerance * before + _ABSOLUTE_TOLERANCE, "changed")
+    )
+    differences = merged.select("term", "doc_id", status.alias("status"), before, after)
+    return checkpoint(differences.where(F.col("status").isNotNull())).frame

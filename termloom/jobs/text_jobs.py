@@ -23,6 +23,7 @@ from termloom.sources.keyed_text import (
     write_sharded,
     write_sorted,
 )
+from termloom.sources.text import read_tree
 
 # A path, or a corpus that several jobs share.
 Source = str | Corpus
@@ -44,7 +45,7 @@ def cooccurrence_pairs_job(spark: SparkSession, source: Source, target: str) ->
 
 
 def cooccurrence_stripes_job(spark: SparkSession, source: Source, target: str) -> None:
-    """Build each occurrence's stripe of follower counts and add them up per term. Writes what the pairs job does."""
+    """Build partial stripes of follower counts and merge them per term. Writes what the pairs job does."""
     write_sorted(cooccurrence.pair_counts_by_stripes(_open(spark, source, target).lines), target, PAIR_COUNTS)
 
 
@@ -68,6 +69,14 @@ def tfidf_index_job(spark: SparkSession, source: Source, target: str, shards: in
     write_sharded(tfidf(parse_documents(_open(spark, source, target).lines, strict)), target, POSTINGS, shards)
 
 
+def folder_tree_count_job(spark: SparkSession, source: str, target: str) -> None:
+    """Count the words in and beneath every sub-folder. Writes a Parquet table ``[folder, word, own_cnt, cnt]``."""
+    files.require_new(spark, target)
+    counted = counts.word_count_by_folder(read_tree(spark, source))
+    counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(target)
+    files.mark_complete(spark, target)
+
+
 # The jobs that take plain lines and need no further arguments, by name.
 LINE_JOBS = {
     job.__name__: job

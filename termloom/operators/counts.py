@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import sum_if
+from termloom.functions.numbers import each_below, sum_if
 from termloom.functions.tokens import initial_letter, terms, words
 
 
@@ -30,6 +30,19 @@ def word_count(lines: DataFrame, by: Sequence[str] = (), column: str = "line") -
     return tokens.groupBy(*by, "word").agg(F.count("*").alias("cnt"))
 
 
+def word_count_by_folder(lines: DataFrame) -> DataFrame:
+    """From ``[folder, line]``, the words in and beneath each folder: ``[folder, word, own_cnt, cnt]``.
+
+    Folders are paths below a root, whose own name is empty. Only counts are handed up to parents, never words.
+    """
+    own = word_count(lines, ["folder"])
+    depth = F.when(F.col("folder") == "", 0).otherwise(F.size(F.split("folder", "/")))
+    levels = own.withColumn("depth", depth).withColumn("level", each_below(F.col("depth") + 1))
+    return levels.groupBy(F.expr("substring_index(folder, '/', level)").alias("folder"), "word").agg(
+        sum_if(F.col("level") == F.col("depth"), "cnt").alias("own_cnt"), F.sum("cnt").alias("cnt")
+    )
+
+
 def letter_count(lines: DataFrame, by: Sequence[str] = (), column: str = "line") -> DataFrame:
     """The number of words that start with each letter: ``[*by, letter, cnt]``."""
     tokens = lines.select(*by, F.explode(words(column)).alias("word"))

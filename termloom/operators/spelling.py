@@ -1,0 +1,48 @@
+"""Did-you-mean suggestions from term counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from termloom.plans.joins import lookup
+from termloom.plans.sized import checkpoint
+
+
+def spelling_suggestions(counts: DataFrame, times: int = 10) -> DataFrame:
+    """From ``[term, cnt]``, each term's likeliest correction: ``[term, cnt, n_candidates, suggestion, suggestion_cnt]``.
+
+    A candidate is at least so many `times` as common, and one code point inserted, deleted or replaced, or two
+    neighbours swapped, away. The commonest wins, then the first in byte order. Terms without one have no row.
+
+    Two terms are one edit apart if they agree before and after it, so they meet in an equi-join on that context.
+    """
+    counts = checkpoint(counts.withColumn("length", F.length("term"))).frame
+    common = counts.where(F.col("cnt") >= times)
+    # A term has as many contexts as letters. This spares making them for a huge token that no common term can match.
+    lengths = checkpoint(common.select(F.explode(F.expr("sequence(length - 1, length + 1)")).alias("length")).distinct())
+    mistakable = lookup(counts, lengths, "length", "left_semi")
+
+    offers = checkpoint(_contexts(common).toDF("suggestion", "suggestion_cnt", "context"))
+    met = lookup(_contexts(mistakable), offers, "context").where(F.col("suggestion_cnt") >= times * F.col("cnt"))
+    # Contexts are hashes, so the distance is confirmed. A swap counts as two of Levenshtein's edits.
+    confirmed = met.where(F.levenshtein("term", "suggestion", 2) > 0).drop("context").distinct()
+    best = F.min(F.struct(-F.col("suggestion_cnt"), "suggestion"))["suggestion"]
+    return confirmed.groupBy("term", "cnt").agg(
+        F.count("*").alias("n_candidates"), best.alias("suggestion"), F.max("suggestion_cnt").alias("suggestion_cnt")
+    )
+
+
+def _contexts(counts: DataFrame) -> DataFrame:
+    """``[term, cnt, context]`` for every gap, every letter and every two neighbouring letters of each term."""
+    at = F.col("at")
+
+    def around(width: int, *held: Column) -> Column:
+        # A space is in no term, and so marks where the edit is.
+        context = F.concat_ws(" ", F.left("term", at), *held, F.substr("term", at + width + 1))
+        return F.when(at + width <= F.col("length"), F.xxhash64(context))
+
+    neighbours = [F.substr("term", at + step, F.lit(1)) for step in (1, 2)]
+    contexts = F.array(around(0), around(1), around(2, F.least(*neighbours), F.greatest(*neighbours)))
+    placed = counts.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
+    return placed.select("term", "cnt", F.explode(contexts).alias("context")).dropna()

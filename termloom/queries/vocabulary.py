@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import counts, trends, vocabulary
+from termloom.operators import counts, spelling, trends, vocabulary
 from termloom.operators.catalogue import with_feed
 from termloom.queries import sql
 from termloom.sources.tables import read_prose, read_table
@@ -195,3 +195,8 @@ FROM compared WHERE cnt >= 5 AND cnt * prior_tokens >= 3 * tokens * (earlier + 1
 
 def _lines_with_feed(spark: SparkSession, table_dir: str) -> DataFrame:
     return with_feed(read_prose(spark, table_dir, "corpus_lines"), read_table(spark, table_dir, "corpus_files"))
+
+
+def spelling_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Suggest for each term the commonest term that is one typing slip away and ten times as common."""
+    return spelling.spelling_suggestions(counts.term_count(read_prose(spark, table_dir, "corpus_lines")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -31,13 +32,14 @@ class Layout:
         return F.concat_ws("\t", F.concat_ws(" ", *self.keys), F.concat_ws(",", *values)).alias("line")
 
     def parse(self, line: Column) -> list[Column]:
+        """The columns of a line; null where a value is not a number."""
         # A key may hold tabs, so the line is cut at its last one.
         values = F.substring_index(line, "\t", -1)
         keys = F.left(line, F.length(line) - F.length(values) - 1)
         return [
             *(_field(keys, " ", n, len(self.keys)).alias(name) for n, name in enumerate(self.keys)),
             *(
-                _field(values, ",", n, len(self.values)).cast(kind).alias(name)
+                _field(values, ",", n, len(self.values)).try_cast(kind).alias(name)
                 for n, (name, kind) in enumerate(self.values.items())
             ),
         ]
@@ -81,13 +83,37 @@ def require_shards(shards: int) -> None:
 
 def read_output(spark: SparkSession, path: str, layout: Layout, with_shard: bool = False) -> DataFrame:
     """Read a complete text output back into typed columns, optionally with each row's file number."""
-    if not files.is_complete(spark, path):
-        raise FileNotFoundError(f"no complete output at {path}")
+    _require_complete(spark, path)
     columns = layout.parse(F.col("value"))
     if with_shard:
         number = F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1)
         columns.append(number.cast("int").alias("shard"))
-    return spark.read.text(path).select(*columns)
+    return spark.read.text(files.escaped(path)).select(*columns)
+
+
+def shard_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a complete sharded output, in the order of their numbers."""
+    _require_complete(spark, path)
+    names = [name for name in files.names_in(spark, path) if name.startswith("part-")]
+    if not names or [int(name.split("-")[1]) for name in names] != list(range(len(names))):
+        raise FileNotFoundError(f"a shard is missing from {path}")
+    return [f"{path}/{name}" for name in names]
+
+
+def read_checked(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
+    """Read some files of a text output into typed columns, failing the job on a malformed line."""
+    line = F.col("value")
+    columns = layout.parse(line)
+    is_sound = F.size(F.split(F.substring_index(line, "\t", -1), ",")) == len(layout.values)
+    for number, column in enumerate(columns):
+        is_sound &= column != "" if number < len(layout.keys) else F.abs(column.cast("double")) < math.inf
+    check = F.when(is_sound, True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), line)))
+    return spark.read.schema("value string").text([files.escaped(path) for path in paths]).where(check).select(*columns)
+
+
+def _require_complete(spark: SparkSession, path: str) -> None:
+    if not files.is_complete(spark, path):
+        raise FileNotFoundError(f"no complete output at {path}")
 
 
 def _field(text: Column, separator: str, index: int, count: int) -> Column:

@@ -5,7 +5,7 @@ import shutil
 from termloom.cli import main
 from termloom.queries.index import POSTING_BLOCKS_SQL, TFIDF_INDEX_UPSERT_SQL
 from termloom.queries.pairs import PAIR_COUNTS_SQL
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def test_a_job_reports_success_and_failure_by_exit_code(spark, tmp_path):
@@ -46,3 +46,14 @@ def test_stored_tables_are_updated_and_exported(spark, odd_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "a")).select("w1", "w2", "cnt"), PAIR_COUNTS_SQL, odd_tables)
     assert main(["update_index", odd_tables, str(tmp_path / "index"), "--export", str(tmp_path / "b")], spark) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "b")), TFIDF_INDEX_UPSERT_SQL, odd_tables)
+
+
+def test_a_tree_of_folders_is_counted_once(spark, tmp_path):
+    (tmp_path / "tree" / "day=1" / "late").mkdir(parents=True)
+    (tmp_path / "tree" / "top").write_text("a b")
+    (tmp_path / "tree" / "day=1" / "late" / "deep").write_text("a a")
+    command = ["folder_tree_count_job", str(tmp_path / "tree"), str(tmp_path / "out")]
+    assert [main(command, spark), main(command, spark)] == [0, 1]
+    expected = [("", "a", 1, 3), ("", "b", 1, 1), ("day=1", "a", 0, 2), ("day=1/late", "a", 2, 2)]
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+    assert (tmp_path / "out" / "_SUCCESS").exists()
