@@ -100,7 +100,7 @@ class _Reader:
         is_block = tag in _BLOCKS
         if (is_block or tag in ("br", "hr")) and not self._open[-1].hidden:
             self.end_block()
-        if tag in EMPTY or tag in ("html", "head", "body") or (not is_block and attribute_text.endswith((" /", '"/'))):
+        if tag in EMPTY or tag in ("html", "head", "body") or (tag in UNREAD and attribute_text.endswith("/")):
             return
         while is_block and (innermost := self._open[self._open[-1].block].tag) in ("p", *ENDS.get(tag, ())):
             self.end(innermost)

@@ -25,7 +25,7 @@ from termloom.plans.sized import Sized, checkpoint
 
 TRAINING_ROWS = 10_000
 # The model reads the frequencies of the so many words that say most about each label.
-TELLING_WORDS = 64
+TELLING_WORDS = 128
 RIDGE = 1.0
 
 # The kinds of bytes whose shares describe a text's shape.
@@ -33,6 +33,16 @@ _BYTE_KINDS = (rb"[A-Z]", rb"[0-9]", rb"[.!?]", rb"[,;:]", rb"[#*$%&|<>=_~^@\\/]
 _KIND_OF_BYTE = np.array([[bool(re.match(kind, bytes([value]))) for kind in _BYTE_KINDS] for value in range(256)], float)
 # Features are roots of shares times this, so that one ridge penalty suits them all.
 _FEATURE_SCALE = 10.0
+# A word's lift is taken as if it were also in so many average documents.
+_LIFT_SMOOTHING = 4
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Hashes of words, and for each word and label how far its presence moves that label's rate."""
+
+    words: np.ndarray
+    lifts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,7 @@ class Classifier:
     """For each label, its rate in the training rows and a column of `weights` for the features of `text_features`."""
 
     labels: Sequence[str]
-    lexicon: np.ndarray
+    lexicon: Lexicon
     weights: np.ndarray
     base_rates: np.ndarray
 
@@ -90,8 +100,12 @@ def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path:
     return with_site_priors(checkpoint(weighed).frame, dict(zip(classifier.labels, classifier.base_rates.tolist())))
 
 
-def text_features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """A row for each text: a constant, shares of kinds of bytes, measures of repetition, and shares of words."""
+def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """A row for each text: a constant, shares of kinds of bytes, measures of repetition, and shares of words.
+
+    A rare word has too few examples to earn a weight of its own, so the words that speak for a label are also
+    pooled into one feature, and those that speak against it into another.
+    """
     words = Words.of(texts, ALPHANUMERIC)
     hashes = words.hashes()
     trigrams = ngram_hashes(hashes, 3)
@@ -102,10 +116,11 @@ def text_features(texts: pa.Array, lexicon: np.ndarray) -> np.ndarray:
         repeats = _repeated_share(hashes[first:end]), _repeated_share(trigrams[first : max(end - 2, first)])
         shapes.append([*kinds, *repeats, 1 - len(set(lines)) / len(lines), 1 / (1 + end - first)])
 
-    places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(lexicon, pa.int64())).fill_null(-1).to_numpy()
-    cells = (words.text_numbers() * len(lexicon) + places)[places >= 0]
-    counts = np.bincount(cells, minlength=len(texts) * len(lexicon)).reshape(len(texts), len(lexicon))
-    shares = np.hstack([shapes, counts / np.maximum(words.counts, 1)[:, None]])
+    size = len(lexicon.words)
+    places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(lexicon.words)).fill_null(-1).to_numpy()
+    counts = np.bincount((words.text_numbers() * size + places)[places >= 0], minlength=len(texts) * size)
+    by_word = counts.reshape(len(texts), size) / np.maximum(words.counts, 1)[:, None]
+    shares = np.hstack([shapes, by_word, *(by_word @ np.maximum(sign * lexicon.lifts, 0) ** 2 for sign in (1, -1))])
     return np.hstack([np.ones((len(texts), 1)), _FEATURE_SCALE * np.sqrt(shares)])
 
 
@@ -126,8 +141,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], t
     return checkpoint(sample, **totals, **{f"mean{i}": F.avg(F.col("y")[i]) for i in range(len(names))})
 
 
-def _telling_words(sample: Sized, n_labels: int) -> np.ndarray:
-    """The hashes of the words whose presence goes most with some label, by chi-squared."""
+def _telling_words(sample: Sized, n_labels: int) -> Lexicon:
+    """The words whose presence goes most with some label, by chi-squared."""
 
     def distinct_words(rows: pa.RecordBatch) -> list[list]:
         words = Words.of(rows["text"], ALPHANUMERIC)
@@ -135,13 +150,21 @@ def _telling_words(sample: Sized, n_labels: int) -> np.ndarray:
 
     def association(label: int) -> Column:
         y, rows = F.col("y")[label], sample.totals[f"n{label}"]
-        excess = F.sum(y) - F.count(y) * F.lit(sample.totals[f"mean{label}"])
-        return F.try_divide(excess**2, F.count(y) * (rows - F.count(y))).alias(f"association{label}")
-
-    held = map_slices(sample.frame, distinct_words, "words array<long>", ["y"]).select("y", F.explode("words").alias("word"))
-    scored = checkpoint(held.groupBy("word").agg(F.count("*").alias("df"), *map(association, range(n_labels))).where("df > 2"))
-    best = (scored.frame.orderBy(F.desc(f"association{label}"), "word").take(TELLING_WORDS) for label in range(n_labels))
-    return np.array(sorted({row.word for rows in best for row in rows}), np.int64)
+        excess = F.zeroifnull(F.sum(y) - F.count(y) * F.lit(sample.totals[f"mean{label}"]))
+        strength = F.try_divide(excess**2, F.count(y) * (rows - F.count(y)))
+        return F.struct(strength.alias("strength"), (excess / (F.count(y) + _LIFT_SMOOTHING)).alias("lift"))
+
+    texts = map_slices(sample.frame, distinct_words, "words array<long>", ["y"])
+    by_word = texts.select("y", F.explode("words").alias("word")).groupBy("word")
+    scored = by_word.agg(F.count("*").alias("df"), F.array(*map(association, range(n_labels))).alias("labels"))
+    stored = checkpoint(scored.where(F.col("df") > 2)).frame
+    lifts = {
+        row.word: [entry.lift for entry in row.labels]
+        for label in range(n_labels)
+        for row in stored.orderBy(F.col("labels")[label]["strength"].desc(), "word").take(TELLING_WORDS)
+    }
+    words = sorted(lifts)
+    return Lexicon(np.array(words, np.int64), np.reshape([lifts[word] for word in words], (-1, n_labels)))
 
 
 def _regress(features: np.ndarray, targets: np.ndarray, base_rate: float) -> np.ndarray:

@@ -94,14 +94,14 @@ def _range_join(points: DataFrame, prefixes: Sized) -> DataFrame:
 def _open_at_task_starts(ordered: DataFrame, prefixes: Sized) -> dict[str, str]:
     """The intervals that are open where any task begins: for each task, at most as many as its first key is long."""
 
-    def shorter_keys(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def beginnings(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for number, rows in enumerate(slices):
             if number == 0:
                 first = rows["key"][0].as_py()
-                yield [[first[:length] for length in range(min(len(first), longest + 1))]]
+                yield [[first[:length] for length in range(min(len(first), longest) + 1)]]
 
     longest = prefixes.frame.agg(F.max(F.length("key"))).first()[0] or 0
-    wanted = checkpoint(map_tasks(ordered.select("key"), shorter_keys, "key string"))
+    wanted = checkpoint(map_tasks(ordered.select("key"), beginnings, "key string"))
     return dict(even_lookup(prefixes.frame, wanted, "key", "left_semi").collect())
 
 
@@ -113,11 +113,12 @@ class _Sweep:
         self.stack: list[tuple[str, str]] | None = None
 
     def __call__(self, rows: pa.RecordBatch) -> list[list]:
-        keys = to_python(rows["key"])
+        entries = list(zip(to_python(rows["key"]), to_python(rows["tag"])))
         if self.stack is None:
-            self.stack = sorted(entry for entry in self.open_at_starts.items() if keys[0][:-1].startswith(entry[0]))
+            earlier = self.open_at_starts.items() - {entries[0]}
+            self.stack = sorted(entry for entry in earlier if entries[0][0].startswith(entry[0]))
         around = []
-        for key, tag in zip(keys, to_python(rows["tag"])):
+        for key, tag in entries:
             while self.stack and not key.startswith(self.stack[-1][0]):
                 self.stack.pop()
             if tag is not None:

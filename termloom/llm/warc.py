@@ -13,7 +13,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from termloom.llm.warc_format import Record, WarcError, format_record, read_reco
 from termloom.plans.joins import lookup
 from termloom.plans.sized import checkpoint
 from termloom.sources import files
+from termloom.sources.streams import arrow_location, open_bytes
 
 # A smaller payload takes less room than the fields that would refer to its twin.
 MIN_REVISIT_BYTES = 100
@@ -59,7 +59,7 @@ def write_warc(
     files.require_new(spark, folder)
     filesystem, location = files.locate(spark, folder)
     filesystem.mkdirs(location)
-    uri = filesystem.makeQualified(location).toString()
+    uri = files.qualified(spark, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -163,7 +163,7 @@ def _target(page: dict) -> str:
 
 def _write_archive(folder: str, name: str, first: bytes, rest: Iterator[bytes], limit: int) -> tuple[str, int, int]:
     """Write `first`, and members from `rest` until the file has reached `limit` bytes."""
-    filesystem, path = _locate(folder)
+    filesystem, path = arrow_location(folder)
     draft = f"{path}/_{name}.attempt-{TaskContext.get().taskAttemptId()}"
     records, size, member = 0, 0, first
     with filesystem.open_output_stream(draft, compression=None, buffer_size=SLICE_BYTES) as out:
@@ -176,9 +176,8 @@ def _write_archive(folder: str, name: str, first: bytes, rest: Iterator[bytes],
 
 
 def _checked_records(file: str, strict: bool) -> Iterator[tuple[Record, bool]]:
-    filesystem, path = _locate(file)
     try:
-        with filesystem.open_input_stream(path, compression=None, buffer_size=8 * SLICE_BYTES) as stream:
+        with open_bytes(file, 8 * SLICE_BYTES) as stream:
             for record in read_records(stream):
                 sound = record.digests_match
                 if strict and not sound:
@@ -217,8 +216,3 @@ def _row(file: str, record: Record, sound: bool, with_payload: bool) -> tuple:
         sound,
         payload if with_payload else None,
     )
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, in which special characters are not escaped."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
