@@ -46,8 +46,8 @@ def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
     Because the gap cost is a sum over both sides, the best predecessor is that with the highest score plus end
     positions among those that end before a match. The sweep provides "before" in the text, the tree in the source.
     """
-    source_ends = sorted({source + length for _, source, length in matches})
-    closing = sorted(((at + length, source + length, number) for number, (at, source, length) in enumerate(matches)), reverse=True)
+    ends = [(at + length, source + length, number) for number, (at, source, length) in enumerate(matches)]
+    closing, source_ends = sorted(ends, reverse=True), sorted({source_end for _, source_end, _ in ends})
     tree, scores, previous = PrefixMaxima(len(source_ends)), [], []
     for at, source, length in matches:
         while closing[-1][0] <= at:

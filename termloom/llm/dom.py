@@ -9,13 +9,24 @@ from html import unescape
 from typing import NamedTuple
 
 # Tags by their part in a page. Containers lay a page out; lists and tables do so only outside an article.
-CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main menu nav section".split())
+CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section".split()
+)
 LISTS_AND_TABLES = frozenset("dl ol table td th tr ul".split())
-TEXT_BLOCKS = frozenset("address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary".split())
+TEXT_BLOCKS = frozenset(
+    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary".split()
+)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, besides the paragraph that every block ends.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _BLOCKS = CONTAINERS | LISTS_AND_TABLES | TEXT_BLOCKS
 _MARKUP = re.compile(
@@ -108,7 +119,7 @@ class _Reader:
             self.end(tag)
 
         _, element, block, linked, hidden = self._open[-1]
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)} if attribute_text else {}
+        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         hidden = hidden or tag in UNREAD or "hidden" in attributes
         hidden = hidden or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
         # A headline is text even where it links to its own page.
@@ -133,7 +144,7 @@ class _Reader:
         """The element that the text of a new block tag belongs to: a new one, or `parent` if the tag is plain text."""
         around = self.elements[parent]
         around.style.append(tag)
-        names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes) if attributes else ""
+        names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
         if names or tag in CONTAINERS or (not around.in_article and (tag in LISTS_AND_TABLES or tag == "h1")):
             self.elements.append(Element(tag, names, parent, around.in_article or tag == "article"))
             return len(self.elements) - 1

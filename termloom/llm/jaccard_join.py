@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,6 @@ ORDERS = 3
 MIN_BLOCK_LOAD, MAX_BLOCK_LOAD = 1 << 16, 1 << 19
 SMALLEST_LOAD = 256
 
-_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 def jaccard_join(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, orders: int = ORDERS
@@ -54,8 +52,12 @@ def jaccard_join(
     repeated row links with its twin. A null id never names a component, unless that has no other.
     """
     labelled = _Join(shingle_words, Fraction(str(threshold)), orders).label(docs)
-    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
-    return labelled.select("doc_id", F.col("size").alias("n_shingles"), component, F.zeroifnull("n_links").alias("n_links"))
+    return labelled.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
 
 
 def drop_near_duplicates(
@@ -214,15 +216,20 @@ class _Join:
 
         sized = lookup(members, cells, "cell", load="members")
         filled = shuffle_join(sized, sets.select("node", "weight", "shared"), "node")
-        paired = filled.withColumn("block", bucket(F.col("blocks"), "node")).withColumn("other", each_below(F.col("blocks")))
-        tile = ["cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-        tiles = paired.select(*tile, "block", "node", "size", "weight", "shared", "owned")
+        blocked = filled.withColumn("block", bucket(F.col("blocks"), "node"))
+        paired = blocked.withColumn("other", each_below(F.col("blocks")))
+        tile = {"cell": F.col("cell"), "low": F.least("block", "other"), "high": F.greatest("block", "other")}
+        tiles = paired.withColumns(tile).select(*tile, "block", "node", "size", "weight", "shared", "owned")
 
         def link(key: tuple, rows: pa.Table) -> pa.Table:
             return link_tile(rows, key[1].equals(key[2]), threshold, orders)
 
-        return tiles.repartition(width, "cell", "low", "high").groupBy("cell", "low", "high").applyInArrow(link, TILE_SCHEMA)
+        return tiles.repartition(width, *tile).groupBy(*tile).applyInArrow(link, TILE_SCHEMA)
 
     def _prefix_length(self, size: Column) -> Column:
         spare = self.threshold.denominator - self.threshold.numerator
         return F.floor(size * spare / self.threshold.denominator) + 1
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

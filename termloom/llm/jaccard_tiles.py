@@ -67,7 +67,7 @@ def _links(rows: pa.RecordBatch, diagonal: bool, threshold: Fraction, orders: in
     shuffles = (scramble(shingles.to_numpy().view(np.uint64), seed) for seed in range(1, orders))
     other_prefixes = [_Sets(shared.items[np.lexsort((keys, shared.holders))][in_prefix], reach) for keys in shuffles]
     owned = np.zeros(len(rarest.items), bool)
-    owned[np.repeat(rarest.bounds[:-1], np.diff(list_bounds(rows["owned"]))) + rows["owned"].flatten().to_numpy()] = True
+    owned[rarest.bounds[rows["owned"].value_parent_indices()] + rows["owned"].flatten().to_numpy()] = True
 
     second_block = np.searchsorted(blocks, blocks[0], "right")
     for row in range(second_block):

@@ -19,7 +19,7 @@ FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Words that make a header the article's own.
+# Words that make a header, or the headers inside an element, the article's own.
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 # The weight of furniture, and of text outside the article that a page declares.
 FURNITURE_WEIGHT = 0.25
@@ -90,11 +90,14 @@ def _paths(site: str, elements: Sequence[Element]) -> list[int]:
 def _furniture(elements: Sequence[Element], prose: Sequence[int]) -> list[bool]:
     """Which elements are declared as furniture or lie inside it. One that wraps the main text is not believed."""
     text, headlines = _subtree_sums(elements, prose), _headlines(elements)
-    landmarks = _subtree_sums(elements, [_is_main(e) or (e.tag == "article" and n > 0) for e, n in zip(elements, headlines)])
-    furniture = [False]
+    titled = [element.tag == "article" and count > 0 for element, count in zip(elements, headlines)]
+    landmarks = _subtree_sums(elements, [own or _is_main(element) for element, own in zip(elements, titled)])
+    furniture, in_content = [False], [False]
     for number, element in enumerate(elements[1:], 1):
         words = set(re.findall("[a-z]+", _ABOUT_OTHERS.sub("", element.names))) if element.names else set()
-        site_header = "header" in {element.tag, *words} and not element.in_article and not words & ARTICLE_WORDS
+        opens_content = _is_main(element) or not ARTICLE_WORDS.isdisjoint([element.tag, *words])
+        in_content.append(in_content[element.parent] or opens_content)
+        site_header = "header" in {element.tag, *words} and not in_content[number]
         declared = site_header or element.tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
         wraps = landmarks[number] or (headlines[number] and 2 * text[number] > text[0])
         furniture.append(furniture[element.parent] or (declared and not wraps))
@@ -117,7 +120,7 @@ def _declared_article(elements: Sequence[Element], prose: Sequence[int]) -> set[
 
 
 def _is_main(element: Element) -> bool:
-    return element.tag == "main"
+    return element.tag == "main" or (element.tag in ("div", "section") and "main" in element.names.split())
 
 
 def _headlines(elements: Sequence[Element]) -> list[int]:

@@ -30,7 +30,7 @@ RIDGE = 1.0
 
 # The kinds of bytes whose shares describe a text's shape.
 _BYTE_KINDS = (rb"[A-Z]", rb"[0-9]", rb"[.!?]", rb"[,;:]", rb"[#*$%&|<>=_~^@\\/]", rb"[ \t]", rb"\n", rb"[\x80-\xff]")
-_KIND_OF_BYTE = np.array([[bool(re.match(kind, bytes([value]))) for kind in _BYTE_KINDS] for value in range(256)], float)
+_KIND_OF_BYTE = np.array([[bool(re.match(kind, bytes([value]))) for kind in _BYTE_KINDS] for value in range(256)])
 # Features are roots of shares times this, so that one ridge penalty suits them all.
 _FEATURE_SCALE = 10.0
 # A word's lift is taken as if it were also in so many average documents.
@@ -71,8 +71,11 @@ def fit_classifier(
     """
     sample = _training_sample(docs, labels, names, training_rows)
     lexicon = _telling_words(sample, len(names))
-    describe = map_slices(sample.frame, lambda rows: [list(text_features(rows["text"], lexicon))], "x array<float>", ["y"])
-    table = describe.toArrow()
+
+    def describe(rows: pa.RecordBatch) -> list[list]:
+        return [list(text_features(rows["text"], lexicon))]
+
+    table = map_slices(sample.frame, describe, "x array<float>", keep=["y"]).toArrow()
     width = text_features(pa.array([""]), lexicon).shape[1]
     features = pc.list_flatten(table["x"]).to_numpy().astype(float).reshape(-1, width)
     targets = pc.list_flatten(table["y"]).to_numpy().astype(float).reshape(-1, len(names))
@@ -93,8 +96,8 @@ def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path:
     :param host: the site of a row, such as `termloom.llm.url_filter.url_host` of its URL.
     :param path: its section of that site.
     """
-    has_text = F.coalesce(F.col("text") != "", F.lit(False))
-    texts = docs.select("doc_id", host.alias("host"), path.alias("path"), has_text.alias("has_text"), valid_text("text"))
+    has_text = F.coalesce(F.col("text") != "", F.lit(False)).alias("has_text")
+    texts = docs.select("doc_id", host.alias("host"), path.alias("path"), has_text, valid_text("text"))
     schema = ", ".join(f"`{label}_evidence` double" for label in classifier.labels)
     weighed = map_slices(texts, classifier.evidence, schema, keep=texts.columns[:-1])
     return with_site_priors(checkpoint(weighed).frame, dict(zip(classifier.labels, classifier.base_rates.tolist())))

@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as named queries over a folder of Parquet tables.
 
 The tables are ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``,
-``benchmark(item_id, text)`` and ``pages(page_id, url, html)``. Where SQL can state a result, it stands beside the query.
+``benchmark(item_id, text)`` and ``pages(page_id, url, html)``.
+Where SQL can state a result, it stands beside the query.
 """
 
 from __future__ import annotations
@@ -47,13 +48,9 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     classifier = quality_classifier.fit_classifier(docs, labels, ["quality", "toxic"])
     scored = quality_classifier.score_documents(docs, classifier, F.col("source"), F.col("lang"))
     good, toxic = F.col("has_text") & (F.col("quality_score") >= 0.5), F.col("toxic_score") > 0.5
-    return scored.select(
-        "doc_id",
-        (good & ~toxic).alias("kept"),
-        good.alias("high_quality"),
-        toxic.alias("toxic"),
-        *(F.round(name, 6).alias(name) for name in ("quality_score", "quality_prior", "quality_evidence", "toxic_score")),
-    )
+    verdicts = [(good & ~toxic).alias("kept"), good.alias("high_quality"), toxic.alias("toxic")]
+    scores = ["quality_score", "quality_prior", "quality_evidence", "toxic_score"]
+    return scored.select("doc_id", *verdicts, *(F.round(name, 6).alias(name) for name in scores))
 
 
 def warc_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -172,7 +169,7 @@ FROM split LEFT JOIN hits USING (id) WHERE NOT is_item
 def predicted_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict the language of all of them."""
     docs = read_texts(spark, table_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     predicted = language_id.identify_language(docs, language_id.learn_prototypes(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

@@ -37,7 +37,8 @@ def with_site_priors(weighed: DataFrame, base_rates: Mapping[str, float]) -> Dat
     amounts = {"n": counted} | {f"sum_{label}": chance for label, chance in own.items()}
     by_path = weighed.groupBy("host", "path").agg(*(F.sum(amounts[name]).alias(f"path_{name}") for name in amounts))
     paths = checkpoint(by_path, **{name: F.zeroifnull(F.sum(f"path_{name}")) for name in amounts})
-    overall = {label: (paths.totals[f"sum_{label}"] + rate) / (paths.totals["n"] + 1) for label, rate in base_rates.items()}
+    corpus = paths.totals
+    overall = {label: (corpus[f"sum_{label}"] + rate) / (corpus["n"] + 1) for label, rate in base_rates.items()}
 
     by_host = paths.frame.groupBy("host").agg(
         F.count("*").alias("paths"), *(F.sum(f"path_{name}").alias(f"host_{name}") for name in amounts)

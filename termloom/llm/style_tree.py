@@ -76,7 +76,9 @@ def site_style_tree(summaries: DataFrame) -> Sized:
     styles = styles.agg(F.count("*").alias("seen"), F.sum("characters").alias("characters"))
     nodes = checkpoint(
         styles.groupBy("node").agg(
-            F.sum(seen).alias("pages"), F.sum("characters").alias("all_characters"), F.sum(seen * F.ln(seen)).alias("alike")
+            F.sum(seen).alias("pages"),
+            F.sum("characters").alias("all_characters"),
+            F.sum(seen * F.ln(seen)).alias("alike"),
         )
     )
 
@@ -93,7 +95,8 @@ def site_style_tree(summaries: DataFrame) -> Sized:
         return 1 - F.zeroifnull(F.try_divide(sameness, F.col(amount) * F.ln("pages")))
 
     presentation, text = variety("alike", "pages"), variety("repeated", "all_characters")
-    importance = F.greatest(PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * text, F.lit(_LEAST_IMPORTANCE))
+    composite = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * text
+    importance = F.greatest(composite, F.lit(_LEAST_IMPORTANCE))
     tree = shuffle_join(nodes.frame, content, "node", "left")
     return checkpoint(tree.select("node", "pages", F.round(importance, 9).alias("importance"), "template"))
 
@@ -106,7 +109,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
         return to_columns([outline_page(host or html, html) for host, html in sites_and_pages], 2)
 
     sited = pages.select("page_id", "url", url_host(valid_text("url")).alias("host"), valid_text("html"))
-    return map_slices(sited, outline, _OUTLINE, keep=["page_id", "url"]).withColumn("layout", F.xxhash64("branches.node"))
+    outlined = map_slices(sited, outline, _OUTLINE, keep=["page_id", "url"])
+    return outlined.withColumn("layout", F.xxhash64("branches.node"))
 
 
 def _judge_layouts(summaries: DataFrame, tree: Sized) -> Sized:

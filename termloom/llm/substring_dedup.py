@@ -48,7 +48,7 @@ _PASSAGES = "array<struct<start: int, end: int, source_id: long, identity: doubl
 def find_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS, min_identity: float = MIN_IDENTITY
 ) -> DataFrame:
-    """One row per row of `docs`: ``[doc_id, text, n_words, n_removed_words, passages]``, with passages cut from the text.
+    """One row per row of `docs`: ``[doc_id, text, n_words, n_removed_words, passages]``, with the passages cut out.
 
     A passage has at least `min_words` words, of which the share `min_identity` stand in the same order in an earlier
     document. Words are split at ASCII white space and compared by hash, with A-Z lower-cased. No run of `min_words`
@@ -154,17 +154,18 @@ class _Search:
             starts = np.flatnonzero(owners[: len(smallest)] == owners[-len(smallest) :])
             chosen[starts + smallest[starts]] = True
         at = np.flatnonzero(chosen & (words.counts >= self.min_words)[owners[: len(hashes)]])
-        return [*(rows[name].take(owners[at]) for name in KEY), hashes[at].view(np.int64), at - words.bounds[owners[at]]]
+        keys = [rows[name].take(owners[at]) for name in KEY]
+        return [*keys, hashes[at].view(np.int64), at - words.bounds[owners[at]]]
 
     def chain(self, rows: pa.RecordBatch) -> list[list]:
         """Plan each document's alignment: its stretches dense with matches, its chains, and the pages they need."""
-        plans = []
+        plans, between_seeds = [], max(self.spacing - self.seed_words, 0)
         for rank, text_hash, matches in zip(*map(to_python, rows.columns)):
             own, seeds = (rank, text_hash), defaultdict(list)
             for at, (*source, source_at) in matches:
                 seeds[tuple(source)].append((at, source_at, self.seed_words))
             seeds.pop(own, None)
-            near = merge_ranges(((at, at + self.seed_words) for at, _ in matches), max(self.spacing - self.seed_words, 0))
+            near = merge_ranges(((at, at + self.seed_words) for at, _ in matches), between_seeds)
             stretches = [(start, end) for start, end in near if end - start >= 2 * self.seed_words]
             dense = {at for start, end in stretches for at in range(start, end)}
 
@@ -232,7 +233,8 @@ class _Search:
     def _excerpt(self, pages: Mapping[tuple, bytes], holder: _Document, around: _Range) -> tuple[int, np.ndarray]:
         """The hashes of a document's words around a range, and the position of the first."""
         numbers = self._pages_around(*around)
-        return numbers[0] * PAGE_WORDS, np.frombuffer(b"".join(pages.get((*holder, n), b"") for n in numbers), np.uint32)
+        joined = b"".join(pages.get((*holder, number), b"") for number in numbers)
+        return numbers[0] * PAGE_WORDS, np.frombuffer(joined, np.uint32)
 
 
 def _extent(chain: Sequence[Match]) -> tuple[_Range, _Range]:

@@ -50,19 +50,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     parsed = pages.select("page_id", "url", url_host(url).alias("host"), url_path(url).alias("path"))
     urls = checkpoint(parsed.withColumn("row", F.monotonically_increasing_id())).frame
     by_path = _canonical(rules)
-    by_host = by_path.derive(by_path.frame.select(F.col("domain").alias("key"), F.col("domain").alias("tag")).distinct())
+    by_host = by_path.derive(by_path.frame.selectExpr("domain AS key", "domain AS tag").distinct())
 
-    domains = _range_join(urls.select(_domain_key(F.col("host")).alias("key"), "row", "path"), by_host)
-    under_domain = domains.select(_path_key(F.col("tag"), F.col("path")).alias("key"), "row", F.col("tag").alias("domain"))
+    hosts = urls.select(_domain_key(F.col("host")).alias("key"), "row", "path")
+    domains = _range_join(hosts, by_host).withColumnRenamed("tag", "domain")
+    under_domain = domains.select(_path_key(F.col("domain"), F.col("path")).alias("key"), "row", "domain")
     fitting = _range_join(checkpoint(under_domain).frame, by_path.select("key", "tag"))
 
     rule = F.struct(F.length("prefix"), F.length("domain"), "domain", "prefix", "tag")
     best = fitting.groupBy("row").agg(F.max(rule).alias("best")).select("row", "best.domain", "best.prefix", "best.tag")
     rule_host = F.right("host", F.length("domain") - 1)
     rule_path = F.substr("prefix", F.length("domain") + 2)
-    return shuffle_join(urls, best, "row", "left").select(
-        *parsed.columns, F.concat(rule_host, rule_path).alias("rule"), F.coalesce("tag", F.lit(default)).alias("verdict")
-    )
+    judgement = [F.concat(rule_host, rule_path).alias("rule"), F.coalesce("tag", F.lit(default)).alias("verdict")]
+    return shuffle_join(urls, best, "row", "left").select(*parsed.columns, *judgement)
 
 
 def _canonical(rules: DataFrame) -> Sized:

@@ -68,7 +68,8 @@ def write_warc(
             name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz"
             yield to_columns([_write_archive(uri, name, first, members, archive_bytes)], 3)
 
-    archives = checkpoint(map_tasks(_with_originals(pages, min_revisit_bytes), write, "file string, records long, bytes long"))
+    records = _with_originals(pages, min_revisit_bytes)
+    archives = checkpoint(map_tasks(records, write, "file string, records long, bytes long"))
     files.mark_complete(spark, folder)
     return archives.frame
 
@@ -76,7 +77,7 @@ def write_warc(
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``.warc.gz`` files at or below a path, dealt out by size: ``[file, bytes]``."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return reader.load(files.as_pattern(spark, path)).select(F.col("path").alias("file"), F.col("length").alias("bytes"))
+    return reader.load(files.as_pattern(spark, path)).selectExpr("path AS file", "length AS bytes")
 
 
 def read_warc(archives: DataFrame, payloads: bool = True, strict: bool = True) -> DataFrame:

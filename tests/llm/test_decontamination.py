@@ -58,7 +58,9 @@ def test_a_twentieth_contaminates_and_twelve_words_are_no_hit(docs_of, items_of)
     rng = random.Random(2)
     item = prose(rng, 20).split()
     quote = " ".join(item[3:16])
-    records = [(1, f"{quote} {prose(rng, 247)}"), (2, f"{quote} {prose(rng, 248)}"), (3, " ".join(item[:12])), (4, None)]
+    records = [
+        (1, f"{quote} {prose(rng, 247)}"), (2, f"{quote} {prose(rng, 248)}"), (3, " ".join(item[:12])), (4, None)
+    ]
     kept = drop_contaminated(with_clashing_columns(docs_of(records)), items_of([(1, " ".join(item))]))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert_rows(kept, [(*row, *CLASHING) for row in records[1:]])

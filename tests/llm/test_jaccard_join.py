@@ -15,7 +15,11 @@ def all_pairs(records, width, threshold):
     words = [lower_words(text) for _, text in records]
     sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + 1) if own} for own in words]
     links = [
-        [other for other, b in enumerate(sets) if other != one and a and len(a & b) >= Fraction(str(threshold)) * len(a | b)]
+        [
+            other
+            for other, b in enumerate(sets)
+            if other != one and a and len(a & b) >= Fraction(str(threshold)) * len(a | b)
+        ]
         for one, a in enumerate(sets)
     ]
     for row, (doc_id, _) in enumerate(records):

@@ -60,7 +60,9 @@ def test_of_tied_languages_the_first_wins(docs_of, lessons_of):
 
 def test_prototypes_do_not_depend_on_partitioning(lessons_of, tiny_transfers):
     lessons = lessons_of(LESSONS * 5)
-    assert np.array_equal(learn_prototypes(lessons.coalesce(1)).vectors, learn_prototypes(lessons.repartition(7)).vectors)
+    assert np.array_equal(
+        learn_prototypes(lessons.coalesce(1)).vectors, learn_prototypes(lessons.repartition(7)).vectors
+    )
 
 
 def test_empty_tables(docs_of, lessons_of):

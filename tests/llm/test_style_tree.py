@@ -52,7 +52,8 @@ def test_a_template_without_telling_markup_is_found_by_entropy_alone(pages_of, e
     articles = [article(rng) for _ in range(40)] + [copied] * 200
 
     def page(body, advert):
-        return f"<div>{top}</div><div class=x><div>{body}<p>{plea}</p></div><div>{side}</div></div><div id=y7>{advert}</div>{bottom}"
+        columns = f"<div>{body}<p>{plea}</p></div><div>{side}</div>"
+        return f"<div>{top}</div><div class=x>{columns}</div><div id=y7>{advert}</div>{bottom}"
 
     rows = [(n, f"http://one.example/{n}", page(body, adverts[n % 3])) for n, (body, _) in enumerate(articles)]
     # What is template on one host is an article on another.
@@ -64,7 +65,7 @@ def test_furniture_that_never_repeats_is_known_by_its_markup(pages_of):
     rng = random.Random(2)
     frames = [
         "<header>@</header><nav>@</nav><article>{}<footer>@</footer></article><div>@</div><aside>@</aside>",
-        "<div class='with-sidebar'><div class='post'>{}<div class='ad-slot'>@</div></div><div id=sidebar><p>@</div></div>",
+        "<div class=with-sidebar><div class=post>{}<div class=ad-slot>@</div></div><div id=sidebar><p>@</div></div>",
         "<form><main>{}<section id='comments'><article><p>@</p></article></section></main><div>@</div></form>",
         "<div><a href=/a>@</a> | <a href=/b>@</a></div><div>{}<form>@</form></div><div role=contentinfo>@</div>",
     ]

@@ -82,7 +82,9 @@ def test_no_window_stays_in_two_documents_of_a_patchwork(docs_of):
         patchwork = []
         for source in rng.choices(texts, k=4):
             at = rng.randrange(len(source))
-            patchwork += source[at : at + rng.choice([12, 30, 49, 50, 51, 90])] + random_words(rng, rng.choice([0, 1, 15]))
+            patchwork += source[at : at + rng.choice([12, 30, 49, 50, 51, 90])] + random_words(
+                rng, rng.choice([0, 1, 15])
+            )
         texts.append(patchwork)
     originals = [" ".join(words) for words in texts]
 

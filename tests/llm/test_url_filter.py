@@ -48,12 +48,16 @@ def test_nested_rules_stay_open_across_tasks_and_batches(judge, many_partitions,
         host = ".".join(rng.choices(["a", "b", "ab", "a-"], k=rng.randint(1, 4)))
         return host, "/" + "".join(rng.choices("x/", k=rng.randint(0, 4)))
 
-    rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(120)] + [("B", None, "block"), (None, "/", "block")]
+    rules = [(*place(), rng.choice(["allow", "block"])) for _ in range(120)] + [
+        ("B", None, "block"), (None, "/", "block")
+    ]
     places = [place() for _ in range(400)] + [("b.a", "/x/")] * 200 + [("a.b", "")]
 
     def best(host, path):
         known = [(own.lower(), start or "", verdict) for own, start, verdict in rules if own]
-        fitting = [rule for rule in known if re.search(rf"(^|\.){re.escape(rule[0])}$", host) and path.startswith(rule[1])]
+        fitting = [
+            rule for rule in known if re.search(rf"(^|\.){re.escape(rule[0])}$", host) and path.startswith(rule[1])
+        ]
         ranked = [(len(own + start), len(own), own + start, verdict) for own, start, verdict in fitting]
         return max(ranked, default=(None, "allow"))[-2:]
 

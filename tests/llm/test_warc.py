@@ -37,7 +37,9 @@ def test_records_are_framed_by_length_however_the_bytes_arrive(monkeypatch, read
 def test_a_record_of_another_writer_with_folded_fields_and_a_base32_digest():
     digest = b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"body").digest())
     fields = [b"Content-Type: application/http;\r\n\tmsgtype=response", digest]
-    good, bad = read_records(io.BytesIO(b"".join(member(b"HTTP/1.0 200 OK\n\n" + body, *fields) for body in (b"body", b"bod"))))
+    good, bad = read_records(
+        io.BytesIO(b"".join(member(b"HTTP/1.0 200 OK\n\n" + body, *fields) for body in (b"body", b"bod")))
+    )
     assert good.fields["content-type"] == "application/http; msgtype=response"
     assert (good.payload, good.digests_match, bad.digests_match) == (b"body", True, False)
 
@@ -110,7 +112,9 @@ def test_a_task_writes_the_same_bytes_in_whatever_order_its_rows_arrive(pages_of
     rows = [(n, f"http://a/{n}", f"page {n % 3} " * 20) for n in range(9)]
     for name, own in (("first", rows), ("again", rows[::-1])):
         write_warc(pages_of(own).coalesce(1), str(tmp_path / name), datetime(2024, 3, 4, tzinfo=UTC))
-    first, again = ({path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/*.gz")} for name in ("first", "again"))
+    first, again = (
+        {path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/*.gz")} for name in ("first", "again")
+    )
     assert first and first == again
 
 

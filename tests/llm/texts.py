@@ -22,7 +22,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = ["rank", "text_hash", "stowed", "passages", "n_words", "items", "leads", "rows", "words", "_salt", "key", "a.b"]
+CLASHING = "rank text_hash stowed passages n_words items leads rows words _salt key a.b".split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
