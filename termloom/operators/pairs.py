@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import after, histogram
@@ -77,8 +77,7 @@ class LinePairs:
 
         Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
         """
-        leaders = _leaders(self.spans())
-        return leaders.select(*self.keep, "w1", F.coalesce("beyond", after("span", F.col("offset"))).alias("tail"))
+        return _leaders(self.spans()).select(*self.keep, "w1", _tail().alias("tail"))
 
     def counted(self) -> DataFrame:
         """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
@@ -88,9 +87,8 @@ class LinePairs:
         if not self._blocks.rows:
             return followers(self.tails()).withColumn("cnt", F.lit(1).cast("long"))
         crosses = F.col("beyond").isNotNull()
-        tallied = self.spans().withColumns(
-            {name: F.when(crosses, histogram(side, "term", "cnt")) for name, side in (("here", "span"), ("there", "beyond"))}
-        )
+        here, there = (F.when(crosses, histogram(side, "term", "cnt")) for side in ("span", "beyond"))
+        tallied = self.spans().withColumns({"here": here, "there": there})
         distinct = tallied.select(
             *self.keep,
             F.coalesce("here.term", "span").alias("span"),
@@ -99,7 +97,7 @@ class LinePairs:
             F.col("there.cnt").alias("beyond_counts"),
         )
         leaders = _leaders(distinct).withColumn("times", F.get("span_counts", "offset"))
-        pairs = leaders.select("*", F.posexplode(F.coalesce("beyond", after("span", F.col("offset")))).alias("index", "w2"))
+        pairs = leaders.select("*", F.posexplode(_tail()).alias("index", "w2"))
         product = F.col("times") * F.get("beyond_counts", "index")
         return pairs.select(*self.keep, "w1", "w2", F.coalesce(product, F.lit(1)).alias("cnt"))
 
@@ -111,10 +109,10 @@ class LinePairs:
             rests = self._gather(each_below(F.col("_block") + 1), {"start": F.col("_other") * BLOCK_TERMS}).agg(rest)
             spans = spans.unionByName(rests.withColumn("width", F.lit(BLOCK_TERMS)).select(*spans.columns))
         leaders = spans.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
-        offset = F.col("offset")
-        return leaders.select(*self.keep, (F.col("start") + offset).alias("pos"), "w1", after("span", offset).alias("tail"))
+        pos, tail = F.col("start") + F.col("offset"), after("span", F.col("offset"))
+        return leaders.select(*self.keep, pos.alias("pos"), "w1", tail.alias("tail"))
 
-    def _gather(self, others: Column, meeting: dict[str, Column]):
+    def _gather(self, others: Column, meeting: dict[str, Column]) -> GroupedData:
         """Copy each block once per ``_other`` block of its line, and group the copies by their `meeting` place.
 
         The blocks are dealt out before they are copied, so that no task writes more than a share of the copies.
@@ -179,3 +177,8 @@ def per_pair(pairs: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> D
 
 def _leaders(spans: DataFrame) -> DataFrame:
     return spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())
+
+
+def _tail() -> Column:
+    """The terms that a row of `_leaders` pairs with."""
+    return F.coalesce("beyond", after("span", F.col("offset")))

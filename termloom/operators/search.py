@@ -99,7 +99,8 @@ def expand_searches(lines: DataFrame, searches: DataFrame, k: int = 5) -> DataFr
     own_terms = wanted.select("search_id", F.col("w1").alias("term"))
     new = lookup(candidates, own_terms, ["search_id", "term"], "left_anti")
     scored = even_lookup(new, idf_table(lines, terms, "line"), "term")
-    return rank_matches(scored.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score")), "term", k)
+    score = (F.col("idf") * F.col("likelihood")).alias("score")
+    return rank_matches(scored.select("search_id", "term", score), "term", k)
 
 
 def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:

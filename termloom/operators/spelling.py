@@ -10,7 +10,7 @@ from termloom.plans.sized import checkpoint
 
 
 def spelling_suggestions(counts: DataFrame, times: int = 10) -> DataFrame:
-    """From ``[term, cnt]``, each term's likeliest correction: ``[term, cnt, n_candidates, suggestion, suggestion_cnt]``.
+    """Each term's likeliest correction: ``[term, cnt, n_candidates, suggestion, suggestion_cnt]``.
 
     A candidate is at least so many `times` as common, and one code point inserted, deleted or replaced, or two
     neighbours swapped, away. The commonest wins, then the first in byte order. Terms without one have no row.
@@ -20,7 +20,7 @@ def spelling_suggestions(counts: DataFrame, times: int = 10) -> DataFrame:
     counts = checkpoint(counts.withColumn("length", F.length("term"))).frame
     common = counts.where(F.col("cnt") >= times)
     # A term has as many contexts as letters. This spares making them for a huge token that no common term can match.
-    lengths = checkpoint(common.select(F.explode(F.expr("sequence(length - 1, length + 1)")).alias("length")).distinct())
+    lengths = checkpoint(common.selectExpr("explode(sequence(length - 1, length + 1)) AS length").distinct())
     mistakable = lookup(counts, lengths, "length", "left_semi")
 
     offers = checkpoint(_contexts(common).toDF("suggestion", "suggestion_cnt", "context"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources import files
@@ -42,21 +42,22 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` with each file's folder below `path`, which is empty at the top: ``[folder, file_name, line]``."""
     files.require_input(spark, path)
     visible = files.visible_files(spark, path)
-    depth = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, path)).rstrip("/").count("/")
-    unlisted = re.compile(rf"(/[^/]*){{{depth}}}/.*{re.escape(UNLISTED_ENDING)}/|.*{re.escape(UNLISTED_ENDING)}\Z", re.S)
-    odd = {name for name in visible if unlisted.match(re.sub(_SCHEME_AND_HOST, "", name))} | {*misnamed(spark, visible)}
+    # A glob pattern stands for several roots, which all lie equally deep.
+    root = "^(?:/[^/]*+){%d}" % _without_scheme(files.qualified(spark, path)).rstrip("/").count("/")
+    unlisted = re.compile(rf"(?s){root}.*{re.escape(UNLISTED_ENDING)}/|.*{re.escape(UNLISTED_ENDING)}\Z")
+    odd = sorted({*misnamed(spark, visible), *(name for name in visible if unlisted.match(_without_scheme(name)))})
 
     escaped_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     lines = spark.read.options(**_READ_OPTIONS).text(files.as_pattern(spark, path))
     lines = lines.select(F.url_decode(escaped_path).alias("path"), F.make_valid_utf8("value").alias("line"))
+    location = F.regexp_replace("path", _SCHEME_AND_HOST, "")
     # Spark's listing shows some hidden names too. Comparing counts spares all other inputs a test of every row.
     if odd or len(lines._jdf.inputFiles()) != len(visible):
-        is_hidden = _local_part("path").rlike(rf"(?s)^(/[^/]*+){{{depth}}}.*/[_.]|/[_.][^/]*\z")
-        is_odd = _local_part("path").isin([re.sub(_SCHEME_AND_HOST, "", name) for name in odd])
-        lines = lines.where(~is_hidden & ~is_odd)
+        is_hidden = location.rlike(rf"(?s){root}.*/[_.]|/[_.][^/]*\z")
+        lines = lines.where(~is_hidden & ~location.isin([_without_scheme(name) for name in odd]))
     if odd:
-        lines = lines.unionByName(read_as_they_are(spark, sorted(odd)))
-    folder = F.regexp_extract(_local_part("path"), rf"(?s)^(?:/[^/]*+){{{depth}}}/(.*)/", 1)
+        lines = lines.unionByName(read_as_they_are(spark, odd))
+    folder = F.regexp_extract(location, rf"(?s){root}/(.*)/", 1)
     return lines.select(folder.alias("folder"), F.substring_index("path", "/", -1).alias("file_name"), "line")
 
 
@@ -96,5 +97,5 @@ def write_lines(lines: DataFrame, path: str, min_files: int = 0) -> None:
     files.mark_complete(spark, path)
 
 
-def _local_part(path: str) -> Column:
-    return F.regexp_replace(path, _SCHEME_AND_HOST, "")
+def _without_scheme(path: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", path)

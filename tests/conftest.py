@@ -15,7 +15,9 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A time zone far from UTC shows up any result that depends on the session's.
-    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))}
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham", CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))
+    }
     session = local_session(3, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session

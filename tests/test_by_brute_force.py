@@ -122,7 +122,9 @@ def phrase_search():
     for search_id, text in SEARCHES:
         phrase = index_terms(text)
         split = ((doc_id, index_terms(record)) for doc_id, record in RECORDS if phrase)
-        hits = tally((n, [pos for pos in range(len(own)) if own[pos : pos + len(phrase)] == phrase]) for n, own in split)
+        hits = tally(
+            (n, [pos for pos in range(len(own)) if own[pos : pos + len(phrase)] == phrase]) for n, own in split
+        )
         yield from ((search_id, doc_id, places.total(), min(places)) for doc_id, places in hits.items())
 
 
@@ -195,14 +197,19 @@ def similar_terms():
     lengths = {term: math.hypot(*vector.values()) for term, vector in vectors.items()}
     for watched in WATCHED & vectors.keys():
         dots = {term: sum(value * vectors[watched][key] for key, value in own.items()) for term, own in vectors.items()}
-        cosines = {term: dot / lengths[term] / lengths[watched] for term, dot in dots.items() if dot and term != watched}
+        cosines = {
+            term: dot / lengths[term] / lengths[watched] for term, dot in dots.items() if dot and term != watched
+        }
         yield from ((watched, *row) for row in best(cosines, 10))
 
 
 @expects
 def follower_drift():
     dated = ((written.date() - timedelta(written.weekday()), line) for _, _, line, written, _ in ROWS if written)
-    weeks = {week: stripes(cells) for week, cells in tally((week, combinations(terms(line), 2)) for week, line in dated).items()}
+    weeks = {
+        week: stripes(cells)
+        for week, cells in tally((week, combinations(terms(line), 2)) for week, line in dated).items()
+    }
     for week, rows in weeks.items():
         for w1, now in rows.items():
             before = weeks.get(week - timedelta(7), {}).get(w1, Counter())
@@ -216,7 +223,9 @@ def follower_model_holdout():
     first_test_day = max(row[3] for row in ROWS if row[3]).date() - timedelta(6)
     test = [row for row in ROWS if row[3] and row[3].date() >= first_test_day]
     training = [row[2] for row in ROWS if row not in test]
-    rows, counts = stripes(brute_force.pair_counts(training)), Counter(term for line in training for term in terms(line))
+    rows, counts = stripes(brute_force.pair_counts(training)), Counter(
+        term for line in training for term in terms(line)
+    )
 
     def chance(w1, w2):
         alone = (counts[w2] + 1) / (counts.total() + len(counts) + 1)
@@ -230,7 +239,9 @@ def follower_model_holdout():
 
 @expects
 def flatten_stripes():
-    return [(run, w1, *(entry or (None, None))) for run, w1, stripe in TABLES["keyed_stripes"] for entry in stripe or ()]
+    return [
+        (run, w1, *(entry or (None, None))) for run, w1, stripe in TABLES["keyed_stripes"] for entry in stripe or ()
+    ]
 
 
 @expects
@@ -256,7 +267,9 @@ def word_case_variants():
 
 @expects
 def letter_profile_by_language():
-    initials = ((lang, filter(None, map(brute_force.initial_letter, words(text)))) for _, text, lang in TABLES["documents"])
+    initials = (
+        (lang, filter(None, map(brute_force.initial_letter, words(text)))) for _, text, lang in TABLES["documents"]
+    )
     languages = tally(initials)
     overall = sum(languages.values(), Counter())
     for lang, own in languages.items():
@@ -270,7 +283,9 @@ def feed_distinctive_terms():
         other, scores = TERM_COUNTS - own, {}
         for term in (term for term in own if own[term] * other.total() > other[term] * own.total()):
             share = TERM_COUNTS[term] / TERM_COUNTS.total()
-            scores[term] = 2 * sum(side[term] * math.log(side[term] / side.total() / share) for side in (own, other) if side[term])
+            scores[term] = 2 * sum(
+                side[term] * math.log(side[term] / side.total() / share) for side in (own, other) if side[term]
+            )
         yield from ((feed, term, own[term], other[term], *rest) for term, *rest in best(scores, 25, decimals=6))
 
 

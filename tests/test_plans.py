@@ -115,7 +115,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_without_a_checkpoint_folder_a_shared_warehouse_serves(spark, tmp_path):
     chosen = []
-    context = SimpleNamespace(master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: (chosen or [None])[0])
+    context = SimpleNamespace(
+        master="yarn", setCheckpointDir=chosen.append, getCheckpointDir=lambda: (chosen or [None])[0]
+    )
     conf = {WAREHOUSE_SETTING: str(tmp_path)}
     folder = shared_folder(SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc))
     assert [folder] == chosen == [str(path) for path in tmp_path.iterdir()]
@@ -133,7 +135,9 @@ def test_core_statistics_stay_in_the_jvm_and_sum_before_shuffling(spark, odd_tab
     plan = plan_of(query(spark, odd_tables))
     steps = plan.splitlines()
     # The blocks of long lines are dealt out before there is anything to sum.
-    shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step and "(_line" not in step]
+    shuffled = [
+        below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step and "(_line" not in step
+    ]
     assert all("partial_" in below for below in shuffled)
     for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition", "Window"):
         assert unwanted not in plan

@@ -51,7 +51,9 @@ def assert_heavy(rows, cells, one_in):
     reported = {(w1, w2): count for w1, w2, count, _ in rows}
     assert len(reported) == len(rows) and {row[3] for row in rows} == {total}
     assert reported.keys() >= {pair for pair, count in cells.items() if count * one_in >= total}
-    assert all(0 <= (cells[pair] - count) * 2 * one_in <= total <= cells[pair] * 2 * one_in for pair, count in reported.items())
+    assert all(
+        0 <= (cells[pair] - count) * 2 * one_in <= total <= cells[pair] * 2 * one_in for pair, count in reported.items()
+    )
 
 
 def test_heavy_pairs_keep_their_bounds(spark, tables):
@@ -61,7 +63,9 @@ def test_heavy_pairs_keep_their_bounds(spark, tables):
 @pytest.mark.parametrize("arrange", [list, sorted])
 def test_heavy_pairs_keep_their_bounds_whether_spread_thin_or_bunched(lines_of, monkeypatch, arrange):
     monkeypatch.setattr(pair_buffers, "BUFFER_PAIRS", 20_000)
-    lines = [f"hot n{n % 2}" if n % 3 == 0 else f"thin n{n % 7}" if n % 5 == 0 else f"a{n % 900} b" for n in range(9_000)]
+    lines = [
+        f"hot n{n % 2}" if n % 3 == 0 else f"thin n{n % 7}" if n % 5 == 0 else f"a{n % 900} b" for n in range(9_000)
+    ]
     assert_heavy(rows_of(heavy_pairs(lines_of(arrange(lines)), one_in=55)), brute_force.pair_counts(lines), 55)
 
 
