@@ -48,8 +48,17 @@ class Branch(NamedTuple):
     is_core: bool
 
 
-def outline_page(site: str, html: str) -> tuple[list[Branch], list[tuple[int, int, str]]]:
-    """A page's branches, and for each block in page order the number of its branch, its hash and its text."""
+class Leaf(NamedTuple):
+    """A block of text: the number of its branch, its hash, and whether the branch has had the same text before."""
+
+    branch: int
+    hash: int
+    is_repeat: bool
+    text: str
+
+
+def outline_page(site: str, html: str) -> tuple[list[Branch], list[Leaf]]:
+    """A page's branches, and its blocks in page order."""
     elements, blocks = parse_page(html)
     characters, prose = _amounts(len(elements), blocks)
     furniture = _furniture(elements, prose)
@@ -64,7 +73,12 @@ def outline_page(site: str, html: str) -> tuple[list[Branch], list[tuple[int, in
             weight = (FURNITURE_WEIGHT if doubted else 1.0) * prose[number] / characters[number]
             numbers[number] = len(branches)
             branches.append(Branch(node, _hash(" ".join(element.style)), characters[number], weight, number == core))
-    return branches, [(numbers[block.element], _hash(block.text), block.text) for block in blocks]
+    leaves, seen = [], set()
+    for element, text, _ in blocks:
+        place = numbers[element], _hash(text)
+        leaves.append(Leaf(*place, place in seen, text))
+        seen.add(place)
+    return branches, leaves
 
 
 def _amounts(n_elements: int, blocks: Sequence[Block]) -> tuple[list[int], list[int]]:

@@ -34,7 +34,7 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 3
 _LEAST_IMPORTANCE = 0.05
 _OUTLINE = (
     "branches array<struct<node: long, style: long, characters: long, weight: double, is_core: boolean>>, "
-    "blocks array<struct<branch: int, hash: long, text: string>>"
+    "blocks array<struct<branch: int, hash: long, is_repeat: boolean, text: string>>"
 )
 
 
@@ -47,7 +47,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     is null or has no host is a site of its own. Null and repeated ids are handed on.
     """
     outlines = _outlines(pages)
-    sizes = F.transform("blocks", lambda b: F.struct(b["branch"], b["hash"], F.length(b["text"]).alias("characters")))
+    distinct = F.filter("blocks", lambda block: ~block["is_repeat"])
+    sizes = F.transform(distinct, lambda b: F.struct(b["branch"], b["hash"], F.length(b["text"]).alias("characters")))
     summaries = checkpoint(outlines.select("layout", "branches", sizes.alias("blocks"))).frame
     judged = lookup(outlines, _judge_layouts(summaries, site_style_tree(summaries)), "layout", load="pages")
     return judged.select("page_id", "url", _main_text(threshold).alias("text")).withColumn(
@@ -82,7 +83,7 @@ def site_style_tree(summaries: DataFrame) -> Sized:
         )
     )
 
-    placed = F.transform(F.array_distinct("blocks"), lambda block: block.withField("node", branch_of(block)["node"]))
+    placed = F.transform("blocks", lambda block: block.withField("node", branch_of(block)["node"]))
     blocks = distinct.select(F.inline(placed)).groupBy("node", "hash", "characters").agg(F.count("*").alias("seen"))
     is_template = (seen >= TEMPLATE_PAGES) & (seen >= TEMPLATE_SHARE * F.col("pages"))
     recurring = lookup(checkpoint(blocks.where(seen > 1)).frame, nodes.select("node", "pages"), "node", load="pages")

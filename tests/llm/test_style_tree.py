@@ -93,6 +93,7 @@ def test_odd_pages(pages_of):
         (1, "http://a/", "", ""),
         (2, "http://a/", "<nav>only a menu</nav>", ""),
         (3, "http://b/", f"<p>{long}", long),
+        (3, "http://d/", long.replace(" ", "<p>"), long.replace(" ", "\n")),
         *[(None, "http://c/", "<div>same \U00010400</div><p>page", "same \U00010400\npage")] * 4,
         *[(4, None, f"<div>alike</div><p>no host {n}", f"alike\nno host {n}") for n in range(4)],
     ]
