@@ -1,3 +1,3 @@
 """Term statistics for large text collections, computed with Spark DataFrames."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

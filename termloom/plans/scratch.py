@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     chosen = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(chosen or _run_folder(spark, _shared_warehouse(spark)))
+        folder = chosen or _run_folder(spark, _shared_warehouse(spark))
+        context.setCheckpointDir(folder)
     return chosen or context.getCheckpointDir()
 
 
