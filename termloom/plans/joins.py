@@ -40,15 +40,28 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if table.fits_broadcast:
         return _join(rows, table.frame, keys, how, "broadcast", match_nulls)
+    return salted_join(rows, table.frame, keys, how, load=load, match_nulls=match_nulls)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    load: str | None = None,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """`lookup` that always shuffles, for a table that grows as fast as the text does."""
     partitions = shuffle_width(rows.sparkSession)
     if rows.isStreaming:
         # A stream's keys cannot be counted in advance, so all of them get a few salts.
         salting = Salting(keys, usual=math.isqrt(partitions) + 1)
     elif load:
-        salting = Salting.for_loads(table.frame, keys, F.col(load), partitions)
+        salting = Salting.for_loads(table, keys, F.col(load), partitions)
     else:
         salting = Salting.for_loads(rows, keys, F.lit(1), partitions)
-    left, right = salting.scatter(rows), salting.replicate(table.frame)
+    left, right = salting.scatter(rows), salting.replicate(table)
     return _join(left, right, [*keys, SALT], how, "merge", match_nulls).drop(SALT)
 
 
