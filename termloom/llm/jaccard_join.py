@@ -26,7 +26,7 @@ from termloom.graph.components import connected_components
 from termloom.llm.batches import bounds_of, map_slices
 from termloom.llm.jaccard_tiles import TILE_SCHEMA, link_tile, shingle_sets
 from termloom.llm.rows import KEY, key_columns, stow, unstow, valid_text
-from termloom.plans.joins import even_lookup, lookup, shuffle_join
+from termloom.plans.joins import even_lookup, lookup, salted_join, shuffle_join
 from termloom.plans.sized import Sized, checkpoint
 from termloom.plans.spread import shuffle_width
 
@@ -163,7 +163,7 @@ class _Join:
         held = sets.select("node", F.explode("shingles").alias("shingle"))
         frequencies = checkpoint(held.groupBy("shingle").agg(F.count("*").alias("df")).where(F.col("df") > 1))
         in_order = F.sort_array(F.collect_list(F.struct("df", "shingle")))["shingle"].alias("shared")
-        shared = lookup(held, frequencies, "shingle", load="df").groupBy("node").agg(in_order)
+        shared = salted_join(held, frequencies.frame, ["shingle"], load="df").groupBy("node").agg(in_order)
         reach = self._prefix_length(F.col("size")) - (F.col("size") - F.size("shared"))
         # Sets that differ only in private shingles, as form letters do, have the same links and are searched once.
         form = F.struct("size", F.xxhash64("shared").alias("high"), F.xxhash64(F.lit(1), "shared").alias("low"))

@@ -25,7 +25,7 @@ from termloom.llm.batches import bounds_of, map_slices, to_columns, to_python
 from termloom.llm.chaining import MAX_EDIT, Match, align, collinear_chains
 from termloom.llm.rows import KEY, NO_ID_RANK, key_columns, stow, unstow, valid_text
 from termloom.llm.words import Words, merge_ranges, ngram_hashes
-from termloom.plans.joins import lookup, shuffle_join
+from termloom.plans.joins import lookup, salted_join, shuffle_join
 from termloom.plans.salting import SALT, Salting
 from termloom.plans.sized import Sized, checkpoint
 from termloom.plans.spread import shuffle_width
@@ -37,6 +37,8 @@ PAGE_WORDS = 64
 
 _Document = tuple[int, int]
 _Range = tuple[int, int]
+# The word hashes on a page, by document and page number.
+_Pages = Mapping[tuple[int, int, int], bytes]
 # The first and end word of a passage, the rank of its source, and the share of its words that match.
 _Passage = tuple[int, int, int, float]
 
@@ -104,8 +106,8 @@ def _later_occurrences(seeds: DataFrame) -> DataFrame:
     """All rows of ``[rank, text_hash, at, seed]`` but each seed's first, whose place they get as ``first``."""
     place = F.struct(*KEY, "at")
     firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    recurring = checkpoint(firsts.where(F.col("occurrences") > 1))
-    return lookup(seeds, recurring, "seed", load="occurrences").where(place != F.col("first"))
+    recurring = checkpoint(firsts.where(F.col("occurrences") > 1)).frame
+    return salted_join(seeds, recurring, ["seed"], load="occurrences").where(place != F.col("first"))
 
 
 def _fetch_pages(texts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -183,22 +185,32 @@ class _Search:
         return to_columns(plans, 5)
 
     def align(self, rows: pa.RecordBatch) -> list[list]:
-        """Carry out each plan, giving its passages and the windows that they leave unexplained."""
+        """Carry out each plan, giving its passages and the windows that they leave unexplained.
+
+        Long chains go first, and one that lies within passages already found is not aligned.
+        """
         results = []
         for rank, text_hash, stretches, chains, served in zip(*map(to_python, rows.columns)):
             own, pages, passages = (rank, text_hash), {tuple(key): words for *key, words in served}, []
-            for *source, packed in chains:
+            cut = np.zeros((max(page for *holder, page in pages if tuple(holder) == own) + 1) * PAGE_WORDS, bool)
+            for *source, packed in sorted(chains, key=lambda chain: (-len(chain[2]), chain)):
                 chain = np.frombuffer(packed, np.int32).reshape(-1, 3).tolist()
-                own_range, source_range = _extent(chain)
-                offset, words = self._excerpt(pages, own, own_range)
-                source_offset, source_words = self._excerpt(pages, tuple(source), source_range)
-                local = [(at - offset, source_at - source_offset, length) for at, source_at, length in chain]
-                runs = align(tuple(words.tolist()), tuple(source_words.tolist()), local)
-                matched = merge_ranges((offset + at, offset + at + length) for at, _, length in runs)
-                passages += [(start, end, source[0], identity) for start, end, identity in self._accepted(matched)]
-            results.append((passages, self._unexplained(pages, own, stretches, passages)))
+                if not cut[slice(*_extent(chain)[0])].all():
+                    for start, end, identity in self._accepted(self._matched(pages, own, tuple(source), chain)):
+                        passages.append((start, end, source[0], identity))
+                        cut[start:end] = True
+            results.append((_joined(passages), self._unexplained(pages, own, stretches, cut)))
         return to_columns(results, 2)
 
+    def _matched(self, pages: _Pages, own: _Document, source: _Document, chain: Sequence[Match]) -> list[_Range]:
+        """The ranges of a document's words that the alignment of a chain matches."""
+        own_range, source_range = _extent(chain)
+        offset, words = self._excerpt(pages, own, own_range)
+        source_offset, source_words = self._excerpt(pages, source, source_range)
+        local = [(at - offset, source_at - source_offset, length) for at, source_at, length in chain]
+        runs = align(tuple(words.tolist()), tuple(source_words.tolist()), local)
+        return merge_ranges((offset + at, offset + at + length) for at, _, length in runs)
+
     def _accepted(self, matched: Sequence[_Range]) -> Iterator[tuple[int, int, float]]:
         """Join matched ranges across short edits. Where that gives too loose a passage, long ranges stand alone."""
         for (start, end), parts in _grouped(matched, MAX_EDIT):
@@ -209,12 +221,9 @@ class _Search:
                 yield from ((first, stop, 1.0) for first, stop in parts if stop - first >= self.min_words)
 
     def _unexplained(
-        self, pages: Mapping[tuple, bytes], own: _Document, stretches: Sequence[_Range], passages: Sequence[_Passage]
+        self, pages: _Pages, own: _Document, stretches: Sequence[_Range], cut: np.ndarray
     ) -> list[tuple[int, list[_Range]]]:
-        """The hash and places of each window of `min_words` that no passage touches, though its seeds all recur."""
-        cut = np.zeros(max((end for _, end in stretches), default=0) + self.spacing, bool)
-        for start, end, *_ in passages:
-            cut[start:end] = True
+        """The hash and places of each window of `min_words` of which no word is `cut`, though its seeds all recur."""
         places = defaultdict(list)
         for start, end in stretches:
             first, stop = max(start - self.spacing + 1, 0), end + self.spacing - 1
@@ -230,7 +239,7 @@ class _Search:
     def _pages_around(self, start: int, end: int) -> range:
         return range(max(start - self.min_words, 0) // PAGE_WORDS, (end + self.min_words - 1) // PAGE_WORDS + 1)
 
-    def _excerpt(self, pages: Mapping[tuple, bytes], holder: _Document, around: _Range) -> tuple[int, np.ndarray]:
+    def _excerpt(self, pages: _Pages, holder: _Document, around: _Range) -> tuple[int, np.ndarray]:
         """The hashes of a document's words around a range, and the position of the first."""
         numbers = self._pages_around(*around)
         joined = b"".join(pages.get((*holder, number), b"") for number in numbers)
@@ -253,6 +262,11 @@ def _grouped(ranges: Sequence[tuple], gap: int) -> Iterator[tuple[_Range, list[t
         yield (start, end), parts
 
 
+def _joined(passages: Sequence[_Passage]) -> list[_Passage]:
+    """Join passages that touch, each group under the source and identity of its longest."""
+    return [(*span, *min(parts, key=lambda part: part[0] - part[1])[2:]) for span, parts in _grouped(passages, 0)]
+
+
 def _make_pages(rows: pa.RecordBatch) -> list:
     words = Words.of(rows["text"])
     hashes = np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
@@ -269,13 +283,11 @@ def _make_pages(rows: pa.RecordBatch) -> list:
 def _cut_texts(rows: pa.RecordBatch) -> list:
     words, results = Words.of(rows["text"]), []
     for row, (text, passages) in enumerate(zip(to_python(rows["text"]), to_python(rows["passages"]))):
-        cuts = dict(_grouped(passages, 0))
-        spans = words.character_spans(row, cuts)
-        described = []
-        for span, parts in zip(spans, cuts.values()):
-            *_, source, identity = max(parts, key=lambda part: part[1] - part[0])
-            described.append((*span, None if source == NO_ID_RANK else source, identity))
-        results.append((_without(text, spans) if spans else text, sum(end - start for start, end in cuts), described))
+        cuts = _joined(passages)
+        spans = words.character_spans(row, (cut[:2] for cut in cuts))
+        described = [(*span, None if cut[2] == NO_ID_RANK else cut[2], cut[3]) for span, cut in zip(spans, cuts)]
+        removed = sum(end - start for start, end, *_ in cuts)
+        results.append((_without(text, spans) if spans else text, removed, described))
     return [words.counts, *to_columns(results, 3)]
 
 
