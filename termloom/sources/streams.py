@@ -20,7 +20,7 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
 
 
 def can_open(path: str) -> bool:
-    """Whether Arrow has a driver for the store that a path lies in."""
+    """Whether Arrow can reach the store that a path lies in."""
     try:
         arrow_location(path)
     except (OSError, pa.ArrowException):
