@@ -85,7 +85,8 @@ def _cut(docs: DataFrame, search: _Search) -> DataFrame:
 def _passages(texts: DataFrame, search: _Search) -> Sized:
     """``[rank, text_hash, passages]`` for the documents that have any, with positions in words."""
     matches = _later_occurrences(map_slices(texts, search.seeds, f"{_KEY}, seed long, at int"))
-    by_document = matches.groupBy(*KEY).agg(F.collect_list(F.struct("at", "first")).alias("matches"))
+    # A set, so that a row repeated any number of times has no more matches than words.
+    by_document = matches.groupBy(*KEY).agg(F.collect_set(F.struct("at", "first")).alias("matches"))
     plan_schema = (
         f"{_KEY}, stretches {_RANGES}, chains array<struct<rank: long, text_hash: long, seeds: binary>>, "
         "wanted array<struct<rank: long, text_hash: long, pages: array<int>>>"

@@ -115,6 +115,12 @@ def test_odd_ids_and_other_columns(docs_of):
     assert_rows(cut, [(*row, *CLASHING) for row in [*records[:3], (None, "b"), (4, None)]])
 
 
+def test_every_repeat_of_a_row_gets_the_same_cut(docs_of):
+    passage = prose(random.Random(6), 60)
+    docs = docs_of([(1, passage), *[(2, f"own {passage}")] * 500]).repartition(3)
+    assert_rows(cut_repeats(docs), [(1, passage), *[(2, "own")] * 500])
+
+
 def test_an_empty_table_has_no_rows(docs_of):
     assert rows_of(find_repeats(docs_of([]))) == []
 
