@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from termloom.plans.sized import Sized, checkpoint
 MIN_SHARED_LINES = 3
 ONE_LINE_IN = 10
 
+# A search joins its finished levels into one table when it has more than this, so that its plan stays small.
+MAX_STORED_LEVELS = 32
+
 
 def line_frequencies(lines: DataFrame) -> Sized:
     """The number of lines that hold each term: ``[term, df]``."""
@@ -69,8 +73,11 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     levels = [checkpoint(level(sources, "term", "term", 0, F.lit(None).cast("string")))]
     with RepeatedLookup(links, "term") as outgoing:
-        while levels[-1].rows:
-            hops = len(levels)
+        for hops in count(1):
+            if not levels[-1].rows:
+                break
+            if len(levels) > MAX_STORED_LEVELS:
+                levels[:-2] = [checkpoint(reduce(DataFrame.unionByName, (known.frame for known in levels[:-2])))]
             steps = outgoing.join(levels[-1].select("source", "term"))
             reached = level(steps, "source", "neighbour", hops, F.col("term"))
             # Links run both ways, so a step can lead back by one level at most.

@@ -63,7 +63,7 @@ class WatchTermBursts(StreamJob):
         self.table = BatchTable(spark, f"{folder}/bursts", schema, self._join_spans)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return store_summaries(_mentions(stream, self.watched), self.table, self._bursts)
+        return store_summaries(stream, self.table, lambda lines: self._bursts(_mentions(lines, self.watched)))
 
     def read(self) -> DataFrame:
         return self.table.read()

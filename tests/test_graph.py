@@ -69,7 +69,8 @@ def test_groups_count_their_terms_and_each_term_its_links(lines_of):
     assert_rows(groups, [*chain, ("x", "x", 2, 1), ("y", "x", 2, 1)])
 
 
-def test_shortest_paths_prefer_the_first_step_in_byte_order(links_of, frame):
+def test_shortest_paths_prefer_the_first_step_in_byte_order(links_of, frame, monkeypatch):
+    monkeypatch.setattr("termloom.graph.links.MAX_STORED_LEVELS", 3)
     links = links_of([("a", "c"), ("a", "b"), ("b", "c"), ("b", "d"), ("c", "d"), ("d", "e"), ("x", "y")])
     paths = shortest_paths(links, frame([("a",), ("alone",)], "term string"))
     from_a = [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b"), ("e", 3, "d")]
