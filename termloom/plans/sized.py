@@ -7,6 +7,7 @@ the same pass that stores it. Storing goes to the shared folder and survives the
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from termloom.plans.scratch import scratch_path, shared_folder
 from termloom.plans.spread import guessed_bytes
+from termloom.session import session_settings
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -29,6 +31,11 @@ _ROW_OVERHEAD_BYTES = 32
 
 _RUNAWAY_GUESS = 10**300
 
+# Nothing needs the shuffles behind a checkpoint again. Without this, their files stay until a garbage collection.
+# A DataFrame takes the setting when it is made.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -68,7 +75,10 @@ def checkpoint(frame: DataFrame, **totals: Column) -> Sized:
     """Compute a frame once, measuring it and taking the aggregates in `totals` in the same pass."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    stored = frame.observe(observation, *_metrics(frame, totals)).checkpoint()
+    metrics = _metrics(frame, totals)
+    with _SETTINGS_LOCK, session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        observed = frame.observe(observation, *metrics)
+    stored = observed.checkpoint()
     # A checkpoint inherits Spark's size guess, which a loop with a self-join squares in every pass until
     # planning chokes on the number. A written table starts afresh.
     if guessed_bytes(stored) > _RUNAWAY_GUESS:
