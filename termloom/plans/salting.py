@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from termloom.functions.numbers import bucket, each_below
-from termloom.plans.sized import Sized, checkpoint
 
 SALT = "_salt"
 
+# Spark searches a map from its start. Beyond so many entries, a set first rules out the keys that are not in it.
+_SHORT_MAP = 16
+
 
 @dataclass(frozen=True)
 class Salting:
-    """How many salts each key gets: `usual`, unless ``[_hash, _salts]`` in `hot` says otherwise."""
+    """How many salts each key gets: `usual`, unless `hot` has a number for its hash."""
 
     keys: Sequence[str]
-    hot: Sized | None = None
+    hot: Mapping[int, int] = field(default_factory=dict)
     usual: int = 1
 
     @classmethod
@@ -28,22 +30,13 @@ class Salting:
         """Salt the keys whose summed `load` would fill over half of one of so many `partitions`.
 
         Shares add up to one, so there are fewer such keys than twice the number of partitions. That is what
-        makes their table safe to broadcast.
+        makes it safe to write them into the plan.
         """
         loads = frame.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(load.cast("double")).alias("load"))
         share = F.try_divide("load", loads.agg(F.sum("load")).scalar())
         salts = F.ceil(share * 2 * partitions).cast("int")
-        hot = checkpoint(loads.select("_hash", salts.alias("_salts")).where(F.col("_salts") > 1))
-        return cls(keys, hot if hot.rows else None)
-
-    @property
-    def hot_keys(self) -> int:
-        return self.hot.rows if self.hot else 0
-
-    def among_hottest(self, limit: int) -> Column:
-        """Whether a row's key is hot, and one of the `limit` hottest."""
-        hottest = self.hot.frame.orderBy(F.desc("_salts"), "_hash").take(limit) if self.hot else []
-        return F.xxhash64(*self.keys).isin([row["_hash"] for row in hottest])
+        hot = loads.select(salts.alias("_salts"), "_hash").where(F.col("_salts") > 1).collect()
+        return cls(keys, {key: count for count, key in sorted(hot, reverse=True)})
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, as the column `SALT`."""
@@ -58,7 +51,9 @@ class Salting:
         return self._counted(table).select(*table.columns, each_below(F.col("_salts")).alias(SALT))
 
     def _counted(self, frame: DataFrame) -> DataFrame:
-        if self.hot is None:
-            return frame.withColumn("_salts", F.lit(self.usual))
-        marked = frame.withColumn("_hash", F.xxhash64(*self.keys)).join(F.broadcast(self.hot.frame), "_hash", "left")
-        return marked.select(*frame.columns, F.coalesce("_salts", F.lit(self.usual)).alias("_salts"))
+        hashes, counts = ", ".join(f"{key}L" for key in self.hot), ", ".join(map(str, self.hot.values()))
+        salts = F.try_element_at(F.expr(f"map_from_arrays(array({hashes})::array<long>, array({counts}))"), "_hash")
+        if len(self.hot) > _SHORT_MAP:
+            salts = F.when(F.expr(f"_hash IN ({hashes})"), salts)
+        marked = frame.withColumn("_hash", F.xxhash64(*self.keys))
+        return marked.select(*frame.columns, F.coalesce(salts, F.lit(self.usual)).alias("_salts"))

@@ -1,5 +1,6 @@
 """The shared plan shapes: right under skew, and planned as intended."""
 
+import math
 from collections import Counter
 from itertools import pairwise
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.plans.joins import RepeatedLookup, lookup, tiled_join
 from termloom.plans.ranking import pack_blocks, sums_before, with_ids
+from termloom.plans.salting import Salting
 from termloom.plans.scratch import WAREHOUSE_SETTING, scratch_path, shared_folder
 from termloom.plans.sized import BROADCAST_SETTING, checkpoint, measure, store
 from termloom.plans.spread import guessed_bytes
@@ -47,6 +49,13 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, as_if_huge, many_partiti
     assert largest_partition_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_each_of_many_hot_keys_gets_salts_for_its_share(spark):
+    loads = spark.range(1, 41).toDF("key")
+    salted = Salting.for_loads(loads, ["key"], F.col("key"), partitions=200).replicate(spark.range(42).toDF("key"))
+    expected = [(key, math.ceil(key / 820 * 400) if 0 < key < 41 else 1) for key in range(42)]
+    assert_rows(salted.groupBy("key").count(), expected)
+
+
 def test_a_loop_shuffles_its_large_side_once(spark, as_if_huge):
     rows = store(spark.range(300).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")).frame
     with RepeatedLookup(rows, "key") as repeated:
