@@ -5,7 +5,8 @@ the first floor((1 - t) * size) + 1 shingles. That holds for any order, so a can
 The first order is by frequency and brings candidates together; the others are random and thin them out.
 
 All orders start with the private shingles, which no other set has. A set whose prefix is all private links with
-nothing, which settles most documents before any set is shuffled.
+nothing, which settles most documents before any set is shuffled. Where very many sets share a prefix, those near
+their centre are first gathered into a cluster, within which no pair is compared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import bind
 from termloom.functions.numbers import bucket, each_below
 from termloom.graph.components import connected_components
 from termloom.llm.batches import bounds_of, map_slices
@@ -51,7 +53,7 @@ def jaccard_join(
     A text that is null or has no word links with nothing. Rows that share an id are separate documents, so a
     repeated row links with its twin. A null id never names a component, unless that has no other.
     """
-    labelled = _Join(shingle_words, Fraction(str(threshold)), orders).label(docs)
+    labelled = _Join(shingle_words, Fraction(str(threshold)), orders, counts_links=True).label(docs)
     return labelled.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -67,7 +69,7 @@ def drop_near_duplicates(
 
     A tie in the id is broken by a hash of the text. Of rows that agree in both, any one stays.
     """
-    labelled = _Join(shingle_words, Fraction(str(threshold)), orders).label(docs)
+    labelled = _Join(shingle_words, Fraction(str(threshold)), orders, counts_links=False).label(docs)
     leads = (F.col("first.rank") == F.col("rank")) & (F.col("first.text_hash") == F.col("text_hash"))
     linked = labelled.where(F.col("n_links") > 0).groupBy(*KEY, leads.alias("leads")).agg(F.count("*").alias("rows"))
     surplus = checkpoint(linked.where(~F.col("leads") | (F.col("rows") > 1)), repeated_leaders=F.count_if("leads"))
@@ -81,9 +83,12 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class _Join:
+    """The settings of a join. Without `counts_links`, ``n_links`` only tells whether there are any."""
+
     shingle_words: int
     threshold: Fraction
     orders: int
+    counts_links: bool
 
     def __post_init__(self):
         if self.shingle_words < 1 or self.orders < 1 or not 0 < self.threshold <= 1:
@@ -173,7 +178,7 @@ class _Join:
     def _near_copies(self, ordered: DataFrame) -> DataFrame:
         """``[fingerprint, copies, first, n_links]`` for the sets that may link with a different set."""
         common = F.max(F.size("shared"))
-        alike = self.threshold.denominator * common >= self.threshold.numerator * (2 * F.max("size") - common)
+        alike = self._reaches(common, 2 * F.max("size") - common)
         forms = checkpoint(
             ordered.groupBy("form").agg(
                 F.min("node").alias("node"),
@@ -199,37 +204,97 @@ class _Join:
         """Find all links among sets, as rows of `TILE_SCHEMA`.
 
         The sets with one shingle in their prefix must be compared. Near-copies share many, so such buckets are
-        merged into cells by their smallest set, and a set is sent once to each of its cells. A large cell is cut
-        into blocks, and every two blocks make a tile for one task.
+        merged into cells by their smallest set, and a set is sent once to each of its cells.
         """
-        threshold, orders, width = self.threshold, self.orders, shuffle_width(sets.sparkSession)
         prefix = F.posexplode(F.slice("shared", 1, F.col("reach").cast("int"))).alias("place", "shingle")
         postings = sets.select("node", "size", prefix)
         buckets = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("holders"))
         placed = lookup(postings, checkpoint(buckets.where(F.col("holders") > 1)), "shingle", load="holders")
-        members = checkpoint(placed.groupBy("cell", "node", "size").agg(F.collect_list("place").alias("owned"))).frame
+        by_cell = placed.groupBy("cell", "node", "size")
+        members = checkpoint(by_cell.agg(F.collect_list("place").alias("owned"), F.max("holders").alias("crowd"))).frame
+
+        clusters = self._clusters(sets, members)
+        totals = clusters.frame.groupBy("cluster").agg(
+            F.min("node").alias("root"), F.sum("weight").alias("total"), F.count("*").alias("members")
+        )
+        within = lookup(clusters.frame, clusters.derive(totals.where("members > 1")), "cluster", load="members")
+        # Nodes are not negative, so this gives every other set a cluster of its own.
+        labelled = even_lookup(members, clusters.select("node", "cluster"), "node", "left")
+        between = self._search_cells(sets, labelled.withColumn("cluster", F.coalesce("cluster", -1 - F.col("node"))))
+        return between.union(within.select("node", "root", F.col("total") - F.col("weight")))
+
+    def _clusters(self, sets: DataFrame, members: DataFrame) -> Sized:
+        """``[node, weight, cluster]`` for the sets of crowded cells that one comparison proves to belong together.
+
+        Each is compared with its crowd's centre, the set with the smallest private part. To be in one component, sets
+        need only link with the centre. For their links to be counted unseen, they must be so near to its shared part
+        that any two link even if they lack different shingles of it and add different ones.
+        """
+        crowded = members.where(F.col("crowd") * _load() > MIN_BLOCK_LOAD)
+        homes = checkpoint(crowded.groupBy("node").agg(F.min("cell").alias("cluster")))
+        housed = even_lookup(sets.select("node", "size", "weight", "shared"), homes, "node")
+        centre = F.max(F.struct(F.size("shared") / F.col("size"), "node", "size", "shared")).alias("centre")
+        centres = checkpoint(housed.groupBy("cluster").agg(centre, F.count("*").alias("members")).where("members > 1"))
+
+        size, core = F.col("size"), F.size("centre.shared").cast("long")
+
+        def near(common: Column) -> Column:
+            if self.counts_links:
+                return self._reaches(core - 2 * (core - common), core + 2 * (size - common))
+            return self._reaches(common, size + F.col("centre.size") - common)
+
+        is_near = bind(F.size(F.array_intersect("shared", "centre.shared")).cast("long"), near)
+        compared = lookup(housed, centres, "cluster", load="members")
+        return checkpoint(compared.where(is_near).select("node", "weight", "cluster"))
 
-        load = F.sum(F.greatest("size", F.lit(SMALLEST_LOAD)))
-        to_fill_cluster = F.least(F.ceil(load / MIN_BLOCK_LOAD), F.lit(math.isqrt(2 * width)))
-        blocks = F.least(F.greatest(F.ceil(load / MAX_BLOCK_LOAD), to_fill_cluster), F.count("*")).cast("int")
-        cells = checkpoint(members.groupBy("cell").agg(blocks.alias("blocks"), F.count("*").alias("members")))
+    def _search_cells(self, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Find the links between different clusters.
 
-        sized = lookup(members, cells, "cell", load="members")
+        A large cell is cut into blocks, and two blocks make a tile for one task. The cell's largest cluster gets
+        blocks of its own, which come last and never meet each other.
+        """
+        threshold, orders, counts_links = self.threshold, self.orders, self.counts_links
+        width = shuffle_width(sets.sparkSession)
+
+        def blocks_for(load: Column, count: Column) -> Column:
+            to_fill_cluster = F.least(F.ceil(load / MIN_BLOCK_LOAD), F.lit(math.isqrt(2 * width)))
+            return F.least(F.greatest(F.ceil(load / MAX_BLOCK_LOAD), to_fill_cluster), count).cast("int")
+
+        parts = members.groupBy("cell", "cluster").agg(F.sum(_load()).alias("load"), F.count("*").alias("members"))
+        main = F.max(F.when(F.col("members") > 1, F.struct("load", "members", "cluster")))
+        main_load, main_members = F.zeroifnull(main["load"]), F.zeroifnull(main["members"])
+        cells = parts.groupBy("cell").agg(
+            main["cluster"].alias("main"),
+            blocks_for(main_load, main_members).alias("main_blocks"),
+            blocks_for(F.sum("load") - main_load, F.sum("members") - main_members).alias("blocks"),
+            F.sum("members").alias("members"),
+        )
+        sized = lookup(members, checkpoint(cells.where(F.col("blocks") > 0)), "cell", load="members")
         filled = shuffle_join(sized, sets.select("node", "weight", "shared"), "node")
-        blocked = filled.withColumn("block", bucket(F.col("blocks"), "node"))
-        paired = blocked.withColumn("other", each_below(F.col("blocks")))
+
+        in_main, blocks, main_blocks = F.col("cluster") == F.col("main"), F.col("blocks"), F.col("main_blocks")
+        block = F.when(in_main, blocks + bucket(main_blocks, "node")).otherwise(bucket(blocks, "node"))
+        others = each_below(F.when(in_main, blocks).otherwise(blocks + main_blocks))
+        paired = filled.withColumn("block", block).withColumn("other", others)
         tile = {"cell": F.col("cell"), "low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        tiles = paired.withColumns(tile).select(*tile, "block", "node", "size", "weight", "shared", "owned")
+        tiles = paired.withColumns(tile).select(*tile, "block", "node", "cluster", "size", "weight", "shared", "owned")
 
         def link(key: tuple, rows: pa.Table) -> pa.Table:
-            return link_tile(rows, key[1].equals(key[2]), threshold, orders)
+            return link_tile(rows, key[1].equals(key[2]), threshold, orders, counts_links)
 
         return tiles.repartition(width, *tile).groupBy(*tile).applyInArrow(link, TILE_SCHEMA)
 
+    def _reaches(self, intersection: Column, union: Column) -> Column:
+        return self.threshold.denominator * intersection >= self.threshold.numerator * union
+
     def _prefix_length(self, size: Column) -> Column:
         spare = self.threshold.denominator - self.threshold.numerator
         return F.floor(size * spare / self.threshold.denominator) + 1
 
 
+def _load() -> Column:
+    return F.greatest("size", F.lit(SMALLEST_LOAD))
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

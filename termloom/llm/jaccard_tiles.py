@@ -30,19 +30,22 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
-def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int) -> pa.Table:
+def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int, counts_links: bool) -> pa.Table:
     """Find the links between a tile's two blocks of sets, or within its one block if it is `diagonal`.
 
     Links are not listed. Each linked set gets one row of `TILE_SCHEMA`, with the smallest node that it reaches
     inside the tile and the summed weight of the sets that it links with.
 
-    :param tile: ``[block, node, size, weight, shared, owned]``. ``shared`` holds the shingles that other sets have
-        too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in this tile.
+    :param tile: ``[block, node, cluster, size, weight, shared, owned]``. ``shared`` holds the shingles that other sets
+        have too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in this tile.
+        Two sets of one ``cluster`` are known to belong together, and are neither compared nor counted.
+    :param counts_links: if false, neither are two sets that the links found so far connect.
     """
     rows = tile.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
     nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
-    groups, outside = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for row, partners in _links(rows, diagonal, threshold, orders):
+    _, first_rows, clusters = np.unique(rows["cluster"].to_numpy(), return_index=True, return_inverse=True)
+    groups, outside = first_rows[clusters], np.zeros(len(nodes), np.int64)
+    for row, partners in _links(rows, clusters if counts_links else groups, diagonal, threshold, orders):
         outside[row] += weights[partners].sum()
         outside[partners] += weights[row]
         joined = np.zeros(len(nodes), bool)
@@ -53,8 +56,13 @@ def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int)
     return pa.table({"node": nodes, "root": roots[groups], "outside": outside}).filter(outside > 0)
 
 
-def _links(rows: pa.RecordBatch, diagonal: bool, threshold: Fraction, orders: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of the first block that has links, and the later rows that it links with."""
+def _links(
+    rows: pa.RecordBatch, labels: np.ndarray, diagonal: bool, threshold: Fraction, orders: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the first block that has links, and the later rows with another label that it links with.
+
+    The caller may merge `labels` in place between two rows.
+    """
     sizes, blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
     top, bottom = threshold.numerator, threshold.denominator
     shingles = rows["shared"].flatten()
@@ -74,6 +82,7 @@ def _links(rows: pa.RecordBatch, diagonal: bool, threshold: Fraction, orders: in
         # A pair may meet in several cells. It counts in the one that owns the first shingle which it shares.
         meetings = rarest.first_common(row, row + 1 if diagonal else second_block)
         others = rarest.holders[meetings[owned[meetings]]]
+        others = others[labels[others] != labels[row]]
         others = others[bottom * np.minimum(sizes[others], sizes[row]) >= top * np.maximum(sizes[others], sizes[row])]
         for prefixes in other_prefixes:
             others = others[prefixes.overlaps(row, others) > 0]

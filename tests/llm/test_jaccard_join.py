@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -63,6 +64,35 @@ def test_odd_ids_in_tiled_cells_with_shuffled_joins(docs_of, as_if_huge, monkeyp
     assert_rows(jaccard_join(with_clashing_columns(docs_of(records))), all_pairs(records, 5, 0.8))
 
 
+@pytest.fixture
+def crowded_cells(monkeypatch):
+    monkeypatch.setattr(module, "MIN_BLOCK_LOAD", 2 * module.SMALLEST_LOAD)
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(4, 0.85), (1, 0.5)])
+def test_links_within_and_between_clusters_are_counted_once(docs_of, crowded_cells, width, threshold):
+    records = families(random.Random(7))
+    records += records[:30]
+    assert_rows(jaccard_join(docs_of(records), width, threshold), all_pairs(records, width, threshold))
+
+
+def test_the_survivors_of_clustered_cells_are_those_of_all_pairs(docs_of, crowded_cells, either_join):
+    records = families(random.Random(8))
+    firsts = {(component,) for _, _, component, _ in all_pairs(records, 5, 0.8)}
+    assert_rows(drop_near_duplicates(docs_of(records)).select("doc_id"), firsts)
+
+
+def test_a_huge_group_of_close_variants_needs_no_tile(docs_of, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("two variants were compared")
+
+    monkeypatch.setattr(module, "link_tile", refuse)
+    words = [f"w{n}" for n in range(150)]
+    variants = [" ".join(word for word in words if word not in lacking) for lacking in combinations(words, 2)]
+    joined = jaccard_join(docs_of(list(enumerate(variants))), shingle_words=1)
+    assert_rows(joined.groupBy("component_id", "n_links").count(), [(0, len(variants) - 1, len(variants))])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(docs_of):
     def words(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
