@@ -26,6 +26,8 @@ from termloom.plans.sized import Sized, checkpoint
 TRAINING_ROWS = 10_000
 # The model reads the frequencies of the so many words that say most about each label.
 TELLING_WORDS = 128
+# A word's beginnings of these lengths count as words too, so that the forms of one stem share their few examples.
+STEM_LENGTHS = (5, 7)
 RIDGE = 1.0
 
 # The kinds of bytes whose shares describe a text's shape.
@@ -39,11 +41,16 @@ _LIFT_SMOOTHING = 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashes of words, and for each word and label how far its presence moves that label's rate."""
+    """Hashes of words and stems, the most telling first, and how far the presence of each moves each label's rate."""
 
     words: np.ndarray
     lifts: np.ndarray
 
+    def places_of(self, stems: np.ndarray) -> np.ndarray:
+        """For each row of `Words.stem_hashes`, its most telling entry; the number of entries if it has none."""
+        places = pc.index_in(pa.array(stems.ravel().view(np.int64)), pa.array(self.words)).fill_null(len(self.words))
+        return places.to_numpy().reshape(stems.shape).min(axis=1)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -107,10 +114,12 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row for each text: a constant, shares of kinds of bytes, measures of repetition, and shares of words.
 
     A rare word has too few examples to earn a weight of its own, so the words that speak for a label are also
-    pooled into one feature, and those that speak against it into another.
+    pooled into one feature, and those that speak against it into another. Each word counts once, as itself or as one
+    of its stems.
     """
     words = Words.of(texts, ALPHANUMERIC)
-    hashes = words.hashes()
+    stems = words.stem_hashes(STEM_LENGTHS)
+    hashes = stems[:, 0]
     trigrams = ngram_hashes(hashes, 3)
     shapes = []
     for text, first, end in zip(to_python(texts.fill_null("").cast(pa.large_binary())), words.bounds, words.bounds[1:]):
@@ -120,8 +129,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         shapes.append([*kinds, *repeats, 1 - len(set(lines)) / len(lines), 1 / (1 + end - first)])
 
     size = len(lexicon.words)
-    places = pc.index_in(pa.array(hashes.view(np.int64)), pa.array(lexicon.words)).fill_null(-1).to_numpy()
-    counts = np.bincount((words.text_numbers() * size + places)[places >= 0], minlength=len(texts) * size)
+    places = lexicon.places_of(stems)
+    counts = np.bincount((words.text_numbers() * size + places)[places < size], minlength=len(texts) * size)
     by_word = counts.reshape(len(texts), size) / np.maximum(words.counts, 1)[:, None]
     shares = np.hstack([shapes, by_word, *(by_word @ np.maximum(sign * lexicon.lifts, 0) ** 2 for sign in (1, -1))])
     return np.hstack([np.ones((len(texts), 1)), _FEATURE_SCALE * np.sqrt(shares)])
@@ -145,11 +154,12 @@ def _training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], t
 
 
 def _telling_words(sample: Sized, n_labels: int) -> Lexicon:
-    """The words whose presence goes most with some label, by chi-squared."""
+    """The words and stems whose presence goes most with some label, by chi-squared."""
 
     def distinct_words(rows: pa.RecordBatch) -> list[list]:
         words = Words.of(rows["text"], ALPHANUMERIC)
-        return [[np.unique(own) for own in np.split(words.hashes().view(np.int64), words.bounds[1:-1])]]
+        stems = words.stem_hashes(STEM_LENGTHS).view(np.int64)
+        return [[np.unique(own) for own in np.split(stems, words.bounds[1:-1])]]
 
     def association(label: int) -> Column:
         y, rows = F.col("y")[label], sample.totals[f"n{label}"]
@@ -166,7 +176,7 @@ def _telling_words(sample: Sized, n_labels: int) -> Lexicon:
         for label in range(n_labels)
         for row in stored.orderBy(F.col("labels")[label]["strength"].desc(), "word").take(TELLING_WORDS)
     }
-    words = sorted(lifts)
+    words = sorted(lifts, key=lambda word: (-round(max(map(abs, lifts[word])), 9), word))
     return Lexicon(np.array(words, np.int64), np.reshape([lifts[word] for word in words], (-1, n_labels)))
 
 

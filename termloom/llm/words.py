@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from termloom.llm.batches import bounds_of, to_python
@@ -70,9 +71,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
+        return _hashes_of(self.strings())
+
+    def stem_hashes(self, lengths: Iterable[int]) -> np.ndarray:
+        """A row for each word: its hash, and those of its first so many code points for each of `lengths`."""
         coded = self.strings().dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, to_python(coded.dictionary)), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        whole = coded.dictionary.cast(pa.large_string())
+        forms = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in lengths)]
+        return np.column_stack([_hashes_of(form.cast(pa.large_binary())) for form in forms])[coded.indices.to_numpy()]
 
     def character_spans(self, text: int, ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
         """Where ascending, disjoint ranges of one text's words start and end, in code points of that text."""
@@ -86,6 +92,12 @@ class Words:
         return list(zip(offsets[0::2], offsets[1::2]))
 
 
+def _hashes_of(strings: pa.Array) -> np.ndarray:
+    coded = strings.dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, to_python(coded.dictionary)), np.uint64)
+    return distinct[coded.indices.to_numpy()]
+
+
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash for each run of `n` consecutive word hashes."""
     runs = np.zeros(max(len(hashes) - n + 1, 0), np.uint64)
