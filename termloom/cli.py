@@ -11,19 +11,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from termloom.incremental.batches import finished_weeks
-from termloom.incremental.editable_index import EditableIndex
-from termloom.incremental.pair_table import PairTable
-from termloom.jobs import runner, stored_index, text_jobs
-from termloom.operators.watch import watch_list
-from termloom.queries.registry import named_queries
-from termloom.session import build_session, local_session
+from termloom import jobs
+from termloom.incremental import EditableIndex, PairTable, finished_weeks
+from termloom.operators.counts import watch_list
+from termloom.queries import named_queries
+from termloom.session import DEFAULT_SETTINGS, SINGLE_MACHINE_SETTINGS
 from termloom.sources import files
-from termloom.sources.tables import read_table, stream_table
-from termloom.streaming.base import StreamJob
-from termloom.streaming.counts import DailyTermCounts, PairFrequencies, WordCounts
-from termloom.streaming.documents import LiveIndex, SearchAlerts
-from termloom.streaming.watch import WatchTermBursts, WatchTermWindows
+from termloom.sources.tables import CORPUS_LINES, DOC_CHANGES, DOC_RECORDS, SAVED_SEARCHES, SCHEMAS
+from termloom.streaming import (
+    DailyTermCounts,
+    LiveIndex,
+    PairFrequencies,
+    SearchAlerts,
+    StreamJob,
+    WatchTermBursts,
+    WatchTermWindows,
+    WordCounts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +48,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termloom").setLevel(logging.INFO)
-    spark = spark or (local_session(args.cores, args.memory) if args.cores else build_session())
+    if spark is None:
+        builder = SparkSession.builder.appName("termloom").config(map=DEFAULT_SETTINGS)
+        if args.cores:
+            sizing = {"spark.driver.memory": args.memory, "spark.sql.shuffle.partitions": args.cores}
+            builder = builder.master(f"local[{args.cores}]").config(map=SINGLE_MACHINE_SETTINGS | sizing)
+        spark = builder.getOrCreate()
     try:
         args.handler(spark, args)
     except (OSError, ValueError, RuntimeError, PySparkException, Py4JJavaError) as error:
@@ -71,17 +80,17 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("target", help="the folder to write")
         return sub
 
-    for job in (*text_jobs.LINE_JOBS.values(), text_jobs.tfidf_index_job, text_jobs.folder_tree_count_job):
+    for job in (*jobs.LINE_JOBS.values(), jobs.tfidf_index_job, jobs.folder_tree_count_job):
         sub = with_text_paths(command(job.__name__, _text_job, job))
         sub.set_defaults(job=job)
-        if job is text_jobs.relative_frequency_sharded_job:
+        if job is jobs.relative_frequency_sharded_job:
             sub.add_argument("shards", type=int, nargs="?", default=2, help="the number of files (default: 2)")
-        if job is text_jobs.tfidf_index_job:
+        if job is jobs.tfidf_index_job:
             sub.add_argument("shards", type=int, help="the number of files")
             sub.add_argument("--skip-bad-ids", dest="strict", action="store_false", help="do not fail on a bad id")
 
     sub = with_text_paths(command("run", _run))
-    sub.add_argument("--jobs", nargs="+", default=list(text_jobs.LINE_JOBS), metavar="JOB", help="default: all six")
+    sub.add_argument("--jobs", nargs="+", default=list(jobs.LINE_JOBS), metavar="JOB", help="default: all six")
 
     sub = command("search_index", _search_index)
     sub.add_argument("index", help="a folder written by tfidf_index_job")
@@ -128,21 +137,21 @@ def _text_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run several line jobs over one input; repeat the command to finish a stopped run."""
-    reports = runner.run_jobs(spark, args.jobs, args.source, args.target)
+    reports = jobs.run_jobs(spark, args.jobs, args.source, args.target)
     for report in reports:
         print(f"{report.job}\t{report.status}\t{report.output}")
-    runner.require_finished(reports)
+    jobs.require_finished(reports)
 
 
 def _search_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the saved searches from a written index, opening only the shards that can hold their terms."""
-    searches = read_table(spark, args.tables, "saved_searches")
-    stored_index.search_index(spark, args.index, searches).write.parquet(args.target)
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{args.tables}/saved_searches.parquet")
+    jobs.search_index(spark, args.index, searches).write.parquet(args.target)
 
 
 def _compare_indexes(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the postings that were added, removed or changed between two written indexes."""
-    stored_index.compare_indexes(spark, args.old, args.new, args.tolerance).write.parquet(args.target)
+    jobs.compare_indexes(spark, args.old, args.new, args.tolerance).write.parquet(args.target)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,35 +167,37 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_class, table, side_names = STREAMS[args.name]
     if side_names and not args.tables:
         raise ValueError(f"--tables must name the folder with {' and '.join(side_names)}")
-    sides = {name: read_table(spark, args.tables, name) for name in side_names}
+    sides = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{args.tables}/{name}.parquet") for name in side_names}
     if "watch_terms" in sides:
         sides["watch_terms"] = watch_list(sides["watch_terms"])
     job = job_class(spark, args.folder, *sides.values())
-    stream = stream_table(spark, args.landing, table, args.files_per_batch)
-    job.start(stream, args.every, args.partitions).awaitTermination()
-    _export(job, args.export)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if args.files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", args.files_per_batch)
+    job.start(reader.parquet(args.landing), args.every, args.partitions).awaitTermination()
+    if args.export:
+        job.read().write.parquet(args.export)
 
 
 def _merge_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the finished weeks of lines that are not in a stored co-occurrence table yet."""
     table = PairTable(spark, args.folder)
-    _print_batches(table.merge_weeks(finished_weeks(read_table(spark, args.tables, "corpus_lines"))))
-    _export(table, args.export)
+    lines = spark.read.schema(CORPUS_LINES).parquet(f"{args.tables}/corpus_lines.parquet")
+    _print_batches(table.merge_weeks(finished_weeks(lines)))
+    if args.export:
+        table.read().write.parquet(args.export)
 
 
 def _update_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the finished weeks of changes that are not in a stored index yet, building it first if need be."""
     index = EditableIndex(spark, args.folder)
-    index.load(read_table(spark, args.tables, "doc_records"))
-    _print_batches(index.apply_weeks(finished_weeks(read_table(spark, args.tables, "doc_changes"))))
-    _export(index, args.export)
+    index.load(spark.read.schema(DOC_RECORDS).parquet(f"{args.tables}/doc_records.parquet"))
+    changes = spark.read.schema(DOC_CHANGES).parquet(f"{args.tables}/doc_changes.parquet")
+    _print_batches(index.apply_weeks(finished_weeks(changes)))
+    if args.export:
+        index.read().write.parquet(args.export)
 
 
 def _print_batches(taken: dict[str, bool]) -> None:
     for batch, is_new in taken.items():
         print(f"{batch}\t{'added' if is_new else 'known'}")
-
-
-def _export(stored: StreamJob | PairTable | EditableIndex, path: str | None) -> None:
-    if path:
-        stored.read().write.parquet(path)

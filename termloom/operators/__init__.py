@@ -1,4 +1,4 @@
-"""Batch operators from DataFrames to DataFrames.
+"""The statistics that many jobs build on, from DataFrames to DataFrames.
 
 A parameter named ``lines`` is a frame with a string column ``line``; every row counts, repeats too.
 A parameter named ``docs`` has ``doc_id`` and ``text``. Each of its rows is a *record*, and the records

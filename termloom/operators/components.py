@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import RepeatedLookup, even_lookup, lookup
+from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.sized import Sized, checkpoint
 
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> Sized:
             two_steps = lookup(pointers_as("neighbour", "next").frame, pointers_as("next", "offer"), "next")
             best = around.join(pointers.derive(two_steps)).groupBy("node").agg(F.min("offer").alias("offer"))
             takers = F.explode(F.array("node", "root")).alias("node")
-            offers = even_lookup(best, pointers, "node").select(takers, "offer")
+            offers = best.join(pointers.hinted, "node").select(takers, "offer")
             merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("node")
             moved = merged.agg(F.min("offer").alias("root"), F.min("root").alias("old"))
             pointers = checkpoint(moved, changed=F.count_if(F.col("root") != F.col("old"))).select("node", "root")

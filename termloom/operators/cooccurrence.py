@@ -1,27 +1,59 @@
-"""The co-occurrence matrix as cells: how often ``w2`` stands anywhere after ``w1`` on a line."""
+"""The co-occurrence matrix: how often ``w2`` stands anywhere after ``w1`` on a line.
+
+A pair is any two positions on one line, the earlier term ``w1`` and the later term ``w2``, so a line of
+n terms has n(n-1)/2 of them. Ordinary lines are expanded in the task that reads them. A long line would
+stall that task, so it is cut once into disjoint blocks, which meet two by two after a shuffle. No line is shortened.
+
+On a large input each task sums its pairs a few million at a time, with terms as small numbers. Sorting numbers needs
+no hash table of strings, which is what makes a task spill when its pairs hardly repeat. The sums go on as stripes: a
+first term, once, with its followers and their counts. The matrix is laid over a square grid by hashes of both terms,
+and a stripe is cut where it crosses from tile to tile. So the commonest term is salted over a whole row of tiles. The
+grid grows with the number of pairs, which bounds what is merged at once.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+import sys
+import zlib
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from termloom.functions.arrays import after
-from termloom.functions.numbers import sum_if
+from termloom.functions.columns import after, each_below, histogram, sum_if
 from termloom.functions.tokens import Tokenizer, terms
-from termloom.operators.pairs import LinePairs, followers, in_byte_order, per_pair
-from termloom.operators.stripe_grid import merge_partial_stripes
-from termloom.operators.tokenize import terms_in_context
+from termloom.operators.counts import terms_in_context
 from termloom.plans.joins import lookup
-from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint
-from termloom.plans.spread import cores
 
 # Up to this many pairs per core, all cells of a task fit into its memory.
 MODEST_PAIRS_PER_CORE = 2_000_000
 
+LONG_LINE_BYTES = 2_048
+BLOCK_TERMS = 512
+# The pairs of ordinary lines are estimated from their length, at so many bytes per term.
+TYPICAL_TERM_BYTES = 6
+PAIRS_PER_TASK = 4_000_000
+# The most partitions that a Spark shuffle can have.
+_MAX_TASKS = (1 << 24) - 1
+
+_PACKED = "tile bigint, leaders binary, widths binary, followers binary, sums binary"
+BUFFER_PAIRS = 1 << 22
+# A term takes the room of so many pairs. A buffer thus has about 2**18 terms at most, so that two of them and a
+# tile of a grid with this side fit into one 64-bit key.
+_TERM_ROOM = 16
+MAX_GRID_SIDE = 1 << 13
+
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pair_counts(
     lines: DataFrame, by: Sequence[str] = (), tokenize: Tokenizer = terms, weight: str | None = None
@@ -35,25 +67,30 @@ def pair_counts(
     :param weight: a column without nulls that says how much each pair of a line counts, instead of 1.
     """
     pairs = LinePairs(lines, [*by, weight] if weight else by, tokenize)
-    if not _is_modest(pairs, lines):
+    if not pairs.is_modest:
         return merge_partial_stripes(pairs, by, weight)
-    return sum_cells(pairs.counted().withColumn("cnt", F.col("cnt") * (F.col(weight) if weight else 1)), by)
+    weighted = F.col("cnt") * F.col(weight) if weight else F.col("cnt")
+    return per_pair(pairs.counted(), F.sum(weighted).alias("cnt"), by=by)
 
 
-def pair_counts_by_stripes(lines: DataFrame) -> DataFrame:
-    """The rows of `pair_counts`, reached by merging each term's partial stripes however small the input is."""
-    return merge_partial_stripes(LinePairs(lines))
-
-
-def sum_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up the counts of equal cells: ``[*by, w1, w2, cnt]``."""
-    return per_pair(cells, F.sum("cnt").alias("cnt"), by=by)
-
+def symmetric_counts(lines: DataFrame, with_diagonal: bool = True) -> DataFrame:
+    """Order-free counts for ``w1 <= w2``: ``[w1, w2, forward_cnt, backward_cnt, cnt]``.
 
-def pair_counts_of(lines: DataFrame, leaders: Sized) -> DataFrame:
-    """The rows of `pair_counts` whose ``w1`` is in `leaders`, without making any other pairs."""
-    pairs = followers(lookup(LinePairs(lines).tails(), leaders.select("w1"), "w1", "left_semi"))
-    return per_pair(pairs, F.count("*").alias("cnt"))
+    ``forward_cnt`` counts the pairs with ``w1`` first, which includes a term paired with itself.
+    """
+    pairs = LinePairs(lines)
+    if pairs.is_modest:
+        folded = (
+            pairs.counted()
+            .withColumn("in_order", F.col("w1") <= F.col("w2"))
+            .withColumns({"w1": F.least("w1", "w2"), "w2": F.greatest("w1", "w2")})
+        )
+        counts = per_pair(folded, sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt"))
+    else:
+        counts = merge_partial_stripes(pairs, folded=True)
+    if not with_diagonal:
+        counts = counts.where(F.col("w1") != F.col("w2"))
+    return counts.select("w1", "w2", "forward_cnt", (F.col("cnt") - F.col("forward_cnt")).alias("backward_cnt"), "cnt")
 
 
 def term_margins(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,6 +119,13 @@ def marginals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return margins.select(*by, F.col("term").alias("w1"), F.col("starts").alias("marginal"))
 
 
+def with_margins(cells: DataFrame, margins: Sized) -> DataFrame:
+    """Add to each cell ``id1`` and ``starts`` of its first term, and ``id2`` and ``ends`` of its second."""
+    firsts = margins.select(F.col("term").alias("w1"), F.col("term_id").alias("id1"), "starts")
+    seconds = margins.select(F.col("term").alias("w2"), F.col("term_id").alias("id2"), "ends")
+    return lookup(lookup(cells, firsts, "w1", load="starts"), seconds, "w2", load="ends")
+
+
 def with_relative_frequency(cells: DataFrame, margins: Sized) -> DataFrame:
     """Add ``rel_freq``: a cell's ``cnt`` over the ``starts`` that ``[term, starts]`` gives for its ``w1``."""
     joined = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", load="starts")
@@ -94,61 +138,313 @@ def relative_frequency(lines: DataFrame) -> DataFrame:
     return with_relative_frequency(pair_counts(lines), margins)
 
 
-def top_followers(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The `k` commonest followers of each term: ``[w1, w2, cnt, rel_freq, rank]``."""
-    margins = margin_table(lines)
-    best = top_per_group(pair_counts(lines), ["w1"], [F.desc("cnt"), "w2"], k)
-    return with_relative_frequency(best, margins).select("w1", "w2", "cnt", "rel_freq", "rank")
+def only_terms(lines: DataFrame, vocabulary: Sized, load: str, tokenize: Tokenizer = terms) -> DataFrame:
+    """The distinct lines with just their terms that are in `vocabulary`: ``[line, copies]``. Read them with `spaced`.
 
+    :param load: the column of the vocabulary that says how common a term is.
+    """
+    identity = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
+    tokens = lines.select(*identity, "line").select("high", "low", F.posexplode(tokenize("line")).alias("pos", "term"))
+    kept = lookup(tokens, vocabulary.select("term", load), "term", "left_semi", load=load).groupBy("high", "low")
+    in_order = F.sort_array(F.collect_set(F.struct("pos", "term")))["term"].alias("terms")
+    joined = kept.agg(in_order, F.count("*").alias("tokens"))
+    copies = (F.col("tokens") / F.size("terms")).cast("long")
+    return checkpoint(joined.select(F.array_join("terms", " ").alias("line"), copies.alias("copies"))).frame
 
-def symmetric_counts(lines: DataFrame, with_diagonal: bool = True) -> DataFrame:
-    """Order-free counts for ``w1 <= w2``: ``[w1, w2, forward_cnt, backward_cnt, cnt]``.
 
-    ``forward_cnt`` counts the pairs with ``w1`` first, which includes a term paired with itself.
-    """
-    pairs = LinePairs(lines)
-    if _is_modest(pairs, lines):
-        folded = in_byte_order(pairs.counted().withColumn("in_order", F.col("w1") <= F.col("w2")))
-        counts = per_pair(folded, sum_if(F.col("in_order"), "cnt").alias("forward_cnt"), F.sum("cnt").alias("cnt"))
-    else:
-        counts = merge_partial_stripes(pairs, folded=True)
-    if not with_diagonal:
-        counts = counts.where(F.col("w1") != F.col("w2"))
-    return counts.select("w1", "w2", "forward_cnt", (F.col("cnt") - F.col("forward_cnt")).alias("backward_cnt"), "cnt")
+def spaced(line: Column | str) -> Column:
+    """The tokenizer for lines that are terms joined by single spaces."""
+    return F.split(line, " ")
 
 
-def windowed_counts(lines: DataFrame, reach: int = 5) -> DataFrame:
-    """Pairs at most `reach` positions apart: ``[w1, w2, cnt, weight]``, each pair weighing 1 / distance."""
-    near = terms_in_context(lines).select(
-        F.col("term").alias("w1"), F.posexplode(after("terms", F.col("pos"), reach)).alias("gap", "w2")
-    )
-    # Over a common denominator the weights are whole numbers, so their sum is the same in any order.
-    denominator = float(math.lcm(*range(1, reach + 1)))
-    weight = F.sum(denominator / (F.col("gap") + 1)) / denominator
-    return per_pair(near, F.count("*").alias("cnt"), weight.alias("weight"))
+def per_pair(pairs: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate rows by their terms: ``[*by, w1, w2, *aggregates]``.
+
+    Terms hold no spaces, so the two travel as one key, which is quicker to hash and shuffle. As bytes, that
+    key bypasses the small first-level hash table of Spark's aggregation, which only helps where keys are few.
+    Since the shuffle is on both terms, the cells of a very common ``w1`` are spread over all partitions.
+    """
+    cells = pairs.groupBy(*by, F.concat_ws(" ", "w1", "w2").cast("binary").alias("_pair")).agg(*aggregates)
+    w1, w2 = (F.substring_index(F.col("_pair").cast("string"), " ", side) for side in (1, -1))
+    return cells.select(*by, w1.alias("w1"), w2.alias("w2"), *cells.columns[len(by) + 1 :])
 
 
-def frequent_phrases(lines: DataFrame, min_count: int = 5, max_terms: int = 4) -> DataFrame:
-    """Recurring runs of two to `max_terms` adjacent terms: ``[phrase, n_terms, cnt, rel_freq]``.
+class LinePairs:
+    """The pairs of some lines, each with the columns in `keep`.
 
-    ``rel_freq`` is how often the phrase's opening terms go on with its last term, when they go on at all.
+    Making this reads the lines once, to estimate the pairs and to store the blocks of long lines. Each view of the
+    pairs reads them a second time, and no line is tokenized twice.
     """
-    room = F.size("terms") - F.col("pos")
-    lengths = F.sequence(F.lit(1), F.least(room, F.lit(max_terms)))
-    runs = terms_in_context(lines).withColumn("n_terms", F.explode(lengths))
-    phrase = F.array_join(F.slice("terms", F.col("pos") + 1, F.col("n_terms")), " ")
-    counts = runs.groupBy(phrase.alias("phrase"), "n_terms").agg(
-        F.count("*").alias("cnt"), F.count_if(room > F.col("n_terms")).alias("continued")
-    )
-    # An opening occurs at least as often as any phrase it opens, so the frequent runs hold every denominator.
-    frequent = checkpoint(counts.where(F.col("cnt") >= min_count))
-    phrases = frequent.frame.where(F.col("n_terms") > 1).select(
-        "phrase", "n_terms", "cnt", F.expr("substring_index(phrase, ' ', n_terms - 1)").alias("opening")
-    )
-    openings = frequent.select(F.col("phrase").alias("opening"), "continued")
-    joined = lookup(phrases, openings, "opening", load="continued")
-    return joined.select("phrase", "n_terms", "cnt", (F.col("cnt") / F.col("continued")).alias("rel_freq"))
 
+    def __init__(self, lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms):
+        self.keep = list(keep)
+        n_bytes, n_terms = F.octet_length("line"), F.size("terms")
+        is_ordinary = n_bytes <= LONG_LINE_BYTES
+        self._ordinary = lines.where(is_ordinary).select(*keep, tokenize("line").alias("span"))
+
+        ordinary = Observation()
+        guess = F.sum(F.when(is_ordinary, (n_bytes / TYPICAL_TERM_BYTES) ** 2 / 2)).alias("pairs")
+        long_lines = lines.select(*keep, "line").observe(ordinary, guess).where(~is_ordinary)
+        blocks = (
+            long_lines.select(*keep, F.monotonically_increasing_id().alias("_line"), tokenize("line").alias("terms"))
+            .withColumn("_blocks", F.greatest(F.ceil(n_terms / BLOCK_TERMS), F.lit(1)).cast("int"))
+            .withColumn("_block", each_below(F.col("_blocks")))
+            .withColumns({"_terms": n_terms, "terms": F.slice("terms", F.col("_block") * BLOCK_TERMS + 1, BLOCK_TERMS)})
+        )
+        self._blocks = checkpoint(blocks, pairs=F.zeroifnull(F.sum(n_terms / 2 * F.col("_terms"))))
+        #: about how many pairs there are
+        self.estimate: float = (ordinary.get.get("pairs") or 0) + self._blocks.totals["pairs"]
+        self._cores = lines.sparkSession.sparkContext.defaultParallelism
+        #: whether Spark's own aggregation can sum them without spilling
+        self.is_modest = self.estimate <= MODEST_PAIRS_PER_CORE * self._cores
+
+    def tasks_for(self, pairs: float) -> int:
+        """The number of tasks that so many pairs deserve."""
+        return max(min(math.ceil(pairs / PAIRS_PER_TASK), _MAX_TASKS), self._cores)
+
+    def spans(self) -> DataFrame:
+        """Pieces of bounded size that hold each pair once: ``[*keep, span, beyond]``.
+
+        Where ``beyond`` is null, the pairs are those within ``span``. Otherwise each term of ``span`` pairs with
+        each of ``beyond``.
+        """
+        whole = self._ordinary.withColumn("beyond", F.lit(None).cast("array<string>"))
+        if not self._blocks.rows:
+            return whole
+        tile = {"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")}
+        is_first = F.col("_block") == F.col("_low")
+        tiles = self._gather(each_below(F.col("_blocks")), tile).agg(
+            F.first(F.when(is_first, F.col("terms")), ignorenulls=True).alias("span"),
+            F.first(F.when(~is_first, F.col("terms")), ignorenulls=True).alias("beyond"),
+        )
+        return whole.unionByName(tiles.select(*whole.columns))
+
+    def tails(self) -> DataFrame:
+        """``[*keep, w1, tail]``, where ``w1`` pairs with each term of ``tail``. A long tail comes in several rows.
+
+        Filtering on ``w1`` here, before `followers`, saves making the pairs of other terms.
+        """
+        return _leaders(self.spans()).select(*self.keep, "w1", _tail().alias("tail"))
+
+    def counted(self) -> DataFrame:
+        """The pairs as ``[*keep, w1, w2, cnt]``, ready to be summed.
+
+        Long lines repeat their terms, so most of their pairs are counted by multiplication rather than listed.
+        """
+        if not self._blocks.rows:
+            return followers(self.tails()).withColumn("cnt", F.lit(1).cast("long"))
+        crosses = F.col("beyond").isNotNull()
+        here, there = (F.when(crosses, histogram(side, "term", "cnt")) for side in ("span", "beyond"))
+        tallied = self.spans().withColumns({"here": here, "there": there})
+        distinct = tallied.select(
+            *self.keep,
+            F.coalesce("here.term", "span").alias("span"),
+            F.col("here.cnt").alias("span_counts"),
+            F.col("there.term").alias("beyond"),
+            F.col("there.cnt").alias("beyond_counts"),
+        )
+        leaders = _leaders(distinct).withColumn("times", F.get("span_counts", "offset"))
+        pairs = leaders.select("*", F.posexplode(_tail()).alias("index", "w2"))
+        product = F.col("times") * F.get("beyond_counts", "index")
+        return pairs.select(*self.keep, "w1", "w2", F.coalesce(product, F.lit(1)).alias("cnt"))
+
+    def occurrences(self) -> DataFrame:
+        """Every term occurrence with all the terms after it on its line: ``[*keep, pos, w1, tail]``."""
+        spans = self._ordinary.withColumns({"start": F.lit(0), "width": F.size("span")})
+        if self._blocks.rows:
+            rest = F.flatten(F.sort_array(F.collect_list(F.struct("_block", "terms")))["terms"]).alias("span")
+            rests = self._gather(each_below(F.col("_block") + 1), {"start": F.col("_other") * BLOCK_TERMS}).agg(rest)
+            spans = spans.unionByName(rests.withColumn("width", F.lit(BLOCK_TERMS)).select(*spans.columns))
+        leaders = spans.select("*", F.posexplode(F.slice("span", 1, F.col("width"))).alias("offset", "w1"))
+        pos, tail = F.col("start") + F.col("offset"), after("span", F.col("offset"))
+        return leaders.select(*self.keep, pos.alias("pos"), "w1", tail.alias("tail"))
+
+    def _gather(self, others: Column, meeting: dict[str, Column]) -> GroupedData:
+        """Copy each block once per ``_other`` block of its line, and group the copies by their `meeting` place.
+
+        The blocks are dealt out before they are copied, so that no task writes more than a share of the copies.
+        """
+        blocks = self._blocks.frame
+        tasks = self.tasks_for(self._blocks.totals["pairs"])
+        copies = blocks.repartition(tasks, "_line", "_block").withColumn("_other", others).withColumns(meeting)
+        return copies.repartition(tasks, "_line", *meeting).groupBy("_line", *meeting, *self.keep)
+
+
+def followers(tails: DataFrame) -> DataFrame:
+    """Replace the column ``tail`` by one row per later term ``w2``."""
+    others = [name for name in tails.columns if name != "tail"]
+    # A plain explode would have Spark build every tail twice more, only to test whether it is empty.
+    return tails.select(*others, F.explode_outer("tail").alias("w2")).where(F.col("w2").isNotNull())
+
+
+def merge_partial_stripes(
+    pairs: LinePairs, by: Sequence[str] = (), weight: str | None = None, folded: bool = False
+) -> DataFrame:
+    """Sum the pairs of each group `by`, of which there should be few: ``[*by, w1, w2, cnt]``.
 
-def _is_modest(pairs: LinePairs, lines: DataFrame) -> bool:
-    return pairs.estimate <= MODEST_PAIRS_PER_CORE * cores(lines.sparkSession)
+    :param weight: a column that says how much each pair of a line counts, instead of 1.
+    :param folded: whether to add up both orders under ``w1 <= w2``, with that order's own part as ``forward_cnt``.
+    """
+    spans = pairs.spans()
+    tasks = pairs.tasks_for(pairs.estimate)
+    side = min(math.isqrt(2 * tasks), MAX_GRID_SIDE)
+    whole_numbers = weight is None or isinstance(spans.schema[weight].dataType, IntegralType)
+    kind, dtype = ("bigint", np.int64) if whole_numbers else ("double", np.float64)
+
+    def with_groups(columns: str) -> StructType:
+        return StructType([*(spans.schema[name] for name in by), *StructType.fromDDL(columns)])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for buffer in buffers(batches) for rows in _groups(buffer, by)):
+            packed = _pack(sum_spans(rows, side, weight), dtype)
+            if folded:
+                row, column = np.divmod(packed["tile"], side)
+                packed["tile"] = np.minimum(row, column) * side + np.maximum(row, column)
+            yield pa.record_batch({name: pa.repeat(rows[name][0], len(packed["tile"])) for name in by} | packed)
+
+    def merge(stripes: pa.Table) -> pa.Table:
+        cells = _merge(stripes, dtype, folded)
+        return pa.table({name: pa.repeat(stripes[name][0], len(cells["cnt"])) for name in by} | cells)
+
+    result = with_groups(f"w1 string, w2 string, cnt {kind}" + (f", forward_cnt {kind}" if folded else ""))
+    arrived = spans.mapInArrow(send, with_groups(_PACKED)).repartition(tasks, *by, "tile")
+    return arrived.groupBy(*by, "tile").applyInArrow(merge, result)
+
+
+class Cells(NamedTuple):
+    """Summed pairs, sorted by tile and first term. Terms are positions in `vocabulary`."""
+
+    vocabulary: pa.Array
+    tiles: np.ndarray
+    firsts: np.ndarray
+    seconds: np.ndarray
+    sums: np.ndarray
+
+
+def buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows of `LinePairs.spans` so that each group has about `BUFFER_PAIRS` pairs."""
+    held, filled = [], 0
+    for batch in batches:
+        near, far = _lengths(batch["span"]), _lengths(batch["beyond"])
+        room = np.where(far > 0, near * far, near * near // 2) + _TERM_ROOM * (near + far + 1)
+        numbers = (filled + np.cumsum(room)) // BUFFER_PAIRS
+        start = 0
+        for end in np.flatnonzero(np.diff(numbers, prepend=0)) + 1:
+            yield pa.concat_batches([*held, batch[start:end]])
+            held, start = [], end
+        held.append(batch[start:])
+        filled = (filled + room.sum()) % BUFFER_PAIRS
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sum_spans(spans: pa.RecordBatch, side: int = 1, weight: str | None = None) -> Cells:
+    """Sum a buffer's pairs, each counting 1 or the `weight` of its row.
+
+    A hash of each term picks one of `side` strips, and the strips of a cell's two terms pick its tile.
+    """
+    near, far = _lengths(spans["span"]), _lengths(spans["beyond"])
+    coded = pa.concat_arrays([spans["span"].flatten(), spans["beyond"].flatten()]).dictionary_encode()
+    size = len(coded.dictionary)
+    spelt = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    strips = np.fromiter(map(zlib.crc32, spelt), np.int64) % side
+    # The key of a pair is the sum of these two.
+    as_first, as_second = (strips * side * size + np.arange(size)) * size, strips * size * size + np.arange(size)
+    here, there = np.split(coded.indices.to_numpy(), [near.sum()])
+    near_ends, far_ends = np.cumsum(near), np.cumsum(far)
+    weights = spans[weight].to_numpy() if weight else np.ones(len(near), np.int64)
+
+    tails = (np.repeat(near_ends, near) - np.arange(1, len(here) + 1)) * np.repeat(far == 0, near)
+    later = np.repeat(np.arange(1, len(here) + 1) - (np.cumsum(tails) - tails), tails)
+    later += np.arange(len(later))
+    keys = np.repeat(as_first[here], tails)
+    keys += as_second[here][later]
+    parts = [(keys, np.repeat(np.repeat(weights, near), tails)) if weight else np.unique(keys, return_counts=True)]
+
+    for row in np.flatnonzero(far):
+        firsts, times = np.unique(here[near_ends[row] - near[row] : near_ends[row]], return_counts=True)
+        seconds, counts = np.unique(there[far_ends[row] - far[row] : far_ends[row]], return_counts=True)
+        products = np.outer(times * weights[row], counts)
+        parts.append((np.add.outer(as_first[firsts], as_second[seconds]).ravel(), products.ravel()))
+
+    keys, sums = _add_up(*map(np.concatenate, zip(*parts))) if weight or len(parts) > 1 else parts[0]
+    leading = keys // max(size, 1)
+    tiles = leading // max(size, 1)
+    return Cells(coded.dictionary, tiles, leading - tiles * size, keys - leading * size, sums)
+
+
+def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in ascending order, and each amount's sum per key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = _run_starts(keys)
+    return keys[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal non-negative values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+
+
+def _groups(rows: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    if not by:
+        yield rows
+        return
+    codes = rows[by[0]].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    for code in np.unique(codes):
+        yield from _groups(rows.filter(codes == code), by[1:])
+
+
+def _pack(cells: Cells, dtype: type) -> dict:
+    """The columns of `_PACKED`: terms are joined by spaces, and numbers are laid end to end."""
+    stripes = _run_starts(cells.tiles * len(cells.vocabulary) + cells.firsts)
+    tile_stripes = np.append(_run_starts(cells.tiles[stripes]), len(stripes))
+    stripe_cells = np.append(stripes, len(cells.sums))
+    tile_cells = stripe_cells[tile_stripes]
+    vocabulary = cells.vocabulary.cast(pa.binary())
+
+    def spelt(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, vocabulary.take(numbers)), b" ")
+
+    def raw(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.array([numbers[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+
+    return {
+        "tile": cells.tiles[tile_cells[:-1]],
+        "leaders": spelt(cells.firsts[stripes], tile_stripes),
+        "widths": raw(np.diff(stripe_cells).astype(np.int32), tile_stripes),
+        "followers": spelt(cells.seconds, tile_cells),
+        "sums": raw(cells.sums.astype(dtype, copy=False), tile_cells),
+    }
+
+
+def _merge(stripes: pa.Table, dtype: type, folded: bool) -> dict:
+    def numbers(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(stripes[name].to_pylist()), kind)
+
+    widths, sums = numbers("widths", np.int32), numbers("sums", dtype)
+    joined = b" ".join([*stripes["leaders"].to_pylist(), *stripes["followers"].to_pylist()])
+    coded = pc.split_pattern(pa.array([joined]), " ").flatten().dictionary_encode()
+    vocabulary, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy().astype(np.int64)
+    if folded:
+        in_order = pc.sort_indices(vocabulary).to_numpy()
+        vocabulary, codes = vocabulary.take(in_order), np.argsort(in_order)[codes]
+    firsts, seconds, amounts = np.repeat(codes[: len(widths)], widths), codes[len(widths) :], {"cnt": sums}
+    if folded:
+        amounts["forward_cnt"] = sums * (firsts <= seconds)
+        firsts, seconds = np.minimum(firsts, seconds), np.maximum(firsts, seconds)
+    keys, *totals = _add_up(firsts << 32 | seconds, *amounts.values())
+    return {"w1": vocabulary.take(keys >> 32), "w2": vocabulary.take(keys & 0xFFFFFFFF), **dict(zip(amounts, totals))}
+
+
+def _leaders(spans: DataFrame) -> DataFrame:
+    return spans.select("*", F.posexplode_outer("span").alias("offset", "w1")).where(F.col("w1").isNotNull())
+
+
+def _tail() -> Column:
+    """The terms that a row of `_leaders` pairs with."""
+    return F.coalesce("beyond", after("span", F.col("offset")))

@@ -1,4 +1,4 @@
-"""Count tables. Every task sums its own rows before the shuffle, so a hot key costs one row per task."""
+"""Tokens and their counts. Every task sums its own rows before the shuffle, so a hot key costs one row per task."""
 
 from __future__ import annotations
 
@@ -7,18 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import each_below, sum_if
-from termloom.functions.tokens import initial_letter, terms, words
-
-
-def sum_by_key(counts: DataFrame, keys: Sequence[str], values: Sequence[str] = ("cnt",)) -> DataFrame:
-    """Add up the `values` of the rows with equal `keys`, in 64 bits."""
-    return counts.groupBy(*keys).agg(*(F.sum(value).alias(value) for value in values))
-
-
-def merge_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge count tables handed in from elsewhere, ignoring rows that lack a key or a count: ``[*keys, cnt]``."""
-    return sum_by_key(counts.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "cnt"))), keys)
+from termloom.functions.columns import sum_if
+from termloom.functions.tokens import Tokenizer, initial_letter, terms, words
+from termloom.plans.sized import Sized, checkpoint
 
 
 def word_count(lines: DataFrame, by: Sequence[str] = (), column: str = "line") -> DataFrame:
@@ -30,19 +21,6 @@ def word_count(lines: DataFrame, by: Sequence[str] = (), column: str = "line") -
     return tokens.groupBy(*by, "word").agg(F.count("*").alias("cnt"))
 
 
-def word_count_by_folder(lines: DataFrame) -> DataFrame:
-    """From ``[folder, line]``, the words in and beneath each folder: ``[folder, word, own_cnt, cnt]``.
-
-    Folders are paths below a root, whose own name is empty. Only counts are handed up to parents, never words.
-    """
-    own = word_count(lines, ["folder"])
-    depth = F.when(F.col("folder") == "", 0).otherwise(F.size(F.split("folder", "/")))
-    levels = own.withColumn("depth", depth).withColumn("level", each_below(F.col("depth") + 1))
-    return levels.groupBy(F.expr("substring_index(folder, '/', level)").alias("folder"), "word").agg(
-        sum_if(F.col("level") == F.col("depth"), "cnt").alias("own_cnt"), F.sum("cnt").alias("cnt")
-    )
-
-
 def letter_count(lines: DataFrame, by: Sequence[str] = (), column: str = "line") -> DataFrame:
     """The number of words that start with each letter: ``[*by, letter, cnt]``."""
     tokens = lines.select(*by, F.explode(words(column)).alias("word"))
@@ -57,3 +35,27 @@ def term_count(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each co-occurrence term: ``[*by, term, cnt]``."""
     tokens = lines.select(*by, F.explode(terms("line")).alias("term"))
     return tokens.groupBy(*by, "term").agg(F.count("*").alias("cnt"))
+
+
+def merge_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge count tables in 64 bits, ignoring rows that lack a key or a count: ``[*keys, cnt]``."""
+    for name in (*keys, "cnt"):
+        counts = counts.where(F.col(name).isNotNull())
+    return counts.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+
+def terms_in_context(
+    lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms, column: str = "line"
+) -> DataFrame:
+    """Every term beside the array of all terms of its row: ``[*keep, terms, pos, term]``.
+
+    The array is not copied per term as long as it is dropped before the next shuffle.
+    """
+    tokenized = lines.select(*keep, tokenize(column).alias("terms"))
+    # A plain explode would have Spark tokenize twice more, only to test whether the array is empty.
+    return tokenized.select("*", F.posexplode_outer("terms").alias("pos", "term")).where(F.col("term").isNotNull())
+
+
+def watch_list(entries: DataFrame) -> Sized:
+    """The distinct lower-cased values of a ``term`` column. They are not trimmed or split."""
+    return checkpoint(entries.where(F.col("term").isNotNull()).select(F.lower("term").alias("term")).distinct())

@@ -1,4 +1,5 @@
-"""TF-IDF: ``weight = tf * log10(N / df)``, neither smoothed nor normalised.
+"""
+TF-IDF: ``weight = tf * log10(N / df)``, neither smoothed nor normalised.
 
 ``tf`` counts a term over all records of a document. ``df`` and ``N`` count *records*: those that hold
 the term, and all of them, repeated and empty ones too. A term in every record is kept, with weight 0.
@@ -11,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import histogram
-from termloom.functions.numbers import comparable, sum_if
+from termloom.functions.columns import histogram, sum_if
 from termloom.functions.tokens import Tokenizer, index_terms
 from termloom.plans.joins import lookup
-from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import Sized, checkpoint
 
 
@@ -31,17 +30,18 @@ def term_frequency(docs: DataFrame, key: str = "doc_id", unique_ids: bool = Fals
     return tokens.groupBy("term", key).agg(F.count("*").alias("tf"))
 
 
-def document_frequency(docs: DataFrame) -> DataFrame:
-    """The number of records that hold each term: ``[term, df]``."""
-    return _count_records(docs, index_terms, "text").where(F.col("term").isNotNull()).select("term", "df")
-
-
 def idf_table(docs: DataFrame, tokenize: Tokenizer = index_terms, column: str = "text") -> Sized:
     """``[term, term_id, df, idf]``, from a single pass over the texts.
 
     The totals are ``records``, which is N, and ``df_sum``. Term ids are unique, but neither dense nor ordered.
     """
-    counts = _count_records(docs, tokenize, column).withColumn("term_id", F.monotonically_increasing_id())
+    # Every record is opened by one term, or by null if it has none.
+    counts = (
+        docs.select(F.posexplode_outer(F.array_distinct(tokenize(column))).alias("pos", "term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("df"), F.count_if(F.zeroifnull("pos") == 0).alias("opened"))
+        .withColumn("term_id", F.monotonically_increasing_id())
+    )
     counted = checkpoint(counts, records=F.zeroifnull(F.sum("opened")), df_sum=F.zeroifnull(F.sum("df")))
     return counted.where(F.col("term").isNotNull()).select("term", "term_id", "df", idf(counted.totals["records"]))
 
@@ -64,10 +64,20 @@ def tfidf(docs: DataFrame, unique_ids: bool = False) -> DataFrame:
     return weigh(term_frequency(docs, unique_ids=unique_ids), idf_table(docs)).select("term", "doc_id", "weight")
 
 
-def keywords(weights: DataFrame, k: int = 10) -> DataFrame:
-    """From `tfidf`, each document's `k` heaviest terms: ``[doc_id, term, weight, rank]``."""
-    best = top_per_group(weights, ["doc_id"], [comparable("weight").desc(), "term"], k)
-    return best.select("doc_id", "term", "weight", "rank")
+def weight_matrix(docs: DataFrame, idfs: Sized) -> DataFrame:
+    """The positive weights of the documents, by term id: ``[doc_id, term_id, tf, df, weight]``."""
+    weights = weigh(term_frequency(docs), idfs).where(F.col("weight") > 0)
+    return weights.select("doc_id", "term_id", "tf", "df", "weight")
+
+
+def unit_vectors(docs: DataFrame, idfs: Sized) -> DataFrame:
+    """`weight_matrix` with every document scaled to length one: ``[doc_id, term_id, unit_weight, norm]``."""
+    matrix = checkpoint(weight_matrix(docs, idfs).select("doc_id", "term_id", "weight")).frame
+    norms = matrix.groupBy("doc_id").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
+    )
+    scaled = lookup(matrix, checkpoint(norms), "doc_id", load="n_terms")
+    return scaled.select("doc_id", "term_id", (F.col("weight") / F.col("norm")).alias("unit_weight"), "norm")
 
 
 def index_entries(docs: DataFrame, by: Sequence[str] = ("doc_id",), only: Sized | None = None) -> DataFrame:
@@ -98,28 +108,7 @@ def weigh_entries(entries: DataFrame) -> DataFrame:
     return weigh(entries.where(~is_header()), idfs).select("term", "doc_id", "tf", "df", "weight")
 
 
-def corpus_size(docs: DataFrame) -> DataFrame:
-    """One row: ``[n, n_ids, n_empty, n_tokens, n_terms, n_postings]``.
-
-    These count records, documents, records without terms, term occurrences, distinct terms and
-    distinct couples of term and document.
-    """
-    # A record without terms leaves one row, with a null position and a null term.
-    tokens = docs.select("doc_id", F.posexplode_outer(index_terms("text")).alias("pos", "term"))
-    postings = tokens.groupBy("doc_id", "term").agg(
-        F.count("term").alias("tf"), F.count_if(F.zeroifnull("pos") == 0).alias("opened")
-    )
-    return postings.agg(
-        F.zeroifnull(F.sum("opened")).alias("n"),
-        F.count_distinct("doc_id").alias("n_ids"),
-        sum_if(F.col("term").isNull(), "opened").alias("n_empty"),
-        F.zeroifnull(F.sum("tf")).alias("n_tokens"),
-        F.count_distinct("term").alias("n_terms"),
-        F.count("term").alias("n_postings"),
-    )
-
-
-def _count_records(docs: DataFrame, tokenize: Tokenizer, column: str) -> DataFrame:
-    """``[term, df, opened]``. Every record is ``opened`` by one term, or by null if it has none."""
-    held = docs.select(F.posexplode_outer(F.array_distinct(tokenize(column))).alias("pos", "term"))
-    return held.groupBy("term").agg(F.count("*").alias("df"), F.count_if(F.zeroifnull("pos") == 0).alias("opened"))
+def search_terms(searches: DataFrame, tokenize: Tokenizer = index_terms) -> Sized:
+    """The distinct terms of each search, with their number: ``[search_id, n_terms, term]``."""
+    distinct = searches.select("search_id", F.array_distinct(tokenize("search_text")).alias("terms"))
+    return checkpoint(distinct.select("search_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")))

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from termloom.functions.numbers import bucket, each_below
-from termloom.plans.salting import SALT, Salting
+from termloom.functions.columns import bucket, each_below
 from termloom.plans.sized import Sized
-from termloom.plans.spread import shuffle_width
 
 TILE_ROWS = 2_000
+SALT = "_salt"
+
+# Spark searches a map from its start. Beyond so many entries, a set first rules out the keys that are not in it.
+_SHORT_MAP = 16
 
 
 def lookup(
@@ -53,7 +57,7 @@ def salted_join(
     match_nulls: bool = False,
 ) -> DataFrame:
     """`lookup` that always shuffles, for a table that grows as fast as the text does."""
-    partitions = shuffle_width(rows.sparkSession)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if rows.isStreaming:
         # A stream's keys cannot be counted in advance, so all of them get a few salts.
         salting = Salting(keys, usual=math.isqrt(partitions) + 1)
@@ -65,11 +69,6 @@ def salted_join(
     return _join(left, right, [*keys, SALT], how, "merge", match_nulls).drop(SALT)
 
 
-def even_lookup(rows: DataFrame, table: Sized, on: str, how: str = "inner") -> DataFrame:
-    """`lookup` for rows that are known to have no hot key, which saves the search for one."""
-    return _join(rows, table.frame, [on], how, "broadcast" if table.fits_broadcast else "merge", match_nulls=False)
-
-
 class RepeatedLookup(AbstractContextManager):
     """An inner `lookup` for loops, in which the same stored rows meet a new table in every pass.
 
@@ -88,7 +87,7 @@ class RepeatedLookup(AbstractContextManager):
             return lookup(self.rows, table, self.on)
         keys = [self.on, SALT]
         if self._placed is None:
-            partitions = shuffle_width(self.rows.sparkSession)
+            partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             self._salting = Salting.for_loads(self.rows, [self.on], F.lit(1), partitions)
             placed = self._salting.scatter(self.rows).repartition(partitions, *keys).sortWithinPartitions(*keys)
             self._placed = placed.persist(StorageLevel.DISK_ONLY)
@@ -102,11 +101,6 @@ class RepeatedLookup(AbstractContextManager):
             self._placed.unpersist()
 
 
-def shuffle_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two large tables that both have few rows per key. Neither is broadcast on a guess."""
-    return left.join(right.hint("merge"), on if isinstance(on, str) else list(on), how)
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: str, right_rows: str) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
@@ -117,6 +111,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows:
     A row's values pick its tile, so floating-point columns must come from a stored table.
     """
     keys = [*on, "_row", "_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strips = {
         "_row": F.ceil(F.col(left_rows) / TILE_ROWS).cast("int"),
         "_column": F.ceil(F.col(right_rows) / TILE_ROWS).cast("int"),
@@ -124,14 +119,58 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows:
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         placed = side.withColumn(own, bucket(strips[own], *side.columns)).withColumn(other, each_below(strips[other]))
-        return placed.drop(left_rows, right_rows).repartition(shuffle_width(side.sparkSession), *keys)
-
-    return shuffle_join(tiles(left, "_row", "_column"), tiles(right, "_column", "_row"), keys).drop("_row", "_column")
+        return placed.drop(left_rows, right_rows).repartition(partitions, *keys)
+
+    left_tiles, right_tiles = tiles(left, "_row", "_column"), tiles(right, "_column", "_row")
+    return left_tiles.join(right_tiles.hint("merge"), keys).drop("_row", "_column")
+
+
+@dataclass(frozen=True)
+class Salting:
+    """How many salts each key gets: `usual`, unless `hot` has a number for its hash."""
+
+    keys: Sequence[str]
+    hot: Mapping[int, int] = field(default_factory=dict)
+    usual: int = 1
+
+    @classmethod
+    def for_loads(cls, frame: DataFrame, keys: Sequence[str], load: Column, partitions: int) -> Salting:
+        """Salt the keys whose summed `load` would fill over half of one of so many `partitions`.
+
+        Shares add up to one, so there are fewer such keys than twice the number of partitions. That is what
+        makes it safe to write them into the plan.
+        """
+        loads = frame.groupBy(F.xxhash64(*keys).alias("_hash")).agg(F.sum(load.cast("double")).alias("load"))
+        share = F.try_divide("load", loads.agg(F.sum("load")).scalar())
+        salts = F.ceil(share * 2 * partitions).cast("int")
+        hot = loads.select(salts.alias("_salts"), "_hash").where(F.col("_salts") > 1).collect()
+        return cls(keys, {key: count for count, key in sorted(hot, reverse=True)})
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts, as the column `SALT`."""
+        # A retried task must pick the same salts, which rules out random numbers and floating-point sums.
+        # The partition number separates exact copies.
+        exact = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
+        salt = bucket(F.col("_salts"), F.spark_partition_id(), *exact)
+        return self._counted(rows).select(*rows.columns, F.when(F.col("_salts") > 1, salt).otherwise(0).alias(SALT))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._counted(table).select(*table.columns, each_below(F.col("_salts")).alias(SALT))
+
+    def _counted(self, frame: DataFrame) -> DataFrame:
+        hashes = F.lit(list(self.hot)).cast("array<long>")
+        counts = F.lit(list(self.hot.values())).cast("array<int>")
+        salts = F.try_element_at(F.map_from_arrays(hashes, counts), "_hash")
+        if len(self.hot) > _SHORT_MAP:
+            salts = F.when(F.col("_hash").isin(list(self.hot)), salts)
+        marked = frame.withColumn("_hash", F.xxhash64(*self.keys))
+        return marked.select(*frame.columns, F.coalesce(salts, F.lit(self.usual)).alias("_salts"))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, strategy: str, match_nulls: bool) -> DataFrame:
     """Equi-join that keeps the left columns in their order and one copy of the keys."""
     names = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    condition = F.expr(" AND ".join(f"`{key}` {equals} `{name}`" for key, name in names.items()))
-    return left.join(right.withColumnsRenamed(names).hint(strategy), condition, how).drop(*names.values())
+    sides = [(F.col(key), F.col(name)) for key, name in names.items()]
+    conditions = [own.eqNullSafe(other) if match_nulls else own == other for own, other in sides]
+    return left.join(right.withColumnsRenamed(names).hint(strategy), conditions, how).drop(*names.values())

@@ -58,7 +58,7 @@ def pack_blocks(frame: DataFrame, group: str, entry: Sequence[str], size: int) -
     An entry is a struct of the `entry` columns, whose first one is unique in the group and orders it.
     """
     placed = sums_before(frame.select(group, *entry), [group], entry[:1], place=F.lit(1))
-    return placed.groupBy(group, F.expr(f"place div {size:d}").alias("block_no")).agg(
+    return placed.groupBy(group, F.floor(F.col("place") / size).alias("block_no")).agg(
         F.sort_array(F.collect_list(F.struct(*entry))).alias("entries")
     )
 

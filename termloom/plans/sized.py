@@ -1,4 +1,4 @@
-"""Tables whose size has been measured.
+"""Tables whose size has been measured, and the shared working space in which they are stored.
 
 Spark guesses the size of a result from the size of its input, and exploding text into tokens
 and pairs makes that guess useless. So a table that is about to be joined is measured, mostly in
@@ -7,7 +7,9 @@ the same pass that stores it. Storing goes to the shared folder and survives the
 
 from __future__ import annotations
 
+import re
 import threading
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -16,9 +18,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from termloom.plans.scratch import scratch_path, shared_folder
-from termloom.plans.spread import guessed_bytes
 from termloom.session import session_settings
+from termloom.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
+_RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 
 BROADCAST_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -36,6 +42,11 @@ _RUNAWAY_GUESS = 10**300
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETTINGS_LOCK = threading.Lock()
 
+# Input per core below which one more shuffle costs less than idle cores do.
+SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+# Spark does not cut files into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -50,6 +61,11 @@ class Sized:
     def fits_broadcast(self) -> bool:
         return self.bytes <= _broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The frame, marked for a broadcast join if its size allows, and else for a sort-merge join."""
+        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+
     def derive(self, frame: DataFrame) -> Sized:
         """Pass the bounds on to a frame made from this one that has no more rows and about the same width."""
         return replace(self, frame=frame)
@@ -98,6 +114,50 @@ def store(frame: DataFrame, path: str | None = None, **totals: Column) -> Sized:
     return _sized(spark.read.schema(frame.schema).parquet(path), observation.get)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Without that setting, this run gets a folder in the warehouse. A cluster whose warehouse is on a local disk is
+    refused, since its executors would not see each other's files.
+    """
+    context = spark.sparkContext
+    chosen = spark.conf.get(CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        folder = chosen or _run_folder(spark, _shared_warehouse(spark))
+        context.setCheckpointDir(folder)
+    return chosen or context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this run's own folder, which is removed when the application exits."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def guessed_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size. It costs nothing, but is only good for frames read straight from files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread_small_input(frame: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Give each core one partition of a frame that was read straight from files, if those are small.
+
+    Tokenizing multiplies the data, so even one small file deserves the whole cluster, while many tiny
+    files do not deserve a task each. A large input is returned as it is.
+
+    :param n_bytes: the size of the files, for a frame that is more than a plain scan of them.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_bytes = guessed_bytes(frame) if n_bytes is None else n_bytes
+    if n_bytes >= cores * SMALL_INPUT_BYTES_PER_CORE:
+        return frame
+    if len(frame._jdf.inputFiles()) >= cores:
+        return frame.coalesce(cores)
+    # A compressed file or a single row group goes to one task, however many splits Spark plans for it.
+    if n_bytes >= cores * SMALLEST_SPLIT_BYTES and frame.select(F.spark_partition_id()).distinct().count() >= cores:
+        return frame
+    return frame.repartition(cores)
+
+
 def _sized(frame: DataFrame, metrics: Mapping[str, Any]) -> Sized:
     totals = dict(metrics)
     rows, payload = totals.pop("_rows"), totals.pop("_bytes") or 0
@@ -105,24 +165,25 @@ def _sized(frame: DataFrame, metrics: Mapping[str, Any]) -> Sized:
 
 
 def _metrics(frame: DataFrame, totals: Mapping[str, Column]) -> list[Column]:
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    row_bytes = sum(_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in frame.schema)
     named = [total.alias(name) for name, total in totals.items()]
-    return [F.expr("count(1) AS _rows"), F.expr(f"sum({row_bytes}) AS _bytes"), *named]
+    return [F.count("*").alias("_rows"), F.sum(F.lit(row_bytes)).alias("_bytes"), *named]
 
 
-def _bytes_of(value: str, kind: DataType) -> str:
-    """A SQL expression for the bytes that `value` takes in memory."""
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """The bytes that `value` takes in memory."""
     if isinstance(kind, (StringType, BinaryType)):
-        content = f"octet_length({value})"
+        content = F.octet_length(value)
     elif isinstance(kind, StructType):
-        content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        content = F.lit(sum(_bytes_of(value[field.name], field.dataType) for field in kind))
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = f"{_SLOT_BYTES}L * array_size({value})"
+        content = F.array_size(value).cast("long") * _SLOT_BYTES
     elif isinstance(kind, ArrayType):
-        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+        nothing = F.lit(0).cast("long")
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
     else:
-        return f"{_SLOT_BYTES}L"
-    return f"{2 * _SLOT_BYTES}L + coalesce({content}, 0)"
+        return _SLOT_BYTES
+    return F.coalesce(content, F.lit(0)).cast("long") + 2 * _SLOT_BYTES
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -133,3 +194,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
         return int(chosen)
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return min(DEFAULT_BROADCAST_BYTES, heap // _HEAP_PER_BROADCAST_BYTE)
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return warehouse
+
+
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/{_RUN_FOLDER}"
+    if not files.exists(spark, folder):
+        filesystem, location = files.locate(spark, folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+    return folder

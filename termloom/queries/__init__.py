@@ -1,4 +1,5 @@
-"""Named queries over a folder of Parquet tables.
+"""
+Named queries over a folder of Parquet tables.
 
 Each takes ``(spark, table_dir)`` and returns a DataFrame. Those that store tables along the way also take
 an ``output`` path, which must be new and by default lies in the scratch space.
@@ -6,3 +7,29 @@ an ``output`` path, which must be new and by default lies in the scratch space.
 Where SQL can state a query's result, a constant ``<NAME>_SQL`` beside it does so in the plainest way, for
 DuckDB over views named like the tables. It is the query's definition, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from termloom.queries import estimates, graph, index, models, pairs, search, similarity, text, vocabulary
+
+Query = Callable[..., DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name, for the command line: the functions that take a ``table_dir``."""
+    return {
+        name: function
+        for module in (text, vocabulary, pairs, index, search, similarity, estimates, graph, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and "table_dir" in inspect.signature(function).parameters
+    }
+
+
+def sql_definition(query: Query) -> str | None:
+    """The SQL that states the query's result, if it has any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

@@ -1,41 +1,162 @@
-"""Quick answers from bounded summaries."""
+"""Estimates from summaries whose size does not grow with the text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from termloom.operators import sketches
-from termloom.operators.catalogue import with_feed
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.functions.columns import sum_if
+from termloom.functions.tokens import terms
+from termloom.operators.cooccurrence import LinePairs, buffers, sum_spans
+from termloom.operators.counts import watch_list
 from termloom.operators.tfidf import tfidf
-from termloom.operators.watch import watch_list, watched_couples
-from termloom.plans.scratch import scratch_path
-from termloom.sources.tables import read_prose, read_table, write_table
+from termloom.plans.joins import tiled_join
+from termloom.plans.sized import Sized, checkpoint, measure, scratch_path, spread_small_input, store
+from termloom.sources.tables import CORPUS_FILES, CORPUS_LINES, DOC_RECORDS, WATCH_TERMS
+
+# HyperLogLog sketches have 2^n registers. These give standard errors of about 0.8% and 2.3%.
+VOCABULARY_PRECISION = 14
+STRIPE_PRECISION = 11
+
+# A count-min row overshoots by more than 1/100,000 of all pairs with probability below
+# 100,000 / 2^20, whatever the data; both rows do so with probability below 1%.
+COUNTER_ROWS = 2
+COUNTER_BITS = 20
 
 
 def approx_vocabulary_size(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of each file's terms, and estimate from those the vocabulary per file, per feed and overall."""
-    per_file = sketches.vocabulary_sketches(read_prose(spark, table_dir, "corpus_lines"))
-    stored = write_table(per_file, output or scratch_path(spark, "vocabulary-sketches"))
-    return sketches.vocabulary_sizes(with_feed(stored, read_table(spark, table_dir, "corpus_files")))
+    """Store a sketch of each file's terms, and roll those up: ``[scope, feed, file_id, n_tokens, vocabulary]``.
+
+    ``scope`` is ``file``, ``feed`` or ``all``. A file that is not catalogued has a null feed.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    catalogue = spark.read.schema(CORPUS_FILES).parquet(f"{table_dir}/corpus_files.parquet")
+    tokens = lines.select("file_id", F.explode(terms("line")).alias("term"))
+    per_file = tokens.groupBy("file_id").agg(
+        F.count("*").alias("n_tokens"), F.hll_sketch_agg("term", VOCABULARY_PRECISION).alias("sketch")
+    )
+    output = output or scratch_path(spark, "vocabulary-sketches")
+    per_file.write.parquet(output)
+
+    feeds = measure(catalogue.select("file_id", "feed"))
+    sketches = spark.read.schema(per_file.schema).parquet(output).join(feeds.hinted, "file_id", "left")
+    scope = F.when(F.grouping("feed") == 1, "all").when(F.grouping("file_id") == 1, "feed").otherwise("file")
+    merged = sketches.rollup("feed", "file_id").agg(
+        scope.alias("scope"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
+    )
+    return merged.select("scope", "feed", "file_id", "n_tokens", F.least("estimate", "n_tokens").alias("vocabulary"))
 
 
 def approx_stripe_widths(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Estimate each term's number of distinct followers, to size the matrix before building it."""
-    return sketches.stripe_widths(read_prose(spark, table_dir, "corpus_lines"))
+    """Estimate each term's number of distinct followers, to size the matrix in advance: ``[w1, marginal, width]``.
+
+    Only one sketch per term and task is shuffled, never the cells.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    sketched = LinePairs(lines).counted().groupBy("w1").agg(
+        F.sum("cnt").alias("marginal"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("w2"), STRIPE_PRECISION)).alias("estimate"),
+    )
+    return sketched.select("w1", "marginal", F.least("estimate", "marginal").alias("width"))
 
 
-def approx_heavy_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the cells that hold about one in 10,000 of all pairs or more, without building the matrix."""
-    return sketches.heavy_pairs(read_prose(spark, table_dir, "corpus_lines"))
+def approx_heavy_pairs(spark: SparkSession, table_dir: str, one_in: int = 10_000) -> DataFrame:
+    """Find the cells that hold about one in `one_in` of all pairs or more: ``[w1, w2, cnt, total_pairs]``.
+
+    This is lossy counting (Manku and Motwani 2002). Each buffer of pairs passes on only its cells that hold more than
+    a quarter of that share, which are fewer than 4 * `one_in`. So however the pairs are ordered or skewed, a count is
+    never too high and at most a quarter of the share too low. Cells that still reach three quarters are reported.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in map(sum_spans, buffers(batches)):
+            kept = cells.sums * (4 * one_in) > cells.sums.sum()
+            # The pairs that are dropped go on as one row without terms, which keeps the total exact.
+            w1, w2 = (pa.array([*numbers[kept], None], pa.int64()) for numbers in (cells.firsts, cells.seconds))
+            counts = np.append(cells.sums[kept], cells.sums[~kept].sum())
+            yield pa.record_batch({"w1": cells.vocabulary.take(w1), "w2": cells.vocabulary.take(w2), "cnt": counts})
+
+    summaries = LinePairs(lines).spans().mapInArrow(summarise, "w1 string, w2 string, cnt bigint")
+    merged = checkpoint(summaries.groupBy("w1", "w2").agg(F.sum("cnt").alias("cnt")), pairs=F.zeroifnull(F.sum("cnt")))
+    total = merged.totals["pairs"]
+    heavy = merged.frame.dropna().where(F.col("cnt") >= -(-3 * total // (4 * one_in)))
+    return heavy.withColumn("total_pairs", F.lit(total).cast("long"))
 
 
 def approx_pair_lookup(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store a fixed-size sketch of all pair counts, and look up the pairs of watched terms in it."""
-    lines = read_prose(spark, table_dir, "corpus_lines")
-    sketch = sketches.PairSketch.build(lines, output or scratch_path(spark, "pair-sketch"))
-    return sketch.estimate(watched_couples(watch_list(read_table(spark, table_dir, "watch_terms"))))
+    """Store a fixed-size sketch of all pair counts, and look up in it the cells that the watched terms span."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    sketch = PairSketch.build(lines, output or scratch_path(spark, "pair-sketch"))
+
+    watched = watch_list(spark.read.schema(WATCH_TERMS).parquet(f"{table_dir}/watch_terms.parquet"))
+    listed = watched.frame.withColumn("listed", F.lit(watched.rows))
+    firsts, seconds = listed.withColumnRenamed("term", "w1"), listed.withColumnRenamed("term", "w2")
+    return sketch.estimate(tiled_join(firsts, seconds, [], "listed", "listed"))
+
+
+@dataclass(frozen=True)
+class PairSketch:
+    """A count-min sketch (Cormode and Muthukrishnan 2005) of all pair counts, kept as a table ``[counter, cnt]``.
+
+    It has at most ``COUNTER_ROWS * 2**COUNTER_BITS`` rows. Sketches of several corpora merge by adding
+    the counts of equal counters.
+    """
+
+    counters: Sized
+
+    @classmethod
+    def build(cls, lines: DataFrame, path: str) -> PairSketch:
+        """Sketch the pairs of the lines and store the sketch at a new `path`."""
+        updates = LinePairs(lines).counted().select(_each_counter(), "cnt")
+        return cls(store(updates.groupBy("counter").agg(F.sum("cnt").alias("cnt")), path, pairs=_first_row_total()))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PairSketch:
+        return cls(measure(spark.read.parquet(path), pairs=_first_row_total()))
+
+    def estimate(self, couples: DataFrame) -> DataFrame:
+        """Counts that are never too low for distinct ``[w1, w2]``: ``[w1, w2, cnt, total_pairs]``."""
+        asked = checkpoint(couples.select("w1", "w2", _each_counter()))
+        found = asked.derive(self.counters.frame.join(asked.hinted, "counter", "left_semi"))
+        read = asked.frame.join(found.hinted, "counter", "left")
+        estimates = read.groupBy("w1", "w2").agg(F.min(F.zeroifnull("cnt")).alias("cnt"))
+        return estimates.withColumn("total_pairs", F.lit(self.counters.totals["pairs"]).cast("long"))
+
+
+def _each_counter() -> Column:
+    """One counter per sketch row for ``(w1, w2)``, each picked by its own bits of one 64-bit hash."""
+    digest, width = F.xxhash64("w1", "w2"), 1 << COUNTER_BITS
+    picks = (
+        F.shiftrightunsigned(digest, row * COUNTER_BITS).bitwiseAND(width - 1).cast("int") + row * width
+        for row in range(COUNTER_ROWS)
+    )
+    return F.explode(F.array(*picks)).alias("counter")
+
+
+def _first_row_total() -> Column:
+    """Every pair is counted once in each row of the sketch."""
+    return sum_if(F.col("counter") < 1 << COUNTER_BITS, "cnt")
+
 
+def approx_weight_quantiles(spark: SparkSession, table_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Estimate percentiles 1 to 99 of the TF-IDF weights, to choose a level for pruning the index.
 
-def approx_weight_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Estimate the percentiles of the TF-IDF weights of ``doc_records``, to choose a level for pruning."""
-    return sketches.weight_percentiles(tfidf(read_prose(spark, table_dir, "doc_records")))
+    Gives ``[percentile, weight, n_postings]``. Each is an actual weight whose rank is off by at most
+    1 / `accuracy` of the postings.
+    """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    weights = tfidf(docs)
+    summary = weights.agg(
+        F.percentile_approx("weight", [n / 100 for n in range(1, 100)], accuracy).alias("weights"),
+        F.count("*").alias("n_postings"),
+    )
+    listed = summary.select(F.posexplode("weights").alias("index", "weight"), "n_postings")
+    return listed.select((F.col("index") + 1).alias("percentile"), "weight", "n_postings")

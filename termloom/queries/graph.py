@@ -1,13 +1,52 @@
-"""The corpus as a graph of terms."""
+"""The corpus as a graph of terms: centrality, communities, and groups and paths along strong links.
+
+Every pass of an algorithm is a join and an aggregate, stored before the next.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from functools import reduce
+from itertools import count
 
-from termloom.graph import centrality, communities, links
-from termloom.operators.watch import watch_list
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.functions.columns import bucket, dot, sum_if
+from termloom.functions.tokens import terms
+from termloom.operators.components import connected_components
+from termloom.operators.cooccurrence import (
+    margin_table,
+    only_terms,
+    pair_counts,
+    spaced,
+    symmetric_counts,
+    term_margins,
+    with_margins,
+)
+from termloom.operators.counts import watch_list
+from termloom.operators.tfidf import idf_table
+from termloom.plans.joins import RepeatedLookup, lookup
+from termloom.plans.ranking import with_ids
+from termloom.plans.sized import Sized, bounded, checkpoint, spread_small_input, store
 from termloom.queries import sql
-from termloom.sources.tables import read_prose, read_table
+from termloom.sources.tables import CORPUS_LINES, WATCH_TERMS
+
+log = logging.getLogger(__name__)
+
+HISTORY = 6
+# Blending is not certain to converge, so after this many passes plain steps finish the work.
+PLAIN_AFTER = 60
+MAX_PASSES = 400
+
+# Two terms are linked if they share at least MIN_SHARED_LINES lines, and at least one in
+# ONE_LINE_IN of the lines that hold the one plus the lines that hold the other.
+MIN_SHARED_LINES = 3
+ONE_LINE_IN = 10
+
+# A search joins its finished levels into one table when it has more than this, so that its plan stays small.
+MAX_STORED_LEVELS = 32
 
 _LINKS = f"""(
     WITH held AS MATERIALIZED (
@@ -18,19 +57,207 @@ _LINKS = f"""(
 )"""
 
 
-def term_centrality(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score each term by its share of a random walk along the relative frequencies."""
-    return centrality.term_centrality(read_prose(spark, table_dir, "corpus_lines"))
+def term_centrality(spark: SparkSession, table_dir: str, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """Give each term its long-run share of a random walk (PageRank): ``[term, score]``, the scores summing to 1.
+
+    With probability `damping` the walk steps to a follower, chosen by relative frequency. Otherwise, and
+    from terms that start no pair, it jumps to any term.
+
+    Scores are kept multiplied by the number of terms. If one step then changes none of them by more than
+    ``tolerance * (1 - damping)``, each is within a relative `tolerance` of its limit. Every pass starts
+    from the blend of recent results whose changes cancel best (Anderson acceleration), which takes
+    about a third of the passes that plain iteration needs.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    vocabulary = margin_table(lines)
+    n_terms = vocabulary.rows
+    if n_terms == 0:
+        return vocabulary.frame.select("term", F.lit(0.0).alias("score"))
+    cells = with_margins(pair_counts(lines), vocabulary)
+    chances = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
+
+    state = _store_state(vocabulary.frame, F.lit([1.0] * HISTORY), F.lit([0.0] * HISTORY))
+    blend, products = np.eye(HISTORY)[0], np.zeros((HISTORY, HISTORY))
+    with RepeatedLookup(chances, "id1") as steps:
+        for number in range(1, MAX_PASSES + 1):
+            state = _step(state, steps, blend, damping)
+            log.info("centrality pass %d: largest change %.3g", number, state.totals["largest_change"])
+            if state.totals["largest_change"] <= tolerance * (1 - damping):
+                named = state.frame.join(vocabulary.select("term_id", "term").hinted, "term_id")
+                return named.select("term", (F.col("scores")[0] / n_terms).alias("score"))
+            products = np.roll(products, 1, axis=(0, 1))
+            products[0, :] = products[:, 0] = state.totals["products"]
+            blend = _best_blend(products, min(number, HISTORY) if number < PLAIN_AFTER else 1)
+    raise RuntimeError(f"term centrality did not converge in {MAX_PASSES} passes")
+
+
+def _step(state: Sized, steps: RepeatedLookup, blend: np.ndarray, damping: float) -> Sized:
+    """Take one step of the walk from a `blend` of the recent scores."""
+    current = state.frame.withColumn("start", dot("scores", F.lit(blend.tolist())))
+    senders = bounded(current.select(F.col("term_id").alias("id1"), "start"), state.rows, numbers_per_row=2)
+    flows = steps.join(senders).groupBy(F.col("id2").alias("term_id"))
+    inflows = flows.agg(F.sum(F.col("start") * F.col("chance")).alias("inflow"))
+
+    jump = 1 - damping + damping * float(blend @ state.totals["stranded"]) / state.rows
+    score = jump + damping * F.zeroifnull("inflow")
+
+    def latest_first(new: Column, history: str) -> Column:
+        return F.concat(F.array(new), F.slice(history, 1, HISTORY - 1))
+
+    stepped = current.join(inflows.hint("merge"), "term_id", "left")
+    return _store_state(stepped, latest_first(score, "scores"), latest_first(score - F.col("start"), "changes"))
+
+
+def _store_state(terms: DataFrame, scores: Column, changes: Column) -> Sized:
+    """Store each term's recent scores and changes, with the sums that the next pass needs."""
+    score, change, is_stranded = F.col("scores"), F.col("changes"), F.col("starts") == 0
+    return checkpoint(
+        terms.select("term_id", "starts", scores.alias("scores"), changes.alias("changes")),
+        largest_change=F.max(F.abs(change[0])),
+        stranded=F.array(*(sum_if(is_stranded, score[age]) for age in range(HISTORY))),
+        products=F.array(*(F.sum(change[0] * change[age]) for age in range(HISTORY))),
+    )
+
+
+def _best_blend(products: np.ndarray, passes: int) -> np.ndarray:
+    """From the inner products of the changes, the weights for the last `passes` that leave the least change."""
+    products = products[:passes, :passes]
+    scale = 1 / np.sqrt(np.diag(products))
+    cosines = products * np.outer(scale, scale)
+    weights = scale * np.linalg.solve(cosines + 1e-10 * np.eye(passes), scale)
+    return np.pad(weights / weights.sum(), (0, HISTORY - passes))
+
+
+def term_communities(
+    spark: SparkSession, table_dir: str, resolution: float = 1.0, min_gain: float = 0.005
+) -> DataFrame:
+    """Divide the terms into communities that go together more than by chance: ``[term, community, community_size]``.
+
+    The graph has an edge between any two different terms that share a line, weighted by their pairs in both
+    orders. A community is named after its member with the most pairs. A term that never shares a line with
+    another is a community of its own.
+
+    :param resolution: higher values give smaller communities.
+    :param min_gain: the rise in modularity for which another pass is worth its cost.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    vocabulary = checkpoint(with_ids(term_margins(lines), "term", "term_id"))
+    cells = with_margins(symmetric_counts(lines, with_diagonal=False), vocabulary)
+    both_ways = F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other")
+    edges = cells.select(both_ways, F.col("cnt").alias("weight"))
+    found = louvain(edges, resolution, min_gain).select(F.col("node").alias("term_id"), "community")
+
+    members = vocabulary.frame.join(found.hinted, "term_id", "left")
+    members = checkpoint(members.withColumn("community", F.coalesce("community", "term_id")))
+    summary = members.frame.groupBy("community").agg(
+        F.min_by("term", F.struct(-(F.col("starts") + F.col("ends")), "term")).alias("name"),
+        F.count("*").alias("community_size"),
+    )
+    named = lookup(members.frame, members.derive(summary), "community", load="community_size")
+    return named.select("term", F.col("name").alias("community"), "community_size")
+
+
+def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005) -> Sized:
+    """For symmetric edges ``[node, other, weight]`` between numbered nodes, give ``[node, community]``.
+
+    This is a parallel form of the Louvain method (Blondel et al. 2008). All nodes move at once to the neighbouring
+    community that suits them best. When that stops paying, each community becomes one node of a much smaller graph,
+    and the moves begin again.
+    """
+    graph = store(edges, weight=F.sum("weight"))
+    total_weight = float(graph.totals["weight"] or 1)
+    membership = None
+    while True:
+        with RepeatedLookup(graph.frame, "other") as neighbours:
+            moves, gain = _move_nodes(neighbours, total_weight, resolution, min_gain)
+        if membership is None:
+            membership = moves
+        else:
+            membership = checkpoint(_relabel(membership.frame, "community", moves))
+        if gain < min_gain:
+            return membership
+        merged = _relabel(_relabel(graph.frame, "node", moves), "other", moves)
+        graph = store(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+
+
+def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
+    """Start with every node alone and sweep while it pays. Gives the best membership and its gain in modularity."""
+    degrees = edges.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
+    members = checkpoint(degrees.withColumn("community", F.col("node")))
+    first = best = _sweep(edges, members, total_weight, resolution, uphill_only=True)
+    one_in = 1
+    while best.totals["movers"]:
+        moved = F.when(bucket(one_in, "node", "proposal") == 0, F.col("proposal")).otherwise(F.col("community"))
+        swept = _sweep(edges, best.select("node", "degree", moved.alias("community")), total_weight, resolution)
+        gain = swept.totals["modularity"] - best.totals["modularity"]
+        log.info("community sweep over %d nodes: modularity %.4f", swept.rows, swept.totals["modularity"])
+        if gain > 0:
+            best = swept
+        if gain <= 0 and one_in == 1:
+            # Moves made together have spoilt one another, so go on with half of them at a time.
+            one_in = 2
+        elif gain < min_gain:
+            break
+    return best.select("node", "degree", "community"), best.totals["modularity"] - first.totals["modularity"]
 
 
-def term_communities(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Divide all terms into communities that are used together more than chance would have it."""
-    return communities.term_communities(read_prose(spark, table_dir, "corpus_lines"))
+def _sweep(
+    edges: RepeatedLookup, members: Sized, total_weight: float, resolution: float, uphill_only: bool = False
+) -> Sized:
+    """Add each node's best ``proposal`` to ``[node, degree, community]``, and total the present ``modularity``."""
+    seen = edges.join(members.select(F.col("node").alias("other"), F.col("community").alias("target")))
+    is_loop = F.col("node") == F.col("other")
+    staying = members.frame.select("node", F.col("community").alias("target"))
+    ties = (
+        seen.select("node", "target", "weight", F.when(~is_loop, F.col("weight")).alias("pull"))
+        .unionByName(staying, allowMissingColumns=True)
+        .groupBy("node", "target")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.zeroifnull(F.sum("pull")).alias("pull"))
+    )
+    volumes = members.frame.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
+    options = lookup(lookup(ties, members, "node", load="degree"), members.derive(volumes), "target", load="volume")
+
+    degree, volume, own = F.col("degree"), F.col("volume"), F.col("target") == F.col("community")
+
+    def by_chance(others: Column) -> Column:
+        return degree * (resolution / total_weight) * others
+
+    appeal = F.col("pull") - by_chance(F.when(own, volume - degree).otherwise(volume))
+    tie_break = F.when(own, 1.0).otherwise(bucket(1 << 20, "target") / (1 << 20)) * 1e-6
+    choice = F.col("target")
+    if uphill_only:
+        # Two lone nodes that choose each other would only swap places, so the heavier one waits.
+        uphill = (volume > degree) | ((volume == degree) & (choice < F.col("community")))
+        choice = F.when(uphill, choice).otherwise(F.col("community"))
+    chosen = options.groupBy("node", "degree", "community").agg(
+        F.max_by(choice, appeal + tie_break).alias("proposal"),
+        sum_if(own, F.col("weight") - by_chance(volume)).alias("surplus"),
+    )
+    return checkpoint(
+        chosen,
+        modularity=F.zeroifnull(F.sum("surplus")) / total_weight,
+        movers=F.count_if(F.col("proposal") != F.col("community")),
+    )
+
+
+def _relabel(rows: DataFrame, column: str, moves: Sized) -> DataFrame:
+    """Replace the node in `column` by its community."""
+    table = moves.select(F.col("node").alias(column), F.col("community").alias("_new"), F.col("degree").alias("_load"))
+    return lookup(rows, table, column, load="_load").withColumn(column, F.col("_new")).drop("_new", "_load")
 
 
 def term_association_groups(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Group the terms that chains of strong links connect."""
-    return links.association_groups(read_prose(spark, table_dir, "corpus_lines"))
+    """Group the terms that chains of strong links connect: ``[term, group_term, group_size, links]``.
+
+    A group is named after its first term in byte order. Terms without a link have no row.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    links = strong_links(lines, line_frequencies(lines)).withColumnRenamed("term", "node")
+    members = connected_components(links.where(F.col("node") < F.col("neighbour")))
+    sizes = members.derive(members.frame.groupBy("root").agg(F.count("*").alias("group_size")))
+    degrees = links.groupBy("node").agg(F.count("*").alias("links"))
+    sized = lookup(degrees.join(members.hinted, "node"), sizes, "root", load="group_size")
+    return sized.select(F.col("node").alias("term"), F.col("root").alias("group_term"), "group_size", "links")
 
 
 TERM_ASSOCIATION_GROUPS_SQL = f"""
@@ -45,9 +272,12 @@ JOIN (SELECT term, count(*) AS links FROM edges GROUP BY term) ON term = source
 
 
 def watch_term_reach(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find every term that strong links lead to from a watched term, and the shortest way there."""
-    watched = watch_list(read_table(spark, table_dir, "watch_terms"))
-    return links.watch_term_reach(read_prose(spark, table_dir, "corpus_lines"), watched)
+    """Find every term that strong links lead to from a watched term that occurs: ``[watch_term, term, hops, via]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    watched = watch_list(spark.read.schema(WATCH_TERMS).parquet(f"{table_dir}/watch_terms.parquet"))
+    frequencies = line_frequencies(lines)
+    present = frequencies.frame.join(watched.hinted, "term", "left_semi")
+    return shortest_paths(strong_links(lines, frequencies), present).withColumnRenamed("source", "watch_term")
 
 
 WATCH_TERM_REACH_SQL = f"""
@@ -62,3 +292,45 @@ reached(watch_term, term, hops, via) USING KEY (watch_term, term) AS (
 )
 SELECT * FROM reached
 """
+
+
+def line_frequencies(lines: DataFrame) -> Sized:
+    """The number of lines that hold each term: ``[term, df]``."""
+    return idf_table(lines, terms, "line").select("term", "df")
+
+
+def strong_links(lines: DataFrame, frequencies: Sized) -> DataFrame:
+    """The links, each in both directions: ``[term, neighbour]``. Terms too rare to have any are never paired."""
+    recurring = frequencies.where(F.col("df") >= MIN_SHARED_LINES)
+    held = only_terms(lines, recurring, "df", lambda line: F.sort_array(F.array_distinct(terms(line))))
+    links = pair_counts(held, tokenize=spaced, weight="copies").where(F.col("cnt") >= MIN_SHARED_LINES)
+    for end in ("w1", "w2"):
+        holders = recurring.select(F.col("term").alias(end), F.col("df").alias(f"df_{end}"))
+        links = lookup(links, holders, end, load=f"df_{end}")
+    strong = links.where(F.col("cnt") * ONE_LINE_IN >= F.col("df_w1") + F.col("df_w2"))
+    return checkpoint(strong.select(F.stack(F.lit(2), "w1", "w2", "w2", "w1").alias("term", "neighbour"))).frame
+
+
+def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search along symmetric links from all source terms at once: ``[source, term, hops, via]``.
+
+    ``via`` is the step before on a shortest path, the first in byte order if there are several.
+    """
+
+    def level(rows: DataFrame, source: str, term: str, hops: int, via: Column) -> DataFrame:
+        return rows.select(source, term, F.lit(hops), via).toDF("source", "term", "hops", "via")
+
+    levels = [checkpoint(level(sources, "term", "term", 0, F.lit(None).cast("string")))]
+    with RepeatedLookup(links, "term") as outgoing:
+        for hops in count(1):
+            if not levels[-1].rows:
+                break
+            if len(levels) > MAX_STORED_LEVELS:
+                levels[:-2] = [checkpoint(reduce(DataFrame.unionByName, (known.frame for known in levels[:-2])))]
+            steps = outgoing.join(levels[-1].select("source", "term"))
+            reached = level(steps, "source", "neighbour", hops, F.col("term"))
+            # Links run both ways, so a step can lead back by one level at most.
+            recent = reduce(DataFrame.unionByName, (known.frame for known in levels[-2:]), reached)
+            earliest = recent.groupBy("source", "term").agg(F.min("hops").alias("hops"), F.min("via").alias("via"))
+            levels.append(checkpoint(earliest.where(F.col("hops") == hops)))
+    return reduce(DataFrame.unionByName, (known.frame for known in levels))

@@ -1,28 +1,35 @@
-"""The TF-IDF index, its parts and its exports."""
+"""The TF-IDF index, its parts, and the forms in which other systems load it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from termloom.incremental.editable_index import EditableIndex
-from termloom.operators import index, tfidf
-from termloom.plans.scratch import scratch_path
-from termloom.plans.sized import store
+from pyspark.sql import functions as F
+
+from termloom.functions.columns import comparable, sum_if
+from termloom.functions.tokens import index_terms
+from termloom.incremental import EditableIndex
+from termloom.operators import tfidf
+from termloom.plans.ranking import pack_blocks, sums_before, top_per_group, with_ids
+from termloom.plans.sized import scratch_path, spread_small_input, store
 from termloom.queries import sql
-from termloom.sources.tables import read_prose, read_table, write_table
+from termloom.sources import files
+from termloom.sources.tables import CONVERSATIONS, DOC_CHANGES, DOC_RECORDS, DOCUMENTS
 
 
 def term_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count each index term in each document of ``doc_records``."""
-    return tfidf.term_frequency(read_prose(spark, table_dir, "doc_records"))
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    return tfidf.term_frequency(docs)
 
 
 TERM_FREQUENCY_SQL = f"SELECT term, doc_id, count(*) AS tf FROM {sql.INDEX_TERMS} GROUP BY ALL"
 
 
 def document_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Count the records that hold each index term."""
-    return tfidf.document_frequency(read_prose(spark, table_dir, "doc_records"))
+    """Count the records that hold each index term: ``[term, df]``."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    held = docs.select(F.explode(F.array_distinct(index_terms("text"))).alias("term"))
+    return held.groupBy("term").agg(F.count("*").alias("df"))
 
 
 DOCUMENT_FREQUENCY_SQL = f"SELECT term, count(DISTINCT row_id) AS df FROM {sql.INDEX_TERMS} GROUP BY term"
@@ -30,7 +37,8 @@ DOCUMENT_FREQUENCY_SQL = f"SELECT term, count(DISTINCT row_id) AS df FROM {sql.I
 
 def inverse_document_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     """Give each index term its document frequency and the log10 of N over it."""
-    return tfidf.idf_table(read_prose(spark, table_dir, "doc_records")).frame.select("term", "df", "idf")
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    return tfidf.idf_table(docs).frame.select("term", "df", "idf")
 
 
 INVERSE_DOCUMENT_FREQUENCY_SQL = f"""
@@ -39,8 +47,25 @@ SELECT term, df, log10((SELECT count(*) FROM doc_records) / df) AS idf FROM ({DO
 
 
 def corpus_size(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give the size of ``doc_records`` and of the index that it will make, in one row."""
-    return tfidf.corpus_size(read_prose(spark, table_dir, "doc_records"))
+    """Size up ``doc_records`` and its index in one row: ``[n, n_ids, n_empty, n_tokens, n_terms, n_postings]``.
+
+    These count records, documents, records without terms, term occurrences, distinct terms and
+    distinct couples of term and document.
+    """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    # A record without terms leaves one row, with a null position and a null term.
+    tokens = docs.select("doc_id", F.posexplode_outer(index_terms("text")).alias("pos", "term"))
+    postings = tokens.groupBy("doc_id", "term").agg(
+        F.count("term").alias("tf"), F.count_if(F.zeroifnull("pos") == 0).alias("opened")
+    )
+    return postings.agg(
+        F.zeroifnull(F.sum("opened")).alias("n"),
+        F.count_distinct("doc_id").alias("n_ids"),
+        sum_if(F.col("term").isNull(), "opened").alias("n_empty"),
+        F.zeroifnull(F.sum("tf")).alias("n_tokens"),
+        F.count_distinct("term").alias("n_terms"),
+        F.count("term").alias("n_postings"),
+    )
 
 
 CORPUS_SIZE_SQL = f"""
@@ -54,15 +79,19 @@ FROM {sql.INDEX_TERMS}
 
 def tfidf_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weigh every term of every text in ``documents`` by TF-IDF."""
-    return tfidf.tfidf(read_prose(spark, table_dir, "documents"), unique_ids=True)
+    documents = spread_small_input(spark.read.schema(DOCUMENTS).parquet(f"{table_dir}/documents.parquet"))
+    return tfidf.tfidf(documents, unique_ids=True)
 
 
 TFIDF_WEIGHTS_SQL = f"SELECT term, doc_id, weight FROM {sql.weights('documents')}"
 
 
-def document_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give each document its ten heaviest terms."""
-    return tfidf.keywords(tfidf.tfidf(read_prose(spark, table_dir, "doc_records")))
+def document_keywords(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Give each document its `k` heaviest terms: ``[doc_id, term, weight, rank]``."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    weights = tfidf.tfidf(docs)
+    best = top_per_group(weights, ["doc_id"], [comparable("weight").desc(), "term"], k)
+    return best.select("doc_id", "term", "weight", "rank")
 
 
 DOCUMENT_KEYWORDS_SQL = f"""
@@ -72,9 +101,21 @@ FROM {sql.WEIGHTS} QUALIFY rank <= 10
 
 
 def sorted_term_dictionary(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store the index terms in one global order, numbered, each with its place in the sorted postings."""
-    dictionary = index.term_dictionary(read_prose(spark, table_dir, "doc_records"))
-    return write_table(dictionary, output or scratch_path(spark, "dictionary"))
+    """Store all index terms in byte order: ``[term, term_id, n_postings, first_posting, min_doc_id, max_doc_id]``.
+
+    ``term_id`` numbers them from 0, and ``first_posting`` is the term's offset in the sorted postings.
+    """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    postings = tfidf.term_frequency(docs).groupBy("term")
+    summary = postings.agg(
+        F.count("*").alias("n_postings"), F.min("doc_id").alias("min_doc_id"), F.max("doc_id").alias("max_doc_id")
+    )
+    numbered = sums_before(summary, [], ["term"], term_id=F.lit(1), first_posting=F.col("n_postings"))
+    dictionary = numbered.select("term", "term_id", "n_postings", "first_posting", "min_doc_id", "max_doc_id")
+
+    output = output or scratch_path(spark, "dictionary")
+    dictionary.orderBy("term").write.parquet(output)
+    return spark.read.schema(dictionary.schema).parquet(output)
 
 
 SORTED_TERM_DICTIONARY_SQL = f"""
@@ -85,10 +126,21 @@ FROM ({TERM_FREQUENCY_SQL}) GROUP BY term
 """
 
 
-def posting_blocks(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store each term's postings in ordered blocks of 128, for a search service to load."""
-    blocks = index.posting_blocks(read_prose(spark, table_dir, "doc_records"))
-    return write_table(blocks, output or scratch_path(spark, "blocks"))
+def posting_blocks(spark: SparkSession, table_dir: str, output: str | None = None, block_size: int = 128) -> DataFrame:
+    """Store each term's postings by ascending id, in blocks: ``[term, block_no, doc_ids, tfs, max_weight]``.
+
+    ``max_weight`` lets a search service skip a block that cannot improve its results.
+    """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    packed = pack_blocks(tfidf.term_frequency(docs), "term", ["doc_id", "tf"], block_size).select(
+        "term", "block_no", F.col("entries.doc_id").alias("doc_ids"), F.col("entries.tf").alias("tfs")
+    )
+    heaviest = tfidf.weigh(packed.withColumn("tf", F.array_max("tfs")), tfidf.idf_table(docs))
+    blocks = heaviest.select(*packed.columns, F.col("weight").alias("max_weight"))
+
+    output = output or scratch_path(spark, "blocks")
+    blocks.write.parquet(output)
+    return spark.read.schema(blocks.schema).parquet(output)
 
 
 POSTING_BLOCKS_SQL = f"""
@@ -100,9 +152,18 @@ GROUP BY term, block_no
 
 
 def document_unit_vectors(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store the TF-IDF matrix with unit-length documents and numbered terms, and the numbering beside it."""
-    docs = read_prose(spark, table_dir, "doc_records")
-    return index.export_unit_vectors(docs, output or scratch_path(spark, "vectors"))
+    """Store the TF-IDF matrix with unit-length documents in ``<output>/matrix``, and return it.
+
+    Its terms, numbered in byte order, go to ``<output>/terms``.
+    """
+    output = output or scratch_path(spark, "vectors")
+    files.require_new(spark, output)
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    numbered = with_ids(tfidf.idf_table(docs).frame, "term", "term_id")
+    vocabulary = store(numbered.select("term_id", "term", "df", "idf"), f"{output}/terms")
+    matrix = tfidf.unit_vectors(docs, vocabulary)
+    matrix.write.parquet(f"{output}/matrix")
+    return spark.read.schema(matrix.schema).parquet(f"{output}/matrix")
 
 
 DOCUMENT_UNIT_VECTORS_SQL = f"""
@@ -117,10 +178,11 @@ FROM (
 
 def weigh_new_texts(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
     """Store the idf values of ``documents`` and weigh each conversation by them; unknown terms get no weight."""
-    idfs = tfidf.idf_table(read_prose(spark, table_dir, "documents")).frame.select("term", "df", "idf")
+    documents = spread_small_input(spark.read.schema(DOCUMENTS).parquet(f"{table_dir}/documents.parquet"))
+    turns = spread_small_input(spark.read.schema(CONVERSATIONS).parquet(f"{table_dir}/conversations.parquet"))
+    idfs = tfidf.idf_table(documents).frame.select("term", "df", "idf")
     saved = store(idfs, output or scratch_path(spark, "idf"))
-    frequencies = tfidf.term_frequency(read_prose(spark, table_dir, "conversations"), "conv_id")
-    return tfidf.weigh(frequencies, saved, "left").select("conv_id", "term", "tf", "weight")
+    return tfidf.weigh(tfidf.term_frequency(turns, "conv_id"), saved, "left").select("conv_id", "term", "tf", "weight")
 
 
 WEIGH_NEW_TEXTS_SQL = f"""
@@ -138,9 +200,11 @@ def tfidf_index_upsert(spark: SparkSession, table_dir: str, output: str | None =
 
     Given the `output` of an earlier run, finished or not, this applies only the weeks that are new or have changed.
     """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    changes = spark.read.schema(DOC_CHANGES).parquet(f"{table_dir}/doc_changes.parquet")
     stored = EditableIndex(spark, output or scratch_path(spark, "index"))
-    stored.load(read_prose(spark, table_dir, "doc_records"))
-    stored.apply_weeks(read_table(spark, table_dir, "doc_changes"))
+    stored.load(docs)
+    stored.apply_weeks(changes)
     return stored.read()
 
 

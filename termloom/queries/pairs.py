@@ -1,20 +1,53 @@
-"""Co-occurrence: pairs, stripes, relative frequencies and the measures built on them."""
+"""Co-occurrence: pairs, stripes, relative frequencies and the measures built on them.
+
+A stripe is an array of ``(w2, cnt)`` entries: the followers of one term ``w1``. It is handy to store and
+serve, but it grows with the vocabulary. So stripes are always added up cell by cell, which spreads a hot
+term over the cluster, and are only put together at the very end.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from termloom.operators import association, cooccurrence, pairs, stripes, trends
-from termloom.operators.watch import watch_list
+from termloom.functions.columns import (
+    after,
+    comparable,
+    exact_product,
+    histogram,
+    log_likelihood_ratio,
+    sum_if,
+    utc_week,
+)
+from termloom.operators import cooccurrence
+from termloom.operators.cooccurrence import (
+    LinePairs,
+    followers,
+    margin_table,
+    marginals,
+    per_pair,
+    symmetric_counts,
+    with_margins,
+    with_relative_frequency,
+)
+from termloom.operators.counts import merge_counts, terms_in_context, watch_list
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import pack_blocks, top_per_group
+from termloom.plans.sized import Sized, checkpoint, spread_small_input, store
 from termloom.queries import sql
-from termloom.sources.tables import read_prose, read_table
+from termloom.sources.tables import CORPUS_LINES, KEYED_STRIPES, WATCH_TERMS
+
+WATCHED_PER_BAND = 48
 
 _STRIPE = "list(struct_pack(w2, cnt) ORDER BY w2)"
 
 
 def forward_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List every pair of terms on every line, earlier term first, without merging any."""
-    return pairs.forward_pairs(read_prose(spark, table_dir, "corpus_lines"))
+    """List every pair of terms on every line, earlier term first, without merging any: ``[w1, w2]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return followers(LinePairs(lines).tails())
 
 
 FORWARD_PAIRS_SQL = f"SELECT w1, w2 FROM {sql.PAIRS}"
@@ -22,7 +55,8 @@ FORWARD_PAIRS_SQL = f"SELECT w1, w2 FROM {sql.PAIRS}"
 
 def pair_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count how often one term comes anywhere after another on a line."""
-    return cooccurrence.pair_counts(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return cooccurrence.pair_counts(lines)
 
 
 PAIR_COUNTS_SQL = f"SELECT w1, w2, count(*) AS cnt FROM {sql.PAIRS} GROUP BY ALL"
@@ -30,7 +64,8 @@ PAIR_COUNTS_SQL = f"SELECT w1, w2, count(*) AS cnt FROM {sql.PAIRS} GROUP BY ALL
 
 def relative_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     """Give each pair count with its share of all pairs that start with the same term."""
-    return cooccurrence.relative_frequency(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return cooccurrence.relative_frequency(lines)
 
 
 RELATIVE_FREQUENCY_SQL = f"SELECT w1, w2, cnt, rel_freq FROM {sql.CELLS}"
@@ -38,7 +73,8 @@ RELATIVE_FREQUENCY_SQL = f"SELECT w1, w2, cnt, rel_freq FROM {sql.CELLS}"
 
 def term_marginals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count the pairs that start with each term."""
-    return cooccurrence.marginals(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return marginals(lines)
 
 
 TERM_MARGINALS_SQL = f"SELECT w1, count(*) AS marginal FROM {sql.PAIRS} GROUP BY w1"
@@ -46,7 +82,9 @@ TERM_MARGINALS_SQL = f"SELECT w1, count(*) AS marginal FROM {sql.PAIRS} GROUP BY
 
 def occurrence_stripes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Give every term occurrence the counts of the terms that follow it on its line."""
-    return stripes.occurrence_stripes(read_prose(spark, table_dir, "corpus_lines"), ["file_id", "byte_offset"])
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    occurrences = LinePairs(lines, ["file_id", "byte_offset"]).occurrences()
+    return occurrences.select("file_id", "byte_offset", "pos", "w1", histogram("tail", "w2", "cnt").alias("stripe"))
 
 
 OCCURRENCE_STRIPES_SQL = f"""
@@ -61,16 +99,22 @@ FROM counts GROUP BY row_id, file_id, byte_offset, pos, w1
 
 
 def term_stripes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give each term one stripe with the counts of all its followers."""
-    return stripes.to_stripes(pair_counts(spark, table_dir))
+    """Give each term one stripe with the counts of all its followers, sorted by follower: ``[w1, stripe]``.
+
+    A row has at most one entry per vocabulary term. Use `term_stripe_segments` where that is too wide.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    cells = cooccurrence.pair_counts(lines)
+    return cells.groupBy("w1").agg(F.sort_array(F.collect_list(F.struct("w2", "cnt"))).alias("stripe"))
 
 
 TERM_STRIPES_SQL = f"SELECT w1, {_STRIPE} AS stripe FROM ({PAIR_COUNTS_SQL}) GROUP BY w1"
 
 
-def term_stripe_segments(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give each term's stripe in numbered rows of at most 1,024 entries, so that no row grows with the vocabulary."""
-    return stripes.to_stripe_segments(pair_counts(spark, table_dir))
+def term_stripe_segments(spark: SparkSession, table_dir: str, width: int = 1_024) -> DataFrame:
+    """Give each term's stripe in numbered rows of at most `width` entries, so that none grows with the vocabulary."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return pack_blocks(cooccurrence.pair_counts(lines), "w1", ["w2", "cnt"], width).toDF("w1", "segment_no", "stripe")
 
 
 TERM_STRIPE_SEGMENTS_SQL = f"""
@@ -81,8 +125,9 @@ GROUP BY w1, segment_no
 
 
 def flatten_stripes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Turn the stripes in ``keyed_stripes`` into one row per entry."""
-    return stripes.flatten_stripes(read_table(spark, table_dir, "keyed_stripes"))
+    """Turn the stripes in ``keyed_stripes`` into one row per entry, unchanged: ``[run_id, w1, w2, cnt]``."""
+    stripes = spark.read.schema(KEYED_STRIPES).parquet(f"{table_dir}/keyed_stripes.parquet")
+    return stripes.select("run_id", "w1", F.inline("stripe"))
 
 
 FLATTEN_STRIPES_SQL = """
@@ -91,8 +136,10 @@ SELECT run_id, w1, entry.w2 AS w2, entry.cnt AS cnt FROM (SELECT run_id, w1, unn
 
 
 def merge_stripes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Add up the stripes that all runs in ``keyed_stripes`` handed in, to one per term."""
-    return stripes.merge_stripes(read_table(spark, table_dir, "keyed_stripes"))
+    """Add up the stripes that all runs in ``keyed_stripes`` handed in, ignoring nulls, to one per term."""
+    stripes = spark.read.schema(KEYED_STRIPES).parquet(f"{table_dir}/keyed_stripes.parquet")
+    cells = merge_counts(stripes.select("w1", F.inline_outer("stripe")), ["w1", "w2"])
+    return cells.groupBy("w1").agg(F.sort_array(F.collect_list(F.struct("w2", "cnt"))).alias("stripe"))
 
 
 MERGE_STRIPES_SQL = f"""
@@ -104,9 +151,12 @@ FROM (
 """
 
 
-def top_followers(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List the five likeliest followers of each term."""
-    return cooccurrence.top_followers(read_prose(spark, table_dir, "corpus_lines"))
+def top_followers(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """List the `k` likeliest followers of each term: ``[w1, w2, cnt, rel_freq, rank]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    margins = margin_table(lines)
+    best = top_per_group(cooccurrence.pair_counts(lines), ["w1"], [F.desc("cnt"), "w2"], k)
+    return with_relative_frequency(best, margins).select("w1", "w2", "cnt", "rel_freq", "rank")
 
 
 TOP_FOLLOWERS_SQL = f"""
@@ -117,7 +167,8 @@ FROM {sql.CELLS} QUALIFY rank <= 5
 
 def symmetric_cooccurrence(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count the pairs of every two terms in either order, and in each order."""
-    return cooccurrence.symmetric_counts(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return symmetric_counts(lines)
 
 
 SYMMETRIC_COOCCURRENCE_SQL = f"""
@@ -127,9 +178,16 @@ FROM (SELECT w1 AS a, w2 AS b FROM {sql.PAIRS}) GROUP BY ALL
 """
 
 
-def windowed_cooccurrence(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Count the pairs at most five positions apart, plainly and weighted by nearness."""
-    return cooccurrence.windowed_counts(read_prose(spark, table_dir, "corpus_lines"))
+def windowed_cooccurrence(spark: SparkSession, table_dir: str, reach: int = 5) -> DataFrame:
+    """Count the pairs at most `reach` positions apart: ``[w1, w2, cnt, weight]``, each pair weighing 1 / distance."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    near = terms_in_context(lines).select(
+        F.col("term").alias("w1"), F.posexplode(after("terms", F.col("pos"), reach)).alias("gap", "w2")
+    )
+    # Over a common denominator the weights are whole numbers, so their sum is the same in any order.
+    denominator = float(math.lcm(*range(1, reach + 1)))
+    weight = F.sum(denominator / (F.col("gap") + 1)) / denominator
+    return per_pair(near, F.count("*").alias("cnt"), weight.alias("weight"))
 
 
 WINDOWED_COOCCURRENCE_SQL = f"""
@@ -137,17 +195,44 @@ SELECT w1, w2, count(*) AS cnt, sum(60 // distance) / 60 AS weight FROM {sql.PAI
 """
 
 
-def pair_pmi(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score the pairs seen at least five times by pointwise mutual information."""
-    return association.pair_pmi(read_prose(spark, table_dir, "corpus_lines"))
+def pair_pmi(spark: SparkSession, table_dir: str, min_count: int = 5) -> DataFrame:
+    """Score the pairs seen at least `min_count` times by pointwise mutual information: ``[w1, w2, cnt, pmi]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    margins = margin_table(lines)
+    recurring = cooccurrence.pair_counts(lines).where(F.col("cnt") >= min_count)
+    return _with_pmi(recurring, margins).select("w1", "w2", "cnt", "pmi")
 
 
 PAIR_PMI_SQL = f"SELECT w1, w2, cnt, pmi FROM {sql.CELLS} WHERE cnt >= 5"
 
 
-def collocations(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the adjacent terms that go together significantly more often than chance would have them."""
-    return association.collocations(read_prose(spark, table_dir, "corpus_lines"))
+def collocations(spark: SparkSession, table_dir: str, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Find terms that stand side by side more often than chance explains: ``[w1, w2, cnt, expected, score]``.
+
+    The score is Dunning's (1993) log-likelihood ratio. Unlike PMI it grows with the evidence, so rare
+    accidents do not lead the list. The default `min_score` is its critical value for p = 0.001.
+    """
+    neighbours = windowed_cooccurrence(spark, table_dir, reach=1)
+    adjacent = checkpoint(neighbours.drop("weight"), pairs=F.zeroifnull(F.sum("cnt")))
+    cells = adjacent.frame.where(F.col("cnt") >= min_count)
+    for term, margin in (("w1", "starts"), ("w2", "ends")):
+        sums = checkpoint(adjacent.frame.groupBy(term).agg(F.sum("cnt").alias(margin)))
+        cells = lookup(cells, sums, term, load=margin)
+
+    total, both, starts, ends = adjacent.totals["pairs"], F.col("cnt"), F.col("starts"), F.col("ends")
+
+    def expected(row: Column, column: Column) -> Column:
+        return row / total * column
+
+    two_by_two = [
+        (both, starts, ends),
+        (starts - both, starts, total - ends),
+        (ends - both, total - starts, ends),
+        (total - starts - ends + both, total - starts, total - ends),
+    ]
+    score = log_likelihood_ratio((count, expected(row, column)) for count, row, column in two_by_two)
+    scored = cells.select("w1", "w2", "cnt", expected(starts, ends).alias("expected"), score.alias("score"))
+    return scored.where((both > F.col("expected")) & (F.col("score") >= min_score))
 
 
 COLLOCATIONS_SQL = f"""
@@ -164,9 +249,26 @@ FROM margins WHERE cnt >= 5 AND cnt > expected AND score >= 10.83
 """
 
 
-def frequent_phrases(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the phrases of two to four terms that occur at least five times."""
-    return cooccurrence.frequent_phrases(read_prose(spark, table_dir, "corpus_lines"))
+def frequent_phrases(spark: SparkSession, table_dir: str, min_count: int = 5, max_terms: int = 4) -> DataFrame:
+    """Find the recurring runs of two to `max_terms` adjacent terms: ``[phrase, n_terms, cnt, rel_freq]``.
+
+    ``rel_freq`` is how often the phrase's opening terms go on with its last term, when they go on at all.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    room = F.size("terms") - F.col("pos")
+    lengths = F.sequence(F.lit(1), F.least(room, F.lit(max_terms)))
+    runs = terms_in_context(lines).withColumn("n_terms", F.explode(lengths))
+    phrase = F.array_join(F.slice("terms", F.col("pos") + 1, F.col("n_terms")), " ")
+    counts = runs.groupBy(phrase.alias("phrase"), "n_terms").agg(
+        F.count("*").alias("cnt"), F.count_if(room > F.col("n_terms")).alias("continued")
+    )
+    # An opening occurs at least as often as any phrase it opens, so the frequent runs hold every denominator.
+    frequent = checkpoint(counts.where(F.col("cnt") >= min_count))
+    opening = F.array_join(F.slice(F.split("phrase", " "), 1, F.col("n_terms") - 1), " ")
+    phrases = frequent.frame.where(F.col("n_terms") > 1).select("phrase", "n_terms", "cnt", opening.alias("opening"))
+    openings = frequent.select(F.col("phrase").alias("opening"), "continued")
+    joined = lookup(phrases, openings, "opening", load="continued")
+    return joined.select("phrase", "n_terms", "cnt", (F.col("cnt") / F.col("continued")).alias("rel_freq"))
 
 
 FREQUENT_PHRASES_SQL = f"""
@@ -185,10 +287,41 @@ FROM counts QUALIFY cnt >= 5
 """
 
 
-def similar_terms(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find, for each watched term, the ten terms whose followers are most like its own."""
-    watched = watch_list(read_table(spark, table_dir, "watch_terms"))
-    return association.similar_terms(read_prose(spark, table_dir, "corpus_lines"), watched)
+def similar_terms(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Find the `k` terms whose followers are most like each watched term's: ``[watch_term, term, similarity, rank]``.
+
+    A term is described by the positive PMI of each of its followers, and similarity is the cosine. The
+    watched terms' rows are laid side by side as short dense vectors, so that a cell of the matrix meets up
+    to `WATCHED_PER_BAND` of them in one step.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    watched = watch_list(spark.read.schema(WATCH_TERMS).parquet(f"{table_dir}/watch_terms.parquet"))
+    margins = margin_table(lines)
+    positive = _with_pmi(cooccurrence.pair_counts(lines), margins).where(F.col("pmi") > 0)
+    matrix = store(positive.select("id1", "id2", "pmi")).frame
+    lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("cells"))
+    rows = checkpoint(lengths.join(margins.select(F.col("term_id").alias("id1"), "term").hinted, "id1"))
+
+    width = min(max(watched.rows, 1), WATCHED_PER_BAND)
+    numbered = checkpoint(watched.frame.withColumn("place", F.monotonically_increasing_id()))
+    probes = numbered.derive(rows.frame.join(numbered.hinted, "term"))
+    band, slot, unit = F.floor(F.col("place") / width), F.col("place") % width, F.col("pmi") / F.col("norm")
+    units = F.array(*(F.sum(F.when(slot == n, unit).otherwise(0.0)) for n in range(width)))
+    bands = lookup(matrix, probes, "id1", load="cells").groupBy("id2", band.alias("band")).agg(units.alias("units"))
+
+    dots = lookup(matrix, checkpoint(bands), "id2").groupBy("id1", "band")
+    products = F.array(*(F.sum(F.col("pmi") * F.col("units")[n]) for n in range(width)))
+    dots = dots.agg(products.alias("dots")).join(rows.hinted, "id1")
+    cosines = dots.select("*", F.posexplode_outer("dots").alias("slot", "dot")).select(
+        (F.col("band") * width + F.col("slot")).alias("place"),
+        "term",
+        (F.col("dot") / F.col("norm")).alias("similarity"),
+    )
+    closest_first = [comparable("similarity").desc(), "term"]
+    with_itself = top_per_group(cosines.where(F.col("similarity") > 0), ["place"], closest_first, k + 1)
+    named = with_itself.join(numbered.select("place", F.col("term").alias("watch_term")).hinted, "place")
+    best = top_per_group(named.where(F.col("term") != F.col("watch_term")), ["place"], closest_first, k)
+    return best.select("watch_term", "term", "similarity", "rank")
 
 
 SIMILAR_TERMS_SQL = f"""
@@ -204,9 +337,30 @@ FROM cosines QUALIFY rank <= 10
 """
 
 
-def follower_drift(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Measure how far the followers of each frequent term change from one week to the next."""
-    return trends.follower_drift(read_prose(spark, table_dir, "corpus_lines"))
+def follower_drift(spark: SparkSession, table_dir: str, min_pairs: int = 100) -> DataFrame:
+    """Measure how far a term's followers move each week: ``[w1, week_start, marginal, prior_marginal, drift]``.
+
+    ``drift`` is the total variation distance between two weeks' relative frequencies, from 0 to 1.
+    A term must start at least `min_pairs` pairs in both weeks. Lines without a ``written_at`` are left out.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    weekly = lines.where(F.col("written_at").isNotNull()).withColumn("week_start", utc_week("written_at"))
+    busy = marginals(weekly, ["week_start"]).where(F.col("marginal") >= min_pairs)
+    busy = busy.withColumns(
+        {"prior_marginal": _in_week("marginal", -1, "w1"), "next_marginal": _in_week("marginal", 1, "w1")}
+    )
+    compared = checkpoint(busy.dropna(how="all", subset=["prior_marginal", "next_marginal"]).drop("next_marginal"))
+
+    cells = lookup(cooccurrence.pair_counts(weekly, ["week_start"]), compared, ["week_start", "w1"], load="marginal")
+    week = ["week_start", "marginal", "prior_marginal"]
+    cells = cells.withColumn("prior_cnt", F.zeroifnull(_in_week("cnt", -1, "w1", "w2")))
+
+    # The distance is one minus the overlap of the two distributions, here over their common denominator.
+    marginal, prior_marginal = F.col("marginal"), F.col("prior_marginal")
+    whole = exact_product(marginal, prior_marginal)
+    shared = F.least(exact_product(F.col("cnt"), prior_marginal), exact_product(F.col("prior_cnt"), marginal))
+    drift = (whole - sum_if(F.col("prior_cnt") > 0, shared)).cast("double") / whole.cast("double")
+    return cells.where(prior_marginal.isNotNull()).groupBy("w1", *week).agg(drift.alias("drift"))
 
 
 FOLLOWER_DRIFT_SQL = f"""
@@ -224,3 +378,16 @@ SELECT w1, week_start, total::BIGINT AS marginal, prior_total::BIGINT AS prior_m
        sum(abs(current / total - earlier / prior_total)) / 2 AS drift
 FROM both_weeks WHERE total >= 100 AND prior_total >= 100 GROUP BY w1, week_start, total, prior_total
 """
+
+
+def _in_week(value: str, weeks_away: int, *keys: str) -> Column:
+    """The `value` that the same keys have exactly so many calendar weeks away, or null."""
+    days = 7 * weeks_away
+    return F.max(value).over(Window.partitionBy(*keys).orderBy(F.unix_date("week_start")).rangeBetween(days, days))
+
+
+def _with_pmi(cells: DataFrame, margins: Sized) -> DataFrame:
+    """`with_margins`, plus ``pmi``: log2 of a cell's count over the count expected of independent terms."""
+    observed = F.col("cnt") * float(margins.totals["pairs"])
+    expected = F.col("starts").cast("double") * F.col("ends")
+    return with_margins(cells, margins).withColumn("pmi", F.log2(observed / expected))

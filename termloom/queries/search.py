@@ -1,19 +1,37 @@
-"""Saved searches, and documents like other documents."""
+"""Answering the whole table ``saved_searches`` in one pass over a collection.
+
+A search is tokenized like a document; no character or word is an operator. Terms that no search
+asks for are dropped before the first shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from termloom.operators import search, similarity
+from pyspark.sql import functions as F
+
+from termloom.functions.columns import after, comparable, sum_if
+from termloom.functions.tokens import index_terms, terms
+from termloom.operators.cooccurrence import LinePairs, followers, per_pair
+from termloom.operators.counts import terms_in_context
+from termloom.operators.tfidf import idf, idf_table, index_entries, is_header, search_terms
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import top_per_group
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 from termloom.queries import sql
-from termloom.sources.tables import read_prose, read_table
+from termloom.sources.tables import CORPUS_LINES, DOC_RECORDS, SAVED_SEARCHES
 
 _RANK_DOCUMENTS = "(row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, doc_id))::INT AS rank"
 
 
-def ranked_search(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Answer every saved search with its ten best documents by TF-IDF."""
-    return search.ranked_search(*_collection_and_searches(spark, table_dir))
+def ranked_search(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Give each search its `k` best documents by summed TF-IDF: ``[search_id, doc_id, matched, score, rank]``."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{table_dir}/saved_searches.parquet")
+    entries, hits = _hits(docs, searches)
+    scores = hits.groupBy("search_id", "doc_id").agg(
+        F.count("*").cast("int").alias("matched"), F.sum(F.col("tf") * idf(entries.totals["records"])).alias("score")
+    )
+    return top_per_group(scores, ["search_id"], [comparable("score").desc(), "doc_id"], k)
 
 
 RANKED_SEARCH_SQL = f"""
@@ -25,9 +43,25 @@ FROM (
 """
 
 
-def bm25_search(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Answer every saved search with its ten best documents by BM25."""
-    return search.bm25_search(*_collection_and_searches(spark, table_dir))
+def bm25_search(spark: SparkSession, table_dir: str, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Give each search its `k` best documents by Okapi BM25: ``[search_id, doc_id, score, rank]``.
+
+    :param k1: how slowly further occurrences of a term stop adding to the score.
+    :param b: how strongly a document's length counts against it, from 0 to 1.
+    """
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{table_dir}/saved_searches.parquet")
+    entries, hits = _hits(docs, searches)
+    n_documents = entries.totals["documents"]
+    mean_length = entries.totals["tokens"] / max(n_documents, 1)
+    lengths = entries.where(is_header()).select("doc_id", F.col("tf").alias("length"))
+
+    tf, holders = F.col("tf"), F.col("holders")
+    rarity = F.log1p((n_documents - holders + 0.5) / (holders + 0.5))
+    saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("length") / mean_length))
+    matches = hits.join(lengths.hinted, "doc_id").groupBy("search_id", "doc_id")
+    scores = matches.agg(F.sum(rarity * saturation).alias("score"))
+    return top_per_group(scores, ["search_id"], [comparable("score").desc(), "doc_id"], k)
 
 
 BM25_SEARCH_SQL = f"""
@@ -48,8 +82,14 @@ FROM (
 
 
 def all_terms_search(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find every document that holds all terms of a saved search."""
-    return search.all_terms_search(*_collection_and_searches(spark, table_dir))
+    """Find every document that holds all terms of a search, with their occurrences: ``[search_id, doc_id, hits]``."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{table_dir}/saved_searches.parquet")
+    wanted = search_terms(searches)
+    postings = index_entries(docs, only=wanted).where(~is_header())
+    found = lookup(postings, wanted, "term").groupBy("search_id", "doc_id", "n_terms")
+    counted = found.agg(F.count("*").alias("matched"), F.sum("tf").alias("hits"))
+    return counted.where(F.col("matched") == F.col("n_terms")).select("search_id", "doc_id", "hits")
 
 
 ALL_TERMS_SEARCH_SQL = f"""
@@ -61,8 +101,16 @@ GROUP BY search_id, doc_id, needed HAVING count(DISTINCT term) = needed
 
 
 def phrase_search(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find every document that holds a saved search word for word."""
-    return search.phrase_search(*_collection_and_searches(spark, table_dir))
+    """Find every document with a record that holds a search word for word: ``[search_id, doc_id, hits, first_pos]``."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{table_dir}/saved_searches.parquet")
+    phrases = searches.select("search_id", index_terms("search_text").alias("phrase")).where(F.size("phrase") > 0)
+    phrases = checkpoint(phrases.withColumn("term", F.get("phrase", 0)), longest=F.max(F.size("phrase")))
+    ahead = after("terms", F.col("pos") - 1, phrases.totals["longest"] or 0)
+    tokens = terms_in_context(docs, ["doc_id"], index_terms, "text")
+    places = tokens.select("doc_id", "pos", "term", ahead.alias("ahead"))
+    found = lookup(places, phrases, "term").where(F.slice("ahead", 1, F.size("phrase")).eqNullSafe(F.col("phrase")))
+    return found.groupBy("search_id", "doc_id").agg(F.count("*").alias("hits"), F.min("pos").alias("first_pos"))
 
 
 PHRASE_SEARCH_SQL = f"""
@@ -78,10 +126,27 @@ SELECT search_id, doc_id, count(*) AS hits, min(opening) AS first_pos FROM found
 """
 
 
-def search_expansion(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Suggest five more terms for each saved search: rare ones that often follow its own in the corpus."""
-    lines = read_prose(spark, table_dir, "corpus_lines")
-    return search.expand_searches(lines, read_table(spark, table_dir, "saved_searches"))
+def search_expansion(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """Suggest `k` further terms for each search: ``[search_id, term, score, rank]``.
+
+    A candidate scores by how likely it is to follow the search's terms on a line, times its idf over lines.
+    Only the pairs that start with a searched term are made.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    searches = spark.read.schema(SAVED_SEARCHES).parquet(f"{table_dir}/saved_searches.parquet")
+    wanted = search_terms(searches, terms).select("search_id", F.col("term").alias("w1"))
+    tails = lookup(LinePairs(lines).tails(), wanted.select("w1"), "w1", "left_semi")
+    cells = checkpoint(per_pair(followers(tails), F.count("*").alias("cnt"))).frame
+    totals = cells.groupBy("w1").agg(F.sum("cnt").alias("marginal"))
+    shares = lookup(cells, wanted.derive(totals.join(wanted.hinted, "w1")), "w1", load="marginal")
+    candidates = shares.groupBy("search_id", F.col("w2").alias("term")).agg(
+        F.sum(F.col("cnt") / F.col("marginal")).alias("likelihood")
+    )
+    own_terms = wanted.select("search_id", F.col("w1").alias("term"))
+    new = lookup(candidates, own_terms, ["search_id", "term"], "left_anti")
+    weighed = new.join(idf_table(lines, terms, "line").hinted, "term")
+    scores = weighed.select("search_id", "term", (F.col("idf") * F.col("likelihood")).alias("score"))
+    return top_per_group(scores, ["search_id"], [comparable("score").desc(), "term"], k)
 
 
 SEARCH_EXPANSION_SQL = f"""
@@ -100,28 +165,19 @@ FROM (
 ) QUALIFY rank <= 5
 """
 
-DOCUMENT_COSINES_SQL = f"""
-WITH vectors AS MATERIALIZED (
-    SELECT doc_id, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) AS unit
-    FROM {sql.WEIGHTS} WHERE weight > 0
-)
-SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, sum(a.unit * b.unit) AS similarity
-FROM vectors a JOIN vectors b ON a.term = b.term AND a.doc_id < b.doc_id GROUP BY ALL
-"""
-
-
-def related_document_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Link every two documents whose TF-IDF vectors have a cosine of at least 0.7."""
-    return similarity.related_pairs(read_prose(spark, table_dir, "doc_records"))
-
-
-RELATED_DOCUMENT_PAIRS_SQL = f"SELECT * FROM ({DOCUMENT_COSINES_SQL}) WHERE round(similarity, 9) >= 0.7"
-
-
-def approx_nearest_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give each document up to five neighbours with a cosine of at least 0.5."""
-    return similarity.nearest_documents(read_prose(spark, table_dir, "doc_records"))
-
 
-def _collection_and_searches(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_prose(spark, table_dir, "doc_records"), read_table(spark, table_dir, "saved_searches")
+def _hits(docs: DataFrame, searches: DataFrame) -> tuple[Sized, DataFrame]:
+    """The index entries of the searched terms, and ``[search_id, doc_id, term, tf, df, holders]`` per hit.
+
+    ``holders`` counts the documents that hold the term, where ``df`` counts the records.
+    """
+    wanted = search_terms(searches)
+    entries = checkpoint(
+        index_entries(docs, only=wanted),
+        records=sum_if(is_header(), "records"),
+        documents=sum_if(is_header(), F.lit(1)),
+        tokens=sum_if(is_header(), "tf"),
+    )
+    postings = entries.frame.where(~is_header())
+    rarities = postings.groupBy("term").agg(F.sum("records").alias("df"), F.count("*").alias("holders"))
+    return entries, lookup(postings, wanted.derive(rarities.join(wanted.hinted, "term")), "term", load="holders")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from termloom.operators import catalogue, tokenize, watch
-from termloom.plans.scratch import scratch_path
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termloom.functions.columns import after, sum_if
+from termloom.functions.tokens import index_terms, initial_letter, terms, words
+from termloom.operators.counts import terms_in_context, watch_list
+from termloom.plans.joins import lookup
+from termloom.plans.sized import scratch_path, spread_small_input
 from termloom.queries import sql
-from termloom.sources.document_lines import audit_lines, load_documents
-from termloom.sources.tables import read_prose, read_table
-from termloom.sources.text import to_lines
+from termloom.sources import files
+from termloom.sources.tables import CORPUS_FILES, CORPUS_LINES, DOC_LINES, DOC_RECORDS, DOCUMENTS, WATCH_TERMS
+from termloom.sources.text import BAD_ID, BLANK, RECORD, classify_lines, to_lines
 
 LINE_KEY = ["file_id", "byte_offset"]
+TOKENIZERS = {"word": words, "term": terms, "document": index_terms}
 
 
 def split_text_into_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Cut every text of ``documents`` into numbered lines, as if it were read from a file."""
-    return to_lines(read_table(spark, table_dir, "documents").select("doc_id", "text"))
+    documents = spark.read.schema(DOCUMENTS).parquet(f"{table_dir}/documents.parquet")
+    return to_lines(documents.select("doc_id", "text"))
 
 
 SPLIT_TEXT_INTO_LINES_SQL = r"""
@@ -29,17 +35,47 @@ FROM (
 
 
 def parse_document_lines(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records of ``doc_lines`` as a typed table, and the lines with a bad id in a quarantine."""
-    lines = read_table(spark, table_dir, "doc_lines").select("line_id", "line")
-    return load_documents(lines, output or scratch_path(spark, "documents"))
+    """Store the records of ``doc_lines`` in ``<output>/records``, and lines with a bad id in ``<output>/quarantine``.
+
+    Returns the stored records: ``[line_id, doc_id, text]``.
+    """
+    output = output or scratch_path(spark, "documents")
+    files.require_new(spark, output)
+    lines = spark.read.schema(DOC_LINES).parquet(f"{table_dir}/doc_lines.parquet")
+    classified = classify_lines(lines)
+    classified.where(F.col("status") == BAD_ID).select("line_id", "line").write.parquet(f"{output}/quarantine")
+    records = classified.where(F.col("status") == RECORD).select("line_id", "doc_id", "text")
+    records.write.parquet(f"{output}/records")
+    return spark.read.schema(records.schema).parquet(f"{output}/records")
 
 
 PARSE_DOCUMENT_LINES_SQL = f"SELECT line_id, doc_id, text FROM {sql.PARSED_RECORDS}"
 
 
 def document_line_audit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Count the blank lines, bad ids, empty records and shared ids of each export file in ``doc_lines``."""
-    return audit_lines(read_table(spark, table_dir, "doc_lines"))
+    """Count, per export file in ``doc_lines``, what indexing would skip or merge.
+
+    ``id_only_records`` have no text. ``shared_id_records`` have an id that some other record, in
+    this file or another, has too.
+    """
+    lines = spark.read.schema(DOC_LINES).parquet(f"{table_dir}/doc_lines.parquet")
+    classified = classify_lines(lines)
+    is_record = F.col("status") == RECORD
+    per_file = classified.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("status") == BLANK).alias("blank_lines"),
+        F.count_if(F.col("status") == BAD_ID).alias("bad_id_lines"),
+        F.count_if(is_record).alias("n_records"),
+        F.count_if(is_record & (F.col("text") == "")).alias("id_only_records"),
+    )
+    # Counting the ids used once needs no join back to the records, where a placeholder id would be hot.
+    per_id = classified.where(is_record).groupBy("doc_id").agg(
+        F.count("*").alias("uses"), F.any_value("file_name").alias("file_name")
+    )
+    unshared = per_id.groupBy("file_name").agg(sum_if(F.col("uses") == 1, "uses").alias("unshared"))
+    return per_file.join(unshared, "file_name", "left").select(
+        *per_file.columns, (F.col("n_records") - F.zeroifnull("unshared")).alias("shared_id_records")
+    )
 
 
 DOCUMENT_LINE_AUDIT_SQL = f"""
@@ -56,24 +92,28 @@ GROUP BY file_name
 
 
 def word_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List every word of the corpus with its place and initial letter."""
-    return tokenize.word_tokens(read_prose(spark, table_dir, "corpus_lines").select(*LINE_KEY, "line"))
+    """List every word of the corpus with its 0-based position on its line and its initial letter, if any."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    tokens = lines.select(*LINE_KEY, F.posexplode(words("line")).alias("pos", "word"))
+    return tokens.withColumn("letter", initial_letter("word"))
 
 
 WORD_TOKENS_SQL = f"SELECT file_id, byte_offset, pos, word, {sql.initial_letter('word')} AS letter FROM {sql.WORDS}"
 
 
 def term_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List every co-occurrence term of the corpus with its place."""
-    return tokenize.term_tokens(read_prose(spark, table_dir, "corpus_lines").select(*LINE_KEY, "line"))
+    """List every co-occurrence term of the corpus with its 0-based position on its line."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return lines.select(*LINE_KEY, F.posexplode(terms("line")).alias("pos", "term"))
 
 
 TERM_TOKENS_SQL = f"SELECT file_id, byte_offset, pos, term FROM {sql.TERMS}"
 
 
 def document_term_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    """List every index term of ``doc_records`` with its place."""
-    return tokenize.index_term_tokens(read_prose(spark, table_dir, "doc_records"))
+    """List every index term of ``doc_records`` with its 0-based position in its record."""
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    return docs.select("doc_id", F.posexplode(index_terms("text")).alias("pos", "term"))
 
 
 DOCUMENT_TERM_TOKENS_SQL = f"SELECT doc_id, pos, term FROM {sql.INDEX_TERMS}"
@@ -81,15 +121,39 @@ DOCUMENT_TERM_TOKENS_SQL = f"SELECT doc_id, pos, term FROM {sql.INDEX_TERMS}"
 
 def record_distinct_terms(spark: SparkSession, table_dir: str) -> DataFrame:
     """List the index terms of each record once, which is what document frequency counts."""
-    return tokenize.distinct_index_terms(read_prose(spark, table_dir, "doc_records"))
+    docs = spread_small_input(spark.read.schema(DOC_RECORDS).parquet(f"{table_dir}/doc_records.parquet"))
+    return docs.select("doc_id", F.explode(F.array_distinct(index_terms("text"))).alias("term"))
 
 
 RECORD_DISTINCT_TERMS_SQL = f"SELECT doc_id, term FROM {sql.INDEX_TERMS} GROUP BY row_id, doc_id, term"
 
 
 def tokenizer_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Show how far the three tokenizers disagree on the corpus."""
-    return tokenize.compare_tokenizers(read_prose(spark, table_dir, "corpus_lines"))
+    """Show how far the three tokenizers disagree: ``[tokenizer, n_tokens, vocabulary, singletons, only_here]``.
+
+    ``singletons`` are distinct tokens seen once; ``only_here`` are those no other tokenizer produces.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    arrays = F.array(*(tokenize("line") for tokenize in TOKENIZERS.values()))
+    tokens = lines.select(F.posexplode(arrays).alias("which", "tokens")).select(
+        "which", F.explode("tokens").alias("token")
+    )
+    counts = tokens.groupBy("token").agg(
+        F.count("*").alias("anywhere"),
+        *(F.count_if(F.col("which") == n).alias(name) for n, name in enumerate(TOKENIZERS)),
+    )
+
+    def summary(name: str) -> Column:
+        count = F.col(name)
+        return F.struct(
+            F.lit(name).alias("tokenizer"),
+            F.zeroifnull(F.sum(count)).alias("n_tokens"),
+            F.count_if(count > 0).alias("vocabulary"),
+            F.count_if(count == 1).alias("singletons"),
+            F.count_if(count == F.col("anywhere")).alias("only_here"),
+        )
+
+    return counts.agg(F.array(*map(summary, TOKENIZERS)).alias("rows")).select(F.inline("rows"))
 
 
 TOKENIZER_COMPARISON_SQL = f"""
@@ -109,9 +173,33 @@ GROUP BY tokenizer
 
 
 def file_text_profile(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Give each file's lines, vocabulary and number of pairs, to size a co-occurrence run."""
-    lines = read_prose(spark, table_dir, "corpus_lines")
-    return catalogue.file_profile(lines, read_table(spark, table_dir, "corpus_files"))
+    """Tell what a co-occurrence run will face in each file, catalogued or not, with or without lines.
+
+    Rows that agree in `LINE_KEY` are deliveries of one line.
+    Gives ``[file_id, file_name, n_lines, repeated_rows, empty_lines, n_tokens, n_terms, longest_line, n_pairs]``.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    catalogue = spark.read.schema(CORPUS_FILES).parquet(f"{table_dir}/corpus_files.parquet")
+    places = lines.groupBy("file_id", "byte_offset", F.size(terms("line")).cast("long").alias("n")).agg(
+        F.count("*").alias("copies")
+    )
+    n, copies = F.col("n"), F.col("copies")
+    volume = places.groupBy("file_id").agg(
+        F.sum(copies).alias("n_lines"),
+        F.sum(copies - 1).alias("repeated_rows"),
+        sum_if(n == 0, copies).alias("empty_lines"),
+        F.sum(copies * n).alias("n_tokens"),
+        F.max(n).alias("longest_line"),
+        F.sum(copies * F.shiftright(n * (n - 1), 1)).alias("n_pairs"),
+    )
+    vocabulary = (
+        lines.select("file_id", F.explode(terms("line")).alias("term"))
+        .groupBy("file_id")
+        .agg(F.count_distinct("term").alias("n_terms"))
+    )
+    profile = volume.join(vocabulary, "file_id", "left").join(catalogue, "file_id", "full")
+    figures = ["n_lines", "repeated_rows", "empty_lines", "n_tokens", "n_terms", "longest_line", "n_pairs"]
+    return profile.select("file_id", "file_name", *(F.zeroifnull(name).alias(name) for name in figures))
 
 
 FILE_TEXT_PROFILE_SQL = f"""
@@ -129,10 +217,21 @@ GROUP BY file_id, file_name
 """
 
 
-def watch_term_concordance(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Show every occurrence of a watched term with five terms of context on each side."""
-    watched = watch.watch_list(read_table(spark, table_dir, "watch_terms"))
-    return watch.concordance(read_prose(spark, table_dir, "corpus_lines"), watched, LINE_KEY)
+def watch_term_concordance(spark: SparkSession, table_dir: str, context: int = 5) -> DataFrame:
+    """Show every occurrence of a watched term with so many terms of `context` on each side."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    entries = spark.read.schema(WATCH_TERMS).parquet(f"{table_dir}/watch_terms.parquet")
+    pos = F.col("pos")
+    n_before = F.least(pos, F.lit(context))
+    left, right = F.slice("terms", pos - n_before + 1, n_before), after("terms", pos, context)
+    places = terms_in_context(lines, LINE_KEY).select("term", *LINE_KEY, pos, left.alias("left"), right.alias("right"))
+    return lookup(places, watch_list(entries), "term").select(
+        "term",
+        *LINE_KEY,
+        pos,
+        F.array_join("left", " ").alias("left_context"),
+        F.array_join("right", " ").alias("right_context"),
+    )
 
 
 WATCH_TERM_CONCORDANCE_SQL = f"""

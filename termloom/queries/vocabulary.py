@@ -1,18 +1,29 @@
-"""Word, letter and term counts, and the reports drawn from them."""
+"""Word, letter and term counts, and the reports drawn from them.
+
+A null feed or language is a group like any other. Reports over time leave out the lines without a ``written_at``, and
+reduce counts to one row per day before any window sees them, so no window partition is longer than the calendar.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from termloom.operators import counts, spelling, trends, vocabulary
-from termloom.operators.catalogue import with_feed
+from termloom.functions.columns import comparable, exact_product, log_likelihood_ratio, sum_if, utc_day
+from termloom.operators import counts
+from termloom.plans.joins import lookup
+from termloom.plans.ranking import sums_before, top_per_group
+from termloom.plans.sized import checkpoint, measure, spread_small_input
 from termloom.queries import sql
-from termloom.sources.tables import read_prose, read_table
+from termloom.sources.tables import CORPUS_FILES, CORPUS_LINES, DOCUMENTS, KEYED_COUNTS
+
+RANKS_PER_ROW = 10_000
 
 
 def word_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count every case-sensitive word of the corpus."""
-    return counts.word_count(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return counts.word_count(lines)
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {sql.WORDS} GROUP BY word"
@@ -20,7 +31,8 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM {sql.WORDS} GROUP BY word"
 
 def letter_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count the words of the corpus by initial letter."""
-    return counts.letter_count(read_prose(spark, table_dir, "corpus_lines"))
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    return counts.letter_count(lines)
 
 
 LETTER_COUNT_SQL = f"""
@@ -31,7 +43,8 @@ WHERE letter IS NOT NULL GROUP BY letter
 
 def merge_count_tables(spark: SparkSession, table_dir: str) -> DataFrame:
     """Total the counts that all runs in ``keyed_counts`` handed in, per key."""
-    return counts.merge_counts(read_table(spark, table_dir, "keyed_counts"), ["count_key"])
+    handed_in = spark.read.schema(KEYED_COUNTS).parquet(f"{table_dir}/keyed_counts.parquet")
+    return counts.merge_counts(handed_in, ["count_key"])
 
 
 MERGE_COUNT_TABLES_SQL = """
@@ -40,9 +53,14 @@ WHERE count_key IS NOT NULL AND cnt IS NOT NULL GROUP BY count_key
 """
 
 
-def top_words_by_feed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rank the 100 commonest words of each feed, with their share of its text."""
-    return vocabulary.top_words(counts.word_count(_lines_with_feed(spark, table_dir), ["feed"]), "feed")
+def top_words_by_feed(spark: SparkSession, table_dir: str, k: int = 100) -> DataFrame:
+    """Rank the `k` commonest words of each feed, with their share of its text: ``[feed, word, cnt, share, rank]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    catalogue = spark.read.schema(CORPUS_FILES).parquet(f"{table_dir}/corpus_files.parquet")
+    lines = lookup(lines, measure(catalogue.select("file_id", "feed")), "file_id", "left")
+    per_feed = checkpoint(counts.word_count(lines, ["feed"])).frame
+    best = _with_total(top_per_group(per_feed, ["feed"], [F.desc("cnt"), "word"], k), per_feed, "feed", "total")
+    return best.select("feed", "word", "cnt", (F.col("cnt") / F.col("total")).alias("share"), "rank")
 
 
 TOP_WORDS_BY_FEED_SQL = f"""
@@ -54,8 +72,21 @@ QUALIFY rank <= 100
 
 
 def word_frequency_spectrum(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Show how many words have each count, and how much text a cut-off at that count would keep."""
-    return vocabulary.frequency_spectrum(word_count(spark, table_dir))
+    """Show how many words have each count: ``[cnt, n_words, words_at_least, coverage]``.
+
+    The last two tell what a cut-off at ``cnt`` keeps: so many words, and that share of the running text.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    volume = F.col("cnt") * F.col("n_words")
+    by_count = counts.word_count(lines).groupBy("cnt").agg(F.count("*").alias("n_words"))
+    spectrum = checkpoint(by_count, tokens=F.sum(volume))
+    above = sums_before(spectrum.frame, [], [F.desc("cnt")], words_above=F.col("n_words"), tokens_above=volume)
+    return above.select(
+        "cnt",
+        "n_words",
+        (F.col("words_above") + F.col("n_words")).alias("words_at_least"),
+        ((F.col("tokens_above") + volume) / F.lit(spectrum.totals["tokens"])).alias("coverage"),
+    )
 
 
 WORD_FREQUENCY_SPECTRUM_SQL = f"""
@@ -66,8 +97,16 @@ FROM (SELECT cnt, count(*) AS n_words FROM ({WORD_COUNT_SQL}) GROUP BY cnt)
 
 
 def word_case_variants(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the words that are written in several cases, and the usual spelling of each."""
-    return vocabulary.case_variants(word_count(spark, table_dir))
+    """Find the words that are spelt in several cases: ``[folded, spellings, cnt, top_word, top_cnt]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    spelt = counts.word_count(lines)
+    forms = spelt.groupBy(F.lower("word").alias("folded")).agg(
+        F.count("*").alias("spellings"),
+        F.sum("cnt").alias("cnt"),
+        F.min_by("word", F.struct(-F.col("cnt"), "word")).alias("top_word"),
+        F.max("cnt").alias("top_cnt"),
+    )
+    return forms.where(F.col("spellings") > 1)
 
 
 WORD_CASE_VARIANTS_SQL = f"""
@@ -79,9 +118,14 @@ GROUP BY folded HAVING spellings > 1
 
 
 def letter_profile_by_language(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Compare the initial letters of each language in ``documents`` with those of all languages."""
-    documents = read_prose(spark, table_dir, "documents")
-    return vocabulary.letter_profile(counts.letter_count(documents, ["lang"], "text"), "lang")
+    """Give each initial letter's ``share`` of each language in ``documents``, and its ``lift`` over all languages."""
+    documents = spread_small_input(spark.read.schema(DOCUMENTS).parquet(f"{table_dir}/documents.parquet"))
+    letters = checkpoint(counts.letter_count(documents, ["lang"], "text"), words=F.sum("cnt"))
+    totals = _with_total(letters.frame, letters.frame, "lang", "in_language")
+    totals = _with_total(totals, letters.frame, "letter", "overall")
+    share = F.col("cnt") / F.col("in_language")
+    usual_share = F.col("overall") / F.lit(letters.totals["words"])
+    return totals.select("lang", "letter", "cnt", share.alias("share"), (share / usual_share).alias("lift"))
 
 
 LETTER_PROFILE_BY_LANGUAGE_SQL = f"""
@@ -95,9 +139,31 @@ FROM (SELECT lang, letter, count(*) AS cnt FROM letters WHERE letter IS NOT NULL
 """
 
 
-def feed_distinctive_terms(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the 25 terms that each feed over-uses most against the other feeds."""
-    return vocabulary.distinctive_terms(counts.term_count(_lines_with_feed(spark, table_dir), ["feed"]), "feed")
+def feed_distinctive_terms(spark: SparkSession, table_dir: str, k: int = 25) -> DataFrame:
+    """Find the `k` terms that each feed over-uses most against the other feeds.
+
+    The score is the log-likelihood keyness of Rayson and Garside (2000).
+    Gives ``[feed, term, cnt, other_cnt, score, rank]``.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    catalogue = spark.read.schema(CORPUS_FILES).parquet(f"{table_dir}/corpus_files.parquet")
+    lines = lookup(lines, measure(catalogue.select("file_id", "feed")), "file_id", "left")
+    per_feed = checkpoint(counts.term_count(lines, ["feed"]), tokens=F.sum("cnt"))
+    totals = _with_total(per_feed.frame, per_feed.frame, "feed", "size")
+    totals = _with_total(totals, per_feed.frame, "term", "overall")
+
+    tokens = F.lit(per_feed.totals["tokens"]).cast("long")
+    inside, size = F.col("cnt"), F.col("size")
+    outside, other_size = F.col("overall") - inside, tokens - size
+    rate = F.col("overall") / tokens
+    scored = totals.where(exact_product(inside, other_size) > exact_product(outside, size)).select(
+        "feed",
+        "term",
+        "cnt",
+        outside.alias("other_cnt"),
+        log_likelihood_ratio([(inside, size * rate), (outside, other_size * rate)]).alias("score"),
+    )
+    return top_per_group(scored, ["feed"], [comparable("score", 6).desc(), "term"], k)
 
 
 FEED_DISTINCTIVE_TERMS_SQL = f"""
@@ -117,9 +183,19 @@ FROM scored QUALIFY rank <= 25
 
 
 def term_dispersion(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Measure how unevenly each term is spread over the files, to tell common words from one file's habits."""
-    per_file = counts.term_count(read_prose(spark, table_dir, "corpus_lines"), ["file_id"])
-    return vocabulary.dispersion(per_file, "file_id").withColumnRenamed("parts", "n_files")
+    """Measure how unevenly each term is spread over the files: ``[term, cnt, n_files, deviation]``.
+
+    ``deviation`` is the deviation of proportions of Gries (2008): 0 for a term spread like the text itself, and
+    near 1 for one confined to a small part. It tells general vocabulary from what one file repeats.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    per_file = checkpoint(counts.term_count(lines, ["file_id"]), tokens=F.sum("cnt"))
+    totals = _with_total(per_file.frame, per_file.frame, "file_id", "size")
+    totals = _with_total(totals, per_file.frame, "term", "overall")
+    excess = F.col("cnt") / F.col("overall") - F.col("size") / F.lit(per_file.totals["tokens"])
+    return totals.groupBy("term").agg(
+        F.sum("cnt").alias("cnt"), F.count("*").alias("n_files"), sum_if(excess > 0, excess).alias("deviation")
+    )
 
 
 TERM_DISPERSION_SQL = f"""
@@ -135,8 +211,29 @@ FROM shares GROUP BY term
 
 
 def zipf_fit(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fit Zipf's law to the word counts of each language in ``documents``."""
-    return vocabulary.zipf_fit(counts.word_count(read_prose(spark, table_dir, "documents"), ["lang"], "text"), "lang")
+    """Fit Zipf's law to each language in ``documents``: the least-squares line of log10 count on log10 rank.
+
+    Gives ``[lang, n_words, slope, intercept, r2]``. Words with equal counts take a run of ranks
+    whose order is immaterial, so only the distinct counts are ranked and the words are never sorted.
+    """
+    documents = spread_small_input(spark.read.schema(DOCUMENTS).parquet(f"{table_dir}/documents.parquet"))
+    runs = counts.word_count(documents, ["lang"], "text").groupBy("lang", "cnt").agg(F.count("*").alias("length"))
+    runs = sums_before(runs, ["lang"], [F.desc("cnt")], ahead=F.col("length"))
+    last = F.col("ahead") + F.col("length")
+    # The run of the words seen once is about half of a vocabulary, so runs are dealt out in pieces.
+    pieces = runs.withColumn("first", F.explode(F.sequence(F.col("ahead") + 1, last, F.lit(RANKS_PER_ROW))))
+    pieces = pieces.repartition(spark.sparkContext.defaultParallelism)
+    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, last))
+    points = pieces.select("lang", "cnt", F.explode(ranks).alias("rank"))
+
+    y, x = F.log10("cnt"), F.log10("rank")
+    varies = F.min("cnt") < F.max("cnt")
+    return points.groupBy("lang").agg(
+        F.count("*").alias("n_words"),
+        F.when(varies, F.regr_slope(y, x)).when(F.count("*") > 1, 0.0).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.when(varies, F.regr_r2(y, x)).alias("r2"),
+    )
 
 
 ZIPF_FIT_SQL = f"""
@@ -151,6 +248,7 @@ SELECT lang, count(*) AS n_words,
 FROM points GROUP BY lang
 """
 
+
 _DAILY_COUNTS = f"""(
     SELECT {sql.utc_day("written_at")} AS day, term, count(*) AS cnt
     FROM {sql.TERMS} WHERE written_at IS NOT NULL GROUP BY ALL
@@ -158,8 +256,18 @@ _DAILY_COUNTS = f"""(
 
 
 def vocabulary_growth(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Follow, day by day, how many terms are new and how many have been seen."""
-    return trends.vocabulary_growth(read_prose(spark, table_dir, "corpus_lines"))
+    """Follow, day by day, how the vocabulary grows: ``[day, n_tokens, n_terms, new_terms, vocabulary]``."""
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    dated = lines.where(F.col("written_at").isNotNull()).withColumn("day", utc_day("written_at"))
+    first_day = F.min("day").over(Window.partitionBy("term"))
+    days = (
+        counts.term_count(dated, ["day"])
+        .withColumn("is_new", F.col("day") == first_day)
+        .groupBy("day")
+        .agg(F.sum("cnt").alias("n_tokens"), F.count("*").alias("n_terms"), F.count_if("is_new").alias("new_terms"))
+    )
+    grown = sums_before(days, [], ["day"], known=F.col("new_terms"))
+    return grown.select(*days.columns, (F.col("known") + F.col("new_terms")).alias("vocabulary"))
 
 
 VOCABULARY_GROWTH_SQL = f"""
@@ -171,9 +279,33 @@ FROM (
 """
 
 
-def trending_terms(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Find the terms that are at least three times as frequent on a day as in the week before it."""
-    return trends.trending_terms(read_prose(spark, table_dir, "corpus_lines"))
+def trending_terms(
+    spark: SparkSession, table_dir: str, min_count: int = 5, min_lift: int = 3, prior_days: int = 7
+) -> DataFrame:
+    """Find the terms whose share of a day is at least `min_lift` times their share of the days before.
+
+    The earlier count is raised by one, so that a new term has a finite lift.
+    Gives ``[day, term, cnt, prior_cnt, lift]``.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    dated = lines.where(F.col("written_at").isNotNull()).withColumn("day", utc_day("written_at"))
+    daily = checkpoint(counts.term_count(dated, ["day"])).frame
+    days_before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
+    candidates = daily.withColumn("prior_cnt", F.zeroifnull(F.sum("cnt").over(days_before)))
+
+    # Each day's total is credited to the day itself and, as prior text, to the days after it.
+    age = F.col("age")
+    credits = daily.groupBy("day").agg(F.sum("cnt").alias("cnt"))
+    credits = credits.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(prior_days))))
+    volumes = credits.groupBy(F.date_add("day", age).alias("day")).agg(
+        sum_if(age == 0, "cnt").alias("tokens"), sum_if(age > 0, "cnt").alias("prior_tokens")
+    )
+
+    joined = lookup(candidates.where(F.col("cnt") >= min_count), checkpoint(volumes), "day", load="tokens")
+    today = exact_product(F.col("cnt"), F.col("prior_tokens"))
+    earlier = exact_product(F.col("prior_cnt") + 1, F.col("tokens"))
+    lift = today.cast("double") / earlier.cast("double")
+    return joined.where(today >= earlier * min_lift).select("day", "term", "cnt", "prior_cnt", lift.alias("lift"))
 
 
 TRENDING_TERMS_SQL = f"""
@@ -193,10 +325,48 @@ FROM compared WHERE cnt >= 5 AND cnt * prior_tokens >= 3 * tokens * (earlier + 1
 """
 
 
-def _lines_with_feed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return with_feed(read_prose(spark, table_dir, "corpus_lines"), read_table(spark, table_dir, "corpus_files"))
+def spelling_suggestions(spark: SparkSession, table_dir: str, times: int = 10) -> DataFrame:
+    """Give each term its likeliest correction: ``[term, cnt, n_candidates, suggestion, suggestion_cnt]``.
+
+    A candidate is at least so many `times` as common, and one code point inserted, deleted or replaced, or two
+    neighbours swapped, away. The commonest wins, then the first in byte order. Terms without one have no row.
+
+    Two terms are one edit apart if they agree before and after it, so they meet in an equi-join on that context.
+    """
+    lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
+    vocabulary = checkpoint(counts.term_count(lines).withColumn("length", F.length("term"))).frame
+    common = vocabulary.where(F.col("cnt") >= times)
+    # A term has as many contexts as letters. This spares making them for a huge token that no common term can match.
+    near_lengths = F.sequence(F.col("length") - 1, F.col("length") + 1)
+    lengths = checkpoint(common.select(F.explode(near_lengths).alias("length")).distinct())
+    mistakable = lookup(vocabulary, lengths, "length", "left_semi")
+
+    offers = checkpoint(_contexts(common).toDF("suggestion", "suggestion_cnt", "context"))
+    met = lookup(_contexts(mistakable), offers, "context").where(F.col("suggestion_cnt") >= times * F.col("cnt"))
+    # Contexts are hashes, so the distance is confirmed. A swap counts as two of Levenshtein's edits.
+    confirmed = met.where(F.levenshtein("term", "suggestion", 2) > 0).drop("context").distinct()
+    best = F.min(F.struct(-F.col("suggestion_cnt"), "suggestion"))["suggestion"]
+    return confirmed.groupBy("term", "cnt").agg(
+        F.count("*").alias("n_candidates"), best.alias("suggestion"), F.max("suggestion_cnt").alias("suggestion_cnt")
+    )
+
+
+def _contexts(vocabulary: DataFrame) -> DataFrame:
+    """``[term, cnt, context]`` for every gap, every letter and every two neighbouring letters of each term."""
+    at = F.col("at")
+
+    def around(width: int, *held: Column) -> Column:
+        # A space is in no term, and so marks where the edit is.
+        context = F.concat_ws(" ", F.left("term", at), *held, F.substr("term", at + width + 1))
+        return F.when(at + width <= F.col("length"), F.xxhash64(context))
+
+    neighbours = [F.substr("term", at + step, F.lit(1)) for step in (1, 2)]
+    contexts = F.array(around(0), around(1), around(2, F.least(*neighbours), F.greatest(*neighbours)))
+    placed = vocabulary.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
+    return placed.select("term", "cnt", F.explode(contexts).alias("context")).dropna()
 
 
-def spelling_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Suggest for each term the commonest term that is one typing slip away and ten times as common."""
-    return spelling.spelling_suggestions(counts.term_count(read_prose(spark, table_dir, "corpus_lines")))
+def _with_total(rows: DataFrame, counted: DataFrame, key: str, name: str) -> DataFrame:
+    """Add to `rows`, as `name`, the sum of ``cnt`` in `counted` for the row's `key`."""
+    totals = checkpoint(counted.groupBy(key).agg(F.sum("cnt").alias(name), F.count("*").alias("_load")))
+    return lookup(rows, totals, key, load="_load", match_nulls=True).drop("_load")

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run on."""
+"""Recommended Spark settings. Results do not depend on them."""
 
 from __future__ import annotations
 
@@ -27,21 +27,6 @@ SINGLE_MACHINE_SETTINGS = {
 }
 
 
-def build_session(name: str = "termloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. Results do not depend on the default settings."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def local_session(cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on so many cores of this machine."""
-    sizing = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-    }
-    return build_session(settings={**SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a ``with`` block. A stream started in it keeps them."""

@@ -1,16 +1,27 @@
-"""Folder bookkeeping through Hadoop's file system API, so any path that Spark can read will do."""
+"""Folder bookkeeping through Hadoop's file system API, so any path that Spark can read will do.
+
+Python tasks cannot reach that API. They open files through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
+"""
 
 from __future__ import annotations
 
 import re
+import sys
 import uuid
+from urllib.parse import quote
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 HIDING_MARKS = ("_", ".")
 
+# Tasks carry this module's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -129,6 +140,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, in which special characters are not escaped."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def can_open(path: str) -> bool:
+    """Whether Arrow can reach the store that a path lies in."""
+    try:
+        arrow_location(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def open_bytes(path: str, buffer_bytes: int | None = None) -> pa.NativeFile:
+    """A file's bytes as they are, whatever its name suggests."""
+    filesystem, location = arrow_location(path)
+    return filesystem.open_input_stream(location, compression=None, buffer_size=buffer_bytes)
+
+
 def _matches(spark: SparkSession, path: str) -> list[JavaObject]:
     filesystem, location = locate(spark, as_pattern(spark, path))
     return list(filesystem.globStatus(location) or [])

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.numbers import bucket
+from termloom.functions.columns import bucket
 from termloom.sources import files
 from termloom.sources.text import write_lines
 

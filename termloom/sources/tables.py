@@ -1,54 +1,33 @@
-"""The Parquet tables that the named queries read, each stored as ``<table_dir>/<name>.parquet``."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from termloom.plans.spread import spread_small_input
-from termloom.sources import files
+"""The columns that the named queries read from each Parquet table, stored as ``<table_dir>/<name>.parquet``."""
+
+CORPUS_LINES = "file_id bigint, byte_offset bigint, line string, written_at timestamp, landed_at timestamp"
+CORPUS_FILES = "file_id bigint, file_name string, feed string"
+RAW_FILES = "file_name string, file_bytes binary"
+DOC_LINES = "line_id bigint, file_name string, line string, landed_at timestamp"
+DOC_RECORDS = "doc_id bigint, text string"
+DOC_CHANGES = (
+    "change_id bigint, doc_id bigint, change_kind string, text string, changed_at timestamp, landed_at timestamp"
+)
+DOC_TOPICS = "doc_id bigint, topic string"
+DOCUMENTS = "doc_id bigint, text string, lang string"
+CONVERSATIONS = "conv_id bigint, text string"
+KEYED_COUNTS = "run_id bigint, count_key string, cnt bigint"
+KEYED_STRIPES = "run_id bigint, w1 string, stripe array<struct<w2: string, cnt: bigint>>"
+SAVED_SEARCHES = "search_id bigint, search_text string"
+WATCH_TERMS = "watch_id bigint, term string"
 
 SCHEMAS = {
-    "corpus_lines": "file_id bigint, byte_offset bigint, line string, written_at timestamp, landed_at timestamp",
-    "corpus_files": "file_id bigint, file_name string, feed string",
-    "raw_files": "file_name string, file_bytes binary",
-    "doc_lines": "line_id bigint, file_name string, line string, landed_at timestamp",
-    "doc_records": "doc_id bigint, text string",
-    "doc_changes": (
-        "change_id bigint, doc_id bigint, change_kind string, text string, changed_at timestamp, landed_at timestamp"
-    ),
-    "doc_topics": "doc_id bigint, topic string",
-    "documents": "doc_id bigint, text string, lang string",
-    "conversations": "conv_id bigint, text string",
-    "keyed_counts": "run_id bigint, count_key string, cnt bigint",
-    "keyed_stripes": "run_id bigint, w1 string, stripe array<struct<w2: string, cnt: bigint>>",
-    "saved_searches": "search_id bigint, search_text string",
-    "watch_terms": "watch_id bigint, term string",
+    "corpus_lines": CORPUS_LINES,
+    "corpus_files": CORPUS_FILES,
+    "raw_files": RAW_FILES,
+    "doc_lines": DOC_LINES,
+    "doc_records": DOC_RECORDS,
+    "doc_changes": DOC_CHANGES,
+    "doc_topics": DOC_TOPICS,
+    "documents": DOCUMENTS,
+    "conversations": CONVERSATIONS,
+    "keyed_counts": KEYED_COUNTS,
+    "keyed_stripes": KEYED_STRIPES,
+    "saved_searches": SAVED_SEARCHES,
+    "watch_terms": WATCH_TERMS,
 }
-
-
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(table_dir, name))
-
-
-def read_prose(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read a table whose text is about to be tokenized, using every core even if the table is small."""
-    return spread_small_input(read_table(spark, table_dir, name), *files.count_and_size(spark, _path(table_dir, name)))
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder in which Parquet files with the columns of table `name` keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as Parquet to a new `path`, and return the stored table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _path(table_dir: str, name: str) -> str:
-    return f"{table_dir}/{name}.parquet"

@@ -1,14 +1,17 @@
-"""Lines of text: out of files, out of a text column, and into files."""
+"""Lines of text: out of files, out of a text column, into files, and into ``<id> <text>`` records."""
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources import files
-from termloom.sources.odd_files import UNLISTED_ENDING, misnamed, read_as_they_are
+from termloom.sources.files import can_open, open_bytes
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -26,6 +29,28 @@ _READ_OPTIONS = {
 }
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
+# Spark's listing leaves out names with this ending.
+UNLISTED_ENDING = "._COPYING_"
+
+# The extensions that Spark decompresses, and how a file that really has that format begins.
+SIGNATURES = {
+    ".bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
+    ".deflate": rb"\x78[\x01\x5e\x9c\xda]",
+    ".gz": rb"\x1f\x8b",
+    ".gzip": rb"\x1f\x8b",
+    ".lz4": rb"\x00...(\x00|\Z)|\x04\x22\x4d\x18",
+    ".snappy": rb"\x00...(\x00|\Z)|\xff\x06\x00\x00",
+    ".zst": rb"\x28\xb5\x2f\xfd",
+    ".zstd": rb"\x28\xb5\x2f\xfd",
+}
+_SIGNATURE_BYTES = 10
+_BATCH_CHARACTERS = 1 << 20
+
+# An id is a whole number in ASCII digits. It must also fit into 64 bits.
+ID_PATTERN = r"\A[+-]?[0-9]+\z"
+
+RECORD, BLANK, BAD_ID = "record", "blank", "bad_id"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, or all files at any depth below a folder or glob pattern: ``[file_name, line]``.
@@ -45,7 +70,7 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
     # A glob pattern stands for several roots, which all lie equally deep.
     root = "^(?:/[^/]*+){%d}" % _without_scheme(files.qualified(spark, path)).rstrip("/").count("/")
     unlisted = re.compile(rf"(?s){root}.*{re.escape(UNLISTED_ENDING)}/|.*{re.escape(UNLISTED_ENDING)}\Z")
-    odd = sorted({*misnamed(spark, visible), *(name for name in visible if unlisted.match(_without_scheme(name)))})
+    odd = sorted({*_misnamed(spark, visible), *(name for name in visible if unlisted.match(_without_scheme(name)))})
 
     escaped_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     lines = spark.read.options(**_READ_OPTIONS).text(files.as_pattern(spark, path))
@@ -56,7 +81,7 @@ def read_tree(spark: SparkSession, path: str) -> DataFrame:
         is_hidden = location.rlike(rf"(?s){root}.*/[_.]|/[_.][^/]*\z")
         lines = lines.where(~is_hidden & ~location.isin([_without_scheme(name) for name in odd]))
     if odd:
-        lines = lines.unionByName(read_as_they_are(spark, odd))
+        lines = lines.unionByName(_read_as_they_are(spark, odd))
     folder = F.regexp_extract(location, rf"(?s){root}/(.*)/", 1)
     return lines.select(folder.alias("folder"), F.substring_index("path", "/", -1).alias("file_name"), "line")
 
@@ -97,5 +122,78 @@ def write_lines(lines: DataFrame, path: str, min_files: int = 0) -> None:
     files.mark_complete(spark, path)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Take each ``line`` apart: ``[*, doc_id, text, status]``.
+
+    The id is what stands before the first space, leading spaces aside. ``status`` is `RECORD`,
+    `BLANK` (null or nothing but spaces) or `BAD_ID`; only a record has a ``doc_id``.
+    """
+    content = F.ltrim(F.coalesce("line", F.lit("")))
+    token = F.substring_index(content, " ", 1)
+    parts = {
+        "doc_id": F.when(token.rlike(ID_PATTERN), token.try_cast("bigint")),
+        "text": F.ltrim(F.substr(content, F.length(token) + 1)),
+    }
+    status = F.when(F.col("doc_id").isNotNull(), RECORD).when(content == "", BLANK).otherwise(BAD_ID)
+    return lines.withColumns(parts).withColumn("status", status)
+
+
+def parse_documents(lines: DataFrame, strict: bool = True) -> DataFrame:
+    """The records among the lines, with ``line`` replaced by ``doc_id`` and ``text``.
+
+    Blank lines are skipped. A bad id fails the query, or is skipped too if `strict` is off.
+    """
+    keep = F.col("status") == RECORD
+    if strict:
+        # Inside the filter the check runs even for a query that never reads the id.
+        complaint = F.concat(F.lit("bad document id: "), F.substring_index(F.ltrim("line"), " ", 1))
+        keep = F.when(F.col("status") == BAD_ID, F.raise_error(complaint)).otherwise(keep)
+    return classify_lines(lines).where(keep).drop("line", "status")
+
+
+def _misnamed(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files that are named like compressed ones but do not begin like them. The executors take the look."""
+    named = [path for path in paths if _signature(path)]
+    if not named:
+        return []
+    n_bytes = _SIGNATURE_BYTES
+
+    def first_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with open_bytes(path) as stream:
+                yield pa.record_batch({"path": [path], "head": [stream.read(n_bytes)]})
+
+    if can_open(named[0]):
+        tasks = min(len(named), spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame(pa.table({"path": named})).repartition(tasks)
+        heads = listed.mapInArrow(first_bytes, "path string, head binary")
+    else:
+        whole = spark.read.format("binaryFile").load([files.escaped(path) for path in named])
+        heads = whole.select("path", F.substring("content", 1, n_bytes))
+    return [path for path, head in heads.collect() if not re.match(_signature(path), head, re.DOTALL)]
+
+
+def _read_as_they_are(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``[path, line]`` for plain files that Spark's reader would hide, or take for compressed, by their names."""
+    batch_characters = _BATCH_CHARACTERS
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with io.TextIOWrapper(open_bytes(path, batch_characters), "utf-8", "replace") as text:
+                first = text.readline().removeprefix("\N{BYTE ORDER MARK}")
+                lines = [first] if first else []
+                while lines:
+                    yield pa.record_batch({"path": [path] * len(lines), "line": [line.rstrip("\n") for line in lines]})
+                    lines = text.readlines(batch_characters)
+
+    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(pa.table({"path": paths})).repartition(tasks)
+    return listed.mapInArrow(read, "path string, line string")
+
+
+def _signature(path: str) -> bytes | None:
+    return SIGNATURES.get(path[path.rfind(".") :].lower())
+
+
 def _without_scheme(path: str) -> str:
     return re.sub(_SCHEME_AND_HOST, "", path)

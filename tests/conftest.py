@@ -3,9 +3,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from termloom.plans.scratch import CHECKPOINT_SETTING
-from termloom.session import local_session, session_settings
+from termloom.plans.sized import CHECKPOINT_SETTING
+from termloom.session import DEFAULT_SETTINGS, SINGLE_MACHINE_SETTINGS, session_settings
 from tests import samples
 from tests.settings import plans_for_large_data
 
@@ -14,11 +15,16 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A time zone far from UTC shows up any result that depends on the session's.
-    settings = {
-        "spark.sql.session.timeZone": "Pacific/Chatham", CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))
-    }
-    session = local_session(3, settings=settings)
+    session = (
+        SparkSession.builder.master("local[3]")
+        .config(map=DEFAULT_SETTINGS | SINGLE_MACHINE_SETTINGS)
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.shuffle.partitions", 3)
+        # A time zone far from UTC shows up any result that depends on the session's.
+        .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,6 +49,18 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def tables_of(spark, tmp_path_factory):
+    """Write a folder of tables from tuples, given by table name. The other tables are empty."""
+    return lambda **rows: samples.write_tables(tmp_path_factory.mktemp("tables"), rows)
+
+
+@pytest.fixture
+def corpus_of(tables_of):
+    """Write a folder of tables whose ``corpus_lines`` are these texts."""
+    return lambda texts: tables_of(corpus_lines=[(1, n, text, None, samples.at()) for n, text in enumerate(texts)])
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with plans_for_large_data(spark):

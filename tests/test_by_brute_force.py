@@ -12,7 +12,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from termloom.queries.registry import named_queries
+from termloom.queries import named_queries
 from tests import brute_force
 from tests.brute_force import index_terms, terms, words
 from tests.compare import assert_rows, rows_of

@@ -2,6 +2,8 @@
 
 import shutil
 
+from pyspark.sql import functions as F
+
 from termloom.cli import main
 from termloom.queries.index import POSTING_BLOCKS_SQL, TFIDF_INDEX_UPSERT_SQL
 from termloom.queries.pairs import PAIR_COUNTS_SQL
@@ -38,7 +40,7 @@ def test_a_stream_catches_up_and_exports(spark, odd_tables, tmp_path):
     command = ["stream", "watch_term_windows", str(tmp_path / "landing"), str(tmp_path / "job")]
     assert main(command, spark) == 1
     assert main([*command, "--tables", odd_tables, "--export", str(tmp_path / "out")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).where("term = 'surge'").count() > 0
+    assert spark.read.parquet(str(tmp_path / "out")).where(F.col("term") == "surge").count() > 0
 
 
 def test_stored_tables_are_updated_and_exported(spark, odd_tables, tmp_path):

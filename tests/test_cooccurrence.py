@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from termloom.operators import cooccurrence, pair_buffers, pairs, stripes
+from termloom.operators import cooccurrence
+from termloom.queries import pairs
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES, odd_lines, prose
@@ -17,8 +19,14 @@ from tests.samples import ODD_LINES, odd_lines, prose
 @pytest.fixture
 def tiny_blocks(monkeypatch):
     """Treat most lines as long ones."""
-    monkeypatch.setattr(pairs, "LONG_LINE_BYTES", 6)
-    monkeypatch.setattr(pairs, "BLOCK_TERMS", 3)
+    monkeypatch.setattr(cooccurrence, "LONG_LINE_BYTES", 6)
+    monkeypatch.setattr(cooccurrence, "BLOCK_TERMS", 3)
+
+
+def merged_occurrences(spark, tables_of, occurrences):
+    """Hand in every occurrence's stripe, and merge them."""
+    stripes = rows_of(occurrences.select("file_id", "w1", "stripe"))
+    return pairs.merge_stripes(spark, tables_of(keyed_stripes=stripes))
 
 
 def test_pairs_have_a_direction_and_stay_on_their_line(lines_of):
@@ -35,13 +43,13 @@ def test_pairs_have_a_direction_and_stay_on_their_line(lines_of):
     )
 
 
-def test_repeated_terms_pair_by_position(lines_of):
-    lines = lines_of(["a b a b"])
+def test_repeated_terms_pair_by_position(spark, lines_of, corpus_of, tables_of):
+    lines, occurrences = lines_of(["a b a b"]), pairs.occurrence_stripes(spark, corpus_of(["a b a b"]))
     assert_rows(
-        stripes.occurrence_stripes(lines),
+        occurrences.select("pos", "w1", "stripe"),
         [(0, "a", (("a", 1), ("b", 2))), (1, "b", (("a", 1), ("b", 1))), (2, "a", (("b", 1),)), (3, "b", ())],
     )
-    merged = stripes.merge_stripes(stripes.occurrence_stripes(lines))
+    merged = merged_occurrences(spark, tables_of, occurrences)
     assert_rows(merged, [("a", (("a", 1), ("b", 3))), ("b", (("a", 1), ("b", 1)))])
     assert_rows(cooccurrence.marginals(lines), [("a", 4), ("b", 2)])
 
@@ -58,19 +66,20 @@ def test_followers_that_sort_first_get_their_true_share(lines_of):
 
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.sampled_from("abcD."), max_size=14).map(" ".join), min_size=10, max_size=30))
-def test_every_route_to_the_matrix_gives_the_same_cells(lines_of, tiny_blocks, texts):
-    lines = lines_of(texts + ODD_LINES)
+def test_every_route_to_the_matrix_gives_the_same_cells(spark, lines_of, corpus_of, tables_of, tiny_blocks, texts):
+    lines, tables = lines_of(texts + ODD_LINES), corpus_of(texts + ODD_LINES)
     expected = [(*pair, count) for pair, count in brute_force.pair_counts(texts + ODD_LINES).items()]
     assert_rows(cooccurrence.pair_counts(lines), expected)
-    assert_rows(pairs.forward_pairs(lines).groupBy("w1", "w2").count(), expected)
-    assert_rows(cooccurrence.pair_counts_by_stripes(lines), expected)
-    assert_rows(stripes.sum_stripes(stripes.occurrence_stripes(lines)), expected)
+    assert_rows(pairs.forward_pairs(spark, tables).groupBy("w1", "w2").count(), expected)
+    assert_rows(cooccurrence.merge_partial_stripes(cooccurrence.LinePairs(lines)), expected)
+    merged = merged_occurrences(spark, tables_of, pairs.occurrence_stripes(spark, tables))
+    assert_rows(merged.select("w1", F.inline("stripe")), expected)
 
 
 @pytest.mark.parametrize(("pairs_per_task", "buffer_pairs"), [(10**9, 10**6), (30_000, 500), (10**9, 1)])
 def test_merging_partial_stripes_gives_the_same_cells(frame, as_if_huge, monkeypatch, pairs_per_task, buffer_pairs):
-    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", pairs_per_task)
-    monkeypatch.setattr(pair_buffers, "BUFFER_PAIRS", buffer_pairs)
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", pairs_per_task)
+    monkeypatch.setattr(cooccurrence, "BUFFER_PAIRS", buffer_pairs)
     rows = [(file_id if file_id > 1 else None, line) for file_id, _, line, _, _ in odd_lines()]
     expected = [
         (group, *pair, count)
@@ -102,18 +111,18 @@ def test_a_large_input_is_read_twice(spark, lines_of, as_if_huge):
 
 def test_a_long_line_is_stored_once_and_gets_tasks_by_its_pairs(lines_of):
     n_terms = 80_000
-    line_pairs = pairs.LinePairs(lines_of(["ab " * n_terms]))
-    assert line_pairs._blocks.frame.selectExpr("sum(size(terms))").first()[0] == n_terms
+    line_pairs = cooccurrence.LinePairs(lines_of(["ab " * n_terms]))
+    assert line_pairs._blocks.frame.agg(F.sum(F.size("terms"))).first()[0] == n_terms
     plan = cooccurrence.merge_partial_stripes(line_pairs)._jdf.queryExecution().executedPlan().toString()
     widths = {int(width) for width in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)}
-    assert widths == {n_terms**2 // 2 // pairs.PAIRS_PER_TASK}
+    assert widths == {n_terms**2 // 2 // cooccurrence.PAIRS_PER_TASK}
 
 
-def test_blocks_keep_the_positions_of_a_long_line(lines_of, tiny_blocks):
+def test_blocks_keep_the_positions_of_a_long_line(spark, corpus_of, tiny_blocks):
     line = prose(random.Random(1), 12)
     terms = brute_force.terms(line)
     expected = [(pos, term, tuple(sorted(Counter(terms[pos + 1 :]).items()))) for pos, term in enumerate(terms)]
-    assert_rows(stripes.occurrence_stripes(lines_of([line])), expected)
+    assert_rows(pairs.occurrence_stripes(spark, corpus_of([line])).select("pos", "w1", "stripe"), expected)
 
 
 def test_billions_of_pairs_on_one_line_are_counted_without_listing_them(lines_of):
@@ -123,15 +132,15 @@ def test_billions_of_pairs_on_one_line_are_counted_without_listing_them(lines_of
     assert_rows(cooccurrence.pair_counts(lines_of(["a b " * n])), expected)
 
 
-def test_segments_join_up_to_the_whole_stripe(lines_of):
-    cells = cooccurrence.pair_counts(lines_of([prose(random.Random(2), 40)]))
+def test_segments_join_up_to_the_whole_stripe(spark, corpus_of):
+    tables = corpus_of([prose(random.Random(2), 40)])
     joined: dict[str, tuple] = {}
-    for w1, _, segment in sorted(rows_of(stripes.to_stripe_segments(cells, width=4))):
+    for w1, _, segment in sorted(rows_of(pairs.term_stripe_segments(spark, tables, width=4))):
         assert len(joined.get(w1, ())) % 4 == 0 and 1 <= len(segment) <= 4
         joined[w1] = joined.get(w1, ()) + segment
-    assert_rows(stripes.to_stripes(cells), joined.items())
+    assert_rows(pairs.term_stripes(spark, tables), joined.items())
 
 
-def test_the_reach_of_a_window_is_adjustable(lines_of):
-    near = cooccurrence.windowed_counts(lines_of(["a b b c"]), reach=2)
+def test_the_reach_of_a_window_is_adjustable(spark, corpus_of):
+    near = pairs.windowed_cooccurrence(spark, corpus_of(["a b b c"]), reach=2)
     assert_rows(near, [("a", "b", 2, 1.5), ("b", "b", 1, 1.0), ("b", "c", 2, 1.5)])

@@ -7,10 +7,15 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from termloom.graph.centrality import term_centrality
-from termloom.graph.communities import term_communities
-from termloom.graph.components import connected_components
-from termloom.graph.links import association_groups, line_frequencies, shortest_paths, strong_links
+from termloom.operators.components import connected_components
+from termloom.queries.graph import (
+    line_frequencies,
+    shortest_paths,
+    strong_links,
+    term_association_groups,
+    term_centrality,
+    term_communities,
+)
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES, odd_lines, themed_text
@@ -31,16 +36,16 @@ def solved_centrality(lines):
     return list(zip(terms, scores.tolist()))
 
 
-def test_centrality_solves_the_walk_with_traps_and_dead_ends(lines_of):
+def test_centrality_solves_the_walk_with_traps_and_dead_ends(spark, corpus_of):
     lines = [row[2] for row in odd_lines()] + ["trap trap", "ka trap", "ping pong", "pong ping", "lo ping"]
-    scores = rows_of(term_centrality(lines_of(lines)))
+    scores = rows_of(term_centrality(spark, corpus_of(lines)))
     assert_rows(scores, solved_centrality(lines), tolerance=1e-3)
     assert sum(score for _, score in scores) == pytest.approx(1, abs=1e-9)
 
 
 @pytest.mark.parametrize("lines", [["a", "b"], ["a b", "b a", "c a"]])
-def test_centrality_of_tiny_graphs_without_broadcasts(lines_of, as_if_huge, lines):
-    assert_rows(term_centrality(lines_of(lines)), solved_centrality(lines), tolerance=1e-3)
+def test_centrality_of_tiny_graphs_without_broadcasts(spark, corpus_of, as_if_huge, lines):
+    assert_rows(term_centrality(spark, corpus_of(lines)), solved_centrality(lines), tolerance=1e-3)
 
 
 @pytest.mark.parametrize("modest_pairs", [-1, 10**9])
@@ -63,24 +68,24 @@ def test_components_of_a_long_chain_and_a_star(frame):
     assert_rows(found, [*((term, "c000") for term in chain), ("hub", "hub"), *((leaf, "hub") for _, leaf in star)])
 
 
-def test_groups_count_their_terms_and_each_term_its_links(lines_of):
-    groups = association_groups(lines_of(["b a", "b c", "d c", "x y"] * 3 + ["a x"] * 2))
+def test_groups_count_their_terms_and_each_term_its_links(spark, corpus_of):
+    groups = term_association_groups(spark, corpus_of(["b a", "b c", "d c", "x y"] * 3 + ["a x"] * 2))
     chain = [("a", "a", 4, 1), ("b", "a", 4, 2), ("c", "a", 4, 2), ("d", "a", 4, 1)]
     assert_rows(groups, [*chain, ("x", "x", 2, 1), ("y", "x", 2, 1)])
 
 
 def test_shortest_paths_prefer_the_first_step_in_byte_order(links_of, frame, monkeypatch):
-    monkeypatch.setattr("termloom.graph.links.MAX_STORED_LEVELS", 3)
+    monkeypatch.setattr("termloom.queries.graph.MAX_STORED_LEVELS", 3)
     links = links_of([("a", "c"), ("a", "b"), ("b", "c"), ("b", "d"), ("c", "d"), ("d", "e"), ("x", "y")])
     paths = shortest_paths(links, frame([("a",), ("alone",)], "term string"))
     from_a = [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b"), ("e", 3, "d")]
     assert_rows(paths, [*(("a", *step) for step in from_a), ("alone", "alone", 0, None)])
 
 
-def test_communities_recover_planted_themes(lines_of):
+def test_communities_recover_planted_themes(spark, corpus_of):
     rng = random.Random(2)
     lines = [themed_text(rng, n % 5, 8) for n in range(400)] + ODD_LINES
-    rows = rows_of(term_communities(lines_of(lines)))
+    rows = rows_of(term_communities(spark, corpus_of(lines)))
     community = {term: name for term, name, _ in rows}
 
     assert sorted(term for term, _, _ in rows) == sorted({term for line in lines for term in brute_force.terms(line)})
@@ -91,8 +96,8 @@ def test_communities_recover_planted_themes(lines_of):
     assert sizes[community["solo"]] == 1
 
 
-def test_communities_split_two_cliques_at_their_bridge(lines_of, as_if_huge):
-    rows = term_communities(lines_of(["a b c"] * 3 + ["x y z"] * 3 + ["c x", "p q", "alone alone"]))
+def test_communities_split_two_cliques_at_their_bridge(spark, corpus_of, as_if_huge):
+    rows = term_communities(spark, corpus_of(["a b c"] * 3 + ["x y z"] * 3 + ["c x", "p q", "alone alone"]))
     expected = {"c": "abc", "x": "xyz", "p": "pq"}
     members = [(term, name, len(terms)) for name, terms in expected.items() for term in terms]
     assert_rows(rows, [*members, ("alone", "alone", 1)])

@@ -4,19 +4,20 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.operators import tfidf
-from termloom.operators.index import posting_blocks
 from termloom.queries import index
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import odd_records
 
 
-def test_records_count_separately_except_in_term_frequencies(docs_of):
-    docs, half = docs_of([(1, "a b"), (1, "A"), (2, "  b "), (3, None)]), math.log10(2)
-    assert_rows(tfidf.corpus_size(docs), [(4, 3, 1, 4, 2, 3)])
-    assert_rows(tfidf.document_frequency(docs), [("a", 2), ("b", 2)])
+def test_records_count_separately_except_in_term_frequencies(spark, docs_of, tables_of):
+    records = [(1, "a b"), (1, "A"), (2, "  b "), (3, None)]
+    docs, tables, half = docs_of(records), tables_of(doc_records=records), math.log10(2)
+    assert_rows(index.corpus_size(spark, tables), [(4, 3, 1, 4, 2, 3)])
+    assert_rows(index.document_frequency(spark, tables), [("a", 2), ("b", 2)])
     assert_rows(tfidf.tfidf(docs), [("a", 1, 2 * half), ("b", 1, half), ("b", 2, half)])
 
 
@@ -26,11 +27,12 @@ def test_both_routes_to_the_weights_agree_with_brute_force(docs_of):
     assert_rows(tfidf.tfidf(docs), [(term, doc_id, weight) for term, doc_id, _, _, weight in expected])
 
 
-def test_a_term_in_every_document_is_cut_into_full_blocks(spark, many_partitions):
-    docs = spark.range(-100, 200).selectExpr("id AS doc_id", "'all all' AS text")
+def test_a_term_in_every_document_is_cut_into_full_blocks(spark, tables_of, many_partitions):
+    tables = tables_of(doc_records=[(doc_id, "all all") for doc_id in range(-100, 200)])
     starts = enumerate(range(-100, 200, 128))
     blocks = [(number, tuple(range(start, min(start + 128, 200)))) for number, start in starts]
-    assert_rows(posting_blocks(docs), [("all", number, ids, (2,) * len(ids), 0.0) for number, ids in blocks])
+    expected = [("all", number, ids, (2,) * len(ids), 0.0) for number, ids in blocks]
+    assert_rows(index.posting_blocks(spark, tables), expected)
 
 
 def test_the_stored_dictionary_is_sorted_across_its_files(spark, odd_tables, tmp_path, many_partitions):
@@ -46,6 +48,6 @@ def test_the_exported_matrix_and_its_terms_give_the_weights_back(spark, odd_tabl
     index.document_unit_vectors(spark, odd_tables, folder)
     joined = spark.read.parquet(f"{folder}/matrix").join(spark.read.parquet(f"{folder}/terms"), "term_id")
     expected = [(term, doc_id, weight) for term, doc_id, _, _, weight in brute_force.postings(odd_records())]
-    assert_rows(joined.selectExpr("term", "doc_id", "unit_weight * norm"), expected)
+    assert_rows(joined.select("term", "doc_id", F.col("unit_weight") * F.col("norm")), expected)
     with pytest.raises(FileExistsError):
         index.document_unit_vectors(spark, odd_tables, folder)

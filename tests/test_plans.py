@@ -8,12 +8,18 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.plans.joins import RepeatedLookup, lookup, tiled_join
+from termloom.plans.joins import RepeatedLookup, Salting, lookup, tiled_join
 from termloom.plans.ranking import pack_blocks, sums_before, with_ids
-from termloom.plans.salting import Salting
-from termloom.plans.scratch import WAREHOUSE_SETTING, scratch_path, shared_folder
-from termloom.plans.sized import BROADCAST_SETTING, checkpoint, measure, store
-from termloom.plans.spread import guessed_bytes
+from termloom.plans.sized import (
+    BROADCAST_SETTING,
+    WAREHOUSE_SETTING,
+    checkpoint,
+    guessed_bytes,
+    measure,
+    scratch_path,
+    shared_folder,
+    store,
+)
 from termloom.queries import index, pairs, vocabulary
 from termloom.session import session_settings
 from tests.compare import assert_rows, rows_of
@@ -42,9 +48,10 @@ def test_null_keys_match_on_request(frame, as_if_huge):
     assert_rows(lookup(rows, table, "key", match_nulls=True), [(None, n, "found") for n in range(9)])
 
 
-@pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
-def test_a_hot_key_is_spread_over_the_partitions(spark, as_if_huge, many_partitions, payload):
-    rows = spark.range(6000, numPartitions=40).selectExpr("if(id % 2 = 0, -1, id % 500) AS key", f"{payload} AS n")
+@pytest.mark.parametrize("step", [1, 0], ids=["distinct rows", "exact copies"])
+def test_a_hot_key_is_spread_over_the_partitions(spark, as_if_huge, many_partitions, step):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(6000, numPartitions=40).select(key.alias("key"), (F.col("id") * step).alias("n"))
     table = measure(spark.range(-1, 500).toDF("key"))
     assert largest_partition_share(lookup(rows, table, "key")) < 0.25
 
@@ -57,10 +64,10 @@ def test_each_of_many_hot_keys_gets_salts_for_its_share(spark):
 
 
 def test_a_loop_shuffles_its_large_side_once(spark, as_if_huge):
-    rows = store(spark.range(300).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")).frame
+    rows = store(spark.range(300).select((F.col("id") % 2 * F.col("id")).alias("key"), "id")).frame
     with RepeatedLookup(rows, "key") as repeated:
         for step in range(2):
-            table = measure(spark.range(100).selectExpr("id AS key", f"id + {step} AS value"))
+            table = measure(spark.range(100).toDF("key").withColumn("value", F.col("key") + step))
             joined = repeated.join(table)
             assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
             assert_rows(joined, rows_of(rows.join(table.frame, "key")))
@@ -77,14 +84,15 @@ def test_a_long_loop_of_self_joins_stays_quick_to_plan(spark):
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     rows = spark.range(10).toDF("key")
     with session_settings(spark, {BROADCAST_SETTING: "10000"}):
-        for value, is_small in [("'x'", True), ("repeat('x', 2000)", False), ("array(repeat('x', 2000))", False)]:
-            table = checkpoint(rows.selectExpr("key", f"{value} AS value"))
+        for value, is_small in [("x", True), ("x" * 2000, False), (["x" * 2000], False)]:
+            table = checkpoint(rows.withColumn("value", F.lit(value)))
             assert ("SortMergeJoin" not in plan_of(lookup(rows, table, "key"))) == is_small
 
 
 def test_a_tiled_join_spreads_one_key_and_loses_nothing(spark, as_if_huge, many_partitions):
     def side(name, rows):
-        return spark.range(rows).selectExpr("'hot' AS key", f"id AS {name}", "30 AS n_left", "20 AS n_right")
+        values = spark.range(rows).select(F.lit("hot"), "id", F.lit(30), F.lit(20))
+        return values.toDF("key", name, "n_left", "n_right")
 
     joined = tiled_join(side("a", 30), side("b", 20), ["key"], "n_left", "n_right")
     assert_rows(joined, [("hot", a, b) for a in range(30) for b in range(20)])
@@ -97,11 +105,11 @@ def test_running_sums_carry_over_between_ranges(frame, many_partitions):
     summed = sums_before(rows, ["group"], ["n"], place=F.lit(1), total=F.col("n"))
     expected = [(group, n, n, sum(range(n))) for group, size in sizes.items() for n in range(size)]
     assert_rows(summed, expected)
-    assert largest_partition_share(summed.where("place + total >= 0")) < 0.5
+    assert largest_partition_share(summed.where(F.col("place") + F.col("total") >= 0)) < 0.5
 
 
 def test_blocks_run_across_ranges(spark, many_partitions):
-    blocks = pack_blocks(spark.range(100).selectExpr("'hot' AS term", "id"), "term", ["id"], 16)
+    blocks = pack_blocks(spark.range(100).withColumn("term", F.lit("hot")), "term", ["id"], 16)
     assert_rows(blocks, [("hot", b, tuple((n,) for n in range(16 * b, min(16 * b + 16, 100)))) for b in range(7)])
 
 
@@ -133,7 +141,7 @@ def test_without_a_checkpoint_folder_a_shared_warehouse_serves(spark, tmp_path):
 
 
 def test_ids_are_unique_and_follow_the_key(spark, many_partitions):
-    keys = spark.range(500).selectExpr("string(id) AS key").repartition(5)
+    keys = spark.range(500).select(F.col("id").cast("string").alias("key")).repartition(5)
     assert_rows(with_ids(keys, "key", "id"), [(key, n) for n, key in enumerate(sorted(map(str, range(500))))])
 
 

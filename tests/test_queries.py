@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from termloom.queries.registry import Query, named_queries, sql_definition
+from termloom.queries import Query, named_queries, sql_definition
 from tests.compare import assert_matches_sql
 from tests.settings import plans_for_large_data
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from termloom.queries import index, pairs, search
+from termloom.queries import index, pairs, search, similarity
 from tests.compare import assert_rows
 
 
@@ -21,7 +21,8 @@ def lose_some_map_outputs(spark) -> int:
 
 
 @pytest.mark.parametrize(
-    "query", [pairs.relative_frequency, index.document_keywords, search.bm25_search, search.related_document_pairs]
+    "query",
+    [pairs.relative_frequency, index.document_keywords, search.bm25_search, similarity.related_document_pairs],
 )
 def test_salted_and_tiled_shuffles_can_be_redone_in_part(spark, odd_tables, as_if_huge, many_partitions, query):
     result = query(spark, odd_tables)

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from termloom.operators import pair_buffers
-from termloom.operators.sketches import PairSketch, heavy_pairs
+from termloom.operators import cooccurrence
 from termloom.queries import estimates
+from termloom.queries.estimates import PairSketch
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import read_rows
@@ -61,12 +61,13 @@ def test_heavy_pairs_keep_their_bounds(spark, tables):
 
 
 @pytest.mark.parametrize("arrange", [list, sorted])
-def test_heavy_pairs_keep_their_bounds_whether_spread_thin_or_bunched(lines_of, monkeypatch, arrange):
-    monkeypatch.setattr(pair_buffers, "BUFFER_PAIRS", 20_000)
+def test_heavy_pairs_keep_their_bounds_whether_spread_thin_or_bunched(spark, corpus_of, monkeypatch, arrange):
+    monkeypatch.setattr(cooccurrence, "BUFFER_PAIRS", 20_000)
     lines = [
         f"hot n{n % 2}" if n % 3 == 0 else f"thin n{n % 7}" if n % 5 == 0 else f"a{n % 900} b" for n in range(9_000)
     ]
-    assert_heavy(rows_of(heavy_pairs(lines_of(arrange(lines)), one_in=55)), brute_force.pair_counts(lines), 55)
+    heavy = estimates.approx_heavy_pairs(spark, corpus_of(arrange(lines)), one_in=55)
+    assert_heavy(rows_of(heavy), brute_force.pair_counts(lines), 55)
 
 
 def test_looked_up_counts_are_never_low_and_seldom_high(spark, tables):

@@ -10,12 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from termloom.operators.counts import sum_by_key
-from termloom.sources import files, keyed_text, odd_files
+from termloom.operators.counts import merge_counts
+from termloom.queries.text import parse_document_lines
+from termloom.sources import files, keyed_text
 from termloom.sources.batch_table import BatchTable
-from termloom.sources.document_lines import load_documents, parse_documents
-from termloom.sources.tables import SCHEMAS
-from termloom.sources.text import read_lines, read_tree, to_lines, write_lines
+from termloom.sources.text import parse_documents, read_lines, read_tree, to_lines, write_lines
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import UPLOADS, odd_document_lines
@@ -44,7 +43,7 @@ def test_a_single_compressed_file_is_read(spark, tmp_path):
 
 @pytest.mark.parametrize("arrow_reaches_store", [True, False])
 def test_compression_takes_both_the_name_and_the_first_bytes(spark, tmp_path, monkeypatch, arrow_reaches_store):
-    monkeypatch.setattr(odd_files, "can_open", lambda path: arrow_reaches_store)
+    monkeypatch.setattr("termloom.sources.text.can_open", lambda path: arrow_reaches_store)
     contents = {"a.gz": gzip.compress(b"BZh9"), "b.bz2": bz2.compress(b"BZh9"), "c.gz": b"BZh9", "d.bz2": b"BZh9"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
@@ -115,12 +114,11 @@ def test_a_stopped_write_is_not_marked_complete(spark, lines_of, tmp_path):
         keyed_text.read_output(spark, str(tmp_path / "out"), keyed_text.WORD_COUNTS)
 
 
-def test_records_are_stored_and_bad_ids_quarantined(spark, frame, tmp_path):
+def test_records_are_stored_and_bad_ids_quarantined(spark, tables_of, tmp_path):
     rows = odd_document_lines()
-    lines = frame(rows, SCHEMAS["doc_lines"]).select("line_id", "line")
     parsed = [(line_id, line, brute_force.record(line)) for line_id, _, line, _ in rows]
 
-    stored = load_documents(lines, str(tmp_path / "out"))
+    stored = parse_document_lines(spark, tables_of(doc_lines=rows), str(tmp_path / "out"))
     assert_rows(stored, [(line_id, *record) for line_id, _, record in parsed if record])
     bad = [(line_id, line) for line_id, line, record in parsed if not record and (line or "").strip(" ")]
     assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")), bad)
@@ -141,7 +139,7 @@ class TestBatchTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return BatchTable(spark, str(tmp_path), self.SCHEMA, lambda rows: sum_by_key(rows, ["key"]), max_parts=2)
+        return BatchTable(spark, str(tmp_path), self.SCHEMA, lambda rows: merge_counts(rows, ["key"]), max_parts=2)
 
     def test_it_starts_empty(self, table):
         assert table.read().columns == ["key", "cnt"]
@@ -155,12 +153,12 @@ class TestBatchTable:
         assert table.batches() == ["b1", "b2", "b3", "b4"]
         assert len(table.unused_folders()) == 2
 
-    def test_small_batches_do_not_rewrite_a_large_one(self, spark, table, frame):
-        table.add("large", spark.range(20_000).selectExpr("string(id) AS key", "1L AS cnt"))
+    def test_small_batches_do_not_rewrite_a_large_one(self, table, frame):
+        table.add("large", frame([(str(n), 1) for n in range(20_000)], self.SCHEMA))
         for n in range(3):
             table.add(f"small{n}", frame([("7", 1)], self.SCHEMA))
         assert [folder.split(".")[-2] for folder in table.unused_folders()] == ["small0", "small1"]
-        assert_rows(table.read().where("cnt > 1"), [("7", 4)])
+        assert_rows(table.read().where(F.col("cnt") > 1), [("7", 4)])
 
     def test_a_stopped_batch_changes_nothing_and_can_be_retried(self, table, frame):
         rows = frame([("a", 1)], self.SCHEMA)

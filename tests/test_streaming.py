@@ -7,14 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from termloom.operators.search import matching_records, search_terms
-from termloom.operators.watch import watch_list
-from termloom.plans.spread import shuffle_width
+from termloom.operators.counts import watch_list
+from termloom.operators.tfidf import search_terms
 from termloom.sources.batch_table import BatchTable
-from termloom.sources.tables import SCHEMAS, stream_table
-from termloom.streaming.counts import DailyTermCounts, PairFrequencies, WordCounts
-from termloom.streaming.documents import LiveIndex, SearchAlerts
-from termloom.streaming.watch import WatchTermBursts, WatchTermWindows
+from termloom.sources.tables import SCHEMAS
+from termloom.streaming import (
+    DailyTermCounts,
+    LiveIndex,
+    PairFrequencies,
+    SearchAlerts,
+    WatchTermBursts,
+    WatchTermWindows,
+    WordCounts,
+    matching_records,
+)
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.samples import at, odd_document_lines, odd_lines, to_arrow
@@ -30,7 +36,7 @@ def feed(spark, tmp_path):
         for rows in deliveries:
             pq.write_table(to_arrow(rows, SCHEMAS[table]), landing / f"{len(list(landing.iterdir()))}.parquet")
         job = job_class(spark, str(tmp_path / "job"), *sides)
-        job.catch_up(stream_table(spark, str(landing), table, files_per_batch=1))
+        job.catch_up(spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(str(landing)))
         return job
 
     return deliver
@@ -68,10 +74,11 @@ def test_a_batch_stored_just_before_a_crash_counts_once(feed, monkeypatch, job_c
 
 def test_a_running_job_has_its_own_number_of_state_partitions(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    job, width = WordCounts(spark, str(tmp_path / "job")), shuffle_width(spark)
-    query = job.start(stream_table(spark, str(tmp_path / "landing"), "corpus_lines"), "1 second", partitions=2)
+    job, width = WordCounts(spark, str(tmp_path / "job")), spark.conf.get("spark.sql.shuffle.partitions")
+    stream = spark.readStream.schema(SCHEMAS["corpus_lines"]).parquet(str(tmp_path / "landing"))
+    query = job.start(stream, "1 second", partitions=2)
     try:
-        assert shuffle_width(spark) == width and job.read().isEmpty()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == width and job.read().isEmpty()
         pq.write_table(to_arrow([(1, 0, "a a", None, at())], SCHEMAS["corpus_lines"]), tmp_path / "first")
         (tmp_path / "first").rename(tmp_path / "landing" / "first")
         query.processAllAvailable()

@@ -8,11 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termloom.functions import tokens
-from termloom.functions.arrays import histogram
-from termloom.functions.dates import utc_day, utc_week
-from termloom.functions.numbers import exact_product
+from termloom.functions.columns import exact_product, histogram, utc_day, utc_week
 from termloom.operators.counts import letter_count, merge_counts, word_count
-from termloom.operators.tokenize import word_tokens
+from termloom.queries.text import word_tokens
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.samples import ODD_LINES
@@ -55,13 +53,13 @@ def test_only_a_first_character_that_is_a_basic_letter_counts(lines_of):
     assert_rows(counts, [("a", 2), ("i", 1), ("é", 2), ("中", 1)])
 
 
-def test_word_tokens_carry_position_and_initial(lines_of):
+def test_word_tokens_carry_position_and_initial(spark, corpus_of):
     expected = [
         (pos, word, brute_force.initial_letter(word))
         for line in ODD_LINES
         for pos, word in enumerate(brute_force.words(line))
     ]
-    assert_rows(word_tokens(lines_of(ODD_LINES)), expected)
+    assert_rows(word_tokens(spark, corpus_of(ODD_LINES)).select("pos", "word", "letter"), expected)
 
 
 def test_sums_pass_32_bits(frame):
