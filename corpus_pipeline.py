@@ -7,17 +7,18 @@ operator says what it does with such rows when it is run alone.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.byte_bpe import encode
+from termloom.llm.byte_bpe import encode, multilingual_vocabulary
 from termloom.llm.decontamination import drop_contaminated
-from termloom.llm.inputs import multilingual_vocabulary, read_table, read_texts
 from termloom.llm.jaccard_join import drop_near_duplicates
 from termloom.llm.quality_rules import keep_good
 from termloom.llm.substring_dedup import cut_repeats
-from termloom.plans.scratch import scratch_path
-from termloom.sources.tables import write_table
+from termloom.plans.sized import scratch_path, spread_small_input
+from termloom.session import DEFAULT_SETTINGS
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is quoted from the table ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         shared checkpoint folder, and last until the application exits.
     """
     output = output or scratch_path(spark, "pipeline")
-    docs = read_texts(spark, sf_dir, "documents")
+    docs = spread_small_input(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{output}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus_pipeline").config(map=DEFAULT_SETTINGS).getOrCreate()
+    run(session, args.tables, args.output)

@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code over the rows of a DataFrame, a small slice at a time."""
+"""Running NumPy and Arrow code over documents a small slice at a time, while their other columns pass by."""
 
 from __future__ import annotations
 
@@ -9,10 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Ids may be missing or repeated, so a document is known by its id and the hash of its text together.
+# Documents are ordered the same way, with those that lack an id last.
+KEY = ("rank", "text_hash")
+NO_ID_RANK = 2**63 - 1
+
 # Working arrays take tens of bytes for each byte of text, so slices are kept small. A row is never split.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
@@ -24,6 +30,23 @@ _TRANSFER_BYTES = 4 * SLICE_BYTES
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def key_columns() -> list[Column]:
+    """The columns of `KEY`, from ``doc_id`` and ``text``."""
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID_RANK))
+    return [rank.alias("rank"), F.xxhash64("text").alias("text_hash")]
+
+
+def stow(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """``[text, stowed, *columns]``, where ``stowed`` is a struct of all columns of `docs` but the text."""
+    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
+    return docs.select(F.make_valid_utf8("text").alias("text"), F.struct(*others).alias("stowed"), *columns)
+
+
+def unstow(stowed: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo `stow`, giving the columns of `like` in their order."""
+    return stowed.select(*(name if name == "text" else F.col("stowed")[name].alias(name) for name in like.columns))
+
+
 def map_slices(
     frame: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import math
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -12,13 +13,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from termloom.llm.batches import bounds_of, list_bounds, map_slices_with, to_python
-from termloom.llm.rows import valid_text
+from termloom.plans.sized import spread_small_input
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that GPT-2 and its relatives split text with. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task remembers the ids of up to so many pieces, and of up to so many bytes of ids.
@@ -28,6 +30,23 @@ CACHED_BYTES = 16 << 20
 _ID = np.dtype("<i4")
 
 
+def bpe_round_trip(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again; report its tokens' number and digests of the ids and the bytes."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    vocabulary = multilingual_vocabulary(tokenizer_dir)
+    return decode(encode(docs, vocabulary, offsets=False), vocabulary).select(
+        "doc_id",
+        (F.length("packed_ids") / _ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary in `RANK_FILE`, from a folder that defaults to the environment variable ``TOKENIZER_DIR``."""
+    return Vocabulary.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def byte_table() -> dict[int, str]:
     """The character that stands for each byte in a token: itself if it is visible, else one from U+0100 on."""
     visible = {byte: chr(byte) for byte in range(256) if chr(byte).isprintable() and not chr(byte).isspace()}
@@ -85,7 +104,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, verify
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, vocabulary.merges, vocabulary.pattern))
     schema = "n_tokens long, ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
-    texts = docs.select("doc_id", valid_text("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     return map_slices_with(texts, lambda: _Encoder(Vocabulary(*shared.value), offsets, verify), schema, ["doc_id"])
 
 

@@ -10,13 +10,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import bounds_of, map_slices, map_slices_with, to_columns, to_python
-from termloom.llm.rows import stow, unstow, valid_text
+from termloom.llm.batches import bounds_of, map_slices, map_slices_with, stow, to_columns, to_python, unstow
 from termloom.llm.words import ALPHANUMERIC, Words, merge_ranges
-from termloom.plans.sized import Sized, checkpoint
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of so many of its words is hit.
@@ -28,6 +27,48 @@ _RANGES = "array<struct<start: int, end: int>>"
 _HITS = f"n_words long, n_hit long, hit_words {_RANGES}, spans {_RANGES}, items array<string>"
 
 
+def benchmark_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Report for every document which benchmark items it quotes, and whether that contaminates it."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    benchmark = spark.read.parquet(f"{table_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, text, false AS is_item FROM documents UNION ALL SELECT item_id, text, true FROM benchmark
+), split AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM texts
+), items AS (
+    SELECT id::VARCHAR AS item, words, least(len(words), 13) AS width FROM split WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT item, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM items
+), runs AS (
+    SELECT id, width, unnest(range(1, len(words) - width + 2)) AS start,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    FROM split, (SELECT DISTINCT width FROM items) WHERE NOT is_item
+), hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS item_list
+    FROM (SELECT id, item, unnest(range(start, start + width)) AS word FROM runs JOIN windows USING (run)) GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(item_list, '')) AS items_sha256, coalesce(20 * n_hit >= len(words), false) AS contaminated
+FROM split LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -86,7 +127,7 @@ def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> Sized:
         ]
         return to_columns(found, 2)
 
-    text = F.explode(F.array(*map(valid_text, fields))).alias("text")
+    text = F.explode(F.array(*map(F.make_valid_utf8, fields))).alias("text")
     texts = benchmark.select(F.col("item_id").cast("string").alias("item"), text)
     return checkpoint(map_slices(texts, cut, "window binary, item string").distinct())
 

@@ -1,4 +1,5 @@
-"""An exact self-join on the Jaccard similarity of word shingles, by multiple prefix filters (Rong et al. 2013).
+"""
+An exact self-join on the Jaccard similarity of word shingles, by multiple prefix filters (Rong et al. 2013).
 
 Sort every set by one global order. Two sets can reach a similarity t only if their prefixes meet, a prefix being
 the first floor((1 - t) * size) + 1 shingles. That holds for any order, so a candidate must pass the test in several.
@@ -12,25 +13,23 @@ their centre are first gathered into a cluster, within which no pair is compared
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import bind
-from termloom.functions.numbers import bucket, each_below
-from termloom.graph.components import connected_components
-from termloom.llm.batches import bounds_of, map_slices
-from termloom.llm.jaccard_tiles import TILE_SCHEMA, link_tile, shingle_sets
-from termloom.llm.rows import KEY, key_columns, stow, unstow, valid_text
-from termloom.plans.joins import even_lookup, lookup, salted_join, shuffle_join
-from termloom.plans.sized import Sized, checkpoint
-from termloom.plans.spread import shuffle_width
+from termloom.functions.columns import bind, bucket, each_below
+from termloom.llm.batches import KEY, bounds_of, key_columns, list_bounds, map_slices, stow, unstow
+from termloom.llm.words import Words, ngram_hashes, scramble
+from termloom.operators.components import connected_components
+from termloom.plans.joins import lookup, salted_join
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -40,6 +39,39 @@ ORDERS = 3
 MIN_BLOCK_LOAD, MAX_BLOCK_LOAD = 1 << 16, 1 << 19
 SMALLEST_LOAD = 256
 
+TILE_SCHEMA = "node long, root long, outside long"
+
+
+def jaccard_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Link the documents whose 4-word shingles have a Jaccard similarity of 0.85, and name each one's component."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    return jaccard_join(docs, shingle_words=4, threshold=0.85)
+
+
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), held AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN held USING (doc_id) GROUP BY doc_id
+), shares AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM held a JOIN held b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM shares JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE one <> other AND 100 * common >= 85 * (a.n_shingles + b.n_shingles - common)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
 
 def jaccard_join(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, orders: int = ORDERS
@@ -77,7 +109,7 @@ def drop_near_duplicates(
     marked = lookup(stow(docs, *key_columns()), surplus, KEY, "left", load="rows")
     kept = marked.where(F.col("leads").isNull())
     if surplus.totals["repeated_leaders"]:
-        kept = kept.unionByName(marked.where("leads").dropDuplicates(list(KEY)))
+        kept = kept.unionByName(marked.where(F.col("leads")).dropDuplicates(list(KEY)))
     return unstow(kept, docs)
 
 
@@ -97,7 +129,7 @@ class _Join:
     def label(self, docs: DataFrame) -> DataFrame:
         """``[doc_id, rank, text_hash, size]`` for each row, and for linked rows ``n_links`` and ``first``, which is
         the first document of the component."""
-        texts = docs.select("doc_id", *key_columns(), valid_text("text"))
+        texts = docs.select("doc_id", *key_columns(), F.make_valid_utf8("text").alias("text"))
         profile = checkpoint(self._sets(texts, ["doc_id", *KEY], with_shingles=False)).frame
         classes = checkpoint(
             profile.where(F.col("size") > 0)
@@ -107,15 +139,16 @@ class _Join:
 
         open_ids = self._screen(texts, profile, classes)
         open_texts = lookup(texts, open_ids, "doc_id", "left_semi", load="rows", match_nulls=True)
-        sets = shuffle_join(self._sets(open_texts).dropDuplicates(["fingerprint"]), classes, "fingerprint")
+        sets = self._sets(open_texts).dropDuplicates(["fingerprint"]).join(classes.hint("merge"), "fingerprint")
         ordered = self._rarest_first(checkpoint(sets.withColumn("node", F.monotonically_increasing_id())).frame)
 
         exact_copies = classes.where(F.col("copies") > 1).withColumn("n_links", F.col("copies") - 1)
-        verdicts = _union([exact_copies, self._near_copies(ordered)]).groupBy("fingerprint", "copies")
+        all_copies = exact_copies.unionByName(self._near_copies(ordered))
+        verdicts = all_copies.groupBy("fingerprint", "copies")
         linked = checkpoint(verdicts.agg(F.min("first").alias("first"), F.max("n_links").alias("n_links")))
         # Empty sets share a fingerprint that the table does not list, so they are kept out of the join.
         found = lookup(profile.where(F.col("size") > 0), linked, "fingerprint", "left", load="copies")
-        return _union([found, profile.where(F.col("size") == 0)])
+        return found.unionByName(profile.where(F.col("size") == 0), allowMissingColumns=True)
 
     def _sets(self, texts: DataFrame, keep: list[str] | None = None, with_shingles: bool = True) -> DataFrame:
         """Each row's ``[size, fingerprint, shingles]``. Equal sets have the same 128-bit fingerprint."""
@@ -149,16 +182,17 @@ class _Join:
 
         held = map_slices(texts.select("doc_id", "text"), low_shingles, "shingle long, doc_id long")
         counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
-        facts = [
-            counted.where(F.col("holders") == 1).select("doc_id", F.lit(True).alias("private")),
-            profile.select("doc_id", "size"),
-            classes.select("first.doc_id", F.lit(True).alias("leads")),
-        ]
+        facts = (
+            counted.where(F.col("holders") == 1)
+            .select("doc_id", F.lit(True).alias("private"))
+            .unionByName(profile.select("doc_id", "size"), allowMissingColumns=True)
+            .unionByName(classes.select("first.doc_id", F.lit(True).alias("leads")), allowMissingColumns=True)
+        )
         # Private shingles are known by id only, so they prove nothing where rows share an id.
         unproven = (F.count("size") > 1) | (F.count("private") < self._prefix_length(F.max("size")))
         is_open = (F.count("leads") > 0) & unproven
-        ids = _union(facts).groupBy("doc_id").agg(F.count("size").alias("rows"), is_open.alias("open"))
-        return checkpoint(ids.where("open").drop("open"))
+        ids = facts.groupBy("doc_id").agg(F.count("size").alias("rows"), is_open.alias("open"))
+        return checkpoint(ids.where(F.col("open")).drop("open"))
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
         """Replace ``shingles`` by ``shared``: those that another open set has too, from the rarest to the commonest.
@@ -172,7 +206,7 @@ class _Join:
         reach = self._prefix_length(F.col("size")) - (F.col("size") - F.size("shared"))
         # Sets that differ only in private shingles, as form letters do, have the same links and are searched once.
         form = F.struct("size", F.xxhash64("shared").alias("high"), F.xxhash64(F.lit(1), "shared").alias("low"))
-        described = shuffle_join(shared, sets.drop("shingles"), "node").withColumns({"reach": reach, "form": form})
+        described = shared.join(sets.drop("shingles").hint("merge"), "node").withColumns({"reach": reach, "form": form})
         return checkpoint(described.where(F.col("reach") > 0)).frame
 
     def _near_copies(self, ordered: DataFrame) -> DataFrame:
@@ -187,12 +221,12 @@ class _Join:
                 alike.alias("alike"),
             )
         )
-        found = checkpoint(self._search(even_lookup(ordered, forms.select("node", "weight"), "node"))).frame
+        found = checkpoint(self._search(ordered.join(forms.select("node", "weight").hinted, "node"))).frame
         roots = connected_components(found.select("node", F.col("root").alias("neighbour"))).frame
-        outside = _union([found.drop("root"), roots]).groupBy("node")
+        outside = found.drop("root").unionByName(roots, allowMissingColumns=True).groupBy("node")
         outside = outside.agg(F.sum("outside").alias("outside"), F.min("root").alias("root"))
 
-        joined = shuffle_join(forms.frame, outside, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        joined = forms.frame.join(outside.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
         linked = checkpoint(joined.where(F.col("alike") | (F.col("outside") > 0)))
         firsts = linked.frame.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("forms"))
         named = linked.derive(lookup(linked.frame.drop("first"), linked.derive(firsts), "root", load="forms"))
@@ -217,9 +251,9 @@ class _Join:
         totals = clusters.frame.groupBy("cluster").agg(
             F.min("node").alias("root"), F.sum("weight").alias("total"), F.count("*").alias("members")
         )
-        within = lookup(clusters.frame, clusters.derive(totals.where("members > 1")), "cluster", load="members")
+        within = lookup(clusters.frame, clusters.derive(totals.where(F.col("members") > 1)), "cluster", load="members")
         # Nodes are not negative, so this gives every other set a cluster of its own.
-        labelled = even_lookup(members, clusters.select("node", "cluster"), "node", "left")
+        labelled = members.join(clusters.select("node", "cluster").hinted, "node", "left")
         between = self._search_cells(sets, labelled.withColumn("cluster", F.coalesce("cluster", -1 - F.col("node"))))
         return between.union(within.select("node", "root", F.col("total") - F.col("weight")))
 
@@ -232,9 +266,10 @@ class _Join:
         """
         crowded = members.where(F.col("crowd") * _load() > MIN_BLOCK_LOAD)
         homes = checkpoint(crowded.groupBy("node").agg(F.min("cell").alias("cluster")))
-        housed = even_lookup(sets.select("node", "size", "weight", "shared"), homes, "node")
+        housed = sets.select("node", "size", "weight", "shared").join(homes.hinted, "node")
         centre = F.max(F.struct(F.size("shared") / F.col("size"), "node", "size", "shared")).alias("centre")
-        centres = checkpoint(housed.groupBy("cluster").agg(centre, F.count("*").alias("members")).where("members > 1"))
+        crowds = housed.groupBy("cluster").agg(centre, F.count("*").alias("members"))
+        centres = checkpoint(crowds.where(F.col("members") > 1))
 
         size, core = F.col("size"), F.size("centre.shared").cast("long")
 
@@ -254,7 +289,7 @@ class _Join:
         blocks of its own, which come last and never meet each other.
         """
         threshold, orders, counts_links = self.threshold, self.orders, self.counts_links
-        width = shuffle_width(sets.sparkSession)
+        width = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         def blocks_for(load: Column, count: Column) -> Column:
             to_fill_cluster = F.least(F.ceil(load / MIN_BLOCK_LOAD), F.lit(math.isqrt(2 * width)))
@@ -270,7 +305,7 @@ class _Join:
             F.sum("members").alias("members"),
         )
         sized = lookup(members, checkpoint(cells.where(F.col("blocks") > 0)), "cell", load="members")
-        filled = shuffle_join(sized, sets.select("node", "weight", "shared"), "node")
+        filled = sized.join(sets.select("node", "weight", "shared").hint("merge"), "node")
 
         in_main, blocks, main_blocks = F.col("cluster") == F.col("main"), F.col("blocks"), F.col("main_blocks")
         block = F.when(in_main, blocks + bucket(main_blocks, "node")).otherwise(bucket(blocks, "node"))
@@ -296,5 +331,109 @@ def _load() -> Column:
     return F.greatest("size", F.lit(SMALLEST_LOAD))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    """The distinct shingles of each text as sorted 64-bit hashes. A text with fewer words is a single shingle."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    shingles = ngram_hashes(hashes, shingle_words)
+    sets = []
+    for first, end in pairwise(words.bounds.tolist()):
+        if end - first >= shingle_words:
+            own = np.sort(shingles[first : end - shingle_words + 1])
+            sets.append(own[np.append(True, own[1:] != own[:-1])])
+        else:
+            sets.append(ngram_hashes(hashes[first:end], max(end - first, 1)))
+    return sets
+
+
+def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int, counts_links: bool) -> pa.Table:
+    """Find the links between a tile's two blocks of sets, or within its one block if it is `diagonal`.
+
+    Links are not listed. Each linked set gets one row of `TILE_SCHEMA`, with the smallest node that it reaches
+    inside the tile and the summed weight of the sets that it links with.
+
+    :param tile: ``[block, node, cluster, size, weight, shared, owned]``. ``shared`` holds the shingles that other sets
+        have too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in this tile.
+        Two sets of one ``cluster`` are known to belong together, and are neither compared nor counted.
+    :param counts_links: if false, neither are two sets that the links found so far connect.
+    """
+    rows = tile.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
+    nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
+    _, first_rows, clusters = np.unique(rows["cluster"].to_numpy(), return_index=True, return_inverse=True)
+    groups, outside = first_rows[clusters], np.zeros(len(nodes), np.int64)
+    for row, partners in _links(rows, clusters if counts_links else groups, diagonal, threshold, orders):
+        outside[row] += weights[partners].sum()
+        outside[partners] += weights[row]
+        joined = np.zeros(len(nodes), bool)
+        joined[groups[partners]] = True
+        groups[joined[groups]] = groups[row]
+    roots = nodes.copy()
+    np.minimum.at(roots, groups, nodes)
+    return pa.table({"node": nodes, "root": roots[groups], "outside": outside}).filter(outside > 0)
+
+
+def _links(
+    rows: pa.RecordBatch, labels: np.ndarray, diagonal: bool, threshold: Fraction, orders: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of the first block that has links, and the later rows with another label that it links with.
+
+    The caller may merge `labels` in place between two rows.
+    """
+    sizes, blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
+    top, bottom = threshold.numerator, threshold.denominator
+    shingles = rows["shared"].flatten()
+    shared = _Sets(shingles.dictionary_encode().indices.to_numpy(), np.diff(list_bounds(rows["shared"])))
+
+    # Private shingles come first in every order, and use up their part of each prefix.
+    reach = (bottom - top) * sizes // bottom + 1 - (sizes - shared.lengths)
+    in_prefix = np.arange(len(shingles)) - shared.bounds[shared.holders] < reach[shared.holders]
+    rarest = _Sets(shared.items[in_prefix], reach)
+    shuffles = (scramble(shingles.to_numpy().view(np.uint64), seed) for seed in range(1, orders))
+    other_prefixes = [_Sets(shared.items[np.lexsort((keys, shared.holders))][in_prefix], reach) for keys in shuffles]
+    owned = np.zeros(len(rarest.items), bool)
+    owned[rarest.bounds[rows["owned"].value_parent_indices()] + rows["owned"].flatten().to_numpy()] = True
+
+    second_block = np.searchsorted(blocks, blocks[0], "right")
+    for row in range(second_block):
+        # A pair may meet in several cells. It counts in the one that owns the first shingle which it shares.
+        meetings = rarest.first_common(row, row + 1 if diagonal else second_block)
+        others = rarest.holders[meetings[owned[meetings]]]
+        others = others[labels[others] != labels[row]]
+        others = others[bottom * np.minimum(sizes[others], sizes[row]) >= top * np.maximum(sizes[others], sizes[row])]
+        for prefixes in other_prefixes:
+            others = others[prefixes.overlaps(row, others) > 0]
+        common = shared.overlaps(row, others)
+        others = others[bottom * common >= top * (sizes[row] + sizes[others] - common)]
+        if len(others):
+            yield row, others
+
+
+class _Sets:
+    """Non-empty sets of small numbers, laid end to end."""
+
+    def __init__(self, items: np.ndarray, lengths: np.ndarray):
+        self.items = items
+        self.lengths = lengths
+        self.bounds = bounds_of(lengths)
+        self.holders = np.repeat(np.arange(len(lengths)), lengths)
+        self._marks = np.zeros(items.max() + 1, bool)
+
+    def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
+        """How many items each of the `others` has in common with set `own`."""
+        if not len(others):
+            return others
+        bounds = bounds_of(self.lengths[others])
+        places = np.repeat(self.bounds[others] - bounds[:-1], self.lengths[others]) + np.arange(bounds[-1])
+        return np.add.reduceat(self._are_in(own, self.items[places]), bounds[:-1])
+
+    def first_common(self, own: int, start: int) -> np.ndarray:
+        """For each set from `start` on that meets set `own`, the place in `items` where it first does."""
+        places = np.flatnonzero(self._are_in(own, self.items[self.bounds[start] :])) + self.bounds[start]
+        return places[np.diff(self.holders[places], prepend=-1) > 0]
+
+    def _are_in(self, own: int, items: np.ndarray) -> np.ndarray:
+        members = self.items[self.bounds[own] : self.bounds[own + 1]]
+        self._marks[members] = True
+        found = self._marks[items]
+        self._marks[members] = False
+        return found

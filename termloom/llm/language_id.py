@@ -1,4 +1,5 @@
-"""Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva 2016).
+"""
+Language identification with hyperdimensional profiles (Joshi, Halseth and Kanerva 2016).
 
 Each letter has a fixed random vector of signs. A trigram's vector binds its letters: their vectors are rotated by
 their place and multiplied. A text's profile bundles its trigrams by adding their vectors, and a language's prototype
@@ -15,12 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import bounds_of, map_slices, map_tasks, to_python
-from termloom.llm.rows import valid_text
-from termloom.plans.sized import checkpoint
+from termloom.plans.sized import checkpoint, spread_small_input
 
 DIMENSIONS = 2048
 UNDETERMINED = "und"
@@ -33,6 +33,14 @@ _LETTER_BITS = 21
 _TRIGRAM_BLOCK = 1024
 
 
+def predicted_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict the language of all of them."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_language(docs, learn_prototypes(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 @dataclass(frozen=True)
 class Prototypes:
     """The languages in ascending order, and a row of `vectors` for each."""
@@ -55,7 +63,7 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototype
         learnt = [language for language, vector in sums.items() if vector.any()]
         yield [learnt, [sums[language] for language in learnt]]
 
-    labelled = docs.select(valid_text("text"), F.col("lang").cast("string")).dropna()
+    labelled = docs.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string")).dropna()
     parts = map_tasks(labelled, bundle, "lang string, vector array<long>")
     cells = parts.select("lang", F.posexplode("vector").alias("dimension", "value"))
     totals = checkpoint(cells.groupBy("lang", "dimension").agg(F.sum("value").alias("value")))
@@ -83,7 +91,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
         nearest = [languages[best] if length else UNDETERMINED for best, length in zip(cosines.argmax(axis=1), lengths)]
         return [nearest, cosines.max(axis=1).clip(0, 1).round(9)]
 
-    texts = docs.select("doc_id", valid_text("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     return map_slices(texts, predict, "lang_pred string, score double", keep=["doc_id"])
 
 

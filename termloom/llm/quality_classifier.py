@@ -1,27 +1,30 @@
-"""Scoring documents by their text and their site together.
+"""Scoring documents by their text and their site together, with hierarchical empirical Bayes.
 
-A logistic regression weighs the text. `termloom.llm.site_priors` then replaces the base rate that it was trained
-with by what is known of the document's host and path.
+A logistic regression weighs the text. The base rate that it was trained with is then replaced by what is known of
+the document's host and path.
+
+A host's rate of some label is taken to be drawn from a beta distribution around the corpus's rate, and a path's
+from one around its host's. How tight those distributions are is estimated from how much the sites differ. A site with
+few documents therefore stays near its parent, and one with many speaks for itself.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import map_slices, to_python
-from termloom.llm.rows import valid_text
-from termloom.llm.site_priors import with_site_priors
 from termloom.llm.words import ALPHANUMERIC, Words, ngram_hashes
-from termloom.plans.joins import lookup, shuffle_join
-from termloom.plans.sized import Sized, checkpoint
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 TRAINING_ROWS = 10_000
 # The model reads the frequencies of the so many words that say most about each label.
@@ -38,6 +41,26 @@ _FEATURE_SCALE = 10.0
 # A word's lift is taken as if it were also in so many average documents.
 _LIFT_SMOOTHING = 4
 
+# A parent's rate counts as between so many documents of a site.
+MIN_STRENGTH, MAX_STRENGTH = 2.0, 10_000.0
+# No prior is more extreme than this, so that clear evidence in a text always prevails over its site.
+PRIOR_LIMIT = 0.01
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score every document's quality and toxicity from its text and its site, and keep those that are good and safe.
+
+    Documents have no URL. Their source stands for the host, and their language for the section of the site.
+    """
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    labels = spark.read.parquet(f"{table_dir}/labels.parquet")
+    classifier = fit_classifier(docs, labels, ["quality", "toxic"])
+    scored = score_documents(docs, classifier, F.col("source"), F.col("lang"))
+    good, toxic = F.col("has_text") & (F.col("quality_score") >= 0.5), F.col("toxic_score") > 0.5
+    verdicts = [(good & ~toxic).alias("kept"), good.alias("high_quality"), toxic.alias("toxic")]
+    scores = ["quality_score", "quality_prior", "quality_evidence", "toxic_score"]
+    return scored.select("doc_id", *verdicts, *(F.round(name, 6).alias(name) for name in scores))
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -104,7 +127,8 @@ def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path:
     :param path: its section of that site.
     """
     has_text = F.coalesce(F.col("text") != "", F.lit(False)).alias("has_text")
-    texts = docs.select("doc_id", host.alias("host"), path.alias("path"), has_text, valid_text("text"))
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select("doc_id", host.alias("host"), path.alias("path"), has_text, text)
     schema = ", ".join(f"`{label}_evidence` double" for label in classifier.labels)
     weighed = map_slices(texts, classifier.evidence, schema, keep=texts.columns[:-1])
     return with_site_priors(checkpoint(weighed).frame, dict(zip(classifier.labels, classifier.base_rates.tolist())))
@@ -143,10 +167,10 @@ def _repeated_share(values: np.ndarray) -> float:
 
 def _training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], training_rows: int) -> Sized:
     """``[y, text]``, with the labels as an array. The totals ``n<i>`` and ``mean<i>`` describe label i."""
-    texts = docs.select("doc_id", valid_text("text")).dropna()
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).dropna()
     targets = F.array(*(F.avg(F.col(name).cast("double")) for name in names)).alias("y")
     labelled = labels.dropna(how="all", subset=list(names)).groupBy("doc_id").agg(targets)
-    present = shuffle_join(labelled, docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = labelled.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     chosen = checkpoint(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     sample = lookup(texts, chosen, "doc_id").groupBy("doc_id", "y").agg(F.min("text").alias("text")).drop("doc_id")
     totals = {f"n{i}": F.count(F.col("y")[i]) for i in range(len(names))}
@@ -205,3 +229,65 @@ def _regress(features: np.ndarray, targets: np.ndarray, base_rate: float) -> np.
 
 def _logit(rate: np.ndarray | float) -> np.ndarray:
     return np.log(rate / (1 - rate))
+
+
+def with_site_priors(weighed: DataFrame, base_rates: Mapping[str, float]) -> DataFrame:
+    """Add ``<label>_prior`` and ``<label>_score`` to stored rows of ``[host, path, has_text, <label>_evidence]``.
+
+    A site's count of a label is the sum of its documents' probabilities, judged by their texts alone under the
+    label's base rate. A document is left out of its own host's and path's counts, so its text is not weighed twice.
+    Documents without text are not counted at all.
+    """
+    counted = F.col("has_text").cast("int")
+    own = {
+        label: counted * _sigmoid(F.col(f"{label}_evidence") + math.log(rate / (1 - rate)))
+        for label, rate in base_rates.items()
+    }
+    amounts = {"n": counted} | {f"sum_{label}": chance for label, chance in own.items()}
+    by_path = weighed.groupBy("host", "path").agg(*(F.sum(amounts[name]).alias(f"path_{name}") for name in amounts))
+    paths = checkpoint(by_path, **{name: F.zeroifnull(F.sum(f"path_{name}")) for name in amounts})
+    corpus = paths.totals
+    overall = {label: (corpus[f"sum_{label}"] + rate) / (corpus["n"] + 1) for label, rate in base_rates.items()}
+
+    by_host = paths.frame.groupBy("host").agg(
+        F.count("*").alias("paths"), *(F.sum(f"path_{name}").alias(f"host_{name}") for name in amounts)
+    )
+    hosts = checkpoint(by_host, **{label: _strength("host", label, F.lit(overall[label])) for label in own})
+
+    def host_rate(label: str, *left_out: Column) -> Column:
+        return _shrunk("host", label, F.lit(overall[label]), hosts.totals[label], *left_out)
+
+    nested = lookup(paths.frame, hosts, "host", load="paths", match_nulls=True)
+    sites = checkpoint(nested, **{label: _strength("path", label, host_rate(label)) for label in own})
+
+    added = {}
+    for label, chance in own.items():
+        rate = _shrunk("path", label, host_rate(label, chance, counted), sites.totals[label], chance, counted)
+        prior = F.greatest(F.lit(PRIOR_LIMIT), F.least(rate, F.lit(1 - PRIOR_LIMIT)))
+        added[f"{label}_prior"] = prior
+        added[f"{label}_score"] = _sigmoid(F.col(f"{label}_evidence") + F.ln(prior / (1 - prior)))
+    placed = lookup(weighed, sites, ["host", "path"], match_nulls=True)
+    return placed.withColumns(added).select(*weighed.columns, *added)
+
+
+def _shrunk(
+    level: str, label: str, parent: Column, strength: float, own_sum: Column | int = 0, own_n: Column | int = 0
+) -> Column:
+    """The posterior mean of a site's rate."""
+    return (F.col(f"{level}_sum_{label}") - own_sum + strength * parent) / (F.col(f"{level}_n") - own_n + strength)
+
+
+def _strength(level: str, label: str, parent: Column) -> Column:
+    """An aggregate over sites: the beta prior's strength, by the method of moments.
+
+    If documents of one site correlate by r, its count has the variance n v (1 + (n - 1) r), where v is that of one
+    document. The strength is 1 / r - 1.
+    """
+    n, variance = F.nullif(F.col(f"{level}_n"), F.lit(0)), parent * (1 - parent)
+    excess = (F.col(f"{level}_sum_{label}") - n * parent) ** 2 / n - variance
+    correlation = F.greatest(F.try_divide(F.sum(excess), F.sum((n - 1) * variance)), F.lit(1 / (MAX_STRENGTH + 1)))
+    return F.greatest(1 / correlation - 1, F.lit(MIN_STRENGTH))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2

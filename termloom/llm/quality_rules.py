@@ -1,31 +1,45 @@
 """Rules that reject junk text, run as a cascade of built-in expressions: no Python on executors, and no shuffle.
 
-The rules follow those published for the Gopher and C4 corpora (Rae et al. 2021, Raffel et al. 2020), less the ones
-that hold only for English.
+Each rule is timed on a sample, and the cascade is ordered so that cheap rules that reject much come first. No rule
+takes more than n log n steps in the text's length. The rules follow those published for the Gopher and C4 corpora
+(Rae et al. 2021, Raffel et al. 2020), less the ones that hold only for English.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import bind
-from termloom.llm.cascade import SAMPLE_ROWS, Rule, first_rejection, order_rules, try_rules
-from termloom.llm.text_measures import (
-    SYMBOL,
-    count_of,
-    lines_of,
-    matching_characters,
-    repeated_words,
-    repeats_among,
-    word_characters,
-    words_of,
-)
+from termloom.functions.columns import bind
+from termloom.plans.sized import spread_small_input
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+SAMPLE_ROWS = 2_000
+
+WORD = r"[^\x20\x09-\x0D]+"
+SYMBOL = r"[#*$%&|<>]"
+REPEAT_WINDOW = 3
+
+# An array has fewer than 2**31 items, so a position fits below this bit of a long.
+_POSITION_BITS = 31
+
+
+def rule_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Measure every document's words, symbols and repetition, and say whether the quality rules keep it."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    return quality_report(docs).drop("rejected_by")
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A named test. `rejects` takes a text and the array of its words; a null answer lets the text pass."""
+
+    name: str
+    rejects: Callable[[Column, Column], Column]
 
 
 def _exceeds(part: Column, percent: int, whole: Column) -> Column:
@@ -100,3 +114,142 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES, sample_
 def _rejection(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> Column:
     ordered = order_rules(rules, try_rules(docs, rules, sample_rows)) if len(rules) > 1 else rules
     return first_rejection(F.col("text"), ordered)
+
+
+@dataclass(frozen=True)
+class Trial:
+    """What rules did on a sample: the nanoseconds that each took, and how many rows each set of them rejected."""
+
+    nanoseconds: Mapping[str, int]
+    rejections: Mapping[frozenset[str], int]
+
+
+def try_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> Trial:
+    """Run every rule on about `sample_rows` rows drawn from the whole table, timing it on the executors."""
+
+    def timed(text: Column, words: Column) -> Column:
+        # The fields of a struct are evaluated from left to right.
+        def clock(name: str) -> Column:
+            return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long").alias(name)
+
+        verdicts = [F.when(rule.rejects(text, words), rule.name).alias("name") for rule in rules]
+        return F.array(*(F.struct(clock("start"), verdict, clock("end")) for verdict in verdicts))
+
+    sample = docs.select("text").sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
+    run = F.col("runs")
+    spent = F.array(*(F.sum(run[number]["end"] - run[number]["start"]) for number in range(len(rules))))
+    outcomes = (
+        sample.select(_on_text(F.col("text"), timed).alias("runs"))
+        .groupBy(F.array_compact(run["name"]).alias("rejected_by"))
+        .agg(F.count("*").alias("rows"), spent.alias("spent"))
+        .collect()
+    )
+    nanoseconds = {rule.name: sum(row.spent[number] for row in outcomes) for number, rule in enumerate(rules)}
+    return Trial(nanoseconds, {frozenset(row.rejected_by): row.rows for row in outcomes})
+
+
+def order_rules(rules: Sequence[Rule], trial: Trial) -> list[Rule]:
+    """Order rules by rejections per cost, counting for each only the rows that the rules before it let pass.
+
+    Ties go to the cheaper rule, then to the earlier one.
+    """
+    passed, waiting, ordered = dict(trial.rejections), list(rules), []
+
+    def merit(rule: Rule) -> tuple[float, int]:
+        cost = max(trial.nanoseconds[rule.name], 1)
+        return sum(rows for names, rows in passed.items() if rule.name in names) / cost, -cost
+
+    while waiting:
+        ordered.append(max(waiting, key=merit))
+        waiting.remove(ordered[-1])
+        passed = {names: rows for names, rows in passed.items() if ordered[-1].name not in names}
+    return ordered
+
+
+def first_rejection(text: Column, rules: Sequence[Rule]) -> Column:
+    """The name of the first rule that rejects a text, or null. The rules after that one are not evaluated."""
+
+    def cascade(whole: Column, words: Column) -> Column:
+        verdicts = (F.when(rule.rejects(whole, words), rule.name) for rule in rules)
+        return F.coalesce(*verdicts, F.lit(None).cast("string"))
+
+    return _on_text(text, cascade)
+
+
+def _on_text(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """Hand `body` a text, with null read as empty, and its words, which are found only once."""
+    return bind(F.coalesce(text, F.lit("")), lambda whole: bind(words_of(whole), lambda words: body(whole, words)))
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def lines_of(text: Column) -> Column:
+    """The lines that hold a word. Only a line feed ends a line."""
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+
+def count_of(items: Column) -> Column:
+    """The size of an array as a long, so that multiples of it cannot overflow."""
+    return F.size(items).cast("long")
+
+
+def word_characters(words: Column) -> Column:
+    """The code points in all words together."""
+    return F.length(F.concat_ws("", words)).cast("long")
+
+
+def matching_characters(text: Column, character_class: str) -> Column:
+    """The code points of a text that are in a character class."""
+    return word_characters(F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0))
+
+
+def repeats_among(items: Column) -> Column:
+    """The items of an array that equal an earlier one."""
+    return bind(items, lambda bound: count_of(bound) - count_of(F.array_distinct(bound)))
+
+
+def repeated_words(words: Column) -> Column:
+    """The words inside any `REPEAT_WINDOW` consecutive words that occur twice or more, first occurrences included.
+
+    Sorting text is slow, so windows are first sorted as longs, each a hash with the position in its low bits. Only
+    those whose hash recurs are then compared as text, which makes the count exact.
+    """
+    position_mask = (1 << _POSITION_BITS) - 1
+
+    def count(bound: Column) -> Column:
+        def window(start: Column) -> list[Column]:
+            return [F.get(bound, start + place) for place in range(REPEAT_WINDOW)]
+
+        def spelt_out(key: Column) -> Column:
+            start = key.bitwiseAND(position_mask).cast("int")
+            return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - (REPEAT_WINDOW - 1), F.lit(0)))
+        keys = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), _POSITION_BITS).bitwiseOR(at))
+        suspects = _recurring(keys, lambda key: F.shiftright(key, _POSITION_BITS))
+        repeats = _recurring(F.transform(suspects, spelt_out), lambda suspect: suspect["words"])
+        return bind(F.sort_array(repeats["start"]), _covered)
+
+    return bind(words, count)
+
+
+def _recurring(items: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The items that share their value with another. Sorting the items must bring equal values together."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = (value_of(F.get(ordered, at + step)) for step in (-1, 1))
+            return (value_of(item) == before) | (value_of(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), beside_equal)
+
+
+def _covered(starts: Column) -> Column:
+    """The words that windows at these ascending starts cover."""
+    added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+    return F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + words)

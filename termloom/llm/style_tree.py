@@ -1,4 +1,5 @@
-"""Extracting the main text of web pages with a site style tree (Yi, Liu and Li 2003).
+"""
+Extracting the main text of web pages with a site style tree (Yi, Liu and Li 2003).
 
 The DOMs of one host are merged: elements with the same path become one node. What belongs to the site's template
 looks and reads alike on every page, while the article differs. So a node is important if its presentation has high
@@ -11,17 +12,23 @@ A node's importance on a page is therefore multiplied by the weight that the pag
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from html import unescape
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import bind
+from termloom.functions.columns import bind
 from termloom.llm.batches import map_slices, to_columns, to_python
-from termloom.llm.page_outline import FURNITURE_WEIGHT, outline_page
-from termloom.llm.rows import valid_text
 from termloom.llm.url_filter import url_host
-from termloom.plans.joins import lookup, shuffle_join
-from termloom.plans.sized import Sized, checkpoint
+from termloom.plans.joins import lookup
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 # A branch stays if its weighted importance is at least this share of the importance of the page's best branch.
 THRESHOLD = 0.5
@@ -37,6 +44,63 @@ _OUTLINE = (
     "blocks array<struct<branch: int, hash: long, is_repeat: boolean, text: string>>"
 )
 
+# Tags, and words in classes, ids and roles, by which pages declare what is not their article.
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# Words that make a header, or the headers inside an element, the article's own.
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+# The weight of furniture, and of text outside the article that a page declares.
+FURNITURE_WEIGHT = 0.25
+# A declared article is believed if it has this share of the text that is neither furniture nor links.
+MIN_ARTICLE_SHARE = 0.2
+# Like siblings are told apart up to this position, and the last of them always is.
+MAX_POSITION = 4
+
+# Classes such as has-sidebar and tag-social describe something other than the element that carries them.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+
+# Tags by their part in a page. Containers lay a page out; lists and tables do so only outside an article.
+CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section".split()
+)
+LISTS_AND_TABLES = frozenset("dl ol table td th tr ul".split())
+TEXT_BLOCKS = frozenset(
+    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary".split()
+)
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+# The open elements that a start tag ends, besides the paragraph that every block ends.
+ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
+_BLOCKS = CONTAINERS | LISTS_AND_TABLES | TEXT_BLOCKS
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
+           | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) (?:>|\Z)
+           | [!?/][^>]*+ (?:>|\Z) )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+
+
+def main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = spread_small_input(spark.read.parquet(f"{table_dir}/pages.parquet"))
+    return extract_main_text(pages)
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of `pages`: ``[page_id, url, text, n_chars]``.
@@ -98,7 +162,7 @@ def site_style_tree(summaries: DataFrame) -> Sized:
     presentation, text = variety("alike", "pages"), variety("repeated", "all_characters")
     composite = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * text
     importance = F.greatest(composite, F.lit(_LEAST_IMPORTANCE))
-    tree = shuffle_join(nodes.frame, content, "node", "left")
+    tree = nodes.frame.join(content.hint("merge"), "node", "left")
     return checkpoint(tree.select("node", "pages", F.round(importance, 9).alias("importance"), "template"))
 
 
@@ -109,7 +173,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
         sites_and_pages = zip(to_python(rows["host"]), to_python(rows["html"].fill_null("")))
         return to_columns([outline_page(host or html, html) for host, html in sites_and_pages], 2)
 
-    sited = pages.select("page_id", "url", url_host(valid_text("url")).alias("host"), valid_text("html"))
+    site = url_host(F.make_valid_utf8("url"))
+    sited = pages.select("page_id", "url", site.alias("host"), F.make_valid_utf8("html").alias("html"))
     outlined = map_slices(sited, outline, _OUTLINE, keep=["page_id", "url"])
     return outlined.withColumn("layout", F.xxhash64("branches.node"))
 
@@ -138,3 +203,237 @@ def _main_text(threshold: float) -> Column:
     best_importance = F.array_max(F.zip_with("branches", "verdicts", if_undoubted))
     kept = bind(best_importance, lambda best: F.filter("blocks", lambda block: stays(block, best)))
     return F.array_join(kept["text"], "\n")
+
+
+class Branch(NamedTuple):
+    """An element that holds text.
+
+    :param node: a hash of the site and the path to the element, which is its place in the style tree.
+    :param style: a hash of the tags of its children.
+    :param weight: 1 for plain prose; less for links and furniture.
+    :param is_core: whether it holds the most text of the article that the page declares.
+    """
+
+    node: int
+    style: int
+    characters: int
+    weight: float
+    is_core: bool
+
+
+class Leaf(NamedTuple):
+    """A block of text: the number of its branch, its hash, and whether the branch has had the same text before."""
+
+    branch: int
+    hash: int
+    is_repeat: bool
+    text: str
+
+
+def outline_page(site: str, html: str) -> tuple[list[Branch], list[Leaf]]:
+    """A page's branches, and its blocks in page order."""
+    elements, blocks = parse_page(html)
+    characters, prose = _amounts(len(elements), blocks)
+    furniture = _furniture(elements, prose)
+    prose_outside_furniture = [0 if is_furniture else amount for is_furniture, amount in zip(furniture, prose)]
+    inside = _declared_article(elements, prose_outside_furniture)
+    core = max(sorted(inside), key=prose_outside_furniture.__getitem__, default=None)
+
+    branches, numbers = [], {}
+    for number, (element, node) in enumerate(zip(elements, _paths(site, elements))):
+        if characters[number]:
+            doubted = furniture[number] or (bool(inside) and number not in inside and element.tag != "h1")
+            weight = (FURNITURE_WEIGHT if doubted else 1.0) * prose[number] / characters[number]
+            numbers[number] = len(branches)
+            branches.append(Branch(node, _hash(" ".join(element.style)), characters[number], weight, number == core))
+    leaves, seen = [], set()
+    for element, text, _ in blocks:
+        place = numbers[element], _hash(text)
+        leaves.append(Leaf(*place, place in seen, text))
+        seen.add(place)
+    return branches, leaves
+
+
+def _amounts(n_elements: int, blocks: Sequence[Block]) -> tuple[list[int], list[int]]:
+    """Each element's own characters, and those of them that are not in links."""
+    characters, prose = [0] * n_elements, [0] * n_elements
+    for element, text, link_characters in blocks:
+        characters[element] += len(text)
+        prose[element] += len(text) - link_characters
+    return characters, prose
+
+
+def _paths(site: str, elements: Sequence[Element]) -> list[int]:
+    """Digits are left out of names, since they mostly number the page rather than name a part of it."""
+    labels = [(element.parent, element.tag, re.sub(r"\d+", "", element.names)) for element in elements]
+    siblings, seen, paths = Counter(labels), Counter(), [_hash(site)]
+    for label in labels[1:]:
+        seen[label] += 1
+        position = "last" if 1 < seen[label] == siblings[label] else min(seen[label], MAX_POSITION)
+        paths.append(_hash(f"{paths[label[0]]} {label[1]} {label[2]} {position}"))
+    return paths
+
+
+def _furniture(elements: Sequence[Element], prose: Sequence[int]) -> list[bool]:
+    """Which elements are declared as furniture or lie inside it. One that wraps the main text is not believed."""
+    text, headlines = _subtree_sums(elements, prose), _headlines(elements)
+    titled = [element.tag == "article" and count > 0 for element, count in zip(elements, headlines)]
+    landmarks = _subtree_sums(elements, [own or _is_main(element) for element, own in zip(elements, titled)])
+    furniture, in_content = [False], [False]
+    for number, element in enumerate(elements[1:], 1):
+        words = set(re.findall("[a-z]+", _ABOUT_OTHERS.sub("", element.names))) if element.names else set()
+        opens_content = _is_main(element) or not ARTICLE_WORDS.isdisjoint([element.tag, *words])
+        in_content.append(in_content[element.parent] or opens_content)
+        site_header = "header" in {element.tag, *words} and not in_content[number]
+        declared = site_header or element.tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+        wraps = landmarks[number] or (headlines[number] and 2 * text[number] > text[0])
+        furniture.append(furniture[element.parent] or (declared and not wraps))
+    return furniture
+
+
+def _declared_article(elements: Sequence[Element], prose: Sequence[int]) -> set[int]:
+    """The elements inside articles with a headline, or else inside the main element, or else inside any article."""
+    articles = [number for number, element in enumerate(elements) if element.tag == "article"]
+    headlines = _headlines(elements)
+    mains = [number for number, element in enumerate(elements) if _is_main(element)]
+    for roots in ([number for number in articles if headlines[number]], mains, articles):
+        inside = set(roots)
+        for number, element in enumerate(elements):
+            if element.parent in inside:
+                inside.add(number)
+        if sum(prose[number] for number in inside) > MIN_ARTICLE_SHARE * sum(prose):
+            return inside
+    return set()
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag == "main" or (element.tag in ("div", "section") and "main" in element.names.split())
+
+
+def _headlines(elements: Sequence[Element]) -> list[int]:
+    return _subtree_sums(elements, ["h1" in element.style for element in elements])
+
+
+def _subtree_sums(elements: Sequence[Element], values: Sequence[int]) -> list[int]:
+    sums = list(values)
+    for number in range(len(elements) - 1, 0, -1):
+        sums[elements[number].parent] += sums[number]
+    return sums
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+@dataclass(slots=True)
+class Element:
+    """A layout element: its tag, its class, id and role in lower case, its parent's number and its children's tags."""
+
+    tag: str
+    names: str
+    parent: int
+    in_article: bool
+    style: list[str] = field(default_factory=list)
+
+
+class Block(NamedTuple):
+    """A run of text between block boundaries, the number of the element around it, and its characters in links."""
+
+    element: int
+    text: str
+    link_characters: int
+
+
+def parse_page(html: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page, parents first and with the body as number 0, and its blocks in page order.
+
+    However broken the HTML is, this takes linear time.
+    """
+    reader = _Reader()
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.add_text(parts[0])
+    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if closing:
+            reader.end(tag.lower())
+        elif tag:
+            reader.start(tag.lower(), attributes.lower())
+        if text:
+            reader.add_text(text)
+    reader.end_block()
+    return reader.elements, reader.blocks
+
+
+class _Open(NamedTuple):
+    """An open tag, with what holds for the text inside it. `block` is the depth of the innermost open block."""
+
+    tag: str
+    element: int
+    block: int
+    linked: bool
+    hidden: bool
+
+
+class _Reader:
+    def __init__(self):
+        self.elements = [Element("body", "", -1, False)]
+        self.blocks: list[Block] = []
+        self._open = [_Open("body", 0, 0, False, False)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._pieces: list[str] = []
+        self._link_characters = 0
+
+    def add_text(self, text: str) -> None:
+        inside = self._open[-1]
+        if not inside.hidden:
+            self._pieces.append(unescape(text))
+            if inside.linked:
+                self._link_characters += len(self._pieces[-1].strip())
+
+    def end_block(self) -> None:
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                self.blocks.append(Block(self._open[-1].element, text, min(self._link_characters, len(text))))
+            self._pieces, self._link_characters = [], 0
+
+    def start(self, tag: str, attribute_text: str) -> None:
+        is_block = tag in _BLOCKS
+        if (is_block or tag in ("br", "hr")) and not self._open[-1].hidden:
+            self.end_block()
+        if tag in EMPTY or tag in ("html", "head", "body") or (tag in UNREAD and attribute_text.endswith("/")):
+            return
+        while is_block and (innermost := self._open[self._open[-1].block].tag) in ("p", *ENDS.get(tag, ())):
+            self.end(innermost)
+        if tag == "a":
+            self.end(tag)
+
+        _, element, block, linked, hidden = self._open[-1]
+        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+        hidden = hidden or tag in UNREAD or "hidden" in attributes
+        hidden = hidden or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
+        # A headline is text even where it links to its own page.
+        linked = linked or (tag == "a" and "href" in attributes and not self._depths["h1"])
+        if is_block:
+            block = len(self._open)
+            element = element if hidden else self._place(tag, attributes, element)
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Open(tag, element, block, linked, hidden))
+
+    def end(self, tag: str) -> None:
+        """Close a tag and all that is open inside it. A stray end tag is ignored, and an inline one ends no block."""
+        depths = self._depths[tag]
+        if tag in _BLOCKS and not (depths and self._open[depths[-1]].hidden):
+            self.end_block()
+        if depths and (tag in _BLOCKS or tag in UNREAD or depths[-1] > self._open[-1].block):
+            depth = depths[-1]
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
+
+    def _place(self, tag: str, attributes: dict[str, str], parent: int) -> int:
+        """The element that the text of a new block tag belongs to: a new one, or `parent` if the tag is plain text."""
+        around = self.elements[parent]
+        around.style.append(tag)
+        names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
+        if names or tag in CONTAINERS or (not around.in_article and (tag in LISTS_AND_TABLES or tag == "h1")):
+            self.elements.append(Element(tag, names, parent, around.in_article or tag == "article"))
+            return len(self.elements) - 1
+        return parent

@@ -1,4 +1,5 @@
-"""Cutting passages that repeat earlier documents, exactly or with small edits, by seeding, chaining and aligning.
+"""
+Cutting passages that repeat earlier documents, exactly or with small edits, by seeding, chaining and aligning.
 
 1. Seeds are runs of a few words, chosen by winnowing, so equal passages always choose equal seeds.
 2. Each seed is joined to its first occurrence in the corpus only. A passage in a million documents thus gives a
@@ -11,24 +12,32 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import bounds_of, map_slices, to_columns, to_python
-from termloom.llm.chaining import MAX_EDIT, Match, align, collinear_chains
-from termloom.llm.rows import KEY, NO_ID_RANK, key_columns, stow, unstow, valid_text
+from termloom.llm.batches import (
+    KEY,
+    NO_ID_RANK,
+    bounds_of,
+    key_columns,
+    map_slices,
+    stow,
+    to_columns,
+    to_python,
+    unstow,
+)
 from termloom.llm.words import Words, merge_ranges, ngram_hashes
-from termloom.plans.joins import lookup, salted_join, shuffle_join
-from termloom.plans.salting import SALT, Salting
-from termloom.plans.sized import Sized, checkpoint
-from termloom.plans.spread import shuffle_width
+from termloom.plans.joins import SALT, Salting, lookup, salted_join
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 MIN_WORDS = 50
 SEED_WORDS = 8
@@ -46,6 +55,23 @@ _KEY = "rank long, text_hash long"
 _RANGES = "array<struct<start: int, end: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, identity: double>>"
 
+# Where equal words start in the text, where they start in the source, and how many they are.
+Match = tuple[int, int, int]
+
+# A matched word earns this much. A skipped word costs 1, in the text and in the source alike.
+MATCH_SCORE = 16
+# A chain is broken where its seeds lie further apart than this.
+MAX_GAP = 128
+# An alignment bridges edits of up to MAX_EDIT words, if RESUME_WORDS equal words follow.
+MAX_EDIT = 6
+RESUME_WORDS = 3
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that repeat an earlier one, and list the cuts."""
+    docs = spread_small_input(spark.read.parquet(f"{table_dir}/documents.parquet"))
+    return find_repeats(docs)
+
 
 def find_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int = SEED_WORDS, min_identity: float = MIN_IDENTITY
@@ -76,7 +102,7 @@ def cut_repeats(
 
 
 def _cut(docs: DataFrame, search: _Search) -> DataFrame:
-    passages = _passages(docs.select(*key_columns(), valid_text("text")), search)
+    passages = _passages(docs.select(*key_columns(), F.make_valid_utf8("text").alias("text")), search)
     marked = lookup(stow(docs, *key_columns()), passages, KEY, "left").select("stowed", "text", "passages")
     schema = f"n_words long, text string, n_removed_words long, passages {_PASSAGES}"
     return map_slices(marked, _cut_texts, schema, keep=["stowed"])
@@ -93,7 +119,7 @@ def _passages(texts: DataFrame, search: _Search) -> Sized:
     )
     plans = checkpoint(map_slices(by_document.where(F.size("matches") > 1), search.chain, plan_schema)).frame
 
-    equipped = shuffle_join(plans.drop("wanted"), _fetch_pages(texts, plans), KEY)
+    equipped = plans.drop("wanted").join(_fetch_pages(texts, plans).hint("merge"), list(KEY))
     aligned_schema = f"passages {_PASSAGES}, windows array<struct<seed: long, ranges: {_RANGES}>>"
     aligned = checkpoint(map_slices(equipped, search.align, aligned_schema, keep=KEY)).frame
 
@@ -122,10 +148,11 @@ def _fetch_pages(texts: DataFrame, plans: DataFrame) -> DataFrame:
     wanted = checkpoint(requests.groupBy(*KEY).agg(F.collect_set("page").alias("pages")))
     pages = map_slices(lookup(texts, wanted, KEY), _make_pages, f"{_KEY}, page int, words binary")
 
-    salting = Salting.for_loads(requests, page_key, F.lit(1), shuffle_width(texts.sparkSession))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salting = Salting.for_loads(requests, page_key, F.lit(1), partitions)
     # Repeated rows make their pages again. Dropping those after salting needs no shuffle but the join's own.
     offered = salting.replicate(pages).dropDuplicates([*page_key, SALT])
-    served = shuffle_join(salting.scatter(requests), offered, [*page_key, SALT])
+    served = salting.scatter(requests).join(offered.hint("merge"), [*page_key, SALT])
     by_reader = served.select("reader.*", F.struct(*page_key, "words").alias("page"))
     return by_reader.groupBy(*KEY).agg(F.collect_list("page").alias("pages"))
 
@@ -304,3 +331,130 @@ def _without(text: str, spans: Sequence[_Range]) -> str:
         joint = ("\n" if "\n" in beside else " ") if before and after else ""
         parts[-1:] = [before, joint, after]
     return "".join(parts)
+
+
+class PrefixMaxima:
+    """A Fenwick tree over slots whose ``(score, label)`` only rises. Both operations take logarithmic time."""
+
+    NOTHING = (0, -1)
+
+    def __init__(self, slots: int):
+        self._tree = [self.NOTHING] * (slots + 1)
+
+    def offer(self, slot: int, entry: tuple[int, int]) -> None:
+        slot += 1
+        while slot < len(self._tree) and self._tree[slot] < entry:
+            self._tree[slot] = entry
+            slot += slot & -slot
+
+    def best_below(self, slot: int) -> tuple[int, int]:
+        best = self.NOTHING
+        while slot:
+            best = max(best, self._tree[slot])
+            slot &= slot - 1
+        return best
+
+
+def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
+    """For matches sorted by text position: the score of the best chain that ends in each, and the match before it.
+
+    Because the gap cost is a sum over both sides, the best predecessor is that with the highest score plus end
+    positions among those that end before a match. The sweep provides "before" in the text, the tree in the source.
+    """
+    ends = [(at + length, source + length, number) for number, (at, source, length) in enumerate(matches)]
+    closing, source_ends = sorted(ends, reverse=True), sorted({source_end for _, source_end, _ in ends})
+    tree, scores, previous = PrefixMaxima(len(source_ends)), [], []
+    for at, source, length in matches:
+        while closing[-1][0] <= at:
+            end, source_end, number = closing.pop()
+            tree.offer(bisect_left(source_ends, source_end), (scores[number] + end + source_end, number))
+        credit, number = tree.best_below(bisect_right(source_ends, source))
+        gain = credit - at - source
+        scores.append(length * MATCH_SCORE + max(gain, 0))
+        previous.append(number if gain > 0 else -1)
+    return scores, previous
+
+
+def collinear_chains(seeds: Iterable[Match]) -> list[list[Match]]:
+    """Divide seeds into chains that ascend in both the text and the source, taking the best chain first."""
+    matches = _join_overlapping(sorted(seeds))
+    if len(matches) == 1:
+        return [matches]
+    scores, previous = chain_scores(matches)
+    chains, unused = [], set(range(len(matches)))
+    for number in sorted(unused, key=scores.__getitem__, reverse=True):
+        chain: list[Match] = []
+        while number in unused and not (chain and _gap(matches[number], chain[-1]) > MAX_GAP):
+            unused.remove(number)
+            chain.append(matches[number])
+            number = previous[number]
+        if chain:
+            chains.append(chain[::-1])
+    return chains
+
+
+def align(text: tuple[int, ...], source: tuple[int, ...], chain: Sequence[Match]) -> list[Match]:
+    """The runs of equal words along a chain.
+
+    Each seed is verified and grown as far as the words agree. The gaps between seeds, and the stretches beyond the
+    outer ones, are then aligned from their ends until an edit is too long.
+    """
+    grown, reached = [], {}
+    for at, source_at, length in chain:
+        if reached.get(at - source_at, -1) < at + length and (ahead := _run(text, source, at, source_at, 1)) >= length:
+            behind = _run(text, source, at - 1, source_at - 1, -1)
+            grown.append((at - behind, source_at - behind, behind + ahead))
+            reached[at - source_at] = at + ahead
+
+    runs = list(grown)
+    for left, right in pairwise([(0, 0, 0), *grown, (len(text), len(source), 0)]):
+        at, source_at, length = left
+        end, source_end, next_length = right
+        if length:
+            for step, source_step, equal in _walk(text[at + length : end], source[source_at + length : source_end]):
+                left = (at + length + step, source_at + length + source_step, equal)
+                runs.append(left)
+        if next_length:
+            rest = text[left[0] + left[2] : end][::-1], source[left[1] + left[2] : source_end][::-1]
+            runs += [(end - step - equal, source_end - other - equal, equal) for step, other, equal in _walk(*rest)]
+    return sorted(runs)
+
+
+def _join_overlapping(seeds: Sequence[Match]) -> list[Match]:
+    matches = [seeds[0]]
+    for at, source, length in seeds[1:]:
+        last_at, last_source, last_length = matches[-1]
+        if at - last_at == source - last_source <= last_length:
+            matches[-1] = (last_at, last_source, max(last_length, at + length - last_at))
+        else:
+            matches.append((at, source, length))
+    return matches
+
+
+def _gap(earlier: Match, later: Match) -> int:
+    return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
+
+
+def _run(text: Sequence[int], source: Sequence[int], at: int, source_at: int, direction: int) -> int:
+    """How many words agree from these positions on, going forwards or backwards."""
+    room = min(len(text) - at, len(source) - source_at) if direction > 0 else min(at, source_at) + 1
+    for step in range(0, room * direction, direction):
+        if text[at + step] != source[source_at + step]:
+            return abs(step)
+    return room
+
+
+def _walk(text: tuple[int, ...], source: tuple[int, ...]) -> Iterator[Match]:
+    """Greedily align two stretches from their starts, resuming after each edit at the nearest equal words."""
+    at = source_at = 0
+    while True:
+        source_starts = range(source_at, min(source_at + MAX_EDIT, len(source) - RESUME_WORDS) + 1)
+        ahead = {source[start : start + RESUME_WORDS]: start for start in reversed(source_starts)}
+        starts = (start for start in range(at, at + MAX_EDIT + 1) if text[start : start + RESUME_WORDS] in ahead)
+        at = next(starts, None)
+        if at is None:
+            return
+        source_at = ahead[text[at : at + RESUME_WORDS]]
+        length = _run(text, source, at, source_at, 1)
+        yield at, source_at, length
+        at, source_at = at + length, source_at + length

@@ -1,4 +1,5 @@
-"""Allowing and blocking URLs by rules on host and path, through a sort-merge range join.
+"""
+Allowing and blocking URLs by rules on host and path, through a sort-merge range join.
 
 Written from its last label to its first, a domain is a prefix of all its subdomains, and the strings with one prefix
 form an interval of the sort order. Such intervals nest or are disjoint. So when URLs and rules are sorted together,
@@ -12,19 +13,48 @@ import string
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import map_slices_with, map_tasks, to_python
-from termloom.llm.rows import valid_text
-from termloom.plans.joins import even_lookup, shuffle_join
 from termloom.plans.sized import Sized, checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Judge every page's URL by `URL_RULES`, allowing those that no rule fits."""
+    pages = spark.read.parquet(f"{table_dir}/pages.parquet")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, rules).drop("url")
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, urls.host, urls.path, rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT rules.host || rules.path AS rule, verdict FROM rules
+    WHERE ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
+    ORDER BY length(rule) DESC LIMIT 1
+) ON true
+"""
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty if there is none."""
     return _lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
@@ -46,11 +76,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     :param rules: ``[host, path, verdict]``. A null path is an empty one. Rules without a host are ignored, and a
         verdict other than `ALLOW` or `BLOCK` is an error.
     """
-    url = valid_text("url")
+    url = F.make_valid_utf8("url")
     parsed = pages.select("page_id", "url", url_host(url).alias("host"), url_path(url).alias("path"))
     urls = checkpoint(parsed.withColumn("row", F.monotonically_increasing_id())).frame
     by_path = _canonical(rules)
-    by_host = by_path.derive(by_path.frame.selectExpr("domain AS key", "domain AS tag").distinct())
+    by_host = by_path.derive(by_path.frame.select("domain", "domain").toDF("key", "tag").distinct())
 
     hosts = urls.select(_domain_key(F.col("host")).alias("key"), "row", "path")
     domains = _range_join(hosts, by_host).withColumnRenamed("tag", "domain")
@@ -62,13 +92,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rule_host = F.right("host", F.length("domain") - 1)
     rule_path = F.substr("prefix", F.length("domain") + 2)
     judgement = [F.concat(rule_host, rule_path).alias("rule"), F.coalesce("tag", F.lit(default)).alias("verdict")]
-    return shuffle_join(urls, best, "row", "left").select(*parsed.columns, *judgement)
+    return urls.join(best.hint("merge"), "row", "left").select(*parsed.columns, *judgement)
 
 
 def _canonical(rules: DataFrame) -> Sized:
     """One row per distinct rule: ``[domain, key, tag]``, with the verdict as the tag."""
-    domain = _domain_key(_lower_ascii(valid_text("host")))
-    key = _path_key(domain, F.coalesce(valid_text("path"), F.lit("")))
+    domain = _domain_key(_lower_ascii(F.make_valid_utf8("host")))
+    key = _path_key(domain, F.coalesce(F.make_valid_utf8("path"), F.lit("")))
     unknown = F.raise_error(F.lit(f"a rule's verdict must be {ALLOW} or {BLOCK}"))
     blocks = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK).otherwise(unknown)
     grouped = rules.where(F.col("host") != "").groupBy(domain.alias("domain"), key.alias("key"))
@@ -102,7 +132,7 @@ def _open_at_task_starts(ordered: DataFrame, prefixes: Sized) -> dict[str, str]:
 
     longest = prefixes.frame.agg(F.max(F.length("key"))).first()[0] or 0
     wanted = checkpoint(map_tasks(ordered.select("key"), beginnings, "key string"))
-    return dict(even_lookup(prefixes.frame, wanted, "key", "left_semi").collect())
+    return dict(prefixes.frame.join(wanted.hinted, "key", "left_semi").collect())
 
 
 class _Sweep:

@@ -1,15 +1,19 @@
-"""Writing pages to WARC archives and reading archives back, one task per file.
+"""Writing pages to WARC 1.1 archives (ISO 28500) and reading archives back, with one gzip member per record.
 
-Tasks stream the files through Arrow's file systems, so archives can lie on a shared mount, HDFS, S3 or GCS.
+One task streams each file, through Arrow's file systems, so archives can lie on a shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,12 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import SLICE_BYTES, SLICE_ROWS, map_tasks, to_columns, to_python
-from termloom.llm.rows import valid_text
-from termloom.llm.warc_format import Record, WarcError, format_record, read_records
 from termloom.plans.joins import lookup
-from termloom.plans.sized import checkpoint
+from termloom.plans.sized import checkpoint, scratch_path, spread_small_input
 from termloom.sources import files
-from termloom.sources.streams import arrow_location, open_bytes
+from termloom.sources.files import arrow_location, open_bytes
 
 # A smaller payload takes less room than the fields that would refer to its twin.
 MIN_REVISIT_BYTES = 100
@@ -37,6 +39,37 @@ RECORD_SCHEMA = (
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
+READ_BYTES = 1 << 16
+COMPRESSION_LEVEL = 4
+
+_GZIP = zlib.MAX_WBITS | 16
+_BLANK_LINE = b"\r\n\r\n"
+_MAX_HEADER_BYTES = 1 << 26
+
+
+def warc_round_trip(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, read the archives back, and report each page's record and full payload.
+
+    :param output: a new folder for the archives, by default in this run's scratch space.
+    """
+    pages = spread_small_input(spark.read.parquet(f"{table_dir}/pages.parquet"))
+    archives = write_warc(pages, output or scratch_path(spark, "warc"))
+    records = resolve_revisits(read_warc(archives, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), twins AS (
+    SELECT *, CASE WHEN payload_bytes >= 100
+                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM twins
+"""
+
 
 def write_warc(
     pages: DataFrame,
@@ -77,7 +110,8 @@ def write_warc(
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``.warc.gz`` files at or below a path, dealt out by size: ``[file, bytes]``."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    return reader.load(files.as_pattern(spark, path)).selectExpr("path AS file", "length AS bytes")
+    listed = reader.load(files.as_pattern(spark, path))
+    return listed.select(F.col("path").alias("file"), F.col("length").alias("bytes"))
 
 
 def read_warc(archives: DataFrame, payloads: bool = True, strict: bool = True) -> DataFrame:
@@ -121,7 +155,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``[page, payload, digest, original]``, where the original is the first page with a payload that recurs."""
     page_id = F.col("page_id").cast("long")
-    page = F.struct(page_id.isNull().alias("no_id"), page_id.alias("page_id"), valid_text("url"))
+    page = F.struct(page_id.isNull().alias("no_id"), page_id.alias("page_id"), F.make_valid_utf8("url").alias("url"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
@@ -217,3 +251,130 @@ def _row(file: str, record: Record, sound: bool, with_payload: bool) -> tuple:
         sound,
         payload if with_payload else None,
     )
+
+
+class WarcError(ValueError):
+    """An archive whose compression or framing is broken, so that the next record cannot be found."""
+
+
+@dataclass(frozen=True)
+class Record:
+    """A record as read: where its gzip member lies, its header fields by lower-case name, and its block."""
+
+    offset: int
+    length: int
+    fields: Mapping[str, str]
+    block: bytes
+
+    @property
+    def payload(self) -> bytes:
+        """The block without its HTTP header, if it has one."""
+        if not self.fields.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        header_end = re.search(rb"\r?\n\r?\n", self.block)
+        return self.block[header_end.end() :] if header_end else b""
+
+    @property
+    def digests_match(self) -> bool:
+        """Whether the digests that the record states are right. A revisit's payload is not here to be checked."""
+        own_payload = None if self.fields.get("warc-type") == "revisit" else self.fields.get("warc-payload-digest")
+        return _matches(self.fields.get("warc-block-digest"), self.block) and _matches(own_payload, self.payload)
+
+
+def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
+    """One record as a gzip member. Null fields are left out; the block's digest and length are added."""
+    added = {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in {**fields, **added}.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return zlib.compress(b"".join([header, _BLANK_LINE, block, _BLANK_LINE]), COMPRESSION_LEVEL, _GZIP)
+
+
+def read_records(stream: BinaryIO) -> Iterator[Record]:
+    """Read an archive from front to back, holding one record at a time.
+
+    A block is framed by its ``Content-Length`` alone, so it may hold anything, even other records.
+    """
+    members = _Members(stream)
+    while members.start_next():
+        offset = members.position
+        try:
+            fields, block = _read_record(members)
+        except (ValueError, zlib.error) as error:
+            raise WarcError(f"record at byte {offset}: {error}") from error
+        yield Record(offset, members.position - offset, fields, block)
+
+
+def _read_record(members: _Members) -> tuple[dict[str, str], bytes]:
+    data = bytearray()
+    while (header_bytes := data.find(_BLANK_LINE)) < 0:
+        more = members.inflate()
+        if not more or len(data) > _MAX_HEADER_BYTES:
+            raise ValueError("the header does not end")
+        data += more
+    fields = _parse_header(data[:header_bytes].decode(errors="replace"))
+    start = header_bytes + len(_BLANK_LINE)
+    end = start + int(fields["content-length"])
+    while len(data) <= end + len(_BLANK_LINE) and (more := members.inflate()):
+        data += more
+    if data[end:] != _BLANK_LINE:
+        raise ValueError("the gzip member does not end where Content-Length says that the record does")
+    return fields, bytes(memoryview(data)[start:end])
+
+
+def _parse_header(header: str) -> dict[str, str]:
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")
+    if not version.startswith("WARC/"):
+        raise ValueError("not a WARC record")
+    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    if not fields.get("content-length", "").isdecimal():
+        raise ValueError("no valid Content-Length")
+    return fields
+
+
+def _matches(stated: str | None, data: bytes) -> bool:
+    """Check a digest such as ``sha1:<Base32>`` or ``sha256:<hex>``. An absent one passes; an unknown kind fails."""
+    if stated is None:
+        return True
+    algorithm, _, value = stated.lower().replace("-", "").partition(":")
+    if algorithm not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return False
+    digest = hashlib.new(algorithm, data).digest()
+    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+
+
+class _Members:
+    """Inflates the gzip members of a stream one after another, a bounded piece at a time."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self._taken = 0
+        self._pending = b""
+        self._inflater = zlib.decompressobj(_GZIP)
+
+    @property
+    def position(self) -> int:
+        """The compressed bytes used up so far."""
+        return self._taken - len(self._pending)
+
+    def start_next(self) -> bool:
+        """Begin the next member; false at the end of the stream."""
+        self._inflater = zlib.decompressobj(_GZIP)
+        return self._fill()
+
+    def inflate(self) -> bytes:
+        """The next piece of the current member; empty at its end, once its checksum has been verified."""
+        while not self._inflater.eof:
+            has_input = self._fill()
+            piece = self._inflater.decompress(self._pending, READ_BYTES)
+            self._pending = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+            if piece:
+                return piece
+            if not has_input and not self._inflater.eof:
+                raise ValueError("the file ends inside a gzip member")
+        return b""
+
+    def _fill(self) -> bool:
+        if not self._pending:
+            self._pending = self._stream.read(READ_BYTES)
+            self._taken += len(self._pending)
+        return bool(self._pending)

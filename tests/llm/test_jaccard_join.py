@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.llm import jaccard_join as module
 from termloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -104,9 +105,10 @@ def test_a_similarity_exactly_at_the_threshold_links(docs_of):
 
 def test_huge_groups_of_copies_and_form_letters_are_not_paired_up(spark):
     notice, letter = (prose(random.Random(seed), 30) for seed in (1, 2))
-    text = f"CASE id % 3 WHEN 0 THEN '{notice}' WHEN 1 THEN concat('{letter} no', id) ELSE concat('w', id) END"
-    joined = jaccard_join(spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text"))
-    groups = joined.where("n_links > 0").groupBy("component_id", "n_links").count()
+    kind, number = F.col("id") % 3, F.col("id").cast("string")
+    text = F.when(kind == 0, notice).otherwise(F.concat(F.when(kind == 1, f"{letter} no").otherwise("w"), number))
+    joined = jaccard_join(spark.range(30_000).select("id", text).toDF("doc_id", "text"))
+    groups = joined.where(F.col("n_links") > 0).groupBy("component_id", "n_links").count()
     assert_rows(groups, [(0, 9_999, 10_000), (1, 9_999, 10_000)])
 
 

@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from termloom.llm.language_id import identify_language, learn_prototypes, letter_vector, profiles
-from termloom.llm.queries import predicted_languages
+from termloom.llm.language_id import identify_language, learn_prototypes, letter_vector, predicted_languages, profiles
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import prose, with_clashing_columns
 from tests.samples import read_rows

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from termloom.llm.byte_bpe import decode
-from termloom.llm.inputs import multilingual_vocabulary
+from termloom.llm.byte_bpe import decode, multilingual_vocabulary
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
 from tests.samples import to_arrow

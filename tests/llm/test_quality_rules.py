@@ -6,8 +6,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from termloom.llm.cascade import Rule, Trial, first_rejection, order_rules, try_rules
-from termloom.llm.quality_rules import BASE_RULES, STYLE_RULES, keep_good, quality_report
+from termloom.llm.quality_rules import (
+    BASE_RULES,
+    STYLE_RULES,
+    Rule,
+    Trial,
+    first_rejection,
+    keep_good,
+    order_rules,
+    quality_report,
+    try_rules,
+)
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, ODD_TEXTS, plan_of, prose, random_words, with_clashing_columns
 
@@ -69,7 +78,7 @@ def test_the_filter_and_the_report_agree_and_use_neither_python_nor_a_shuffle(do
     docs = with_clashing_columns(docs_of([*good, *enumerate([*junk(rng).values(), *ODD_TEXTS])]))
     kept, report = keep_good(docs), quality_report(docs)
     assert_rows(kept, [(*row, *CLASHING) for row in good])
-    assert_rows(report.where("kept").select("doc_id", "n_words"), [(None, 80)] * 2)
+    assert_rows(report.where(F.col("kept")).select("doc_id", "n_words"), [(None, 80)] * 2)
     assert not re.search("Python|Arrow|Exchange", plan_of(kept) + plan_of(report))
 
 

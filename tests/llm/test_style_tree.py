@@ -6,9 +6,7 @@ import re
 
 import pytest
 
-from termloom.llm.dom import parse_page
-from termloom.llm.queries import main_texts
-from termloom.llm.style_tree import extract_main_text
+from termloom.llm.style_tree import extract_main_text, main_texts, parse_page
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import prose, with_clashing_columns
 from tests.samples import read_rows

@@ -6,9 +6,9 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from termloom.llm.chaining import MATCH_SCORE, align, chain_scores, collinear_chains
-from termloom.llm.substring_dedup import cut_repeats, find_repeats
+from termloom.llm.substring_dedup import MATCH_SCORE, align, chain_scores, collinear_chains, cut_repeats, find_repeats
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, ODD_TEXTS, lower_words, prose, random_words, with_clashing_columns
 
@@ -103,8 +103,10 @@ def test_no_window_stays_in_two_documents_of_a_patchwork(docs_of):
 
 def test_a_passage_in_a_third_of_many_documents_stays_once(spark):
     passage = prose(random.Random(4), 60)
-    docs = spark.range(9_000).selectExpr("id AS doc_id", f"concat('w', id, if(id % 3 = 0, ' {passage}', '')) AS text")
-    assert_rows(cut_repeats(docs).where("text != concat('w', doc_id)"), [(0, f"w0 {passage}")])
+    own_word = F.concat(F.lit("w"), "doc_id")
+    text = F.concat_ws(" ", own_word, F.when(F.col("doc_id") % 3 == 0, passage))
+    docs = spark.range(9_000).toDF("doc_id").withColumn("text", text)
+    assert_rows(cut_repeats(docs).where(F.col("text") != own_word), [(0, f"w0 {passage}")])
 
 
 def test_odd_ids_and_other_columns(docs_of):

@@ -6,8 +6,7 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 
-from termloom.llm.queries import URL_RULES
-from termloom.llm.url_filter import judge_urls
+from termloom.llm.url_filter import URL_RULES, judge_urls
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import with_clashing_columns
 

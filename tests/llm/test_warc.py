@@ -10,9 +10,16 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from termloom.llm import warc_format
-from termloom.llm.warc import list_archives, read_warc, resolve_revisits, write_warc
-from termloom.llm.warc_format import WarcError, format_record, read_records
+from termloom.llm import warc
+from termloom.llm.warc import (
+    WarcError,
+    format_record,
+    list_archives,
+    read_records,
+    read_warc,
+    resolve_revisits,
+    write_warc,
+)
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import prose, with_clashing_columns
 
@@ -24,7 +31,7 @@ def member(block, *fields, length=None):
 
 @pytest.mark.parametrize("read_bytes", [1, 7, 1 << 16])
 def test_records_are_framed_by_length_however_the_bytes_arrive(monkeypatch, read_bytes):
-    monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc, "READ_BYTES", read_bytes)
     blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", member(b"inner"), random.Random(1).randbytes(3000), b"a" * 70_000]
     members = [format_record({"WARC-Type": "resource"}, block) for block in blocks]
     archive = b"".join(members)

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from termloom.llm import batches
 from termloom.llm.words import Words, merge_ranges, ngram_hashes
@@ -35,7 +36,8 @@ def test_ranges_are_merged_across_gaps():
 
 def test_python_sees_small_slices_but_whole_rows(spark):
     lengths = [3 * batches.SLICE_BYTES, *[100_000] * 40]
-    rows = spark.createDataFrame([(n,) for n in lengths], "n int").selectExpr("repeat('x', n) AS text").coalesce(1)
+    text = F.repeat(F.lit("x"), F.col("n")).alias("text")
+    rows = spark.createDataFrame([(n,) for n in lengths], "n int").select(text).coalesce(1)
     seen = batches.map_slices(rows, lambda piece: [[piece.num_rows], [piece.nbytes]], "rows int, bytes long").collect()
     assert np.sum([row.rows for row in seen]) == len(lengths)
     assert all(row.rows == 1 or row.bytes <= batches.SLICE_BYTES for row in seen)
