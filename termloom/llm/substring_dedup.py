@@ -1,7 +1,7 @@
 """
 Cutting passages that repeat earlier documents, exactly or with small edits, by seeding, chaining and aligning.
 
-1. Seeds are runs of a few words, chosen by winnowing, so equal passages always choose equal seeds.
+1. Seeds are runs of words, so short and so close together that the edits allowed in a passage cannot break them all.
 2. Each seed is joined to its first occurrence in the corpus only. A passage in a million documents thus gives a
    million matches rather than a million squared.
 3. A document's matches with one source are chained in order, with gap costs.
@@ -12,11 +12,12 @@ Cutting passages that repeat earlier documents, exactly or with small edits, by
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,9 +63,16 @@ Match = tuple[int, int, int]
 MATCH_SCORE = 16
 # A chain is broken where its seeds lie further apart than this.
 MAX_GAP = 128
-# An alignment bridges edits of up to MAX_EDIT words, if RESUME_WORDS equal words follow.
+# Away from the seeds, an equal word pays for so many edits, and an alignment ends after MAX_UNPAID edits in vain.
+EDITS_PER_MATCH = 4
+MAX_UNPAID = 10
+# Unless a passage needs them to qualify, its cut spares over MAX_EDIT new words in a row, and outer runs of fewer
+# than EDGE_WORDS equal words, which may agree by chance.
 MAX_EDIT = 6
-RESUME_WORDS = 3
+EDGE_WORDS = 3
+
+# Keeps a share that is met exactly from being missed in floating point.
+_ROUNDING = 1e-6
 
 
 def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -80,8 +88,10 @@ def find_repeats(
 
     A passage has at least `min_words` words, of which the share `min_identity` stand in the same order in an earlier
     document. Words are split at ASCII white space and compared by hash, with A-Z lower-cased. No run of `min_words`
-    words stays whole in two documents. An edited passage is found if it has kept two seeds of `seed_words` words,
-    which in practice needs an edit to be rarer than one word in ten. Repeats inside one document are left alone.
+    words stays whole in two documents. Repeats inside one document are left alone.
+
+    Seeds have at most `seed_words` words. Their length and spacing follow from `min_identity`, so that a passage
+    keeps a seed wherever its share of edits falls. By default, every run of four words is one.
 
     ``passages`` gives each cut as code points of the original text, from 0 with the end excluded, with the id of its
     source and the share of matching words. Where passages overlap they make one cut, described by the longest.
@@ -117,7 +127,7 @@ def _passages(texts: DataFrame, search: _Search) -> Sized:
         f"{_KEY}, stretches {_RANGES}, chains array<struct<rank: long, text_hash: long, seeds: binary>>, "
         "wanted array<struct<rank: long, text_hash: long, pages: array<int>>>"
     )
-    plans = checkpoint(map_slices(by_document.where(F.size("matches") > 1), search.chain, plan_schema)).frame
+    plans = checkpoint(map_slices(by_document, search.chain, plan_schema)).frame
 
     equipped = plans.drop("wanted").join(_fetch_pages(texts, plans).hint("merge"), list(KEY))
     aligned_schema = f"passages {_PASSAGES}, windows array<struct<seed: long, ranges: {_RANGES}>>"
@@ -168,16 +178,29 @@ class _Search:
     def __post_init__(self):
         if not 0 < 2 * self.seed_words <= self.min_words:
             raise ValueError("a passage must be at least twice as long as a seed")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must be above 0 and at most 1")
+
+    @property
+    def intact_words(self) -> int:
+        """The length of the unedited run that a passage keeps even if its edits are spread evenly."""
+        lengths = np.arange(self.min_words, 2 * self.min_words)
+        equal = np.ceil(lengths * self.min_identity - _ROUNDING)
+        return math.ceil((equal / (lengths - equal + 1)).min())
+
+    @property
+    def seed_length(self) -> int:
+        return min(self.seed_words, self.intact_words)
 
     @property
     def spacing(self) -> int:
-        """One of so many consecutive runs is a seed. A passage's seeds thus span twice a seed's length or more."""
-        return (self.min_words - 2 * self.seed_words) // 2 + 1
+        """One of so many consecutive runs is a seed, which puts a seed within any `intact_words` words."""
+        return self.intact_words - self.seed_length + 1
 
     def seeds(self, rows: pa.RecordBatch) -> list:
         """The runs of words whose hash is the smallest of `spacing` consecutive ones."""
         words = Words.of(rows["text"])
-        hashes, owners = ngram_hashes(words.hashes(), self.seed_words), words.text_numbers()
+        hashes, owners = ngram_hashes(words.hashes(), self.seed_length), words.text_numbers()
         chosen = np.zeros(len(hashes), bool)
         if len(hashes) >= self.spacing:
             smallest = sliding_window_view(hashes, self.spacing).argmin(axis=1)
@@ -189,29 +212,42 @@ class _Search:
 
     def chain(self, rows: pa.RecordBatch) -> list[list]:
         """Plan each document's alignment: its stretches dense with matches, its chains, and the pages they need."""
-        plans, between_seeds = [], max(self.spacing - self.seed_words, 0)
+        plans, length, spacing = [], self.seed_length, self.spacing
         for rank, text_hash, matches in zip(*map(to_python, rows.columns)):
             own, seeds = (rank, text_hash), defaultdict(list)
-            for at, (*source, source_at) in matches:
-                seeds[tuple(source)].append((at, source_at, self.seed_words))
+            matches.sort()
+            places = np.array([at for at, _ in matches])
+            for at, (*source, source_at) in compress(matches, self._enough_seeds(places, length, spacing)):
+                seeds[tuple(source)].append((at, source_at, length))
             seeds.pop(own, None)
-            near = merge_ranges(((at, at + self.seed_words) for at, _ in matches), between_seeds)
-            stretches = [(start, end) for start, end in near if end - start >= 2 * self.seed_words]
-            dense = {at for start, end in stretches for at in range(start, end)}
+            near = merge_ranges(((at, at + length) for at, _ in matches), max(spacing - length, 0))
+            stretches = [(start, end) for start, end in near if end - start >= self.min_words - 2 * (spacing - 1)]
 
             chains, pages = [], defaultdict(set)
             for start, end in stretches:
                 pages[own].update(self._pages_around(start, end))
             for source, chain in ((source, chain) for source in seeds for chain in collinear_chains(seeds[source])):
-                (start, end), source_range = _extent(chain)
-                if end - start >= 2 * self.seed_words or any(at in dense for at, _, _ in chain):
-                    chains.append((*source, np.array(chain, np.int32).tobytes()))
-                    pages[own].update(self._pages_around(start, end))
-                    pages[source].update(self._pages_around(*source_range))
+                own_range, source_range = _extent(chain)
+                chains.append((*source, np.array(chain, np.int32).tobytes()))
+                pages[own].update(self._pages_around(*own_range))
+                pages[source].update(self._pages_around(*source_range))
             if pages:
                 plans.append((*own, stretches, chains, [(*holder, sorted(pages[holder])) for holder in pages]))
         return to_columns(plans, 5)
 
+    def _enough_seeds(self, places: np.ndarray, length: int, spacing: int) -> np.ndarray:
+        """Which of a document's recurring seeds, whatever their sources, lie among as many as a passage must keep.
+
+        A passage of n words has n - k + 1 runs of k words. An edit breaks k of them at most, and a seed stands for
+        `spacing` of them at most.
+        """
+        run = length + spacing - 1
+        kept_per_word, numbers = 1 - run * (1 - self.min_identity), np.arange(len(places))
+        surplus = spacing * numbers - kept_per_word * places
+        last = _last_reaching(surplus + spacing - kept_per_word * length + run - 1, surplus)
+        enough = spacing * (last - numbers + 1) + _ROUNDING >= kept_per_word * self.min_words - run + 1
+        return np.maximum.accumulate(np.where(enough, last, -1)) >= numbers
+
     def align(self, rows: pa.RecordBatch) -> list[list]:
         """Carry out each plan, giving its passages and the windows that they leave unexplained.
 
@@ -221,8 +257,8 @@ class _Search:
         for rank, text_hash, stretches, chains, served in zip(*map(to_python, rows.columns)):
             own, pages, passages = (rank, text_hash), {tuple(key): words for *key, words in served}, []
             cut = np.zeros((max(page for *holder, page in pages if tuple(holder) == own) + 1) * PAGE_WORDS, bool)
-            for *source, packed in sorted(chains, key=lambda chain: (-len(chain[2]), chain)):
-                chain = np.frombuffer(packed, np.int32).reshape(-1, 3).tolist()
+            unpacked = [(source, np.frombuffer(seeds, np.int32).reshape(-1, 3).tolist()) for *source, seeds in chains]
+            for source, chain in sorted(unpacked, key=lambda entry: (-sum(seed[2] for seed in entry[1]), entry)):
                 if not cut[slice(*_extent(chain)[0])].all():
                     for start, end, identity in self._accepted(self._matched(pages, own, tuple(source), chain)):
                         passages.append((start, end, source[0], identity))
@@ -235,18 +271,33 @@ class _Search:
         own_range, source_range = _extent(chain)
         offset, words = self._excerpt(pages, own, own_range)
         source_offset, source_words = self._excerpt(pages, source, source_range)
+        text, source_text = tuple(words.tolist()), tuple(source_words.tolist())
+        # Most chains are a common phrase, around which too few words are shared even in any order.
+        shared = np.frombuffer(bytes(map(set(source_text).__contains__, text)), bool)
+        surplus = np.concatenate([[0], (shared - self.min_identity).cumsum()])
+        if not (surplus[self.min_words :] + _ROUNDING >= np.minimum.accumulate(surplus)[: -self.min_words]).any():
+            return []
         local = [(at - offset, source_at - source_offset, length) for at, source_at, length in chain]
-        runs = align(tuple(words.tolist()), tuple(source_words.tolist()), local)
-        return merge_ranges((offset + at, offset + at + length) for at, _, length in runs)
+        return merge_ranges((offset + at, offset + at + length) for at, _, length in align(text, source_text, local))
 
     def _accepted(self, matched: Sequence[_Range]) -> Iterator[tuple[int, int, float]]:
-        """Join matched ranges across short edits. Where that gives too loose a passage, long ranges stand alone."""
-        for (start, end), parts in _grouped(matched, MAX_EDIT):
-            identity = sum(stop - first for first, stop in parts) / (end - start)
-            if end - start >= self.min_words and identity >= self.min_identity:
-                yield start, end, identity
-            else:
-                yield from ((first, stop, 1.0) for first, stop in parts if stop - first >= self.min_words)
+        """The passages that matched ranges make, each with its identity."""
+        equal_before = bounds_of([end - start for start, end in matched]).tolist()
+
+        def passage(first: int, last: int) -> tuple[int, int, float] | None:
+            start, end, equal = matched[first][0], matched[last][1], equal_before[last + 1] - equal_before[first]
+            qualifies = end - start >= self.min_words and equal + _ROUNDING >= self.min_identity * (end - start)
+            return (start, end, equal / (end - start)) if qualifies else None
+
+        for first, last in _dense_groups(matched, self.min_words, self.min_identity):
+            firm = [n for n in range(first, last + 1) if matched[n][1] - matched[n][0] >= EDGE_WORDS] or [first, last]
+            first = next(n for n in range(firm[0], first - 1, -1) if passage(n, last))
+            last = next(n for n in range(firm[-1], last + 1) if passage(first, n))
+            for n in range(first, last):
+                if matched[n + 1][0] - matched[n][1] > MAX_EDIT and passage(first, n) and passage(n + 1, last):
+                    yield passage(first, n)
+                    first = n + 1
+            yield passage(first, last)
 
     def _unexplained(
         self, pages: _Pages, own: _Document, stretches: Sequence[_Range], cut: np.ndarray
@@ -280,6 +331,26 @@ def _extent(chain: Sequence[Match]) -> tuple[_Range, _Range]:
     return (at, last_at + length), (source_at, last_source_at + length)
 
 
+def _last_reaching(values: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For each floor, the number of the last value that reaches it, or -1."""
+    return len(values) - 1 - np.searchsorted(np.maximum.accumulate(values[::-1]), floors - _ROUNDING)
+
+
+def _dense_groups(ranges: Sequence[_Range], min_span: int, share: float) -> Iterator[tuple[int, int]]:
+    """The first and last number of each longest group of ranges that spans `min_span` and covers `share` of its span.
+
+    The ranges must ascend and be disjoint, and so do the groups.
+    """
+    if not ranges:
+        return
+    starts, ends = np.array(ranges).T
+    covered, taken = bounds_of(ends - starts), -1
+    for first, last in enumerate(_last_reaching(covered[1:] - share * ends, covered[:-1] - share * starts).tolist()):
+        if first > taken and ends[last] - starts[first] >= min_span:
+            yield first, last
+            taken = last
+
+
 def _grouped(ranges: Sequence[tuple], gap: int) -> Iterator[tuple[_Range, list[tuple]]]:
     """What `merge_ranges` makes of tuples that start with a range, each result with the tuples that went into it."""
     waiting = sorted(ranges, reverse=True)
@@ -397,7 +468,7 @@ def align(text: tuple[int, ...], source: tuple[int, ...], chain: Sequence[Match]
     """The runs of equal words along a chain.
 
     Each seed is verified and grown as far as the words agree. The gaps between seeds, and the stretches beyond the
-    outer ones, are then aligned from their ends until an edit is too long.
+    outer ones, are then aligned from their ends for as long as equal words pay for the edits.
     """
     grown, reached = [], {}
     for at, source_at, length in chain:
@@ -444,17 +515,27 @@ def _run(text: Sequence[int], source: Sequence[int], at: int, source_at: int, di
     return room
 
 
-def _walk(text: tuple[int, ...], source: tuple[int, ...]) -> Iterator[Match]:
-    """Greedily align two stretches from their starts, resuming after each edit at the nearest equal words."""
-    at = source_at = 0
-    while True:
-        source_starts = range(source_at, min(source_at + MAX_EDIT, len(source) - RESUME_WORDS) + 1)
-        ahead = {source[start : start + RESUME_WORDS]: start for start in reversed(source_starts)}
-        starts = (start for start in range(at, at + MAX_EDIT + 1) if text[start : start + RESUME_WORDS] in ahead)
-        at = next(starts, None)
-        if at is None:
-            return
-        source_at = ahead[text[at : at + RESUME_WORDS]]
-        length = _run(text, source, at, source_at, 1)
-        yield at, source_at, length
-        at, source_at = at + length, source_at + length
+def _walk(text: tuple[int, ...], source: tuple[int, ...]) -> tuple[Match, ...]:
+    """Align two stretches from their starts, giving the runs of equal words up to where the score is highest.
+
+    For each number of edits, only the path that gets furthest is kept on each diagonal, as in Ukkonen's algorithm.
+    """
+    if set(text).isdisjoint(source):
+        return ()
+    # By the source's lead over the text: the position in the text, the number of equal words, and their runs.
+    paths = {0: (0, 0, ())}
+    best, best_score, edits = (), -1, 0
+    while paths:
+        longer = {}
+        for lead, (at, equal, runs) in paths.items():
+            if length := _run(text, source, at, at + lead, 1):
+                at, equal, runs = at + length, equal + length, (*runs, (at, at + lead, length))
+            score = EDITS_PER_MATCH * equal - edits
+            if score >= best_score:
+                best, best_score = runs, score
+            if best_score - score < MAX_UNPAID:
+                for next_lead, next_at in ((lead, at + 1), (lead - 1, at + 1), (lead + 1, at)):
+                    if next_at < len(text) and next_at + next_lead < len(source):
+                        longer[next_lead] = max(longer.get(next_lead, ()), (next_at, equal, runs))
+        paths, edits = longer, edits + 1
+    return best

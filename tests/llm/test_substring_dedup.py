@@ -66,6 +66,55 @@ def test_later_occurrences_are_cut_and_nothing_else(docs_of, either_join):
     assert found == {n: (text, len(lower_words(text)), 0, ()) for n, text in records if n not in (2, 5, 6)}
 
 
+def with_edits(rng, words, places, kinds):
+    """A made-up corruption of `words`: the word at each place is replaced, dropped, or gets a new one before it."""
+    edited = list(words)
+    for at in sorted(places, reverse=True):
+        new = random_words(rng, 1)
+        edited[at : at + 1] = {"replace": new, "drop": [], "insert": [*new, words[at]]}[rng.choice(kinds)]
+    return edited
+
+
+@pytest.mark.parametrize("percent", [5, 10, 15, 20])
+def test_short_passages_are_found_with_edits_up_to_the_least_identity(docs_of, percent):
+    rng, records = random.Random(percent), []
+    for number in range(0, 400, 2):
+        words = random_words(rng, rng.randint(50, 100))
+        places = rng.sample(range(1, len(words) - 1), len(words) * percent // 100)
+        source = with_edits(rng, words, places, ["replace", "drop", "insert"])
+        for doc_id, passage in enumerate([source, words], number):
+            records.append((doc_id, f"{prose(rng, 20)} {' '.join(passage)} {prose(rng, 20)}"))
+    found = find_repeats(docs_of(records)).select("doc_id", F.explode("passages.source_id"))
+    assert_rows(found, [(number + 1, number) for number in range(0, 400, 2)])
+
+
+@pytest.mark.parametrize(
+    ("places", "min_identity", "removed"),
+    [
+        (range(3, 49, 5), 0.8, 50),
+        (range(3, 40, 4), 0.8, 50),
+        (range(20, 30), 0.8, 50),
+        (range(3, 44, 4), 0.8, 0),
+        (range(3, 46, 3), 0.7, 50),
+        ([16, 33], 0.95, 50),
+        ([], 1.0, 50),
+    ],
+)
+def test_the_least_identity_decides_wherever_the_edits_fall(docs_of, places, min_identity, removed):
+    rng = random.Random(7)
+    words = random_words(rng, 50)
+    docs = docs_of([(1, " ".join(words)), (2, " ".join(with_edits(rng, words, places, ["replace"])))])
+    found = find_repeats(docs, min_identity=min_identity)
+    assert_rows(found.select("doc_id", "n_removed_words"), [(1, 0), (2, removed)])
+
+
+def test_new_text_between_two_repeats_stays(docs_of):
+    rng = random.Random(8)
+    before, old, new, after = (prose(rng, count) for count in (100, 20, 20, 100))
+    records = [(1, f"{before} {old} {after}"), (2, f"{before} {new} {after}")]
+    assert_rows(cut_repeats(docs_of(records)), [records[0], (2, new)])
+
+
 def test_a_repeat_is_found_though_all_its_seeds_first_occur_in_fragments(docs_of):
     rng = random.Random(2)
     words = random_words(rng, 60)
