@@ -2,12 +2,13 @@
 Cutting passages that repeat earlier documents, exactly or with small edits, by seeding, chaining and aligning.
 
 1. Seeds are runs of words, so short and so close together that the edits allowed in a passage cannot break them all.
-2. Each seed is joined to its first occurrence in the corpus only. A passage in a million documents thus gives a
+2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus gives a
    million matches rather than a million squared.
 3. A document's matches with one source are chained in order, with gap costs.
 4. The words around each chain are fetched in pages of fixed size, and aligned.
-5. A repeat can hide from all this if each of its seeds first occurs in some shorter fragment elsewhere. The few
-   stretches where that is possible are compared window by window.
+5. A repeat can hide from all this if each of its seeds first occurs in some shorter fragment elsewhere. Exact ones
+   are then found window by window. For edited ones, stretches that are dense with matches but still uncut go through
+   steps 3 and 4 with the other documents that hold a pair of their seeds, until they are cut or have met them all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,14 @@ from termloom.llm.batches import (
     NO_ID_RANK,
     bounds_of,
     key_columns,
+    list_bounds,
     map_slices,
     stow,
     to_columns,
     to_python,
     unstow,
 )
-from termloom.llm.words import Words, merge_ranges, ngram_hashes
+from termloom.llm.words import Words, merge_ranges, ngram_hashes, scramble
 from termloom.plans.joins import SALT, Salting, lookup, salted_join
 from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
@@ -55,6 +57,13 @@ _Passage = tuple[int, int, int, float]
 _KEY = "rank long, text_hash long"
 _RANGES = "array<struct<start: int, end: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, identity: double>>"
+_CHAINS = "array<struct<rank: long, text_hash: long, seeds: binary>>"
+_WANTED = "array<struct<rank: long, text_hash: long, pages: array<int>>>"
+_SEEDS = f"{_KEY}, seed long, at int"
+# A document with many sources to try has several plans.
+_PLAN_KEY = [*KEY, "part"]
+# A seed of a dense stretch, and whether an earlier document holds it.
+_DENSE_SEED = np.dtype([("seed", np.int64), ("at", np.int32), ("foreign", bool)])
 
 # Where equal words start in the text, where they start in the source, and how many they are.
 Match = tuple[int, int, int]
@@ -70,6 +79,10 @@ MAX_UNPAID = 10
 # than EDGE_WORDS equal words, which may agree by chance.
 MAX_EDIT = 6
 EDGE_WORDS = 3
+# A window of a passage's length is dense if recurring seeds cover this share of it.
+DENSE_SHARE = 0.5
+# Each pass over the uncut dense stretches tries so many times more sources than the one before.
+SOURCE_GROWTH = 32
 
 # Keeps a share that is met exactly from being missed in floating point.
 _ROUNDING = 1e-6
@@ -91,7 +104,9 @@ def find_repeats(
     words stays whole in two documents. Repeats inside one document are left alone.
 
     Seeds have at most `seed_words` words. Their length and spacing follow from `min_identity`, so that a passage
-    keeps a seed wherever its share of edits falls. By default, every run of four words is one.
+    keeps a seed wherever its share of edits falls. By default, every run of four words is one. An edited passage
+    whose seeds all first occur outside its source needs them to cover half of `min_words` consecutive words, and
+    not to lie within a single earlier fragment.
 
     ``passages`` gives each cut as code points of the original text, from 0 with the end excluded, with the id of its
     source and the share of matching words. Where passages overlap they make one cut, described by the longest.
@@ -120,23 +135,68 @@ def _cut(docs: DataFrame, search: _Search) -> DataFrame:
 
 def _passages(texts: DataFrame, search: _Search) -> Sized:
     """``[rank, text_hash, passages]`` for the documents that have any, with positions in words."""
-    matches = _later_occurrences(map_slices(texts, search.seeds, f"{_KEY}, seed long, at int"))
+    matches = _later_occurrences(map_slices(texts, search.seeds, _SEEDS))
     # A set, so that a row repeated any number of times has no more matches than words.
     by_document = matches.groupBy(*KEY).agg(F.collect_set(F.struct("at", "first")).alias("matches"))
-    plan_schema = (
-        f"{_KEY}, stretches {_RANGES}, chains array<struct<rank: long, text_hash: long, seeds: binary>>, "
-        "wanted array<struct<rank: long, text_hash: long, pages: array<int>>>"
-    )
+    plan_schema = f"{_KEY}, part int, stretches {_RANGES}, chains {_CHAINS}, wanted {_WANTED}, dense binary"
     plans = checkpoint(map_slices(by_document, search.chain, plan_schema)).frame
 
-    equipped = plans.drop("wanted").join(_fetch_pages(texts, plans).hint("merge"), list(KEY))
+    equipped = plans.join(_fetch_pages(texts, plans).hint("merge"), _PLAN_KEY)
+    equipped = equipped.select(*KEY, "stretches", "chains", "pages")
     aligned_schema = f"passages {_PASSAGES}, windows array<struct<seed: long, ranges: {_RANGES}>>"
     aligned = checkpoint(map_slices(equipped, search.align, aligned_schema, keep=KEY)).frame
 
     windows = aligned.select(*KEY, F.inline("windows"), F.lit(0).alias("at"))
     hidden = _later_occurrences(windows).select(*KEY, F.inline("ranges"), "first.rank", F.lit(1.0))
     found = aligned.select(*KEY, F.inline("passages")).union(hidden)
-    return checkpoint(found.groupBy(*KEY).agg(F.collect_list(F.struct(*found.columns[2:])).alias("passages")))
+    return _add_further_sources(texts, plans, found, search)
+
+
+def _add_further_sources(texts: DataFrame, plans: DataFrame, found: DataFrame, search: _Search) -> Sized:
+    """The passages `found` so far, by document, with those that uncut dense stretches share with further sources.
+
+    Stretches meet through pairs of seeds that lie far apart, so a frequent line does not bring all its holders
+    together. A hash deals every source to one pass, and the passes grow. A passage with many copies is thus cut
+    after meeting a few of them, and only a stretch that stays uncut meets all holders of its pairs.
+    """
+    passages = F.collect_list(F.struct("start", "end", "source_id", "identity")).alias("passages")
+    cuts = checkpoint(found.groupBy(*KEY).agg(passages))
+    dense = plans.where(F.length("dense") > 0).select(*KEY, "dense", "chains")
+    pair_schema = f"{_SEEDS}, far_seed long, far_at int"
+    uncut = checkpoint(map_slices(lookup(dense, cuts, KEY, "left"), search.uncut_pairs, pair_schema))
+    if not uncut.rows:
+        return cuts
+
+    pair = ["seed", "far_seed"]
+    sought_pairs = checkpoint(uncut.frame.select(*pair).distinct())
+    sought_seeds = checkpoint(sought_pairs.frame.select(F.explode(F.array(*pair)).alias("seed")).distinct())
+    dense_seeds = map_slices(dense.drop("chains"), search.dense_seeds, f"{_SEEDS}, covered_before int")
+    held = lookup(dense_seeds, sought_seeds, "seed", "left_semi")
+    by_holder = held.groupBy(*KEY).agg(F.collect_list(F.struct("at", "seed", "covered_before")).alias("seeds"))
+    offers = lookup(map_slices(by_holder, search.held_pairs, pair_schema), sought_pairs, pair, "left_semi")
+    offers = checkpoint(offers.select(*pair, F.struct(*KEY, "at", "far_at").alias("source"))).frame
+    most_offers = offers.groupBy(*pair).count().agg(F.max("count")).first()[0] or 0
+    # A part of the sources has about SOURCE_GROWTH holders of the commonest pair, which bounds a plan's size.
+    parts, tried = math.ceil(most_offers / SOURCE_GROWTH), 0
+
+    while uncut.rows and tried < parts:
+        stop = max(tried * SOURCE_GROWTH, 1)
+        part = F.pmod(F.xxhash64("source.rank", "source.text_hash"), F.lit(parts)).cast("int")
+        untried = offers.withColumn("part", part).where(F.col("part").between(tried, stop - 1))
+        earlier = F.struct("source.rank", "source.text_hash") < F.struct(*KEY)
+        shift = F.abs(F.col("far_at") - F.col("at") - F.col("source.far_at") + F.col("source.at"))
+        matches = salted_join(uncut.frame, untried, pair).where(earlier & (shift <= search.window_edits))
+        by_plan = matches.groupBy(*_PLAN_KEY).agg(F.collect_list(F.struct("at", "far_at", "source")).alias("matches"))
+        retries = map_slices(by_plan, search.chain_pairs, f"chains {_CHAINS}, wanted {_WANTED}", keep=_PLAN_KEY)
+        retries = checkpoint(retries).frame
+
+        equipped = retries.join(_fetch_pages(texts, retries).hint("merge"), _PLAN_KEY).select(*KEY, "chains", "pages")
+        aligned = map_slices(equipped, search.align_further, f"passages {_PASSAGES}", keep=KEY)
+        found = cuts.frame.unionByName(aligned).select(*KEY, F.inline("passages"))
+        cuts, tried = checkpoint(found.groupBy(*KEY).agg(passages)), stop
+        if tried < parts:
+            uncut = checkpoint(map_slices(lookup(dense, cuts, KEY, "left"), search.uncut_pairs, pair_schema))
+    return cuts
 
 
 def _later_occurrences(seeds: DataFrame) -> DataFrame:
@@ -148,12 +208,12 @@ def _later_occurrences(seeds: DataFrame) -> DataFrame:
 
 
 def _fetch_pages(texts: DataFrame, plans: DataFrame) -> DataFrame:
-    """``[rank, text_hash, pages]``: for each plan, the pages of word hashes that it wants from any document.
+    """``[rank, text_hash, part, pages]``: for each plan, the pages of word hashes that it wants from any document.
 
     A page is made once however many plans want it, and a page in great demand is salted.
     """
     page_key = [*KEY, "page"]
-    wishes = plans.select(F.struct(*KEY).alias("reader"), F.inline("wanted"))
+    wishes = plans.select(F.struct(*_PLAN_KEY).alias("reader"), F.inline("wanted"))
     requests = wishes.select("reader", *KEY, F.explode("pages").alias("page"))
     wanted = checkpoint(requests.groupBy(*KEY).agg(F.collect_set("page").alias("pages")))
     pages = map_slices(lookup(texts, wanted, KEY), _make_pages, f"{_KEY}, page int, words binary")
@@ -164,12 +224,12 @@ def _fetch_pages(texts: DataFrame, plans: DataFrame) -> DataFrame:
     offered = salting.replicate(pages).dropDuplicates([*page_key, SALT])
     served = salting.scatter(requests).join(offered.hint("merge"), [*page_key, SALT])
     by_reader = served.select("reader.*", F.struct(*page_key, "words").alias("page"))
-    return by_reader.groupBy(*KEY).agg(F.collect_list("page").alias("pages"))
+    return by_reader.groupBy(*_PLAN_KEY).agg(F.collect_list("page").alias("pages"))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The settings of a search, and its three steps that run on slices of rows."""
+    """The settings of a search, and its steps that run on slices of rows."""
 
     min_words: int
     seed_words: int
@@ -181,6 +241,11 @@ class _Search:
         if not 0 < self.min_identity <= 1:
             raise ValueError("min_identity must be above 0 and at most 1")
 
+    @property
+    def window_edits(self) -> int:
+        """The number of edits allowed in `min_words` words."""
+        return math.floor(self.min_words * (1 - self.min_identity) + _ROUNDING)
+
     @property
     def intact_words(self) -> int:
         """The length of the unedited run that a passage keeps even if its edits are spread evenly."""
@@ -211,29 +276,64 @@ class _Search:
         return [*keys, hashes[at].view(np.int64), at - words.bounds[owners[at]]]
 
     def chain(self, rows: pa.RecordBatch) -> list[list]:
-        """Plan each document's alignment: its stretches dense with matches, its chains, and the pages they need."""
+        """Plan each document's alignment: its wholly matched stretches, its chains, their pages, its dense seeds."""
         plans, length, spacing = [], self.seed_length, self.spacing
-        for rank, text_hash, matches in zip(*map(to_python, rows.columns)):
-            own, seeds = (rank, text_hash), defaultdict(list)
-            matches.sort()
-            places = np.array([at for at, _ in matches])
-            for at, (*source, source_at) in compress(matches, self._enough_seeds(places, length, spacing)):
-                seeds[tuple(source)].append((at, source_at, length))
-            seeds.pop(own, None)
-            near = merge_ranges(((at, at + length) for at, _ in matches), max(spacing - length, 0))
-            stretches = [(start, end) for start, end in near if end - start >= self.min_words - 2 * (spacing - 1)]
-
-            chains, pages = [], defaultdict(set)
+        at, first = rows["matches"].flatten().flatten()
+        table = np.column_stack([column.to_numpy() for column in (at, *first.flatten())])
+        documents = zip(*(to_python(rows[name]) for name in KEY))
+        for own, matches in zip(documents, np.split(table, list_bounds(rows["matches"])[1:-1])):
+            matches = matches[matches[:, 0].argsort()]
+            matches = matches[self._enough_seeds(matches[:, 0], length, spacing)]
+            if not len(matches):
+                continue
+            places, ranks, text_hashes, source_places = matches.T
+            foreign = (ranks != own[0]) | (text_hashes != own[1])
+            chains, pages = self._chains(own, matches[foreign].tolist(), length)
+
+            # The words that a seed may stand for.
+            covered = _covered(places - spacing + 1, places + length + spacing - 1)
+            stretches = [(start, end) for start, end in _true_ranges(covered) if end - start >= self.min_words]
             for start, end in stretches:
                 pages[own].update(self._pages_around(start, end))
-            for source, chain in ((source, chain) for source in seeds for chain in collinear_chains(seeds[source])):
-                own_range, source_range = _extent(chain)
-                chains.append((*source, np.array(chain, np.int32).tobytes()))
-                pages[own].update(self._pages_around(*own_range))
-                pages[source].update(self._pages_around(*source_range))
-            if pages:
-                plans.append((*own, stretches, chains, [(*holder, sorted(pages[holder])) for holder in pages]))
-        return to_columns(plans, 5)
+
+            # A seed is known by the place of its first occurrence.
+            seeds = scramble(scramble(ranks.view(np.uint64), 0) + text_hashes.view(np.uint64), 0).view(np.int64)
+            dense = np.rec.fromarrays([seeds + source_places, places, foreign], dtype=_DENSE_SEED)
+            dense = dense[self._in_dense_windows(covered)[places]]
+            wanted = [(*holder, sorted(pages[holder])) for holder in pages]
+            plans.append((*own, 0, stretches, chains, wanted, dense.tobytes()))
+        return to_columns(plans, 7)
+
+    def chain_pairs(self, rows: pa.RecordBatch) -> list[list]:
+        """The chains that a document's pairs of seeds make with further sources, and the pages that they need."""
+        plans, length = [], self.seed_length
+        for rank, text_hash, _, pairs in zip(*map(to_python, rows.columns)):
+            matches = set()
+            for at, far_at, (*source, source_at, source_far_at) in pairs:
+                matches.update([(at, *source, source_at), (far_at, *source, source_far_at)])
+            chains, pages = self._chains((rank, text_hash), matches, length)
+            plans.append((chains, [(*holder, sorted(pages[holder])) for holder in pages]))
+        return to_columns(plans, 2)
+
+    def _chains(
+        self, own: _Document, matches: Iterable[Sequence[int]], length: int
+    ) -> tuple[list[tuple], dict[_Document, set[int]]]:
+        """Chain a document's matches source by source, and collect the numbers of the pages around the chains."""
+        seeds, chains, pages = defaultdict(list), [], defaultdict(set)
+        for at, rank, text_hash, source_at in matches:
+            seeds[rank, text_hash].append((at, source_at, length))
+        for source, chain in ((source, chain) for source in seeds for chain in collinear_chains(seeds[source])):
+            own_range, source_range = _extent(chain)
+            chains.append((*source, np.array(chain, np.int32).tobytes()))
+            pages[own].update(self._pages_around(*own_range))
+            pages[source].update(self._pages_around(*source_range))
+        return chains, pages
+
+    def _in_dense_windows(self, covered: np.ndarray) -> np.ndarray:
+        """Which words lie in a window of `min_words` of which at least `DENSE_SHARE` is covered."""
+        before = bounds_of(np.concatenate([covered, np.zeros(self.min_words, bool)]))
+        starts = np.flatnonzero(before[self.min_words :] - before[: -self.min_words] >= DENSE_SHARE * self.min_words)
+        return _covered(starts, starts + self.min_words, len(covered))
 
     def _enough_seeds(self, places: np.ndarray, length: int, spacing: int) -> np.ndarray:
         """Which of a document's recurring seeds, whatever their sources, lie among as many as a passage must keep.
@@ -249,23 +349,98 @@ class _Search:
         return np.maximum.accumulate(np.where(enough, last, -1)) >= numbers
 
     def align(self, rows: pa.RecordBatch) -> list[list]:
-        """Carry out each plan, giving its passages and the windows that they leave unexplained.
-
-        Long chains go first, and one that lies within passages already found is not aligned.
-        """
+        """Carry out each plan, giving its passages and the windows that they leave unexplained."""
         results = []
         for rank, text_hash, stretches, chains, served in zip(*map(to_python, rows.columns)):
-            own, pages, passages = (rank, text_hash), {tuple(key): words for *key, words in served}, []
-            cut = np.zeros((max(page for *holder, page in pages if tuple(holder) == own) + 1) * PAGE_WORDS, bool)
-            unpacked = [(source, np.frombuffer(seeds, np.int32).reshape(-1, 3).tolist()) for *source, seeds in chains]
-            for source, chain in sorted(unpacked, key=lambda entry: (-sum(seed[2] for seed in entry[1]), entry)):
-                if not cut[slice(*_extent(chain)[0])].all():
-                    for start, end, identity in self._accepted(self._matched(pages, own, tuple(source), chain)):
-                        passages.append((start, end, source[0], identity))
-                        cut[start:end] = True
-            results.append((_joined(passages), self._unexplained(pages, own, stretches, cut)))
+            own, pages = (rank, text_hash), {tuple(key): words for *key, words in served}
+            passages, cut = self._aligned(pages, own, chains)
+            results.append((passages, self._unexplained(pages, own, stretches, cut)))
         return to_columns(results, 2)
 
+    def align_further(self, rows: pa.RecordBatch) -> list[list]:
+        """The passages of each plan with further sources."""
+        results = []
+        for rank, text_hash, chains, served in zip(*map(to_python, rows.columns)):
+            passages, _ = self._aligned({tuple(key): words for *key, words in served}, (rank, text_hash), chains)
+            results.append(passages)
+        return [results]
+
+    def uncut_pairs(self, rows: pa.RecordBatch) -> list:
+        """The pairs of seeds with which a document looks for further sources: those that can bound a dense window.
+
+        Pairs within one run of a source already tried are left out, as are pairs of cut seeds. A pair with one cut
+        seed can lengthen that cut, if it is as well covered as a passage.
+        """
+        chosen, length = [], self.seed_length
+        for packed, chains, passages in zip(*(to_python(rows[name]) for name in ("dense", "chains", "passages"))):
+            seeds = np.frombuffer(packed, _DENSE_SEED)
+            seeds = seeds[seeds["foreign"]]
+            at, cut = seeds["at"], np.zeros(len(seeds), bool)
+            for start, end in merge_ranges(passage[:2] for passage in passages):
+                cut |= (at >= start) & (at + length <= end)
+            if cut.all():
+                chosen.append(np.empty((0, 4), np.int64))
+                continue
+            runs = np.frombuffer(b"".join(chain for *_, chain in chains), np.int32).reshape(-1, 3)
+            runs = runs[runs[:, 0].argsort()]
+            tried_until = np.maximum.accumulate(runs[:, 0] + runs[:, 2])[np.searchsorted(runs[:, 0], at, "right") - 1]
+            near, far, share = self._dense_pairs(at, self._covered_before(at), self.min_words)
+            keep = at[far] + length > tried_until[near]
+            keep &= np.where(cut[near] == cut[far], ~cut[near], share >= self.min_identity)
+            chosen.append(self._distinct_pairs(seeds["seed"], at, near[keep], far[keep]))
+        return _keyed_columns(rows, chosen)
+
+    def dense_seeds(self, rows: pa.RecordBatch) -> list:
+        """The seeds of each document's dense stretches, cut or not."""
+        unpacked = (np.frombuffer(packed, _DENSE_SEED) for packed in to_python(rows["dense"]))
+        tables = [np.column_stack([own["seed"], own["at"], self._covered_before(own["at"])]) for own in unpacked]
+        return _keyed_columns(rows, tables)
+
+    def held_pairs(self, rows: pa.RecordBatch) -> list:
+        """The pairs of seeds that a document offers as a source, where edits may have moved them further apart."""
+        chosen = []
+        table = np.column_stack([column.to_numpy() for column in rows["seeds"].flatten().flatten()])
+        for held in np.split(table, list_bounds(rows["seeds"])[1:-1]):
+            at, seeds, covered_before = held[held[:, 0].argsort()].T
+            near, far, _ = self._dense_pairs(at, covered_before, self.min_words + self.window_edits)
+            chosen.append(self._distinct_pairs(seeds, at, near, far))
+        return _keyed_columns(rows, chosen)
+
+    def _covered_before(self, at: np.ndarray) -> np.ndarray:
+        """For each seed, the number of words before it that seeds stand for."""
+        return bounds_of(np.minimum(np.diff(at), self.seed_length + 2 * (self.spacing - 1)))
+
+    def _dense_pairs(self, at: np.ndarray, covered_before: np.ndarray, max_span: int) -> tuple[np.ndarray, ...]:
+        """The numbers of any two seeds within `max_span` words that bound a dense window, and the share covered."""
+        ends, least = at + self.seed_length, math.ceil(DENSE_SHARE * self.min_words)
+        firsts = np.searchsorted(covered_before + self.seed_length, covered_before + least)
+        counts = np.maximum(np.searchsorted(ends, at + max_span, "right") - firsts, 0)
+        near = np.repeat(np.arange(len(at)), counts)
+        far = firsts[near] + np.arange(len(near)) - bounds_of(counts)[near]
+        return near, far, (covered_before[far] - covered_before[near] + self.seed_length) / (ends[far] - at[near])
+
+    def _distinct_pairs(self, seeds: np.ndarray, at: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Rows of ``[seed, at, far_seed, far_at]``. Where a text stutters, equal pairs overlap and the first serves."""
+        pairs = np.column_stack([seeds[near], at[near], seeds[far], at[far]])[np.lexsort([seeds[far], seeds[near]])]
+        before, after = pairs[:-1].T, pairs[1:].T
+        repeated = (before[0] == after[0]) & (before[2] == after[2]) & (after[1] < before[3])
+        return np.delete(pairs, np.flatnonzero(repeated) + 1, axis=0)
+
+    def _aligned(self, pages: _Pages, own: _Document, chains: Sequence[tuple]) -> tuple[list[_Passage], np.ndarray]:
+        """The passages along a document's chains, and which words they cut.
+
+        Long chains go first, and one that lies within passages already found is not aligned.
+        """
+        passages = []
+        cut = np.zeros((max(page for *holder, page in pages if tuple(holder) == own) + 1) * PAGE_WORDS, bool)
+        unpacked = [(source, np.frombuffer(seeds, np.int32).reshape(-1, 3).tolist()) for *source, seeds in chains]
+        for source, chain in sorted(unpacked, key=lambda entry: (-sum(seed[2] for seed in entry[1]), entry)):
+            if not cut[slice(*_extent(chain)[0])].all():
+                for start, end, identity in self._accepted(self._matched(pages, own, tuple(source), chain)):
+                    passages.append((start, end, source[0], identity))
+                    cut[start:end] = True
+        return _joined(passages), cut
+
     def _matched(self, pages: _Pages, own: _Document, source: _Document, chain: Sequence[Match]) -> list[_Range]:
         """The ranges of a document's words that the alignment of a chain matches."""
         own_range, source_range = _extent(chain)
@@ -282,7 +457,7 @@ class _Search:
 
     def _accepted(self, matched: Sequence[_Range]) -> Iterator[tuple[int, int, float]]:
         """The passages that matched ranges make, each with its identity."""
-        equal_before = bounds_of([end - start for start, end in matched]).tolist()
+        equal_before = [0, *accumulate(end - start for start, end in matched)]
 
         def passage(first: int, last: int) -> tuple[int, int, float] | None:
             start, end, equal = matched[first][0], matched[last][1], equal_before[last + 1] - equal_before[first]
@@ -304,10 +479,9 @@ class _Search:
     ) -> list[tuple[int, list[_Range]]]:
         """The hash and places of each window of `min_words` of which no word is `cut`, though its seeds all recur."""
         places = defaultdict(list)
-        for start, end in stretches:
-            first, stop = max(start - self.spacing + 1, 0), end + self.spacing - 1
+        for first, stop in stretches:
             if np.count_nonzero(~cut[first:stop]) >= self.min_words:
-                offset, words = self._excerpt(pages, own, (start, end))
+                offset, words = self._excerpt(pages, own, (first, stop))
                 hashes = ngram_hashes(words[first - offset : stop - offset], self.min_words).view(np.int64)
                 cut_before = bounds_of(cut[first:stop])
                 whole = np.flatnonzero(cut_before[self.min_words :][: len(hashes)] == cut_before[: len(hashes)])
@@ -325,6 +499,22 @@ class _Search:
         return numbers[0] * PAGE_WORDS, np.frombuffer(joined, np.uint32)
 
 
+def _keyed_columns(rows: pa.RecordBatch, tables: Sequence[np.ndarray]) -> list:
+    """The columns of one table of numbers for each row, laid end to end behind that row's key."""
+    owners = np.repeat(np.arange(len(tables)), [len(table) for table in tables])
+    return [*(rows[name].take(owners) for name in KEY), *np.concatenate(tables).T.copy()]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, min_size: int = 0) -> np.ndarray:
+    """Which positions from 0 lie in any of these ranges."""
+    size = ends.max(initial=min_size) + 1
+    return (np.bincount(np.maximum(starts, 0), minlength=size) - np.bincount(ends, minlength=size)).cumsum() > 0
+
+
+def _true_ranges(flags: np.ndarray) -> list[list[int]]:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
 def _extent(chain: Sequence[Match]) -> tuple[_Range, _Range]:
     """The range that a chain spans in the text, and that in the source."""
     (at, source_at, _), (last_at, last_source_at, length) = chain[0], chain[-1]

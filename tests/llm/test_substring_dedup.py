@@ -124,6 +124,24 @@ def test_a_repeat_is_found_though_all_its_seeds_first_occur_in_fragments(docs_of
     assert_rows(cut_repeats(docs_of(records)), [*records[:-1], (101, own)])
 
 
+@pytest.mark.parametrize("places", [[30], range(4, 56, 5)])
+def test_an_edited_repeat_is_found_though_all_its_seeds_first_occur_in_fragments(docs_of, places):
+    rng = random.Random(2)
+    words = random_words(rng, 60)
+    fragments = [(at, f"{prose(rng, 30)} {' '.join(words[at : at + 30])} {prose(rng, 30)}") for at in range(31)]
+    own, edited = prose(rng, 20), with_edits(rng, words, places, ["replace"])
+    records = [*fragments, (100, " ".join(words)), (101, f"{own} {' '.join(edited)}")]
+    assert_rows(cut_repeats(docs_of(records)), [*records[:-1], (101, own)])
+
+
+def test_edited_copies_of_a_passage_of_frequent_lines_find_its_first_holder(docs_of, either_join):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 15) for _ in range(4))
+    fragments = list(enumerate(f"{prose(rng, 30)} {' '.join(rng.sample([a, b, c, d], 2))}" for _ in range(150)))
+    copies = [(n, f"{a} x{n} {b} y{n} {c} z{n} {d}") for n in range(200, 240)]
+    assert_rows(cut_repeats(docs_of([*fragments, *copies])), [*fragments, copies[0]])
+
+
 def test_no_window_stays_in_two_documents_of_a_patchwork(docs_of):
     rng = random.Random(3)
     texts = [random_words(rng, 30_000), random_words(rng, 7) * 40]
