@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("target", help="the folder to write")
         return sub
 
-    for job in (*jobs.LINE_JOBS.values(), jobs.tfidf_index_job, jobs.folder_tree_count_job):
+    for job in (*jobs.LINE_JOBS.values(), jobs.tfidf_index_job, jobs.folder_tree_count_job, jobs.document_export_job):
         sub = with_text_paths(command(job.__name__, _text_job, job))
         sub.set_defaults(job=job)
         if job is jobs.relative_frequency_sharded_job:

@@ -16,18 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import comparable, each_below, sum_if
-from termloom.operators.cooccurrence import (
-    LinePairs,
-    margin_table,
-    merge_partial_stripes,
-    pair_counts,
-    with_relative_frequency,
-)
+from termloom.operators.cooccurrence import margin_table, pair_counts, with_relative_frequency
 from termloom.operators.counts import letter_count, word_count
+from termloom.operators.stripes import sorted_pair_counts
 from termloom.operators.tfidf import search_terms, tfidf
 from termloom.plans.joins import lookup
-from termloom.plans.ranking import top_per_group
-from termloom.plans.sized import Sized, checkpoint, spread_small_input, store
+from termloom.plans.ranking import sums_before, top_per_group
+from termloom.plans.sized import Sized, checkpoint, store
 from termloom.sources import files
 from termloom.sources.keyed_text import (
     LETTER_COUNTS,
@@ -42,14 +37,15 @@ from termloom.sources.keyed_text import (
     write_sharded,
     write_sorted,
 )
-from termloom.sources.text import parse_documents, read_lines, read_tree
+from termloom.sources.text import OPEN_COST_BYTES, TextTree, parse_documents, write_lines
 
 log = logging.getLogger(__name__)
 
 WRITTEN, KEPT, FAILED = "written", "kept", "failed"
 
-# Below this average size, opening a file costs more than reading it.
-TINY_FILE_BYTES = 256 << 10
+# The two folders inside the output of `document_export_job`.
+EXPORT, CATALOGUE = "export", "catalogue"
+
 # Sorting reads its input twice, once for a sample. From this size on, storing the counts beats counting again.
 LARGE_BYTES_PER_CORE = 8 << 20
 
@@ -58,22 +54,20 @@ _ABSOLUTE_TOLERANCE = 1e-9
 
 
 class Corpus:
-    """The text at `path` and its pair statistics. Nothing is read before it is asked for.
+    """The text at `path` and its pair statistics. The files are listed at once, and read when they are asked for.
 
     :param shared: whether several jobs will use it, so that costly results are worth storing.
     """
 
     def __init__(self, spark: SparkSession, path: str, shared: bool = False):
-        files.require_input(spark, path)
         self.spark = spark
-        self.path = path
         self.shared = shared
-        self.n_files, self.n_bytes = files.count_and_size(spark, path)
+        self.tree = TextTree(spark, path)
 
     @cached_property
     def lines(self) -> DataFrame:
-        lines = spread_small_input(read_lines(self.spark, self.path).select("line"), self.n_bytes)
-        return checkpoint(lines).frame if self.shared and self.n_bytes < self.n_files * TINY_FILE_BYTES else lines
+        has_tiny_files = self.tree.n_bytes < self.tree.n_files * OPEN_COST_BYTES
+        return checkpoint(self.tree.lines()).frame if self.shared and has_tiny_files else self.tree.lines()
 
     @cached_property
     def margins(self) -> Sized:
@@ -81,7 +75,7 @@ class Corpus:
 
     @cached_property
     def pair_counts(self) -> DataFrame:
-        if self.shared or self.n_bytes >= LARGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism:
+        if self.shared or self.tree.n_bytes >= LARGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism:
             return store(pair_counts(self.lines)).frame
         return pair_counts(self.lines)
 
@@ -111,7 +105,7 @@ def cooccurrence_stripes_job(spark: SparkSession, source: str | Corpus, target:
     """Build partial stripes of follower counts and merge them per term. Writes what the pairs job does."""
     files.require_new(spark, target)
     corpus = source if isinstance(source, Corpus) else Corpus(spark, source)
-    write_sorted(merge_partial_stripes(LinePairs(corpus.lines)), target, PAIR_COUNTS)
+    write_lines(sorted_pair_counts(corpus.lines).select(PAIR_COUNTS.format()), target)
 
 
 def relative_frequency_job(spark: SparkSession, source: str | Corpus, target: str) -> None:
@@ -148,7 +142,7 @@ def folder_tree_count_job(spark: SparkSession, source: str, target: str) -> None
     files.require_new(spark, target)
     steps = F.split("folder", "/")
     counted = (
-        word_count(read_tree(spark, source), ["folder"])
+        word_count(TextTree(spark, source).lines("folder"), ["folder"])
         .withColumn("depth", F.when(F.col("folder") == "", 0).otherwise(F.size(steps)))
         .withColumn("level", each_below(F.col("depth") + 1))
         .groupBy(F.array_join(F.slice(steps, 1, F.col("level")), "/").alias("folder"), "word")
@@ -158,6 +152,36 @@ def folder_tree_count_job(spark: SparkSession, source: str, target: str) -> None
     files.mark_complete(spark, target)
 
 
+def document_export_job(spark: SparkSession, source: str, target: str) -> None:
+    """Make each file one ``id text`` line for `tfidf_index_job`. Writes the folders ``export`` and ``catalogue``.
+
+    Every visible file is a document, however empty or like another it is. Ids count from 1 in the byte order of the
+    file names, and among equal names in that of their paths. The text is the file's lines joined by spaces, without
+    leading ones. The catalogue is a Parquet table ``[doc_id, folder, file_name, n_bytes]``.
+
+    The listing is numbered before any file is opened, so each text is written by the task that reads it.
+    """
+    files.require_new(spark, target)
+    tree = TextTree(spark, source)
+    numbered = sums_before(tree.files.frame, [], ["file_name", "path"], doc_id=F.lit(1))
+    catalogue = checkpoint(numbered.withColumn("doc_id", F.col("doc_id") + 1)).frame
+    writer = catalogue.select("doc_id", "folder", "file_name", "n_bytes").write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{target}/{CATALOGUE}")
+
+    text = F.ltrim(F.regexp_replace(F.regexp_replace("text", r"(\r\n?|\n)\z", ""), r"\r\n?|\n", " "))
+    lines = tree.texts(catalogue, "doc_id").select(F.concat_ws(" ", "doc_id", text).alias("line"))
+    write_lines(lines, f"{target}/{EXPORT}")
+    files.mark_complete(spark, target)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read a complete output of `document_export_job` back: ``[doc_id, folder, file_name, text]``."""
+    if not files.is_complete(spark, path):
+        raise FileNotFoundError(f"no complete output at {path}")
+    catalogue = spark.read.parquet(files.escaped(f"{path}/{CATALOGUE}")).drop("n_bytes")
+    return catalogue.join(parse_documents(TextTree(spark, f"{path}/{EXPORT}").lines()).hint("merge"), "doc_id")
+
+
 # The jobs that take plain lines and need no further arguments, by name.
 LINE_JOBS = {
     job.__name__: job

@@ -8,7 +8,7 @@ On a large input each task sums its pairs a few million at a time, with terms as
 no hash table of strings, which is what makes a task spill when its pairs hardly repeat. The sums go on as stripes: a
 first term, once, with its followers and their counts. The matrix is laid over a square grid by hashes of both terms,
 and a stripe is cut where it crosses from tile to tile. So the commonest term is salted over a whole row of tiles. The
-grid grows with the number of pairs, which bounds what is merged at once.
+grid grows with the number of pairs, which bounds what is merged at once; a partition may take many tiles.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ BLOCK_TERMS = 512
 # The pairs of ordinary lines are estimated from their length, at so many bytes per term.
 TYPICAL_TERM_BYTES = 6
 PAIRS_PER_TASK = 4_000_000
-# The most partitions that a Spark shuffle can have.
-_MAX_TASKS = (1 << 24) - 1
+# No shuffle is wider than this, unless the session's are. Tasks then take longer, but hold no more at once.
+MAX_TASKS = 1 << 14
 
 _PACKED = "tile bigint, leaders binary, widths binary, followers binary, sums binary"
 BUFFER_PAIRS = 1 << 22
@@ -180,10 +180,11 @@ class LinePairs:
         self.keep = list(keep)
         n_bytes, n_terms = F.octet_length("line"), F.size("terms")
         is_ordinary = n_bytes <= LONG_LINE_BYTES
-        self._ordinary = lines.where(is_ordinary).select(*keep, tokenize("line").alias("span"))
+        self._ordinary_lines, self._tokenize = lines.where(is_ordinary), tokenize
+        self._ordinary = self._ordinary_lines.select(*keep, tokenize("line").alias("span"))
 
         ordinary = Observation()
-        guess = F.sum(F.when(is_ordinary, (n_bytes / TYPICAL_TERM_BYTES) ** 2 / 2)).alias("pairs")
+        guess = F.sum(F.when(is_ordinary, _pairs_of_line())).alias("pairs")
         long_lines = lines.select(*keep, "line").observe(ordinary, guess).where(~is_ordinary)
         blocks = (
             long_lines.select(*keep, F.monotonically_increasing_id().alias("_line"), tokenize("line").alias("terms"))
@@ -191,16 +192,35 @@ class LinePairs:
             .withColumn("_block", each_below(F.col("_blocks")))
             .withColumns({"_terms": n_terms, "terms": F.slice("terms", F.col("_block") * BLOCK_TERMS + 1, BLOCK_TERMS)})
         )
-        self._blocks = checkpoint(blocks, pairs=F.zeroifnull(F.sum(n_terms / 2 * F.col("_terms"))))
+        self._blocks = checkpoint(blocks, pairs=F.zeroifnull(F.sum(_pairs_of_block())))
         #: about how many pairs there are
         self.estimate: float = (ordinary.get.get("pairs") or 0) + self._blocks.totals["pairs"]
         self._cores = lines.sparkSession.sparkContext.defaultParallelism
+        self._widest = max(MAX_TASKS, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         #: whether Spark's own aggregation can sum them without spilling
         self.is_modest = self.estimate <= MODEST_PAIRS_PER_CORE * self._cores
 
     def tasks_for(self, pairs: float) -> int:
         """The number of tasks that so many pairs deserve."""
-        return max(min(math.ceil(pairs / PAIRS_PER_TASK), _MAX_TASKS), self._cores)
+        return max(min(math.ceil(pairs / PAIRS_PER_TASK), self._widest), self._cores)
+
+    def sample(self, n_pairs: int) -> DataFrame:
+        """About so many couples ``[w1, w2]``, distributed much like the pairs. Only the lines drawn are tokenized."""
+
+        def drawn(rows: DataFrame, pairs: Column) -> DataFrame:
+            draws = F.floor(pairs * (n_pairs / max(self.estimate, n_pairs)) + F.rand(0))
+            return rows.withColumn("draws", draws).where(F.col("draws") > 0)
+
+        ordinary = drawn(self._ordinary_lines, _pairs_of_line()).select("draws", self._tokenize("line").alias("terms"))
+        spans = ordinary.union(drawn(self._blocks.frame, _pairs_of_block()).select("draws", "terms"))
+        size, one = F.size("terms"), F.col("one")
+        placed = (
+            spans.select("terms", each_below(F.col("draws")))
+            .withColumn("one", (F.rand(1) * size).cast("int"))
+            .withColumn("other", F.try_mod(one + 1 + (F.rand(2) * (size - 1)).cast("int"), size))
+        )
+        w1, w2 = (F.get("terms", pick("one", "other")) for pick in (F.least, F.greatest))
+        return placed.select(w1.alias("w1"), w2.alias("w2")).dropna()
 
     def spans(self) -> DataFrame:
         """Pieces of bounded size that hold each pair once: ``[*keep, span, beyond]``.
@@ -287,7 +307,7 @@ def merge_partial_stripes(
     """
     spans = pairs.spans()
     tasks = pairs.tasks_for(pairs.estimate)
-    side = min(math.isqrt(2 * tasks), MAX_GRID_SIDE)
+    side = min(math.isqrt(2 * max(math.ceil(pairs.estimate / PAIRS_PER_TASK), tasks)), MAX_GRID_SIDE)
     whole_numbers = weight is None or isinstance(spans.schema[weight].dataType, IntegralType)
     kind, dtype = ("bigint", np.int64) if whole_numbers else ("double", np.float64)
 
@@ -367,21 +387,21 @@ def sum_spans(spans: pa.RecordBatch, side: int = 1, weight: str | None = None) -
         products = np.outer(times * weights[row], counts)
         parts.append((np.add.outer(as_first[firsts], as_second[seconds]).ravel(), products.ravel()))
 
-    keys, sums = _add_up(*map(np.concatenate, zip(*parts))) if weight or len(parts) > 1 else parts[0]
+    keys, sums = add_up(*map(np.concatenate, zip(*parts))) if weight or len(parts) > 1 else parts[0]
     leading = keys // max(size, 1)
     tiles = leading // max(size, 1)
     return Cells(coded.dictionary, tiles, leading - tiles * size, keys - leading * size, sums)
 
 
-def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+def add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, and each amount's sum per key."""
     order = np.argsort(keys)
     keys = keys[order]
-    starts = _run_starts(keys)
+    starts = run_starts(keys)
     return keys[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
+def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal non-negative values starts."""
     return np.flatnonzero(np.diff(values, prepend=-1))
 
@@ -401,8 +421,8 @@ def _groups(rows: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch]
 
 def _pack(cells: Cells, dtype: type) -> dict:
     """The columns of `_PACKED`: terms are joined by spaces, and numbers are laid end to end."""
-    stripes = _run_starts(cells.tiles * len(cells.vocabulary) + cells.firsts)
-    tile_stripes = np.append(_run_starts(cells.tiles[stripes]), len(stripes))
+    stripes = run_starts(cells.tiles * len(cells.vocabulary) + cells.firsts)
+    tile_stripes = np.append(run_starts(cells.tiles[stripes]), len(stripes))
     stripe_cells = np.append(stripes, len(cells.sums))
     tile_cells = stripe_cells[tile_stripes]
     vocabulary = cells.vocabulary.cast(pa.binary())
@@ -437,7 +457,7 @@ def _merge(stripes: pa.Table, dtype: type, folded: bool) -> dict:
     if folded:
         amounts["forward_cnt"] = sums * (firsts <= seconds)
         firsts, seconds = np.minimum(firsts, seconds), np.maximum(firsts, seconds)
-    keys, *totals = _add_up(firsts << 32 | seconds, *amounts.values())
+    keys, *totals = add_up(firsts << 32 | seconds, *amounts.values())
     return {"w1": vocabulary.take(keys >> 32), "w2": vocabulary.take(keys & 0xFFFFFFFF), **dict(zip(amounts, totals))}
 
 
@@ -448,3 +468,12 @@ def _leaders(spans: DataFrame) -> DataFrame:
 def _tail() -> Column:
     """The terms that a row of `_leaders` pairs with."""
     return F.coalesce("beyond", after("span", F.col("offset")))
+
+
+def _pairs_of_line() -> Column:
+    return (F.octet_length("line") / TYPICAL_TERM_BYTES) ** 2 / 2
+
+
+def _pairs_of_block() -> Column:
+    """A block's even share of the pairs of its long line."""
+    return F.size("terms") / 2 * F.col("_terms")

@@ -8,21 +8,30 @@ from __future__ import annotations
 import re
 import sys
 import uuid
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 HIDING_MARKS = ("_", ".")
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Entry(NamedTuple):
+    """A file with its size, or a folder, which has none. The path has no scheme or host."""
+
+    path: str
+    n_bytes: int | None
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -70,22 +79,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def visible_files(spark: SparkSession, path: str) -> list[str]:
-    """The files at or below a path or glob pattern. Names that start with ``_`` or ``.`` hide a file or a sub-folder.
+def store_of(path: str) -> str:
+    """The scheme and host of a qualified path."""
+    return re.match(SCHEME_AND_HOST, path)[0]
 
-    Each level of the tree is listed and sent over from the JVM as a whole, rather than entry by entry.
-    """
-    filesystem, _ = locate(spark, path)
-    hadoop, commons = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.commons.lang3
-    level, found, is_top = filesystem.globStatus(locate(spark, as_pattern(spark, path))[1]), [], True
-    while level:
-        entries = re.findall(r"(?s)path=(.*?); isDirectory=(true|false)", commons.ArrayUtils.toString(level))
-        shown = {name for name, _ in entries if not name.rpartition("/")[2].startswith(HIDING_MARKS)}
-        found += [name for name, is_folder in entries if is_folder == "false" and name in shown]
-        folders = "\0".join(name for name, is_folder in entries if is_folder == "true" and (is_top or name in shown))
-        below = hadoop.util.StringUtils.stringToPath(commons.StringUtils.splitByWholeSeparator(folders, "\0"))
-        level, is_top = filesystem.listStatus(below), False
-    return found
+
+def matching_entries(spark: SparkSession, path: str) -> list[Entry]:
+    """What a path or glob pattern names."""
+    filesystem, location = locate(spark, as_pattern(spark, path))
+    return _entries(spark, filesystem.globStatus(location))
+
+
+def folder_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    filesystem, location = locate(spark, folder)
+    return _entries(spark, filesystem.listStatus(location))
 
 
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -124,6 +131,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The beginning of a file, or all of a shorter one."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     require_new(spark, new_path)
@@ -146,14 +163,33 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
 
 
 def can_open(path: str) -> bool:
-    """Whether Arrow can reach the store that a path lies in."""
+    """Whether Arrow can reach the store that a qualified path lies in, and is let in."""
     try:
-        arrow_location(path)
+        filesystem, location = arrow_location(path)
+        filesystem.get_file_info(location)
     except (OSError, pa.ArrowException):
         return False
     return True
 
 
+class Store:
+    """A task's connection to the store with this scheme and host, for any number of its paths."""
+
+    def __init__(self, scheme_and_host: str):
+        self._filesystem, top = arrow_location(f"{scheme_and_host}/")
+        # Arrow counts a bucket as part of the path.
+        self._top = top.rstrip("/")
+
+    def entries(self, folder: str) -> list[Entry]:
+        return [
+            Entry(info.path.removeprefix(self._top), None if info.type == FileType.Directory else info.size or 0)
+            for info in self._filesystem.get_file_info(FileSelector(self._top + folder))
+        ]
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._filesystem.open_input_file(self._top + path)
+
+
 def open_bytes(path: str, buffer_bytes: int | None = None) -> pa.NativeFile:
     """A file's bytes as they are, whatever its name suggests."""
     filesystem, location = arrow_location(path)
@@ -163,3 +199,10 @@ def open_bytes(path: str, buffer_bytes: int | None = None) -> pa.NativeFile:
 def _matches(spark: SparkSession, path: str) -> list[JavaObject]:
     filesystem, location = locate(spark, as_pattern(spark, path))
     return list(filesystem.globStatus(location) or [])
+
+
+def _entries(spark: SparkSession, statuses: JavaObject) -> list[Entry]:
+    """An array of Hadoop's ``FileStatus``, fetched from the JVM in one call rather than three for each."""
+    described = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses)
+    fields = re.findall(r"(?s)path=(.*?); isDirectory=(?:true|false; length=(\d+))", described)
+    return [Entry(path.removeprefix(store_of(path)), int(length) if length else None) for path, length in fields]

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-import io
-import re
+import math
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from termloom.plans.joins import lookup
 from termloom.sources import files
-from termloom.sources.files import can_open, open_bytes
+from termloom.sources.blocks import BLOCK_BYTES, COMPRESSIONS, SIGNATURE_BYTES, Piece, is_compressed, read_piece
+from termloom.sources.files import Store, can_open
+from termloom.sources.listing import list_files
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # The low 33 bits of ``monotonically_increasing_id`` are a row's place in its partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
+# Opening a file takes about as long as reading so many bytes.
+OPEN_COST_BYTES = 256 << 10
+# A task gets several pieces, so that the short last pieces of files even out.
+PIECES_PER_TASK = 8
+SMALLEST_PIECE_BYTES = 32 << 10
+
 _READ_OPTIONS = {
-    # This also keeps folders named key=value from being taken for partitions, beside which files are ignored.
+    # This keeps folders named key=value from being taken for partitions.
     "recursiveFileLookup": "true",
     "ignoreCorruptFiles": "false",
     "ignoreMissingFiles": "false",
@@ -27,25 +38,9 @@ _READ_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-
-# Spark's listing leaves out names with this ending.
+# Spark's readers leave out names with this ending.
 UNLISTED_ENDING = "._COPYING_"
 
-# The extensions that Spark decompresses, and how a file that really has that format begins.
-SIGNATURES = {
-    ".bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
-    ".deflate": rb"\x78[\x01\x5e\x9c\xda]",
-    ".gz": rb"\x1f\x8b",
-    ".gzip": rb"\x1f\x8b",
-    ".lz4": rb"\x00...(\x00|\Z)|\x04\x22\x4d\x18",
-    ".snappy": rb"\x00...(\x00|\Z)|\xff\x06\x00\x00",
-    ".zst": rb"\x28\xb5\x2f\xfd",
-    ".zstd": rb"\x28\xb5\x2f\xfd",
-}
-_SIGNATURE_BYTES = 10
-_BATCH_CHARACTERS = 1 << 20
-
 # An id is a whole number in ASCII digits. It must also fit into 64 bits.
 ID_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -60,30 +55,154 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     is read or fails the job. A file counts as compressed if both its extension and its first bytes say so. Large
     files are split over many tasks.
     """
-    return read_tree(spark, path).drop("folder")
+    return TextTree(spark, path).lines("file_name")
 
 
 def read_tree(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` with each file's folder below `path`, which is empty at the top: ``[folder, file_name, line]``."""
-    files.require_input(spark, path)
-    visible = files.visible_files(spark, path)
-    # A glob pattern stands for several roots, which all lie equally deep.
-    root = "^(?:/[^/]*+){%d}" % _without_scheme(files.qualified(spark, path)).rstrip("/").count("/")
-    unlisted = re.compile(rf"(?s){root}.*{re.escape(UNLISTED_ENDING)}/|.*{re.escape(UNLISTED_ENDING)}\Z")
-    odd = sorted({*_misnamed(spark, visible), *(name for name in visible if unlisted.match(_without_scheme(name)))})
-
-    escaped_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    lines = spark.read.options(**_READ_OPTIONS).text(files.as_pattern(spark, path))
-    lines = lines.select(F.url_decode(escaped_path).alias("path"), F.make_valid_utf8("value").alias("line"))
-    location = F.regexp_replace("path", _SCHEME_AND_HOST, "")
-    # Spark's listing shows some hidden names too. Comparing counts spares all other inputs a test of every row.
-    if odd or len(lines._jdf.inputFiles()) != len(visible):
-        is_hidden = location.rlike(rf"(?s){root}.*/[_.]|/[_.][^/]*\z")
-        lines = lines.where(~is_hidden & ~location.isin([_without_scheme(name) for name in odd]))
-    if odd:
-        lines = lines.unionByName(_read_as_they_are(spark, odd))
-    folder = F.regexp_extract(location, rf"(?s){root}/(.*)/", 1)
-    return lines.select(folder.alias("folder"), F.substring_index("path", "/", -1).alias("file_name"), "line")
+    return TextTree(spark, path).lines("folder", "file_name")
+
+
+class TextTree:
+    """The text files at or below a path, listed once when this is made, and read any number of times.
+
+    The listing is a table, and tasks read the files straight from its rows, so the driver never learns their names
+    and a tree may hold any number of them. Tasks only fetch bytes; decoding them and cutting them into lines is Spark's
+    work. Spark's own reader, which must be told each path, is kept for what only Hadoop can do: its LZ4 and Snappy
+    formats, splitting a large bzip2 file, and stores that Arrow cannot reach.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._store = files.store_of(files.qualified(spark, path))
+        self._by_tasks = can_open(files.qualified(spark, path))
+        self._task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        #: ``[path, folder, file_name, n_bytes]``
+        self.files = list_files(
+            spark,
+            path,
+            self._by_tasks,
+            n_bytes=F.zeroifnull(F.sum("n_bytes")),
+            largest_unsplit=F.zeroifnull(F.max(F.when(_extension().isNotNull(), F.col("n_bytes")))),
+            by_hadoop=F.count_if(self._by_hadoop),
+        )
+        self.n_files: int = self.files.rows
+        self.n_bytes: int = self.files.totals["n_bytes"]
+        work = self.n_bytes + self.n_files * OPEN_COST_BYTES
+        cores = min(spark.sparkContext.defaultParallelism, self.n_files + self.n_bytes // SMALLEST_PIECE_BYTES)
+        self._tasks = max(math.ceil(work / self._task_bytes), cores, 1)
+
+    def lines(self, *columns: str) -> DataFrame:
+        """``[*columns, line]``, with the named columns of the listing."""
+        piece_bytes = max(math.ceil(self.n_bytes / self._tasks / PIECES_PER_TASK), SMALLEST_PIECE_BYTES)
+        blocks = self._read(self.files.frame, columns, piece_bytes)
+        cores = self.spark.sparkContext.defaultParallelism
+        # What one task has to decompress is dealt out if it is over twice a core's share of everything.
+        if self.files.totals["largest_unsplit"] > max(2 * self.n_bytes / cores, SMALLEST_PIECE_BYTES):
+            blocks = blocks.repartition(self._tasks)
+        return to_lines(blocks).drop("line_no")
+
+    def texts(self, listed: DataFrame, *columns: str) -> DataFrame:
+        """``[*columns, text]``: the whole text of each file, empty ones included, with its line endings as they are.
+
+        :param listed: the rows of `files`, to which columns may have been added.
+        """
+        empty = listed.where(F.col("n_bytes") == 0).select(*columns, F.lit("").alias("text"))
+        return self._read(listed, columns, None).union(empty.coalesce(self._tasks))
+
+    def _read(self, listed: DataFrame, columns: Sequence[str], piece_bytes: int | None) -> DataFrame:
+        """``[*columns, text]``: blocks of whole lines, or without `piece_bytes`, one row per file that has bytes."""
+        listed = listed.where(F.col("n_bytes") > 0)
+        parts = [self._read_by_tasks(listed, columns, piece_bytes)] if self._by_tasks or not self.n_bytes else []
+        for part in self._read_by_hadoop(whole=piece_bytes is None):
+            described = lookup(part, self.files.derive(listed), "path", "left", load="n_bytes") if columns else part
+            parts.append(described.select(*columns, "text"))
+        return reduce(DataFrame.union, parts).withColumn("text", F.make_valid_utf8("text"))
+
+    def _read_by_tasks(self, listed: DataFrame, columns: Sequence[str], piece_bytes: int | None) -> DataFrame:
+        n_bytes, start, store_name = F.col("n_bytes"), F.col("start"), self._store
+        step = F.when(_extension().isNull(), piece_bytes).otherwise(n_bytes) if piece_bytes else n_bytes
+        piece = F.struct("path", n_bytes, start, F.least(start + step, n_bytes), _extension(), self._by_hadoop)
+        pieces = (
+            listed.withColumn("start", F.explode(F.sequence(F.lit(0), n_bytes - 1, F.greatest(step, F.lit(1)))))
+            .select(piece.alias("piece"), *columns)
+            .repartition(self._tasks)
+        )
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store = Store(store_name)
+            for batch in batches:
+                rows, held, n_held = [], [], 0
+                for row, fields in enumerate(batch["piece"].to_pylist()):
+                    blocks = read_piece(store, Piece(*fields.values()))
+                    for block in filter(None, blocks) if piece_bytes else [b"".join(blocks)]:
+                        if n_held >= BLOCK_BYTES:
+                            yield batch.take(rows).set_column(0, "text", pa.array(held, pa.binary()))
+                            rows, held, n_held = [], [], 0
+                        rows.append(row)
+                        held.append(block)
+                        n_held += len(block)
+                if rows:
+                    yield batch.take(rows).set_column(0, "text", pa.array(held, pa.binary()))
+
+        schema = StructType([*StructType.fromDDL("text binary"), *pieces.schema[1:]])
+        return pieces.mapInArrow(fetch, schema).select(*columns, F.col("text").cast("string"))
+
+    def _read_by_hadoop(self, whole: bool) -> Iterator[DataFrame]:
+        """``[path, text]`` from Spark's readers, with a row for each line or for each `whole` file."""
+        encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+        path = F.regexp_replace(F.url_decode(encoded), files.SCHEME_AND_HOST, "").alias("path")
+
+        def without_mark(text: Column) -> Column:
+            return F.regexp_replace(F.make_valid_utf8(text), rf"\A{BYTE_ORDER_MARK}", "").alias("text")
+
+        as_named, misnamed = self._hadoop_patterns
+        if as_named:
+            read = self.spark.read.options(**_READ_OPTIONS).text(as_named, wholetext=whole)
+            yield read.select(path, without_mark("value") if whole else F.concat("value", F.lit("\n")).alias("text"))
+        if misnamed:
+            read = self.spark.read.options(**_READ_OPTIONS).format("binaryFile").load(misnamed)
+            yield read.select(path, without_mark(F.col("content").cast("string")))
+
+    @property
+    def _by_hadoop(self) -> Column:
+        """Whether a listed file is one for Spark's reader, if it is what its name says."""
+        foreign = _extension().isin([name for name, compression in COMPRESSIONS.items() if not compression.codec])
+        splittable = (_extension() == "bz2") & (F.col("n_bytes") > self._task_bytes)
+        return F.coalesce(foreign | splittable, F.lit(False)) if self._by_tasks else F.lit(True)
+
+    @cached_property
+    def _hadoop_patterns(self) -> tuple[list[str], list[str]]:
+        """The files that Spark must read: those that are what their names say, and those only named like archives."""
+        if not self.files.totals["by_hadoop"]:
+            return [], []
+        store_name, extension = self._store, _extension().alias("extension")
+        named = self.files.frame.where(self._by_hadoop & (F.col("n_bytes") > 0)).select("path", extension)
+
+        def really_compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store = Store(store_name)
+            for batch in batches:
+                verdicts = []
+                for path, extension in zip(*batch.to_pydict().values()):
+                    with store.open(path) as file:
+                        verdicts.append(is_compressed(extension, file.read(SIGNATURE_BYTES)))
+                yield batch.filter(verdicts)
+
+        def is_as_named(path: str, extension: str | None) -> bool:
+            if self._by_tasks or not extension:
+                return True
+            return is_compressed(extension, files.first_bytes(self.spark, store_name + path, SIGNATURE_BYTES))
+
+        if self._by_tasks:
+            dealt = named.repartition(min(self.files.totals["by_hadoop"], self._tasks))
+            named = dealt.mapInArrow(really_compressed, named.schema)
+        rows, as_named, misnamed = named.collect(), [], []
+        with ThreadPoolExecutor() as pool:
+            for row, verdict in zip(rows, pool.map(lambda row: is_as_named(*row), rows)):
+                (as_named if verdict else misnamed).append(files.escaped(store_name + row.path))
+                if row.path.endswith(UNLISTED_ENDING):
+                    raise OSError(f"cannot read {row.path}: Spark ignores that name, and Arrow cannot reach the store")
+        return as_named, misnamed
 
 
 def to_lines(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -151,49 +270,7 @@ def parse_documents(lines: DataFrame, strict: bool = True) -> DataFrame:
     return classify_lines(lines).where(keep).drop("line", "status")
 
 
-def _misnamed(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The files that are named like compressed ones but do not begin like them. The executors take the look."""
-    named = [path for path in paths if _signature(path)]
-    if not named:
-        return []
-    n_bytes = _SIGNATURE_BYTES
-
-    def first_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with open_bytes(path) as stream:
-                yield pa.record_batch({"path": [path], "head": [stream.read(n_bytes)]})
-
-    if can_open(named[0]):
-        tasks = min(len(named), spark.sparkContext.defaultParallelism)
-        listed = spark.createDataFrame(pa.table({"path": named})).repartition(tasks)
-        heads = listed.mapInArrow(first_bytes, "path string, head binary")
-    else:
-        whole = spark.read.format("binaryFile").load([files.escaped(path) for path in named])
-        heads = whole.select("path", F.substring("content", 1, n_bytes))
-    return [path for path, head in heads.collect() if not re.match(_signature(path), head, re.DOTALL)]
-
-
-def _read_as_they_are(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``[path, line]`` for plain files that Spark's reader would hide, or take for compressed, by their names."""
-    batch_characters = _BATCH_CHARACTERS
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with io.TextIOWrapper(open_bytes(path, batch_characters), "utf-8", "replace") as text:
-                first = text.readline().removeprefix("\N{BYTE ORDER MARK}")
-                lines = [first] if first else []
-                while lines:
-                    yield pa.record_batch({"path": [path] * len(lines), "line": [line.rstrip("\n") for line in lines]})
-                    lines = text.readlines(batch_characters)
-
-    tasks = min(len(paths), spark.sparkContext.defaultParallelism)
-    listed = spark.createDataFrame(pa.table({"path": paths})).repartition(tasks)
-    return listed.mapInArrow(read, "path string, line string")
-
-
-def _signature(path: str) -> bytes | None:
-    return SIGNATURES.get(path[path.rfind(".") :].lower())
-
-
-def _without_scheme(path: str) -> str:
-    return re.sub(_SCHEME_AND_HOST, "", path)
+def _extension() -> Column:
+    """The extension of ``file_name`` in lower case if it is that of a compressed format, and else null."""
+    extension = F.lower(F.substring_index("file_name", ".", -1))
+    return F.when(F.col("file_name").contains(".") & extension.isin(list(COMPRESSIONS)), extension)
