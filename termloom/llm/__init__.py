@@ -1,9 +1,10 @@
-"""Preparing text for language-model training: extraction, filtering, deduplication and tokenization.
+"""Preparing text for language-model training: extraction, filtering, deduplication, repair, search and tokenization.
 
 Each module holds one whole job: first a function of ``(spark, table_dir)`` that runs it with its production settings,
 then the operator behind it, which takes any DataFrame. ``table_dir`` is a folder with the Parquet tables
-``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)``
-and ``pages(page_id, url, html)``. Where SQL can state a job's result, it stands beside the job.
+``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)``,
+``pages(page_id, url, html)``, ``conversations(conv_id, turn, role, text)`` and ``embeddings(vec_id, embedding)``.
+Where SQL can state a job's result, it stands beside the job.
 
 Document operators read the columns ``doc_id`` and ``text``; page operators read ``page_id``, ``url`` and ``html``.
 Other columns never interfere, whatever their names: an operator that reports on rows ignores them, and one that

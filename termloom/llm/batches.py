@@ -92,6 +92,27 @@ def map_tasks(
     return frame.mapInArrow(task, schema)
 
 
+def gathered(slices: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join slices into batches of at least so many bytes, but for the last."""
+    held, size = [], 0
+    for rows in slices:
+        held.append(rows)
+        size += rows.nbytes
+        if size >= n_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def runs_of(slices: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut slices wherever a column of whole numbers changes, giving each piece with its number."""
+    for rows in slices:
+        keys = rows[key].to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]):
+            yield int(keys[start]), rows[start:end]
+
+
 def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """A batch from Arrow arrays, NumPy arrays or lists."""
     arrays = [
