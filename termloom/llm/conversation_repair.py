@@ -69,7 +69,7 @@ def repair_conversations(turns: DataFrame, gathered_bytes: int = GATHERED_BYTES)
     """The cheapest edits for each conversation: ``[conv_id, step, edit, role, text, turn, old_role, fault]``.
 
     There is a row for each row of ``[conv_id, turn, role, text]``, and one with an empty text for each insertion.
-    ``step`` ascends along a conversation, not always by 1. ``edit`` is a key of `COSTS`, and ``role`` the role after it.
+    ``step`` ascends along a conversation, not always by 1. ``edit`` is a key of `COSTS`; ``role`` is that after it.
     Without the deleted rows, the initials of the roles match ``(s?(ua)+)?``. Of equally cheap repairs, that whose edits
     come first in the alphabet is chosen.
 

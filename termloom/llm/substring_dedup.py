@@ -1,28 +1,33 @@
 """
 Cutting passages that repeat earlier documents, exactly or with small edits, by seeding, chaining and aligning.
 
-1. Seeds are runs of words, so short and so close together that the edits allowed in a passage cannot break them all.
+1. Every run of a few words is a seed. Seeds are so short that the edits allowed in a passage cannot break them all.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus gives a
    million matches rather than a million squared.
 3. A document's matches with one source are chained in order, with gap costs.
 4. The words around each chain are fetched in pages of fixed size, and aligned.
-5. A repeat can hide from all this if each of its seeds first occurs in some shorter fragment elsewhere. Exact ones
-   are then found window by window. For edited ones, stretches that are dense with matches but still uncut go through
-   steps 3 and 4 with the other documents that hold a pair of their seeds, until they are cut or have met them all.
+5. A chain that gives no passage is a *fragment*: a line or a quotation whose first holder hides its later ones, of
+   which two may share a whole passage. If they do, they also agree in words near the fragment that its first holder
+   lacks. Those words, known by where they would stand in the first holder, are the seeds of another pass from step 2.
+
+A seed has one partner in every pass, so the work stays linear however many documents share a line.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate, count, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,59 +35,56 @@ from termloom.llm.batches import (
     KEY,
     NO_ID_RANK,
     bounds_of,
+    gathered,
     key_columns,
-    list_bounds,
     map_slices,
+    map_tasks,
     stow,
     to_columns,
     to_python,
     unstow,
 )
+from termloom.llm.bundles import Bundling
+from termloom.llm.chaining import Match, align, collinear_chains
 from termloom.llm.words import Words, merge_ranges, ngram_hashes, scramble
-from termloom.plans.joins import SALT, Salting, lookup, salted_join
+from termloom.plans.joins import lookup, salted_join
 from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 MIN_WORDS = 50
 SEED_WORDS = 8
 MIN_IDENTITY = 0.8
-PAGE_WORDS = 64
 
-_Document = tuple[int, int]
+# Unless a passage needs them to qualify, its cut spares over MAX_EDIT new words in a row, and outer runs of fewer
+# than EDGE_WORDS equal words, which may agree by chance.
+MAX_EDIT = 6
+EDGE_WORDS = 3
+# The seeds near a fragment are runs of so many words. Edits shift them, so their places count in cells of CELL_WORDS.
+NEARBY_SEED_WORDS = 2
+CELL_WORDS = 16
+
+# Words are fetched in pages of 64. A document is aligned in parts of 4,096, which bounds every row.
+PAGE_BITS = 6
+PART_BITS = 12
+# A task holds about so many seeds at once.
+GROUP_SEEDS = 1 << 20
+
+# A word's *place* is the number of its document, followed by bits for its position. Earlier words have lower places.
+# A seed goes to the `group` of its hash, which reports to its `home`. One whose `source` is known goes straight home.
+_SEED = np.dtype([("group", "i4"), ("home", "i4"), ("hash", "i8"), ("place", "i8"), ("source", "i8")])
+_MATCH = np.dtype([("group", "i4"), ("tag", "i4"), ("place", "i8"), ("source", "i8")])
+_UNKNOWN = -1
+# A stored word is its hash. A stored seed is its hash and its place.
+_WORD_BYTES, _SEED_BYTES = 4, 16
+
 _Range = tuple[int, int]
-# The word hashes on a page, by document and page number.
-_Pages = Mapping[tuple[int, int, int], bytes]
+# By the number of a page, the rank of its document and its word hashes.
+_Pages = Mapping[int, tuple[int, bytes]]
 # The first and end word of a passage, the rank of its source, and the share of its words that match.
 _Passage = tuple[int, int, int, float]
 
-_KEY = "rank long, text_hash long"
-_RANGES = "array<struct<start: int, end: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: long, identity: double>>"
-_CHAINS = "array<struct<rank: long, text_hash: long, seeds: binary>>"
-_WANTED = "array<struct<rank: long, text_hash: long, pages: array<int>>>"
-_SEEDS = f"{_KEY}, seed long, at int"
-# A document with many sources to try has several plans.
-_PLAN_KEY = [*KEY, "part"]
-# A seed of a dense stretch, and whether an earlier document holds it.
-_DENSE_SEED = np.dtype([("seed", np.int64), ("at", np.int32), ("foreign", bool)])
-
-# Where equal words start in the text, where they start in the source, and how many they are.
-Match = tuple[int, int, int]
-
-# A matched word earns this much. A skipped word costs 1, in the text and in the source alike.
-MATCH_SCORE = 16
-# A chain is broken where its seeds lie further apart than this.
-MAX_GAP = 128
-# Away from the seeds, an equal word pays for so many edits, and an alignment ends after MAX_UNPAID edits in vain.
-EDITS_PER_MATCH = 4
-MAX_UNPAID = 10
-# Unless a passage needs them to qualify, its cut spares over MAX_EDIT new words in a row, and outer runs of fewer
-# than EDGE_WORDS equal words, which may agree by chance.
-MAX_EDIT = 6
-EDGE_WORDS = 3
-# A window of a passage's length is dense if recurring seeds cover this share of it.
-DENSE_SHARE = 0.5
-# Each pass over the uncut dense stretches tries so many times more sources than the one before.
-SOURCE_GROWTH = 32
+_PLANS = "part long, chains array<binary>, stretches array<struct<start: long, end: long>>, wanted array<long>"
+_ALIGNED = f"rank long, text_hash long, passages {_PASSAGES}, seeds binary"
 
 # Keeps a share that is met exactly from being missed in floating point.
 _ROUNDING = 1e-6
@@ -103,16 +105,17 @@ def find_repeats(
     document. Words are split at ASCII white space and compared by hash, with A-Z lower-cased. No run of `min_words`
     words stays whole in two documents. Repeats inside one document are left alone.
 
-    Seeds have at most `seed_words` words. Their length and spacing follow from `min_identity`, so that a passage
-    keeps a seed wherever its share of edits falls. By default, every run of four words is one. An edited passage
-    whose seeds all first occur outside its source needs them to cover half of `min_words` consecutive words, and
-    not to lie within a single earlier fragment.
+    Seeds have at most `seed_words` words, and fewer if `min_identity` leaves no such run certain to be intact: four by
+    default. Where the seeds of a passage occur before its source too, that source is found through the fragments that
+    both share with the earlier holders. This can fail if the passage is edited and its seeds are but scattered common
+    phrases, or if it has been cut from its source as well.
 
     ``passages`` gives each cut as code points of the original text, from 0 with the end excluded, with the id of its
     source and the share of matching words. Where passages overlap they make one cut, described by the longest.
 
     Earlier means a smaller id; documents without an id come last, and a hash of the text breaks ties. Rows equal
-    in id and text are one document and get the same result. A null text stays null and has no words.
+    in id and text are one document and get the same result. A null text stays null and has no words. A text of any
+    length is searched in full. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     cut = _cut(docs.select("doc_id", "text"), _Search(min_words, seed_words, min_identity))
     return cut.select("stowed.doc_id", "text", "n_words", "n_removed_words", "passages")
@@ -135,105 +138,143 @@ def _cut(docs: DataFrame, search: _Search) -> DataFrame:
 
 def _passages(texts: DataFrame, search: _Search) -> Sized:
     """``[rank, text_hash, passages]`` for the documents that have any, with positions in words."""
-    matches = _later_occurrences(map_slices(texts, search.seeds, _SEEDS))
-    # A set, so that a row repeated any number of times has no more matches than words.
-    by_document = matches.groupBy(*KEY).agg(F.collect_set(F.struct("at", "first")).alias("matches"))
-    plan_schema = f"{_KEY}, part int, stretches {_RANGES}, chains {_CHAINS}, wanted {_WANTED}, dense binary"
-    plans = checkpoint(map_slices(by_document, search.chain, plan_schema)).frame
-
-    equipped = plans.join(_fetch_pages(texts, plans).hint("merge"), _PLAN_KEY)
-    equipped = equipped.select(*KEY, "stretches", "chains", "pages")
-    aligned_schema = f"passages {_PASSAGES}, windows array<struct<seed: long, ranges: {_RANGES}>>"
-    aligned = checkpoint(map_slices(equipped, search.align, aligned_schema, keep=KEY)).frame
+    corpus, position_bits = _number_and_hash(texts.where(F.octet_length("text") >= 2 * search.min_words - 1))
+    search = replace(search, position_bits=position_bits)
+    holders, n_seeds, found = corpus.frame.select("doc", "words"), corpus.totals["words"], None
+    for _ in range(search.most_passes):
+        plans = _chain_shared_seeds(holders, n_seeds, search)
+        if found is not None and not plans.rows:
+            break
+        aligned = map_slices(_with_pages(plans.frame, corpus.frame, position_bits), search.align, _ALIGNED)
+        aligned = checkpoint(aligned, seeds=F.zeroifnull(F.sum(F.octet_length("seeds") / _SEED_BYTES)))
+        passages = aligned.frame.select(*KEY, F.explode("passages").alias("passage"))
+        found = passages if found is None else found.union(passages)
+        holders, n_seeds = aligned.frame.select("seeds"), aligned.totals["seeds"]
+        if not n_seeds:
+            break
+        search = replace(search, is_first_pass=False)
+    return checkpoint(found.groupBy(*KEY).agg(F.collect_list("passage").alias("passages")))
+
+
+def _number_and_hash(texts: DataFrame) -> tuple[Sized, int]:
+    """The distinct documents as ``[doc, rank, text_hash, words]``, and the bits that a place has left for a position.
+
+    ``doc`` numbers them in order, and ``words`` holds a 32-bit hash of each word.
+    """
+    keys = texts.groupBy(*KEY).agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("n_bytes"))
+    # These ids ascend too, but leave a gap of 33 bits after each partition.
+    partition, row = F.shiftright("id", 33), F.col("id") % (1 << 33)
+    totals = {"rows": F.max("rows"), "n_bytes": F.max("n_bytes"), "partition": F.max(partition), "row": F.max(row)}
+    in_order = keys.orderBy(*KEY).withColumn("id", F.monotonically_increasing_id())
+    keys = checkpoint(in_order, **{name: F.zeroifnull(total) for name, total in totals.items()})
+    most = keys.totals
+    position_bits = min(62 - ((most["partition"] + 1) * (most["row"] + 1)).bit_length(), 32)
+    if most["n_bytes"] >> position_bits:
+        raise ValueError(f"a text of {most['n_bytes']} bytes is too long for a corpus of {keys.rows} documents")
+
+    numbers = keys.select(*KEY, "rows", (partition * (most["row"] + 1) + row).alias("doc"))
+    numbered = lookup(texts, numbers, KEY, load="rows")
+    if most["rows"] > 1:
+        numbered = numbered.where(F.col("rows") == 1).union(numbered.where(F.col("rows") > 1).distinct())
+
+    def hash_words(rows: pa.RecordBatch) -> list[list]:
+        words = Words.of(rows["text"])
+        return [[own.tobytes() for own in np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])]]
 
-    windows = aligned.select(*KEY, F.inline("windows"), F.lit(0).alias("at"))
-    hidden = _later_occurrences(windows).select(*KEY, F.inline("ranges"), "first.rank", F.lit(1.0))
-    found = aligned.select(*KEY, F.inline("passages")).union(hidden)
-    return _add_further_sources(texts, plans, found, search)
+    hashed = map_slices(numbered, hash_words, "words binary", keep=["doc", *KEY])
+    return checkpoint(hashed, words=F.zeroifnull(F.sum(F.octet_length("words") / _WORD_BYTES))), position_bits
 
 
-def _add_further_sources(texts: DataFrame, plans: DataFrame, found: DataFrame, search: _Search) -> Sized:
-    """The passages `found` so far, by document, with those that uncut dense stretches share with further sources.
+def _chain_shared_seeds(holders: DataFrame, n_seeds: float, search: _Search) -> Sized:
+    """Join the seeds of the stored `holders` to their first occurrences, and chain the matches into `_PLANS`.
 
-    Stretches meet through pairs of seeds that lie far apart, so a frequent line does not bring all its holders
-    together. A hash deals every source to one pass, and the passes grow. A passage with many copies is thus cut
-    after meeting a few of them, and only a stretch that stays uncut meets all holders of its pairs.
+    A task takes its rows in batches. Only the first occurrence of a seed in a batch goes to the seed's group, so that
+    no seed is hot there. The others name that occurrence as their source, and learn its answer at the batch's home.
     """
-    passages = F.collect_list(F.struct("start", "end", "source_id", "identity")).alias("passages")
-    cuts = checkpoint(found.groupBy(*KEY).agg(passages))
-    dense = plans.where(F.length("dense") > 0).select(*KEY, "dense", "chains")
-    pair_schema = f"{_SEEDS}, far_seed long, far_at int"
-    uncut = checkpoint(map_slices(lookup(dense, cuts, KEY, "left"), search.uncut_pairs, pair_schema))
-    if not uncut.rows:
-        return cuts
-
-    pair = ["seed", "far_seed"]
-    sought_pairs = checkpoint(uncut.frame.select(*pair).distinct())
-    sought_seeds = checkpoint(sought_pairs.frame.select(F.explode(F.array(*pair)).alias("seed")).distinct())
-    dense_seeds = map_slices(dense.drop("chains"), search.dense_seeds, f"{_SEEDS}, covered_before int")
-    held = lookup(dense_seeds, sought_seeds, "seed", "left_semi")
-    by_holder = held.groupBy(*KEY).agg(F.collect_list(F.struct("at", "seed", "covered_before")).alias("seeds"))
-    offers = lookup(map_slices(by_holder, search.held_pairs, pair_schema), sought_pairs, pair, "left_semi")
-    offers = checkpoint(offers.select(*pair, F.struct(*KEY, "at", "far_at").alias("source"))).frame
-    most_offers = offers.groupBy(*pair).count().agg(F.max("count")).first()[0] or 0
-    # A part of the sources has about SOURCE_GROWTH holders of the commonest pair, which bounds a plan's size.
-    parts, tried = math.ceil(most_offers / SOURCE_GROWTH), 0
-
-    while uncut.rows and tried < parts:
-        stop = max(tried * SOURCE_GROWTH, 1)
-        part = F.pmod(F.xxhash64("source.rank", "source.text_hash"), F.lit(parts)).cast("int")
-        untried = offers.withColumn("part", part).where(F.col("part").between(tried, stop - 1))
-        earlier = F.struct("source.rank", "source.text_hash") < F.struct(*KEY)
-        shift = F.abs(F.col("far_at") - F.col("at") - F.col("source.far_at") + F.col("source.at"))
-        matches = salted_join(uncut.frame, untried, pair).where(earlier & (shift <= search.window_edits))
-        by_plan = matches.groupBy(*_PLAN_KEY).agg(F.collect_list(F.struct("at", "far_at", "source")).alias("matches"))
-        retries = map_slices(by_plan, search.chain_pairs, f"chains {_CHAINS}, wanted {_WANTED}", keep=_PLAN_KEY)
-        retries = checkpoint(retries).frame
-
-        equipped = retries.join(_fetch_pages(texts, retries).hint("merge"), _PLAN_KEY).select(*KEY, "chains", "pages")
-        aligned = map_slices(equipped, search.align_further, f"passages {_PASSAGES}", keep=KEY)
-        found = cuts.frame.unionByName(aligned).select(*KEY, F.inline("passages"))
-        cuts, tried = checkpoint(found.groupBy(*KEY).agg(passages)), stop
-        if tried < parts:
-            uncut = checkpoint(map_slices(lookup(dense, cuts, KEY, "left"), search.uncut_pairs, pair_schema))
-    return cuts
-
-
-def _later_occurrences(seeds: DataFrame) -> DataFrame:
-    """All rows of ``[rank, text_hash, at, seed]`` but each seed's first, whose place they get as ``first``."""
-    place = F.struct(*KEY, "at")
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    recurring = checkpoint(firsts.where(F.col("occurrences") > 1)).frame
-    return salted_join(seeds, recurring, ["seed"], load="occurrences").where(place != F.col("first"))
-
-
-def _fetch_pages(texts: DataFrame, plans: DataFrame) -> DataFrame:
-    """``[rank, text_hash, part, pages]``: for each plan, the pages of word hashes that it wants from any document.
+    n_groups = max(math.ceil(n_seeds / GROUP_SEEDS), holders.sparkSession.sparkContext.defaultParallelism)
+    # Batches take their homes in turn, task by task, by a step that passes through all of them.
+    step = next(step for step in count(holders.rdd.getNumPartitions()) if math.gcd(step, n_groups) == 1)
+    seeds, matches = Bundling(_SEED, n_groups), Bundling(_MATCH, n_groups)
+    # Half a hash tells apart all but one in 4,000 of a group's seeds, and a false match only fails to align.
+    # Later passes have few seeds, but several to a place, which the other half tags.
+    kept_bits, seed_bytes = (0xFFFFFFFF, _WORD_BYTES) if search.is_first_pass else (-1, _SEED_BYTES)
+
+    def send_seeds(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        homes = count(TaskContext.get().partitionId(), step)
+        for home, rows in zip(homes, gathered(slices, GROUP_SEEDS * seed_bytes)):
+            hashes, places = search.seeds(rows)
+            firsts = _least_by(hashes, places)
+            is_first, records = firsts == places, np.empty(len(places), _SEED)
+            records["group"] = np.where(is_first, hashes >> 32, home) % n_groups
+            records["hash"] = np.where(is_first, hashes, hashes >> 32 << 32) & kept_bits
+            records["home"], records["place"] = home % n_groups, places
+            records["source"] = np.where(is_first, _UNKNOWN, firsts)
+            yield records
+
+    def send_matches(slices: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for group in seeds.groups(slices):
+            sources = np.where(group["source"] == _UNKNOWN, _least_by(group["hash"], group["place"]), group["source"])
+            later = np.flatnonzero(sources != group["place"])
+            fields = [group["home"][later], group["hash"][later] >> 32, group["place"][later], sources[later]]
+            yield np.asarray(np.rec.fromarrays(fields, _MATCH))
+
+    def plan(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for home in matches.groups(slices):
+            places, sources, tags = home["place"], home["source"], scramble(home["tag"].astype(np.uint64), 0).view("q")
+            answers = pc.index_in(sources + tags, pa.array(places + tags)).fill_null(_UNKNOWN).to_numpy()
+            yield search.plans(places, np.where(answers == _UNKNOWN, sources, sources[answers]))
+
+    return checkpoint(map_tasks(matches.shuffle(seeds.shuffle(holders, send_seeds), send_matches), plan, _PLANS))
+
+
+def _least_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, the least of those with the same key."""
+    coded = pa.array(keys).dictionary_encode()
+    codes, least = coded.indices.to_numpy().astype(np.intp), np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, np.ascontiguousarray(values))
+    return least[codes]
+
+
+def _with_pages(plans: DataFrame, corpus: DataFrame, position_bits: int) -> DataFrame:
+    """``[part, chains, stretches, pages]``: each plan with the pages of word hashes that it wants from any document.
 
     A page is made once however many plans want it, and a page in great demand is salted.
     """
-    page_key = [*KEY, "page"]
-    wishes = plans.select(F.struct(*_PLAN_KEY).alias("reader"), F.inline("wanted"))
-    requests = wishes.select("reader", *KEY, F.explode("pages").alias("page"))
-    wanted = checkpoint(requests.groupBy(*KEY).agg(F.collect_set("page").alias("pages")))
-    pages = map_slices(lookup(texts, wanted, KEY), _make_pages, f"{_KEY}, page int, words binary")
+    page_bytes, number_bits = _WORD_BYTES << PAGE_BITS, position_bits - PAGE_BITS
 
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salting = Salting.for_loads(requests, page_key, F.lit(1), partitions)
-    # Repeated rows make their pages again. Dropping those after salting needs no shuffle but the join's own.
-    offered = salting.replicate(pages).dropDuplicates([*page_key, SALT])
-    served = salting.scatter(requests).join(offered.hint("merge"), [*page_key, SALT])
-    by_reader = served.select("reader.*", F.struct(*page_key, "words").alias("page"))
-    return by_reader.groupBy(*_PLAN_KEY).agg(F.collect_list("page").alias("pages"))
+    def cut_pages(rows: pa.RecordBatch) -> list[list]:
+        pages = [
+            (page, rank, text_hash, words[(start := page % (1 << number_bits) * page_bytes) : start + page_bytes])
+            for rank, text_hash, words, numbers in zip(*map(to_python, rows.columns))
+            for page in numbers
+        ]
+        return to_columns(pages, 4)
+
+    requests = plans.select("part", F.explode("wanted").alias("page"))
+    by_holder = requests.groupBy(F.shiftright("page", number_bits).alias("doc"))
+    holders = lookup(corpus, checkpoint(by_holder.agg(F.collect_set("page").alias("pages"))), "doc")
+    pages = map_slices(holders.drop("doc"), cut_pages, "page long, rank long, text_hash long, words binary")
+    served = salted_join(requests, pages, ["page"]).groupBy("part").agg(F.collect_list(F.struct(*pages.columns)))
+    return plans.drop("wanted").join(served.toDF("part", "pages").hint("merge"), "part")
+
+
+class _Excerpt(NamedTuple):
+    """Consecutive word hashes of a document, and the place of the first."""
+
+    rank: int
+    place: int
+    words: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The settings of a search, and its steps that run on slices of rows."""
+    """The settings of a pass of the search, and its steps that run inside tasks."""
 
     min_words: int
     seed_words: int
     min_identity: float
+    position_bits: int = 32
+    is_first_pass: bool = True
 
     def __post_init__(self):
         if not 0 < 2 * self.seed_words <= self.min_words:
@@ -241,219 +282,144 @@ class _Search:
         if not 0 < self.min_identity <= 1:
             raise ValueError("min_identity must be above 0 and at most 1")
 
-    @property
-    def window_edits(self) -> int:
-        """The number of edits allowed in `min_words` words."""
-        return math.floor(self.min_words * (1 - self.min_identity) + _ROUNDING)
-
-    @property
-    def intact_words(self) -> int:
-        """The length of the unedited run that a passage keeps even if its edits are spread evenly."""
+    @cached_property
+    def _worst_passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each length of a passage, its fewest equal words, and the most runs into which edits can break them."""
         lengths = np.arange(self.min_words, 2 * self.min_words)
-        equal = np.ceil(lengths * self.min_identity - _ROUNDING)
-        return math.ceil((equal / (lengths - equal + 1)).min())
+        equal = np.ceil(lengths * self.min_identity - _ROUNDING).astype(int)
+        return equal, lengths - equal + 1
 
-    @property
-    def seed_length(self) -> int:
-        return min(self.seed_words, self.intact_words)
+    @cached_property
+    def first_seed_words(self) -> int:
+        equal, runs = self._worst_passages
+        return min(self.seed_words, math.ceil((equal / runs).min()))
 
-    @property
-    def spacing(self) -> int:
-        """One of so many consecutive runs is a seed, which puts a seed within any `intact_words` words."""
-        return self.intact_words - self.seed_length + 1
+    @cached_property
+    def fragment_words(self) -> int:
+        """Seeds that cover fewer words than this are taken for chance. Those of a passage always cover enough."""
+        (equal, runs), lost = self._worst_passages, self.first_seed_words - 1
+        return min(2 * self.first_seed_words, int((equal - lost * runs).min()) + lost)
 
-    def seeds(self, rows: pa.RecordBatch) -> list:
-        """The runs of words whose hash is the smallest of `spacing` consecutive ones."""
-        words = Words.of(rows["text"])
-        hashes, owners = ngram_hashes(words.hashes(), self.seed_length), words.text_numbers()
-        chosen = np.zeros(len(hashes), bool)
-        if len(hashes) >= self.spacing:
-            smallest = sliding_window_view(hashes, self.spacing).argmin(axis=1)
-            starts = np.flatnonzero(owners[: len(smallest)] == owners[-len(smallest) :])
-            chosen[starts + smallest[starts]] = True
-        at = np.flatnonzero(chosen & (words.counts >= self.min_words)[owners[: len(hashes)]])
-        keys = [rows[name].take(owners[at]) for name in KEY]
-        return [*keys, hashes[at].view(np.int64), at - words.bounds[owners[at]]]
-
-    def chain(self, rows: pa.RecordBatch) -> list[list]:
-        """Plan each document's alignment: its wholly matched stretches, its chains, their pages, its dense seeds."""
-        plans, length, spacing = [], self.seed_length, self.spacing
-        at, first = rows["matches"].flatten().flatten()
-        table = np.column_stack([column.to_numpy() for column in (at, *first.flatten())])
-        documents = zip(*(to_python(rows[name]) for name in KEY))
-        for own, matches in zip(documents, np.split(table, list_bounds(rows["matches"])[1:-1])):
-            matches = matches[matches[:, 0].argsort()]
-            matches = matches[self._enough_seeds(matches[:, 0], length, spacing)]
-            if not len(matches):
-                continue
-            places, ranks, text_hashes, source_places = matches.T
-            foreign = (ranks != own[0]) | (text_hashes != own[1])
-            chains, pages = self._chains(own, matches[foreign].tolist(), length)
-
-            # The words that a seed may stand for.
-            covered = _covered(places - spacing + 1, places + length + spacing - 1)
-            stretches = [(start, end) for start, end in _true_ranges(covered) if end - start >= self.min_words]
-            for start, end in stretches:
-                pages[own].update(self._pages_around(start, end))
-
-            # A seed is known by the place of its first occurrence.
-            seeds = scramble(scramble(ranks.view(np.uint64), 0) + text_hashes.view(np.uint64), 0).view(np.int64)
-            dense = np.rec.fromarrays([seeds + source_places, places, foreign], dtype=_DENSE_SEED)
-            dense = dense[self._in_dense_windows(covered)[places]]
-            wanted = [(*holder, sorted(pages[holder])) for holder in pages]
-            plans.append((*own, 0, stretches, chains, wanted, dense.tobytes()))
-        return to_columns(plans, 7)
-
-    def chain_pairs(self, rows: pa.RecordBatch) -> list[list]:
-        """The chains that a document's pairs of seeds make with further sources, and the pages that they need."""
-        plans, length = [], self.seed_length
-        for rank, text_hash, _, pairs in zip(*map(to_python, rows.columns)):
-            matches = set()
-            for at, far_at, (*source, source_at, source_far_at) in pairs:
-                matches.update([(at, *source, source_at), (far_at, *source, source_far_at)])
-            chains, pages = self._chains((rank, text_hash), matches, length)
-            plans.append((chains, [(*holder, sorted(pages[holder])) for holder in pages]))
-        return to_columns(plans, 2)
-
-    def _chains(
-        self, own: _Document, matches: Iterable[Sequence[int]], length: int
-    ) -> tuple[list[tuple], dict[_Document, set[int]]]:
-        """Chain a document's matches source by source, and collect the numbers of the pages around the chains."""
-        seeds, chains, pages = defaultdict(list), [], defaultdict(set)
-        for at, rank, text_hash, source_at in matches:
-            seeds[rank, text_hash].append((at, source_at, length))
-        for source, chain in ((source, chain) for source in seeds for chain in collinear_chains(seeds[source])):
-            own_range, source_range = _extent(chain)
-            chains.append((*source, np.array(chain, np.int32).tobytes()))
-            pages[own].update(self._pages_around(*own_range))
-            pages[source].update(self._pages_around(*source_range))
-        return chains, pages
-
-    def _in_dense_windows(self, covered: np.ndarray) -> np.ndarray:
-        """Which words lie in a window of `min_words` of which at least `DENSE_SHARE` is covered."""
-        before = bounds_of(np.concatenate([covered, np.zeros(self.min_words, bool)]))
-        starts = np.flatnonzero(before[self.min_words :] - before[: -self.min_words] >= DENSE_SHARE * self.min_words)
-        return _covered(starts, starts + self.min_words, len(covered))
-
-    def _enough_seeds(self, places: np.ndarray, length: int, spacing: int) -> np.ndarray:
-        """Which of a document's recurring seeds, whatever their sources, lie among as many as a passage must keep.
-
-        A passage of n words has n - k + 1 runs of k words. An edit breaks k of them at most, and a seed stands for
-        `spacing` of them at most.
+    @property
+    def most_passes(self) -> int:
+        """Each pass but the last adds a fragment to what a document shares with its source, until that is a passage."""
+        return math.ceil(self.min_words / self.fragment_words)
+
+    def seeds(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and places of the seeds: all runs of words in the first pass, and then those that it left."""
+        if not self.is_first_pass:
+            return tuple(np.frombuffer(b"".join(to_python(rows["seeds"])), np.int64).reshape(-1, 2).T)
+        counts = pc.binary_length(rows["words"]).to_numpy() // _WORD_BYTES
+        hashes = ngram_hashes(np.frombuffer(b"".join(to_python(rows["words"])), np.uint32), self.first_seed_words)
+        sizes = np.where(counts >= self.min_words, counts - self.first_seed_words + 1, 0)
+        positions = np.arange(sizes.sum()) - np.repeat(bounds_of(sizes)[:-1], sizes)
+        places = np.repeat(rows["doc"].to_numpy() << self.position_bits, sizes) + positions
+        return hashes.view(np.int64)[np.repeat(bounds_of(counts)[:-1], sizes) + positions], places
+
+    def plans(self, places: np.ndarray, sources: np.ndarray) -> list[list]:
+        """The columns of `_PLANS` for the matches of some whole documents."""
+        chains, stretches, wanted = defaultdict(list), defaultdict(list), defaultdict(set)
+        is_foreign = places >> self.position_bits != sources >> self.position_bits
+        runs = [
+            (start >> PART_BITS, source >> self.position_bits, (start, source + start - place, end - start))
+            for place, source, length in self._telling_runs(places[is_foreign], sources[is_foreign]).tolist()
+            for start, end in _by_part(place, place + length)
+        ]
+        for (part, _), own in groupby(sorted(runs), itemgetter(0, 1)):
+            for chain in collinear_chains(map(itemgetter(2), own)):
+                chains[part].append(np.array(chain).tobytes())
+                wanted[part].update(*map(self._pages_around, _extent(chain)))
+        for starts in self._recurring_windows(places) if self.is_first_pass else ():
+            for start, end in _by_part(*starts):
+                stretches[start >> PART_BITS].append((start, end + self.min_words - 1))
+                wanted[start >> PART_BITS].update(self._pages_around((start, end + self.min_words - 1)))
+        return to_columns([(part, chains[part], stretches[part], sorted(wanted[part])) for part in sorted(wanted)], 4)
+
+    def _telling_runs(self, places: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Overlapping matches as rows of ``[place, source, length]``, less the short ones that stand alone.
+
+        Most matches are a common phrase. A run tells of more if it covers enough words, alone or with another from the
+        same source that lies within a passage's length and is shifted by less than half of that.
         """
-        run = length + spacing - 1
-        kept_per_word, numbers = 1 - run * (1 - self.min_identity), np.arange(len(places))
-        surplus = spacing * numbers - kept_per_word * places
-        last = _last_reaching(surplus + spacing - kept_per_word * length + run - 1, surplus)
-        enough = spacing * (last - numbers + 1) + _ROUNDING >= kept_per_word * self.min_words - run + 1
-        return np.maximum.accumulate(np.where(enough, last, -1)) >= numbers
+        length = self.first_seed_words if self.is_first_pass else NEARBY_SEED_WORDS
+        enough = self.fragment_words if self.is_first_pass else 2 * length
+        order = np.lexsort([sources, places, sources >> self.position_bits])
+        places, shifts = places[order], (sources - places)[order]
+        opens, closes = _run_edges((np.diff(places) > length) | (np.diff(shifts) != 0), len(places))
+        starts, ends, shifts = places[opens], places[closes] + length, shifts[opens]
+
+        tells = ends - starts >= enough
+        one, other = np.arange(len(starts) - 1), np.arange(1, len(starts))
+        while len(one):
+            distance, drift = starts[other] - starts[one], np.abs(shifts[other] - shifts[one])
+            is_near = (distance >= 0) & (distance < self.min_words) & (drift >> (self.position_bits - 1) == 0)
+            covered = ends[other] - starts[one] - np.maximum(starts[other] - ends[one], 0)
+            agree = is_near & (2 * drift < self.min_words) & (covered >= enough)
+            tells[one[agree]] = tells[other[agree]] = True
+            goes_on = is_near & (other + 1 < len(starts))
+            one, other = one[goes_on], other[goes_on] + 1
+        return np.column_stack([starts, starts + shifts, ends - starts])[tells]
+
+    def _recurring_windows(self, places: np.ndarray) -> list[_Range]:
+        """Where those windows of `min_words` start in which too few seeds are new to make a fragment of them."""
+        places, enough = np.sort(places), self.min_words - self.fragment_words + 1
+        lasts = places[enough - 1 :]
+        starts, ends = lasts + self.first_seed_words - self.min_words, places[: len(lasts)] + 1
+        starts = np.maximum(starts, lasts >> self.position_bits << self.position_bits)
+        starts, ends = starts[starts < ends], ends[starts < ends]
+        opens, closes = _run_edges(starts[1:] > ends[:-1], len(starts))
+        return list(zip(starts[opens].tolist(), ends[closes].tolist()))
 
     def align(self, rows: pa.RecordBatch) -> list[list]:
-        """Carry out each plan, giving its passages and the windows that they leave unexplained."""
+        """Carry out each plan, giving the columns of `_ALIGNED`: its passages, and the seeds for the next pass."""
         results = []
-        for rank, text_hash, stretches, chains, served in zip(*map(to_python, rows.columns)):
-            own, pages = (rank, text_hash), {tuple(key): words for *key, words in served}
-            passages, cut = self._aligned(pages, own, chains)
-            results.append((passages, self._unexplained(pages, own, stretches, cut)))
-        return to_columns(results, 2)
-
-    def align_further(self, rows: pa.RecordBatch) -> list[list]:
-        """The passages of each plan with further sources."""
-        results = []
-        for rank, text_hash, chains, served in zip(*map(to_python, rows.columns)):
-            passages, _ = self._aligned({tuple(key): words for *key, words in served}, (rank, text_hash), chains)
-            results.append(passages)
-        return [results]
-
-    def uncut_pairs(self, rows: pa.RecordBatch) -> list:
-        """The pairs of seeds with which a document looks for further sources: those that can bound a dense window.
-
-        Pairs within one run of a source already tried are left out, as are pairs of cut seeds. A pair with one cut
-        seed can lengthen that cut, if it is as well covered as a passage.
-        """
-        chosen, length = [], self.seed_length
-        for packed, chains, passages in zip(*(to_python(rows[name]) for name in ("dense", "chains", "passages"))):
-            seeds = np.frombuffer(packed, _DENSE_SEED)
-            seeds = seeds[seeds["foreign"]]
-            at, cut = seeds["at"], np.zeros(len(seeds), bool)
-            for start, end in merge_ranges(passage[:2] for passage in passages):
-                cut |= (at >= start) & (at + length <= end)
-            if cut.all():
-                chosen.append(np.empty((0, 4), np.int64))
+        for part, packed, stretches, served in zip(*map(to_python, rows.columns)):
+            pages = {page: (rank, words) for page, rank, _, words in served}
+            chains = [np.frombuffer(chain, np.int64).reshape(-1, 3).tolist() for chain in packed]
+            passages, cuts = self._passages_along(pages, chains)
+            seeds = [
+                self._nearby_seeds(*(self._excerpt(pages, around) for around in _extent(chain)), chain)
+                for chain in chains
+                if _covered(chain) >= self.fragment_words and not _lies_within(_extent(chain)[0], cuts)
+            ]
+            for whole in (whole for stretch in stretches for whole in self._uncut(stretch, cuts)):
+                seeds.append(self._window_seeds(self._excerpt(pages, whole), *whole))
+
+            key = next(key for page, *key, _ in served if page >> (PART_BITS - PAGE_BITS) == part)
+            origin = part << PART_BITS >> self.position_bits << self.position_bits
+            described = [(start - origin, end - origin, *rest) for start, end, *rest in _joined(passages)]
+            results.append((*key, described, b"".join(table.tobytes() for table in seeds)))
+        return to_columns(results, 4)
+
+    def _passages_along(self, pages: _Pages, chains: Sequence[Sequence[Match]]) -> tuple[list[_Passage], list[_Range]]:
+        """The passages, and the ranges that they cut. Long chains go first, and one that can add nothing is skipped."""
+        passages, cuts, known = [], [], {}
+        for chain in sorted(chains, key=lambda chain: (-_covered(chain), chain)):
+            own, source = (self._excerpt(pages, around) for around in _extent(chain))
+            if _lies_within((own.place, own.place + len(own.words)), cuts):
                 continue
-            runs = np.frombuffer(b"".join(chain for *_, chain in chains), np.int32).reshape(-1, 3)
-            runs = runs[runs[:, 0].argsort()]
-            tried_until = np.maximum.accumulate(runs[:, 0] + runs[:, 2])[np.searchsorted(runs[:, 0], at, "right") - 1]
-            near, far, share = self._dense_pairs(at, self._covered_before(at), self.min_words)
-            keep = at[far] + length > tried_until[near]
-            keep &= np.where(cut[near] == cut[far], ~cut[near], share >= self.min_identity)
-            chosen.append(self._distinct_pairs(seeds["seed"], at, near[keep], far[keep]))
-        return _keyed_columns(rows, chosen)
-
-    def dense_seeds(self, rows: pa.RecordBatch) -> list:
-        """The seeds of each document's dense stretches, cut or not."""
-        unpacked = (np.frombuffer(packed, _DENSE_SEED) for packed in to_python(rows["dense"]))
-        tables = [np.column_stack([own["seed"], own["at"], self._covered_before(own["at"])]) for own in unpacked]
-        return _keyed_columns(rows, tables)
-
-    def held_pairs(self, rows: pa.RecordBatch) -> list:
-        """The pairs of seeds that a document offers as a source, where edits may have moved them further apart."""
-        chosen = []
-        table = np.column_stack([column.to_numpy() for column in rows["seeds"].flatten().flatten()])
-        for held in np.split(table, list_bounds(rows["seeds"])[1:-1]):
-            at, seeds, covered_before = held[held[:, 0].argsort()].T
-            near, far, _ = self._dense_pairs(at, covered_before, self.min_words + self.window_edits)
-            chosen.append(self._distinct_pairs(seeds, at, near, far))
-        return _keyed_columns(rows, chosen)
-
-    def _covered_before(self, at: np.ndarray) -> np.ndarray:
-        """For each seed, the number of words before it that seeds stand for."""
-        return bounds_of(np.minimum(np.diff(at), self.seed_length + 2 * (self.spacing - 1)))
-
-    def _dense_pairs(self, at: np.ndarray, covered_before: np.ndarray, max_span: int) -> tuple[np.ndarray, ...]:
-        """The numbers of any two seeds within `max_span` words that bound a dense window, and the share covered."""
-        ends, least = at + self.seed_length, math.ceil(DENSE_SHARE * self.min_words)
-        firsts = np.searchsorted(covered_before + self.seed_length, covered_before + least)
-        counts = np.maximum(np.searchsorted(ends, at + max_span, "right") - firsts, 0)
-        near = np.repeat(np.arange(len(at)), counts)
-        far = firsts[near] + np.arange(len(near)) - bounds_of(counts)[near]
-        return near, far, (covered_before[far] - covered_before[near] + self.seed_length) / (ends[far] - at[near])
-
-    def _distinct_pairs(self, seeds: np.ndarray, at: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """Rows of ``[seed, at, far_seed, far_at]``. Where a text stutters, equal pairs overlap and the first serves."""
-        pairs = np.column_stack([seeds[near], at[near], seeds[far], at[far]])[np.lexsort([seeds[far], seeds[near]])]
-        before, after = pairs[:-1].T, pairs[1:].T
-        repeated = (before[0] == after[0]) & (before[2] == after[2]) & (after[1] < before[3])
-        return np.delete(pairs, np.flatnonzero(repeated) + 1, axis=0)
-
-    def _aligned(self, pages: _Pages, own: _Document, chains: Sequence[tuple]) -> tuple[list[_Passage], np.ndarray]:
-        """The passages along a document's chains, and which words they cut.
-
-        Long chains go first, and one that lies within passages already found is not aligned.
-        """
-        passages = []
-        cut = np.zeros((max(page for *holder, page in pages if tuple(holder) == own) + 1) * PAGE_WORDS, bool)
-        unpacked = [(source, np.frombuffer(seeds, np.int32).reshape(-1, 3).tolist()) for *source, seeds in chains]
-        for source, chain in sorted(unpacked, key=lambda entry: (-sum(seed[2] for seed in entry[1]), entry)):
-            if not cut[slice(*_extent(chain)[0])].all():
-                for start, end, identity in self._accepted(self._matched(pages, own, tuple(source), chain)):
-                    passages.append((start, end, source[0], identity))
-                    cut[start:end] = True
-        return _joined(passages), cut
-
-    def _matched(self, pages: _Pages, own: _Document, source: _Document, chain: Sequence[Match]) -> list[_Range]:
-        """The ranges of a document's words that the alignment of a chain matches."""
-        own_range, source_range = _extent(chain)
-        offset, words = self._excerpt(pages, own, own_range)
-        source_offset, source_words = self._excerpt(pages, source, source_range)
+            local = tuple((at - own.place, source_at - source.place, length) for at, source_at, length in chain)
+            # A text that stutters poses the same problem at every word.
+            problem = own.words.tobytes(), source.place, local
+            if problem not in known:
+                known[problem] = list(self._accepted(self._matched(own.words, source.words, local)))
+            for start, end, identity in known[problem]:
+                if not _lies_within(cut := (own.place + start, own.place + end), cuts):
+                    passages.append((*cut, source.rank, identity))
+                    cuts = merge_ranges([*cuts, cut])
+        return passages, cuts
+
+    def _matched(self, words: np.ndarray, source_words: np.ndarray, chain: Sequence[Match]) -> list[_Range]:
+        """The ranges of `words` that the alignment of a chain matches."""
         text, source_text = tuple(words.tolist()), tuple(source_words.tolist())
-        # Most chains are a common phrase, around which too few words are shared even in any order.
+        # Around most fragments, too few words are shared even in any order.
         shared = np.frombuffer(bytes(map(set(source_text).__contains__, text)), bool)
         surplus = np.concatenate([[0], (shared - self.min_identity).cumsum()])
         if not (surplus[self.min_words :] + _ROUNDING >= np.minimum.accumulate(surplus)[: -self.min_words]).any():
             return []
-        local = [(at - offset, source_at - source_offset, length) for at, source_at, length in chain]
-        return merge_ranges((offset + at, offset + at + length) for at, _, length in align(text, source_text, local))
+        if (Counter(text) & Counter(source_text)).total() + _ROUNDING < self.min_identity * self.min_words:
+            return []
+        return merge_ranges((at, at + length) for at, _, length in align(text, source_text, chain))
 
     def _accepted(self, matched: Sequence[_Range]) -> Iterator[tuple[int, int, float]]:
         """The passages that matched ranges make, each with its identity."""
@@ -474,45 +440,63 @@ class _Search:
                     first = n + 1
             yield passage(first, last)
 
-    def _unexplained(
-        self, pages: _Pages, own: _Document, stretches: Sequence[_Range], cut: np.ndarray
-    ) -> list[tuple[int, list[_Range]]]:
-        """The hash and places of each window of `min_words` of which no word is `cut`, though its seeds all recur."""
-        places = defaultdict(list)
-        for first, stop in stretches:
-            if np.count_nonzero(~cut[first:stop]) >= self.min_words:
-                offset, words = self._excerpt(pages, own, (first, stop))
-                hashes = ngram_hashes(words[first - offset : stop - offset], self.min_words).view(np.int64)
-                cut_before = bounds_of(cut[first:stop])
-                whole = np.flatnonzero(cut_before[self.min_words :][: len(hashes)] == cut_before[: len(hashes)])
-                for window, at in zip(hashes[whole].tolist(), (first + whole).tolist()):
-                    places[window].append((at, at + self.min_words))
-        return [(window, merge_ranges(ranges)) for window, ranges in places.items()]
+    def _nearby_seeds(self, own: _Excerpt, source: _Excerpt, fragment: Sequence[Match]) -> np.ndarray:
+        """Rows of ``[hash, place]`` for the words near a fragment that its source lacks."""
+        (start, end), _ = _extent(fragment)
+        hashes = ngram_hashes(own.words, NEARBY_SEED_WORDS)
+        places, reach = own.place + np.arange(len(hashes)), self.min_words - self.first_seed_words
+        known = set(ngram_hashes(source.words, NEARBY_SEED_WORDS).tolist())
+        is_known = np.frombuffer(bytes(map(known.__contains__, hashes.tolist())), bool)
+        chosen = ~is_known & (places >= start - reach) & (places < end + reach)
+        hashes, places = hashes[chosen], places[chosen]
+        starts, source_starts, _ = np.array(fragment).T
+        in_source = places + (source_starts - starts)[np.searchsorted(starts[1:], places, "right")]
+        return np.column_stack([scramble(hashes + (in_source // CELL_WORDS).view(np.uint64), 0).view(np.int64), places])
+
+    def _window_seeds(self, own: _Excerpt, start: int, end: int) -> np.ndarray:
+        """Rows of ``[hash, place]`` by which each window of `min_words` makes a chain with its first exact copy."""
+        hashes = ngram_hashes(own.words[start - own.place : end - own.place], self.min_words)
+        places = start + np.arange(len(hashes))
+        halves = ([scramble(hashes, step).view(np.int64), places + step] for step in (0, NEARBY_SEED_WORDS))
+        return np.concatenate([np.column_stack(half) for half in halves])
 
-    def _pages_around(self, start: int, end: int) -> range:
-        return range(max(start - self.min_words, 0) // PAGE_WORDS, (end + self.min_words - 1) // PAGE_WORDS + 1)
+    def _uncut(self, stretch: _Range, cuts: Sequence[_Range]) -> list[_Range]:
+        """What ascending, disjoint cuts leave of a stretch, in pieces of at least `min_words`."""
+        edges = [stretch[0], *(min(max(edge, stretch[0]), stretch[1]) for cut in cuts for edge in cut), stretch[1]]
+        return [(start, end) for start, end in zip(edges[0::2], edges[1::2]) if end - start >= self.min_words]
 
-    def _excerpt(self, pages: _Pages, holder: _Document, around: _Range) -> tuple[int, np.ndarray]:
-        """The hashes of a document's words around a range, and the position of the first."""
-        numbers = self._pages_around(*around)
-        joined = b"".join(pages.get((*holder, number), b"") for number in numbers)
-        return numbers[0] * PAGE_WORDS, np.frombuffer(joined, np.uint32)
+    def _in_sight(self, words: _Range) -> _Range:
+        """A range with as much on either side as a passage and its edits can reach."""
+        (start, end), reach = words, math.ceil(self.min_words / self.min_identity)
+        return max(start - reach, start >> self.position_bits << self.position_bits), end + reach
 
+    def _pages_around(self, words: _Range) -> range:
+        start, end = self._in_sight(words)
+        return range(start >> PAGE_BITS, ((end - 1) >> PAGE_BITS) + 1)
 
-def _keyed_columns(rows: pa.RecordBatch, tables: Sequence[np.ndarray]) -> list:
-    """The columns of one table of numbers for each row, laid end to end behind that row's key."""
-    owners = np.repeat(np.arange(len(tables)), [len(table) for table in tables])
-    return [*(rows[name].take(owners) for name in KEY), *np.concatenate(tables).T.copy()]
+    def _excerpt(self, pages: _Pages, around: _Range) -> _Excerpt:
+        (start, end), numbers = self._in_sight(around), self._pages_around(around)
+        words = np.frombuffer(b"".join([pages[number][1] for number in numbers]), np.uint32)
+        return _Excerpt(pages[numbers[0]][0], start, words[start - (numbers[0] << PAGE_BITS) :][: end - start])
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, min_size: int = 0) -> np.ndarray:
-    """Which positions from 0 lie in any of these ranges."""
-    size = ends.max(initial=min_size) + 1
-    return (np.bincount(np.maximum(starts, 0), minlength=size) - np.bincount(ends, minlength=size)).cumsum() > 0
+def _run_edges(breaks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of so many items open a run and which close one, given whether there is a break between each two."""
+    return np.append(True, breaks)[:size], np.append(breaks, True)[:size]
 
 
-def _true_ranges(flags: np.ndarray) -> list[list[int]]:
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+def _by_part(start: int, end: int) -> Iterator[_Range]:
+    """A range of places, cut where parts end."""
+    for part in range(start >> PART_BITS, ((end - 1) >> PART_BITS) + 1):
+        yield max(start, part << PART_BITS), min(end, (part + 1) << PART_BITS)
+
+
+def _covered(chain: Sequence[Match]) -> int:
+    return sum(map(itemgetter(2), chain))
+
+
+def _lies_within(words: _Range, cuts: Sequence[_Range]) -> bool:
+    return any(start <= words[0] and words[1] <= end for start, end in cuts)
 
 
 def _extent(chain: Sequence[Match]) -> tuple[_Range, _Range]:
@@ -556,19 +540,6 @@ def _joined(passages: Sequence[_Passage]) -> list[_Passage]:
     return [(*span, *min(parts, key=lambda part: part[0] - part[1])[2:]) for span, parts in _grouped(passages, 0)]
 
 
-def _make_pages(rows: pa.RecordBatch) -> list:
-    words = Words.of(rows["text"])
-    hashes = np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
-    pages = [
-        (row, page, hashes[row][page * PAGE_WORDS : (page + 1) * PAGE_WORDS].tobytes())
-        for row, numbers in enumerate(to_python(rows["pages"]))
-        for page in numbers
-        if page * PAGE_WORDS < len(hashes[row])
-    ]
-    owners, numbers, contents = to_columns(pages, 3)
-    return [*(rows[name].take(np.array(owners, np.int64)) for name in KEY), numbers, contents]
-
-
 def _cut_texts(rows: pa.RecordBatch) -> list:
     words, results = Words.of(rows["text"]), []
     for row, (text, passages) in enumerate(zip(to_python(rows["text"]), to_python(rows["passages"]))):
@@ -592,140 +563,3 @@ def _without(text: str, spans: Sequence[_Range]) -> str:
         joint = ("\n" if "\n" in beside else " ") if before and after else ""
         parts[-1:] = [before, joint, after]
     return "".join(parts)
-
-
-class PrefixMaxima:
-    """A Fenwick tree over slots whose ``(score, label)`` only rises. Both operations take logarithmic time."""
-
-    NOTHING = (0, -1)
-
-    def __init__(self, slots: int):
-        self._tree = [self.NOTHING] * (slots + 1)
-
-    def offer(self, slot: int, entry: tuple[int, int]) -> None:
-        slot += 1
-        while slot < len(self._tree) and self._tree[slot] < entry:
-            self._tree[slot] = entry
-            slot += slot & -slot
-
-    def best_below(self, slot: int) -> tuple[int, int]:
-        best = self.NOTHING
-        while slot:
-            best = max(best, self._tree[slot])
-            slot &= slot - 1
-        return best
-
-
-def chain_scores(matches: Sequence[Match]) -> tuple[list[int], list[int]]:
-    """For matches sorted by text position: the score of the best chain that ends in each, and the match before it.
-
-    Because the gap cost is a sum over both sides, the best predecessor is that with the highest score plus end
-    positions among those that end before a match. The sweep provides "before" in the text, the tree in the source.
-    """
-    ends = [(at + length, source + length, number) for number, (at, source, length) in enumerate(matches)]
-    closing, source_ends = sorted(ends, reverse=True), sorted({source_end for _, source_end, _ in ends})
-    tree, scores, previous = PrefixMaxima(len(source_ends)), [], []
-    for at, source, length in matches:
-        while closing[-1][0] <= at:
-            end, source_end, number = closing.pop()
-            tree.offer(bisect_left(source_ends, source_end), (scores[number] + end + source_end, number))
-        credit, number = tree.best_below(bisect_right(source_ends, source))
-        gain = credit - at - source
-        scores.append(length * MATCH_SCORE + max(gain, 0))
-        previous.append(number if gain > 0 else -1)
-    return scores, previous
-
-
-def collinear_chains(seeds: Iterable[Match]) -> list[list[Match]]:
-    """Divide seeds into chains that ascend in both the text and the source, taking the best chain first."""
-    matches = _join_overlapping(sorted(seeds))
-    if len(matches) == 1:
-        return [matches]
-    scores, previous = chain_scores(matches)
-    chains, unused = [], set(range(len(matches)))
-    for number in sorted(unused, key=scores.__getitem__, reverse=True):
-        chain: list[Match] = []
-        while number in unused and not (chain and _gap(matches[number], chain[-1]) > MAX_GAP):
-            unused.remove(number)
-            chain.append(matches[number])
-            number = previous[number]
-        if chain:
-            chains.append(chain[::-1])
-    return chains
-
-
-def align(text: tuple[int, ...], source: tuple[int, ...], chain: Sequence[Match]) -> list[Match]:
-    """The runs of equal words along a chain.
-
-    Each seed is verified and grown as far as the words agree. The gaps between seeds, and the stretches beyond the
-    outer ones, are then aligned from their ends for as long as equal words pay for the edits.
-    """
-    grown, reached = [], {}
-    for at, source_at, length in chain:
-        if reached.get(at - source_at, -1) < at + length and (ahead := _run(text, source, at, source_at, 1)) >= length:
-            behind = _run(text, source, at - 1, source_at - 1, -1)
-            grown.append((at - behind, source_at - behind, behind + ahead))
-            reached[at - source_at] = at + ahead
-
-    runs = list(grown)
-    for left, right in pairwise([(0, 0, 0), *grown, (len(text), len(source), 0)]):
-        at, source_at, length = left
-        end, source_end, next_length = right
-        if length:
-            for step, source_step, equal in _walk(text[at + length : end], source[source_at + length : source_end]):
-                left = (at + length + step, source_at + length + source_step, equal)
-                runs.append(left)
-        if next_length:
-            rest = text[left[0] + left[2] : end][::-1], source[left[1] + left[2] : source_end][::-1]
-            runs += [(end - step - equal, source_end - other - equal, equal) for step, other, equal in _walk(*rest)]
-    return sorted(runs)
-
-
-def _join_overlapping(seeds: Sequence[Match]) -> list[Match]:
-    matches = [seeds[0]]
-    for at, source, length in seeds[1:]:
-        last_at, last_source, last_length = matches[-1]
-        if at - last_at == source - last_source <= last_length:
-            matches[-1] = (last_at, last_source, max(last_length, at + length - last_at))
-        else:
-            matches.append((at, source, length))
-    return matches
-
-
-def _gap(earlier: Match, later: Match) -> int:
-    return max(later[0] - earlier[0], later[1] - earlier[1]) - earlier[2]
-
-
-def _run(text: Sequence[int], source: Sequence[int], at: int, source_at: int, direction: int) -> int:
-    """How many words agree from these positions on, going forwards or backwards."""
-    room = min(len(text) - at, len(source) - source_at) if direction > 0 else min(at, source_at) + 1
-    for step in range(0, room * direction, direction):
-        if text[at + step] != source[source_at + step]:
-            return abs(step)
-    return room
-
-
-def _walk(text: tuple[int, ...], source: tuple[int, ...]) -> tuple[Match, ...]:
-    """Align two stretches from their starts, giving the runs of equal words up to where the score is highest.
-
-    For each number of edits, only the path that gets furthest is kept on each diagonal, as in Ukkonen's algorithm.
-    """
-    if set(text).isdisjoint(source):
-        return ()
-    # By the source's lead over the text: the position in the text, the number of equal words, and their runs.
-    paths = {0: (0, 0, ())}
-    best, best_score, edits = (), -1, 0
-    while paths:
-        longer = {}
-        for lead, (at, equal, runs) in paths.items():
-            if length := _run(text, source, at, at + lead, 1):
-                at, equal, runs = at + length, equal + length, (*runs, (at, at + lead, length))
-            score = EDITS_PER_MATCH * equal - edits
-            if score >= best_score:
-                best, best_score = runs, score
-            if best_score - score < MAX_UNPAID:
-                for next_lead, next_at in ((lead, at + 1), (lead - 1, at + 1), (lead + 1, at)):
-                    if next_at < len(text) and next_at + next_lead < len(source):
-                        longer[next_lead] = max(longer.get(next_lead, ()), (next_at, equal, runs))
-        paths, edits = longer, edits + 1
-    return best

@@ -1,4 +1,4 @@
-"""Chaining against a quadratic version, and the cuts against planted passages and a search of all windows."""
+"""Chaining against a quadratic version, and the cuts against planted passages and an alignment of all pairs."""
 
 import random
 from collections import defaultdict
@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termloom.llm.substring_dedup import MATCH_SCORE, align, chain_scores, collinear_chains, cut_repeats, find_repeats
+from termloom.llm import bundles, substring_dedup
+from termloom.llm.chaining import MATCH_SCORE, align, chain_scores, collinear_chains
+from termloom.llm.substring_dedup import cut_repeats, find_repeats
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, ODD_TEXTS, lower_words, prose, random_words, with_clashing_columns
 
@@ -134,6 +136,101 @@ def test_an_edited_repeat_is_found_though_all_its_seeds_first_occur_in_fragments
     assert_rows(cut_repeats(docs_of(records)), [*records[:-1], (101, own)])
 
 
+@pytest.mark.parametrize("quoters", [1, 200])
+def test_documents_that_quote_the_unedited_part_of_a_passage_do_not_hide_it(docs_of, quoters):
+    rng, texts, copies = random.Random(quoters), [], []
+    for quoted, places in [(slice(39), [39, 42, 45, 48]), (slice(40, 50), range(3, 40, 4))] * 10:
+        words = random_words(rng, 50)
+        before, between = (
+            [f"{prose(rng, 25)} {' '.join(words[quoted])} {prose(rng, 25)}" for _ in range(count)]
+            for count in (quoters, quoters - 1)
+        )
+        texts += [*before, " ".join(words), *between, " ".join(with_edits(rng, words, places, ["replace"]))]
+        copies.append((len(texts) - 1, 50))
+    found = find_repeats(docs_of(list(enumerate(texts)))).select("doc_id", "n_removed_words")
+    assert_rows(found.where(F.col("n_removed_words") > 0), copies)
+
+
+def test_a_footer_on_every_document_costs_a_few_alignments_each(spark, docs_of, monkeypatch):
+    alignments, matched = spark.sparkContext.accumulator(0), substring_dedup._Search._matched
+
+    class Counting(substring_dedup._Search):
+        def _matched(self, *arguments):
+            alignments.add(1)
+            return matched(self, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_Search", Counting)
+    rng = random.Random(10)
+    one, other = prose(rng, 20), prose(rng, 20)
+    texts = [f"{prose(rng, 30)} {footer}" for footer in [one, other, *[f"{one}\n{other}"] * 10_000]]
+    assert rows_of(find_repeats(docs_of(list(enumerate(texts)))).agg(F.sum("n_removed_words"))) == [(0,)]
+    assert len(texts) < alignments.value <= 3 * len(texts)
+
+
+def subsequence_rows(words, source):
+    """The table of longest common subsequences. A row's bit j is set where the length grows at ``source[j]``."""
+    places, row = defaultdict(int), -1
+    for at, word in enumerate(source):
+        places[word] |= 1 << at
+    for word in [*words, None]:
+        yield ~row
+        row = (row + (row & places[word])) | (row & ~places[word])
+
+
+def repeated_by_aligning_all_pairs(texts):
+    """For each text, the positions in any 50 or more words whose ends and four fifths align with one earlier text."""
+    repeated = [set() for _ in texts]
+    for number, words in enumerate(texts):
+        for source in (source for source in texts[:number] if [*subsequence_rows(words, source)][-1].bit_count() >= 40):
+            for start in (start for start, word in enumerate(words[:-49]) if word in source):
+                rest = source[source.index(words[start]) + 1 :]
+                last = {word: at for at, word in enumerate(rest)}
+                for end, row in zip(range(start + 1, len(words)), subsequence_rows(words[start + 1 :], rest)):
+                    equal = 2 + (row % (1 << last[words[end]])).bit_count() if words[end] in last else 0
+                    if 5 * equal >= 4 * (end + 1 - start) >= 200:
+                        repeated[number].update(range(start, end + 1))
+    return repeated
+
+
+def test_the_cuts_agree_with_aligning_all_pairs_however_the_seeds_are_divided(docs_of, monkeypatch):
+    rng = random.Random(11)
+    vocabulary, weights = random_words(rng, 20_000), [1 / rank for rank in range(20, 20_020)]
+    passages, texts = [rng.choices(vocabulary, weights, k=rng.randint(60, 120)) for _ in range(12)], []
+    for number in range(150):
+        words = rng.choice(passages)
+        if number < 60:
+            words = words[(at := rng.randrange(len(words))) : at + rng.randint(10, 35)]
+        places = rng.sample(range(len(words)), int(len(words) * rng.choice([0, 0.05, 0.1, 0.15])))
+        words = with_edits(rng, words, places, ["replace", "drop", "insert"])
+        texts.append([*rng.choices(vocabulary, weights, k=30), *words, *rng.choices(vocabulary, weights, k=30)])
+    originals = [" ".join(words) for words in texts]
+    docs = docs_of(list(enumerate(originals)))
+
+    found = sorted(rows_of(find_repeats(docs)))
+    cut = {
+        (doc_id, position)
+        for doc_id, *_, spans in found
+        for start, end, *_ in spans
+        for position in range(originals[doc_id][:start].count(" "), originals[doc_id][:end].count(" ") + 1)
+    }
+    repeated = {(n, at) for n, positions in enumerate(repeated_by_aligning_all_pairs(texts)) for at in positions}
+    assert {doc_id for doc_id, _ in cut} == {doc_id for doc_id, _ in repeated}
+    # The cuts spare outer words that may agree by chance.
+    assert cut <= repeated and len(cut) > 0.95 * len(repeated)
+
+    monkeypatch.setattr(substring_dedup, "GROUP_SEEDS", 500)
+    monkeypatch.setattr(bundles, "FAN_OUT", 4)
+    assert_rows(find_repeats(docs.repartition(3)), found)
+
+
+def test_a_very_long_text_is_cut_whole_from_its_edited_copy(docs_of):
+    rng = random.Random(12)
+    words = random_words(rng, 150_000)
+    edited = with_edits(rng, words, range(500, len(words), 997), ["replace", "drop", "insert"])
+    found = find_repeats(docs_of([(1, " ".join(words)), (2, f"own {' '.join(edited)}")])).where(F.col("doc_id") == 2)
+    assert_rows(found.select("text", "n_removed_words", F.size("passages")), [("own", len(edited), 1)])
+
+
 def test_edited_copies_of_a_passage_of_frequent_lines_find_its_first_holder(docs_of, either_join):
     rng = random.Random(9)
     a, b, c, d = (prose(rng, 15) for _ in range(4))
