@@ -6,17 +6,19 @@ looks and reads alike on every page, while the article differs. So a node is imp
 entropy over the pages, and if each of its texts is confined to few of them. The tree is a table of nodes built by
 aggregation, so a host of any size is spread over the cluster.
 
-Entropy cannot tell an article from reader comments or rotating adverts, and says nothing about a site of one page.
-A node's importance on a page is therefore multiplied by the weight that the page's markup gives it.
+A page's article grows from its *main branch*, the one in which the tree finds most of the site's new text. The
+branches around it stay if they are about as important, and the blocks that the site repeats go even from the article.
+
+Markup is a prior, for entropy says nothing about a site of one page and cannot tell an article from its comments.
+The site overrules it both ways: a declared article that never changes goes, and declared furniture that holds the
+site's text stays. Comments need no markup, since they show as runs of like siblings.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from html import unescape
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,77 +26,36 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.columns import bind
 from termloom.llm.batches import map_slices, to_columns, to_python
+from termloom.llm.html_blocks import CONTENT, FURNITURE, LISTS_AND_TABLES, SUSPECT, Block, Element, parse_page
 from termloom.llm.url_filter import url_host
 from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
-# A branch stays if its weighted importance is at least this share of the importance of the page's best branch.
+# A branch stays if its weighted importance is at least this share of the importance of the page's main branch.
 THRESHOLD = 0.5
 # The share of presentation in a node's importance; content has the rest.
 PRESENTATION_SHARE = 0.2
-# A block is template, even in an important node, if it is on this share of the node's pages, and on so many at least.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.8, 3
+# A block is template if it is on this share of the pages that have its place, and of so many imagined ones without it.
+TEMPLATE_SHARE, PRIOR_PAGES = 0.8, 2
+# It takes so many pages to overrule the markup that calls a node furniture.
+EVIDENCE_PAGES = 5
+
+# Weights on importance: for furniture, for what may be furniture, and for what only borders on the article.
+FURNITURE_WEIGHT, SUSPECT_WEIGHT, FRINGE_WEIGHT = 0.4, 2 / 3, 2 / 3
+# In the choice of the main branch, a weight counts to this power, and text in <article> or <main> so many times.
+PRIOR_POWER, DECLARED_ODDS = 3, 4
+# A node is doubted on all its pages if it is on over this share of them. A lone comment is thus known by the threads.
+DOUBTED_SHARE = 1 / 3
+# The longest name or date by which a comment is signed.
+SIGNATURE_CHARACTERS = 40
 
-# Where nothing on a page varies, its branches are equally important rather than all worthless.
-_LEAST_IMPORTANCE = 0.05
 _OUTLINE = (
-    "branches array<struct<node: long, style: long, characters: long, weight: double, is_core: boolean>>, "
-    "blocks array<struct<branch: int, hash: long, is_repeat: boolean, text: string>>"
+    "site long, main_hash long, branches array<struct<node: long, family: long, kind: long, style: long, "
+    "landmark: string, first: int, end: int, characters: long, unlinked: long, prose: long, doubts: int, "
+    "suspicions: int>>, blocks array<struct<branch: int, hash: long, is_repeat: boolean, heading: int, text: string>>"
 )
 
-# Tags, and words in classes, ids and roles, by which pages declare what is not their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words that make a header, or the headers inside an element, the article's own.
-ARTICLE_WORDS = frozenset("article content entry post story".split())
-# The weight of furniture, and of text outside the article that a page declares.
-FURNITURE_WEIGHT = 0.25
-# A declared article is believed if it has this share of the text that is neither furniture nor links.
-MIN_ARTICLE_SHARE = 0.2
-# Like siblings are told apart up to this position, and the last of them always is.
-MAX_POSITION = 4
-
-# Classes such as has-sidebar and tag-social describe something other than the element that carries them.
-_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
-
-# Tags by their part in a page. Containers lay a page out; lists and tables do so only outside an article.
-CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav section".split()
-)
-LISTS_AND_TABLES = frozenset("dl ol table td th tr ul".split())
-TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre summary".split()
-)
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
-# The open elements that a start tag ends, besides the paragraph that every block ends.
-ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-_BLOCKS = CONTAINERS | LISTS_AND_TABLES | TEXT_BLOCKS
-_MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) (?:>|\Z)
-           | [!?/][^>]*+ (?:>|\Z) )""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
 
 def main_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Extract the article of every page."""
@@ -106,72 +67,31 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """One row per row of `pages`: ``[page_id, url, text, n_chars]``.
 
     The text has one line for each block that stays, with character references decoded and white space collapsed;
-    ``<br>`` ends a block too. It is empty for null HTML and for a page that is all furniture. Pages with the same
-    main text count once in their site's tree, so copies do not make an article look like template. A page whose URL
-    is null or has no host is a site of its own. Null and repeated ids are handed on.
+    ``<br>`` ends a block too. It is empty for null HTML and for a page that is all furniture or template. Of branches
+    with an equal claim to be the main one, the first wins. Pages with the same main text count once in their site's
+    tree, so copies do not make an article look like template. A page whose URL is null or has no host is a site of its
+    own. Null and repeated ids are handed on. A page of any length is read whole. Other columns are ignored, whatever
+    their names, and an empty table gives no rows.
     """
-    outlines = _outlines(pages)
-    distinct = F.filter("blocks", lambda block: ~block["is_repeat"])
-    sizes = F.transform(distinct, lambda b: F.struct(b["branch"], b["hash"], F.length(b["text"]).alias("characters")))
-    summaries = checkpoint(outlines.select("layout", "branches", sizes.alias("blocks"))).frame
+    outlines = outline_pages(pages)
+    summaries = checkpoint(without_texts(outlines)).frame
     judged = lookup(outlines, _judge_layouts(summaries, site_style_tree(summaries)), "layout", load="pages")
-    return judged.select("page_id", "url", _main_text(threshold).alias("text")).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
-
-
-def site_style_tree(summaries: DataFrame) -> Sized:
-    """Merge page summaries into ``[node, pages, importance, template]``; ``template`` lists hashes of blocks.
-
-    Entropies are to the base of the node's number of pages m, so they lie between 0 and 1. A style seen on c pages
-    lowers the presentation entropy from 1 by (c / m) log c. A block seen on c pages has the entropy log c, and the
-    content importance is 1 less the mean of that over the node's characters.
-    """
-
-    def branch_of(block: Column) -> Column:
-        return F.col("branches")[block["branch"]]
-
-    undoubted = F.filter("blocks", lambda block: branch_of(block)["weight"] > FURNITURE_WEIGHT)
-    main_text = F.xxhash64(F.transform(undoubted, lambda block: F.xxhash64(branch_of(block)["node"], block["hash"])))
-    one_copy = summaries.groupBy(main_text).agg(F.min(F.struct("branches", "blocks")).alias("page"))
-    distinct = checkpoint(one_copy.select("page.*")).frame
-
-    seen = F.col("seen")
-    styles = distinct.select(F.inline("branches")).groupBy("node", "style")
-    styles = styles.agg(F.count("*").alias("seen"), F.sum("characters").alias("characters"))
-    nodes = checkpoint(
-        styles.groupBy("node").agg(
-            F.sum(seen).alias("pages"),
-            F.sum("characters").alias("all_characters"),
-            F.sum(seen * F.ln(seen)).alias("alike"),
-        )
-    )
-
-    placed = F.transform("blocks", lambda block: block.withField("node", branch_of(block)["node"]))
-    blocks = distinct.select(F.inline(placed)).groupBy("node", "hash", "characters").agg(F.count("*").alias("seen"))
-    is_template = (seen >= TEMPLATE_PAGES) & (seen >= TEMPLATE_SHARE * F.col("pages"))
-    recurring = lookup(checkpoint(blocks.where(seen > 1)).frame, nodes.select("node", "pages"), "node", load="pages")
-    content = recurring.groupBy("node").agg(
-        F.sum(F.col("characters") * seen * F.ln(seen)).alias("repeated"),
-        F.collect_list(F.when(is_template, F.col("hash"))).alias("template"),
-    )
 
-    def variety(sameness: str, amount: str) -> Column:
-        return 1 - F.zeroifnull(F.try_divide(sameness, F.col(amount) * F.ln("pages")))
+    def prune(rows: pa.RecordBatch) -> list[list]:
+        own = zip(*(to_python(rows[name]) for name in ("branches", "verdicts", "blocks")))
+        return [[_Page(*page).main_text(threshold) for page in own]]
 
-    presentation, text = variety("alike", "pages"), variety("repeated", "all_characters")
-    composite = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * text
-    importance = F.greatest(composite, F.lit(_LEAST_IMPORTANCE))
-    tree = nodes.frame.join(content.hint("merge"), "node", "left")
-    return checkpoint(tree.select("node", "pages", F.round(importance, 9).alias("importance"), "template"))
+    needed = judged.select("page_id", "url", "branches", "verdicts", "blocks")
+    texts = map_slices(needed, prune, "text string", keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
-    """``[page_id, url, branches, blocks, layout]``, where pages with the same nodes have the same layout."""
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """``[page_id, url]`` and `outline_page`, with a ``layout`` that pages share if they have the same nodes."""
 
     def outline(rows: pa.RecordBatch) -> list[list]:
         sites_and_pages = zip(to_python(rows["host"]), to_python(rows["html"].fill_null("")))
-        return to_columns([outline_page(host or html, html) for host, html in sites_and_pages], 2)
+        return to_columns([outline_page(host or html, html) for host, html in sites_and_pages], 4)
 
     site = url_host(F.make_valid_utf8("url"))
     sited = pages.select("page_id", "url", site.alias("host"), F.make_valid_utf8("html").alias("html"))
@@ -179,139 +99,333 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return outlined.withColumn("layout", F.xxhash64("branches.node"))
 
 
+def without_texts(outlines: DataFrame) -> DataFrame:
+    """What the tree needs of `outline_pages`, in which a block has its number of ``characters`` for its text."""
+    sizes = F.transform("blocks", lambda own: own.withField("characters", F.length(own["text"])).dropFields("text"))
+    return outlines.select("site", "main_hash", "layout", "branches", sizes.alias("blocks"))
+
+
+def site_style_tree(summaries: DataFrame) -> Sized:
+    """Merge the pages of each site into one row for each ``node`` that has text, with the columns of `Verdict`.
+
+    Presentation importance is the entropy of a node's styles, to the base of its number of pages. A block seen on c of
+    a site's n pages has the entropy log c / log n, and content importance is 1 less the mean of that over the node's
+    characters. Both lie between 0 and 1, and are 1 where there is a single page to judge by.
+    """
+    one_copy = summaries.groupBy("site", "main_hash").agg(F.min(F.struct("branches", "blocks")).alias("page"))
+    pages = checkpoint(one_copy.select("site", "page.*")).frame
+    held = pages.select("site", F.explode(F.array_distinct("branches.family")).alias("family"))
+    families = checkpoint(held.groupBy("site", "family").agg(F.count("*").alias("family_pages")))
+    # The family of the body is the site itself.
+    sites = families.where(F.col("family") == F.col("site")).select("site", F.col("family_pages").alias("site_pages"))
+
+    seen, amounts = F.col("seen"), [F.sum(name).alias(name) for name in ("characters", "prose", "doubts", "suspicions")]
+    branches = pages.select("site", F.inline("branches")).where(F.col("characters") > 0)
+    styles = branches.groupBy("site", "node", "landmark", "style").agg(F.count("*").alias("seen"), *amounts)
+    nodes = styles.groupBy("site", "node", "landmark").agg(
+        F.sum(seen).alias("pages"), F.sum(seen * F.ln(seen)).alias("alike"), *amounts
+    )
+    content = F.round(1 - F.zeroifnull("repeated") / F.col("characters"), 9)
+    merged = nodes.join(_repeated_content(pages, families, sites).hint("merge"), "node", "left")
+    nodes = checkpoint(merged.withColumn("content", content))
+
+    news = F.col("content") * F.col("prose")
+    totals = lookup(nodes.frame.groupBy("site").agg(F.sum(news).alias("site_news")), sites, "site", load="site_pages")
+    share = F.zeroifnull(F.try_divide(news / F.col("pages"), F.col("site_news") / F.col("site_pages")))
+    presentation = 1 - F.zeroifnull(F.try_divide("alike", F.col("pages") * F.ln("pages")))
+    importance = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * F.col("content")
+    # Where the article itself is nearly all repeated, the pages are versions of one text, which is no template.
+    holds_versions = (F.col("content") < 1 - TEMPLATE_SHARE) & ((share > 0.5) | (F.col("landmark") != ""))
+
+    def weight(each: float, times: str) -> Column:
+        return F.pow(F.lit(each), F.ceil(F.col(times) / F.col("pages") - DOUBTED_SHARE))
+
+    tree = lookup(nodes.frame, sites.derive(totals), "site", load="site_pages").select(
+        "node",
+        "pages",
+        F.round(presentation, 9).alias("presentation"),
+        F.round(importance, 9).alias("importance"),
+        F.round(share, 9).alias("share"),
+        (weight(FURNITURE_WEIGHT, "doubts") * weight(SUSPECT_WEIGHT, "suspicions")).alias("prior"),
+        F.when(~holds_versions, F.col("template")).alias("template"),
+    )
+    return nodes.derive(tree)
+
+
+def _repeated_content(pages: DataFrame, families: Sized, sites: Sized) -> DataFrame:
+    """``[node, repeated, template]``: the entropy of a node's blocks times their characters, and its template blocks.
+
+    A block is counted over all like siblings, so it is known again where an optional sibling has moved it along.
+    """
+
+    def placed(block: Column) -> Column:
+        branch = F.col("branches")[block["branch"]]
+        return block.withField("node", branch["node"]).withField("family", branch["family"])
+
+    seen, blocks = F.col("seen"), pages.select("site", F.inline(F.transform("blocks", placed)))
+    counts = blocks.where(~F.col("is_repeat")).groupBy("site", "family", "hash").agg(F.count("*").alias("seen"))
+    in_family = lookup(counts.where(seen > 1), families, ["site", "family"], load="family_pages")
+    is_template = (seen >= TEMPLATE_SHARE * (F.col("family_pages") + PRIOR_PAGES)) & (seen**2 >= F.col("site_pages"))
+    recurring = lookup(in_family, sites, "site", load="site_pages").select(
+        "family", "hash", seen, (F.ln(seen) / F.ln("site_pages")).alias("entropy"), is_template.alias("is_template")
+    )
+    by_node = lookup(blocks, checkpoint(recurring), ["family", "hash"], load="seen").groupBy("node")
+    return by_node.agg(
+        F.sum(F.col("characters") * F.col("entropy")).alias("repeated"),
+        F.collect_set(F.when(F.col("is_template"), F.col("hash"))).alias("template"),
+    )
+
+
 def _judge_layouts(summaries: DataFrame, tree: Sized) -> Sized:
     """``[layout, pages, verdicts]``: the part of the tree that a page needs, in the order of its branches."""
     layouts = summaries.groupBy("layout", F.col("branches.node").alias("nodes")).agg(F.count("*").alias("uses"))
     places = layouts.select("layout", "uses", F.posexplode_outer("nodes").alias("place", "node"))
-    verdicts = F.sort_array(F.collect_list(F.struct("place", "importance", "template"))).alias("verdicts")
+    verdict = F.struct(*(F.zeroifnull(name).alias(name) for name in Verdict._fields[:-1]), "template").alias("verdict")
+    verdicts = F.sort_array(F.collect_list(F.struct("place", verdict)))["verdict"].alias("verdicts")
     found = lookup(places, tree, "node", "left", load="pages")
     return checkpoint(found.groupBy("layout").agg(F.max("uses").alias("pages"), verdicts))
 
 
-def _main_text(threshold: float) -> Column:
-    """The blocks of the branches that stay, from the columns ``branches``, ``verdicts`` and ``blocks``."""
+class Verdict(NamedTuple):
+    """What the tree knows of a node.
 
-    def if_undoubted(branch: Column, verdict: Column) -> Column:
-        return F.when(branch["weight"] > FURNITURE_WEIGHT, verdict["importance"])
-
-    def stays(block: Column, best: Column) -> Column:
-        branch, verdict = F.col("branches")[block["branch"]], F.col("verdicts")[block["branch"]]
-        important = F.least(verdict["importance"] / best, F.lit(1.0)) * branch["weight"] >= threshold
-        template = F.coalesce(F.array_contains(verdict["template"], block["hash"]), F.lit(False))
-        return branch["is_core"] | (important & ~template)
+    :param share: the new prose that it brings to a page, against that of a whole average page of the site.
+    :param prior: the weight that the markup gives it.
+    :param template: the hashes of its template blocks.
+    """
 
-    best_importance = F.array_max(F.zip_with("branches", "verdicts", if_undoubted))
-    kept = bind(best_importance, lambda best: F.filter("blocks", lambda block: stays(block, best)))
-    return F.array_join(kept["text"], "\n")
+    pages: int
+    presentation: float
+    importance: float
+    share: float
+    prior: float
+    template: list[int]
 
 
 class Branch(NamedTuple):
-    """An element that holds text.
+    """An element that has text in it or beneath it, namely the blocks from `first` up to `end`.
 
     :param node: a hash of the site and the path to the element, which is its place in the style tree.
+    :param family: the same for all the elements whose paths have the same tags and names.
+    :param kind: the same for siblings in a family, if they have names or else open with the same tag.
     :param style: a hash of the tags of its children.
-    :param weight: 1 for plain prose; less for links and furniture.
-    :param is_core: whether it holds the most text of the article that the page declares.
+    :param landmark: ``article`` or ``main`` if it is or lies in such an element, and else empty.
+    :param characters: those of its own blocks; `unlinked` less those in links, and `prose` less headings too.
+    :param doubts: how many of the elements down to it are furniture. `suspicions` is 1 if any may be.
     """
 
     node: int
+    family: int
+    kind: int
     style: int
+    landmark: str
+    first: int
+    end: int
     characters: int
-    weight: float
-    is_core: bool
+    unlinked: int
+    prose: int
+    doubts: int
+    suspicions: int
 
 
 class Leaf(NamedTuple):
-    """A block of text: the number of its branch, its hash, and whether the branch has had the same text before."""
+    """A block of text with the number of its branch. It is a repeat if its family has had it on this page before."""
 
     branch: int
     hash: int
     is_repeat: bool
+    heading: int
     text: str
 
 
-def outline_page(site: str, html: str) -> tuple[list[Branch], list[Leaf]]:
-    """A page's branches, and its blocks in page order."""
+class _Page:
+    """A page's outline, with the tree's verdict on each branch."""
+
+    def __init__(self, branches: Sequence[tuple], verdicts: Sequence[tuple], leaves: Sequence[tuple]):
+        self.branches, self.verdicts = list(map(Branch._make, branches)), list(map(Verdict._make, verdicts))
+        self.leaves = list(map(Leaf._make, leaves))
+        template = {(number, own) for number, verdict in enumerate(self.verdicts) for own in verdict.template}
+        self.is_new = [(leaf.branch, leaf.hash) not in template for leaf in self.leaves]
+
+    def main_text(self, threshold: float) -> str:
+        main = self._main_branch()
+        if main is None:
+            return ""
+        best, headline = self.verdicts[main], self._headline(main)
+        span, fringe = self._extent(main, headline)
+
+        def weighted_importance(at: int, number: int) -> float:
+            branch, verdict = self.branches[number], self.verdicts[number]
+            importance = verdict.importance / best.importance if verdict.importance < best.importance else 1
+            if number == main or at == headline:
+                return importance
+            is_second_part = not self.branches[main].landmark and 2 * verdict.share >= best.share
+            nearness = 1 if at in span else FRINGE_WEIGHT if at in fringe or is_second_part else 0
+            return importance * nearness * min(verdict.prior / best.prior, 1) * branch.unlinked / branch.characters
+
+        kept, next_stays = [], False
+        for at, leaf in reversed(list(enumerate(self.leaves))):
+            # Articles may all have the same subheading, which belongs to the new text beneath it.
+            belongs = self.is_new[at] or (leaf.heading > 1 and next_stays)
+            if next_stays := belongs and weighted_importance(at, leaf.branch) >= threshold:
+                kept.append(leaf.text)
+        return "\n".join(reversed(kept))
+
+    def _main_branch(self) -> int | None:
+        """The branch that brings most new text to the site's pages, with the siblings of its kind and by its prior."""
+        new = [leaf for leaf, is_new in zip(self.leaves, self.is_new) if is_new]
+        paragraphs = Counter(leaf.branch for leaf in new if not leaf.heading)
+        numbers, shares, claims = sorted({leaf.branch for leaf in new}), Counter(), {}
+        for number in numbers:
+            shares[self.branches[number].kind] += self.verdicts[number].share
+        for number in numbers:
+            branch, verdict = self.branches[number], self.verdicts[number]
+            is_known = verdict.pages >= EVIDENCE_PAGES
+            is_proven = is_known and shares[branch.kind] > 0.5
+            if (branch.unlinked or branch.landmark) and (verdict.prior > FURNITURE_WEIGHT or is_proven):
+                # What is a single paragraph on every page may be no more than the lead.
+                is_lead = is_known and not verdict.presentation and paragraphs[number] == 1
+                prior = min(verdict.prior, SUSPECT_WEIGHT if is_lead else 1)
+                odds = prior**PRIOR_POWER * (DECLARED_ODDS if branch.landmark else 1)
+                claims[number] = odds * shares[branch.kind], odds, verdict.share, verdict.importance
+        return max((number for number in claims if claims[number][1]), key=claims.get, default=None)
+
+    def _headline(self, main: int) -> int | None:
+        """Of the new h1 and h2 blocks up to the end of the main branch, the first of the higher rank."""
+
+        def is_credible(heading: int, verdict: Verdict) -> bool:
+            is_proven = heading == 1 and verdict.pages >= EVIDENCE_PAGES
+            return verdict.importance > 0.5 and (verdict.prior > FURNITURE_WEIGHT or is_proven)
+
+        headings = [
+            (leaf.heading, not self.branches[leaf.branch].landmark, at)
+            for at, leaf in enumerate(self.leaves[: self.branches[main].end])
+            if leaf.heading in (1, 2) and self.is_new[at] and is_credible(leaf.heading, self.verdicts[leaf.branch])
+        ]
+        return min(headings)[-1] if headings else None
+
+    def _extent(self, main: int, headline: int | None) -> tuple[range, range]:
+        """The blocks from the headline to the end of the main text, and those of the smallest element around both.
+
+        Without a headline, that is the element around the main branch. A declared article is taken as it stands.
+        """
+        own = self.branches[main]
+        ancestors = [other for other in self.branches[: main + 1] if other.first <= own.first and own.end <= other.end]
+        ancestors = [other for other in ancestors if other.landmark == own.landmark]
+        alike = [
+            at for at, leaf in enumerate(self.leaves) if self.is_new[at] and self.branches[leaf.branch].kind == own.kind
+        ]
+        if own.landmark == "article":
+            return range(min(ancestors[0].first, alike[0]), max(ancestors[0].end, alike[-1] + 1)), range(0)
+        span = range(alike[0] if headline is None else min(max(headline, ancestors[0].first), alike[0]), alike[-1] + 1)
+        ancestors = ancestors[:-1] or ancestors if headline is None else ancestors
+        around = [other for other in ancestors if other.first <= span.start and span.stop <= other.end] or ancestors
+        return span, range(around[-1].first, around[-1].end)
+
+
+def outline_page(site: str, html: str) -> tuple[int, int, list[Branch], list[Leaf]]:
+    """Hashes of a page's site and of what may be its main text, its branches with parents first, and its blocks."""
     elements, blocks = parse_page(html)
-    characters, prose = _amounts(len(elements), blocks)
-    furniture = _furniture(elements, prose)
-    prose_outside_furniture = [0 if is_furniture else amount for is_furniture, amount in zip(furniture, prose)]
-    inside = _declared_article(elements, prose_outside_furniture)
-    core = max(sorted(inside), key=prose_outside_furniture.__getitem__, default=None)
-
-    branches, numbers = [], {}
-    for number, (element, node) in enumerate(zip(elements, _paths(site, elements))):
-        if characters[number]:
-            doubted = furniture[number] or (bool(inside) and number not in inside and element.tag != "h1")
-            weight = (FURNITURE_WEIGHT if doubted else 1.0) * prose[number] / characters[number]
-            numbers[number] = len(branches)
-            branches.append(Branch(node, _hash(" ".join(element.style)), characters[number], weight, number == core))
-    leaves, seen = [], set()
-    for element, text, _ in blocks:
-        place = numbers[element], _hash(text)
-        leaves.append(Leaf(*place, place in seen, text))
-        seen.add(place)
-    return branches, leaves
-
-
-def _amounts(n_elements: int, blocks: Sequence[Block]) -> tuple[list[int], list[int]]:
-    """Each element's own characters, and those of them that are not in links."""
-    characters, prose = [0] * n_elements, [0] * n_elements
-    for element, text, link_characters in blocks:
-        characters[element] += len(text)
-        prose[element] += len(text) - link_characters
-    return characters, prose
-
-
-def _paths(site: str, elements: Sequence[Element]) -> list[int]:
-    """Digits are left out of names, since they mostly number the page rather than name a part of it."""
-    labels = [(element.parent, element.tag, re.sub(r"\d+", "", element.names)) for element in elements]
-    siblings, seen, paths = Counter(labels), Counter(), [_hash(site)]
-    for label in labels[1:]:
-        seen[label] += 1
-        position = "last" if 1 < seen[label] == siblings[label] else min(seen[label], MAX_POSITION)
-        paths.append(_hash(f"{paths[label[0]]} {label[1]} {label[2]} {position}"))
+    characters, unlinked, prose, ends = ([0] * len(elements) for _ in range(4))
+    firsts = [len(blocks)] * len(elements)
+    for at, (number, text, link_characters, _, heading) in enumerate(blocks):
+        characters[number] += len(text)
+        unlinked[number] += len(text) - link_characters
+        prose[number] += 0 if heading else len(text) - link_characters
+        firsts[number], ends[number] = min(firsts[number], at), at + 1
+    for number in range(len(elements) - 1, 0, -1):
+        parent = elements[number].parent
+        firsts[parent], ends[parent] = min(firsts[parent], firsts[number]), max(ends[parent], ends[number])
+
+    ranges = list(zip(firsts, ends))
+    paths, marks = _paths(site, elements, ends), _marks(elements, blocks, ranges, unlinked)
+    numbers, branches = {number: place for place, number in enumerate(paths)}, []
+    for number, path in paths.items():
+        style, (landmark, *doubted) = _hash(" ".join(elements[number].style)), marks[number]
+        amounts = characters[number], unlinked[number], prose[number]
+        branches.append(Branch(*path, style, landmark, *ranges[number], *amounts, *doubted))
+
+    leaves, seen, main_text, longest = [], set(), [], max(prose)
+    for number, text, _, _, heading in blocks:
+        branch, own = branches[numbers[number]], _hash(text)
+        leaves.append(Leaf(numbers[number], own, (branch.family, own) in seen, heading, text))
+        seen.add((branch.family, own))
+        if not branch.doubts or branch.prose == longest:
+            main_text.append((branch.node, own))
+    return _hash(site), _hash(repr(main_text)), branches, leaves
+
+
+def _paths(site: str, elements: Sequence[Element], has_text: Sequence[int]) -> dict[int, tuple[int, int, int]]:
+    """The node, family and kind of each element with text.
+
+    Siblings are aligned by style: the n-th of a kind is one node on all pages. Digits are left out of names, since
+    they mostly number the page rather than name a part of it.
+    """
+    paths, seen = {0: (_hash(site),) * 3} if has_text[0] else {}, Counter()
+    for number, element in enumerate(elements):
+        if number and has_text[number]:
+            node, family, _ = paths[element.parent]
+            label = element.tag + " " + re.sub(r"\d+", "", element.names)
+            kind = _hash(f"{node} {label} {not element.names and element.style[:1]}")
+            seen[kind] += 1
+            paths[number] = _hash(f"{kind} {seen[kind]}"), _hash(f"{family} {label}"), kind
     return paths
 
 
-def _furniture(elements: Sequence[Element], prose: Sequence[int]) -> list[bool]:
-    """Which elements are declared as furniture or lie inside it. One that wraps the main text is not believed."""
-    text, headlines = _subtree_sums(elements, prose), _headlines(elements)
-    titled = [element.tag == "article" and count > 0 for element, count in zip(elements, headlines)]
-    landmarks = _subtree_sums(elements, [own or _is_main(element) for element, own in zip(elements, titled)])
-    furniture, in_content = [False], [False]
+def _marks(
+    elements: Sequence[Element], blocks: Sequence[Block], ranges: Sequence[tuple[int, int]], unlinked: Sequence[int]
+) -> list[tuple[str, int, int]]:
+    """Each element's landmark, doubts and suspicions. Furniture that wraps the main text is not believed."""
+    text = _subtree_sums(elements, unlinked)
+    headlines = _subtree_sums(elements, ["h1" in element.style for element in elements])
+    declared = [_landmark(element) for element in elements]
+    landmarks = _subtree_sums(elements, [own == "main" or bool(own and h1s) for own, h1s in zip(declared, headlines)])
+    in_threads = dict(_thread_members(elements, blocks, ranges))
+
+    marks, in_content = [("", 0, 0)], [False]
     for number, element in enumerate(elements[1:], 1):
-        words = set(re.findall("[a-z]+", _ABOUT_OTHERS.sub("", element.names))) if element.names else set()
-        opens_content = _is_main(element) or not ARTICLE_WORDS.isdisjoint([element.tag, *words])
-        in_content.append(in_content[element.parent] or opens_content)
-        site_header = "header" in {element.tag, *words} and not in_content[number]
-        declared = site_header or element.tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+        in_content.append(in_content[element.parent] or bool(declared[number]) or element.meaning == CONTENT)
+        is_header = not in_content[number] and "header" in re.findall("[a-z]+", f"{element.tag} {element.names}")
+        meaning = FURNITURE if is_header else max(element.meaning, in_threads.get(number, 0))
         wraps = landmarks[number] or (headlines[number] and 2 * text[number] > text[0])
-        furniture.append(furniture[element.parent] or (declared and not wraps))
-    return furniture
+        # A section is often named after its heading, whatever words that has.
+        is_section = element.style[:1] in (["h2"], ["h3"])
+        landmark, doubts, suspicions = marks[element.parent]
+        doubts += meaning == FURNITURE and not wraps
+        suspicions |= meaning == SUSPECT and not wraps and not is_section
+        marks.append((declared[number] or landmark, doubts, suspicions))
+    return marks
 
 
-def _declared_article(elements: Sequence[Element], prose: Sequence[int]) -> set[int]:
-    """The elements inside articles with a headline, or else inside the main element, or else inside any article."""
-    articles = [number for number, element in enumerate(elements) if element.tag == "article"]
-    headlines = _headlines(elements)
-    mains = [number for number, element in enumerate(elements) if _is_main(element)]
-    for roots in ([number for number in articles if headlines[number]], mains, articles):
-        inside = set(roots)
-        for number, element in enumerate(elements):
-            if element.parent in inside:
-                inside.add(number)
-        if sum(prose[number] for number in inside) > MIN_ARTICLE_SHARE * sum(prose):
-            return inside
-    return set()
+def _thread_members(
+    elements: Sequence[Element], blocks: Sequence[Block], ranges: Sequence[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The elements that look like comments: like siblings without headings, after the last text of their parent.
 
+    They are `FURNITURE` if each is signed, by a short start or a short last block, and else `SUSPECT`.
+    """
+    titles = _subtree_sums(elements, [not {"h1", "h2", "h3"}.isdisjoint(element.style) for element in elements])
+    last_prose = {block.element: at for at, block in enumerate(blocks) if len(block.text) > SIGNATURE_CHARACTERS}
+    siblings = defaultdict(list)
+    for number, element in enumerate(elements):
+        if ranges[number][1] and element.tag not in LISTS_AND_TABLES:
+            siblings[element.parent, element.tag, re.sub(r"\d+", "", element.names.partition(" ")[0])].append(number)
 
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or (element.tag in ("div", "section") and "main" in element.names.split())
+    def is_signed(first: int, end: int) -> bool:
+        if end - first == 1:
+            return blocks[first].lead <= min(SIGNATURE_CHARACTERS, len(blocks[first].text) // 2)
+        return min(blocks[first].lead, len(blocks[end - 1].text)) <= SIGNATURE_CHARACTERS
 
+    for (parent, *_), run in siblings.items():
+        if len(run) > 1 and last_prose.get(parent, -1) < ranges[run[0]][0] and not any(titles[own] for own in run):
+            meaning = FURNITURE if all(is_signed(*ranges[own]) for own in run) else SUSPECT
+            yield from ((own, meaning) for own in run)
 
-def _headlines(elements: Sequence[Element]) -> list[int]:
-    return _subtree_sums(elements, ["h1" in element.style for element in elements])
+
+def _landmark(element: Element) -> str:
+    if element.tag in ("article", "main"):
+        return element.tag
+    return "main" if element.tag in ("div", "section") and "main" in element.names.split() else ""
 
 
 def _subtree_sums(elements: Sequence[Element], values: Sequence[int]) -> list[int]:
@@ -323,117 +437,3 @@ def _subtree_sums(elements: Sequence[Element], values: Sequence[int]) -> list[in
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 1
-
-
-@dataclass(slots=True)
-class Element:
-    """A layout element: its tag, its class, id and role in lower case, its parent's number and its children's tags."""
-
-    tag: str
-    names: str
-    parent: int
-    in_article: bool
-    style: list[str] = field(default_factory=list)
-
-
-class Block(NamedTuple):
-    """A run of text between block boundaries, the number of the element around it, and its characters in links."""
-
-    element: int
-    text: str
-    link_characters: int
-
-
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements of a page, parents first and with the body as number 0, and its blocks in page order.
-
-    However broken the HTML is, this takes linear time.
-    """
-    reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.add_text(parts[0])
-    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if closing:
-            reader.end(tag.lower())
-        elif tag:
-            reader.start(tag.lower(), attributes.lower())
-        if text:
-            reader.add_text(text)
-    reader.end_block()
-    return reader.elements, reader.blocks
-
-
-class _Open(NamedTuple):
-    """An open tag, with what holds for the text inside it. `block` is the depth of the innermost open block."""
-
-    tag: str
-    element: int
-    block: int
-    linked: bool
-    hidden: bool
-
-
-class _Reader:
-    def __init__(self):
-        self.elements = [Element("body", "", -1, False)]
-        self.blocks: list[Block] = []
-        self._open = [_Open("body", 0, 0, False, False)]
-        self._depths: dict[str, list[int]] = defaultdict(list)
-        self._pieces: list[str] = []
-        self._link_characters = 0
-
-    def add_text(self, text: str) -> None:
-        inside = self._open[-1]
-        if not inside.hidden:
-            self._pieces.append(unescape(text))
-            if inside.linked:
-                self._link_characters += len(self._pieces[-1].strip())
-
-    def end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1].element, text, min(self._link_characters, len(text))))
-            self._pieces, self._link_characters = [], 0
-
-    def start(self, tag: str, attribute_text: str) -> None:
-        is_block = tag in _BLOCKS
-        if (is_block or tag in ("br", "hr")) and not self._open[-1].hidden:
-            self.end_block()
-        if tag in EMPTY or tag in ("html", "head", "body") or (tag in UNREAD and attribute_text.endswith("/")):
-            return
-        while is_block and (innermost := self._open[self._open[-1].block].tag) in ("p", *ENDS.get(tag, ())):
-            self.end(innermost)
-        if tag == "a":
-            self.end(tag)
-
-        _, element, block, linked, hidden = self._open[-1]
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-        hidden = hidden or tag in UNREAD or "hidden" in attributes
-        hidden = hidden or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
-        # A headline is text even where it links to its own page.
-        linked = linked or (tag == "a" and "href" in attributes and not self._depths["h1"])
-        if is_block:
-            block = len(self._open)
-            element = element if hidden else self._place(tag, attributes, element)
-        self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, element, block, linked, hidden))
-
-    def end(self, tag: str) -> None:
-        """Close a tag and all that is open inside it. A stray end tag is ignored, and an inline one ends no block."""
-        depths = self._depths[tag]
-        if tag in _BLOCKS and not (depths and self._open[depths[-1]].hidden):
-            self.end_block()
-        if depths and (tag in _BLOCKS or tag in UNREAD or depths[-1] > self._open[-1].block):
-            depth = depths[-1]
-            while len(self._open) > depth:
-                self._depths[self._open.pop().tag].pop()
-
-    def _place(self, tag: str, attributes: dict[str, str], parent: int) -> int:
-        """The element that the text of a new block tag belongs to: a new one, or `parent` if the tag is plain text."""
-        around = self.elements[parent]
-        around.style.append(tag)
-        names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
-        if names or tag in CONTAINERS or (not around.in_article and (tag in LISTS_AND_TABLES or tag == "h1")):
-            self.elements.append(Element(tag, names, parent, around.in_article or tag == "article"))
-            return len(self.elements) - 1
-        return parent

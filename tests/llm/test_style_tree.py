@@ -1,12 +1,15 @@
 """Extraction from made-up sites whose articles are known."""
 
 import html
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from termloom.llm.style_tree import extract_main_text, main_texts, parse_page
+from termloom.llm.html_blocks import parse_page
+from termloom.llm.style_tree import extract_main_text, main_texts, outline_pages, site_style_tree, without_texts
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import prose, with_clashing_columns
 from tests.samples import read_rows
@@ -84,6 +87,99 @@ def test_an_article_keeps_its_own_header_lists_and_recurring_lines(pages_of):
     assert extracted(pages_of([(n, "http://a/", page(n)) for n in range(6)])) == expected
 
 
+# In these pages, + is a paragraph of the article and ^ a heading of it. What must go is ? for text that is new on every
+# page, = for text that never changes, % for one of five adverts and ~ for a name. Brackets repeat one to four times.
+SITES = {
+    "misleading class": "<div>=</div><h1>^</h1><div class='post-body comments-open'>[<p>+</p>]</div><div>=</div>",
+    "misleading ids": "<article><h1>^</h1>[<p>+]<h2 id=social-impact>^</h2><section id=related-work><p>+</section>",
+    "misleading id, no article": "<div class=a><h1>^</h1>[<p>+]<section id=related-work><h2>^</h2><p>+</section></div>",
+    "linked lead": "<nav>=</nav><article><h1>^</h1><p class=lead><a href=x>+</a></p>[<p>+</p>]</article>",
+    "notice in the article": "<article><h1>^</h1><p>=</p>[<p>+</p>]<p>=</p></article>",
+    "signed comments": "<h1>^</h1><div>[<p>+]</div><div class=kommentare>[<div class=k><b>~</b><p>?</div>]</div>",
+    "bare comments": "<div class=a><h1>^</h1>[<p>+]</div><div class=kommentare><h3>=</h3>[<div class=k>?</div>]</div>",
+    "comments in the article": "<article><h1>^</h1>[<p>+]<div class=avis>[<div><i>~</i> ? ? ?</div>]</div></article>",
+    "comments as a list": "<div><h2>^</h2>[<p>+]<ol>[<li class=k><cite>~</cite><p>?</li>]</ol></div>",
+    "rotating adverts": "<article><h1>^</h1><p>+</p><div class=werbung>%</div>[<p>+</p>]</article>",
+    "ever new adverts": "<div class=werbung>?</div><div class=a><h1>^</h1>[<p>+<p>+]</div><div class=reklame>?</div>",
+    "fifth of eight": "<div>=</div>" * 4 + "<div><h2>^</h2>[<p>+</p>]</div>" + "<div>=</div>" * 3,
+    "shifting siblings": "[<div><p>=</div>]<div><p>=</div><div>[<p>+</p>]</div><div><p>=</div><div><p>=</div>",
+    "article called furniture": "<div>=</div><header><h1>^</h1></header><div class=sidebar>[<p>+<p>+]</div>",
+    "template called article": "<article><h1>=</h1><p>=<p>=</article><div class=a><h2>^</h2>[<p>+]</div>",
+    "article of like siblings": "<div>=</div><h1>^</h1><p>+</p><div class=a><div class=p>+</div>[<div class=p>+</div>]",
+    "article in two parts": "<div class=a><h1>^</h1>[<p>+]</div><div>%</div><div class=b>[<p>+]</div><p>=",
+    "article in sections": "<div class=a><h1>^</h1>[<section><h2>^</h2><p>+<p>+</section>]</div><aside>? ?</aside>",
+}
+
+
+@pytest.fixture(scope="module")
+def extracted_sites(spark):
+    """For each of `SITES`, the texts extracted from thirty of its pages, and those that were put in."""
+    rng, rows, articles = random.Random(4), [], []
+    adverts = [prose(rng, 15) for _ in range(5)]
+
+    def fill(mark):
+        text = rng.choice(adverts) if mark[0] == "%" else prose(rng, {"^": 5, "~": 2}.get(mark[0], 25))
+        articles[-1] += [text] if mark[0] in "+^" else []
+        return text
+
+    for site, page in enumerate(SITES.values()):
+        page = re.sub("(?<=>)=", lambda _: prose(rng, 30), page)
+        for _ in range(30):
+            articles.append([])
+            grown = re.sub(r"\[(.*?)\]", lambda part: part[1] * rng.randint(1, 4), page)
+            rows.append((len(rows), f"http://site{site}.example/", re.sub("[+^?%~]", fill, grown)))
+    found = extracted(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    pairs = [(found[page_id], "\n".join(lines)) for page_id, lines in enumerate(articles)]
+    return {name: pairs[30 * site : 30 * site + 30] for site, name in enumerate(SITES)}
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_the_site_decides_where_markup_is_silent_or_wrong(extracted_sites, site):
+    found, expected = zip(*extracted_sites[site])
+    assert found == expected
+
+
+def test_a_subheading_of_every_article_stays_and_so_do_versions_of_one_text(pages_of):
+    rng = random.Random(5)
+    recipes = [[prose(rng, 20), "Ingredients", prose(rng, 20)] for _ in range(30)]
+    shared = [prose(rng, 20) for _ in range(12)]
+    versions = [[*shared, prose(rng, 5)] for _ in range(30)]
+    rows = [(n, "http://a/", "<div><p>{}<h2>{}</h2><p>{}</div>".format(*own)) for n, own in enumerate(recipes)]
+    rows += [(n, "http://b/", f"<div>Home</div><div><p>{'<p>'.join(own)}</div>") for n, own in enumerate(versions, 30)]
+    assert extracted(pages_of(rows)) == dict(enumerate(map("\n".join, recipes + versions)))
+
+
+def test_importances_are_the_entropies_of_plain_python(pages_of, either_join):
+    rng = random.Random(6)
+    pools = {name: [prose(rng, rng.randint(2, 9)) for _ in range(size)] for name, size in zip("abcd", (1, 4, 30, 900))}
+    pages = [
+        {
+            name: [(rng.choice(["p", "p", "pre"]), rng.choice(pool)) for _ in range(rng.randint(1, 3))]
+            for name, pool in pools.items()
+            if rng.random() < 0.8
+        }
+        | {"own": [("p", f"page {n}")]}
+        for n in range(25)
+    ]
+
+    def importance(name):
+        held = [page[name] for page in pages if name in page]
+        styles = Counter(tuple(tag for tag, _ in blocks) for blocks in held).values()
+        presentation = -sum(count / len(held) * math.log(count / len(held), len(held)) for count in styles)
+        seen = Counter(text for blocks in held for text in {text for _, text in blocks})
+        texts = [text for blocks in held for _, text in blocks]
+        content = 1 - sum(len(text) * math.log(seen[text], len(pages)) for text in texts) / sum(map(len, texts))
+        return len(held), 0.2 * presentation + 0.8 * content
+
+    def markup(page):
+        inner = {name: "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks) for name, blocks in page.items()}
+        return "".join(f"<div class={name}>{blocks}</div>" for name, blocks in inner.items())
+
+    outlines = outline_pages(pages_of([(n, "http://a/", markup(page)) for n, page in enumerate(pages + pages[:3])]))
+    tree = site_style_tree(without_texts(outlines)).frame
+    assert_rows(tree.select("pages", "importance"), map(importance, [*pools, "own"]), tolerance=1e-6)
+
+
 def test_odd_pages(pages_of):
     long = prose(random.Random(3), 200_000)
     cases = [
@@ -103,10 +199,17 @@ def test_an_empty_table_has_no_rows(pages_of):
     assert extracted(pages_of([])) == {}
 
 
-def test_the_sample_pages_give_their_articles(spark, medium_tables):
-    def text_of(markup):
-        blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", markup)[1].replace("<b>", ""))
-        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+def text_of(markup):
+    blocks = re.split(r"</?(?:p|h1|br)>", re.search(r"(?s)<article>(.*)</article>", markup)[1].replace("<b>", ""))
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
 
+def test_the_sample_pages_give_their_articles(spark, medium_tables):
     expected = [(page_id, text_of(markup)) for page_id, markup in read_rows(medium_tables, "pages", "page_id", "html")]
     assert_rows(main_texts(spark, medium_tables).select("page_id", "text"), expected)
+
+
+def test_the_tree_finds_the_sample_articles_when_every_container_is_a_nameless_div(pages_of, medium_tables):
+    pages = read_rows(medium_tables, "pages", "page_id", "html")
+    plain = [(n, "http://a/", re.sub('<(/?)(nav|article|footer|div class="ad")>', r"<\1div>", own)) for n, own in pages]
+    assert extracted(pages_of(plain)) == {page_id: text_of(markup) for page_id, markup in pages}
