@@ -1,7 +1,7 @@
 """Scoring documents by their text and their site together, with hierarchical empirical Bayes.
 
-A logistic regression weighs the text. The base rate that it was trained with is then replaced by what is known of
-the document's host and path.
+A logistic regression weighs the text, by its shape and by what each of its words says about a label. The base rate that
+it was trained with is then replaced by what is known of the document's host and path.
 
 A host's rate of some label is taken to be drawn from a beta distribution around the corpus's rate, and a path's
 from one around its host's. How tight those distributions are is estimated from how much the sites differ. A site with
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +27,12 @@ from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 TRAINING_ROWS = 10_000
-# The model reads the frequencies of the so many words that say most about each label.
-TELLING_WORDS = 128
+# Every word is hashed to one of so many features, so the model's size is fixed whatever the vocabulary.
+WORD_FEATURES = 1 << 20
 # A word's beginnings of these lengths count as words too, so that the forms of one stem share their few examples.
 STEM_LENGTHS = (5, 7)
+# A long text has most words by chance, so one that is rarer in it than one in so many is only partly present.
+PRESENCE_WORDS = 150
 RIDGE = 1.0
 
 # The kinds of bytes whose shares describe a text's shape.
@@ -40,12 +42,19 @@ _KIND_OF_BYTE = np.array([[bool(re.match(kind, bytes([value]))) for kind in _BYT
 _FEATURE_SCALE = 10.0
 # A word's lift is taken as if it were also in so many average documents.
 _LIFT_SMOOTHING = 4
+# The odds that a word has to do with a label before it is counted, and the share of its lift that it keeps if not.
+_TELLING_ODDS, _CHANCE_SHARE = 1e-3, 0.1
+# Lifts are pooled to these powers. The low one hears all words, and the high one only the most telling.
+_POOLING_POWERS = (1, 2, 4)
 
 # A parent's rate counts as between so many documents of a site.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 10_000.0
 # No prior is more extreme than this, so that clear evidence in a text always prevails over its site.
 PRIOR_LIMIT = 0.01
 
+# From the features of some words, a row for each form, and the text that each word is in, to their lifts by label.
+Lifts = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
+
 
 def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score every document's quality and toxicity from its text and its site, and keep those that are good and safe.
@@ -63,57 +72,76 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Hashes of words and stems, the most telling first, and how far the presence of each moves each label's rate."""
+class WordCounts:
+    """For one label: the training `rows` that have each word feature and the `sums` of their labels, by `presence`."""
 
-    words: np.ndarray
-    lifts: np.ndarray
+    rows: np.ndarray
+    sums: np.ndarray
+    base_rate: float
 
-    def places_of(self, stems: np.ndarray) -> np.ndarray:
-        """For each row of `Words.stem_hashes`, its most telling entry; the number of entries if it has none."""
-        places = pc.index_in(pa.array(stems.ravel().view(np.int64)), pa.array(self.words)).fill_null(len(self.words))
-        return places.to_numpy().reshape(stems.shape).min(axis=1)
+    def without_own(self, features: np.ndarray, present: np.ndarray, labels: np.ndarray) -> WordCounts:
+        """The counts of some features, each less what one row has added to it. A label of NaN has added nothing."""
+        rows, sums = present * ~np.isnan(labels), present * np.nan_to_num(labels)
+        return WordCounts(self.rows[features] - rows, self.sums[features] - sums, self.base_rate)
+
+    def lifts(self) -> np.ndarray:
+        """How far each feature moves the label's rate towards 1 or 0, from -1 to 1; less so if that may be chance."""
+        rows, sums = self.rows, self.sums
+        excess = (sums - rows * self.base_rate) / (rows + _LIFT_SMOOTHING)
+        cells = (sums, rows * self.base_rate), (rows - sums, rows * (1 - self.base_rate))
+        log_ratio = sum(seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)) for seen, expected in cells)
+        belief = (1 + np.tanh((log_ratio + math.log(_TELLING_ODDS)) / 2)) / 2
+        room = np.where(excess > 0, 1 - self.base_rate, self.base_rate)
+        return (excess / room * (belief + (1 - belief) * _CHANCE_SHARE)).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """For each label, its rate in the training rows and a column of `weights` for the features of `text_features`."""
+    """For each label, its rate in the training rows, a row of word `lifts`, and a column of `weights`."""
 
     labels: Sequence[str]
-    lexicon: Lexicon
+    lifts: np.ndarray
     weights: np.ndarray
     base_rates: np.ndarray
 
     def evidence(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         """For each label, the log of how much likelier each text is with it than without. No text is no evidence."""
-        log_odds = text_features(rows["text"], self.lexicon) @ self.weights
+        features = text_features(rows["text"], self.lifts.shape[1], lambda forms, _: self.lifts.take(forms, axis=1))
         has_text = pc.binary_length(rows["text"]).fill_null(0).to_numpy() > 0
-        return list((log_odds - _logit(self.base_rates)).T * has_text)
+        return list((features @ self.weights - _logit(self.base_rates)).T * has_text)
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, names: Sequence[str] = ("quality",), training_rows: int = TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    names: Sequence[str] = ("quality",),
+    training_rows: int = TRAINING_ROWS,
+    word_features: int = WORD_FEATURES,
 ) -> Classifier:
     """Learn the 0/1 columns `names` of `labels` from at most `training_rows` labelled documents, chosen by a hash.
 
     Null labels, ids and texts are ignored, and conflicting labels are averaged. Where rows share an id, the smallest
     text stands for it. A label without examples gets a model that gives no evidence.
+
+    The driver sees no text: only the counts of the `word_features`, and a few dozen numbers for each training row.
     """
     sample = _training_sample(docs, labels, names, training_rows)
-    lexicon = _telling_words(sample, len(names))
+    counts = _count_words(sample, len(names), word_features)
 
     def describe(rows: pa.RecordBatch) -> list[list]:
-        return [list(text_features(rows["text"], lexicon))]
+        # A row's words are judged by the other rows alone, as those of a new text will be.
+        def lifts(forms: np.ndarray, texts: np.ndarray) -> Iterator[np.ndarray]:
+            present, own_labels = presence(forms, texts)[0], _matrix(rows["y"], len(counts)).T.astype(np.float32)
+            return (counted.without_own(forms, present, y[texts]).lifts() for counted, y in zip(counts, own_labels))
 
-    table = map_slices(sample.frame, describe, "x array<float>", keep=["y"]).toArrow()
-    width = text_features(pa.array([""]), lexicon).shape[1]
-    features = pc.list_flatten(table["x"]).to_numpy().astype(float).reshape(-1, width)
-    targets = pc.list_flatten(table["y"]).to_numpy().astype(float).reshape(-1, len(names))
+        return [list(text_features(rows["text"], word_features, lifts))]
 
-    known = ~np.isnan(targets)
-    base_rates = (np.nansum(targets, axis=0) + 0.5) / (known.sum(axis=0) + 1)
+    table = map_slices(sample.frame, describe, "x array<float>", keep=["y"]).toArrow()
+    width = text_features(pa.array([""]), word_features, lambda forms, _: [forms] * len(names)).shape[1]
+    features, targets = _matrix(table["x"], width), _matrix(table["y"], len(names))
+    base_rates, known = np.array([counted.base_rate for counted in counts]), ~np.isnan(targets)
     weights = [_regress(features[own], column[own], rate) for own, column, rate in zip(known.T, targets.T, base_rates)]
-    return Classifier(tuple(names), lexicon, np.column_stack(weights), base_rates)
+    return Classifier(tuple(names), np.array([own.lifts() for own in counts]), np.column_stack(weights), base_rates)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path: Column) -> DataFrame:
@@ -122,6 +150,7 @@ def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path:
     ``<label>_evidence`` is the text's log likelihood ratio, ``<label>_prior`` the label's probability judged from
     the other documents of the site, and ``<label>_score`` the probability given both. A null or empty text gives no
     evidence, so its score is its prior. A null host or path is a site of its own. Null and repeated ids are handed on.
+    A text of any length is read whole. Other columns are ignored, whatever their names. An empty table gives no rows.
 
     :param host: the site of a row, such as `termloom.llm.url_filter.url_host` of its URL.
     :param path: its section of that site.
@@ -134,12 +163,12 @@ def score_documents(docs: DataFrame, classifier: Classifier, host: Column, path:
     return with_site_priors(checkpoint(weighed).frame, dict(zip(classifier.labels, classifier.base_rates.tolist())))
 
 
-def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row for each text: a constant, shares of kinds of bytes, measures of repetition, and shares of words.
+def text_features(texts: pa.Array, word_features: int, lifts_of: Lifts) -> np.ndarray:
+    """A row for each text: a constant, shares of kinds of bytes, measures of repetition, and pooled lifts of words.
 
-    A rare word has too few examples to earn a weight of its own, so the words that speak for a label are also
-    pooled into one feature, and those that speak against it into another. Each word counts once, as itself or as one
-    of its stems.
+    A rare word has too few examples to earn a weight of its own, so the words that speak for a label are pooled into
+    some features, and those that speak against it into others. Each word counts once, in its most telling form: as
+    itself or as one of its stems.
     """
     words = Words.of(texts, ALPHANUMERIC)
     stems = words.stem_hashes(STEM_LENGTHS)
@@ -152,12 +181,30 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         repeats = _repeated_share(hashes[first:end]), _repeated_share(trigrams[first : max(end - 2, first)])
         shapes.append([*kinds, *repeats, 1 - len(set(lines)) / len(lines), 1 / (1 + end - first)])
 
-    size = len(lexicon.words)
-    places = lexicon.places_of(stems)
-    counts = np.bincount((words.text_numbers() * size + places)[places < size], minlength=len(texts) * size)
-    by_word = counts.reshape(len(texts), size) / np.maximum(words.counts, 1)[:, None]
-    shares = np.hstack([shapes, by_word, *(by_word @ np.maximum(sign * lexicon.lifts, 0) ** 2 for sign in (1, -1))])
-    return np.hstack([np.ones((len(texts), 1)), _FEATURE_SCALE * np.sqrt(shares)])
+    shares, numbers = [shapes], words.text_numbers()
+    for lifts in lifts_of(_forms(stems, word_features), numbers):
+        highest, lowest = lifts.max(axis=0), lifts.min(axis=0)
+        strength, pools = np.maximum(highest, -lowest), 2 * numbers + (highest < -lowest)
+        for power in _POOLING_POWERS:
+            pooled = np.bincount(pools, strength**power, 2 * len(texts)).reshape(-1, 2)
+            shares.append(pooled / np.maximum(words.counts, 1)[:, None])
+    return np.hstack([np.ones((len(texts), 1)), _FEATURE_SCALE * np.sqrt(np.hstack(shares))])
+
+
+def presence(forms: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each of `_forms` is present in its text, up to 1, and the flat places of each text's distinct ones."""
+    _, firsts, numbers, counts = np.unique_all(texts << 32 | forms)
+    frequency = counts[numbers] / np.bincount(texts)[texts]
+    return np.minimum(frequency * PRESENCE_WORDS, 1, dtype=np.float32) ** 2, firsts
+
+
+def _forms(stems: np.ndarray, word_features: int) -> np.ndarray:
+    """The features of `Words.stem_hashes`, with a row for each form and a column for each word."""
+    return (stems.T % word_features).astype(np.intp, order="C")
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
 
 
 def _repeated_share(values: np.ndarray) -> float:
@@ -166,42 +213,35 @@ def _repeated_share(values: np.ndarray) -> float:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], training_rows: int) -> Sized:
-    """``[y, text]``, with the labels as an array. The totals ``n<i>`` and ``mean<i>`` describe label i."""
+    """``[y, text]``, with the labels as an array. The total ``rate<i>`` is the base rate of label i."""
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).dropna()
     targets = F.array(*(F.avg(F.col(name).cast("double")) for name in names)).alias("y")
     labelled = labels.dropna(how="all", subset=list(names)).groupBy("doc_id").agg(targets)
     present = labelled.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     chosen = checkpoint(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     sample = lookup(texts, chosen, "doc_id").groupBy("doc_id", "y").agg(F.min("text").alias("text")).drop("doc_id")
-    totals = {f"n{i}": F.count(F.col("y")[i]) for i in range(len(names))}
-    return checkpoint(sample, **totals, **{f"mean{i}": F.avg(F.col("y")[i]) for i in range(len(names))})
+    own_labels = (F.col("y")[number] for number in range(len(names)))
+    rates = {f"rate{number}": (F.zeroifnull(F.sum(y)) + 0.5) / (F.count(y) + 1) for number, y in enumerate(own_labels)}
+    return checkpoint(sample, **rates)
 
 
-def _telling_words(sample: Sized, n_labels: int) -> Lexicon:
-    """The words and stems whose presence goes most with some label, by chi-squared."""
+def _count_words(sample: Sized, n_labels: int, word_features: int) -> list[WordCounts]:
+    """Count every word and stem of the training rows, once in each row that has it."""
 
-    def distinct_words(rows: pa.RecordBatch) -> list[list]:
+    def distinct_features(rows: pa.RecordBatch) -> list:
         words = Words.of(rows["text"], ALPHANUMERIC)
-        stems = words.stem_hashes(STEM_LENGTHS).view(np.int64)
-        return [[np.unique(own) for own in np.split(stems, words.bounds[1:-1])]]
-
-    def association(label: int) -> Column:
-        y, rows = F.col("y")[label], sample.totals[f"n{label}"]
-        excess = F.zeroifnull(F.sum(y) - F.count(y) * F.lit(sample.totals[f"mean{label}"]))
-        strength = F.try_divide(excess**2, F.count(y) * (rows - F.count(y)))
-        return F.struct(strength.alias("strength"), (excess / (F.count(y) + _LIFT_SMOOTHING)).alias("lift"))
-
-    texts = map_slices(sample.frame, distinct_words, "words array<long>", ["y"])
-    by_word = texts.select("y", F.explode("words").alias("word")).groupBy("word")
-    scored = by_word.agg(F.count("*").alias("df"), F.array(*map(association, range(n_labels))).alias("labels"))
-    stored = checkpoint(scored.where(F.col("df") > 2)).frame
-    lifts = {
-        row.word: [entry.lift for entry in row.labels]
-        for label in range(n_labels)
-        for row in stored.orderBy(F.col("labels")[label]["strength"].desc(), "word").take(TELLING_WORDS)
-    }
-    words = sorted(lifts, key=lambda word: (-round(max(map(abs, lifts[word])), 9), word))
-    return Lexicon(np.array(words, np.int64), np.reshape([lifts[word] for word in words], (-1, n_labels)))
+        forms, texts = _forms(words.stem_hashes(STEM_LENGTHS), word_features), words.text_numbers()
+        present, distinct = presence(forms, texts)
+        return [forms.flat[distinct], present.flat[distinct], rows["y"].take(np.tile(texts, len(forms))[distinct])]
+
+    held = map_slices(sample.frame, distinct_features, "feature int, present float, y array<double>")
+    present, own_labels = F.col("present"), (F.col("y")[label] for label in range(n_labels))
+    amounts = [amount for y in own_labels for amount in (F.when(y.isNotNull(), present), present * y)]
+    totals = [F.zeroifnull(F.sum(amount)).cast("float") for amount in amounts]
+    table = held.groupBy("feature").agg(*totals).toArrow()
+    dense = np.zeros((len(totals), word_features), np.float32)
+    dense[:, table["feature"].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
+    return [WordCounts(*dense[2 * label : 2 * label + 2], sample.totals[f"rate{label}"]) for label in range(n_labels)]
 
 
 def _regress(features: np.ndarray, targets: np.ndarray, base_rate: float) -> np.ndarray:

@@ -1,6 +1,26 @@
+import pyarrow.parquet as pq
 import pytest
 
 from termloom.session import session_settings
+from tests.samples import to_arrow
+
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "pages": "page_id bigint, url string, html string",
+}
+
+
+@pytest.fixture
+def corpus_tables(spark, tmp_path):
+    """Write a folder of tables from tuples, given by table name."""
+
+    def write(**tables):
+        for name, rows in tables.items():
+            pq.write_table(to_arrow(rows, SCHEMAS[name]), tmp_path / f"{name}.parquet")
+        return str(tmp_path)
+
+    return write
 
 
 @pytest.fixture
