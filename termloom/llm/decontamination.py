@@ -1,10 +1,11 @@
-"""Finding benchmark text in documents with an Aho-Corasick automaton."""
+"""Finding benchmark text in documents with an Aho-Corasick automaton over the numbers of the benchmark's words."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -13,15 +14,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.columns import bucket
 from termloom.llm.batches import bounds_of, map_slices, map_slices_with, stow, to_columns, to_python, unstow
 from termloom.llm.words import ALPHANUMERIC, Words, merge_ranges
+from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, spread_small_input
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of so many of its words is hit.
 ONE_WORD_IN = 20
-# The most window text that one automaton holds. Each task needs about 40 bytes of memory per byte of it.
-AUTOMATON_BYTES = 16 << 20
+# The most benchmark text that one automaton holds. Each task needs about 200 bytes of memory per byte of it.
+AUTOMATON_BYTES = 2 << 20
+# A long benchmark text is handled in overlapping stretches of so many windows.
+_STRETCH_WINDOWS = 1024
+# The lowest numbers that UTF-8 spells in one, two, three and four bytes.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 
 _RANGES = "array<struct<start: int, end: int>>"
 _HITS = f"n_words long, n_hit long, hit_words {_RANGES}, spans {_RANGES}, items array<string>"
@@ -84,14 +91,16 @@ def find_contamination(
     counts the words inside any occurrence, ``spans`` says where they stand in the original text, in code points
     from 0 with the end excluded, and ``items`` lists the ids of the items found, sorted as strings.
 
-    A null text has no words. Null and repeated document ids are handed on. Benchmark rows that share an id
-    are one item; the words of an item without an id are hit, but it is not listed.
+    A null or empty text has no words, and one of any length is scanned whole. Null and repeated document ids are
+    handed on. Benchmark rows that share an id are one item; the words of an item without an id are hit, but it is not
+    listed. Other columns are ignored, whatever their names. An empty benchmark hits nothing, and no documents give no
+    rows.
 
     :param benchmark: ``item_id`` and the text columns in `fields`, such as a question and its answer.
-    :param automaton_bytes: a benchmark with more window text than this is dealt over several automata, at
-        the price of one pass over the documents for each. The result is the same.
+    :param automaton_bytes: a benchmark with more text than this is dealt over several automata, at the price of one
+        read of the documents for each. Only the hits are stored in between, and the result is the same.
     """
-    hits = _scan(stow(docs.select("doc_id", "text")), _windows(benchmark, fields, window), automaton_bytes)
+    hits = _scan(stow(docs.select("doc_id", "text")), _stretches(benchmark, fields, window), window, automaton_bytes)
     verdict = _is_contaminated(one_word_in).alias("contaminated")
     return hits.select("stowed.doc_id", "n_words", "n_hit", "items", "spans", verdict)
 
@@ -104,8 +113,8 @@ def drop_contaminated(
     one_word_in: int = ONE_WORD_IN,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """The rows of `docs` that `find_contamination` does not call contaminated."""
-    hits = _scan(stow(docs), _windows(benchmark, fields, window), automaton_bytes)
+    """The rows of `docs` that `find_contamination` does not call contaminated, with all their columns."""
+    hits = _scan(stow(docs), _stretches(benchmark, fields, window), window, automaton_bytes)
     return unstow(hits.where(~_is_contaminated(one_word_in)), docs)
 
 
@@ -113,78 +122,97 @@ def _is_contaminated(one_word_in: int) -> Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * one_word_in >= F.col("n_words"))
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> Sized:
-    """The distinct ``[window, item]`` of a benchmark, each window as its words with a space between them."""
+def _stretches(benchmark: DataFrame, fields: Sequence[str], window: int) -> Sized:
+    """The distinct ``[stretch, item]`` of a benchmark, each stretch as its words with a space between them."""
 
     def cut(rows: pa.RecordBatch) -> list[list]:
         words = Words.of(rows["text"], ALPHANUMERIC)
         strings = to_python(words.strings())
         found = [
-            (b" ".join(strings[start : min(start + window, end)]), item)
+            (b" ".join(strings[start : min(start + _STRETCH_WINDOWS + window - 1, end)]), item)
             for item, first, end in zip(to_python(rows["item"]), words.bounds, words.bounds[1:])
             if end > first
-            for start in range(first, max(end - window, first) + 1)
+            for start in range(first, max(end - window, first) + 1, _STRETCH_WINDOWS)
         ]
         return to_columns(found, 2)
 
     text = F.explode(F.array(*map(F.make_valid_utf8, fields))).alias("text")
     texts = benchmark.select(F.col("item_id").cast("string").alias("item"), text)
-    return checkpoint(map_slices(texts, cut, "window binary, item string").distinct())
+    return checkpoint(map_slices(texts, cut, "stretch binary, item string").distinct())
 
 
-def _scan(docs: DataFrame, windows: Sized, automaton_bytes: int) -> DataFrame:
+def _scan(docs: DataFrame, stretches: Sized, window: int, automaton_bytes: int) -> DataFrame:
     """Add the columns of `_HITS` to stowed documents."""
-    shards = max(math.ceil(windows.bytes / automaton_bytes), 1)
-    hits = docs.withColumns({"hit_words": F.lit(None).cast(_RANGES), "items": F.lit(None).cast("array<string>")})
-    for shard in range(shards):
-        own = windows.frame.where(F.pmod(F.xxhash64("window", "item"), F.lit(shards)) == shard)
+    shards = max(math.ceil(stretches.bytes / automaton_bytes), 1)
+
+    def scanned(rows: DataFrame, shard: int, keep: Sequence[str]) -> DataFrame:
+        own = stretches.frame.where(bucket(shards, "stretch", "item") == shard)
         shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in own.collect()])
-        so_far = checkpoint(hits).frame if shard else hits
-        hits = map_slices_with(so_far, lambda shared=shared: _Scanner(shared.value), _HITS, keep=docs.columns)
-    return hits
+        return map_slices_with(rows, lambda: _Scanner(shared.value, window), _HITS, keep)
+
+    unhit = {"hit_words": F.lit(None).cast(_RANGES), "items": F.lit(None).cast("array<string>")}
+    if shards == 1:
+        return scanned(docs.withColumns(unhit), 0, docs.columns)
+
+    # Hits depend on the text alone, so they are kept under its digest, once for all its copies.
+    digested = docs.withColumn("digest", F.unhex(F.md5("text")))
+    texts, earlier = digested.select("digest", "text").withColumns(unhit), None
+    for shard in range(1, shards):
+        hits = scanned(texts, shard, ["digest"]).where(F.col("n_hit") > 0).select("digest", *unhit).distinct()
+        hits = hits.union(earlier.frame) if earlier else hits
+        merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in unhit)
+        earlier = checkpoint(hits.groupBy("digest").agg(*merged))
+    return scanned(lookup(digested, earlier, "digest", "left"), 0, docs.columns)
 
 
 class _Scanner:
     """Adds the hits of one automaton to those that each row has already.
 
-    Windows and texts are written as words with one space on either side, so a match starts and ends with a whole
-    word. Each byte is one symbol of the automaton.
+    The benchmark's words are numbered from 1, the commonest first, and all others are 0. The automaton reads these
+    numbers spelt as UTF-8 spells code points. That takes about two symbols a word, leaves each state few branches to
+    search, and lets no match start or end inside a word.
     """
 
-    def __init__(self, windows: Sequence[tuple[bytes, str | None]]):
-        holders = defaultdict(set)
-        for window, item in windows:
-            holders[window].add(item)
-        self.items = [items - {None} for items in holders.values()]
-        self.lengths = np.array([window.count(b" ") + 1 for window in holders], np.int64)
+    def __init__(self, stretches: Sequence[tuple[bytes, str | None]], window: int):
+        vocabulary = [word for word, _ in Counter(b" ".join(text for text, _ in stretches).split()).most_common()]
+        characters = {word: chr(number) for number, word in enumerate(vocabulary, 1)}
+        holders = defaultdict(list)
+        for text, item in stretches:
+            numbered = "".join(map(characters.get, text.split()))
+            for start in range(max(len(numbered) - window, 0) + 1):
+                holders[numbered[start : start + window]].append(item)
+
+        self.vocabulary = pa.array([b"", *vocabulary], pa.large_binary())
+        self.items = [tuple(set(items) - {None}) for items in holders.values()]
+        self.lengths = np.array(list(map(len, holders)), np.int64)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self.automaton.add_word(_symbols(window), number)
+        for number, numbered in enumerate(holders):
+            self.automaton.add_word(_symbols(numbered), number)
         self.automaton.make_automaton()
 
     def __call__(self, rows: pa.RecordBatch) -> list:
         words = Words.of(rows["text"], ALPHANUMERIC)
-        by_text = pa.LargeListArray.from_arrays(words.bounds, words.strings())
-        normalised = to_python(pc.binary_join(by_text, pa.scalar(b" ", pa.large_binary())))
+        numbers = pc.index_in(words.strings(), self.vocabulary).fill_null(0).to_numpy()
+        so_far = zip(pairwise(words.bounds.tolist()), to_python(rows["hit_words"]), to_python(rows["items"]))
         results = []
-        for text, (ranges, items) in enumerate(zip(to_python(rows["hit_words"]), to_python(rows["items"]))):
-            matches = self._matches(normalised[text])
+        for text, ((first, end), ranges, items) in enumerate(so_far):
+            matches = self._matches(numbers[first:end])
             if len(matches):
-                own = slice(words.bounds[text], words.bounds[text + 1])
-                spaces = bounds_of(words.ends[own] - words.starts[own] + 1)
-                ends = np.searchsorted(spaces, matches[:, 0])
+                word_starts = bounds_of(np.searchsorted(_UTF8_STEPS, numbers[first:end], "right"))
+                ends = np.searchsorted(word_starts, matches[:, 0], "right")
                 starts = ends - self.lengths[matches[:, 1]]
-                ranges = merge_ranges([*ranges, *zip(starts.tolist(), ends.tolist())])
-                items = sorted(set(items).union(*(self.items[window] for window in np.unique(matches[:, 1]))))
-            n_hit = sum(end - start for start, end in ranges)
-            results.append((n_hit, ranges, words.character_spans(text, ranges), items))
+                ranges = [*ranges, *zip(starts.tolist(), ends.tolist())]
+                items = set(items).union(*(self.items[window] for window in np.unique(matches[:, 1])))
+            ranges = merge_ranges(ranges)
+            n_hit = sum(stop - start for start, stop in ranges)
+            results.append((n_hit, ranges, words.character_spans(text, ranges), sorted(items)))
         return [words.counts, *to_columns(results, 4)]
 
-    def _matches(self, normalised: bytes) -> np.ndarray:
-        """For each occurrence, the place of the space that ends it and the number of its window."""
-        found = self.automaton.iter(_symbols(normalised)) if self.items else ()
-        return np.fromiter(found, np.dtype((np.int64, 2)))
+    def _matches(self, numbers: np.ndarray) -> np.ndarray:
+        """For each occurrence, the place of its last symbol and the number of its window."""
+        numbered = numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        return np.fromiter(self.automaton.iter(_symbols(numbered)) if self.items else (), np.dtype((np.int64, 2)))
 
 
-def _symbols(words: bytes) -> str:
-    return f" {words.decode('latin-1')} "
+def _symbols(numbered: str) -> str:
+    return numbered.encode("utf-8", "surrogatepass").decode("latin-1")

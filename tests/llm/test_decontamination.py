@@ -4,7 +4,9 @@ import random
 
 import pytest
 
+from termloom.llm import decontamination
 from termloom.llm.decontamination import drop_contaminated, find_contamination
+from termloom.plans.sized import checkpoint
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import CLASHING, ODD_TEXTS, lower_words, prose, with_clashing_columns
 
@@ -30,7 +32,7 @@ def every_position(records, items, width):
         yield doc_id, len(words), len(hit), names, bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1500])
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 1500, 400])
 def test_hits_are_those_of_every_position(docs_of, items_of, automaton_bytes):
     rng = random.Random(1)
 
@@ -46,6 +48,21 @@ def test_hits_are_those_of_every_position(docs_of, items_of, automaton_bytes):
     assert_rows(found.drop("spans"), every_position(records, items, 4))
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 200_000])
+def test_a_long_item_of_many_words_is_found_anywhere_and_no_text_is_stored(
+    docs_of, items_of, monkeypatch, either_join, automaton_bytes
+):
+    stored = []
+    monkeypatch.setattr(decontamination, "checkpoint", lambda rows: stored.extend(rows.columns) or checkpoint(rows))
+    words = [f"w{n}" for n in range(70_000)]
+    starts = [0, 120, *range(1010, 1026), 2040, 0xD7F8, 0xFFF8, len(words) - 13]
+    records = [(at, " ".join(["x", *words[at : at + 13], "y", *words[at : at + 12]])) for at in starts]
+    docs, items = docs_of([*records, (-1, " ".join(words))] * 2), items_of([(7, " ".join(words))])
+    found = find_contamination(docs, items, automaton_bytes=automaton_bytes).select("doc_id", "n_hit", "items")
+    assert_rows(found, [*((at, 13, ("7",)) for at in starts), (-1, len(words), ("7",))] * 2)
+    assert "text" not in stored and "stowed" not in stored
+
+
 def test_questions_and_answers_are_located_in_the_original_text(docs_of, frame):
     benchmark = frame([("q1", "What is it?", "A \U00010400 sign")], "item_id string, question string, answer string")
     text = "Éé… WHAT--is\n\nit!! Perhaps a, \U00010400 SIGN."
