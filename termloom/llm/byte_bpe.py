@@ -98,7 +98,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True, verify
 
     Offsets count code points of the text from 0, with the end excluded. Tokens that hold parts of one character
     each cover all of it. There are no special tokens. A null text is encoded as an empty one; null and repeated
-    ids are handed on.
+    ids are handed on. A text of any length is encoded whole. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
 
     :param verify: whether to decode the ids at once, and fail unless that gives the text again.
     """

@@ -77,7 +77,8 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
     The score is the cosine with the nearest prototype, or 0 if that is negative. Of tied languages the first
     wins. A text that is null or has no letter gets ``und`` and 0, as all do if no language was learnt. Null and
-    repeated ids are handed on.
+    repeated ids are handed on. A text of any length is read whole. Other columns are ignored, whatever their names, and
+    an empty table gives no rows.
     """
     if not prototypes.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -78,8 +78,9 @@ STYLE_RULES = (
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The rows that pass `BASE_RULES` and `rules`.
 
-    Each row is judged by its text alone, so null ids and repeated rows need no care. A null text has no words and
-    is rejected. About `sample_rows` rows decide the order of the rules, which affects only the running time.
+    Each row is judged by its text alone, so null ids and repeated rows need no care. A null or empty text has no words
+    and is rejected, and one of any length is measured whole. Other columns are handed on, whatever their names, and an
+    empty table gives no rows. About `sample_rows` rows decide the order of the rules, which affects only the time.
     """
     return docs.where(_rejection(docs, [*BASE_RULES, *rules], sample_rows).isNull())
 

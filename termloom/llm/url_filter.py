@@ -71,7 +71,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule wins, counting
     host and path together; of equally long ones that with the longer host; and of two verdicts for one rule, block.
     Where none fits, as for a URL that is null or lacks ``://``, the rule is null and the verdict is `default`. Null
-    and repeated ids are handed on.
+    and repeated ids are handed on. A URL of any length is judged whole. Other columns are ignored, whatever their
+    names. No pages give no rows, and without rules every page gets the `default`.
 
     :param rules: ``[host, path, verdict]``. A null path is an empty one. Rules without a host are ignored, and a
         verdict other than `ALLOW` or `BLOCK` is an error.

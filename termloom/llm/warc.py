@@ -83,7 +83,8 @@ def write_warc(
     The payload is the HTML in UTF-8, empty if that is null. Of the pages with one payload of at least
     `min_revisit_bytes`, the first by id and then URL is a response and the others are revisits of it. Pages without
     an id come last. A repeated row gives the same record again. A null URL is written as ``about:blank``, and
-    spaces and control characters in URLs are percent-encoded.
+    spaces and control characters in URLs are percent-encoded. A page of any length is written whole. Other columns are
+    ignored, whatever their names, and an empty table gives a folder without archives.
 
     A file gets its name only when it is complete, and a repeated task writes the same files again. ``_SUCCESS``
     is written last.

@@ -30,15 +30,34 @@ def lessons_of(frame):
     return lambda rows: frame(rows, "text string, lang string")
 
 
+def plain_profile(text, dimensions):
+    letters, profile = re.sub(r"[\W\d]+", " ", f" {text or ''} ".lower()), np.zeros(dimensions)
+    for trigram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
+        rotated = [np.roll(letter_vector(letter, dimensions), 2 - place) for place, letter in enumerate(trigram)]
+        profile += math.ceil(math.sqrt(count)) * np.prod(rotated, axis=0)
+    return profile
+
+
 def test_a_profile_is_the_sum_of_its_bound_trigrams():
     texts = [None, "a", "", "?1", "Ab, ab ab!", " É中\U00020000 ", prose(random.Random(1), 3000)]
-    for text, profile in zip(texts, profiles(pa.array(texts), 100)):
-        letters = re.sub(r"[\W\d]+", " ", f" {text or ''} ".lower())
-        expected = np.zeros(100)
-        for trigram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
-            rotated = [np.roll(letter_vector(letter, 100), 2 - place) for place, letter in enumerate(trigram)]
-            expected += math.ceil(math.sqrt(count)) * np.prod(rotated, axis=0)
-        assert profile.tolist() == expected.tolist()
+    assert profiles(pa.array(texts), 100).tolist() == [plain_profile(text, 100).tolist() for text in texts]
+
+
+def test_prototypes_cosines_and_choices_are_those_of_plain_python(docs_of, lessons_of):
+    rng = random.Random(2)
+    alphabets = {"aa": "abcde  ", "bb": "cdefg  ", "cc": "aefgé  "}
+    lessons = [("x" + "".join(rng.choices(alphabets[lang], k=200)), lang) for lang in [*alphabets] * 8]
+    sums = {lang: sum(plain_profile(text, 256) for text, own in lessons if own == lang) for lang in alphabets}
+    prototypes = learn_prototypes(lessons_of(lessons), 256)
+    assert dict(zip(prototypes.languages, prototypes.vectors.tolist())) == {key: list(own) for key, own in sums.items()}
+
+    def nearest(text):
+        profile = plain_profile(text, 256)
+        cosines = {lang: profile @ own / math.sqrt((profile @ profile) * (own @ own)) for lang, own in sums.items()}
+        return max(cosines, key=cosines.get), float(max(0, *cosines.values()))
+
+    records = [(n, "a" + "".join(rng.choices("abcdefgé ", k=rng.randint(0, 60)))) for n in range(60)]
+    assert_rows(identify_language(docs_of(records), prototypes), [(n, *nearest(text)) for n, text in records], 1e-6)
 
 
 def test_predictions_for_odd_rows(docs_of, lessons_of):

@@ -63,5 +63,22 @@ def test_each_stage_bears_odd_rows_on_its_own(spark, frame, tables_with, name, s
     assert name == "tokenization" or result.dtypes == docs.dtypes
 
 
+def test_each_stage_acts_on_the_far_end_of_a_very_long_text(spark, tables_with, tmp_path):
+    rng = random.Random(2)
+    first, second, third, fourth = (prose(rng, 60_000) for _ in range(4))
+    passage = prose(rng, 60)
+    texts = {
+        1: f"{first} {passage}",
+        2: f"{third} " + "buy it now " * 21_000,
+        3: f"{first} and {passage}",
+        4: f"{second} {passage}",
+        5: " ".join([fourth, *[QUESTION] * 160]),
+    }
+    tokens = corpus_pipeline.run(spark, tables_with(texts.items()), str(tmp_path / "out"))
+    for (name, _), kept in zip(corpus_pipeline.STAGES, [(1, 3, 4, 5), (1, 4, 5), (1, 4, 5), (1, 4)]):
+        assert_rows(spark.read.parquet(str(tmp_path / "out" / name)).select("doc_id"), zip(kept))
+    assert_rows(decode(tokens, multilingual_vocabulary()).select("doc_id", "text"), [(1, texts[1]), (4, second)])
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tables_with):
     assert rows_of(corpus_pipeline.run(spark, tables_with([]))) == []

@@ -15,6 +15,7 @@ from termloom.llm.quality_rules import (
     keep_good,
     order_rules,
     quality_report,
+    rule_verdicts,
     try_rules,
 )
 from tests.compare import assert_rows, rows_of
@@ -64,6 +65,14 @@ def test_measures_are_those_of_plain_python(docs_of):
     assert_rows(report, [(doc_id, *measures(text or "")) for doc_id, text in records])
 
 
+def test_the_job_reports_the_measures_and_keeps_only_sound_prose(spark, corpus_tables):
+    rng = random.Random(5)
+    texts = [prose(rng, 50), prose(rng, 900), *junk(rng).values(), *ODD_TEXTS]
+    tables = corpus_tables(documents=[(n, text, None, None, 0) for n, text in enumerate(texts)])
+    expected = [(n, *measures(text or ""), n < 2) for n, text in enumerate(texts)]
+    assert_rows(rule_verdicts(spark, tables).drop("rejected_by"), expected)
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(docs_of):
     rng = random.Random(2)
     samples = junk(rng)

@@ -18,6 +18,7 @@ from termloom.llm.warc import (
     read_records,
     read_warc,
     resolve_revisits,
+    warc_round_trip,
     write_warc,
 )
 from tests.compare import assert_rows, rows_of
@@ -109,6 +110,23 @@ def test_pages_come_back_exactly_with_copies_as_revisits(spark, pages_of, tmp_pa
     assert_rows(read.select(columns), expected)
 
 
+def test_the_report_and_the_archives_are_what_plain_python_makes_of_the_pages(spark, corpus_tables, tmp_path):
+    rng = random.Random(3)
+    bodies = [None, "", "é" * 49, "é" * 50, "x" * 99, "x" * 100, *(prose(rng, rng.randint(1, 60)) for _ in range(30))]
+    pages = [(n, f"http://a/{n}", rng.choice(bodies)) for n in rng.sample(range(1000), 150)]
+    payloads, expected = {n: (markup or "").encode() for n, _, markup in pages}, []
+    for n, payload in payloads.items():
+        first = min(other for other in payloads if payloads[other] == payload) if len(payload) >= 100 else n
+        kind = ("response", None) if first == n else ("revisit", first)
+        expected.append((n, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_rows(warc_round_trip(spark, corpus_tables(pages=pages), str(tmp_path / "out")), expected)
+
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "out").glob("*.warc.gz"))
+    responses = [record for record in written.split(b"WARC/1.")[1:] if b"WARC-Type: response" in record]
+    stored = [record.split(b"\r\n\r\n")[2] for record in responses]
+    assert sorted(stored) == sorted(payloads[n] for n, *_, refers_to in expected if refers_to is None)
+
+
 def test_a_url_cannot_break_the_header(pages_of, tmp_path):
     written = write_warc(pages_of([(1, "a b\r\nContent-Length: 0", "x"), (2, None, "y")]), str(tmp_path / "out"))
     expected = [("a%20b%0D%0AContent-Length:%200", b"x"), ("about:blank", b"y")]
