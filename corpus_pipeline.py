@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and all but the last return
-the columns they were given. Null and empty texts go in the first stage, repeated rows in the second; each stage's
-operator says what it does with such rows when it is run alone.
+the columns they were given. Every stage works on whole texts, however long, and gives no rows for an empty table.
+Columns other than those of ``documents`` never interfere, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,28 +22,40 @@ from termloom.session import DEFAULT_SETTINGS
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that any quality rule rejects."""
+    """Drop the documents that any quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     return keep_good(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on 5-word shingles."""
+    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on 5-word shingles.
+
+    A hash of the text breaks a tie in the id, and one of repeated rows stays. So do all texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that repeat an earlier document, and drop documents that are left empty."""
+    """Cut passages of 50 words or more that repeat an earlier document, and drop documents that are left empty.
+
+    Repeated rows get the same cuts, and texts that had no words stay. ``n_chars`` is brought up to date.
+    """
     cut = cut_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the table ``benchmark``."""
+    """Drop the documents of which a twentieth or more is quoted from the table ``benchmark``.
+
+    Repeated rows fare alike, and texts without words stay.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as ``[doc_id, n_tokens, ids]``, failing if any does not decode to its text again."""
+    """Encode each document as ``[doc_id, n_tokens, ids]``, failing if any does not decode to its text again.
+
+    Repeated rows are each encoded, and a null or empty text has no tokens.
+    """
     return encode(docs, multilingual_vocabulary(), offsets=False, verify=True)
 
 
