@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.columns import comparable, exact_product, log_likelihood_ratio, sum_if, utc_day
 from termloom.operators import counts
+from termloom.operators.edits import CONTEXT, edit_contexts
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before, top_per_group
 from termloom.plans.sized import checkpoint, measure, spread_small_input
@@ -332,38 +333,22 @@ def spelling_suggestions(spark: SparkSession, table_dir: str, times: int = 10) -
     neighbours swapped, away. The commonest wins, then the first in byte order. Terms without one have no row.
 
     Two terms are one edit apart if they agree before and after it, so they meet in an equi-join on that context.
+    The join carries their numbers, not their letters, so even a huge token costs no more than its length.
     """
     lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
-    vocabulary = checkpoint(counts.term_count(lines).withColumn("length", F.length("term"))).frame
-    common = vocabulary.where(F.col("cnt") >= times)
-    # A term has as many contexts as letters. This spares making them for a huge token that no common term can match.
-    near_lengths = F.sequence(F.col("length") - 1, F.col("length") + 1)
-    lengths = checkpoint(common.select(F.explode(near_lengths).alias("length")).distinct())
-    mistakable = lookup(vocabulary, lengths, "length", "left_semi")
-
-    offers = checkpoint(_contexts(common).toDF("suggestion", "suggestion_cnt", "context"))
-    met = lookup(_contexts(mistakable), offers, "context").where(F.col("suggestion_cnt") >= times * F.col("cnt"))
-    # Contexts are hashes, so the distance is confirmed. A swap counts as two of Levenshtein's edits.
-    confirmed = met.where(F.levenshtein("term", "suggestion", 2) > 0).drop("context").distinct()
+    vocabulary = checkpoint(counts.term_count(lines).select(F.monotonically_increasing_id().alias("id"), "term", "cnt"))
+    spelt = vocabulary.frame.withColumn("term", F.make_valid_utf8("term"))
+    as_offer = {"id": "suggestion_id", "term": "suggestion", "cnt": "suggestion_cnt"}
+
+    offers = checkpoint(edit_contexts(spelt.where(F.col("cnt") >= times)).withColumnsRenamed(as_offer))
+    qualifies = (F.col("suggestion_cnt") >= times * F.col("cnt")) & (F.col("suggestion_id") != F.col("id"))
+    pairs = lookup(edit_contexts(spelt), offers, CONTEXT).where(qualifies).select("id", "suggestion_id").distinct()
+    common = vocabulary.derive(vocabulary.frame.where(F.col("cnt") >= times).withColumnsRenamed(as_offer))
     best = F.min(F.struct(-F.col("suggestion_cnt"), "suggestion"))["suggestion"]
-    return confirmed.groupBy("term", "cnt").agg(
+    chosen = lookup(checkpoint(pairs).frame, common, "suggestion_id").groupBy("id").agg(
         F.count("*").alias("n_candidates"), best.alias("suggestion"), F.max("suggestion_cnt").alias("suggestion_cnt")
     )
-
-
-def _contexts(vocabulary: DataFrame) -> DataFrame:
-    """``[term, cnt, context]`` for every gap, every letter and every two neighbouring letters of each term."""
-    at = F.col("at")
-
-    def around(width: int, *held: Column) -> Column:
-        # A space is in no term, and so marks where the edit is.
-        context = F.concat_ws(" ", F.left("term", at), *held, F.substr("term", at + width + 1))
-        return F.when(at + width <= F.col("length"), F.xxhash64(context))
-
-    neighbours = [F.substr("term", at + step, F.lit(1)) for step in (1, 2)]
-    contexts = F.array(around(0), around(1), around(2, F.least(*neighbours), F.greatest(*neighbours)))
-    placed = vocabulary.withColumn("at", F.explode(F.sequence(F.lit(0), "length")))
-    return placed.select("term", "cnt", F.explode(contexts).alias("context")).dropna()
+    return vocabulary.hinted.join(chosen, "id").drop("id")
 
 
 def _with_total(rows: DataFrame, counted: DataFrame, key: str, name: str) -> DataFrame:
