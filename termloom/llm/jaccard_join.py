@@ -7,7 +7,8 @@ The first order is by frequency and brings candidates together; the others are r
 
 All orders start with the private shingles, which no other set has. A set whose prefix is all private links with
 nothing, which settles most documents before any set is shuffled. Where very many sets share a prefix, those near
-their centre are first gathered into a cluster, within which no pair is compared.
+their centre are first gathered into a cluster, within which no pair is compared. The others meet in tiles, where each
+filter is a bitmap of sets, and where a pair is verified by the few shingles in which both depart from their crowd.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import bind, bucket, each_below
-from termloom.llm.batches import KEY, bounds_of, key_columns, list_bounds, map_slices, stow, unstow
+from termloom.llm.batches import (
+    KEY,
+    bounds_of,
+    gathered,
+    key_columns,
+    list_bounds,
+    map_slices,
+    map_tasks,
+    runs_of,
+    stow,
+    unstow,
+)
 from termloom.llm.words import Words, ngram_hashes, scramble
 from termloom.operators.components import connected_components
 from termloom.plans.joins import lookup, salted_join
@@ -36,10 +49,11 @@ THRESHOLD = 0.8
 ORDERS = 3
 
 # A block of a cell holds between so many shingles, where a set counts as SMALLEST_LOAD at least.
-MIN_BLOCK_LOAD, MAX_BLOCK_LOAD = 1 << 16, 1 << 19
+MIN_BLOCK_LOAD, MAX_BLOCK_LOAD = 1 << 14, 1 << 19
 SMALLEST_LOAD = 256
 
 TILE_SCHEMA = "node long, root long, outside long"
+_RESULT_BYTES = 1 << 16
 
 
 def jaccard_components(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -82,8 +96,9 @@ def jaccard_join(
     by 64-bit hashes; a text with fewer words is one shingle. Two rows link if the Jaccard similarity of their sets is
     at least `threshold`. ``n_links`` counts a row's links, and ``component_id`` is the smallest id that links lead to.
 
-    A text that is null or has no word links with nothing. Rows that share an id are separate documents, so a
-    repeated row links with its twin. A null id never names a component, unless that has no other.
+    A text that is null or has no word links with nothing, and one of any length counts in full. Rows that share an id
+    are separate documents, so a repeated row links with its twin. A null id never names a component, unless that has
+    no other. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     labelled = _Join(shingle_words, Fraction(str(threshold)), orders, counts_links=True).label(docs)
     return labelled.select(
@@ -99,7 +114,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component of `jaccard_join`: that with the smallest id.
 
-    A tie in the id is broken by a hash of the text. Of rows that agree in both, any one stays.
+    A tie in the id is broken by a hash of the text. Of rows that agree in both, any one stays. Rows without words all
+    stay. Other columns are handed on, whatever their names.
     """
     labelled = _Join(shingle_words, Fraction(str(threshold)), orders, counts_links=False).label(docs)
     leads = (F.col("first.rank") == F.col("rank")) & (F.col("first.text_hash") == F.col("text_hash"))
@@ -286,7 +302,7 @@ class _Join:
         """Find the links between different clusters.
 
         A large cell is cut into blocks, and two blocks make a tile for one task. The cell's largest cluster gets
-        blocks of its own, which come last and never meet each other.
+        blocks of its own, which come last and never meet each other. A cell's tiles go to the partitions in turn.
         """
         threshold, orders, counts_links = self.threshold, self.orders, self.counts_links
         width = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -311,13 +327,23 @@ class _Join:
         block = F.when(in_main, blocks + bucket(main_blocks, "node")).otherwise(bucket(blocks, "node"))
         others = each_below(F.when(in_main, blocks).otherwise(blocks + main_blocks))
         paired = filled.withColumn("block", block).withColumn("other", others)
-        tile = {"cell": F.col("cell"), "low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        tiles = paired.withColumns(tile).select(*tile, "block", "node", "cluster", "size", "weight", "shared", "owned")
+        low, high = F.least("block", "other").cast("long"), F.greatest("block", "other")
+        turn = low * (blocks + main_blocks) - F.shiftright(low * (low + 1), 1) + high
+        tiles = paired.repartitionById(width, ((bucket(width, "cell") + turn) % width).cast("int")).select(
+            F.xxhash64("cell", turn).alias("tile"),
+            (low == high).alias("diagonal"),
+            *("block", "node", "cluster", "size", "weight", "shared", "owned"),
+        )
+
+        def link(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(runs_of(slices, "tile"), itemgetter(0)):
+                tile = pa.concat_batches([rows for _, rows in runs])
+                yield link_tile(tile, tile["diagonal"][0].as_py(), threshold, orders, counts_links)
 
-        def link(key: tuple, rows: pa.Table) -> pa.Table:
-            return link_tile(rows, key[1].equals(key[2]), threshold, orders, counts_links)
+        def link_all(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            return (links.columns for links in gathered(filter(len, link(slices)), _RESULT_BYTES))
 
-        return tiles.repartition(width, *tile).groupBy(*tile).applyInArrow(link, TILE_SCHEMA)
+        return map_tasks(tiles.sortWithinPartitions("tile", "block", "node"), link_all, TILE_SCHEMA)
 
     def _reaches(self, intersection: Column, union: Column) -> Column:
         return self.threshold.denominator * intersection >= self.threshold.numerator * union
@@ -346,94 +372,124 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
-def link_tile(tile: pa.Table, diagonal: bool, threshold: Fraction, orders: int, counts_links: bool) -> pa.Table:
+def link_tile(
+    tile: pa.RecordBatch, diagonal: bool, threshold: Fraction, orders: int, counts_links: bool
+) -> pa.RecordBatch:
     """Find the links between a tile's two blocks of sets, or within its one block if it is `diagonal`.
 
     Links are not listed. Each linked set gets one row of `TILE_SCHEMA`, with the smallest node that it reaches
     inside the tile and the summed weight of the sets that it links with.
 
-    :param tile: ``[block, node, cluster, size, weight, shared, owned]``. ``shared`` holds the shingles that other sets
-        have too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in this tile.
-        Two sets of one ``cluster`` are known to belong together, and are neither compared nor counted.
+    :param tile: ``[block, node, cluster, size, weight, shared, owned]``, by block. ``shared`` holds the shingles that
+        other sets have too, rarest first; ``owned`` the places in it of the shingles whose pairs are to be found in
+        this tile. Two sets of one ``cluster`` are known to belong together, and are neither compared nor counted.
     :param counts_links: if false, neither are two sets that the links found so far connect.
     """
-    rows = tile.sort_by([("block", "ascending"), ("node", "ascending")]).combine_chunks().to_batches()[0]
-    nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
-    _, first_rows, clusters = np.unique(rows["cluster"].to_numpy(), return_index=True, return_inverse=True)
+    nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
+    _, first_rows, clusters = np.unique(tile["cluster"].to_numpy(), return_index=True, return_inverse=True)
     groups, outside = first_rows[clusters], np.zeros(len(nodes), np.int64)
-    for row, partners in _links(rows, clusters if counts_links else groups, diagonal, threshold, orders):
+    for row, partners in _links(tile, clusters if counts_links else groups, diagonal, threshold, orders):
         outside[row] += weights[partners].sum()
         outside[partners] += weights[row]
-        joined = np.zeros(len(nodes), bool)
-        joined[groups[partners]] = True
-        groups[joined[groups]] = groups[row]
+        if (groups[partners] != groups[row]).any():
+            joined = np.zeros(len(nodes), bool)
+            joined[groups[partners]] = True
+            groups[joined[groups]] = groups[row]
     roots = nodes.copy()
     np.minimum.at(roots, groups, nodes)
-    return pa.table({"node": nodes, "root": roots[groups], "outside": outside}).filter(outside > 0)
+    linked = outside > 0
+    return pa.record_batch({"node": nodes[linked], "root": roots[groups[linked]], "outside": outside[linked]})
 
 
 def _links(
-    rows: pa.RecordBatch, labels: np.ndarray, diagonal: bool, threshold: Fraction, orders: int
+    tile: pa.RecordBatch, labels: np.ndarray, diagonal: bool, threshold: Fraction, orders: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each row of the first block that has links, and the later rows with another label that it links with.
 
     The caller may merge `labels` in place between two rows.
     """
-    sizes, blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
+    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
     top, bottom = threshold.numerator, threshold.denominator
-    shingles = rows["shared"].flatten()
-    shared = _Sets(shingles.dictionary_encode().indices.to_numpy(), np.diff(list_bounds(rows["shared"])))
+    shingles = tile["shared"].flatten()
+    items, bounds = shingles.dictionary_encode().indices.to_numpy(), list_bounds(tile["shared"])
+    holders = np.repeat(np.arange(len(tile)), np.diff(bounds))
 
     # Private shingles come first in every order, and use up their part of each prefix.
-    reach = (bottom - top) * sizes // bottom + 1 - (sizes - shared.lengths)
-    in_prefix = np.arange(len(shingles)) - shared.bounds[shared.holders] < reach[shared.holders]
-    rarest = _Sets(shared.items[in_prefix], reach)
-    shuffles = (scramble(shingles.to_numpy().view(np.uint64), seed) for seed in range(1, orders))
-    other_prefixes = [_Sets(shared.items[np.lexsort((keys, shared.holders))][in_prefix], reach) for keys in shuffles]
-    owned = np.zeros(len(rarest.items), bool)
-    owned[rarest.bounds[rows["owned"].value_parent_indices()] + rows["owned"].flatten().to_numpy()] = True
-
-    second_block = np.searchsorted(blocks, blocks[0], "right")
-    for row in range(second_block):
+    reach = (bottom - top) * sizes // bottom + 1 - (sizes - np.diff(bounds))
+    in_prefix = np.arange(len(items)) - bounds[holders] < reach[holders]
+    rarest = _Prefixes(items[in_prefix], reach)
+    # Each set is sorted by its own number first, and then by the high bits of a scrambled shingle.
+    bits, hashes = len(tile).bit_length(), shingles.to_numpy().view(np.uint64)
+    keys = (holders.astype(np.uint64) << 64 - bits | scramble(hashes, seed) >> bits for seed in range(1, orders))
+    shuffled = [_Prefixes(items[np.argsort(own, kind="stable")][in_prefix], reach) for own in keys]
+    owned = np.zeros(rarest.bounds[-1], bool)
+    owned[rarest.bounds[tile["owned"].value_parent_indices()] + tile["owned"].flatten().to_numpy()] = True
+
+    crowd, second_block = None, np.searchsorted(blocks, blocks[0], "right")
+    for row in range(second_block - diagonal):
         # A pair may meet in several cells. It counts in the one that owns the first shingle which it shares.
-        meetings = rarest.first_common(row, row + 1 if diagonal else second_block)
-        others = rarest.holders[meetings[owned[meetings]]]
-        others = others[labels[others] != labels[row]]
-        others = others[bottom * np.minimum(sizes[others], sizes[row]) >= top * np.maximum(sizes[others], sizes[row])]
-        for prefixes in other_prefixes:
-            others = others[prefixes.overlaps(row, others) > 0]
-        common = shared.overlaps(row, others)
-        others = others[bottom * common >= top * (sizes[row] + sizes[others] - common)]
+        candidates = rarest.meeting_first_on(row, owned)
+        for prefixes in shuffled:
+            candidates &= prefixes.meeting(row)
+        start = row + 1 if diagonal else second_block
+        is_candidate = np.unpackbits(candidates.view(np.uint8), count=len(tile), bitorder="little").view(bool)
+        others = np.flatnonzero(is_candidate[start:] & (labels[start:] != labels[row])) + start
+        if len(others):
+            crowd = crowd or _Crowd(items, holders, len(tile))
+            common = crowd.overlaps(row, others)
+            others = others[(bottom + top) * common >= top * (sizes[row] + sizes[others])]
         if len(others):
             yield row, others
 
 
-class _Sets:
-    """Non-empty sets of small numbers, laid end to end."""
+class _Prefixes:
+    """The prefixes of a tile's sets in one order, laid end to end, with a bitmap of the sets that have each item."""
 
     def __init__(self, items: np.ndarray, lengths: np.ndarray):
-        self.items = items
-        self.lengths = lengths
         self.bounds = bounds_of(lengths)
-        self.holders = np.repeat(np.arange(len(lengths)), lengths)
-        self._marks = np.zeros(items.max() + 1, bool)
+        # The items of a single prefix all get bitmap 0, which stays empty.
+        recurs = np.bincount(items) > 1
+        self._numbers = (recurs.cumsum() * recurs)[items]
+        self._bitmaps = np.zeros((self._numbers.max() + 1, len(lengths) // 64 + 1), "<u8")
+        words, bits = np.divmod(np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths), 64)
+        np.bitwise_or.at(self._bitmaps, (self._numbers, words), (self._numbers > 0) << bits)
+
+    def meeting(self, own: int) -> np.ndarray:
+        """The bitmap of the sets whose prefixes meet that of set `own`."""
+        return np.bitwise_or.reduce(self._bitmaps[self._numbers[self.bounds[own] : self.bounds[own + 1]]])
+
+    def meeting_first_on(self, own: int, marked: np.ndarray) -> np.ndarray:
+        """Those of `meeting` for which the first common item is at a `marked` place."""
+        places = slice(self.bounds[own], self.bounds[own + 1])
+        met = np.bitwise_or.accumulate(self._bitmaps[self._numbers[places]])
+        met[1:] ^= met[:-1]
+        return np.bitwise_or.reduce(met[marked[places]])
+
+
+class _Crowd:
+    """Sets known by how they depart from their *core*, the items that over half of them have.
+
+    Near-copies depart in few items however long they are, and only those are looked at to compare them.
+    """
+
+    def __init__(self, items: np.ndarray, holders: np.ndarray, n_sets: int):
+        is_core = 2 * np.bincount(items) > n_sets
+        core, is_added = np.flatnonzero(is_core), ~is_core[items]
+        lacks = np.ones((n_sets, len(core)), bool)
+        lacks[holders[~is_added], (is_core.cumsum() - 1)[items[~is_added]]] = False
+        lackers, lacked = np.nonzero(lacks)
+        self._core_size, self._n_lacked = len(core), np.bincount(lackers, minlength=n_sets)
+
+        items, holders = np.append(items[is_added], core[lacked]), np.append(holders[is_added], lackers)
+        recurs = np.bincount(items)[items] > 1
+        items, holders = items[recurs], holders[recurs]
+        self._items, self._set_bounds = items[np.argsort(holders)], bounds_of(np.bincount(holders, minlength=n_sets))
+        self._holders, self._item_bounds = holders[np.argsort(items)], bounds_of(np.bincount(items))
 
     def overlaps(self, own: int, others: np.ndarray) -> np.ndarray:
         """How many items each of the `others` has in common with set `own`."""
-        if not len(others):
-            return others
-        bounds = bounds_of(self.lengths[others])
-        places = np.repeat(self.bounds[others] - bounds[:-1], self.lengths[others]) + np.arange(bounds[-1])
-        return np.add.reduceat(self._are_in(own, self.items[places]), bounds[:-1])
-
-    def first_common(self, own: int, start: int) -> np.ndarray:
-        """For each set from `start` on that meets set `own`, the place in `items` where it first does."""
-        places = np.flatnonzero(self._are_in(own, self.items[self.bounds[start] :])) + self.bounds[start]
-        return places[np.diff(self.holders[places], prepend=-1) > 0]
-
-    def _are_in(self, own: int, items: np.ndarray) -> np.ndarray:
-        members = self.items[self.bounds[own] : self.bounds[own + 1]]
-        self._marks[members] = True
-        found = self._marks[items]
-        self._marks[members] = False
-        return found
+        items = self._items[self._set_bounds[own] : self._set_bounds[own + 1]]
+        ends, lengths = self._item_bounds[items + 1], self._item_bounds[items + 1] - self._item_bounds[items]
+        places = np.repeat(ends - lengths.cumsum(), lengths)
+        alike = np.bincount(self._holders[places + np.arange(len(places))], minlength=len(self._n_lacked))
+        return self._core_size - self._n_lacked[own] + (alike - self._n_lacked)[others]

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,22 @@ def test_a_huge_group_of_close_variants_needs_no_tile(docs_of, monkeypatch):
     assert_rows(joined.groupBy("component_id", "n_links").count(), [(0, len(variants) - 1, len(variants))])
 
 
+def test_the_links_of_a_large_loose_group_are_all_counted(docs_of, many_partitions):
+    rng = np.random.default_rng(9)
+    held = np.hstack([rng.random((1500, 120)) < 0.93, rng.random((1500, 400)) < 0.008]).astype(np.float32)
+    common, sizes = (held @ held.T).astype(int), held.sum(axis=1).astype(int)
+    n_links = (5 * common >= 4 * (sizes + sizes[:, None] - common)).sum(axis=1) - 1
+    assert n_links.min() < 100 and n_links.max() > 1400
+    docs = docs_of([(n, " ".join(map(str, np.flatnonzero(own)))) for n, own in enumerate(held)])
+    assert_rows(jaccard_join(docs, shingle_words=1).select("doc_id", "n_links"), enumerate(n_links.tolist()))
+
+
+def test_very_long_texts_are_compared_to_their_ends(docs_of):
+    start, end, other = (prose(random.Random(seed), 100_000) for seed in range(3))
+    records = [(1, f"{start} {end}"), (2, f"{start} {other}"), (3, f"{start} and {end}")]
+    assert_rows(jaccard_join(docs_of(records)), [(1, 199_996, 1, 1), (2, 199_996, 2, 0), (3, 199_997, 1, 1)])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(docs_of):
     def words(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
