@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -18,6 +18,7 @@ from termloom.functions.columns import utc_day
 from termloom.functions.tokens import index_terms, terms
 from termloom.operators.cooccurrence import pair_counts, per_pair, with_relative_frequency
 from termloom.operators.counts import terms_in_context, word_count
+from termloom.operators.spans import join_spans
 from termloom.operators.tfidf import index_entries, search_terms, weigh_entries
 from termloom.plans.joins import lookup
 from termloom.plans.sized import Sized, checkpoint, measure
@@ -217,22 +218,15 @@ class WatchTermBursts(StreamJob):
 
     def _bursts(self, mentions: DataFrame) -> DataFrame:
         # Mentions in one slot of the gap's length share a burst. So a term, however common, is down to
-        # one row per slot before its rows are put in order.
-        slot = F.floor(F.unix_micros("written_at") / self.gap_micros)
+        # one row per slot before it is shuffled.
+        slot = F.floor(F.unix_micros("written_at") / self.gap_micros).alias("slot")
         spans = mentions.groupBy("term", slot).agg(
             F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"), F.count("*").alias("cnt")
         )
-        return self._join_spans(spans)
+        return self._join_spans(checkpoint(spans.drop("slot")).frame)
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("term").orderBy("first_at", "last_at")
-        reached = F.max(F.unix_micros("last_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = spans.withColumn("opens", F.unix_micros("first_at") - reached > self.gap_micros)
-        numbered = marked.withColumn("burst", F.count_if("opens").over(in_order))
-        bursts = numbered.groupBy("term", "burst").agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("cnt").alias("cnt")
-        )
-        return bursts.drop("burst")
+        return join_spans(spans, "term", self.gap_micros)
 
 
 def _mentions(lines: DataFrame, watched: Sized, *keep: str) -> DataFrame:

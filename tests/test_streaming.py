@@ -136,6 +136,12 @@ def test_a_late_mention_joins_two_bursts(feed, frame):
     assert job.table.unused_folders() == [], "stored bursts were rewritten"
 
 
+def test_the_very_first_batch_gives_whole_bursts(feed, frame):
+    lines = [(1, 0, "ka", at(minutes=minute), at(9)) for minute in range(0, 200, 20)]
+    job = feed(WatchTermBursts, lines, sides=(watch_list(frame([("ka",)], "term string")),))
+    assert_rows(job.read(), [("ka", naive(at()), naive(at(minutes=180)), 10)])
+
+
 def test_the_live_index_equals_a_fresh_one_and_keeps_bad_lines_aside(feed):
     rows = odd_document_lines()
     for end, delivery in ((20, rows[:20]), (len(rows), rows[20:])):
