@@ -45,7 +45,11 @@ STREAMS: dict[str, tuple[type[StreamJob], str, tuple[str, ...]]] = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, on the given session or a new one, and give its exit code."""
-    args = _parser().parse_args(argv)
+    return run_command(_parser().parse_args(argv), spark)
+
+
+def run_command(args: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Call the ``handler`` of a ``command`` that a `session_parser` has parsed, and give its exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("termloom").setLevel(logging.INFO)
     if spark is None:
@@ -63,10 +67,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="termloom", description=__doc__)
+def session_parser(program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with the options that size a new session."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--cores", type=int, help="run on so many cores of this machine; leave out under spark-submit")
     parser.add_argument("--memory", default="4g", help="the heap to use with --cores (default: %(default)s)")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = session_parser("termloom", __doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, handler: Callable, described_by: Callable | None = None) -> argparse.ArgumentParser:
