@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import NO_ID_RANK, bounds_of, gathered, list_bounds, map_slices
-from termloom.llm.query_blocks import BLOCK_BYTES, Leaders, meet_in_blocks, require_k
+from termloom.llm.query_blocks import BLOCK_BYTES, Leaders, meet_in_blocks, require_k, without_surplus_copies
 from termloom.llm.words import ALPHANUMERIC, Words
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import top_per_group
@@ -170,7 +170,7 @@ class SketchSearch:
         self.leaders = Leaders(len(queries), k)
         #: how many pairs of a query and a document were scored exactly
         self.n_scored = 0
-        self._corpus, self._width = corpus, width
+        self._corpus, self._k, self._width = corpus, k, width
         terms, self._weights = (column.to_numpy() for column in queries.flatten().flatten())
         # A term's code is its place in the vocabulary of the block.
         self._vocabulary, self._codes = np.unique(terms, return_inverse=True)
@@ -179,6 +179,7 @@ class SketchSearch:
 
     def add(self, batch: pa.RecordBatch) -> None:
         """Take in rows of the forward index."""
+        batch = without_surplus_copies(batch, "id", self._k)
         step = max(_SKETCH_CELLS // max(self._width, _STEP_QUERIES), 1)
         for start in range(0, len(batch), step):
             self._add_documents(batch.slice(start, step))

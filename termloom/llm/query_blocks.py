@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import bucket, each_below
-from termloom.llm.batches import map_tasks, runs_of
+from termloom.llm.batches import list_bounds, map_tasks, runs_of
 from termloom.plans.sized import Sized
 
 BLOCK_BYTES = 32 << 20
@@ -65,6 +65,31 @@ def meet_in_blocks(
     return map_tasks(dealt.sortWithinPartitions("turn"), search_tiles, schema)
 
 
+def without_surplus_copies(rows: pa.RecordBatch, id_column: str, keep: int) -> pa.RecordBatch:
+    """Of rows that differ in nothing but their ids, only those with the `keep` smallest ids, in their given order.
+
+    Copies tie for every query and ties go to the smaller id, so the others cannot lead. No bound could tell that:
+    a query that has such a group among its leaders would score all of it. The columns hold whole numbers or lists of
+    them, without nulls.
+    """
+    ids = rows[id_column].to_numpy()
+    contents = np.array([_value_numbers(column) for column in rows.drop_columns([id_column]).columns])
+    order = np.lexsort([ids, *contents])
+    opens_group = np.diff(contents[:, order], prepend=-1).any(axis=0)
+    id_changes = np.cumsum(ids[order] != np.roll(ids[order], 1))
+    smaller_ids = id_changes - np.maximum.accumulate(id_changes * opens_group)
+    return rows.take(np.sort(order[smaller_ids < keep]))
+
+
+def _value_numbers(column: pa.Array) -> np.ndarray:
+    """A number for each distinct value. Lists are compared by their bytes."""
+    if pa.types.is_list(column.type):
+        items = column.flatten().to_numpy()
+        laid_out = [None, pa.py_buffer(list_bounds(column) * items.itemsize), pa.py_buffer(items)]
+        column = pa.Array.from_buffers(pa.large_binary(), len(column), laid_out)
+    return column.dictionary_encode().indices.to_numpy()
+
+
 class Leaders:
     """The `k` highest whole scores offered so far for each of so many queries, ties going to the smaller id."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.batches import gathered, list_bounds
-from termloom.llm.query_blocks import BLOCK_BYTES, Leaders, meet_in_blocks, require_k
+from termloom.llm.query_blocks import BLOCK_BYTES, Leaders, meet_in_blocks, require_k, without_surplus_copies
 from termloom.plans.ranking import top_per_group
 from termloom.plans.sized import checkpoint, spread_small_input
 
@@ -145,6 +145,7 @@ class SegmentSearch:
         self.leaders = Leaders(len(block), k)
         #: how many pairs survived all bounds
         self.n_scored = 0
+        self._k = k
         self._width = max(int(np.diff(list_bounds(block["vector"])).max()), 1)
         firsts = range(0, len(block), _STEP_QUERIES)
         self._queries = {first: _Vectors.of(block.slice(first, _STEP_QUERIES), self._width) for first in firsts}
@@ -152,6 +153,8 @@ class SegmentSearch:
         self._step_rows = k + 1
 
     def add(self, batch: pa.RecordBatch) -> None:
+        # One of a group's smallest ids may be the query's own.
+        batch = without_surplus_copies(batch, "vec_id", self._k + 1)
         while len(batch):
             rows, batch = _Vectors.of(batch[: self._step_rows], self._width), batch[self._step_rows :]
             self._step_rows = min(2 * self._step_rows, _STEP_PAIRS // max(_STEP_QUERIES, self._width) + 1)
