@@ -99,17 +99,18 @@ def test_cost_vectors_are_only_ever_made_for_a_square_root_of_the_rows(monkeypat
 def test_the_edits_of_a_conversation_worked_by_hand(frame):
     turns = [("system", "Be brief"), *(("user", text) for text in ["Hi.", "Hi.", "Hello!", " ", "Bye?"])]
     edits = repair_conversations(frame([(7, 2 * n, *turn) for n, turn in enumerate(turns)], TURNS))
+    # KKDRDKI and KKIDKDR are as cheap, but come later in the alphabet.
     assert sorted(rows_of(edits.drop("conv_id"))) == [
         (0, "K", "system", "Be brief", 0, "system", "truncated"),
         (1, "K", "user", "Hi.", 2, "user", None),
         (2, "D", "user", "Hi.", 4, "user", "duplicate"),
-        (3, "R", "assistant", "Hello!", 6, "user", None),
-        (4, "D", "user", " ", 8, "user", "blank"),
-        (5, "K", "user", "Bye?", 10, "user", None),
-        (6, "I", "assistant", "", None, None, None),
+        (3, "I", "assistant", "", None, None, None),
+        (4, "K", "user", "Hello!", 6, "user", None),
+        (5, "D", "user", " ", 8, "user", "blank"),
+        (6, "R", "assistant", "Bye?", 10, "user", None),
     ]
-    repaired = b"system:Be brief\nuser:Hi.\nassistant:Hello!\nuser:Bye?\nassistant:"
-    assert_rows(repair_report(edits), [(7, 5, 1, 1, 1, 4, 11, "KKDRDKI", hashlib.sha256(repaired).hexdigest())])
+    repaired = b"system:Be brief\nuser:Hi.\nassistant:\nuser:Hello!\nassistant:Bye?"
+    assert_rows(repair_report(edits), [(7, 5, 1, 1, 1, 4, 11, "KKDIKDR", hashlib.sha256(repaired).hexdigest())])
 
 
 @pytest.mark.parametrize("gathered_bytes", [repair.GATHERED_BYTES, 300])
