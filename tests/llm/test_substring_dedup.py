@@ -215,8 +215,9 @@ def test_the_cuts_agree_with_aligning_all_pairs_however_the_seeds_are_divided(do
     }
     repeated = {(n, at) for n, positions in enumerate(repeated_by_aligning_all_pairs(texts)) for at in positions}
     assert {doc_id for doc_id, _ in cut} == {doc_id for doc_id, _ in repeated}
-    # The cuts spare outer words that may agree by chance.
-    assert cut <= repeated and len(cut) > 0.95 * len(repeated)
+    # One word that agrees by chance lets an alignment reach far into a document's own words. The cuts must spare those.
+    copied = {(n, at) for n, at in repeated if 30 <= at < len(texts[n]) - 30}
+    assert cut <= repeated and len(cut & copied) > 0.99 * len(copied) and len(cut - copied) < 0.001 * len(cut)
 
     monkeypatch.setattr(substring_dedup, "GROUP_SEEDS", 500)
     monkeypatch.setattr(bundles, "FAN_OUT", 4)
