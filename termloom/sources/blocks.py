@@ -5,7 +5,9 @@ from __future__ import annotations
 import codecs
 import re
 import sys
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,23 +17,28 @@ from termloom.sources.files import Store
 
 
 class Compression(NamedTuple):
-    """How a file of this format begins, and Arrow's codec for it; none where only Hadoop has one."""
+    """How a file of this format is named and how it begins, and Arrow's codec for it.
 
+    :param is_chunked: whether it is Hadoop's series of separately compressed chunks, rather than one stream.
+    """
+
+    extensions: tuple[str, ...]
     signature: bytes
-    codec: str | None
-
-
-# The compressed formats by their extensions.
-COMPRESSIONS = {
-    "bz2": Compression(rb"BZh[1-9](1AY&SY|\x17rE8P\x90)", "bz2"),
-    "deflate": Compression(rb"\x78[\x01\x5e\x9c\xda]", "gzip"),
-    "gz": Compression(rb"\x1f\x8b", "gzip"),
-    "gzip": Compression(rb"\x1f\x8b", "gzip"),
-    "lz4": Compression(rb"\x00...(\x00|\Z)|\x04\x22\x4d\x18", None),
-    "snappy": Compression(rb"\x00...(\x00|\Z)|\xff\x06\x00\x00", None),
-    "zst": Compression(rb"\x28\xb5\x2f\xfd", "zstd"),
-    "zstd": Compression(rb"\x28\xb5\x2f\xfd", "zstd"),
-}
+    codec: str
+    is_chunked: bool = False
+
+
+# The compressed formats. Snappy's own stream format is among the signatures so that it is refused, not taken for text.
+COMPRESSIONS = (
+    Compression(("bz2",), rb"BZh[1-9](1AY&SY|\x17rE8P\x90)", "bz2"),
+    Compression(("deflate",), rb"\x78[\x01\x5e\x9c\xda]", "gzip"),
+    Compression(("gz", "gzip"), rb"\x1f\x8b", "gzip"),
+    Compression(("lz4",), rb"\x04\x22\x4d\x18", "lz4"),
+    Compression(("lz4",), rb"[\x00-\x7f]...\x00|\x00...\Z", "lz4_raw", is_chunked=True),
+    Compression(("snappy",), rb"[\x00-\x7f]...\x00|\x00...\Z|\xff\x06\x00\x00", "snappy", is_chunked=True),
+    Compression(("zst", "zstd"), rb"\x28\xb5\x2f\xfd", "zstd"),
+)
+EXTENSIONS = sorted({extension for compression in COMPRESSIONS for extension in compression.extensions})
 SIGNATURE_BYTES = 10
 
 BLOCK_BYTES = 256 << 10
@@ -45,7 +52,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class Piece(NamedTuple):
     """The lines that start from byte `start` up to byte `end` of a file that had `n_bytes` when it was listed.
 
-    :param extension: the key in `COMPRESSIONS` that the name ends in, if any. Such a file is a single piece.
+    :param extension: the one of `EXTENSIONS` that the name ends in, if any. Such a file is a single piece.
     :param by_hadoop: whether Spark's reader takes the file, should it really be compressed.
     """
 
@@ -57,9 +64,10 @@ class Piece(NamedTuple):
     by_hadoop: bool
 
 
-def is_compressed(extension: str | None, first_bytes: bytes) -> bool:
-    """Whether a file is both named and begins like a compressed one."""
-    return extension is not None and re.match(COMPRESSIONS[extension].signature, first_bytes, re.DOTALL) is not None
+def compression_of(extension: str | None, first_bytes: bytes) -> Compression | None:
+    """The format that a file is both named and begins like, if any."""
+    named = (compression for compression in COMPRESSIONS if extension in compression.extensions)
+    return next((compression for compression in named if re.match(compression.signature, first_bytes, re.DOTALL)), None)
 
 
 def read_piece(store: Store, piece: Piece) -> Iterator[bytes]:
@@ -69,23 +77,66 @@ def read_piece(store: Store, piece: Piece) -> Iterator[bytes]:
     """
     try:
         with store.open(piece.path) as file:
-            blocks = _cut_at_lines(_stream(file, piece))
+            blocks = _cut_at_lines(_content(file, piece))
             yield next(blocks).removeprefix(b"" if piece.start else codecs.BOM_UTF8)
             yield from blocks
     except (OSError, pa.ArrowException) as error:
         raise OSError(f"cannot read {piece.path}: {error}") from error
 
 
-def _stream(file: pa.NativeFile, piece: Piece) -> pa.NativeFile:
+def _content(file: pa.NativeFile, piece: Piece) -> Iterable[bytes]:
     if file.size() < piece.n_bytes:
         raise OSError("it has shrunk since it was listed")
-    if piece.extension and is_compressed(piece.extension, file.read_at(SIGNATURE_BYTES, 0)):
-        if piece.by_hadoop:
-            return pa.BufferReader(b"")
-        return pa.CompressedInputStream(file.get_stream(0, piece.n_bytes), COMPRESSIONS[piece.extension].codec)
-    start = _line_start(file, piece.start, piece.end)
-    end = _line_start(file, piece.end, piece.n_bytes) if start < piece.end else start
-    return file.get_stream(start, end - start)
+    compression = piece.extension and compression_of(piece.extension, file.read_at(SIGNATURE_BYTES, 0))
+    if not compression:
+        start = _line_start(file, piece.start, piece.end)
+        end = _line_start(file, piece.end, piece.n_bytes) if start < piece.end else start
+        stream = file.get_stream(start, end - start)
+    elif piece.by_hadoop:
+        return []
+    elif compression.is_chunked:
+        buffered = pa.BufferedInputStream(file.get_stream(0, piece.n_bytes), BLOCK_BYTES)
+        return _chunks(buffered, pa.Codec(compression.codec))
+    else:
+        stream = pa.CompressedInputStream(file.get_stream(0, piece.n_bytes), compression.codec)
+    return iter(partial(stream.read, BLOCK_BYTES), b"")
+
+
+def _chunks(stream: pa.NativeFile, codec: pa.Codec) -> Iterator[bytes]:
+    """Unpack groups of chunks. A group opens with its unpacked length and a chunk with its packed one."""
+
+    def exactly(n_bytes: int) -> bytes:
+        data = stream.read(n_bytes)
+        if len(data) < n_bytes:
+            raise OSError("it ends within a chunk")
+        return data
+
+    def length(first_byte: bytes) -> int:
+        if first_byte >= b"\x80":
+            raise OSError("it is not laid out in Hadoop's chunks")
+        return int.from_bytes(first_byte + exactly(3), "big")
+
+    while first_byte := stream.read(1):
+        to_come = length(first_byte)
+        while to_come:
+            data = _unpacked(exactly(length(exactly(1))), codec, to_come)
+            to_come -= len(data)
+            yield data
+
+
+def _unpacked(chunk: bytes, codec: pa.Codec, most_bytes: int) -> bytes:
+    """Arrow does not tell how much of its room a chunk fills, so that is found as the least room that will do."""
+
+    def will_do(n_bytes: int) -> bool:
+        try:
+            codec.decompress(chunk, n_bytes)
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    # Most chunks are the only one of their group.
+    size = bisect_left(range(most_bytes), True, key=will_do) if will_do(most_bytes - 1) else most_bytes
+    return codec.decompress(chunk, size, asbytes=True)
 
 
 def _line_start(file: pa.NativeFile, place: int, limit: int) -> int:
@@ -100,9 +151,9 @@ def _line_start(file: pa.NativeFile, place: int, limit: int) -> int:
     return limit
 
 
-def _cut_at_lines(stream: pa.NativeFile) -> Iterator[bytes]:
+def _cut_at_lines(content: Iterable[bytes]) -> Iterator[bytes]:
     held = []
-    while data := stream.read(BLOCK_BYTES):
+    for data in content:
         if cut := max(data.rfind(b"\n"), data.rfind(b"\r", 0, -1)) + 1:
             yield b"".join([*held, data[:cut]])
             held = []

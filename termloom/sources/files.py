@@ -84,10 +84,13 @@ def store_of(path: str) -> str:
     return re.match(SCHEME_AND_HOST, path)[0]
 
 
-def matching_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a path or glob pattern names."""
-    filesystem, location = locate(spark, as_pattern(spark, path))
-    return _entries(spark, filesystem.globStatus(location))
+def entry_at(spark: SparkSession, path: str) -> Entry | None:
+    """The file or folder at a path that is taken as it stands, if there is one."""
+    filesystem, location = locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    status, whole = filesystem.getFileStatus(location), filesystem.makeQualified(location).toString()
+    return Entry(whole.removeprefix(store_of(whole)), None if status.isDirectory() else status.getLen())
 
 
 def folder_entries(spark: SparkSession, folder: str) -> list[Entry]:

@@ -3,6 +3,7 @@
 Spark's own listing hands every path to the driver, leaves out empty files and some odd names, and shows some hidden
 ones. Here a task lists the folders dealt to it and a few of those it finds beneath them, and hands back the rest to be
 dealt out again. A small tree thus takes one task, a large one the whole cluster, and every folder is listed once.
+A glob pattern is followed on the same walk, which opens only the folders that may lead to a match.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ import math
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.plans.sized import Sized, checkpoint
 from termloom.sources import files
 from termloom.sources.files import HIDING_MARKS, Entry, Store
+from termloom.sources.patterns import PathPattern
 
 # How many folders a task lists beyond those that it was given.
 SPARE_FOLDERS = 64
@@ -37,55 +40,75 @@ class _Found(NamedTuple):
     """A file, or without a name and a size, a folder that has yet to be listed."""
 
     path: str
-    folder: str
+    #: none for a folder that is only on the way to the matches of a pattern
+    folder: str | None
     file_name: str | None = None
     n_bytes: int | None = None
 
 
 def list_files(spark: SparkSession, path: str, by_tasks: bool = True, **totals: Column) -> Sized:
-    """The visible files at or below a path or glob pattern, stored: ``[path, folder, file_name, n_bytes]``.
+    """The visible files at or below a path or `PathPattern`, stored: ``[path, folder, file_name, n_bytes]``.
 
-    ``path`` has no scheme or host. ``folder`` is the way from the given folder down to the file, and is empty at the
-    top. A name that starts with ``_`` or ``.`` hides a file, or a sub-folder, which is then not even opened. Only the
-    matches of the pattern itself are looked up by the driver.
+    ``path`` has no scheme or host. ``folder`` is the way from the given or matching folder down to the file, and is
+    empty at the top. A name that starts with ``_`` or ``.`` hides a file, or a sub-folder, which is then not even
+    opened. A file that a pattern reaches in several ways is listed once. The driver looks up only the first folder.
 
     :param by_tasks: off for a store that Arrow cannot reach, which the driver must list through Hadoop.
     :param totals: aggregates to take over the files.
     """
-    files.require_input(spark, path)
-    store = files.store_of(files.qualified(spark, path))
-    matches = files.matching_entries(spark, path)
-    roots = [_Found(entry.path, "") for entry in matches if entry.n_bytes is None]
-    roots += _visible((entry for entry in matches if entry.n_bytes is not None), "")
-    if not by_tasks:
-        found = _walk(roots, lambda folder: files.folder_entries(spark, store + folder), math.inf)
-        return checkpoint(spark.createDataFrame(pa.Table.from_batches(_batches(found), _SCHEMA)), **totals)
+    qualified = files.qualified(spark, path)
+    store = files.store_of(qualified)
+    if start := files.entry_at(spark, qualified):
+        pattern = None
+        roots = [_Found(start.path, "")] if start.n_bytes is None else list(_visible([start], ""))
+    else:
+        pattern = PathPattern(qualified.removeprefix(store))
+        start = files.entry_at(spark, store + pattern.base)
+        roots = [_Found(start.path, None)] if start and start.n_bytes is None else []
+
+    if by_tasks:
+        listed = _list_by_tasks(spark, store, roots, pattern, totals)
+    else:
+        found = _walk(roots, pattern, lambda folder: files.folder_entries(spark, store + folder), math.inf)
+        listed = checkpoint(_table(spark, found), **totals)
+    if not listed.rows:
+        # An empty folder is an empty input, but a pattern without any match is a mistake.
+        files.require_input(spark, path)
+    return listed
+
 
-    spare_folders = SPARE_FOLDERS
+def _list_by_tasks(
+    spark: SparkSession, store: str, roots: list[_Found], pattern: PathPattern | None, totals: dict[str, Column]
+) -> Sized:
+    spare_folders, cores = SPARE_FOLDERS, spark.sparkContext.defaultParallelism
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = [_Found(**row) for batch in batches for row in batch.to_pylist()]
-        return _batches(_walk(given, Store(store).entries, spare_folders))
+        return _batches(_walk(given, pattern, Store(store).entries, spare_folders))
+
+    def one_pass(given: DataFrame) -> Sized:
+        return checkpoint(given.mapInArrow(list_folders, given.schema), _folders=F.count_if(is_folder), **totals)
 
     is_folder = F.col("file_name").isNull()
-    cores = spark.sparkContext.defaultParallelism
-    given = spark.createDataFrame(pa.Table.from_batches(_batches(roots), _SCHEMA))
-    listed = checkpoint(given.mapInArrow(list_folders, given.schema), _folders=F.count_if(is_folder), **totals)
-    while folders := listed.totals["_folders"]:
-        given = listed.frame.where(is_folder).repartition(min(folders, 4 * cores), "path")
-        more = listed.frame.where(~is_folder).union(given.mapInArrow(list_folders, given.schema))
-        listed = checkpoint(more, _folders=F.count_if(is_folder), **totals)
-    return listed
+    passes = [one_pass(_table(spark, roots))]
+    while folders := passes[-1].totals["_folders"]:
+        passes.append(one_pass(passes[-1].frame.where(is_folder).repartition(min(folders, 4 * cores), "path")))
+    if len(passes) == 1:
+        return passes[0]
+    return checkpoint(reduce(DataFrame.union, (found.frame for found in passes)).where(~is_folder), **totals)
 
 
-def _walk(given: list[_Found], entries_of: Callable[[str], Iterable[Entry]], spare_folders: float) -> Iterator[_Found]:
+def _walk(
+    given: list[_Found], pattern: PathPattern | None, entries_of: Callable[[str], Iterable[Entry]], spare_folders: float
+) -> Iterator[_Found]:
     """List the given folders and so many more, breadth first. Gives the files, and then the folders left over."""
     yield from (found for found in given if found.file_name is not None)
     folders = deque(found for found in given if found.file_name is None)
     turns = len(folders) + spare_folders
     while folders and turns:
         parent, turns = folders.popleft(), turns - 1
-        for found in _visible(entries_of(parent.path), parent.folder):
+        entries = entries_of(parent.path)
+        for found in _matching(entries, pattern) if parent.folder is None else _visible(entries, parent.folder):
             if found.file_name is None:
                 folders.append(found)
             else:
@@ -93,6 +116,14 @@ def _walk(given: list[_Found], entries_of: Callable[[str], Iterable[Entry]], spa
     yield from folders
 
 
+def _matching(entries: Iterable[Entry], pattern: PathPattern) -> Iterator[_Found]:
+    for entry in entries:
+        if pattern.matches(entry.path):
+            yield from [_Found(entry.path, "")] if entry.n_bytes is None else _visible([entry], "")
+        elif entry.n_bytes is None and pattern.leads_on(entry.path):
+            yield _Found(entry.path, None)
+
+
 def _visible(entries: Iterable[Entry], folder: str) -> Iterator[_Found]:
     for path, n_bytes in entries:
         name = path.rpartition("/")[2]
@@ -101,6 +132,10 @@ def _visible(entries: Iterable[Entry], folder: str) -> Iterator[_Found]:
         yield _Found(path, f"{folder}/{name}".lstrip("/")) if n_bytes is None else _Found(path, folder, name, n_bytes)
 
 
+def _table(spark: SparkSession, found: Iterable[_Found]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_batches(_batches(found), _SCHEMA))
+
+
 def _batches(found: Iterable[_Found]) -> Iterator[pa.RecordBatch]:
     found = iter(found)
     while rows := list(islice(found, _BATCH_ROWS)):

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from termloom.plans.joins import lookup
 from termloom.sources import files
-from termloom.sources.blocks import BLOCK_BYTES, COMPRESSIONS, SIGNATURE_BYTES, Piece, is_compressed, read_piece
+from termloom.sources.blocks import BLOCK_BYTES, EXTENSIONS, SIGNATURE_BYTES, Piece, compression_of, read_piece
 from termloom.sources.files import Store, can_open
 from termloom.sources.listing import list_files
 
@@ -68,8 +68,8 @@ class TextTree:
 
     The listing is a table, and tasks read the files straight from its rows, so the driver never learns their names
     and a tree may hold any number of them. Tasks only fetch bytes; decoding them and cutting them into lines is Spark's
-    work. Spark's own reader, which must be told each path, is kept for what only Hadoop can do: its LZ4 and Snappy
-    formats, splitting a large bzip2 file, and stores that Arrow cannot reach.
+    work. Spark's own reader, which must be told each path, is kept for what only Hadoop can do: splitting a bzip2 file
+    that is too large for one task, and stores that Arrow cannot reach.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -167,9 +167,8 @@ class TextTree:
     @property
     def _by_hadoop(self) -> Column:
         """Whether a listed file is one for Spark's reader, if it is what its name says."""
-        foreign = _extension().isin([name for name, compression in COMPRESSIONS.items() if not compression.codec])
         splittable = (_extension() == "bz2") & (F.col("n_bytes") > self._task_bytes)
-        return F.coalesce(foreign | splittable, F.lit(False)) if self._by_tasks else F.lit(True)
+        return F.coalesce(splittable, F.lit(False)) if self._by_tasks else F.lit(True)
 
     @cached_property
     def _hadoop_patterns(self) -> tuple[list[str], list[str]]:
@@ -185,13 +184,13 @@ class TextTree:
                 verdicts = []
                 for path, extension in zip(*batch.to_pydict().values()):
                     with store.open(path) as file:
-                        verdicts.append(is_compressed(extension, file.read(SIGNATURE_BYTES)))
+                        verdicts.append(bool(compression_of(extension, file.read(SIGNATURE_BYTES))))
                 yield batch.filter(verdicts)
 
         def is_as_named(path: str, extension: str | None) -> bool:
             if self._by_tasks or not extension:
                 return True
-            return is_compressed(extension, files.first_bytes(self.spark, store_name + path, SIGNATURE_BYTES))
+            return bool(compression_of(extension, files.first_bytes(self.spark, store_name + path, SIGNATURE_BYTES)))
 
         if self._by_tasks:
             dealt = named.repartition(min(self.files.totals["by_hadoop"], self._tasks))
@@ -273,4 +272,4 @@ def parse_documents(lines: DataFrame, strict: bool = True) -> DataFrame:
 def _extension() -> Column:
     """The extension of ``file_name`` in lower case if it is that of a compressed format, and else null."""
     extension = F.lower(F.substring_index("file_name", ".", -1))
-    return F.when(F.col("file_name").contains(".") & extension.isin(list(COMPRESSIONS)), extension)
+    return F.when(F.col("file_name").contains(".") & extension.isin(EXTENSIONS), extension)

@@ -17,6 +17,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from termloom import jobs
 from termloom.session import session_settings
 from termloom.sources import blocks, files, listing, text
+from termloom.sources.patterns import PathPattern
 from termloom.sources.text import TextTree, read_lines, read_tree
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -40,6 +41,14 @@ def visible(names):
     return [name for name in names if not any(step[0] in "_." for step in name.split("/"))]
 
 
+def in_chunks(groups, codec):
+    def packed(chunk):
+        data = pa.compress(chunk, codec, asbytes=True)
+        return len(data).to_bytes(4) + data
+
+    return b"".join(sum(map(len, group)).to_bytes(4) + b"".join(map(packed, group)) for group in groups)
+
+
 @pytest.fixture(params=["by tasks", "by Hadoop"])
 def either_reader(request, monkeypatch):
     """Run a test on a store that Arrow can reach, and again as if it could not."""
@@ -79,6 +88,61 @@ def test_a_job_lists_each_folder_once_and_only_in_tasks(spark, tmp_path, monkeyp
     assert str(os.getpid()) not in {process for process, _ in visits}
 
 
+PATTERNS = ["*", "*/f?", "[a-b]/*/", "[!a]*/f*[0-4]", "{a,b/{a,x y}}", "*/day=1", r"\[é\]/*", "50%/f{1,2,}*", "_hid*/a"]
+
+
+@pytest.mark.parametrize(("by_tasks", "spare_folders"), [(True, 2), (False, 0)])
+@pytest.mark.parametrize("pattern", PATTERNS)
+def test_a_pattern_lists_what_hadoop_matches(spark, tmp_path, monkeypatch, pattern, by_tasks, spare_folders):
+    monkeypatch.setattr(listing, "SPARE_FOLDERS", spare_folders)
+    contents = random_tree(4, 600)
+    root = plant(tmp_path, contents)
+    filesystem, location = files.locate(spark, f"{root}/{pattern}")
+    matches = [status.getPath().toString().removeprefix(f"file:{root}/") for status in filesystem.globStatus(location)]
+    expected = [
+        (f"{root}/{name}", name.removeprefix(match).rpartition("/")[0].lstrip("/"))
+        for match in matches
+        for name in contents
+        if f"{name}/".startswith(f"{match}/") and visible([name[pattern.startswith("_") :]])
+    ]
+    assert expected
+    assert_rows(listing.list_files(spark, f"{root}/{pattern}", by_tasks).frame.select("path", "folder"), expected)
+
+
+def test_tasks_follow_a_pattern_into_no_folder_that_cannot_match(spark, tmp_path, monkeypatch):
+    names = ["2024/03/a.txt", "2024/03/b.log", "2024/03/old/c.txt", "2024/_temporary/d.txt", "notes/03/e.txt"]
+    root = plant(tmp_path, dict.fromkeys(names, b"x"))
+
+    class Guarded(files.Store):
+        def entries(self, folder):
+            if folder.removeprefix(root) not in ("", "/2024", "/2024/03"):
+                raise OSError(f"{folder} was opened")
+            return super().entries(folder)
+
+    monkeypatch.setattr(listing, "Store", Guarded)
+    for name in ("folder_entries", "require_input"):
+        monkeypatch.delattr(files, name)
+    assert_rows(read_lines(spark, f"{root}/20??/*/*.txt"), [("a.txt", "x")])
+
+
+def test_a_file_that_a_pattern_reaches_in_several_ways_is_read_once(spark, tmp_path):
+    assert_rows(read_tree(spark, plant(tmp_path, {"a/b/c": b"x"}) + "/{a,a/b,?}"), [("b", "c", "x")])
+
+
+def test_a_pattern_must_match_something_if_only_an_empty_folder(spark, tmp_path, either_reader):
+    root = plant(tmp_path, {"a": b"x", "empty/_SUCCESS": b""})
+    assert rows_of(read_lines(spark, f"{root}/e*")) == []
+    for pattern in ("b*", "a/*", "nowhere/*"):
+        with pytest.raises(FileNotFoundError):
+            read_lines(spark, f"{root}/{pattern}")
+
+
+@pytest.mark.parametrize("pattern", ["/a/{b,c", "/a/[b", "/a/[]", "/a/[z-a]", "/a/b\\"])
+def test_a_malformed_pattern_is_refused(pattern):
+    with pytest.raises(ValueError, match="malformed pattern"):
+        PathPattern(pattern)
+
+
 def test_no_name_of_a_plain_compressed_or_misnamed_file_reaches_the_driver(spark, tmp_path, monkeypatch):
     content = "\ufeffone\r\ntwo".encode()
     contents = {
@@ -87,7 +151,11 @@ def test_no_name_of_a_plain_compressed_or_misnamed_file_reaches_the_driver(spark
         "a.bz2": bz2.compress(content),
         "a.deflate": zlib.compress(content),
         "a.zst": pa.compress(content, "zstd", asbytes=True),
+        "a.lz4": pa.compress(content, "lz4", asbytes=True),
+        "chunks.lz4": in_chunks([[content[:2], content[2:7]], [content[7:]]], "lz4_raw"),
+        "chunks.snappy": in_chunks([[content[:2], content[2:7]], [content[7:]]], "snappy"),
         "misnamed.gz": content,
+        "misnamed.lz4": content,
     }
     root = plant(tmp_path, contents)
     with monkeypatch.context() as patched:
@@ -97,15 +165,34 @@ def test_no_name_of_a_plain_compressed_or_misnamed_file_reaches_the_driver(spark
     assert_rows(lines, [(name, line) for name in contents for line in ("one", "two")])
 
 
-@pytest.mark.parametrize("codec", ["lz4", "snappy", "bzip2"])
-def test_formats_that_take_hadoop_are_read_beside_the_others(spark, lines_of, tmp_path, codec):
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_tasks_unpack_the_chunks_that_spark_writes(spark, lines_of, tmp_path, codec):
+    rng = random.Random(5)
+    # A line that overflows the writer's buffer becomes a group of several chunks.
+    texts = ["é" * 9_000_000, *(f"line {n}" for n in range(60_000)), rng.randbytes(400_000).hex(), ""]
+    lines_of(texts).coalesce(1).write.text(str(tmp_path / "full"), compression=codec)
+    lines_of([]).write.text(str(tmp_path / "empty"), compression=codec)
+    assert sorted(line for _, line in rows_of(read_lines(spark, str(tmp_path)))) == sorted(texts)
+
+
+@pytest.mark.parametrize(("extension", "codec"), [("lz4", "lz4_raw"), ("snappy", "snappy")])
+def test_a_file_that_ends_within_a_group_of_chunks_is_an_error(tmp_path, extension, codec):
+    whole = in_chunks([[b"one\n" * 9, b"two\n"]], codec)
+    for size in range(4, len(whole)):
+        piece = blocks.Piece(f"{plant(tmp_path, {'a': whole[:size]})}/a", size, 0, size, extension, False)
+        with pytest.raises(OSError, match="ends within a chunk"):
+            list(blocks.read_piece(files.Store("file:"), piece))
+
+
+@pytest.mark.parametrize(("codec", "by_hadoop"), [("lz4", 0), ("snappy", 0), ("bzip2", 1)])
+def test_only_a_large_bzip2_file_is_left_to_hadoop(spark, lines_of, tmp_path, codec, by_hadoop):
     texts = [f"line {n}" for n in range(300)]
     lines_of(texts).coalesce(1).write.text(str(tmp_path / "in" / "day=1"), compression=codec)
     root = plant(tmp_path / "in", {"a": b"plain", "b.snappy": b"misnamed"})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.MonkeyPatch.context() as patched:
         patched.setattr(text, "OPEN_COST_BYTES", 0)
         lines = read_tree(spark, root).drop("file_name")
-        assert len(lines.inputFiles()) == 1
+        assert len(lines.inputFiles()) == by_hadoop
         assert_rows(lines, [("", "plain"), ("", "misnamed"), *(("day=1", line) for line in texts)])
 
 
