@@ -18,7 +18,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby, islice
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,7 +34,7 @@ DELETE, INSERT, KEEP, REROLE = "D", "I", "K", "R"
 COSTS = {DELETE: 3, INSERT: 2, KEEP: 0, REROLE: 2}
 # What a truncated row adds unless it is deleted.
 TRUNCATED_COST = 1
-BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
+FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 # The initials of the roles that may follow one another.
 LEGAL_NEIGHBOURS = ("su", "ua", "au")
 
@@ -47,15 +47,18 @@ END_COSTS = (0, 2 * COSTS[INSERT], COSTS[INSERT], 0)
 # The largest conversation that is gathered in one row, counting so many bytes for each turn besides its strings.
 GATHERED_BYTES = 4 << 20
 _TURN_BYTES = 64
+# A report sums up so many steps of a conversation at a time, wherever they are, before the sums meet.
+SECTION_STEPS = 256
 
 # The search sees a row as one letter: the initial of its role, in upper case if it is truncated, or one of these.
 OTHER_ROLE, MUST_GO = "o", "-"
 
 _PLAN = "array<struct<edit: string, row: int, role: string>>"
 _ARROW_PLAN = pa.list_(pa.struct({"edit": pa.string(), "row": pa.int32(), "role": pa.string()}))
-_REPORT = (
-    "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
-    "audit string, repaired_sha256 string"
+_SUMS = (*FAULTS, "illegal", "cost", "turns")
+_JOINED = (
+    "conv_id long, blank long, duplicate long, truncated long, illegal long, cost long, turns long, "
+    "first_turn long, last_turn long, audit string, repaired_sha256 string"
 )
 
 
@@ -82,53 +85,80 @@ def repair_conversations(turns: DataFrame, gathered_bytes: int = GATHERED_BYTES)
 
     :param gathered_bytes: a larger conversation is spread over many tasks. The edits are the same.
     """
-    filled = (F.coalesce(F.make_valid_utf8(name), F.lit(" ")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *filled)
-    size = F.sum(F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES)
-    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"), size.alias("size"))
-    number = F.monotonically_increasing_id().alias("number")
-    large = checkpoint(sizes.where(F.col("size") > gathered_bytes).select("conv_id", "n_rows", number))
-    if not large.rows:
-        return _repair_gathered(rows)
-    ordinary, spread = (lookup(rows, large, "conv_id", how, match_nulls=True) for how in ("left_anti", "inner"))
-    return _repair_gathered(ordinary).union(_repair_spread(spread))
+    ordinary, large = _by_size(turns, gathered_bytes)
+    edits = _repair_gathered(ordinary).select("conv_id", F.inline_outer("steps"))
+    return edits if large is None else edits.union(_repair_spread(large))
+
+
+def audit_conversations(turns: DataFrame, gathered_bytes: int = GATHERED_BYTES) -> DataFrame:
+    """The `repair_report` of `repair_conversations`, for which an ordinary conversation is shuffled only once.
+
+    Built-in expressions sum it up in the row in which it was repaired, so its texts never reach Python.
+    """
+    ordinary, large = _by_size(turns, gathered_bytes)
+    digest = F.sha2(F.coalesce("text", F.lit(b"")), 256)
+    report = _report(_summed_up(_repair_gathered(ordinary)).withColumn("repaired_sha256", digest))
+    return report if large is None else report.union(repair_report(_repair_spread(large)))
 
 
-def repair_report(edits: DataFrame) -> DataFrame:
+def repair_report(edits: DataFrame, section_steps: int = SECTION_STEPS) -> DataFrame:
     """Sum up `repair_conversations` in one row per conversation.
 
     The columns are ``conv_id``; ``gaps``, the unused turn numbers between the first and the last; ``blank``,
     ``duplicate`` and ``truncated``, the rows with each fault; ``illegal``, the neighbouring rows whose roles were not
     `LEGAL_NEIGHBOURS`; the ``cost``; ``audit``, the edits in order; and ``repaired_sha256``, the digest of the repaired
-    turns as lines of ``role:text``. A digest can only be taken in order, so each conversation streams through one task,
-    which keeps nothing of it but the audit.
+    turns as lines of ``role:text``.
+
+    Sections of `section_steps` are summed up all over the cluster. A digest can only be taken in order, so the sections
+    of a conversation then stream through one task, which keeps nothing of them but the audit.
     """
 
-    def report(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        steps = (step for rows in slices for step in zip(*map(to_python, rows.columns)))
-        reports = (_sum_up(conv_id, own) for conv_id, own in groupby(steps, itemgetter(0)))
-        while some := list(islice(reports, SLICE_ROWS)):
+    def join(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        sections = (_Section(*fields) for rows in slices for fields in zip(*map(to_python, rows.columns)))
+        joined = (_join_sections(conv_id, own) for conv_id, own in groupby(sections, attrgetter("conv_id")))
+        while some := list(islice(joined, SLICE_ROWS)):
             yield to_columns(some, len(some[0]))
 
-    in_order = edits.repartition("conv_id").sortWithinPartitions("conv_id", "step")
-    return map_tasks(in_order.select("conv_id", "edit", "role", "text", "turn", "old_role", "fault"), report, _REPORT)
+    section = F.floor(F.col("step") / section_steps).alias("section")
+    step = F.struct("step", "edit", "role", "text", "turn", "old_role", "fault")
+    summed = _summed_up(edits.groupBy("conv_id", section).agg(F.sort_array(F.collect_list(step)).alias("steps")))
+    in_order = summed.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    return _report(map_tasks(in_order.withColumn("sums", F.struct(*_SUMS)).select(*_Section._fields), join, _JOINED))
+
+
+def _by_size(turns: DataFrame, gathered_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary conversations, and those of the large ones, if there are any."""
+    filled = (F.coalesce(F.make_valid_utf8(name), F.lit(" ")).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *filled)
+    size = F.sum(F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES)
+    sizes = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"), size.alias("size"))
+    number = F.monotonically_increasing_id().alias("number")
+    large = checkpoint(sizes.where(F.col("size") > gathered_bytes).select("conv_id", "n_rows", number))
+    if not large.rows:
+        return rows, None
+    return tuple(lookup(rows, large, "conv_id", how, match_nulls=True) for how in ("left_anti", "inner"))
 
 
 def _repair_gathered(rows: DataFrame) -> DataFrame:
+    """``[conv_id, steps]``, with each conversation's edits in order."""
+
     @F.arrow_udf(_PLAN)
     def plan(letters: pa.Array) -> pa.Array:
-        return pa.array([cheapest_edits(own)[0] for own in to_python(letters)], _ARROW_PLAN)
+        # Most conversations have the same roles and faults as many others, and so the same edits.
+        shapes = letters.dictionary_encode()
+        plans = [cheapest_edits(shape)[0] for shape in to_python(shapes.dictionary)]
+        return pa.array(plans, _ARROW_PLAN).take(shapes.indices)
 
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn"))
     judged = _with_faults(rows.repartition("conv_id").withColumn("copy", copy), F.col("copy") > 1)
     turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "copy", "fault", "letter"))).alias("turns")
     planned = judged.groupBy("conv_id").agg(turns).withColumn("plan", plan(F.array_join("turns.letter", "")))
-    steps = planned.select("conv_id", "turns", F.posexplode_outer("plan").alias("step", "move"))
-    return _edit_rows(steps.withColumn("old", F.get("turns", "move.row")))
+    steps = F.transform("plan", lambda move, step: _edit(step, move, F.get("turns", move["row"])))
+    return planned.select("conv_id", steps.alias("steps"))
 
 
 def _repair_spread(rows: DataFrame) -> DataFrame:
-    """The same for rows that carry their conversation's ``number`` and ``n_rows``, in blocks of √``n_rows``."""
+    """A row per edit, for rows that carry their conversation's ``number`` and ``n_rows``, in blocks of √``n_rows``."""
     # Equal rows are told apart, so that even they can be divided over ranges.
     told_apart = checkpoint(rows.withColumn("copy", F.monotonically_increasing_id())).frame
     placed = sums_before(told_apart, ["number"], ["turn", "role", "text", "copy"], place=F.lit(1))
@@ -148,7 +178,8 @@ def _repair_spread(rows: DataFrame) -> DataFrame:
     # No row has more than two insertions before it.
     moves = moves.withColumns({"step": 3 * F.col("start") + F.col("step"), "row": F.col("move.row")})
     old_rows = judged.select("number", "start", "row", F.struct("turn", "role", "text", "fault").alias("old"))
-    return _edit_rows(moves.join(old_rows.hint("merge"), ["number", "start", "row"], "left"))
+    steps = moves.join(old_rows.hint("merge"), ["number", "start", "row"], "left")
+    return steps.withColumn("done", _edit(*map(F.col, ["step", "move", "old"]))).select("conv_id", "done.*")
 
 
 def _plan_blocks(blocks: DataFrame) -> DataFrame:
@@ -186,38 +217,86 @@ def _with_faults(rows: DataFrame, is_duplicate: Column) -> DataFrame:
     return rows.withColumn("fault", fault).withColumn("letter", letter.otherwise(MUST_GO))
 
 
-def _edit_rows(steps: DataFrame) -> DataFrame:
-    """The result columns from a planned ``move`` and the ``old`` row that it applies to, if any."""
-    return steps.select(
-        "conv_id",
-        F.col("step").cast("long"),
-        "move.edit",
-        F.coalesce("move.role", "old.role").alias("role"),
-        F.coalesce("old.text", F.lit("")).alias("text"),
-        "old.turn",
-        F.col("old.role").alias("old_role"),
-        "old.fault",
+def _edit(step: Column, move: Column, old: Column) -> Column:
+    """A struct of the result columns from a planned `move` and the `old` row that it applies to, if any."""
+    return F.struct(
+        step.cast("long").alias("step"),
+        move["edit"].alias("edit"),
+        F.coalesce(move["role"], old["role"]).alias("role"),
+        F.coalesce(old["text"], F.lit("")).alias("text"),
+        old["turn"].alias("turn"),
+        old["role"].alias("old_role"),
+        old["fault"].alias("fault"),
     )
 
 
-def _sum_up(conv_id: int | None, steps: Iterable[tuple]) -> tuple:
-    faults, audit, digest = Counter(), bytearray(), hashlib.sha256()
-    gaps = illegal = cost = 0
-    last_turn, last_initial, joint = None, None, ""
-    for _, edit, role, text, turn, old_role, fault in steps:
-        audit += edit.encode()
-        cost += COSTS[edit]
-        if edit != DELETE:
-            cost += TRUNCATED_COST * (fault == TRUNCATED)
-            digest.update(f"{joint}{role}:{text}".encode())
-            joint = "\n"
-        if edit != INSERT:
-            faults[fault] += 1
-            illegal += last_initial is not None and last_initial + old_role[:1] not in LEGAL_NEIGHBOURS
-            gaps += 0 if last_turn is None else max(turn - last_turn - 1, 0)
-            last_turn, last_initial = turn, old_role[:1]
-    counts = min(gaps, 2**63 - 1), faults[BLANK], faults[DUPLICATE], faults[TRUNCATED], illegal, cost
-    return conv_id, *counts, audit.decode(), digest.hexdigest()
+class _Section(NamedTuple):
+    """Some consecutive steps of a conversation: their sums, and what must be compared with the sections around them."""
+
+    conv_id: int | None
+    #: the `_SUMS`, of which ``turns`` counts the distinct turn numbers
+    sums: tuple[int, ...]
+    audit: str
+    #: the repaired turns as lines, or none if all are deleted
+    text: bytes | None
+    first_turn: int | None
+    last_turn: int | None
+    #: of the roles before the repair; none if all steps are insertions
+    first_initial: str | None
+    last_initial: str | None
+
+
+def _summed_up(sections: DataFrame) -> DataFrame:
+    """Replace an array of consecutive ``steps`` by the `_SUMS` and the other fields of `_Section`."""
+    initials = F.col("initials")
+
+    def count(items: str, value: str) -> Column:
+        return F.size(F.filter(items, lambda item: item == value)).cast("long")
+
+    kept = F.filter("steps", lambda step: step["edit"] != DELETE)
+    old_initials = F.transform(F.array_compact("steps.old_role"), lambda role: F.left(role, F.lit(1)))
+    illegal = F.filter(initials, lambda own, at: ~F.concat(F.get(initials, at - 1), own).isin(*LEGAL_NEIGHBOURS))
+    prices = (cost * count("steps.edit", edit) for edit, cost in COSTS.items() if cost)
+    lines = F.transform("kept", lambda step: F.concat_ws(":", step["role"], step["text"]))
+    summary = {
+        **{fault: count("steps.fault", fault) for fault in FAULTS},
+        "illegal": F.size(illegal).cast("long"),
+        "cost": sum(prices, TRUNCATED_COST * count("kept.fault", TRUNCATED)),
+        "turns": F.size(F.array_distinct(F.array_compact("steps.turn"))),
+        "audit": F.array_join("steps.edit", ""),
+        "text": F.when(F.size("kept") > 0, F.array_join(lines, "\n").cast("binary")),
+        "first_turn": F.array_min("steps.turn"),
+        "last_turn": F.array_max("steps.turn"),
+        "first_initial": F.get(initials, 0),
+        "last_initial": F.get(initials, F.size(initials) - 1),
+    }
+    listed = sections.withColumns({"kept": kept, "initials": old_initials})
+    return listed.withColumns(summary).drop("steps", "kept", "initials")
+
+
+def _report(conversations: DataFrame) -> DataFrame:
+    """The report's columns from those of whole conversations that are `_summed_up` and have their digest."""
+    unused = F.col("last_turn").cast("decimal(20, 0)") - F.col("first_turn") + 1 - F.col("turns")
+    gaps = F.least(F.zeroifnull(unused), F.lit(2**63 - 1)).cast("long").alias("gaps")
+    return conversations.select("conv_id", gaps, *FAULTS, "illegal", "cost", "audit", "repaired_sha256")
+
+
+def _join_sections(conv_id: int | None, sections: Iterable[_Section]) -> tuple:
+    sums, audit, digest = Counter(), [], hashlib.sha256()
+    first_turn, last_turn, last_initial, joint = None, None, None, b""
+    for section in sections:
+        sums.update(dict(zip(_SUMS, section.sums)))
+        audit.append(section.audit)
+        if section.text is not None:
+            digest.update(joint + section.text)
+            joint = b"\n"
+        if section.first_turn is not None:
+            sums["turns"] -= section.first_turn == last_turn
+            first_turn, last_turn = section.first_turn if first_turn is None else first_turn, section.last_turn
+        if section.first_initial is not None:
+            sums["illegal"] += last_initial is not None and last_initial + section.first_initial not in LEGAL_NEIGHBOURS
+            last_initial = section.last_initial
+    return conv_id, *(sums[name] for name in _SUMS), first_turn, last_turn, "".join(audit), digest.hexdigest()
 
 
 class Move(NamedTuple):

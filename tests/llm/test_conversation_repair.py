@@ -13,9 +13,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from termloom.llm import conversation_repair as repair
-from termloom.llm.conversation_repair import repair_conversations, repair_report, repaired_conversations
+from termloom.llm.conversation_repair import (
+    audit_conversations,
+    repair_conversations,
+    repair_report,
+    repaired_conversations,
+)
 from tests.compare import assert_rows, rows_of
-from tests.llm.texts import with_clashing_columns
+from tests.llm.texts import plan_of, with_clashing_columns
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -120,6 +125,26 @@ def test_odd_conversations_gathered_or_spread(frame, gathered_bytes):
     assert_rows(repair_report(repair_conversations(clashing, gathered_bytes)), reports_of(rows))
 
 
+@pytest.mark.parametrize("section_steps", [1, 3])
+def test_a_report_is_the_same_wherever_its_sections_end(frame, section_steps):
+    rows = odd_turns(300)
+    assert_rows(repair_report(repair_conversations(frame(rows, TURNS)), section_steps), reports_of(rows))
+
+
+def test_an_audit_covers_ordinary_and_large_conversations(frame):
+    rows = odd_turns(100)
+    assert_rows(audit_conversations(frame(rows, TURNS), gathered_bytes=1_000), reports_of(rows))
+
+
+def test_an_audit_shuffles_ordinary_conversations_once(frame):
+    assert plan_of(audit_conversations(frame(odd_turns(9), TURNS))).count("Exchange") == 1
+
+
+def test_gaps_beyond_64_bits_count_as_the_most_that_fit(frame):
+    rows = [(1, -(2**63), "user", "Hi."), (1, 2**63 - 1, "assistant", "Hello.")]
+    assert_rows(audit_conversations(frame(rows, TURNS)).select("gaps", "audit"), [(2**63 - 1, "KK")])
+
+
 def test_a_conversation_with_a_third_of_all_rows_gets_the_same_edits_when_spread(spark, as_if_huge):
     n, lot = F.col("id"), F.pmod(F.xxhash64("id"), F.lit(7))
     turns = spark.range(30_000).select(
@@ -140,3 +165,4 @@ def test_the_repaired_sample_conversations_are_sound(spark, small_tables):
 
 def test_an_empty_table_has_no_rows(frame):
     assert rows_of(repair_report(repair_conversations(frame([], TURNS)))) == []
+    assert rows_of(audit_conversations(frame([], TURNS))) == []
