@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 COMPLETE_MARKER = "_SUCCESS"
 HIDING_MARKS = ("_", ".")
 SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+_STATUS_FIELDS = r"(?s)path=(.*?); isDirectory=(?:true|false; length=(\d+))"
 
 # Tasks carry this module's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,10 +88,7 @@ def store_of(path: str) -> str:
 def entry_at(spark: SparkSession, path: str) -> Entry | None:
     """The file or folder at a path that is taken as it stands, if there is one."""
     filesystem, location = locate(spark, path)
-    if not filesystem.exists(location):
-        return None
-    status, whole = filesystem.getFileStatus(location), filesystem.makeQualified(location).toString()
-    return Entry(whole.removeprefix(store_of(whole)), None if status.isDirectory() else status.getLen())
+    return _entry(filesystem.getFileStatus(location)) if filesystem.exists(location) else None
 
 
 def folder_entries(spark: SparkSession, folder: str) -> list[Entry]:
@@ -204,8 +202,18 @@ def _matches(spark: SparkSession, path: str) -> list[JavaObject]:
     return list(filesystem.globStatus(location) or [])
 
 
+def _entry(status: JavaObject) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.removeprefix(store_of(path)), None if status.isDirectory() else status.getLen())
+
+
 def _entries(spark: SparkSession, statuses: JavaObject) -> list[Entry]:
-    """An array of Hadoop's ``FileStatus``, fetched from the JVM in one call rather than three for each."""
+    """An array of Hadoop's ``FileStatus``, fetched from the JVM in one call rather than four for each.
+
+    Where the text of that call does not account for them all, as a store may word it otherwise, each is asked.
+    """
     described = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses)
-    fields = re.findall(r"(?s)path=(.*?); isDirectory=(?:true|false; length=(\d+))", described)
+    fields = re.findall(_STATUS_FIELDS, described)
+    if len(fields) != len(statuses):
+        return [_entry(status) for status in statuses]
     return [Entry(path.removeprefix(store_of(path)), int(length) if length else None) for path, length in fields]

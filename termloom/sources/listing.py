@@ -51,7 +51,7 @@ def list_files(spark: SparkSession, path: str, by_tasks: bool = True, **totals:
 
     ``path`` has no scheme or host. ``folder`` is the way from the given or matching folder down to the file, and is
     empty at the top. A name that starts with ``_`` or ``.`` hides a file, or a sub-folder, which is then not even
-    opened. A file that a pattern reaches in several ways is listed once. The driver looks up only the first folder.
+    opened. A file that a pattern reaches in several ways is listed once. The driver only finds the start.
 
     :param by_tasks: off for a store that Arrow cannot reach, which the driver must list through Hadoop.
     :param totals: aggregates to take over the files.

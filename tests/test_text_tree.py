@@ -65,6 +65,12 @@ def test_the_listing_has_every_visible_file_once(spark, tmp_path, monkeypatch, b
     assert (listed.rows, listed.totals["size"]) == (len(expected), sum(row[-1] for row in expected))
 
 
+def test_a_store_that_describes_its_files_in_unknown_words_loses_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_STATUS_FIELDS", "(no such) (wording)")
+    root = plant(tmp_path, {"a": b"xy", "b/c": b""})
+    assert sorted(files.folder_entries(spark, root)) == [(f"{root}/a", 2), (f"{root}/b", None)]
+
+
 def test_a_job_lists_each_folder_once_and_only_in_tasks(spark, tmp_path, monkeypatch):
     contents, log = random_tree(2, 200), str(tmp_path / "log")
     root = plant(tmp_path / "in", contents)
