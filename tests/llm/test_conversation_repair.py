@@ -21,6 +21,7 @@ from termloom.llm.conversation_repair import (
 )
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import plan_of, with_clashing_columns
+from tests.test_recovery import lose_some_map_outputs
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -131,9 +132,12 @@ def test_a_report_is_the_same_wherever_its_sections_end(frame, section_steps):
     assert_rows(repair_report(repair_conversations(frame(rows, TURNS)), section_steps), reports_of(rows))
 
 
-def test_an_audit_covers_ordinary_and_large_conversations(frame):
+def test_an_audit_covers_ordinary_and_large_conversations_though_an_executor_is_lost(spark, frame):
     rows = odd_turns(100)
-    assert_rows(audit_conversations(frame(rows, TURNS), gathered_bytes=1_000), reports_of(rows))
+    report = audit_conversations(frame(rows, TURNS), gathered_bytes=1_000)
+    assert_rows(map(tuple, report.collect()), reports_of(rows))
+    assert lose_some_map_outputs(spark) > 0
+    assert_rows(map(tuple, report.collect()), reports_of(rows))
 
 
 def test_an_audit_shuffles_ordinary_conversations_once(frame):
