@@ -9,6 +9,9 @@ upper bound on the score.
 
 A pair is dropped as soon as a bound falls below the query's k-th best score so far. The first bound takes a few long
 segments, each later one shorter segments, and only the pairs that survive them all are scored, in whole numbers.
+
+Bounds are tight where components vary little within a segment, and those of an embedding come in no such order. A
+rotation changes no product, so summaries are taken after one that turns the queries' main directions into means.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,8 @@ _STEP_PAIRS = 1 << 18
 _PICKING_COST = 32
 _PICKED_COMPONENTS = 1 << 17
 _BATCH_BYTES = 4 << 20
+# Rotating a row costs as much as meeting a query for each component, so it takes so many times more queries to pay.
+_ROTATION_COST = 2
 # Room for floating-point error in a bound, as a share of the product of the two lengths.
 _SLACK = 1e-9
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -112,14 +118,39 @@ def _sound(vectors: DataFrame) -> DataFrame:
 def summaries(vectors: np.ndarray) -> list[np.ndarray]:
     """The summaries of each row of a matrix, from the coarsest to the finest."""
     count, width = vectors.shape
-    levels, length = [], width
-    while not levels or length > 2:
-        length = max(math.ceil(length / REFINEMENT), 2)
+    levels = []
+    for length in _segment_lengths(width):
         segments = np.pad(vectors.astype(float), [(0, 0), (0, -width % length)]).reshape(count, -1, length)
         levels.append(math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)]))
     return levels
 
 
+def smoothing_rotation(vectors: np.ndarray) -> np.ndarray:
+    """An orthogonal matrix that puts as much of these rows as it can into the means of the coarsest segments.
+
+    Their next strongest directions go into the means of finer segments, and only the weakest into deviations.
+    """
+    width, floats = vectors.shape[1], vectors.astype(float)
+    inner_cuts = (cut for length in [*_segment_lengths(width), 1] for cut in range(length, width, length))
+    # The steps at the cuts of a level span the vectors that are constant on each of its segments.
+    steps = np.arange(width)[:, None] < list(dict.fromkeys([width, *inner_cuts]))
+    strongest_first = np.linalg.eigh(floats.T @ floats).eigenvectors[:, ::-1]
+    return strongest_first @ np.linalg.qr(steps.astype(float)).Q.T
+
+
+def _segment_lengths(width: int) -> list[int]:
+    length = max(math.ceil(width / REFINEMENT), 2)
+    return [length, *_segment_lengths(length)] if length > 2 else [length]
+
+
+def _components(rows: pa.RecordBatch, width: int) -> np.ndarray:
+    """The vectors padded or cut to the `width` of the queries, beyond which nothing adds to a score."""
+    cut = pc.list_slice(rows["vector"], 0, width)
+    components = np.zeros((len(rows), width), np.int64)
+    components[np.arange(width) < np.diff(list_bounds(cut))[:, None]] = cut.flatten().to_numpy()
+    return components
+
+
 @dataclass(frozen=True)
 class _Vectors:
     ids: np.ndarray
@@ -128,12 +159,9 @@ class _Vectors:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch, width: int) -> _Vectors:
-        """The rows padded or cut to the `width` of the queries, beyond which nothing adds to a score."""
-        cut = pc.list_slice(rows["vector"], 0, width)
-        components = np.zeros((len(rows), width), np.int64)
-        components[np.arange(width) < np.diff(list_bounds(cut))[:, None]] = cut.flatten().to_numpy()
-        levels = summaries(components)
+    def of(cls, rows: pa.RecordBatch, width: int, rotation: np.ndarray | None) -> _Vectors:
+        components = _components(rows, width)
+        levels = summaries(components if rotation is None else components.astype(float) @ rotation)
         return cls(rows["vec_id"].to_numpy(), components, levels, np.linalg.norm(levels[0], axis=1))
 
 
@@ -147,8 +175,11 @@ class SegmentSearch:
         self.n_scored = 0
         self._k = k
         self._width = max(int(np.diff(list_bounds(block["vector"])).max()), 1)
+        pays = len(block) >= _ROTATION_COST * self._width
+        rotation = smoothing_rotation(_components(block, self._width)) if pays else None
+        self._vectors = partial(_Vectors.of, width=self._width, rotation=rotation)
         firsts = range(0, len(block), _STEP_QUERIES)
-        self._queries = {first: _Vectors.of(block.slice(first, _STEP_QUERIES), self._width) for first in firsts}
+        self._queries = {first: self._vectors(block.slice(first, _STEP_QUERIES)) for first in firsts}
         # Nothing can be pruned before there is a threshold, so steps start small and double.
         self._step_rows = k + 1
 
@@ -156,7 +187,7 @@ class SegmentSearch:
         # One of a group's smallest ids may be the query's own.
         batch = without_surplus_copies(batch, "vec_id", self._k + 1)
         while len(batch):
-            rows, batch = _Vectors.of(batch[: self._step_rows], self._width), batch[self._step_rows :]
+            rows, batch = self._vectors(batch[: self._step_rows]), batch[self._step_rows :]
             self._step_rows = min(2 * self._step_rows, _STEP_PAIRS // max(_STEP_QUERIES, self._width) + 1)
             for first, queries in self._queries.items():
                 thresholds = self.leaders.thresholds[first : first + _STEP_QUERIES]

@@ -16,6 +16,7 @@ from termloom.llm.vector_search import (
     NEAREST_EMBEDDINGS_SQL,
     SegmentSearch,
     nearest_embeddings,
+    smoothing_rotation,
     summaries,
     top_inner_products,
 )
@@ -63,6 +64,36 @@ def test_few_pairs_of_smooth_vectors_are_scored():
     assert search.n_scored < 0.01 * scores.size
 
 
+@settings(deadline=None, database=None)
+@given(arrays(np.int64, st.tuples(st.integers(1, 9), st.integers(1, 70))))
+def test_a_rotation_changes_no_product_whatever_it_was_made_for(vectors):
+    rotation = smoothing_rotation(vectors)
+    assert np.abs(rotation @ rotation.T - np.eye(vectors.shape[1])).max() < 1e-12
+
+
+def test_few_pairs_are_scored_where_unordered_components_have_a_few_main_directions():
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-30, 31, (20_000, 4)) @ rng.integers(-5, 6, (4, 50)) + rng.integers(-9, 10, (20_000, 50))
+    rows = pa.record_batch({"vec_id": np.arange(len(vectors)), "vector": list(vectors)})
+    search = SegmentSearch(rows[:300], k=5)
+    search.add(rows)
+    scores = vectors[:300].astype(float) @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert search.leaders.entries()[1].tolist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+    assert search.n_scored < 0.005 * scores.size
+
+
+@pytest.mark.parametrize("scale", [0, 1, 2**29, 2**61])
+def test_rotated_bounds_lose_no_tie_at_any_scale(scale):
+    rng = random.Random(scale)
+    rows = [(n, [scale * rng.randint(-1, 1) + (scale and rng.randint(0, 1)) for _ in range(5)]) for n in range(300)]
+    batch = pa.record_batch(dict(zip(["vec_id", "vector"], zip(*rows))))
+    search = SegmentSearch(batch[:60], k=5)
+    search.add(batch.take(rng.sample(range(300), 300)))
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in best_by_scoring_all(rows[:60], rows, 5)]
+    assert list(zip(*search.leaders.entries())) == expected
+
+
 @pytest.mark.parametrize(("k", "block_bytes"), [(1, BLOCK_BYTES), (5, BLOCK_BYTES), (5, 3_000)])
 def test_ties_and_a_vector_that_a_third_of_all_rows_have(spark, vectors_of, k, block_bytes):
     rng = random.Random(k)
