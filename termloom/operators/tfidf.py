@@ -72,7 +72,8 @@ def weight_matrix(docs: DataFrame, idfs: Sized) -> DataFrame:
 
 def unit_vectors(docs: DataFrame, idfs: Sized) -> DataFrame:
     """`weight_matrix` with every document scaled to length one: ``[doc_id, term_id, unit_weight, norm]``."""
-    matrix = checkpoint(weight_matrix(docs, idfs).select("doc_id", "term_id", "weight")).frame
+    # With a document's terms in one place, a task that sums by document holds only its own share of them.
+    matrix = checkpoint(weight_matrix(docs, idfs).select("doc_id", "term_id", "weight").repartition("doc_id")).frame
     norms = matrix.groupBy("doc_id").agg(
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("n_terms")
     )
