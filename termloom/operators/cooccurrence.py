@@ -31,7 +31,7 @@ from termloom.functions.columns import after, each_below, histogram, sum_if
 from termloom.functions.tokens import Tokenizer, terms
 from termloom.operators.counts import terms_in_context
 from termloom.plans.joins import lookup
-from termloom.plans.sized import Sized, checkpoint
+from termloom.plans.sized import Sized, checkpoint, store
 
 # Up to this many pairs per core, all cells of a task fit into its memory.
 MODEST_PAIRS_PER_CORE = 2_000_000
@@ -119,11 +119,26 @@ def marginals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return margins.select(*by, F.col("term").alias("w1"), F.col("starts").alias("marginal"))
 
 
-def with_margins(cells: DataFrame, margins: Sized) -> DataFrame:
+def with_margins(cells: DataFrame, margins: Sized, how: str = "inner") -> DataFrame:
     """Add to each cell ``id1`` and ``starts`` of its first term, and ``id2`` and ``ends`` of its second."""
     firsts = margins.select(F.col("term").alias("w1"), F.col("term_id").alias("id1"), "starts")
     seconds = margins.select(F.col("term").alias("w2"), F.col("term_id").alias("id2"), "ends")
-    return lookup(lookup(cells, firsts, "w1", load="starts"), seconds, "w2", load="ends")
+    return lookup(lookup(cells, firsts, "w1", how, load="starts"), seconds, "w2", how, load="ends")
+
+
+def stored_with_margins(cells: DataFrame, margins: Sized, *columns: Column | str) -> Sized:
+    """These `columns` of `with_margins`, stored.
+
+    Most cells lie between common terms. So where the vocabulary is too large to broadcast, its commonest part still
+    is, and only the cells with a rarer term are shuffled.
+    """
+    if margins.fits_broadcast or not (common := margins.heaviest("cnt")).rows:
+        return store(with_margins(cells, margins).select(*columns))
+    pending = F.when(F.col("id1").isNull() | F.col("id2").isNull(), F.struct(*cells.columns)).alias("_pending")
+    tried = store(with_margins(cells, common, "left").select(*columns, pending))
+    is_done = F.col("_pending").isNull()
+    rest = store(with_margins(tried.frame.where(~is_done).select("_pending.*"), margins).select(*columns))
+    return tried.derive(tried.frame.where(is_done).drop("_pending").union(rest.frame))
 
 
 def with_relative_frequency(cells: DataFrame, margins: Sized) -> DataFrame:

@@ -76,6 +76,19 @@ class Sized:
     def where(self, condition: Column) -> Sized:
         return self.derive(self.frame.where(condition))
 
+    def heaviest(self, load: str) -> Sized:
+        """The rows whose positive `load` reaches the lowest power of two that leaves few enough to broadcast."""
+        level = F.floor(F.log2(load))
+        levels = self.frame.groupBy(level).agg(*_metrics(self.frame, {})).collect()
+        kept = Sized(self.frame.limit(0), 0, 0, self.totals)
+        for lowest, rows, payload in sorted(levels, reverse=True):
+            n_bytes = kept.bytes + payload + rows * _ROW_OVERHEAD_BYTES
+            wider = Sized(self.frame.where(level >= lowest), kept.rows + rows, n_bytes, self.totals)
+            if not wider.fits_broadcast:
+                break
+            kept = wider
+        return kept
+
 
 def bounded(frame: DataFrame, rows: int, numbers_per_row: int) -> Sized:
     """Size a frame of numbers without computing it, from a measured bound on its rows."""

@@ -21,12 +21,14 @@ from termloom.operators.cooccurrence import (
     only_terms,
     pair_counts,
     spaced,
+    stored_with_margins,
     symmetric_counts,
     term_margins,
     with_margins,
 )
 from termloom.operators.counts import watch_list
 from termloom.operators.tfidf import idf_table
+from termloom.operators.ties import TIE_BREAK, Neighbourhoods
 from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.ranking import with_ids
 from termloom.plans.sized import Sized, bounded, checkpoint, spread_small_input, store
@@ -142,7 +144,8 @@ def term_communities(
     """
     lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
     vocabulary = checkpoint(with_ids(term_margins(lines), "term", "term_id"))
-    cells = with_margins(symmetric_counts(lines, with_diagonal=False), vocabulary)
+    counts = symmetric_counts(lines, with_diagonal=False).select("w1", "w2", "cnt")
+    cells = stored_with_margins(counts, vocabulary, "id1", "id2", "cnt").frame
     both_ways = F.stack(F.lit(2), "id1", "id2", "id2", "id1").alias("node", "other")
     edges = cells.select(both_ways, F.col("cnt").alias("weight"))
     found = louvain(edges, resolution, min_gain).select(F.col("node").alias("term_id"), "community")
@@ -168,22 +171,21 @@ def louvain(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.005)
     total_weight = float(graph.totals["weight"] or 1)
     membership = None
     while True:
-        with RepeatedLookup(graph.frame, "other") as neighbours:
+        with Neighbourhoods(graph) as neighbours:
             moves, gain = _move_nodes(neighbours, total_weight, resolution, min_gain)
-        if membership is None:
-            membership = moves
-        else:
-            membership = checkpoint(_relabel(membership.frame, "community", moves))
-        if gain < min_gain:
-            return membership
-        merged = _relabel(_relabel(graph.frame, "node", moves), "other", moves)
-        graph = store(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+            if membership is None:
+                membership = moves
+            else:
+                membership = checkpoint(_relabel(membership.frame, "community", moves))
+            if gain < min_gain:
+                return membership
+            merged = _relabel(neighbours.ties(moves.frame).withColumnRenamed("target", "other"), "node", moves)
+            graph = store(merged.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
 
 
-def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
+def _move_nodes(edges: Neighbourhoods, total_weight: float, resolution: float, min_gain: float) -> tuple[Sized, float]:
     """Start with every node alone and sweep while it pays. Gives the best membership and its gain in modularity."""
-    degrees = edges.rows.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = checkpoint(degrees.withColumn("community", F.col("node")))
+    members = edges.nodes.select("node", "degree", F.col("node").alias("community"))
     first = best = _sweep(edges, members, total_weight, resolution, uphill_only=True)
     one_in = 1
     while best.totals["movers"]:
@@ -202,20 +204,16 @@ def _move_nodes(edges: RepeatedLookup, total_weight: float, resolution: float, m
 
 
 def _sweep(
-    edges: RepeatedLookup, members: Sized, total_weight: float, resolution: float, uphill_only: bool = False
+    edges: Neighbourhoods, members: Sized, total_weight: float, resolution: float, uphill_only: bool = False
 ) -> Sized:
     """Add each node's best ``proposal`` to ``[node, degree, community]``, and total the present ``modularity``."""
-    seen = edges.join(members.select(F.col("node").alias("other"), F.col("community").alias("target")))
-    is_loop = F.col("node") == F.col("other")
-    staying = members.frame.select("node", F.col("community").alias("target"))
-    ties = (
-        seen.select("node", "target", "weight", F.when(~is_loop, F.col("weight")).alias("pull"))
-        .unionByName(staying, allowMissingColumns=True)
-        .groupBy("node", "target")
-        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.zeroifnull(F.sum("pull")).alias("pull"))
-    )
-    volumes = members.frame.groupBy(F.col("community").alias("target")).agg(F.sum("degree").alias("volume"))
-    options = lookup(lookup(ties, members, "node", load="degree"), members.derive(volumes), "target", load="volume")
+    volumes = members.frame.groupBy("community").agg(F.sum("degree").alias("volume"))
+
+    def lot(community: str) -> Column:
+        return bucket(1 << 20, F.col(community).cast("long")) / (1 << 20)
+
+    described = lookup(members.frame, members.derive(volumes), "community").withColumn("lot", lot("community"))
+    options = lookup(edges.options(described, resolution / total_weight), members, "node", load="degree")
 
     degree, volume, own = F.col("degree"), F.col("volume"), F.col("target") == F.col("community")
 
@@ -223,7 +221,7 @@ def _sweep(
         return degree * (resolution / total_weight) * others
 
     appeal = F.col("pull") - by_chance(F.when(own, volume - degree).otherwise(volume))
-    tie_break = F.when(own, 1.0).otherwise(bucket(1 << 20, "target") / (1 << 20)) * 1e-6
+    tie_break = F.when(own, 1.0).otherwise(lot("target")) * TIE_BREAK
     choice = F.col("target")
     if uphill_only:
         # Two lone nodes that choose each other would only swap places, so the heavier one waits.
