@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.columns import bucket
 from termloom.sources import files
+from termloom.sources.shards import can_write_in_place, write_in_place
 from termloom.sources.text import write_lines
 
 
@@ -60,15 +61,16 @@ def write_sorted(rows: DataFrame, path: str, layout: Layout) -> None:
 def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int) -> None:
     """Write exactly `shards` sorted files, with all rows of a term (the first key) in the same one.
 
-    A file has a single writer, so choose the number of shards to suit the size of the output. To leave the
-    writers as little as possible, all cores sort, format and number the lines, and a writer only has to put
-    the numbered runs one after another.
+    All cores sort and format the lines, and on a mounted file system they all write them, each its own stretch of
+    every file. Other stores allow a file a single writer, so choose the number of shards to suit the output there.
     """
     require_shards(shards)
-    numbered = rows.orderBy(*layout.order).select(
-        shard_of(layout.keys[0], shards).alias("shard"), F.monotonically_increasing_id().alias("place"), layout.format()
-    )
-    write_lines(numbered.repartitionById(shards, "shard").sortWithinPartitions("place"), path, min_files=shards)
+    lines = rows.orderBy(*layout.order).select(shard_of(layout.keys[0], shards).alias("shard"), layout.format())
+    if can_write_in_place(rows.sparkSession, path):
+        write_in_place(lines, path, shards)
+    else:
+        numbered = lines.withColumn("place", F.monotonically_increasing_id())
+        write_lines(numbered.repartitionById(shards, "shard").sortWithinPartitions("place"), path, min_files=shards)
 
 
 def shard_of(term: Column | str, shards: int) -> Column:
