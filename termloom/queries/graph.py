@@ -24,14 +24,14 @@ from termloom.operators.cooccurrence import (
     stored_with_margins,
     symmetric_counts,
     term_margins,
-    with_margins,
 )
 from termloom.operators.counts import watch_list
+from termloom.operators.matrix import SparseMatrix
 from termloom.operators.tfidf import idf_table
 from termloom.operators.ties import TIE_BREAK, Neighbourhoods
 from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.ranking import with_ids
-from termloom.plans.sized import Sized, bounded, checkpoint, spread_small_input, store
+from termloom.plans.sized import Sized, checkpoint, spread_small_input, store
 from termloom.queries import sql
 from termloom.sources.tables import CORPUS_LINES, WATCH_TERMS
 
@@ -75,14 +75,13 @@ def term_centrality(spark: SparkSession, table_dir: str, damping: float = 0.85,
     n_terms = vocabulary.rows
     if n_terms == 0:
         return vocabulary.frame.select("term", F.lit(0.0).alias("score"))
-    cells = with_margins(pair_counts(lines), vocabulary)
-    chances = store(cells.select("id1", "id2", (F.col("cnt") / F.col("starts")).alias("chance"))).frame
+    cells = stored_with_margins(pair_counts(lines), vocabulary, "id1", "id2", "cnt")
 
     state = _store_state(vocabulary.frame, F.lit([1.0] * HISTORY), F.lit([0.0] * HISTORY))
     blend, products = np.eye(HISTORY)[0], np.zeros((HISTORY, HISTORY))
-    with RepeatedLookup(chances, "id1") as steps:
+    with SparseMatrix(cells, long_rows=True) as pairs:
         for number in range(1, MAX_PASSES + 1):
-            state = _step(state, steps, blend, damping)
+            state = _step(state, pairs, blend, damping)
             log.info("centrality pass %d: largest change %.3g", number, state.totals["largest_change"])
             if state.totals["largest_change"] <= tolerance * (1 - damping):
                 named = state.frame.join(vocabulary.select("term_id", "term").hinted, "term_id")
@@ -93,12 +92,12 @@ def term_centrality(spark: SparkSession, table_dir: str, damping: float = 0.85,
     raise RuntimeError(f"term centrality did not converge in {MAX_PASSES} passes")
 
 
-def _step(state: Sized, steps: RepeatedLookup, blend: np.ndarray, damping: float) -> Sized:
+def _step(state: Sized, pairs: SparseMatrix, blend: np.ndarray, damping: float) -> Sized:
     """Take one step of the walk from a `blend` of the recent scores."""
     current = state.frame.withColumn("start", dot("scores", F.lit(blend.tolist())))
-    senders = bounded(current.select(F.col("term_id").alias("id1"), "start"), state.rows, numbers_per_row=2)
-    flows = steps.join(senders).groupBy(F.col("id2").alias("term_id"))
-    inflows = flows.agg(F.sum(F.col("start") * F.col("chance")).alias("inflow"))
+    per_pair = F.array(F.zeroifnull(F.try_divide("start", "starts")))
+    flows = pairs.transpose_times(current.select(F.col("term_id").alias("row"), per_pair.alias("vector")), 1)
+    inflows = flows.select(F.col("column").alias("term_id"), F.col("vector")[0].alias("inflow"))
 
     jump = 1 - damping + damping * float(blend @ state.totals["stranded"]) / state.rows
     score = jump + damping * F.zeroifnull("inflow")
