@@ -36,3 +36,11 @@ def test_many_writers_give_the_bytes_that_a_single_one_does(
     monkeypatch.setattr(keyed_text, "can_write_in_place", lambda *_: False)
     keyed_text.write_sharded(postings, str(tmp_path / "single"), keyed_text.POSTINGS, shards=3)
     assert contents(tmp_path / "by many%20") == contents(tmp_path / "single")
+
+
+def test_indexes_are_compared_without_a_single_writer(spark, frame, tmp_path, no_single_writer):
+    for name, weight, shards in (("old", 1.0, 4), ("new", 2.0, 3)):
+        postings = frame([("a", 1, weight), ("b", 1, 0.5)], "term string, doc_id bigint, weight double")
+        keyed_text.write_sharded(postings, str(tmp_path / name), keyed_text.POSTINGS, shards)
+    differences = jobs.compare_indexes(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert_rows(differences, [("a", 1, "changed", 1.0, 2.0)])
