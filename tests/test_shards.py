@@ -44,3 +44,12 @@ def test_indexes_are_compared_without_a_single_writer(spark, frame, tmp_path, no
         keyed_text.write_sharded(postings, str(tmp_path / name), keyed_text.POSTINGS, shards)
     differences = jobs.compare_indexes(spark, str(tmp_path / "old"), str(tmp_path / "new"))
     assert_rows(differences, [("a", 1, "changed", 1.0, 2.0)])
+
+
+def test_a_run_redoes_stopped_shards_without_a_single_writer(spark, tmp_path, no_single_writer):
+    job = "relative_frequency_sharded_job"
+    (tmp_path / "in").write_text("a b\n")
+    (tmp_path / "run" / job).mkdir(parents=True)
+    (tmp_path / "run" / job / "part-00000-shard.txt").write_text("half a li")
+    jobs.require_finished(jobs.run_jobs(spark, [job], str(tmp_path / "in"), str(tmp_path / "run")))
+    assert sorted(contents(tmp_path / "run" / job)) == [b"", b"a b\t1.0\n"]
