@@ -47,6 +47,17 @@ def lookup(
     return salted_join(rows, table.frame, keys, how, load=load, match_nulls=match_nulls)
 
 
+def lookup_stored(rows: DataFrame, table: Sized, on: str, *, load: str) -> DataFrame:
+    """An inner `lookup` for rows that are cheap to read twice. A key must have one positive `load`.
+
+    Of a table that is too large to broadcast, the heaviest keys still are, so their rows are not shuffled.
+    """
+    if table.fits_broadcast or not (heavy := table.heaviest(load)).rows:
+        return lookup(rows, table, on, load=load)
+    others, light = (lookup(side, heavy.select(on), on, "left_anti") for side in (rows, table.frame))
+    return lookup(rows, heavy, on).union(salted_join(others, light, [on], load=load))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

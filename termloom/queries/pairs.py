@@ -28,14 +28,15 @@ from termloom.operators.cooccurrence import (
     margin_table,
     marginals,
     per_pair,
+    stored_with_margins,
     symmetric_counts,
     with_margins,
     with_relative_frequency,
 )
 from termloom.operators.counts import merge_counts, terms_in_context, watch_list
-from termloom.plans.joins import lookup
+from termloom.plans.joins import lookup, lookup_stored
 from termloom.plans.ranking import pack_blocks, top_per_group
-from termloom.plans.sized import Sized, checkpoint, spread_small_input, store
+from termloom.plans.sized import Sized, checkpoint, spread_small_input
 from termloom.queries import sql
 from termloom.sources.tables import CORPUS_LINES, KEYED_STRIPES, WATCH_TERMS
 
@@ -297,8 +298,8 @@ def similar_terms(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame
     lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
     watched = watch_list(spark.read.schema(WATCH_TERMS).parquet(f"{table_dir}/watch_terms.parquet"))
     margins = margin_table(lines)
-    positive = _with_pmi(cooccurrence.pair_counts(lines), margins).where(F.col("pmi") > 0)
-    matrix = store(positive.select("id1", "id2", "pmi")).frame
+    cells = stored_with_margins(cooccurrence.pair_counts(lines), margins, "id1", "id2", _pmi(margins).alias("pmi"))
+    matrix = cells.frame.where(F.col("pmi") > 0)
     lengths = matrix.groupBy("id1").agg(F.sqrt(F.sum(F.col("pmi") ** 2)).alias("norm"), F.count("*").alias("cells"))
     rows = checkpoint(lengths.join(margins.select(F.col("term_id").alias("id1"), "term").hinted, "id1"))
 
@@ -308,8 +309,9 @@ def similar_terms(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame
     band, slot, unit = F.floor(F.col("place") / width), F.col("place") % width, F.col("pmi") / F.col("norm")
     units = F.array(*(F.sum(F.when(slot == n, unit).otherwise(0.0)) for n in range(width)))
     bands = lookup(matrix, probes, "id1", load="cells").groupBy("id2", band.alias("band")).agg(units.alias("units"))
+    bands = checkpoint(bands.join(margins.select(F.col("term_id").alias("id2"), "ends").hinted, "id2"))
 
-    dots = lookup(matrix, checkpoint(bands), "id2").groupBy("id1", "band")
+    dots = lookup_stored(matrix, bands, "id2", load="ends").groupBy("id1", "band")
     products = F.array(*(F.sum(F.col("pmi") * F.col("units")[n]) for n in range(width)))
     dots = dots.agg(products.alias("dots")).join(rows.hinted, "id1")
     cosines = dots.select("*", F.posexplode_outer("dots").alias("slot", "dot")).select(
@@ -387,7 +389,12 @@ def _in_week(value: str, weeks_away: int, *keys: str) -> Column:
 
 
 def _with_pmi(cells: DataFrame, margins: Sized) -> DataFrame:
-    """`with_margins`, plus ``pmi``: log2 of a cell's count over the count expected of independent terms."""
+    """`with_margins`, plus ``pmi``."""
+    return with_margins(cells, margins).withColumn("pmi", _pmi(margins))
+
+
+def _pmi(margins: Sized) -> Column:
+    """The log2 of a cell's count over the count expected of independent terms."""
     observed = F.col("cnt") * float(margins.totals["pairs"])
     expected = F.col("starts").cast("double") * F.col("ends")
-    return with_margins(cells, margins).withColumn("pmi", F.log2(observed / expected))
+    return F.log2(observed / expected)
