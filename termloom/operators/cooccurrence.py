@@ -189,9 +189,12 @@ class LinePairs:
 
     Making this reads the lines once, to estimate the pairs and to store the blocks of long lines. Each view of the
     pairs reads them a second time, and no line is tokenized twice.
+
+    :param spread: whether to deal the lines of a large input out again, so that no task makes more than about
+        `PAIRS_PER_TASK` pairs. This is for tasks that have to hold all their pairs.
     """
 
-    def __init__(self, lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms):
+    def __init__(self, lines: DataFrame, keep: Sequence[str] = (), tokenize: Tokenizer = terms, spread: bool = False):
         self.keep = list(keep)
         n_bytes, n_terms = F.octet_length("line"), F.size("terms")
         is_ordinary = n_bytes <= LONG_LINE_BYTES
@@ -214,6 +217,9 @@ class LinePairs:
         self._widest = max(MAX_TASKS, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         #: whether Spark's own aggregation can sum them without spilling
         self.is_modest = self.estimate <= MODEST_PAIRS_PER_CORE * self._cores
+        if spread and not self.is_modest:
+            dealt = self._ordinary_lines.select(*keep, "line").repartition(self.tasks_for(self.estimate))
+            self._ordinary = dealt.select(*keep, tokenize("line").alias("span"))
 
     def tasks_for(self, pairs: float) -> int:
         """The number of tasks that so many pairs deserve."""

@@ -57,10 +57,11 @@ def approx_vocabulary_size(spark: SparkSession, table_dir: str, output: str | No
 def approx_stripe_widths(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimate each term's number of distinct followers, to size the matrix in advance: ``[w1, marginal, width]``.
 
-    Only one sketch per term and task is shuffled, never the cells.
+    Only one sketch per term and task is shuffled, never the cells. Spark sorts a task's pairs to build its sketches,
+    so a task gets no more of them than it can sort in memory.
     """
     lines = spread_small_input(spark.read.schema(CORPUS_LINES).parquet(f"{table_dir}/corpus_lines.parquet"))
-    sketched = LinePairs(lines).counted().groupBy("w1").agg(
+    sketched = LinePairs(lines, spread=True).counted().groupBy("w1").agg(
         F.sum("cnt").alias("marginal"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("w2"), STRIPE_PRECISION)).alias("estimate"),
     )
