@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegralType, StructType
 from termloom.functions.columns import after, each_below, histogram, sum_if
 from termloom.functions.tokens import Tokenizer, terms
 from termloom.operators.counts import terms_in_context
-from termloom.plans.joins import lookup
+from termloom.plans.joins import SALT, Salting, lookup
 from termloom.plans.sized import Sized, checkpoint, store
 
 # Up to this many pairs per core, all cells of a task fit into its memory.
@@ -41,6 +41,8 @@ BLOCK_TERMS = 512
 # The pairs of ordinary lines are estimated from their length, at so many bytes per term.
 TYPICAL_TERM_BYTES = 6
 PAIRS_PER_TASK = 4_000_000
+# A task can sum and sort so many cells in memory.
+CELLS_PER_TASK = 1_000_000
 # No shuffle is wider than this, unless the session's are. Tasks then take longer, but hold no more at once.
 MAX_TASKS = 1 << 14
 
@@ -153,6 +155,23 @@ def relative_frequency(lines: DataFrame) -> DataFrame:
     return with_relative_frequency(pair_counts(lines), margins)
 
 
+def merged_relative_frequency(parts: DataFrame) -> DataFrame:
+    """`relative_frequency` from stored ``[w1, w2, cnt]`` in which a cell may have a few rows.
+
+    The rows are shuffled once, by ``w1`` and a salt that ``w2`` picks. That brings together both the rows of a cell,
+    and the cell and the total of its ``w1``.
+    """
+    totals = parts.groupBy("w1").agg(F.sum("cnt").alias("starts"), F.count("*").alias("cells"))
+    margins = checkpoint(totals, cells=F.zeroifnull(F.sum("cells")))
+    usual = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(math.ceil(margins.totals["cells"] / CELLS_PER_TASK), MAX_TASKS), usual)
+    salting, keys = Salting.for_loads(margins.frame, ["w1"], F.col("cells"), tasks), ["w1", SALT]
+    placed = salting.scatter(parts, by=["w2"]).repartition(tasks, *keys)
+    cells = placed.groupBy(*keys, "w2").agg(F.sum("cnt").alias("cnt"))
+    joined = cells.join(salting.replicate(margins.frame).repartition(tasks, *keys).hint("merge"), keys)
+    return joined.select("w1", "w2", "cnt", (F.col("cnt") / F.col("starts")).alias("rel_freq"))
+
+
 def only_terms(lines: DataFrame, vocabulary: Sized, load: str, tokenize: Tokenizer = terms) -> DataFrame:
     """The distinct lines with just their terms that are in `vocabulary`: ``[line, copies]``. Read them with `spaced`.
 

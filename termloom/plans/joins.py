@@ -157,12 +157,12 @@ class Salting:
         hot = loads.select(salts.alias("_salts"), "_hash").where(F.col("_salts") > 1).collect()
         return cls(keys, {key: count for count, key in sorted(hot, reverse=True)})
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, as the column `SALT`."""
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one of its key's salts, as the column `SALT`. Columns `by`, if any, alone decide which."""
         # A retried task must pick the same salts, which rules out random numbers and floating-point sums.
         # The partition number separates exact copies.
         exact = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
-        salt = bucket(F.col("_salts"), F.spark_partition_id(), *exact)
+        salt = bucket(F.col("_salts"), *(by or [F.spark_partition_id(), *exact]))
         return self._counted(rows).select(*rows.columns, F.when(F.col("_salts") > 1, salt).otherwise(0).alias(SALT))
 
     def replicate(self, table: DataFrame) -> DataFrame:

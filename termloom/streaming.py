@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from termloom.functions.columns import utc_day
 from termloom.functions.tokens import index_terms, terms
-from termloom.operators.cooccurrence import pair_counts, per_pair, with_relative_frequency
+from termloom.operators.cooccurrence import merged_relative_frequency, pair_counts, per_pair
 from termloom.operators.counts import terms_in_context, word_count
 from termloom.operators.spans import join_spans
 from termloom.operators.tfidf import index_entries, search_terms, weigh_entries
@@ -124,9 +124,7 @@ class PairFrequencies(StreamJob):
         return stream.select("line").writeStream.foreachBatch(add)
 
     def read(self) -> DataFrame:
-        parts = self.table.parts()
-        margins = checkpoint(parts.groupBy(F.col("w1").alias("term")).agg(F.sum("cnt").alias("starts")))
-        return with_relative_frequency(self._add_up(parts), margins)
+        return merged_relative_frequency(self.table.parts())
 
     @staticmethod
     def _add_up(cells: DataFrame) -> DataFrame:
