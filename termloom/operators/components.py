@@ -8,27 +8,32 @@ from pyspark.sql import functions as F
 from termloom.plans.joins import RepeatedLookup, lookup
 from termloom.plans.sized import Sized, checkpoint
 
+_JOINS_PER_PASS = 3
+
 
 def connected_components(links: DataFrame) -> Sized:
     """For stored ``[node, neighbour]`` links in either direction, the smallest node each reaches: ``[node, root]``.
 
     This is FastSV (Zhang, Azad and Hu 2020). Each node points at a smaller one. In every pass, a node
     and the one it points at take the smallest pointer's pointer among its neighbours and itself. Pointer
-    chains thus halve, and a chain of n links takes about log n passes.
+    chains thus halve, and a chain of n links takes about log n passes. Every broadcast goes through the driver, so
+    the pointers are broadcast only if those of all passes together are small.
     """
     both_ways = links.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
     pointers = checkpoint(both_ways.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("root")))
+    joins = _JOINS_PER_PASS * pointers.rows.bit_length()
 
     def pointers_as(node: str, root: str) -> Sized:
-        return pointers.select(F.col("node").alias(node), F.col("root").alias(root))
+        return pointers.repeated(joins).select(F.col("node").alias(node), F.col("root").alias(root))
 
     with_self_links = both_ways.unionByName(pointers.frame.select("node", F.col("node").alias("neighbour")))
     with RepeatedLookup(with_self_links, "neighbour") as around:
         while pointers.totals.get("changed", pointers.rows):
             two_steps = lookup(pointers_as("neighbour", "next").frame, pointers_as("next", "offer"), "next")
-            best = around.join(pointers.derive(two_steps)).groupBy("node").agg(F.min("offer").alias("offer"))
+            current = pointers_as("node", "root")
+            best = around.join(current.derive(two_steps)).groupBy("node").agg(F.min("offer").alias("offer"))
             takers = F.explode(F.array("node", "root")).alias("node")
-            offers = best.join(pointers.hinted, "node").select(takers, "offer")
+            offers = best.join(current.hinted, "node").select(takers, "offer")
             merged = pointers.frame.unionByName(offers, allowMissingColumns=True).groupBy("node")
             moved = merged.agg(F.min("offer").alias("root"), F.min("root").alias("old"))
             pointers = checkpoint(moved, changed=F.count_if(F.col("root") != F.col("old"))).select("node", "root")

@@ -76,6 +76,10 @@ class Sized:
     def where(self, condition: Column) -> Sized:
         return self.derive(self.frame.where(condition))
 
+    def repeated(self, times: int) -> Sized:
+        """The table as one of so many that a loop joins, which may be broadcast only if they all fit together."""
+        return replace(self, bytes=self.bytes * times)
+
     def heaviest(self, load: str) -> Sized:
         """The rows whose positive `load` reaches the lowest power of two that leaves few enough to broadcast."""
         level = F.floor(F.log2(load))
