@@ -53,3 +53,10 @@ def test_a_run_redoes_stopped_shards_without_a_single_writer(spark, tmp_path, no
     (tmp_path / "run" / job / "part-00000-shard.txt").write_text("half a li")
     jobs.require_finished(jobs.run_jobs(spark, [job], str(tmp_path / "in"), str(tmp_path / "run")))
     assert sorted(contents(tmp_path / "run" / job)) == [b"", b"a b\t1.0\n"]
+
+
+def test_a_stored_index_is_searched_without_a_single_writer(spark, frame, tmp_path, no_single_writer):
+    postings = frame([("a", 1, 1.0), ("b", 1, 0.5), ("c", 2, 3.0)], "term string, doc_id bigint, weight double")
+    keyed_text.write_sharded(postings, str(tmp_path / "index"), keyed_text.POSTINGS, shards=4)
+    searches = frame([(7, "a b")], "search_id bigint, search_text string")
+    assert_rows(jobs.search_index(spark, str(tmp_path / "index"), searches), [(7, 1, 2, 1.5, 1)])
