@@ -60,3 +60,9 @@ def test_a_stored_index_is_searched_without_a_single_writer(spark, frame, tmp_pa
     keyed_text.write_sharded(postings, str(tmp_path / "index"), keyed_text.POSTINGS, shards=4)
     searches = frame([(7, "a b")], "search_id bigint, search_text string")
     assert_rows(jobs.search_index(spark, str(tmp_path / "index"), searches), [(7, 1, 2, 1.5, 1)])
+
+
+def test_an_index_without_postings_has_all_its_files(spark, tmp_path, no_single_writer):
+    (tmp_path / "docs").write_text("1\n2\n")
+    jobs.tfidf_index_job(spark, str(tmp_path / "docs"), str(tmp_path / "index"), shards=4)
+    assert contents(tmp_path / "index") == [b""] * 4 and (tmp_path / "index" / "_SUCCESS").exists()
