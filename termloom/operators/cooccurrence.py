@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from termloom.functions.columns import after, each_below, histogram, sum_if
+from termloom.functions.columns import after, bind, each_below, histogram, sum_if
 from termloom.functions.tokens import Tokenizer, terms
 from termloom.operators.counts import terms_in_context
 from termloom.plans.joins import SALT, Salting, lookup
@@ -175,15 +175,24 @@ def merged_relative_frequency(parts: DataFrame) -> DataFrame:
 def only_terms(lines: DataFrame, vocabulary: Sized, load: str, tokenize: Tokenizer = terms) -> DataFrame:
     """The distinct lines with just their terms that are in `vocabulary`: ``[line, copies]``. Read them with `spaced`.
 
+    A line is not put together again from its terms. It is told the places of those to leave out, which are few.
+
     :param load: the column of the vocabulary that says how common a term is.
     """
-    identity = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
-    tokens = lines.select(*identity, "line").select("high", "low", F.posexplode(tokenize("line")).alias("pos", "term"))
-    kept = lookup(tokens, vocabulary.select("term", load), "term", "left_semi", load=load).groupBy("high", "low")
-    in_order = F.sort_array(F.collect_set(F.struct("pos", "term")))["term"].alias("terms")
-    joined = kept.agg(in_order, F.count("*").alias("tokens"))
-    copies = (F.col("tokens") / F.size("terms")).cast("long")
-    return checkpoint(joined.select(F.array_join("terms", " ").alias("line"), copies.alias("copies"))).frame
+    distinct = lines.groupBy("line").agg(F.count("*").alias("copies"))
+    columns = {"line": F.array_join(tokenize("line"), " "), "_line": F.monotonically_increasing_id()}
+    numbered = checkpoint(distinct.withColumns(columns)).frame.where(F.col("line") != "")
+    tokens = numbered.select("_line", F.posexplode(spaced("line")).alias("pos", "term"))
+    unknown = lookup(tokens, vocabulary.select("term", load), "term", "left_anti", load=load)
+    gaps = unknown.groupBy("_line").agg(F.collect_list("pos").alias("gaps"))
+
+    def without_gaps(held: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(held) - 1), "gaps")
+        return F.array_join(F.transform(places, lambda place: held[place]), " ")
+
+    line = F.when(F.col("gaps").isNull(), F.col("line")).otherwise(bind(spaced("line"), without_gaps))
+    kept = numbered.join(gaps.hint("merge"), "_line", "left").select(line.alias("line"), "copies")
+    return checkpoint(kept).frame.where(F.col("line") != "")
 
 
 def spaced(line: Column | str) -> Column:
