@@ -22,7 +22,7 @@ from termloom.operators.stripes import sorted_pair_counts
 from termloom.operators.tfidf import search_terms, tfidf
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before, top_per_group
-from termloom.plans.sized import Sized, checkpoint, store
+from termloom.plans.sized import Sized, checkpoint, store, tasks_for
 from termloom.sources import files
 from termloom.sources.keyed_text import (
     LETTER_COUNTS,
@@ -49,6 +49,9 @@ EXPORT, CATALOGUE = "export", "catalogue"
 # Sorting reads its input twice, once for a sample. From this size on, storing the counts beats counting again.
 LARGE_BYTES_PER_CORE = 8 << 20
 
+# The postings of an index are estimated from its size, at so many bytes per line.
+TYPICAL_POSTING_BYTES = 30
+
 # Weights this close are equal, however small they are.
 _ABSOLUTE_TOLERANCE = 1e-9
 
@@ -280,7 +283,8 @@ def compare_indexes(spark: SparkSession, old: str, new: str, tolerance: float =
     )
     before, after = F.col("old_weight"), F.col("new_weight")
     listings = F.greatest(F.count(before), F.count(after)).alias("listings")
-    both = old_rows.unionByName(new_rows, allowMissingColumns=True).groupBy("term", "doc_id")
+    tasks, keys = tasks_for(spark, _postings_in(spark, old, new)), ["term", "doc_id"]
+    both = old_rows.unionByName(new_rows, allowMissingColumns=True).repartition(tasks, *keys).groupBy(*keys)
     merged = both.agg(listings, F.max(before).alias("old_weight"), F.max(after).alias("new_weight"))
     status = (
         F.when(F.col("listings") > 1, F.raise_error(F.concat_ws(" ", F.lit("posting listed twice:"), "term", "doc_id")))
@@ -290,3 +294,8 @@ def compare_indexes(spark: SparkSession, old: str, new: str, tolerance: float =
     )
     differences = merged.select("term", "doc_id", status.alias("status"), before, after)
     return checkpoint(differences.where(F.col("status").isNotNull())).frame
+
+
+def _postings_in(spark: SparkSession, *paths: str) -> int:
+    """About how many postings these indexes or shards hold."""
+    return sum(files.count_and_size(spark, path)[1] for path in paths) // TYPICAL_POSTING_BYTES

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import bucket
+from termloom.plans.sized import store, tasks_for
 from termloom.sources import files
 from termloom.sources.shards import can_write_in_place, write_in_place
 from termloom.sources.text import write_lines
@@ -58,14 +59,21 @@ def write_sorted(rows: DataFrame, path: str, layout: Layout) -> None:
     write_lines(rows.orderBy(*layout.order).select(layout.format()), path)
 
 
-def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int) -> None:
+def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int, n_rows: int | None = None) -> None:
     """Write exactly `shards` sorted files, with all rows of a term (the first key) in the same one.
 
     All cores sort and format the lines, and on a mounted file system they all write them, each its own stretch of
     every file. Other stores allow a file a single writer, so choose the number of shards to suit the output there.
+
+    :param n_rows: about how many rows there are, which sets the number of tasks that sort them. Without it, the rows
+        are stored and counted first.
     """
     require_shards(shards)
-    lines = rows.orderBy(*layout.order).select(shard_of(layout.keys[0], shards).alias("shard"), layout.format())
+    files.require_new(rows.sparkSession, path)
+    if n_rows is None:
+        stored = store(rows.select(*dict.fromkeys([*layout.keys, *layout.values, *layout.order])))
+        rows, n_rows = stored.frame, stored.rows
+    lines = _in_order(rows, layout, n_rows).select(shard_of(layout.keys[0], shards).alias("shard"), layout.format())
     if can_write_in_place(rows.sparkSession, path):
         write_in_place(lines, path, shards)
     else:
@@ -113,6 +121,12 @@ def read_checked(spark: SparkSession, paths: Sequence[str], layout: Layout) -> D
     return spark.read.schema("value string").text([files.escaped(path) for path in paths]).where(check).select(*columns)
 
 
+def _in_order(rows: DataFrame, layout: Layout, n_rows: int) -> DataFrame:
+    """Sort about so many rows, in ranges that do not grow with their number."""
+    ranges = rows.repartitionByRange(tasks_for(rows.sparkSession, n_rows), *layout.order)
+    return ranges.sortWithinPartitions(*layout.order)
+
+
 def _require_complete(spark: SparkSession, path: str) -> None:
     if not files.is_complete(spark, path):
         raise FileNotFoundError(f"no complete output at {path}")

@@ -5,11 +5,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from termloom import jobs
+from termloom.incremental import EditableIndex
 from termloom.operators import tfidf
 from termloom.plans import sized
+from termloom.sources import keyed_text
+from termloom.sources.tables import DOC_CHANGES
 from tests.compare import assert_rows
+from tests.samples import at
 
 TASK_ROWS = 300
+POSTING = "term string, doc_id bigint, weight double"
 RECORDS = [(n, " ".join(f"w{n % step} w{n % step}" for step in (2, 7, 11, 97, 101, 103, 499))) for n in range(700)]
 
 
@@ -21,6 +27,23 @@ def small_tasks(request, monkeypatch):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def handed_to(monkeypatch):
+    """Collect the frames that a function of a module is given as its first argument."""
+
+    def watch(module, name):
+        function, frames = getattr(module, name), []
+
+        def recording(frame, *others):
+            frames.append(frame)
+            return function(frame, *others)
+
+        monkeypatch.setattr(module, name, recording)
+        return frames
+
+    return watch
+
+
 def assert_in_small_tasks(frame):
     sizes = [rows for _, rows in frame.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(sizes) > 10 * TASK_ROWS and max(sizes) < 3 * TASK_ROWS
@@ -39,3 +62,23 @@ def test_the_weight_matrix_is_counted_in_small_tasks(docs_of):
     weights = tfidf.weight_matrix(docs, tfidf.idf_table(docs))
     assert_in_small_tasks(weights)
     assert_rows(weights.select("doc_id", "weight"), [posting[1:] for posting in postings_of(RECORDS)])
+
+
+def test_indexes_are_sorted_and_compared_in_small_tasks(spark, frame, tmp_path, handed_to):
+    runs = handed_to(keyed_text, "write_in_place")
+    for name, weight, shards in (("old", 1.0, 4), ("new", 2.0, 3)):
+        postings = frame([("a", n, weight) for n in range(4_000)], POSTING)
+        keyed_text.write_sharded(postings, str(tmp_path / name), keyed_text.POSTINGS, shards)
+    differences = jobs.compare_indexes(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    assert_in_small_tasks(differences)
+    assert_in_small_tasks(runs[0])
+    assert_rows(differences, [("a", n, "changed", 1.0, 2.0) for n in range(4_000)])
+
+
+def test_an_edited_index_is_joined_in_small_tasks(spark, docs_of, frame, tmp_path, as_if_huge):
+    index = EditableIndex(spark, str(tmp_path / "index"))
+    index.load(docs_of(RECORDS))
+    index.apply("week", frame([(1, 0, "put", "w1 new", at(), at()), (2, 1, "delete", None, at(), at())], DOC_CHANGES))
+    assert_in_small_tasks(index.entries.read())
+    assert_in_small_tasks(weights := index.read())
+    assert_rows(weights.drop("tf"), postings_of([(0, "w1 new"), *RECORDS[2:]]))
