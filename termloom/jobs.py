@@ -78,9 +78,17 @@ class Corpus:
 
     @cached_property
     def pair_counts(self) -> DataFrame:
-        if self.shared or self.tree.n_bytes >= LARGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism:
-            return store(pair_counts(self.lines)).frame
-        return pair_counts(self.lines)
+        return self._stored_pairs.frame if self._stored_pairs else pair_counts(self.lines)
+
+    @property
+    def n_cells(self) -> int | None:
+        """The number of `pair_counts`, if they are stored."""
+        return self._stored_pairs.rows if self._stored_pairs else None
+
+    @cached_property
+    def _stored_pairs(self) -> Sized | None:
+        is_large = self.tree.n_bytes >= LARGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return store(pair_counts(self.lines)) if self.shared or is_large else None
 
 
 def word_count_job(spark: SparkSession, source: str | Corpus, target: str) -> None:
@@ -101,7 +109,7 @@ def cooccurrence_pairs_job(spark: SparkSession, source: str | Corpus, target: st
     """Count how often a term comes anywhere after another on a line. Writes ``w1 w2 TAB count``, sorted."""
     files.require_new(spark, target)
     corpus = source if isinstance(source, Corpus) else Corpus(spark, source)
-    write_sorted(corpus.pair_counts, target, PAIR_COUNTS)
+    write_sorted(corpus.pair_counts, target, PAIR_COUNTS, corpus.n_cells)
 
 
 def cooccurrence_stripes_job(spark: SparkSession, source: str | Corpus, target: str) -> None:
@@ -115,7 +123,8 @@ def relative_frequency_job(spark: SparkSession, source: str | Corpus, target: st
     """Give each pair's share of the pairs that start with its first term. Writes ``w1 w2 TAB share``, sorted."""
     files.require_new(spark, target)
     corpus = source if isinstance(source, Corpus) else Corpus(spark, source)
-    write_sorted(with_relative_frequency(corpus.pair_counts, corpus.margins), target, PAIR_SHARES)
+    shares = with_relative_frequency(corpus.pair_counts, corpus.margins, corpus.n_cells)
+    write_sorted(shares, target, PAIR_SHARES, corpus.n_cells)
 
 
 def relative_frequency_sharded_job(spark: SparkSession, source: str | Corpus, target: str, shards: int = 2) -> None:
@@ -123,7 +132,8 @@ def relative_frequency_sharded_job(spark: SparkSession, source: str | Corpus, ta
     require_shards(shards)
     files.require_new(spark, target)
     corpus = source if isinstance(source, Corpus) else Corpus(spark, source)
-    write_sharded(with_relative_frequency(corpus.pair_counts, corpus.margins), target, PAIR_SHARES, shards)
+    shares = with_relative_frequency(corpus.pair_counts, corpus.margins, corpus.n_cells)
+    write_sharded(shares, target, PAIR_SHARES, shards, corpus.n_cells)
 
 
 def tfidf_index_job(spark: SparkSession, source: str, target: str, shards: int, strict: bool = True) -> None:

@@ -143,9 +143,12 @@ def stored_with_margins(cells: DataFrame, margins: Sized, *columns: Column | str
     return tried.derive(tried.frame.where(is_done).drop("_pending").union(rest.frame))
 
 
-def with_relative_frequency(cells: DataFrame, margins: Sized) -> DataFrame:
-    """Add ``rel_freq``: a cell's ``cnt`` over the ``starts`` that ``[term, starts]`` gives for its ``w1``."""
-    joined = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", load="starts")
+def with_relative_frequency(cells: DataFrame, margins: Sized, n_rows: int | None = None) -> DataFrame:
+    """Add ``rel_freq``: a cell's ``cnt`` over the ``starts`` that ``[term, starts]`` gives for its ``w1``.
+
+    See `lookup` for `n_rows`.
+    """
+    joined = lookup(cells, margins.select(F.col("term").alias("w1"), "starts"), "w1", load="starts", n_rows=n_rows)
     return joined.select(*cells.columns, (F.col("cnt") / F.col("starts")).alias("rel_freq"))
 
 

@@ -54,9 +54,13 @@ PAIR_SHARES = Layout(["w1", "w2"], {"rel_freq": "double"}, order=["w1", "w2"])
 POSTINGS = Layout(["term"], {"doc_id": "bigint", "weight": "double"}, order=["term", "doc_id"])
 
 
-def write_sorted(rows: DataFrame, path: str, layout: Layout) -> None:
-    """Write rows in one global order: the files hold even ranges of it, in the order of their numbers."""
-    write_lines(rows.orderBy(*layout.order).select(layout.format()), path)
+def write_sorted(rows: DataFrame, path: str, layout: Layout, n_rows: int | None = None) -> None:
+    """Write rows in one global order: the files hold even ranges of it, in the order of their numbers.
+
+    :param n_rows: about how many rows there are, which sets the number of ranges. Without it, the session does.
+    """
+    ordered = rows.orderBy(*layout.order) if n_rows is None else _in_order(rows, layout, n_rows)
+    write_lines(ordered.select(layout.format()), path)
 
 
 def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int, n_rows: int | None = None) -> None:

@@ -82,3 +82,17 @@ def test_an_edited_index_is_joined_in_small_tasks(spark, docs_of, frame, tmp_pat
     assert_in_small_tasks(index.entries.read())
     assert_in_small_tasks(weights := index.read())
     assert_rows(weights.drop("tf"), postings_of([(0, "w1 new"), *RECORDS[2:]]))
+
+
+def test_a_run_of_pair_jobs_divides_and_sorts_in_small_tasks(spark, tmp_path, handed_to):
+    (tmp_path / "in").write_text("".join(f"the w{n:04d}\n" for n in range(4_096)))
+    shares, runs = handed_to(jobs, "write_sharded"), handed_to(keyed_text, "write_in_place")
+    names = ["cooccurrence_pairs_job", "relative_frequency_job", "relative_frequency_sharded_job"]
+    jobs.require_finished(jobs.run_jobs(spark, names, str(tmp_path / "in"), str(tmp_path / "run")))
+    for job, value in zip(names, ["1", "2.44140625E-4"]):
+        parts = [path.read_text().splitlines() for path in sorted((tmp_path / "run" / job).glob("part-*"))]
+        assert max(map(len, parts)) < 3 * TASK_ROWS
+        assert [line for part in parts for line in part] == [f"the w{n:04d}\t{value}" for n in range(4_096)]
+    assert_in_small_tasks(runs[0])
+    if spark.conf.get(sized.BROADCAST_SETTING, None) == "0":
+        assert_in_small_tasks(shares[0])
