@@ -272,15 +272,26 @@ def search_index(spark: SparkSession, index: str, searches: DataFrame, k: int =
     """The `k` best documents of each search by summed stored weight: ``[search_id, doc_id, matched, score, rank]``.
 
     A term's shard follows from its hash, so only the shards that can hold a searched term are opened.
+    A common term's postings lie side by side and match many searches, so they are dealt out before they are summed.
     """
     shards, wanted = shard_files(spark, index), search_terms(searches)
     needed = wanted.frame.select(shard_of("term", len(shards))).distinct().collect()
-    postings = read_checked(spark, [shards[number] for (number,) in needed], POSTINGS)
-    matches = lookup(postings, wanted, "term").groupBy("search_id", "doc_id")
+    matches = _matches(spark, [shards[number] for (number,) in needed], wanted).groupBy("search_id", "doc_id")
     scores = matches.agg(F.count("*").cast("int").alias("matched"), F.sum("weight").alias("score"))
     return top_per_group(scores, ["search_id"], [comparable("score").desc(), "doc_id"], k)
 
 
+def _matches(spark: SparkSession, shards: Sequence[str], wanted: Sized) -> DataFrame:
+    """Each posting with the searches for its term, in small partitions that keep a document's matches together."""
+    demand = wanted.derive(wanted.frame.groupBy("term").agg(F.count("*").alias("searches")))
+    postings = lookup(read_checked(spark, shards, POSTINGS), demand, "term", n_rows=_postings_in(spark, *shards))
+    found = store(postings, matches=F.zeroifnull(F.sum("searches")))
+    tasks = tasks_for(spark, found.totals["matches"])
+    if wanted.fits_broadcast:
+        return lookup(found.frame.repartition(tasks, "doc_id"), wanted, "term")
+    return lookup(found.frame, wanted, "term", n_rows=found.totals["matches"]).repartition(tasks, "search_id", "doc_id")
+
+
 def compare_indexes(spark: SparkSession, old: str, new: str, tolerance: float = 0.01) -> DataFrame:
     """The postings in which two indexes differ: ``[term, doc_id, status, old_weight, new_weight]``.
 

@@ -96,3 +96,13 @@ def test_a_run_of_pair_jobs_divides_and_sorts_in_small_tasks(spark, tmp_path, ha
     assert_in_small_tasks(runs[0])
     if spark.conf.get(sized.BROADCAST_SETTING, None) == "0":
         assert_in_small_tasks(shares[0])
+
+
+def test_a_term_that_many_searches_share_is_scored_in_small_tasks(spark, frame, tmp_path, handed_to):
+    postings = frame([("the", n, float(n)) for n in range(200)] + [("rare", 7, 500.0)], POSTING)
+    keyed_text.write_sharded(postings, str(tmp_path / "index"), keyed_text.POSTINGS, shards=4)
+    searches = frame([(n, "the" if n else "the rare") for n in range(20)], "search_id bigint, search_text string")
+    scores = handed_to(jobs, "top_per_group")
+    best = jobs.search_index(spark, str(tmp_path / "index"), searches, k=1)
+    assert_rows(best, [(0, 7, 2, 507.0, 1), *((n, 199, 1, 199.0, 1) for n in range(1, 20))])
+    assert_in_small_tasks(scores[0])
