@@ -82,7 +82,12 @@ def weighed_frequency(docs: DataFrame, idfs: Sized) -> DataFrame:
 
 def tfidf(docs: DataFrame, unique_ids: bool = False) -> DataFrame:
     """The weighted inverted index: ``[term, doc_id, weight]``. See `term_frequency` for `unique_ids`."""
-    return weigh(term_frequency(docs, unique_ids=unique_ids), idf_table(docs)).select("term", "doc_id", "weight")
+    idfs = idf_table(docs)
+    if unique_ids:
+        weighed = weigh(term_frequency(docs, unique_ids=True), idfs, n_rows=idfs.totals["df_sum"])
+    else:
+        weighed = weighed_frequency(docs, idfs)
+    return weighed.select("term", "doc_id", "weight")
 
 
 def weight_matrix(docs: DataFrame, idfs: Sized) -> DataFrame:

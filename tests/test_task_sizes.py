@@ -106,3 +106,12 @@ def test_a_term_that_many_searches_share_is_scored_in_small_tasks(spark, frame,
     best = jobs.search_index(spark, str(tmp_path / "index"), searches, k=1)
     assert_rows(best, [(0, 7, 2, 507.0, 1), *((n, 199, 1, 199.0, 1) for n in range(1, 20))])
     assert_in_small_tasks(scores[0])
+
+
+def test_the_index_job_weighs_and_sorts_in_small_tasks(spark, tmp_path, handed_to):
+    (tmp_path / "docs").write_text("".join(f"{doc_id} {text}\n" for doc_id, text in RECORDS))
+    weights, runs = handed_to(jobs, "write_sharded"), handed_to(keyed_text, "write_in_place")
+    jobs.tfidf_index_job(spark, str(tmp_path / "docs"), str(tmp_path / "index"), shards=4)
+    assert_in_small_tasks(weights[0])
+    assert_in_small_tasks(runs[0])
+    assert_rows(keyed_text.read_output(spark, str(tmp_path / "index"), keyed_text.POSTINGS), postings_of(RECORDS))
