Feed the shuffles of relative_frequency_job from bounded tasks

Symptom: relative_frequency_job spills on a large corpus, because a task that feeds a wide shuffle holds all that it sends.
Evidence: The tasks that make pairs and those that read the stored counts were cut by input bytes, not by rows. On 0.04 GB, one task read 2,408,807 counts, and 6 tasks made the pairs of all ordinary lines.
Fix: The number of pairs, known from the term totals, sets how many tasks read the text. Counts are stored in files of at most 500,000 rows and read in a task for about each file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1978 -> 2135 s, shuffle 6.92 -> 6.97 GB, spill 1.75 -> 0.00 GB, read 5.84 -> 5.72 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 973 -> 218 MB; at 6 GB of input CPU 9899 -> 9612 s, shuffle 39.24 -> 40.05 GB, spill 21.05 -> 0.00 GB, read 29.45 -> 29.26 GB, longest task 126 -> 21 s, peak JVM execution memory of a task 1485 -> 252 MB; with hot keys, at 1 GB of input CPU 2544 -> 2006 s, shuffle 6.92 -> 6.97 GB, spill 2.09 -> 0.00 GB, read 5.83 -> 5.72 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 738 -> 218 MB.

@@ -7,6 +7,7 @@ folder exists, and it adds the ``_SUCCESS`` marker only when everything is writt
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,13 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import comparable, each_below, sum_if
-from termloom.operators.cooccurrence import margin_table, pair_counts, with_relative_frequency
+from termloom.operators.cooccurrence import (
+    MAX_TASKS,
+    MODEST_PAIRS_PER_CORE,
+    PAIRS_PER_TASK,
+    margin_table,
+    pair_counts,
+    with_relative_frequency,
+)
 from termloom.operators.counts import letter_count, word_count
 from termloom.operators.stripes import sorted_pair_counts
 from termloom.operators.tfidf import search_terms, tfidf
 from termloom.plans.joins import lookup
 from termloom.plans.ranking import sums_before, top_per_group
-from termloom.plans.sized import Sized, checkpoint, store, tasks_for
+from termloom.plans.sized import Sized, checkpoint, scans_in, store, store_in_pieces, tasks_for
 from termloom.sources import files
 from termloom.sources.keyed_text import (
     LETTER_COUNTS,
@@ -60,17 +68,21 @@ class Corpus:
     """The text at `path` and its pair statistics. The files are listed at once, and read when they are asked for.
 
     :param shared: whether several jobs will use it, so that costly results are worth storing.
+    :param needs_margins: whether `margins` will be asked for. They tell the number of pairs in advance, which then
+        sets the number of tasks that make those pairs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shared: bool = False):
+    def __init__(self, spark: SparkSession, path: str, shared: bool = False, needs_margins: bool = False):
         self.spark = spark
         self.shared = shared
+        self.needs_margins = needs_margins
         self.tree = TextTree(spark, path)
+        has_tiny_files = self.tree.n_bytes < self.tree.n_files * OPEN_COST_BYTES
+        self._stores_lines = shared and has_tiny_files
 
     @cached_property
     def lines(self) -> DataFrame:
-        has_tiny_files = self.tree.n_bytes < self.tree.n_files * OPEN_COST_BYTES
-        return checkpoint(self.tree.lines()).frame if self.shared and has_tiny_files else self.tree.lines()
+        return checkpoint(self.tree.lines()).frame if self._stores_lines else self.tree.lines()
 
     @cached_property
     def margins(self) -> Sized:
@@ -87,8 +99,16 @@ class Corpus:
 
     @cached_property
     def _stored_pairs(self) -> Sized | None:
-        is_large = self.tree.n_bytes >= LARGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return store(pair_counts(self.lines)) if self.shared or is_large else None
+        cores = self.spark.sparkContext.defaultParallelism
+        known_pairs = self.margins.totals["pairs"] if self.needs_margins else 0
+        is_large = self.tree.n_bytes >= LARGE_BYTES_PER_CORE * cores or known_pairs > MODEST_PAIRS_PER_CORE * cores
+        if not (self.shared or is_large):
+            return None
+        # A task holds the stripes of all its lines until they are shuffled, and they are many times the text.
+        tasks = min(math.ceil(known_pairs / PAIRS_PER_TASK), MAX_TASKS)
+        lines = self.lines if self._stores_lines else self.tree.in_tasks(tasks).lines()
+        with scans_in(self.spark, tasks):
+            return store_in_pieces(pair_counts(lines))
 
 
 def word_count_job(spark: SparkSession, source: str | Corpus, target: str) -> None:
@@ -122,7 +142,7 @@ def cooccurrence_stripes_job(spark: SparkSession, source: str | Corpus, target:
 def relative_frequency_job(spark: SparkSession, source: str | Corpus, target: str) -> None:
     """Give each pair's share of the pairs that start with its first term. Writes ``w1 w2 TAB share``, sorted."""
     files.require_new(spark, target)
-    corpus = source if isinstance(source, Corpus) else Corpus(spark, source)
+    corpus = source if isinstance(source, Corpus) else Corpus(spark, source, needs_margins=True)
     shares = with_relative_frequency(corpus.pair_counts, corpus.margins, corpus.n_cells)
     write_sorted(shares, target, PAIR_SHARES, corpus.n_cells)
 
@@ -228,7 +248,8 @@ def run_jobs(spark: SparkSession, jobs: Sequence[str], source: str, target: str)
     unknown = [job for job in jobs if job not in LINE_JOBS]
     if unknown:
         raise ValueError(f"unknown jobs: {', '.join(unknown)}; choose from {', '.join(LINE_JOBS)}")
-    corpus = Corpus(spark, source, shared=True)
+    needs_margins = any(job.startswith("relative_frequency") for job in jobs)
+    corpus = Corpus(spark, source, shared=True, needs_margins=needs_margins)
     return [_run_job(spark, job, corpus, target) for job in dict.fromkeys(jobs)]
 
 

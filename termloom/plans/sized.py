@@ -12,6 +12,7 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -24,6 +25,8 @@ from termloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+FILE_ROWS_SETTING = "spark.sql.files.maxRecordsPerFile"
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 _RUN_FOLDER = f"termloom-{uuid.uuid4().hex}"
 
@@ -137,6 +140,22 @@ def store(frame: DataFrame, path: str | None = None, **totals: Column) -> Sized:
     return _sized(spark.read.schema(frame.schema).parquet(path), observation.get)
 
 
+def store_in_pieces(frame: DataFrame) -> Sized:
+    """`store` a frame in files of at most `ROWS_PER_TASK` rows, which `scans_in` can give a task each."""
+    with session_settings(frame.sparkSession, {FILE_ROWS_SETTING: str(ROWS_PER_TASK)}):
+        return store(frame)
+
+
+def scans_in(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """For a ``with`` block, have Spark read files in about so many tasks, unless it would use more anyway.
+
+    Spark cuts files by their compressed bytes, which can give a task tens of millions of narrow rows. A task that
+    feeds a wide shuffle holds all that it sends, and spills what does not fit.
+    """
+    usual = int(spark.conf.get(SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {SCAN_TASKS_SETTING: str(max(tasks, usual))})
+
+
 def tasks_for(spark: SparkSession, n_rows: float) -> int:
     """The width of a shuffle that keeps the cores busy and gives no task much more than `ROWS_PER_TASK` rows."""
     return max(min(math.ceil(n_rows / ROWS_PER_TASK), _MOST_TASKS), spark.sparkContext.defaultParallelism)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import bucket
-from termloom.plans.sized import store, tasks_for
+from termloom.plans.sized import scans_in, store, tasks_for
 from termloom.sources import files
 from termloom.sources.shards import can_write_in_place, write_in_place
 from termloom.sources.text import write_lines
@@ -57,10 +57,13 @@ POSTINGS = Layout(["term"], {"doc_id": "bigint", "weight": "double"}, order=["te
 def write_sorted(rows: DataFrame, path: str, layout: Layout, n_rows: int | None = None) -> None:
     """Write rows in one global order: the files hold even ranges of it, in the order of their numbers.
 
-    :param n_rows: about how many rows there are, which sets the number of ranges. Without it, the session does.
+    :param n_rows: about how many rows there are, which sets the number of ranges, and of tasks that read stored rows.
+        Without it, the session does.
     """
+    spark = rows.sparkSession
     ordered = rows.orderBy(*layout.order) if n_rows is None else _in_order(rows, layout, n_rows)
-    write_lines(ordered.select(layout.format()), path)
+    with scans_in(spark, tasks_for(spark, n_rows or 0)):
+        write_lines(ordered.select(layout.format()), path)
 
 
 def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int, n_rows: int | None = None) -> None:

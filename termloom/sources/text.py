@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -92,6 +93,12 @@ class TextTree:
         cores = min(spark.sparkContext.defaultParallelism, self.n_files + self.n_bytes // SMALLEST_PIECE_BYTES)
         self._tasks = max(math.ceil(work / self._task_bytes), cores, 1)
 
+    def in_tasks(self, tasks: int) -> TextTree:
+        """The same listing, read in more and smaller pieces: by so many tasks, if there is text enough for them."""
+        tree = copy.copy(self)
+        tree._tasks = max(min(tasks, self.n_bytes // (PIECES_PER_TASK * SMALLEST_PIECE_BYTES)), self._tasks)
+        return tree
+
     def lines(self, *columns: str) -> DataFrame:
         """``[*columns, line]``, with the named columns of the listing."""
         piece_bytes = max(math.ceil(self.n_bytes / self._tasks / PIECES_PER_TASK), SMALLEST_PIECE_BYTES)

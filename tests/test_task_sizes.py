@@ -11,8 +11,9 @@ from termloom.operators import tfidf
 from termloom.plans import sized
 from termloom.sources import keyed_text
 from termloom.sources.tables import DOC_CHANGES
+from tests import brute_force
 from tests.compare import assert_rows
-from tests.samples import at
+from tests.samples import ODD_LINES, at
 
 TASK_ROWS = 300
 POSTING = "term string, doc_id bigint, weight double"
@@ -44,6 +45,31 @@ def handed_to(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def fed_in_small_tasks(monkeypatch):
+    """Check the frames that a function of a module is given, or `rows_of` them, under the settings of that moment."""
+
+    def watch(module, name, rows_of=lambda frame: frame):
+        function, frames = getattr(module, name), []
+
+        def checking(frame, *others, **options):
+            frames.append(frame)
+            assert_in_small_tasks(rows_of(frame))
+            return function(frame, *others, **options)
+
+        monkeypatch.setattr(module, name, checking)
+        return frames
+
+    return watch
+
+
+@pytest.fixture
+def few_pairs_per_task(monkeypatch):
+    monkeypatch.setattr(jobs, "PAIRS_PER_TASK", TASK_ROWS)
+    monkeypatch.setattr(jobs, "MODEST_PAIRS_PER_CORE", 1)
+    monkeypatch.setattr("termloom.sources.text.SMALLEST_PIECE_BYTES", 64)
+
+
 def assert_in_small_tasks(frame):
     sizes = [rows for _, rows in frame.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(sizes) > 10 * TASK_ROWS and max(sizes) < 3 * TASK_ROWS
@@ -98,6 +124,29 @@ def test_a_run_of_pair_jobs_divides_and_sorts_in_small_tasks(spark, tmp_path, ha
         assert_in_small_tasks(shares[0])
 
 
+@pytest.mark.parametrize("job, writer", [(jobs.relative_frequency_job, "write_lines")])
+def test_small_tasks_feed_the_shuffles_of_the_shares(
+    spark, tmp_path, handed_to, fed_in_small_tasks, few_pairs_per_task, job, writer
+):
+    (tmp_path / "in").write_text("".join(f"the w{n:04d}\n" for n in range(4_096)))
+    lines, cells = fed_in_small_tasks(jobs, "pair_counts"), handed_to(jobs, "with_relative_frequency")
+    written = fed_in_small_tasks(keyed_text, writer, lambda _: cells[0])
+    job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert lines and written
+    shares = keyed_text.read_output(spark, str(tmp_path / "out"), keyed_text.PAIR_SHARES)
+    assert_rows(shares, [("the", f"w{n:04d}", 1 / 4_096) for n in range(4_096)])
+    assert not any(spark.conf.get(name, None) for name in (sized.FILE_ROWS_SETTING, sized.SCAN_TASKS_SETTING))
+
+
+@pytest.mark.parametrize("job", [jobs.relative_frequency_job])
+def test_odd_and_repeated_lines_keep_their_shares_in_small_tasks(spark, tmp_path, few_pairs_per_task, job):
+    lines = [line or "" for line in ODD_LINES] * 2
+    (tmp_path / "in").write_bytes("\n".join(lines).encode())
+    job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    shares = keyed_text.read_output(spark, str(tmp_path / "out"), keyed_text.PAIR_SHARES)
+    assert_rows(shares, [(w1, w2, share) for w1, w2, _, share in brute_force.relative_frequencies(lines)])
+
+
 def test_a_term_that_many_searches_share_is_scored_in_small_tasks(spark, frame, tmp_path, handed_to):
     postings = frame([("the", n, float(n)) for n in range(200)] + [("rare", 7, 500.0)], POSTING)
     keyed_text.write_sharded(postings, str(tmp_path / "index"), keyed_text.POSTINGS, shards=4)
