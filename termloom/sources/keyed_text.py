@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.columns import bucket
-from termloom.plans.sized import scans_in, store, tasks_for
+from termloom.plans.sized import scans_in, store_in_pieces, tasks_for
 from termloom.sources import files
 from termloom.sources.shards import can_write_in_place, write_in_place
 from termloom.sources.text import write_lines
@@ -72,20 +72,22 @@ def write_sharded(rows: DataFrame, path: str, layout: Layout, shards: int, n_row
     All cores sort and format the lines, and on a mounted file system they all write them, each its own stretch of
     every file. Other stores allow a file a single writer, so choose the number of shards to suit the output there.
 
-    :param n_rows: about how many rows there are, which sets the number of tasks that sort them. Without it, the rows
-        are stored and counted first.
+    :param n_rows: about how many rows there are, which sets the number of tasks that read and sort them. Without it,
+        the rows are stored and counted first.
     """
+    spark = rows.sparkSession
     require_shards(shards)
-    files.require_new(rows.sparkSession, path)
+    files.require_new(spark, path)
     if n_rows is None:
-        stored = store(rows.select(*dict.fromkeys([*layout.keys, *layout.values, *layout.order])))
+        stored = store_in_pieces(rows.select(*dict.fromkeys([*layout.keys, *layout.values, *layout.order])))
         rows, n_rows = stored.frame, stored.rows
     lines = _in_order(rows, layout, n_rows).select(shard_of(layout.keys[0], shards).alias("shard"), layout.format())
-    if can_write_in_place(rows.sparkSession, path):
-        write_in_place(lines, path, shards)
-    else:
-        numbered = lines.withColumn("place", F.monotonically_increasing_id())
-        write_lines(numbered.repartitionById(shards, "shard").sortWithinPartitions("place"), path, min_files=shards)
+    with scans_in(spark, tasks_for(spark, n_rows)):
+        if can_write_in_place(spark, path):
+            write_in_place(lines, path, shards)
+        else:
+            numbered = lines.withColumn("place", F.monotonically_increasing_id())
+            write_lines(numbered.repartitionById(shards, "shard").sortWithinPartitions("place"), path, min_files=shards)
 
 
 def shard_of(term: Column | str, shards: int) -> Column:

@@ -124,7 +124,10 @@ def test_a_run_of_pair_jobs_divides_and_sorts_in_small_tasks(spark, tmp_path, ha
         assert_in_small_tasks(shares[0])
 
 
-@pytest.mark.parametrize("job, writer", [(jobs.relative_frequency_job, "write_lines")])
+@pytest.mark.parametrize(
+    "job, writer",
+    [(jobs.relative_frequency_job, "write_lines"), (jobs.relative_frequency_sharded_job, "write_in_place")],
+)
 def test_small_tasks_feed_the_shuffles_of_the_shares(
     spark, tmp_path, handed_to, fed_in_small_tasks, few_pairs_per_task, job, writer
 ):
@@ -138,7 +141,7 @@ def test_small_tasks_feed_the_shuffles_of_the_shares(
     assert not any(spark.conf.get(name, None) for name in (sized.FILE_ROWS_SETTING, sized.SCAN_TASKS_SETTING))
 
 
-@pytest.mark.parametrize("job", [jobs.relative_frequency_job])
+@pytest.mark.parametrize("job", [jobs.relative_frequency_job, jobs.relative_frequency_sharded_job])
 def test_odd_and_repeated_lines_keep_their_shares_in_small_tasks(spark, tmp_path, few_pairs_per_task, job):
     lines = [line or "" for line in ODD_LINES] * 2
     (tmp_path / "in").write_bytes("\n".join(lines).encode())
