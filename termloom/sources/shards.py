@@ -2,13 +2,16 @@
 
 Sorted lines are stored as *runs*, one for each partition. Their sizes say at which byte of each file a run's lines
 begin, so a task can copy its run there without waiting for the others. A repeated task writes the same bytes again.
+A run holds its lines joined into blocks, so measuring and copying it take a row for each block, not for each line.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -32,7 +35,7 @@ def write_in_place(lines: DataFrame, path: str, shards: int) -> None:
     spark = lines.sparkSession
     files.require_new(spark, path)
     text, runs = F.concat("line", F.lit("\n")), scratch_path(spark, "runs")
-    sized = lines.select(
+    sized = lines.mapInArrow(_blocks, lines.schema).select(
         "shard", text.alias("text"), F.octet_length(text).alias("size"), text.startswith(BYTE_ORDER_MARK).alias("mark")
     )
     sized.write.option("maxRecordsPerFile", 0).parquet(runs)
@@ -47,6 +50,14 @@ def write_in_place(lines: DataFrame, path: str, shards: int) -> None:
     files.mark_complete(spark, path)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that a batch has for the same shard into one ``line``, in their order."""
+    for batch in batches:
+        grouped = pa.table(batch).group_by("shard", use_threads=False).aggregate([("line", "list")])
+        joined = pc.binary_join(grouped["line_list"], pa.scalar("\n", batch["line"].type))
+        yield from pa.table({"shard": grouped["shard"], "line": joined}).to_batches()
+
+
 def _stretches(runs: DataFrame) -> DataFrame:
     """For each run, its ``name`` and its ``stretches``: a ``shard``, a ``start`` in it and an ``opening`` text."""
     parts = runs.groupBy(F.col("_metadata.file_name").alias("name"), "shard").agg(
@@ -72,12 +83,8 @@ def _copy(run: Row, source: str, target: str) -> None:
         if opening:
             write(shard, opening.encode())
     with pq.ParquetFile(f"{source}/{run.name}") as stored:
-        for batch in stored.iter_batches(columns=["shard", "text", "size"], use_threads=False):
-            grouped = batch.take(np.argsort(batch["shard"].to_numpy(), kind="stable"))
-            sizes = np.bincount(grouped["shard"].to_numpy(), grouped["size"].to_numpy()).astype(np.int64)
-            content, ends = grouped["text"].buffers()[2], np.cumsum(sizes)
-            for shard in np.flatnonzero(sizes).tolist():
-                write(shard, content[ends[shard] - sizes[shard] : ends[shard]])
+        for block in stored.iter_batches(batch_size=1, columns=["shard", "text"], use_threads=False):
+            write(block["shard"][0].as_py(), block["text"][0].as_buffer())
 
 
 def _mounted(spark: SparkSession, path: str) -> str:

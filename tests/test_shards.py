@@ -4,6 +4,7 @@ import pytest
 
 from termloom import jobs
 from termloom.sources import keyed_text
+from termloom.sources.shards import _stretches
 from tests.compare import assert_rows
 
 
@@ -38,6 +39,24 @@ def test_many_writers_give_the_bytes_that_a_single_one_does(
     assert contents(tmp_path / "by many%20") == contents(tmp_path / "single")
 
 
+def test_lines_are_not_read_again_to_find_their_places(spark, frame, tmp_path, monkeypatch):
+    measured = []
+
+    def recording(runs):
+        measured.append(runs.count())
+        return _stretches(runs)
+
+    monkeypatch.setattr("termloom.sources.shards._stretches", recording)
+    rows = [(f"t\t,{n % 700}", n, n / 7) for n in range(40_000)] + [("", 1, 0.0), ("twice", 1, 1.0), ("twice", 1, 1.0)]
+    postings = frame([*rows, (None, None, None)], "term string, doc_id bigint, weight double")
+    keyed_text.write_sharded(postings, str(tmp_path / "blocks"), keyed_text.POSTINGS, shards=3)
+    assert 0 < sum(measured) < len(rows) / 1_000
+
+    monkeypatch.setattr(keyed_text, "can_write_in_place", lambda *_: False)
+    keyed_text.write_sharded(postings, str(tmp_path / "lines"), keyed_text.POSTINGS, shards=3)
+    assert contents(tmp_path / "blocks") == contents(tmp_path / "lines")
+
+
 def test_indexes_are_compared_without_a_single_writer(spark, frame, tmp_path, no_single_writer):
     for name, weight, shards in (("old", 1.0, 4), ("new", 2.0, 3)):
         postings = frame([("a", 1, weight), ("b", 1, 0.5)], "term string, doc_id bigint, weight double")
